@@ -4,8 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # The few Python helpers that run inside tasks travel with those tasks, so that executors need
 # NumPy and PyArrow but no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -17,10 +17,11 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _Texts:
-    """A batch of strings as one array of code points; null counts as empty."""
+    """A batch of strings as one array of code points; null and blank ones count as empty."""
 
     def __init__(self, *arrays: pa.Array):
-        texts = pa.concat_arrays([array.cast(pa.string()) for array in arrays]).fill_null("")
+        texts = pa.concat_arrays([array.cast(pa.string()) for array in arrays])
+        texts = pc.if_else(pc.utf8_is_space(texts), "", texts).fill_null("")
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_py()
         codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         self.unused_code = int(codes.max(initial=0)) + 1

@@ -36,8 +36,9 @@ def match_key(name: ColumnOrName) -> Column:
     Accents, case and punctuation go and hyphens become spaces. Letters without an ASCII base, such
     as ø or Cyrillic ones, vanish, so a key can be empty. Inner white space stays as it is.
     """
-    folded = F.translate(F.regexp_replace(name, "[æÆ]", "ae"), _ACCENTED, _PLAIN)
-    kept = F.regexp_replace(folded, f"[^a-z0-9{SPACE}-]+", "")
+    folded = F.translate(name, _ACCENTED + "Æ", _PLAIN + "æ")
+    spelled_out = F.replace(folded, F.lit("æ"), F.lit("ae"))
+    kept = F.regexp_replace(spelled_out, f"[^a-z0-9{SPACE}-]+", "")
     return F.replace(strip(kept), F.lit("-"), F.lit(" "))
 
 

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from rosterlink.functions import kernels
-from rosterlink.functions.text import SPACE, ColumnOrName, tokens
+from rosterlink.functions.text import ColumnOrName, tokens
 
 
-def _joined_in_order(words: Column) -> Column:
-    return F.array_join(F.sort_array(words), " ")
+def sorted_words(key: ColumnOrName) -> Column:
+    """The key's tokens in alphabetical order, which is what the word-based scores compare."""
+    return F.sort_array(tokens(key))
 
 
-def sorted_tokens(key: ColumnOrName) -> Column:
-    """The key's tokens in alphabetical order, joined by single spaces."""
-    return _joined_in_order(tokens(key))
+def sorted_text(key: ColumnOrName) -> Column:
+    """The `sorted_words` joined by single spaces."""
+    return F.array_join(sorted_words(key), " ")
 
 
 def ratio(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -27,33 +28,24 @@ def ratio(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.arrow_udf(kernels.ratios, DoubleType())(left, right)
 
 
-def sort_score(left: ColumnOrName, right: ColumnOrName) -> Column:
+def sort_score(words: ColumnOrName, other_words: ColumnOrName) -> Column:
     """Similarity regardless of word order."""
-    return ratio(sorted_tokens(left), sorted_tokens(right))
+    return ratio(F.array_join(words, " "), F.array_join(other_words, " "))
 
 
-def partial_score(left: ColumnOrName, right: ColumnOrName) -> Column:
+def partial_score(key: ColumnOrName, other_key: ColumnOrName) -> Column:
     """Similarity of the shorter key to its best place in the longer; a substring scores 100."""
-    blank_as_empty = (F.regexp_replace(key, rf"^[{SPACE}]++\z", "") for key in (left, right))
-    return F.arrow_udf(kernels.window_ratios, DoubleType())(*blank_as_empty)
+    return F.arrow_udf(kernels.window_ratios, DoubleType())(key, other_key)
 
 
-def unshared_tokens(key: ColumnOrName, other: ColumnOrName) -> Column:
-    """The distinct tokens of `key` that `other` lacks, in alphabetical order."""
-    return _joined_in_order(F.array_except(tokens(key), tokens(other)))
+def unshared_text(words: ColumnOrName, other_words: ColumnOrName) -> Column:
+    """The distinct words that the other side lacks, joined by single spaces."""
+    return F.array_join(F.array_except(words, other_words), " ")
 
 
-def set_score(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """Similarity regardless of extra or repeated words; a subset of the tokens scores 100."""
-    shared = F.array_join(F.array_intersect(tokens(left), tokens(right)), " ")
+def set_score(words: ColumnOrName, other_words: ColumnOrName) -> Column:
+    """Similarity regardless of extra or repeated words; a subset of the words scores 100."""
+    shared = F.array_join(F.array_intersect(words, other_words), " ")
     return F.arrow_udf(kernels.stem_ratios, DoubleType())(
-        F.length(shared), unshared_tokens(left, right), unshared_tokens(right, left)
+        F.length(shared), unshared_text(words, other_words), unshared_text(other_words, words)
     )
-
-
-SCORERS = {"sort_score": sort_score, "partial_score": partial_score, "set_score": set_score}
-
-
-def best_score(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The highest of the three scores, which is the one that matching uses."""
-    return F.greatest(*(scorer(left, right) for scorer in SCORERS.values()))

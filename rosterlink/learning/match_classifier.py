@@ -14,10 +14,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlink.functions.names import match_key
-from rosterlink.functions.similarity import SCORERS, ratio, unshared_tokens
-from rosterlink.functions.text import or_empty, tokens
+from rosterlink.functions.similarity import ratio, unshared_text
+from rosterlink.functions.text import or_empty
 from rosterlink.operators.frames import compute_once
+from rosterlink.operators.scoring import WORDS, score_names
 from rosterlink.schemas import MATCH_THRESHOLD
 from rosterlink.sources.scratch import materialize_counting
 from rosterlink.sources.tables import write_table
@@ -46,23 +46,13 @@ _RIDGE = 0.01
 
 def with_features(pairs: DataFrame) -> DataFrame:
     """Add the array `features` of input_name and candidate_name, and their best `score`."""
-    keys = ("typed_key", "listed_key")
-    keyed = compute_once(
-        pairs,
-        typed_key=match_key(or_empty("input_name")),
-        listed_key=match_key(or_empty("candidate_name")),
-    )
+    scored = score_names(pairs, or_empty("input_name"), or_empty("candidate_name"))
     measured = compute_once(
-        keyed,
-        **{name: scorer(*keys) for name, scorer in SCORERS.items()},
-        rest_score=ratio(unshared_tokens(*keys), unshared_tokens(*reversed(keys))),
-        typed=tokens("typed_key"),
-        listed=tokens("listed_key"),
+        scored.withColumnsRenamed(dict(zip(WORDS, ("typed", "listed")))),
+        rest_score=ratio(unshared_text("typed", "listed"), unshared_text("listed", "typed")),
     )
     values = ", ".join(f"double({feature})" for feature in FEATURES.values())
-    return measured.selectExpr(
-        *pairs.columns, f"greatest({', '.join(SCORERS)}) AS score", f"array({values}) AS features"
-    )
+    return measured.selectExpr(*pairs.columns, "score", f"array({values}) AS features")
 
 
 @dataclass(frozen=True)

@@ -1,24 +1,28 @@
 """How strongly agreement on name, club and position signals a match, learned without labels.
 
 This is the two-class model of Fellegi and Sunter, fitted by expectation-maximization. Pairs with
-the same agreements are interchangeable, so Spark counts the eight patterns in one pass and the
-iterations run on those counts.
+the same agreements are interchangeable, so Spark counts the eight patterns and the iterations run
+on those counts.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rosterlink.operators.catalog import matchable_entries
+from rosterlink.operators.catalog import catalog_entries, first_homonyms
 from rosterlink.operators.frames import aggregate
-from rosterlink.operators.matching import token_pairs, with_score
+from rosterlink.operators.joins import lookup_join
+from rosterlink.operators.matching import matches, searched_names, token_pairs
 from rosterlink.operators.names import searchable, with_match_key
-from rosterlink.operators.screening import could_match, with_summary
+from rosterlink.operators.scoring import with_words
 from rosterlink.schemas import MATCH_THRESHOLD
-from rosterlink.sources.scratch import materialize
+from rosterlink.sources.scratch import materialize_counting
 
 FEATURES = ("name", "club", "poste")
 
+# Names with more tokens than this have too many subsets, and their pairs are counted one by one.
+MAX_SUBSET_TOKENS = 12
+
 _WEIGHTS = pa.schema(
     {
         "feature": pa.string(),
@@ -29,38 +33,94 @@ _WEIGHTS = pa.schema(
 )
 
 
+def _is_long(key: str) -> str:
+    return f"size({key}_words) > {MAX_SUBSET_TOKENS}"
+
+
+def _tally_pairs(pairs: DataFrame, on_name: bool) -> DataFrame:
+    """Count pairs, once for each choice of the fields on which they agree."""
+    return pairs.selectExpr(
+        f"{on_name} AS name",
+        "explode(if(typed_club = club, array(false, true), array(false))) AS club",
+        "explode(if(typed_poste = poste, array(false, true), array(false))) AS poste",
+        "CAST(1 AS decimal(38)) AS pairs",
+    )
+
+
+def _tally_subsets(typed: DataFrame, entries: DataFrame) -> DataFrame:
+    """`_tally_pairs` of all pairs with a token in common, without forming them.
+
+    The pairs that share a given set of tokens number the product of its bearers on both sides. By
+    inclusion and exclusion, adding odd sets and subtracting even ones counts each pair once.
+    """
+
+    def subsets(rows: DataFrame, key: str, club: str, poste: str) -> DataFrame:
+        rows = rows.selectExpr("*", f"array_distinct({key}_words) AS words")
+        rows = rows.selectExpr("*", "explode(sequence(1, shiftleft(1, size(words)) - 1)) AS chosen")
+        return rows.selectExpr(
+            f"{key == 'match_key'} AS is_typed",
+            "array_join(filter(words, (word, place) -> getbit(chosen, place) = 1), ' ') AS subset",
+            "if(bit_count(chosen) % 2 = 1, 1, -1) AS sign",
+            f"explode(array_distinct(array({club}, NULL))) AS same_club",
+            f"explode(array_distinct(array({poste}, NULL))) AS same_poste",
+        )
+
+    bearers = subsets(typed, "match_key", "typed_club", "typed_poste").union(
+        subsets(entries, "candidate_key", "club", "poste")
+    )
+    products = aggregate(
+        bearers,
+        ["subset", "sign", "same_club", "same_poste"],
+        product="CAST(count_if(is_typed) AS decimal(18)) * count_if(NOT is_typed)",
+    )
+    return products.selectExpr(
+        "false", "same_club IS NOT NULL", "same_poste IS NOT NULL", "sign * product"
+    )
+
+
 def agreement_patterns(
     roster: DataFrame, catalog: DataFrame, threshold: float = MATCH_THRESHOLD
-) -> DataFrame:
-    """The number of `pairs` of typed player and candidate for each way to agree on `FEATURES`."""
+) -> dict[tuple[bool, ...], int]:
+    """The number of pairs of typed player and candidate for each way to agree on the `FEATURES`."""
     typed = roster.selectExpr("nom", "club AS typed_club", "poste AS typed_poste").distinct()
-    typed = materialize(searchable(with_match_key(typed)))
-    pairs = token_pairs(
-        with_summary(typed, "match_key", threshold),
-        with_summary(matchable_entries(catalog, "club", "poste"), "candidate_key", threshold),
-        identity=("nom", "typed_club", "typed_poste"),
+    typed, typed_counts = materialize_counting(
+        with_words(searchable(with_match_key(typed)), "match_key"), long=_is_long("match_key")
+    )
+    entries = first_homonyms(catalog_entries(catalog, "club", "poste"))
+    entries, entry_counts = materialize_counting(
+        with_words(entries, "candidate_key"), long=_is_long("candidate_key")
     )
-    # Pairs that cannot agree on the name lose their keys, so they are counted where they meet and
-    # are neither shuffled nor scored.
-    screened = pairs.withColumn("near", could_match("match_key", "candidate_key", threshold))
-    compared = screened.selectExpr(
-        "if(near, match_key, '') AS match_key",
-        "if(near, candidate_key, '') AS candidate_key",
-        "(typed_club = club) IS TRUE AS club",
-        "(typed_poste = poste) IS TRUE AS poste",
+    identity = ("nom", "typed_club", "typed_poste")
+    short_typed = typed.where(f"NOT {_is_long('match_key')}")
+
+    found = matches(searched_names(roster), entries.drop("candidate_key_words"), threshold)
+    same_name = lookup_join(typed, found.select("nom", "club", "poste"), ["nom"], identity, "inner")
+    tallies = _tally_pairs(same_name, on_name=True).union(
+        _tally_subsets(short_typed, entries.where(f"NOT {_is_long('candidate_key')}"))
     )
-    scored = with_score(aggregate(compared, compared.columns, alike="count(*)"))
-    named = scored.selectExpr("*", f"score >= {threshold} AS name")
-    return aggregate(named, FEATURES, pairs="sum(alike)")
+    if typed_counts["long"]:
+        pairs = token_pairs(typed.where(_is_long("match_key")), entries, identity)
+        tallies = tallies.union(_tally_pairs(pairs, on_name=False))
+    if entry_counts["long"]:
+        pairs = token_pairs(short_typed, entries.where(_is_long("candidate_key")), identity)
+        tallies = tallies.union(_tally_pairs(pairs, on_name=False))
+
+    # So far false stands for "whether or not". Taking away the agreeing pairs turns it into "not".
+    counts = np.zeros((2,) * len(FEATURES), dtype=object)
+    for *agrees, pairs in aggregate(tallies, FEATURES, pairs="sum(pairs)").collect():
+        counts[tuple(map(int, agrees))] = int(pairs)
+    for feature in range(len(FEATURES)):
+        either, agreeing = np.moveaxis(counts, feature, 0)
+        either -= agreeing
+    return {tuple(map(bool, agrees)): pairs for agrees, pairs in np.ndenumerate(counts) if pairs}
 
 
-def fit_weights(patterns: DataFrame, iterations: int = 20) -> DataFrame:
+def fit_weights(patterns: dict[tuple[bool, ...], int], iterations: int = 20) -> pa.Table:
     """Per feature, its chance to agree in a match (m_prob) and a non-match (u_prob)."""
-    rows = sorted(patterns.select(*FEATURES, "pairs").collect())
-    if not rows:
-        return patterns.sparkSession.createDataFrame(_WEIGHTS.empty_table())
-    agrees = np.array([row[:-1] for row in rows], dtype=bool)
-    pairs = np.array([row.pairs for row in rows], dtype=float)
+    if not patterns:
+        return _WEIGHTS.empty_table()
+    agrees = np.array(list(patterns))
+    pairs = np.array(list(patterns.values()), dtype=float)
 
     def likelihood(chances: np.ndarray) -> np.ndarray:
         return np.where(agrees, chances, 1 - chances).prod(axis=1)
@@ -75,5 +135,4 @@ def fit_weights(patterns: DataFrame, iterations: int = 20) -> DataFrame:
         others = pairs * (as_other / (as_match + as_other))
         share = matches.sum() / pairs.sum()
         m_prob, u_prob = agreement_rates(matches, m_prob), agreement_rates(others, u_prob)
-    weights = pa.table([list(FEATURES), m_prob, u_prob, [share] * len(FEATURES)], schema=_WEIGHTS)
-    return patterns.sparkSession.createDataFrame(weights)
+    return pa.table([list(FEATURES), m_prob, u_prob, [share] * len(FEATURES)], schema=_WEIGHTS)

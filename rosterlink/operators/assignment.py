@@ -77,7 +77,7 @@ def _settle(claims: DataFrame, entries: DataFrame) -> DataFrame:
     """Settle files of a checked size. The n-th claim of a queue brings the n-th free entry."""
     queue = "PARTITION BY source_file, candidate_key ORDER BY score DESC, nom"
     queued = claims.selectExpr("*", f"taken + row_number() OVER ({queue}) - 1 AS rank")
-    supplied = lookup_join(materialize(queued), entries, ["candidate_key", "rank"], ["source_file"])
+    supplied = lookup_join(queued, entries, ["candidate_key", "rank"], ["source_file"])
     ordered = supplied.repartition("source_file").sortWithinPartitions("source_file", "rank")
     return ordered.mapInArrow(_settle_files, from_arrow_schema(_ACCEPTED))
 
@@ -93,7 +93,7 @@ def _accept_undisputed(claims: DataFrame, entries: DataFrame) -> tuple[DataFrame
     served = accepted.selectExpr(*_NAME, "true AS served")
     unserved = lookup_join(offers, served, _NAME, ["candidate_key"]).where("served IS NULL")
     advanced = accepted.selectExpr(*_QUEUE, "1 AS just_taken")
-    still_open = lookup_join(materialize(unserved), advanced, _QUEUE, ["nom"]).selectExpr(
+    still_open = lookup_join(unserved, advanced, _QUEUE, ["nom"]).selectExpr(
         *_QUEUE, "nom", "score", "taken + coalesce(just_taken, 0) AS taken"
     )
     return accepted.select(*_ACCEPTED.names), materialize(still_open)

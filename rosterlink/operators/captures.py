@@ -8,11 +8,11 @@ from rosterlink.functions.pages import profile_fields, search_rows
 from rosterlink.functions.urls import Site
 from rosterlink.operators.catalog import stated_contract_end, unless_retired, with_market_values
 from rosterlink.operators.frames import aggregate, compute_once, keep_greatest
-from rosterlink.operators.joins import lookup_join
+from rosterlink.operators.joins import lookup_join, measured
 from rosterlink.operators.running import with_previous
 from rosterlink.schemas import UNKNOWN_CONTRACT
 from rosterlink.sources.scratch import materialize
-from rosterlink.sources.tables import spread
+from rosterlink.sources.tables import HEAVY_WORK, spread
 
 LATEST_CAPTURE = "fetched_at, capture_id"
 
@@ -27,14 +27,15 @@ def current_captures(pages: DataFrame, urls: DataFrame | None = None) -> DataFra
     )
     if urls is None:
         return current
-    return current.join(urls.toDF("url").distinct(), "url", "left_semi")
+    wanted, _ = measured(urls.toDF("url").distinct())
+    return current.join(wanted, "url", "left_semi")
 
 
 def with_search_rows(pages: DataFrame) -> DataFrame:
     """Replace html by `players`, the array of the page's result rows."""
     # Pages without a table cannot list anyone and are not handed to the parser.
     html = F.when(F.col("html").rlike("(?i)<table"), F.col("html"))
-    return compute_once(spread(pages), players=search_rows(html)).drop("html")
+    return compute_once(spread(pages, HEAVY_WORK), players=search_rows(html)).drop("html")
 
 
 def extract_search_rows(pages: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def extract_search_rows(pages: DataFrame) -> DataFrame:
 
 def extract_profile_details(pages: DataFrame) -> DataFrame:
     """Replace html by birth_date and contract_end, which are null for a failed capture."""
-    parsed = compute_once(spread(pages), shown=profile_fields("html"))
+    parsed = compute_once(spread(pages, HEAVY_WORK), shown=profile_fields("html"))
     was_read = F.col("shown.contract_end").isNotNull()
     return parsed.withColumns(
         {

@@ -40,10 +40,13 @@ def unless_retired(contract_end: str) -> Column:
 def catalog_entries(catalog: DataFrame, *details: str) -> DataFrame:
     """The entries that have a usable name: candidate_id, candidate_key, market_value, `details`.
 
-    Values and statuses are read from the site's texts unless the catalogue already has them.
+    A catalogue built from captured pages has its values already, and takes its ids from its urls.
     """
-    valued = catalog if "market_value" in catalog.columns else with_market_values(catalog)
-    keyed = compute_once(valued, candidate_key=match_key("player_name"))
+    if "market_value" not in catalog.columns:
+        catalog = with_market_values(catalog)
+    if "candidate_id" not in catalog.columns:
+        catalog = catalog.withColumn("candidate_id", F.xxhash64("profile_url"))
+    keyed = compute_once(catalog, candidate_key=match_key("player_name"))
     usable = keyed.where(has_token("candidate_key"))
     return usable.select("candidate_id", "candidate_key", "market_value", *details)
 

@@ -1,28 +1,22 @@
-"""Scoring given pairs of names, and measuring the scores against people's verdicts."""
+"""Measuring the similarity scores against people's verdicts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.functions.names import match_key
-from rosterlink.functions.similarity import SCORERS
-from rosterlink.operators.frames import aggregate, compute_once
+from rosterlink.operators.frames import aggregate
+from rosterlink.operators.scoring import SCORES, score_names
 
-SCORE_COLUMNS = (*SCORERS, "score")
+SCORE_COLUMNS = (*SCORES, "score")
 
 
-def score_pairs(
-    pairs: DataFrame, left: str = "input_name", right: str = "candidate_name"
-) -> DataFrame:
-    """Add the `SCORE_COLUMNS` of two columns of names as typed."""
-    keyed = compute_once(pairs, _left=match_key(left), _right=match_key(right))
-    scores = {name: scorer("_left", "_right") for name, scorer in SCORERS.items()}
-    scored = compute_once(keyed, **scores).drop("_left", "_right")
-    return scored.withColumn("score", F.greatest(*SCORERS))
+def score_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Add the `SCORE_COLUMNS` of each pair that was put to a person."""
+    return score_names(verdicts, "input_name", "candidate_name")
 
 
 def threshold_sweep(verdicts: DataFrame, lowest: int = 50) -> DataFrame:
     """Errors, precision and recall of each score at each whole threshold from `lowest` to 100."""
-    judged = score_pairs(verdicts.dropna(subset=["is_match", "input_name", "candidate_name"]))
+    judged = score_verdicts(verdicts.dropna(subset=["is_match", "input_name", "candidate_name"]))
     scores = judged.unpivot("is_match", list(SCORE_COLUMNS), "scorer", "value")
 
     # Thresholds are applied to a histogram of at most 101 rows per scorer, not to the pairs. An

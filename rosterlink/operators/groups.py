@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rosterlink.functions.names import match_key
-from rosterlink.functions.similarity import sorted_tokens
+from rosterlink.functions.similarity import sorted_text
 from rosterlink.functions.text import has_token
 from rosterlink.operators.components import connected_components
 from rosterlink.operators.frames import aggregate, compute_once, union_tables
@@ -27,7 +27,7 @@ def cluster_spellings(roster: DataFrame, threshold: float = MATCH_THRESHOLD) ->
     Each name gets its cluster's most typed spelling as standard_name, and the cluster's number of
     spellings and rows. Names with the same tokens are one node, so they are never paired.
     """
-    names = searchable(distinct_names(roster)).withColumn("node", sorted_tokens("match_key"))
+    names = searchable(distinct_names(roster)).withColumn("node", sorted_text("match_key"))
     names = materialize(names.select("nom", "roster_rows", "node"))
     texts = names.select("node").distinct()
     links = near_texts(texts, texts, threshold).where(f"text < other_text AND {SHARES_TOKEN}")

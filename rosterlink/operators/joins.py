@@ -1,51 +1,111 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Both joins first estimate their heaviest keys and then split those over several tasks. The estimate
-only decides where rows meet: every row takes part in the join, and the result is that of a plain
-one.
+The joins estimate their heaviest keys and split those over several tasks. The estimate only decides
+where rows meet: every row takes part, and the result is that of a plain join. Nothing is broadcast
+on the strength of Spark's size estimates, which are far too low after an `explode`.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.operators.frames import aggregate
-from rosterlink.session import compute_partitions
+from rosterlink.session import broadcast_limit, compute_partitions
+from rosterlink.sources.scratch import materialize_sized
 
-# The list of split keys is broadcast, so it has a fixed bound: this many rows of three numbers.
-# A key that misses the list holds less than 1/MAX_SPLIT_KEYS of the work.
-MAX_SPLIT_KEYS = 20_000
+# The list of split keys is collected and broadcast, so it has a fixed bound: this many rows of
+# three numbers. A key that misses the list holds less than 1/MAX_SPLIT_KEYS of the work.
+MAX_SPLIT_KEYS = 50_000
 ROWS_PER_TASK = 20_000
-MIN_TILE_SIDE = 400
+MIN_TILE_SIDE = 200
 
-# Key sizes are estimated from one row in this many, picked by hash so that retries agree.
+# Key sizes are estimated from one row in this many, picked by hash so that reruns agree.
 _ESTIMATE_STEP = 16
 
 
-def _hashed(df: DataFrame, on: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    return df.selectExpr(
-        "*",
-        f"xxhash64({', '.join(on)}) AS _key_hash",
-        f"shiftrightunsigned(xxhash64({', '.join(identity)}), 1) AS _row_hash",
-    )
+class Side(NamedTuple):
+    """The rows on one side of a join, and the columns that tell rows with equal keys apart."""
+
+    rows: DataFrame
+    identity: Sequence[str]
+
+    def row_hash(self) -> str:
+        return f"shiftrightunsigned(xxhash64({', '.join(self.identity)}), 1)"
+
+    def where(self, condition: str) -> "Side":
+        return Side(self.rows.where(condition), self.identity)
+
+    def adding(self, column: str) -> "Side":
+        return Side(self.rows.selectExpr("*", column), self.identity)
+
+
+class Block(NamedTuple):
+    """The hash of a key, and its estimated number of rows on each side."""
+
+    key_hash: int
+    sizes: Sequence[int]
+
 
+def _key_hash(on: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(on)}) AS _key_hash"
 
-def _estimated_rows(hashed: DataFrame) -> DataFrame:
-    return hashed.where(f"(_row_hash >> 32) % {_ESTIMATE_STEP} = 0")
+
+def heavy_blocks(sides: Sequence[Side], on: Sequence[str], min_work: float) -> list[Block]:
+    """The heaviest keys whose sizes on the sides multiply to more than `min_work`."""
+    picked = reduce(
+        DataFrame.union,
+        (
+            side.rows.where(f"({side.row_hash()} >> 32) % {_ESTIMATE_STEP} = 0").selectExpr(
+                _key_hash(on), f"{number} AS side"
+            )
+            for number, side in enumerate(sides)
+        ),
+    )
+    sizes = [f"greatest(count_if(side = {n}) * {_ESTIMATE_STEP}, 1)" for n in range(len(sides))]
+    blocks = aggregate(
+        picked, ["_key_hash"], sizes=f"array({', '.join(sizes)})", work=" * ".join(["1D", *sizes])
+    )
+    heaviest = blocks.where(F.col("work") > min_work).orderBy(F.desc("work")).limit(MAX_SPLIT_KEYS)
+    return [Block(key_hash, sizes) for key_hash, sizes, _ in heaviest.collect()]
 
 
-def _heaviest(sizes: DataFrame, *layout: str) -> DataFrame:
-    ranked = sizes.orderBy(F.desc("work"), "_key_hash").limit(MAX_SPLIT_KEYS)
-    return F.broadcast(ranked.selectExpr("_key_hash", *layout))
+def _on_grid(
+    left: Side, right: Side, on: Sequence[str], blocks: Sequence[Block], grids: Sequence[tuple]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Cut each block into a grid of (lines, columns), giving both sides and their new join keys.
+
+    A left row goes to every tile of one line and a right row to every tile of one column, so each
+    pair meets exactly once.
+    """
+    if not blocks:
+        return left.rows, right.rows, list(on)
+    lines, columns = zip(*grids)
+    hashes = [block.key_hash for block in blocks]
+    listed = pa.table({"_key_hash": hashes, "_lines": lines, "_columns": columns})
+    listed = F.broadcast(left.rows.sparkSession.createDataFrame(listed))
 
+    def placed(side: Side, own: str, every: str) -> DataFrame:
+        gridded = side.adding(_key_hash(on)).rows.join(listed, "_key_hash", "left")
+        return gridded.selectExpr(
+            *side.rows.columns,
+            f"{side.row_hash()} % coalesce({own}s, 1) AS {own}",
+            f"explode(sequence(0L, coalesce({every}s, 1) - 1)) AS {every}",
+        )
 
-def _own(parts: str, name: str) -> str:
-    return f"int(_row_hash % coalesce({parts}, 1)) AS {name}"
+    tile = [*on, "_line", "_column"]
+    return placed(left, "_line", "_column"), placed(right, "_column", "_line"), tile
 
 
-def _every(parts: str, name: str) -> str:
-    return f"explode(sequence(0, int(coalesce({parts}, 1)) - 1)) AS {name}"
+def measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table computed now and marked for a broadcast if it proves small, else a merge join."""
+    table, size = materialize_sized(table)
+    is_small = size <= broadcast_limit(table.sparkSession)
+    return table.hint("broadcast" if is_small else "merge"), is_small
 
 
 def lookup_join(
@@ -58,61 +118,44 @@ def lookup_join(
 ) -> DataFrame:
     """Left or inner join of `rows` to a `table` that has one row, or few, per key.
 
-    The rows of a hot key are salted by their `identity` columns, and the table's row is repeated
-    for each salt. `rows` is read twice, so it should be cheap or materialized.
+    The table is computed and measured first. A small one is broadcast, and the rows stay where they
+    are. Otherwise the rows of a hot key are salted by their `identity` columns, and the table's row
+    is repeated for each salt; the keys of the rows are then read twice.
     """
-    hashed = _hashed(rows, on, identity)
-    sizes = aggregate(_estimated_rows(hashed), ["_key_hash"], work=f"count(*) * {_ESTIMATE_STEP}")
-    most_salts = 4 * compute_partitions(rows.sparkSession)
-    split = _heaviest(
-        sizes.where(f"work > {rows_per_task}"),
-        f"least(ceil(work / {rows_per_task}), {most_salts}) AS _salts",
-    )
-    salted = hashed.join(split, "_key_hash", "left").selectExpr("*", _own("_salts", "_salt"))
-    repeated = _hashed(table, on, on).join(split, "_key_hash", "left")
-    repeated = repeated.selectExpr("*", _every("_salts", "_salt"))
-    joined = salted.join(repeated, [*on, "_salt"], how)
-    return joined.drop("_key_hash", "_row_hash", "_salts", "_salt")
+    table, is_small = measured(table)
+    if is_small:
+        return rows.join(table, list(on), how)
+
+    side = Side(rows, identity)
+    hot = heavy_blocks([side], on, rows_per_task)
+    most = 4 * compute_partitions(rows.sparkSession)
+    salts = [(min(math.ceil(block.sizes[0] / rows_per_task), most), 1) for block in hot]
+    salted, repeated, keys = _on_grid(side, Side(table, on), on, hot, salts)
+    return salted.join(repeated.hint("merge"), keys, how).drop("_line", "_column")
 
 
 def block_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: str,
-    left_identity: Sequence[str],
-    right_identity: Sequence[str],
-    condition: Column,
+    left: Side,
+    right: Side,
+    on: Sequence[str],
+    condition: Column | str = "true",
+    heavy: Sequence[Block] | None = None,
     min_tile_side: int = MIN_TILE_SIDE,
 ) -> DataFrame:
-    """The pairs that agree `on` a column and meet a `condition`, where both sides repeat keys.
+    """The pairs that agree `on` a key and meet a `condition`, where both sides repeat keys.
 
-    A large block is cut into a grid of tiles, each row going to one line or one column of it by its
-    identity. The condition is tested inside the join, so pairs that fail it are never produced.
-    Both sides are read twice, so they should be cheap or materialized.
+    A large block is cut into tiles that different tasks work through. The condition is tested
+    inside the join, so pairs that fail it are never produced. Unless the `heavy_blocks` are passed
+    in, both sides are read twice and should be cheap or materialized.
     """
-    partitions = compute_partitions(left.sparkSession)
-    left, right = _hashed(left, [on], left_identity), _hashed(right, [on], right_identity)
-    both = _estimated_rows(left).selectExpr("_key_hash", "true AS is_left")
-    both = both.union(_estimated_rows(right).selectExpr("_key_hash", "false"))
-    sizes = aggregate(
-        both,
-        ["_key_hash"],
-        lefts=f"double(count_if(is_left) + 1) * {_ESTIMATE_STEP}",
-        rights=f"double(count_if(NOT is_left) + 1) * {_ESTIMATE_STEP}",
-    ).selectExpr("*", "lefts * rights AS work")
-    side = f"greatest({min_tile_side}, sqrt(work / {8 * partitions}))"
-    grids = _heaviest(
-        sizes.where(f"work > {min_tile_side**2}"),
-        f"ceil(lefts / {side}) AS _lines",
-        f"ceil(rights / {side}) AS _columns",
-    )
-    tile = [on, "_line", "_column"]
+    partitions = compute_partitions(left.rows.sparkSession)
+    if heavy is None:
+        heavy = heavy_blocks([left, right], on, min_tile_side**2)
 
-    def tiled(hashed: DataFrame, *placement: str) -> DataFrame:
-        placed = hashed.join(grids, "_key_hash", "left").selectExpr("*", *placement)
-        placed = placed.drop("_key_hash", "_row_hash", "_lines", "_columns")
-        return placed.repartition(partitions, *tile)
+    def grid(block: Block) -> tuple:
+        side = max(min_tile_side, math.sqrt(math.prod(block.sizes) / (16 * partitions)))
+        return tuple(math.ceil(size / side) for size in block.sizes)
 
-    lines = tiled(left, _own("_lines", "_line"), _every("_columns", "_column"))
-    columns = tiled(right, _own("_columns", "_column"), _every("_lines", "_line"))
-    return lines.join(columns.hint("merge"), tile).where(condition).drop("_line", "_column")
+    lines, columns, keys = _on_grid(left, right, on, heavy, list(map(grid, heavy)))
+    lines, columns = (side.repartition(partitions, *keys) for side in (lines, columns))
+    return lines.join(columns.hint("merge"), keys).where(condition).drop("_line", "_column")

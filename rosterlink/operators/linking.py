@@ -6,19 +6,20 @@ from pyspark.sql import functions as F
 from rosterlink.functions.dates import parse_date
 from rosterlink.functions.names import match_key
 from rosterlink.functions.text import has_token, or_empty
+from rosterlink.operators.blocking import plausible_pairs
 from rosterlink.operators.catalog import catalog_entries, matchable_entries
 from rosterlink.operators.frames import aggregate, compute_once, keep_greatest
-from rosterlink.operators.joins import block_join, lookup_join
+from rosterlink.operators.joins import Side, lookup_join
 from rosterlink.operators.matching import (
     ENTRY_PREFERENCE,
     PREFERENCE,
     best_matches,
     matches,
     searched_names,
-    with_score,
 )
 from rosterlink.operators.names import distinct_names
-from rosterlink.operators.screening import could_match, with_summary
+from rosterlink.operators.scoring import with_score
+from rosterlink.operators.screening import with_summary
 from rosterlink.schemas import MATCH_THRESHOLD, ORIGIN
 from rosterlink.sources.scratch import materialize
 
@@ -39,9 +40,9 @@ def match_with_club(
     found = matches(searched_names(roster), materialize(best_anywhere), threshold)
 
     rows = roster.select(*ORIGIN, "nom", or_empty("club").alias("club"))
-    typed = materialize(rows.select("nom", "club").distinct())
+    typed = rows.select("nom", "club").distinct()
     options = lookup_join(typed, found.drop("match_key", "roster_rows"), ["nom"], ["club"], "inner")
-    options = materialize(options.withColumn("club_key", match_key("club")))
+    options = options.withColumn("club_key", match_key("club"))
     clubmates = best_at_club.where("club <> ''").selectExpr(
         "candidate_key", "club AS club_key", "struct(candidate_id, market_value) AS clubmate"
     )
@@ -73,13 +74,11 @@ def link_by_birth_date(
     entries = dated(catalog_entries(catalog, "birth_date"), "birth_date")
     entries = materialize(keep_greatest(entries, ["born", "candidate_key"], ENTRY_PREFERENCE))
 
-    plausible = block_join(
-        with_summary(players.where(has_token("match_key")), "match_key", threshold),
-        with_summary(entries, "candidate_key", threshold),
+    plausible = plausible_pairs(
+        Side(with_summary(players.where(has_token("match_key")), "match_key", threshold), ["nom"]),
+        Side(with_summary(entries, "candidate_key", threshold), ["candidate_id"]),
         "born",
-        ["nom"],
-        ["candidate_id"],
-        could_match("match_key", "candidate_key", threshold),
+        threshold,
     )
     found = with_score(plausible).where(F.col("score") >= threshold)
     found = found.select("nom", "born", "candidate_id", "market_value", "score")

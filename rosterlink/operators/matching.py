@@ -7,16 +7,17 @@ Other columns are carried along. Both are read twice, so they should be material
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlink.functions.similarity import best_score
 from rosterlink.functions.text import tokens
+from rosterlink.operators.blocking import plausible_pairs
 from rosterlink.operators.catalog import catalog_entries, matchable_entries
-from rosterlink.operators.frames import aggregate, compute_once, keep_greatest
-from rosterlink.operators.joins import block_join
+from rosterlink.operators.frames import aggregate, keep_greatest
+from rosterlink.operators.joins import Side, block_join
 from rosterlink.operators.names import distinct_names, searchable
-from rosterlink.operators.screening import could_match, with_summary
+from rosterlink.operators.scoring import with_score, with_words
+from rosterlink.operators.screening import with_summary
 from rosterlink.schemas import MATCH_THRESHOLD
 from rosterlink.sources.scratch import materialize
 
@@ -24,39 +25,30 @@ from rosterlink.sources.scratch import materialize
 ENTRY_PREFERENCE = "market_value, ~candidate_id"
 PREFERENCE = f"score, {ENTRY_PREFERENCE}"
 
+_SHARED = "array_intersect(match_key_words, candidate_key_words)"
+# A pair meets under each shared token and is kept under the first, which saves a shuffle.
+_FIRST_MEETING = f"token = array_min({_SHARED})"
+
+
+def _by_token(rows: DataFrame, key: str, identity: Sequence[str]) -> Side:
+    split = Side(with_words(rows, key), identity)
+    return split.adding(f"explode(array_distinct({key}_words)) AS token")
+
 
 def token_pairs(
-    names: DataFrame,
-    entries: DataFrame,
-    condition: Column | None = None,
-    identity: Sequence[str] = ("nom",),
+    names: DataFrame, entries: DataFrame, identity: Sequence[str] = ("nom",)
 ) -> DataFrame:
     """Each name and entry with a token in common, once, with their number of shared_tokens.
 
     `identity` names the columns that tell the rows of `names` apart.
     """
-
-    def by_token(side: DataFrame, key: str) -> DataFrame:
-        split = compute_once(side, **{f"{key}_words": F.array_distinct(tokens(key))})
-        return split.selectExpr("*", f"explode({key}_words) AS token")
-
-    # A pair meets under each shared token and is kept under the first, which saves a shuffle.
-    shared = "array_intersect(match_key_words, candidate_key_words)"
-    first_meeting = F.expr(f"token = array_min({shared})")
     pairs = block_join(
-        by_token(names, "match_key"),
-        by_token(entries, "candidate_key"),
-        "token",
-        identity,
-        ["candidate_id"],
-        first_meeting if condition is None else condition & first_meeting,
+        _by_token(names, "match_key", identity),
+        _by_token(entries, "candidate_key", ["candidate_id"]),
+        ["token"],
+        _FIRST_MEETING,
     )
-    return pairs.selectExpr(*names.columns, *entries.columns, f"size({shared}) AS shared_tokens")
-
-
-def with_score(pairs: DataFrame) -> DataFrame:
-    """Add the best score of match_key and candidate_key."""
-    return compute_once(pairs, score=best_score("match_key", "candidate_key"))
+    return pairs.selectExpr("* EXCEPT (token)", f"size({_SHARED}) AS shared_tokens")
 
 
 def scored_candidates(names: DataFrame, entries: DataFrame) -> DataFrame:
@@ -65,14 +57,17 @@ def scored_candidates(names: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def matches(names: DataFrame, entries: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
-    """The candidates that reach the threshold. Hopeless pairs never leave the join."""
-    plausible = token_pairs(
-        with_summary(names, "match_key", threshold),
-        with_summary(entries, "candidate_key", threshold),
-        could_match("match_key", "candidate_key", threshold),
+    """The candidates that reach the threshold, found without producing the hopeless ones."""
+    plausible = plausible_pairs(
+        _by_token(with_summary(names, "match_key", threshold), "match_key", ["nom"]),
+        _by_token(
+            with_summary(entries, "candidate_key", threshold), "candidate_key", ["candidate_id"]
+        ),
+        "token",
+        threshold,
     )
-    pairs = plausible.selectExpr(*names.columns, *entries.columns)
-    return with_score(pairs).where(F.col("score") >= threshold)
+    found = with_score(plausible.where(_FIRST_MEETING)).where(f"score >= {threshold}")
+    return found.selectExpr(*names.columns, *entries.columns, "score")
 
 
 def best_matches(

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from rosterlink.functions import kernels
-from rosterlink.functions.similarity import ratio, sorted_tokens
+from rosterlink.functions.similarity import ratio, sorted_text
 from rosterlink.operators.catalog import catalog_entries
 from rosterlink.operators.frames import compute_once
-from rosterlink.operators.joins import block_join, lookup_join
+from rosterlink.operators.joins import Side, block_join, lookup_join
 from rosterlink.operators.names import distinct_names, searchable
 from rosterlink.operators.screening import fingerprint, unaligned_share
 from rosterlink.schemas import MATCH_THRESHOLD
+from rosterlink.session import compute_partitions
 from rosterlink.sources.scratch import materialize
 
 # Covering this many edits takes 127 hashes per name.
@@ -36,7 +37,7 @@ def near_texts(
 ) -> DataFrame:
     """(text, other_text, sort_score) for the pairs whose ratio reaches the threshold.
 
-    Both inputs are single columns of distinct `sorted_tokens`, cheap to read twice. Unless `exact`,
+    Both inputs are single columns of distinct `sorted_text`, cheap to read twice. Unless `exact`,
     pairs more than five edits apart are found only with some probability.
     """
     if not 70 <= threshold <= 100:
@@ -50,20 +51,22 @@ def near_texts(
     else:
         masked_edits, longest, piece = _INEXACT_EDITS, _INEXACT_LENGTH, _INEXACT_PIECE
 
-    def signed(side: DataFrame, text: str, masked: str, piece_starts: str) -> DataFrame:
-        sized = side.toDF(text).selectExpr(
+    def signed(side: DataFrame, text: str, masked: str, piece_starts: str) -> Side:
+        shared_out = side.toDF(text).repartition(compute_partitions(side.sparkSession), text)
+        sized = shared_out.selectExpr(
             text, f"length({text}) AS size", f"int(size * {edits_per_character}D) AS edits"
         )
         hashes = F.arrow_udf(kernels.masked_hashes, ArrayType(LongType()))(
             text, F.expr(f"if({masked}, least(edits, {masked_edits}), NULL)")
         )
         pieces = f"transform({piece_starts}, start -> xxhash64(substr({text}, start, {piece})))"
-        return compute_once(sized, hashes=hashes, bits=fingerprint(text)).selectExpr(
+        signatures = compute_once(sized, hashes=hashes, bits=fingerprint(text)).selectExpr(
             text,
             f"size AS {text}_size",
             f"bits[0] AS {text}_letters",
             f"explode(concat(hashes, array_distinct(coalesce({pieces}, array())))) AS signature",
         )
+        return Side(signatures, [text])
 
     left = signed(
         texts,
@@ -81,7 +84,7 @@ def near_texts(
     plausible = F.expr(f"""
         abs(text_size - other_text_size) <= {edit_limit}
         AND bit_count(text_letters ^ other_text_letters) <= {edit_limit}""")
-    met = block_join(left, right, "signature", ["text"], ["other_text"], plausible)
+    met = block_join(left, right, ["signature"], plausible)
     pairs = met.select("text", "other_text").distinct()
     scored = compute_once(pairs, sort_score=ratio("text", "other_text"))
     return scored.where(F.col("sort_score") >= threshold)
@@ -95,10 +98,10 @@ def similar_entries(
     Each distinct text is searched once; word orders and homonyms are put back afterwards.
     """
     keys = searchable(distinct_names(roster)).select("match_key").distinct()
-    keys = materialize(keys.withColumn("text", sorted_tokens("match_key")))
+    keys = materialize(keys.withColumn("text", sorted_text("match_key")))
     entries = materialize(
         catalog_entries(catalog).select(
-            "candidate_id", sorted_tokens("candidate_key").alias("other_text")
+            "candidate_id", sorted_text("candidate_key").alias("other_text")
         )
     )
     near = near_texts(

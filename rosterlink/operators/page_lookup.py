@@ -20,18 +20,19 @@ from rosterlink.operators.captures import (
 from rosterlink.operators.catalog import matchable_entries, with_market_values
 from rosterlink.operators.frames import aggregate, keep_greatest, keep_least
 from rosterlink.operators.joins import lookup_join
-from rosterlink.operators.matching import best_matches, with_score
+from rosterlink.operators.matching import best_matches
 from rosterlink.operators.names import expand_variants, searchable
 from rosterlink.operators.results import result_records
-from rosterlink.schemas import MATCH_THRESHOLD, NO_PROFILE_MESSAGE
+from rosterlink.operators.scoring import with_score
+from rosterlink.schemas import MATCH_THRESHOLD, NO_PROFILE_MESSAGE, VALUE_TOLERANCE
 from rosterlink.sources.scratch import materialize
-
-VALUE_TOLERANCE = 1e-6
+from rosterlink.sources.tables import spread
 
 
 def search_requests(names: DataFrame, site: Site) -> DataFrame:
     """The search urls of each searchable name, numbered by variant_pos."""
-    variants = expand_variants(searchable(names).select("nom", "match_key"), "match_key")
+    keys = spread(searchable(names).select("nom", "match_key"))
+    variants = expand_variants(keys, "match_key")
     return variants.withColumn("url", site.search_url("variant_text")).drop("reduced")
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rosterlink.functions.dates import in_utc
 from rosterlink.functions.names import match_key
-from rosterlink.operators.catalog import stated_contract_end, unless_retired
+from rosterlink.operators.catalog import matchable_entries, stated_contract_end, unless_retired
 from rosterlink.operators.frames import aggregate, keep_greatest
 from rosterlink.operators.matching import best_matches
+from rosterlink.operators.names import distinct_names
 from rosterlink.operators.running import with_previous
 from rosterlink.schemas import (
     ACTIVE,
@@ -20,6 +21,7 @@ from rosterlink.schemas import (
     RESULT_FIELDS,
     UNKNOWN_STATUS,
     UNKNOWN_VALUE,
+    VALUE_TOLERANCE,
 )
 from rosterlink.sources.scratch import materialize
 
@@ -133,6 +135,34 @@ def store_states(
     )
 
 
+def outdated_results(store: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The stored results that the catalogue would now answer differently, and in what way."""
+    names = materialize(distinct_names(store.selectExpr("input_name AS nom")))
+    current = resolve_in_catalog(names, matchable_entries(catalog, *RESULT_DETAILS))
+
+    def answers(results: DataFrame, prefix: str) -> DataFrame:
+        return results.where(IS_MATCHED).select(
+            "input_name",
+            F.col("matched_name").alias(f"{prefix}_name"),
+            F.col("market_value").alias(f"{prefix}_value"),
+            match_key("matched_name").alias(f"{prefix}_key"),
+        )
+
+    compared = answers(store, "stored").join(answers(current, "current"), "input_name", "full")
+    return compared.selectExpr(
+        "input_name",
+        f"""CASE WHEN stored_name IS NULL THEN 'now_matched'
+                 WHEN current_name IS NULL THEN 'now_unmatched'
+                 WHEN stored_key <> current_key THEN 'other_player'
+                 WHEN abs(stored_value - current_value) > {VALUE_TOLERANCE}D THEN 'other_value'
+                 END AS change""",
+        "stored_name",
+        "current_name",
+        "stored_value",
+        "current_value",
+    ).where("change IS NOT NULL")
+
+
 def failed_lookups(log: DataFrame) -> DataFrame:
     """The lookups that ended in an error or without any data, each once."""
     failed = log.where(f"{OUTCOME_FLAGS['with_error']} OR NOT ({_IS_UPDATED})")

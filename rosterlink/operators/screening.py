@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from rosterlink.functions import kernels
-from rosterlink.functions.text import tokens
-from rosterlink.operators.frames import compute_once
+from rosterlink.operators.scoring import with_words
 
 # Keeps a bound that is met exactly from being lost to floating-point error.
 _MARGIN = 1e-9
@@ -35,20 +34,21 @@ def fingerprint(key: str) -> Column:
 
 def with_summary(names: DataFrame, key: str, threshold: float) -> DataFrame:
     """Add the columns that `could_match` compares; their names start with that of the key."""
-    split = compute_once(names, _words=tokens(key), _bits=fingerprint(key))
+    words = f"{key}_words"
+    split = with_words(names, key)
 
-    def token_bits(words: str) -> str:
+    def token_bits(chosen: str) -> str:
         bits = "shiftleft(1L, hash(word)) | shiftleft(1L, hash(word) >> 6)"
-        return f"aggregate({words}, 0L, (seen, word) -> seen | {bits})"
+        return f"aggregate({chosen}, 0L, (seen, word) -> seen | {bits})"
 
     droppable = f"{_droppable_share(threshold)}D * length({key})"
-    essential = f"filter(_words, word -> length(word) + 1 > {droppable})"
-    repeated = "length(array_join(_words, '')) - length(array_join(array_distinct(_words), ''))"
-    return split.selectExpr(
-        *names.columns,
+    essential = f"filter({words}, word -> length(word) + 1 > {droppable})"
+    repeated = f"length(concat_ws('', {words})) - length(concat_ws('', array_distinct({words})))"
+    return split.withColumn("_bits", fingerprint(key)).selectExpr(
+        *split.columns,
         f"length({key}) AS {key}_size",
         f"{repeated} AS {key}_repeated",
-        f"{token_bits('_words')} AS {key}_tokens",
+        f"{token_bits(words)} AS {key}_tokens",
         f"{token_bits(essential)} AS {key}_essential",
         f"_bits[0] AS {key}_letters",
         *(f"_bits[{word + 1}] AS {key}_bigrams{word}" for word in range(kernels.BIGRAM_WORDS)),

@@ -71,3 +71,18 @@ def expiring_contracts(
         "market_value",
         "roster_count",
     )
+
+
+def repeated_players(roster: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The players whom a roster file lists more than once, under whatever spellings."""
+    winners = match_roster(roster, catalog, "player_name")
+    winners = winners.select("nom", "candidate_id", "player_name")
+    rows = lookup_join(roster.select(*ORIGIN, "nom"), winners, ["nom"], ORIGIN, "inner")
+    return aggregate(
+        rows,
+        ["source_file", "candidate_id", "player_name"],
+        roster_rows="count(*)",
+        spellings="count(DISTINCT nom)",
+        first_row="min(row_index)",
+        last_row="max(row_index)",
+    ).where("roster_rows > 1")

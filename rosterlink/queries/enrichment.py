@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlink.plans import enrichment
 from rosterlink.plans.consolidation import refresh_history
+from rosterlink.plans.store import build_catalog
 from rosterlink.queries.settings import RUN_TIME, SITE
 from rosterlink.schemas import ORIGIN
 from rosterlink.sources.scratch import fresh_folder
@@ -28,6 +29,14 @@ def enrich_roster_from_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     return enrichment.enrich_from_catalog(*inputs, fresh_folder(spark, "enrich"), RUN_TIME).rows
 
 
+def enrich_roster_from_captured_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The report for every roster row from all captured players, whichever search found them."""
+    roster, *pages = read_tables(spark, sf_dir, "rosters", "search_pages", "profile_pages")
+    output = fresh_folder(spark, "enrich")
+    catalog = build_catalog(*pages, SITE, output)
+    return enrichment.enrich_from_catalog(roster, catalog, output, RUN_TIME).rows
+
+
 def enrich_roster_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report for every roster row, matching only names without a result from the last hour."""
     inputs = read_tables(spark, sf_dir, "rosters", "player_catalog", "result_store")

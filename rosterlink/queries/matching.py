@@ -81,7 +81,7 @@ def link_reports_to_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_name_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three similarity scores, and their best, for each pair that people have looked at."""
-    scored = evaluation.score_pairs(spread(read_table(spark, sf_dir, "reviewed_pairs")))
+    scored = evaluation.score_verdicts(spread(read_table(spark, sf_dir, "reviewed_pairs")))
     return scored.select("review_id", *evaluation.SCORE_COLUMNS)
 
 
@@ -95,6 +95,11 @@ def roster_valuation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return squads.roster_valuation(*_roster_and_catalog(spark, sf_dir))
 
 
+def repeated_players(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The players whom a roster file lists more than once, even under different spellings."""
+    return squads.repeated_players(*_roster_and_catalog(spark, sf_dir))
+
+
 def expiring_contracts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The active players on any roster whose contract ends within six months."""
     return squads.expiring_contracts(*_roster_and_catalog(spark, sf_dir), RUN_TIME.date())

@@ -12,7 +12,8 @@ from rosterlink.sources.tables import read_table, read_tables
 
 def estimate_match_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How strongly agreement on name, club and position signals a match, without labels."""
-    return fit_weights(agreement_patterns(*read_tables(spark, sf_dir, "rosters", "player_catalog")))
+    patterns = agreement_patterns(*read_tables(spark, sf_dir, "rosters", "player_catalog"))
+    return spark.createDataFrame(fit_weights(patterns))
 
 
 def learned_match_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:

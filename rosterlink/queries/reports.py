@@ -37,6 +37,12 @@ def consolidate_report_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return consolidate_tables([_reports(spark, sf_dir)], fresh_folder(spark, "consolidate")).rows
 
 
+def consolidate_report_rows_lenient(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The consolidated table, keeping the birth dates that only lenient reading understands."""
+    output = fresh_folder(spark, "consolidate")
+    return consolidate_tables([_reports(spark, sf_dir)], output, lenient=True).rows
+
+
 def consolidate_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The consolidated table built in two loads, the second adding only what the first lacks."""
     reports, output = _reports(spark, sf_dir), fresh_folder(spark, "consolidate")

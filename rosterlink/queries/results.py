@@ -25,6 +25,11 @@ def fresh_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     return results.store_states(*read_tables(spark, sf_dir, "rosters", "result_store"), RUN_TIME)
 
 
+def outdated_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored results whose player or value the catalogue no longer agrees with."""
+    return results.outdated_results(*read_tables(spark, sf_dir, "result_store", "player_catalog"))
+
+
 def unprocessed_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lookups that failed, with their message."""
     return results.failed_lookups(read_table(spark, sf_dir, "result_log"))

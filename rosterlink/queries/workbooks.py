@@ -1,28 +1,34 @@
 """The folders of roster and report workbooks."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlink.plans import consolidation, reordering
 from rosterlink.plans.delivery import quarantine
-from rosterlink.schemas import CONSOLIDATED_HEADERS
+from rosterlink.schemas import CONSOLIDATED_HEADERS, ROSTER_HEADERS
 from rosterlink.sources import workbooks
 from rosterlink.sources.scratch import fresh_folder
-from rosterlink.sources.tables import read_table
+from rosterlink.sources.tables import read_table, read_tables
+
 
-_FOLDERS = {"rosters": "roster_files", "reports": "report_files"}
+def _in_folder(rows: DataFrame, folder: str) -> DataFrame:
+    return rows.selectExpr(f"'{folder}' AS folder", "*")
 
 
 def discover_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The workbooks in both folders, with their size and real format."""
-    listings = (
-        workbooks.discover_workbooks(read_table(spark, sf_dir, table)).selectExpr(
-            f"'{folder}' AS folder", "*"
-        )
-        for folder, table in _FOLDERS.items()
+    folders = read_tables(spark, sf_dir, "roster_files", "report_files")
+    rosters, reports = map(workbooks.discover_workbooks, folders)
+    return _in_folder(rosters, "rosters").union(_in_folder(reports, "reports"))
+
+
+def read_legacy_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of the .xls workbooks in both folders, and why any of them could not be read."""
+    roster_files, report_files = read_tables(spark, sf_dir, "roster_files", "report_files")
+    rosters = workbooks.read_legacy_workbooks(roster_files, ROSTER_HEADERS)
+    reports = workbooks.read_legacy_workbooks(report_files, CONSOLIDATED_HEADERS)
+    return _in_folder(reports, "reports").unionByName(
+        _in_folder(rosters, "rosters"), allowMissingColumns=True
     )
-    return reduce(DataFrame.union, listings)
 
 
 def read_report_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ INCOMPLETE_MESSAGE = "Traitement incomplet"
 # Market values are in millions; these two stand for the lack of one and must stay out of sums.
 RETIRED_VALUE = -1.0
 UNKNOWN_VALUE = 0.0
+# Values that differ by no more than this are the same.
+VALUE_TOLERANCE = 1e-6
 
 # The lowest similarity, out of 100, at which two names count as the same player.
 MATCH_THRESHOLD = 90

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -33,3 +35,10 @@ def compute_partitions(spark: SparkSession) -> int:
     """
     configured = spark.conf.get("spark.sql.shuffle.partitions")
     return max(spark.sparkContext.defaultParallelism, int(configured))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if it is off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** (" kmgtp".index(unit or " "))

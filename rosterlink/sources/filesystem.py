@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _hadoop(spark, path)
+    return filesystem.isFile(location)
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     filesystem, location = _hadoop(spark, path)
     return filesystem.getFileStatus(location).getLen()

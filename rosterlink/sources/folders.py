@@ -4,6 +4,7 @@ Spark's own file sources pass over empty files and names that start with "." or
 be counted and quarantined here, so executors list the folder themselves, one depth at a time.
 """
 
+import posixpath
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlink.schemas import FILES
-from rosterlink.sources.filesystem import exists, in_task, qualified
+from rosterlink.sources.filesystem import exists, in_task, is_file, qualified
 from rosterlink.sources.scratch import materialize
 
 _ENTRIES = pa.schema(
@@ -65,29 +66,34 @@ def _load(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield listed.append_column("file_bytes", pa.array(contents, pa.binary()))
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_path, modified_at, size_bytes) of every file at any depth; paths are relative."""
-    if not exists(spark, folder):
-        raise FileNotFoundError(f"No such folder: {folder}")
-    list_children = partial(_list_children, qualified(spark, folder))
+def _walk(spark: SparkSession, root: str, recursive: bool) -> DataFrame:
+    list_children = partial(_list_children, root)
     parents = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
     depths = []
     while True:
         entries = materialize(parents.mapInArrow(list_children, from_arrow_schema(_ENTRIES)))
         depths.append(entries.where("NOT is_folder").drop("is_folder"))
         parents = entries.where("is_folder").select("file_path")
-        if parents.isEmpty():
+        if not recursive or parents.isEmpty():
             return reduce(DataFrame.union, depths)
         parents = parents.repartition(spark.sparkContext.defaultParallelism, "file_path")
 
 
-def read_folder(spark: SparkSession, folder: str, wanted: Column | bool = True) -> DataFrame:
-    """(file_path, modified_at, file_bytes) of every file at any depth.
+def read_folder(spark: SparkSession, path: str, wanted: Column | bool = True) -> DataFrame:
+    """(file_path, modified_at, file_bytes) of every file at any depth; paths are relative.
 
     Files for which the condition `wanted` is false are listed but not opened, and have no bytes.
+    The path may also be that of a single file.
     """
-    files = list_folder(spark, folder).withColumn("wanted", F.lit(wanted))
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No such file or folder: {path}")
+    root = qualified(spark, path)
+    if is_file(spark, path):
+        root, name = posixpath.split(root)
+        files = _walk(spark, root, recursive=False).where(F.col("file_path") == name)
+    else:
+        files = _walk(spark, root, recursive=True)
+    files = files.withColumn("wanted", F.lit(wanted))
     size = files.where("wanted").agg(F.sum("size_bytes")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
-    load = partial(_load, qualified(spark, folder))
-    return files.repartition(tasks, "file_path").mapInArrow(load, FILES)
+    return files.repartition(tasks, "file_path").mapInArrow(partial(_load, root), FILES)

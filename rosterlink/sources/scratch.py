@@ -5,9 +5,13 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+_BYTES_PER_FIELD = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which is also put to use for checkpoints.
@@ -50,3 +54,14 @@ def materialize_counting(df: DataFrame, **conditions: str) -> tuple[DataFrame, d
     """`materialize`, counting in the same pass the rows that meet each SQL condition."""
     counts = {name: f"count_if({condition})" for name, condition in conditions.items()}
     return materialize_measuring(df, **counts)
+
+
+def materialize_sized(df: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, measuring in the same pass about how many bytes the rows take in memory."""
+    sizes = [str(_BYTES_PER_FIELD * (len(df.columns) + 1))] + [
+        f"coalesce(octet_length(string(`{field.name}`)), 0L)"
+        for field in df.schema
+        if not isinstance(field.dataType, _FIXED_WIDTH)
+    ]
+    rows, measured = materialize_measuring(df, size=f"coalesce(sum({' + '.join(sizes)}), 0)")
+    return rows, measured["size"]

@@ -1,11 +1,14 @@
 """Writes one sheet of text as an xlsx file."""
 
-import io
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import BinaryIO
 from zipfile import ZIP_DEFLATED, ZipFile
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 HIGHLIGHT_COLOUR = "FFFF00"
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -16,7 +19,12 @@ _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _SHEET_PATH = "xl/worksheets/sheet1.xml"
 
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_NEEDS_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\U0000FFFE\U0000FFFF]|_(?=x[0-9a-fA-F]{4})")
+# Characters that XML cannot hold are written as _xHHHH_, and so is the "_" of text that looks so.
+_UNWRITABLE = "[\\x00-\\x08\\x0b\\x0c\\x0e-\\x1f\U0000fffe\U0000ffff]"
+_CODE = "x[0-9a-fA-F]{4}"
+_ROWS_PER_CHUNK = 5_000
+# With its markup, this much text may pass the 2 GB that a plain zip entry can hold.
+_LARGE_SHEET_BYTES = 100_000_000
 
 
 def _links(**targets: str) -> str:
@@ -56,8 +64,15 @@ _FIXED_PARTS = {
 }
 
 
-def _escape(match: re.Match) -> str:
-    return _ENTITIES.get(match[0]) or f"_x{ord(match[0]):04X}_"
+def _escaped(texts: pa.Array) -> pa.Array:
+    for character, entity in _ENTITIES.items():
+        texts = pc.replace_substring(texts, character, entity)
+    rare = pc.match_substring_regex(texts, f"{_UNWRITABLE}|_{_CODE}")
+    coded = [
+        re.sub(f"{_UNWRITABLE}|_(?={_CODE})", lambda found: f"_x{ord(found[0]):04X}_", text)
+        for text in texts.filter(rare).to_pylist()
+    ]
+    return pc.replace_with_mask(texts, rare, pa.array(coded, texts.type)) if coded else texts
 
 
 def _column_letters(place: int) -> str:
@@ -65,41 +80,57 @@ def _column_letters(place: int) -> str:
     return (_column_letters(before - 1) if before else "") + chr(ord("A") + last)
 
 
-def _cell(attributes: str, text: str | None, is_number: bool) -> str:
-    if not text:
-        return f"<c {attributes}/>"
-    if is_number:
-        return f"<c {attributes}><v>{text}</v></c>"
-    escaped = _NEEDS_ESCAPE.sub(_escape, text)
-    return f'<c {attributes} t="inlineStr"><is><t xml:space="preserve">{escaped}</t></is></c>'
+def _rows_xml(
+    texts: pa.Array, highlighted: np.ndarray, first_row: int, is_number: np.ndarray
+) -> pa.Buffer:
+    """Consecutive rows, from their cells' texts in reading order and a flag per row and column."""
+    row, column = np.divmod(np.arange(len(texts)), len(is_number))
+    texts = texts.cast(pa.string()).fill_null("")
+    kind = (pc.binary_length(texts).to_numpy() > 0) * (1 + is_number[column])
+    numbers = range(first_row, first_row + len(highlighted))
+
+    def pick(choices: Sequence[str], chosen: np.ndarray) -> pa.Array:
+        return pa.array(choices, pa.string()).take(chosen.astype(np.int64))
+
+    cells = pc.binary_join_element_wise(
+        pick(["", *(f'<row r="{number}">' for number in numbers)], (row + 1) * (column == 0)),
+        pick([f'<c r="{_column_letters(place)}' for place in range(len(is_number))], column),
+        pick([f'{number}"' for number in numbers], row),
+        pick(["", ' s="1"'], highlighted[row]),
+        pick(["/>", ' t="inlineStr"><is><t xml:space="preserve">', "><v>"], kind),
+        _escaped(texts),
+        pick(["", "</t></is></c>", "</v></c>"], kind),
+        pick(["", "</row>"], column == len(is_number) - 1),
+        "",
+    )
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(cells)], cells), "")[0].as_buffer()
 
 
 def write_sheet(
     target: BinaryIO,
+    headers: Sequence[str],
     widths: Sequence[int],
-    rows: Iterable[tuple[Sequence[str | None], bool]],
+    rows: pa.Table,
     number_columns: Sequence[int] = (),
 ) -> None:
-    """Stream (cells, highlighted) rows, headers first, into a workbook with these column widths.
+    """Stream rows, each with text `cells` and a `highlighted` flag, into a workbook.
 
-    Below the headers, the texts in `number_columns` (from 0) are stored as numbers.
+    The texts in `number_columns`, counted from 0, are stored as numbers.
     """
-    letters = [_column_letters(place) for place in range(len(widths))]
-    with ZipFile(target, "w", ZIP_DEFLATED) as archive:
+    is_number = np.isin(np.arange(len(headers)), number_columns)
+    columns = "".join(
+        f'<col min="{number}" max="{number}" width="{width}" customWidth="1"/>'
+        for number, width in enumerate(widths, start=1)
+    )
+    with ZipFile(target, "w", ZIP_DEFLATED, compresslevel=1) as archive:
         for path, xml in _FIXED_PARTS.items():
             archive.writestr(path, _DECLARATION + xml)
-        with io.TextIOWrapper(archive.open(_SHEET_PATH, "w"), "utf-8", newline="") as sheet:
-            sheet.write(f"{_DECLARATION}<worksheet {_MAIN}><cols>")
-            for number, width in enumerate(widths, start=1):
-                sheet.write(f'<col min="{number}" max="{number}" width="{width}" customWidth="1"/>')
-            sheet.write("</cols><sheetData>")
-            for number, (texts, highlighted) in enumerate(rows, start=1):
-                style = ' s="1"' if highlighted else ""
-                numeric = number_columns if number > 1 else ()
-                cells = [
-                    _cell(f'r="{letters[place]}{number}"{style}', text, place in numeric)
-                    for place, text in enumerate(texts)
-                    if text or highlighted
-                ]
-                sheet.write(f'<row r="{number}">{"".join(cells)}</row>')
-            sheet.write("</sheetData></worksheet>")
+        with archive.open(_SHEET_PATH, "w", force_zip64=rows.nbytes > _LARGE_SHEET_BYTES) as sheet:
+            sheet.write(f"{_DECLARATION}<worksheet {_MAIN}><cols>{columns}</cols>".encode())
+            sheet.write(b"<sheetData>")
+            sheet.write(_rows_xml(pa.array(headers), np.zeros(1), 1, np.zeros(len(headers))))
+            for start in range(0, len(rows), _ROWS_PER_CHUNK):
+                chunk = rows.slice(start, _ROWS_PER_CHUNK)
+                texts = chunk["cells"].combine_chunks().flatten()
+                sheet.write(_rows_xml(texts, chunk["highlighted"].to_numpy(), start + 2, is_number))
+            sheet.write(b"</sheetData></worksheet>")

@@ -4,9 +4,10 @@ from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rosterlink.schemas import TABLES
+from rosterlink.schemas import ORIGIN, TABLES
 from rosterlink.sources.filesystem import file_size
 
 # RFC 4180 quoting with nothing trimmed. A fixed line separator keeps carriage returns inside
@@ -23,6 +24,10 @@ CSV_DIALECT = {
 }
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_DIALECT}
 
+# Stored bytes per core below which a shuffle pays for itself: for expressions, and for parsing.
+LIGHT_WORK = 4 * 1024 * 1024
+HEAVY_WORK = 64 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the standard tables, stored as `<folder>/<name>.parquet`, with its declared schema."""
@@ -33,6 +38,15 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_with_origin(spark: SparkSession, path: str) -> DataFrame:
+    """Any Parquet table. Rows without an origin get the file and the place they are stored at."""
+    table = spark.read.parquet(path)
+    if set(ORIGIN) <= set(table.columns):
+        return table
+    stored_at = (F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return table.withColumns(dict(zip(ORIGIN, stored_at)))
+
+
 def text_schema(columns: Iterable[str]) -> StructType:
     return StructType([StructField(column, StringType()) for column in columns])
 
@@ -48,7 +62,7 @@ def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> None:
     df.write.mode("overwrite").format(file_format).options(**options).save(path)
 
 
-def spread(df: DataFrame, min_bytes_per_core: int = 2 * 1024 * 1024) -> DataFrame:
+def spread(df: DataFrame, min_bytes_per_core: int = LIGHT_WORK) -> DataFrame:
     """Share rows among all cores ahead of costly per-row work.
 
     Only inputs whose files are too few and small to be read by that many tasks are shuffled.

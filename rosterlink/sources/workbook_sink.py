@@ -20,6 +20,7 @@ from rosterlink.sources.sheet_encoding import write_sheet
 
 MAX_DATA_ROWS = MAX_SHEET_ROWS - 1
 
+_BUFFER_BYTES = 256 * 1024
 _WRITTEN = pa.schema(
     {
         "workbook": pa.string(),
@@ -71,18 +72,12 @@ def write_workbooks(
         titles = list(headers or first["headers"])
         rows = rows.filter(rows["cells"].is_valid()).sort_by("position")
         widths = _column_widths(titles, rows["cells"], max_width)
-
-        def content():
-            yield titles, False
-            for batch in rows.to_batches(max_chunksize=10_000):
-                yield from zip(batch["cells"].to_pylist(), batch["highlighted"].to_pylist())
-
         name = _file_name(first["workbook"], first["volume"])
         filesystem, base = in_task(root)
         filesystem.create_dir(base)
         unfinished = f"{base}/.{uuid.uuid4().hex}.partial"
-        with filesystem.open_output_stream(unfinished) as target:
-            write_sheet(target, widths, content(), number_columns)
+        with filesystem.open_output_stream(unfinished, buffer_size=_BUFFER_BYTES) as target:
+            write_sheet(target, titles, widths, rows, number_columns)
         filesystem.move(unfinished, f"{base}/{name}")
         written = first | {
             "row_count": len(rows),

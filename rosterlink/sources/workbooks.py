@@ -23,7 +23,7 @@ from rosterlink.sources.sheet_decoding import (
     cell_text,
     first_sheet,
 )
-from rosterlink.sources.tables import spread
+from rosterlink.sources.tables import HEAVY_WORK, spread
 
 # Each file gives one record at this row index: its headers and row count, or why it failed.
 HEADER_ROW = -1
@@ -172,7 +172,7 @@ class Workbooks:
 def _scan(files: DataFrame | str, required: Sequence[str], keep_all: bool) -> DataFrame:
     workbooks = as_file_table(files).where(is_workbook()).select("file_path", "file_bytes")
     decode = partial(_decode, list(required), keep_all)
-    return spread(workbooks).mapInArrow(decode, from_arrow_schema(_RECORDS))
+    return spread(workbooks, HEAVY_WORK).mapInArrow(decode, from_arrow_schema(_RECORDS))
 
 
 def read_workbooks(files: DataFrame | str, headers: Mapping[str, str]) -> Workbooks:
@@ -183,3 +183,14 @@ def read_workbooks(files: DataFrame | str, headers: Mapping[str, str]) -> Workbo
 def read_whole_sheets(files: DataFrame | str, required: Sequence[str]) -> Workbooks:
     """Decode every column that has a header, from the workbooks with the required headers."""
     return Workbooks(_scan(files, required, keep_all=True), [])
+
+
+def read_legacy_workbooks(files: DataFrame | str, headers: Mapping[str, str]) -> DataFrame:
+    """The rows of the workbooks that are .xls by name or by content, and one row per failed file.
+
+    The binary format is decoded by the optional package xlrd; without it those files fail.
+    """
+    is_legacy = F.col("file_path").rlike(r"(?i)\.xls\z") | (container() == "legacy")
+    scan, _ = read_workbooks(as_file_table(files).where(is_legacy), headers).materialized()
+    failures = scan.quarantine().selectExpr("file_path AS source_file", "error_text")
+    return scan.rows().unionByName(failures, allowMissingColumns=True)
