@@ -39,7 +39,7 @@ def _drops_by_gaps(size: int, stretches: int, slack: float) -> list[int]:
 
 
 def asked(key: str, telling_words: Iterable[str], slack: float) -> set[str]:
-    """The fragments that a key asks for, cut from these of its words; none if they are too short."""
+    """The fragments that a key asks for, cut from some of its words; none if those are short."""
     stretches = _stretches(telling_words)
     plans = [
         (min(len(stretches[count - 1]) - drops[0], MAX_LENGTH), count, drops)

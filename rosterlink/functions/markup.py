@@ -5,6 +5,7 @@ raw-text elements, omitted end tags, stray table parts and pages cut off in the
 """
 
 import re
+from collections.abc import Container
 from html import unescape
 from html.entities import html5
 from xml.etree.ElementTree import Element
@@ -20,13 +21,19 @@ _BLOCKS = set(
 _FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
 _SECTIONS = {"thead", "tbody", "tfoot"}
 _CELLS = {"td", "th", "caption"}
-_TABLE_PARTS = _SECTIONS | _CELLS | {"tr"}
+# Each part of a table, with its proper parents and the one that is supplied if none is open.
+_TABLE_PARTS = {
+    **dict.fromkeys(("td", "th"), ({"tr"}, "tr")),
+    "tr": (_SECTIONS, "tbody"),
+    **dict.fromkeys((*_SECTIONS, "caption"), ({"table"}, None)),
+}
 _BETWEEN_CELLS = _SECTIONS | {"table", "tr"}
+_CLOSING_OTHERS = {*_TABLE_PARTS, *_BLOCKS, *_FRAME, "a"}
 
 # Open elements that an end tag, written or implied, cannot reach past.
 _TABLE_SCOPE = {"table", "template"}
 _CELL_SCOPE = _TABLE_SCOPE | _CELLS | {"object"}
-_INLINE_SCOPE = _CELL_SCOPE | _TABLE_PARTS | _BLOCKS | {"button"}
+_INLINE_SCOPE = {*_CELL_SCOPE, *_TABLE_PARTS, *_BLOCKS, "button"}
 _ITEM_SCOPE = _INLINE_SCOPE - {"address", "div", "p"}
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*"""
@@ -40,25 +47,31 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#\w+;?|(\w+[;=]?))", re.ASCII)
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+
+def _decoded(text: str) -> str:
+    # Eight digits are out of Unicode's range already, and Python refuses to read thousands.
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _attribute_entity(match: re.Match) -> str:
     # Unlike in text, "&region=1" in a link does not begin with the entity "&reg".
-    return unescape(match[0]) if match[1] is None or match[1] in html5 else match[0]
+    return _decoded(match[0]) if match[1] is None or match[1] in html5 else match[0]
 
 
 def attribute(element: Element, name: str) -> str | None:
     """The value of an attribute, or None. Attributes are parsed only when asked for."""
-    source = element.get("source")
-    if name in source.lower():
-        for found, *spellings in _ATTRIBUTE.findall(source):
-            if found.lower() == name:
-                return _ENTITY.sub(_attribute_entity, "".join(spellings))
+    for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(element.get("source")):
+        if found.lower() == name:
+            value = double_quoted or single_quoted or bare
+            return _ENTITY.sub(_attribute_entity, value) if "&" in value else value
     return None
 
 
 def has_class(element: Element, name: str) -> bool:
-    return name in (attribute(element, "class") or "").split()
+    source = element.get("source")
+    return (name in source or "&" in source) and name in (attribute(element, "class") or "").split()
 
 
 def text_of(element: Element) -> str:
@@ -70,97 +83,107 @@ class _Tree:
     """A document under construction, with the stack of its open elements."""
 
     def __init__(self):
-        self.root = Element("document")
+        self.root = Element("#document")
         self.open = [self.root]
 
-    def depth_of(self, tags: set[str], scope: set[str]) -> int:
+    def depth_of(self, tags: Container[str], scope: Container[str]) -> int:
         """The place in the stack of the innermost open element with one of the tags, or 0."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
+        depth = len(self.open)
+        for element in reversed(self.open):
+            depth -= 1
+            if element.tag in tags:
                 return depth
-            if self.open[depth].tag in scope:
+            if element.tag in scope:
                 break
         return 0
 
-    def close(self, tag: str, scope: set[str]) -> None:
-        if depth := self.depth_of({tag}, scope):
+    def close(self, tag: str, scope: Container[str]) -> None:
+        if depth := self.depth_of((tag,), scope):
             del self.open[depth:]
 
+    def add(self, element: Element) -> None:
+        """Append to the innermost open element. What strays between cells goes before the table."""
+        if self.open[-1].tag in _BETWEEN_CELLS and element.tag not in _TABLE_PARTS:
+            self.open[self.depth_of(("table",), ()) - 1].insert(-1, element)
+        else:
+            self.open[-1].append(element)
+
+    def leaf(self, text: str) -> None:
+        element = Element("#text")
+        element.text = text
+        self.add(element)
+
     def text(self, text: str) -> None:
         parent = self.open[-1]
-        if len(parent):
+        if parent.tag in _BETWEEN_CELLS and not text.isspace():
+            self.leaf(text)
+        elif len(parent):
             parent[-1].tail = (parent[-1].tail or "") + text
         else:
             parent.text = (parent.text or "") + text
 
-    def leaf(self, tag: str, text: str) -> None:
-        self.open[-1].append(Element(tag))
-        self.open[-1][-1].text = text
-
     def start(self, tag: str, source: str = "") -> None:
-        if tag in _TABLE_PARTS:
-            if not self.make_room_in_table(tag):
-                return
-        elif tag in _BLOCKS:
-            if tag == "li":
-                self.close("li", _ITEM_SCOPE)
-            elif tag == "table":
-                self.close("table", _CELL_SCOPE)
-            self.close("p", _CELL_SCOPE)
-        elif tag == "a":
-            self.end("a")
-        elif tag in _FRAME:
+        if tag in _CLOSING_OTHERS and not self.make_room(tag):
             return
         element = Element(tag, source=source)
         if tag != "template":
-            self.open[-1].append(element)
+            self.add(element)
         if tag not in _VOID:
             self.open.append(element)
 
-    def make_room_in_table(self, tag: str) -> bool:
-        """Close or supply elements until the part's proper parent is open; false outside tables."""
-        if tag in ("td", "th"):
-            parents, implied = {"tr"}, "tr"
-        elif tag == "tr":
-            parents, implied = _SECTIONS, "tbody"
-        else:
-            parents, implied = {"table"}, None
-        if depth := self.depth_of(parents, _TABLE_SCOPE):
-            del self.open[depth + 1 :]
-        elif implied:
-            self.start(implied)
-        return self.open[-1].tag in parents
+    def make_room(self, tag: str) -> bool:
+        """Close or supply elements so that the tag can start; false if it is to be ignored."""
+        if tag in _TABLE_PARTS:
+            parents, implied = _TABLE_PARTS[tag]
+            if depth := self.depth_of(parents, _TABLE_SCOPE):
+                del self.open[depth + 1 :]
+            elif implied:
+                self.start(implied)
+            return self.open[-1].tag in parents
+        if tag == "a":
+            self.end_formatting(tag)
+        elif tag in _BLOCKS:
+            if tag in ("li", "table"):
+                self.close(tag, _ITEM_SCOPE if tag == "li" else _CELL_SCOPE)
+            self.close("p", _CELL_SCOPE)
+        return tag not in _FRAME
+
+    def end_formatting(self, tag: str) -> None:
+        """Close a formatting element; the blocks that were opened inside it stay open."""
+        if depth := self.depth_of((tag,), _CELL_SCOPE):
+            self.open[depth:] = [inner for inner in self.open[depth:] if inner.tag in _BLOCKS]
 
     def end(self, tag: str) -> None:
-        if self.open[-1].tag == tag and len(self.open) > 1:
+        if self.open[-1].tag == tag:
             self.open.pop()
+        elif tag in _FORMATTING:
+            self.end_formatting(tag)
         elif tag == "template":
-            self.close(tag, set())
+            self.close(tag, ())
         elif tag in _TABLE_PARTS or tag == "table":
             self.close(tag, _TABLE_SCOPE)
-        elif tag in _INLINE_SCOPE:
-            self.close(tag, _CELL_SCOPE | {"ul", "ol"} if tag == "li" else _CELL_SCOPE)
-        elif tag not in _FORMATTING:
-            self.close(tag, _INLINE_SCOPE)
-        elif depth := self.depth_of({tag}, _CELL_SCOPE):
-            # Blocks opened inside a formatting element outlive it.
-            self.open[depth:] = [inner for inner in self.open[depth:] if inner.tag in _BLOCKS]
+        elif tag == "li":
+            self.close(tag, _CELL_SCOPE | {"ul", "ol"})
+        else:
+            self.close(tag, _CELL_SCOPE if tag in _INLINE_SCOPE else _INLINE_SCOPE)
 
 
-def parse(html: str) -> Element:
-    """The document as a tree; any text gives one."""
+def parse(html: str, only_tables: bool = False) -> Element:
+    """The document as a tree, which any text gives. Leaving out all but tables saves time."""
     tree = _Tree()
     html = html.replace("\r\n", "\n").replace("\r", "\n")
     for text, raw_tag, raw_text, slash, tag, source, finished in _TOKEN.findall(html):
+        if only_tables and len(tree.open) == 1 and tag.lower() not in _TABLE_SCOPE:
+            continue
         if text:
-            tree.text(unescape(text))
+            tree.text(_decoded(text))
         elif finished and slash:
             tree.end(tag.lower())
         elif finished:
             tree.start(tag.lower(), source)
         elif raw_tag.lower() in ("title", "textarea"):
-            tree.leaf("raw", unescape(raw_text))
+            tree.leaf(_decoded(raw_text))
         else:
             # Comments land here too: they hold no text but separate the texts around them.
-            tree.leaf("raw", raw_text)
+            tree.leaf(raw_text)
     return tree.root

@@ -65,8 +65,8 @@ def _text_after_contract_label(page: Element) -> str:
 
 
 def _read_search_pages(pages: pa.Array) -> pa.Array:
-    rows = [list(_result_rows(parse(html or ""))) for html in pages.to_pylist()]
-    return pa.array(rows, _SEARCH_ROWS)
+    trees = (parse(html or "", only_tables=True) for html in pages.to_pylist())
+    return pa.array([list(_result_rows(tree)) for tree in trees], _SEARCH_ROWS)
 
 
 def _read_profile_pages(pages: pa.Array) -> pa.Array:

@@ -74,7 +74,9 @@ def _signed(
     telling = f"filter({key}_words, word -> NOT {_is_among(common, on, 'word')})"
     others = f"array_remove({key}_words, string({on}))"
     choices = F.expr(f"array({telling}, {others})")
-    rows = members.rows.repartition(compute_partitions(members.rows.sparkSession), *members.identity)
+    rows = members.rows.repartition(
+        compute_partitions(members.rows.sparkSession), *members.identity
+    )
 
     def hashed(field: str, asker: str) -> str:
         return f"transform(_fragments.{field}, piece -> xxhash64({on}, '{asker}', piece))"

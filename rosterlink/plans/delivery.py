@@ -121,7 +121,9 @@ def export_workbooks(
 
     A report with more rows than a sheet can hold goes on in numbered files next to output_path.
     """
-    rows = _report_columns(reports).selectExpr("*", "source_file AS _workbook", "row_index AS _order")
+    rows = _report_columns(reports).selectExpr(
+        "*", "source_file AS _workbook", "row_index AS _order"
+    )
     volumes = _as_workbooks(rows, REPORT_HEADERS, f"{output}/workbooks", None, rows_per_sheet)
     write_table(volumes, f"{output}/manifest")
     return aggregate(

@@ -19,6 +19,7 @@ from rosterlink.sources.filesystem import child_names, exists
 # After this many upserts the table is written out whole, so that reads stay cheap.
 MAX_PENDING_UPSERTS = 8
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _VERSION_NAME = re.compile(r"(\d{8})-(whole|delta|batch-\d+)")
 
 
@@ -103,6 +104,5 @@ class VersionedTable:
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         number = max((version.number for version in self._all()), default=0) + 1
         version = _Version(number, kind, f"{self.path}/{number:08d}-{kind}")
-        writer = rows.select(*self.schema.names).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(version.path)
+        rows.select(*self.schema.names).write.option(_MARK_SUCCESS, True).parquet(version.path)
         return self._scan(version)

@@ -14,7 +14,7 @@ from rosterlink.streaming.job import StreamingJob
 
 
 class RosterEnrichment(StreamingJob):
-    """Appends each roster row, enriched and dated by its arrival, to the report and review tables."""
+    """Appends each roster row, enriched and dated by its arrival, to report and review tables."""
 
     source = "rosters"
     output_mode = "append"

@@ -42,7 +42,7 @@ class StreamingJob:
         return reader.parquet(folder)
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Go on from the saved progress: at an interval like "1 minute", or else until caught up."""
+        """Go on from the saved progress: at an interval like "1 minute", or until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.changes(arrivals)

@@ -128,7 +128,8 @@ def workbook(*rows: list, decoy_first: bool = False, from_1904: bool = False) ->
         "xl/_rels/workbook.xml.rels": links(
             worksheet=first_tab, styles="styles.xml", sharedStrings="sharedStrings.xml"
         ),
-        "xl/styles.xml": f'<styleSheet {_MAIN}><numFmts><numFmt numFmtId="164" formatCode="d/m/yy"/>'
+        "xl/styles.xml": f'<styleSheet {_MAIN}><numFmts>'
+        '<numFmt numFmtId="164" formatCode="d/m/yy"/>'
         '<numFmt numFmtId="165" formatCode="0.0 &quot;mio&quot;;[Red]0"/></numFmts><cellXfs>'
         '<xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>',
         "xl/worksheets/sheet1.xml": sheet([["brouillon"]]),

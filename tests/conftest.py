@@ -4,12 +4,22 @@ from functools import cache
 
 import pyarrow as pa
 import pytest
+from hypothesis import HealthCheck, settings
 
 from rosterlink.queries.index import named_queries
 from rosterlink.session import build_session
 from tests.model import Model
 from tests.odd_tables import odd_tables, write_tables
 
+settings.register_profile(
+    "spark",
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

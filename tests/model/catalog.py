@@ -72,7 +72,9 @@ class CatalogModel(Tables):
 
     def name_order_forms(self):
         forms = (rules.surname_first, rules.backwards, rules.capitals_first)
-        return [(*origin(r), r.nom, *(form(r.nom) for form in forms)) for r in self.table("rosters")]
+        return [
+            (*origin(r), r.nom, *(form(r.nom) for form in forms)) for r in self.table("rosters")
+        ]
 
     def append_reordered_names(self):
         return [(*row[:3], rules.surname_first(row.nom), *row[3:]) for row in self.table("rosters")]
@@ -150,7 +152,9 @@ class CatalogModel(Tables):
     def apply_review_decisions(self):
         listed = {entry.candidate_id for entry in self.table("player_catalog")}
         in_order = sorted(self.table("reviewed_pairs"), key=lambda r: (r.reviewed_at, r.review_id))
-        decided = [row for row in in_order if row.is_match is not None and row.candidate_id in listed]
+        decided = [
+            row for row in in_order if row.is_match is not None and row.candidate_id in listed
+        ]
         verdicts = group(decided, lambda row: row.input_name)
         for name in self.names:
             standing = {row.candidate_id: row for row in verdicts.get(name, [])}
@@ -160,8 +164,10 @@ class CatalogModel(Tables):
                 yield name, confirmed[-1], "confirmed"
             elif not (won := self.winner(name)):
                 yield name, None, "unmatched"
+            elif won.id in standing:
+                yield name, None, "rejected"
             else:
-                yield (name, None, "rejected") if won.id in standing else (name, won.id, "automatic")
+                yield name, won.id, "automatic"
 
     @cached_property
     def loosely_similar(self):
@@ -205,7 +211,9 @@ class CatalogModel(Tables):
             for level in range(50, 101):
                 seen = Counter((scores[place] >= level, same) for scores, same in judged)
                 right, wrong, missed = seen[True, True], seen[True, False], seen[False, True]
-                rates = (right / (right + other) if right + other else None for other in (wrong, missed))
+                rates = (
+                    right / (right + other) if right + other else None for other in (wrong, missed)
+                )
                 yield scorer, level, right, wrong, missed, *rates
 
     def roster_valuation(self):
@@ -234,9 +242,14 @@ class CatalogModel(Tables):
                 yield *entry[:2], ends, (ends - today).days, age, value_of(entry), len(files)
 
     def estimate_match_weights(self):
+        typed = {(row.nom, row.club, row.poste) for row in self.table("rosters")}
         patterns = Counter(
-            (one.score >= 90, None is not club == one.entry.club, None is not post == one.entry.poste)
-            for name, club, post in {(row.nom, row.club, row.poste) for row in self.table("rosters")}
+            (
+                one.score >= 90,
+                None is not club == one.entry.club,
+                None is not post == one.entry.poste,
+            )
+            for name, club, post in typed
             for one in self.candidates(name)
         )
         if not patterns:

@@ -112,7 +112,9 @@ class FileModel(PageModel):
 
     def read_legacy_workbooks(self):
         """The last column only says whether there is a message."""
-        names = [(*place, name.text, None, None, None, None) for place, name, _ in self.roster_cells()]
+        names = [
+            (*place, name.text, None, None, None, None) for place, name, _ in self.roster_cells()
+        ]
         for folder, table, rows, required in (
             ("rosters", "roster_files", names, {"NOM"}),
             ("reports", "report_files", self.read_report_workbooks(), set(REPORT_HEADERS)),

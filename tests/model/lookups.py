@@ -98,7 +98,8 @@ class LookupModel(CatalogModel):
 
     def unprocessed_names(self):
         for lookup in self.lookups:
-            if lookup.error_text or (lookup.player_status == "inconnu" and lookup.market_value <= 0):
+            is_blank = lookup.player_status == "inconnu" and lookup.market_value <= 0
+            if lookup.error_text or is_blank:
                 yield *lookup[:3], lookup.error_text or "Traitement incomplet"
 
     def enrichment_summary(self):

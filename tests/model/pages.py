@@ -76,7 +76,9 @@ def listings(html):
         if place and titled and titled[0]["title"]:
             values = [cell.text() for cell in row.find("td", "rechts", "hauptlink")] + [None]
             status = row.find("td")[0].text()
-            found.append(Listing(place, titled[0]["title"], titled[0].get("href"), status, values[0]))
+            found.append(
+                Listing(place, titled[0]["title"], titled[0].get("href"), status, values[0])
+            )
     return found
 
 
@@ -193,7 +195,9 @@ class PageModel(CatalogModel):
             yield entry.candidate_id, url, url in self.current("profile")
 
     def catalog_from_pages(self):
-        seen = [(c, row) for c in self.table("search_pages") for row in listings(c.html) if row.href]
+        seen = [
+            (c, row) for c in self.table("search_pages") for row in listings(c.html) if row.href
+        ]
         for url, sightings in group(seen, lambda pair: rules.link(pair[1].href)).items():
             capture, row = max(sightings, key=lambda pair: (*recency(pair[0]), -pair[1].row_pos))
             status, value = rules.status_and_value(row)

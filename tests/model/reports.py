@@ -153,5 +153,7 @@ class ReportModel(CatalogModel):
         latest_first = group(reversed(self.observations), lambda seen: key(seen.nom))
         for row in self.table("rosters"):
             about = latest_first.get(key(row.nom), [])
-            known = ((seen.day, seen.value) for seen in about if seen.received_at <= row.received_at)
+            known = (
+                (seen.day, seen.value) for seen in about if seen.received_at <= row.received_at
+            )
             yield *origin(row), *next(known, (None, None))

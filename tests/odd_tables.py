@@ -11,7 +11,7 @@ from tests.model.rules import ROOT, search_url
 
 LONG_NAME = "Bartholomé Anastasio Wenceslas Maximilien Fulgence Onésime Tancrède de Rochambert"
 NAMES = [
-    *("Émile Varnier", "VARNIER Emile", "emile varnier", " Emile  Varnier\n", "Emile Vernier"),
+    *("Émile Varnier", "VARNIER Emile", "emile\xa0varnier", " Emile  Varnier\n", "Emile Vernier"),
     *("Émile-Varnier", "Varnier", "Emilee Varnierr", "Emile Wxqywxq", "Luc Marre", "Luc Mare"),
     *("Noe Martin", "Noe Marin", "Jan van Oster", "Luc DE MARRE", "Paul J. Roux", "Søren Kjær"),
     *("Ana Straße", "TAVINHO", "-Ana-Bel-", "Ana Ana Ana", "Léo Bal", " Léo Ba ", "Иван Петров"),
@@ -19,7 +19,7 @@ NAMES = [
 ]
 DATES = [
     *("25 août 1996", "25 AOÛT 1996", "25-Aug-1996", "08/25/1996", "1996-8-25", "25  8\t1996"),
-    *("01/02/1996", "2.1.1996", " 1 février 1996 ", "20 déc. 1998", "1996-08-25 00:00:00"),
+    *("01/02/1996", "2.1.1996", "\xa01 février 1996 ", "20 déc. 1998", "1996-08-25 00:00:00"),
     *("29/02/2000", "31/02/2020", "25 aout 1996", "1/2/96", "1/1/0000", "1/1/0987", "", " ", None),
     "1/1/2030",
 ]
@@ -53,9 +53,16 @@ def _catalog():
         ("Emile Varnier", "50,00 mio. €", "FC Etoile", "25 août 1996", "8 juil. 2025", "p/9"),
         ("EMILE VARNIER", "50,00 mio. €", None, None, "-", "../p/8?x=./..#y"),
         ("Émile Varnier Junior", "5 mio.", "", "1 février 1996", "8 juil. 2025", "/fr/../p/3"),
-        ("Émile Paul Varnier", "5000K", "Клуб", "2 janvier 1996", "9 juil. 2025", "//x.example/./a"),
+        (
+            "Émile Paul Varnier",
+            "5000K",
+            "Клуб",
+            "2 janvier 1996",
+            "9 juil. 2025",
+            "//x.example/./a",
+        ),
         ("Émile Vernier", "1.5 mio.", "FC Étoile", "20 déc. 1998", "", None),
-        ("Noe Mertin", "750 K €", "AS Autre", "29 février 2000", "8 janv. 2025", ""),
+        ("Noe Mertin", "750\xa0K €", "AS Autre", "29 février 2000", "8 janv. 2025", ""),
         ("Noe Merin", "1,2 mrd.", None, "?", None, "https://joueurs.example/p/2"),
         ("Soren Kjaer", "0,85 K", None, "", "7 janv. 2025", "?page=2"),
         ("Ana", None, "AS Autre", "25 août 1996", "1 mai 2025", "#top"),
@@ -118,7 +125,9 @@ def _profile_pages():
 
 
 def _report_rows():
-    days = cycle(["08/01/2025", "2024-11-30", "15/12/2024", "1/10/2024", "#REF!", "20/11/2024", None])
+    days = cycle(
+        ["08/01/2025", "2024-11-30", "15/12/2024", "1/10/2024", "#REF!", "20/11/2024", None]
+    )
     flags = cycle([None, "A verifier", None, "A verifier ", "a verifier", "", "vu\r\n\"x\",\\" * 9])
     names, dates, values = cycle(NAMES[:4] * 3 + NAMES), cycle(DATES[:9] * 2 + DATES), cycle(VALUES)
     rows = [
@@ -135,7 +144,9 @@ def _report_rows():
         }
         for number in range(260)
     ]
-    return rows + rows[:20] + [{**row, "source_file": "a.xlsx", "received_at": NOON} for row in rows]
+    return rows + rows[:20] + [
+        {**row, "source_file": "a.xlsx", "received_at": NOON} for row in rows
+    ]
 
 
 def _results():
@@ -144,10 +155,20 @@ def _results():
         {"input_name": NAMES[1], "matched_name": "Luc Marre", "birth_date": "1 mai 1980"},
         {"input_name": "Luc Marre", "matched_name": "Luc Mare", "contract_end": "?"},
         {"input_name": "Luc Mare", "matched_name": "Noe Mertin", "market_value": -1.0},
-        {"input_name": "Noe Martin", "matched_name": "x", "review": "A verifier", "error_text": "!"},
+        {
+            "input_name": "Noe Martin",
+            "matched_name": "x",
+            "review": "A verifier",
+            "error_text": "!",
+        },
         {"input_name": "Luc DE MARRE", "matched_name": "", "review": ""},
         {"input_name": "Paul J. Roux", "player_status": "inconnu", "error_text": ""},
-        {"input_name": "TAVINHO", "matched_name": " ", "player_status": "inconnu", "market_value": 1},
+        {
+            "input_name": "TAVINHO",
+            "matched_name": " ",
+            "player_status": "inconnu",
+            "market_value": 1,
+        },
         {"input_name": "", "matched_name": "Ana"},
         {"input_name": "Иван Петров", "matched_name": "Ivan Petrov"},
     ]
@@ -207,7 +228,9 @@ def _roster_files():
 
 def _report_files():
     values = cycle([12.5, 12.0, "12.0", Xml("><f>1-2</f><v>-1</v>"), 0.00001, "nan", None])
-    rows = [["Émile", born, "08/01/2025", next(values), "X", 1] for born in DATES + [date(1996, 8, 25)]]
+    rows = [
+        ["Émile", born, "08/01/2025", next(values), "X", 1] for born in DATES + [date(1996, 8, 25)]
+    ]
     return _files(["NOM", "DOB", "DATE", "VALEUR", "NOM2", "AUTRE"], rows + [[], rows[0]])
 
 

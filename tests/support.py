@@ -1,9 +1,56 @@
-"""Comparing query results with expected rows."""
+"""Comparing results with expected rows, and reading what jobs have written."""
 
+import csv
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from hypothesis import strategies as st
+
+from rosterlink.sources.sheet_decoding import cell_text, first_sheet
+
+
+def batches_of(values: st.SearchStrategy) -> st.SearchStrategy:
+    """Many values per example, since each example costs a Spark job."""
+    return st.lists(values, min_size=60, max_size=100)
+
+
+def failing(df):
+    """The same table, except that any task that reads a row of it fails."""
+    never = "assert_true(spark_partition_id() < 0, 'made-up failure') IS NULL"
+    return df.repartition(1).where(never)
+
+
+def plan_of(df) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+def parquet_lines(folder: Path, headers: list[str]) -> list[tuple]:
+    """The rows in the order of the files, each of which must have exactly these columns."""
+    parts = [pq.read_table(path) for path in sorted(folder.glob("*.parquet"))]
+    assert all(part.column_names == headers for part in parts)
+    return [row for part in parts for row in rows_of(part)]
+
+
+def csv_lines(folder: Path, headers: list[str]) -> list[tuple]:
+    """The rows in the order of the files, each of which must start with these headers."""
+    texts = (path.read_bytes().decode() for path in sorted(folder.glob("*.csv")))
+    parts = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
+    assert all(part[0] == headers for part in parts)
+    return [tuple(line) for part in parts for line in part[1:]]
+
+
+def sheet_lines(content: bytes) -> list[list]:
+    """A workbook's rows as lists of text, each up to its last filled cell."""
+    sheet = first_sheet(content)
+    rows = (sheet.get(number + 1, {}) for number in range(max(sheet, default=0)))
+    return [[cell_text(row.get(at + 1)) for at in range(max(row, default=0))] for row in rows]
 
 
 def rows_of(table) -> list[tuple]:

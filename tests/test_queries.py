@@ -56,7 +56,9 @@ def approx_value_quantiles(rows, model):
 
 def learned_match_classifier(rows, model):
     cutoff = datetime(2024, 10, 1, tzinfo=timezone.utc)
-    later = {row.review_id: row for row in model.table("reviewed_pairs") if row.reviewed_at >= cutoff}
+    later = {
+        row.review_id: row for row in model.table("reviewed_pairs") if row.reviewed_at >= cutoff
+    }
     assert sorted(row[0] for row in rows) == sorted(later)
     assert all(0 <= chance <= 1 and guess == (chance >= 0.5) for _, chance, guess in rows)
     errors = [abs(p - later[at].is_match) for at, p, _ in rows if later[at].is_match is not None]
