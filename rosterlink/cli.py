@@ -17,7 +17,7 @@ from rosterlink.queries.index import named_queries
 from rosterlink.queries.settings import SITE
 from rosterlink.schemas import ROSTER_HEADERS
 from rosterlink.session import build_session
-from rosterlink.sources.tables import read_with_origin, write_table
+from rosterlink.sources.tables import read_rows, write_table
 from rosterlink.sources.workbooks import read_workbooks
 from rosterlink.streaming.consolidation import WorkbookConsolidation
 from rosterlink.streaming.enrichment import RosterEnrichment
@@ -67,7 +67,7 @@ def enrich(spark: SparkSession, options: Options) -> JobResult:
         workbooks, file_counts = delivery.quarantine(scan, output)
         roster = workbooks.rows()
     else:
-        roster, file_counts = read_with_origin(spark, options.table), {}
+        roster, file_counts = read_rows(spark, options.table), {}
 
     if on_pages:
         sources = *_pages(spark, options), _site(options)
@@ -89,18 +89,18 @@ def consolidate(spark: SparkSession, options: Options) -> JobResult:
     how = options.output, options.format, options.lenient
     if options.workbooks:
         return consolidation.consolidate_workbooks(options.workbooks, *how)
-    tables = [read_with_origin(spark, path) for path in options.table]
+    tables = [read_rows(spark, path) for path in options.table]
     return consolidation.consolidate_tables(tables, *how)
 
 
 def merge_load(spark: SparkSession, options: Options) -> None:
     """Add newly arrived report rows to a consolidated table."""
-    consolidation.merge_load(read_with_origin(spark, options.table), options.output, options.load)
+    consolidation.merge_load(read_rows(spark, options.table), options.output, options.load)
 
 
 def refresh(spark: SparkSession, options: Options) -> JobResult:
     """Enrich today's rosters and consolidate their report with the earlier ones."""
-    roster, history = (read_with_origin(spark, path) for path in (options.table, options.reports))
+    roster, history = (read_rows(spark, path) for path in (options.table, options.reports))
     catalog = spark.read.parquet(options.catalog)
     return consolidation.refresh_history(
         roster, catalog, history, options.output, options.run_time, options.format
@@ -134,7 +134,7 @@ def build_catalog(spark: SparkSession, options: Options) -> None:
 def export(spark: SparkSession, options: Options) -> None:
     """Deliver report rows as CSV, or as one workbook per report."""
     write = delivery.export_csv if options.format == "csv" else delivery.export_workbooks
-    write(read_with_origin(spark, options.table), options.output)
+    write(read_rows(spark, options.table), options.output)
 
 
 def train(spark: SparkSession, options: Options) -> JobResult:

@@ -55,10 +55,10 @@ def surname_first(name: ColumnOrName) -> Column:
     """
     words = tokens(name)
     count = F.size(words)
-    given = F.when(count >= 3, count - 2).otherwise(count - 1)
+    given = F.when(count > 2, count - 2).when(count == 2, 1).otherwise(0)
     family_name = F.upper(F.array_join(F.slice(words, given + 1, 2), " "))
     given_names = F.array_join(F.slice(words, 1, given), " ")
-    return F.when(count > 0, F.concat_ws(" ", family_name, given_names))
+    return F.concat(family_name, F.when(count > 0, " "), given_names)
 
 
 def reversed_tokens(name: ColumnOrName) -> Column:

@@ -19,11 +19,11 @@ from rosterlink.functions import fragments
 from rosterlink.operators.frames import compute_once
 from rosterlink.operators.joins import (
     MIN_TILE_SIDE,
-    Block,
+    Census,
     Side,
     block_join,
-    heavy_blocks,
     lookup_join,
+    take_census,
 )
 from rosterlink.operators.screening import could_match, unaligned_share
 from rosterlink.session import compute_partitions
@@ -35,10 +35,10 @@ MAX_PAIRS_PER_MEMBER = 2_000
 _FRAGMENTS = pa.struct({"asked": pa.list_(pa.string()), "offered": pa.list_(pa.string())})
 
 
-def _crowded(blocks: Sequence[Block]) -> list[int]:
+def _crowded(census: Census) -> list[int]:
     return [
         block.key_hash
-        for block in blocks
+        for block in census.heavy
         if math.prod(block.sizes) > MAX_PAIRS_PER_MEMBER * sum(block.sizes)
     ]
 
@@ -74,9 +74,8 @@ def _signed(
     telling = f"filter({key}_words, word -> NOT {_is_among(common, on, 'word')})"
     others = f"array_remove({key}_words, string({on}))"
     choices = F.expr(f"array({telling}, {others})")
-    rows = members.rows.repartition(
-        compute_partitions(members.rows.sparkSession), *members.identity
-    )
+    partitions = compute_partitions(members.rows.sparkSession)
+    rows = members.rows.repartition(partitions, *members.identity)
 
     def hashed(field: str, asker: str) -> str:
         return f"transform(_fragments.{field}, piece -> xxhash64({on}, '{asker}', piece))"
@@ -110,15 +109,15 @@ def plausible_pairs(names: Side, entries: Side, on: str, threshold: float) -> Da
     """
     screen = could_match("match_key", "candidate_key", threshold)
     least_work = min(MIN_TILE_SIDE, MAX_PAIRS_PER_MEMBER) ** 2
-    heavy = heavy_blocks([names, entries], [on], least_work)
-    if not (crowded := _crowded(heavy)):
-        return block_join(names, entries, [on], screen, heavy)
+    census = take_census([names, entries], [on], least_work)
+    if not (crowded := _crowded(census)):
+        return block_join(names, entries, [on], screen, census)
 
     in_crowd = _is_among(crowded, on)
     crowds = [side.where(in_crowd) for side in (names, entries)]
     keys = ("match_key", "candidate_key")
     by_word = [side.adding(f"explode({key}_words) AS word") for side, key in zip(crowds, keys)]
-    common = _crowded(heavy_blocks(by_word, [on, "word"], least_work))
+    common = _crowded(take_census(by_word, [on, "word"], least_work))
     signed_names = _signed(crowds[0], *keys, on, common, threshold)
     signed_entries = _signed(crowds[1], *reversed(keys), on, common, threshold)
 

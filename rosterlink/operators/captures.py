@@ -27,8 +27,8 @@ def current_captures(pages: DataFrame, urls: DataFrame | None = None) -> DataFra
     )
     if urls is None:
         return current
-    wanted, _ = measured(urls.toDF("url").distinct())
-    return current.join(wanted, "url", "left_semi")
+    wanted, is_small = measured(urls.toDF("url").distinct())
+    return current.join(wanted.hint("broadcast" if is_small else "merge"), "url", "left_semi")
 
 
 def with_search_rows(pages: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Merging reports into one table without duplicates, and auditing what that loses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,13 +9,12 @@ from rosterlink.functions.amounts import plain_decimal, plain_number
 from rosterlink.functions.dates import french_date, parse_date
 from rosterlink.functions.names import match_key
 from rosterlink.functions.text import has_token
-from rosterlink.operators.frames import aggregate, compute_once, keep_least, require_columns
+from rosterlink.operators.frames import aggregate, compute_once, hashed_first, require_columns
+from rosterlink.operators.joins import measured
 from rosterlink.operators.report import IS_FLAGGED
 from rosterlink.schemas import CONSOLIDATED_COLUMNS, ORIGIN
 from rosterlink.sources.tables import spread
 
-_FIRST_COPY = ", ".join(ORIGIN)
-
 
 def with_birth_dates(reports: DataFrame, lenient: bool = False) -> DataFrame:
     """Add birth_date, read from dob, and its French form standard_dob; null where unreadable."""
@@ -26,19 +27,32 @@ def _standardized(reports: DataFrame, lenient: bool) -> DataFrame:
     return dated.withColumn("dob", F.col("standard_dob")).drop("birth_date", "standard_dob")
 
 
+def _first_copies(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    first = f"min(struct({', '.join(order)}))"
+    groups = aggregate(rows, hashed_first(CONSOLIDATED_COLUMNS), first=first, copies="count(*)")
+    return groups.select(*CONSOLIDATED_COLUMNS, "first.*", "copies")
+
+
 def consolidate(reports: DataFrame, lenient: bool = False) -> DataFrame:
     """The distinct rows of five columns, birth dates standardized, with first origin and copies.
 
     Text compares exactly and the run date counts, so a player stays once for each day reported.
     """
     rows = _standardized(require_columns(reports, [*CONSOLIDATED_COLUMNS, *ORIGIN]), lenient)
-    return keep_least(rows, CONSOLIDATED_COLUMNS, _FIRST_COPY, copies="count(*)")
+    return _first_copies(rows, ORIGIN)
 
 
 def not_yet_in(consolidated: DataFrame, existing: DataFrame) -> DataFrame:
-    """The consolidated rows whose five values are not among the existing ones."""
-    same = " AND ".join(f"new.{column} <=> old.{column}" for column in CONSOLIDATED_COLUMNS)
-    return consolidated.alias("new").join(existing.alias("old"), F.expr(same), "left_anti")
+    """The consolidated rows whose five values are not among the existing ones.
+
+    A small load first picks its own rows out of the existing table, so that is never shuffled.
+    """
+    same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in CONSOLIDATED_COLUMNS))
+    new, is_small = measured(consolidated)
+    new, old = new.alias("new"), existing.alias("old")
+    if is_small:
+        old = old.join(F.broadcast(new), same, "left_semi")
+    return new.join(old, same, "left_anti")
 
 
 def as_filed(report: DataFrame) -> DataFrame:
@@ -54,7 +68,7 @@ def add_to_history(history: DataFrame, report: DataFrame, lenient: bool = False)
     earlier = require_columns(history, [*CONSOLIDATED_COLUMNS, *ORIGIN])
     fresh = as_filed(report).selectExpr("*", "true")
     rows = _standardized(earlier.selectExpr("*", "false AS is_new").union(fresh), lenient)
-    return keep_least(rows, CONSOLIDATED_COLUMNS, f"is_new, {_FIRST_COPY}")
+    return _first_copies(rows, ["is_new", *ORIGIN]).drop("copies")
 
 
 def date_readings(reports: DataFrame) -> DataFrame:

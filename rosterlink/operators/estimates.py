@@ -29,6 +29,7 @@ def distinct_names_by_month(reports: DataFrame) -> DataFrame:
         row_count="count(*)",
         sketch=f"hll_sketch_agg(match_key, {_SKETCH_BITS})",
     )
+    # The window holds one sketch per month.
     running = months.selectExpr("*", "hll_union_agg(sketch) OVER (ORDER BY month_start) AS so_far")
     # A sketch's own estimate depends on the order in which it saw the names. Merged with itself it
     # gives one that depends on the set of names alone.
@@ -61,7 +62,8 @@ def frequent_names(roster: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The match keys that make up at least `min_share` of the roster rows, with their counts.
 
     A first pass keeps `2 / min_share` counters, among which every such key is certain to be. That
-    bounds the list which is broadcast to a second pass, where only those keys are counted.
+    bounds the list which is broadcast to a second pass, where only those keys are counted apart
+    and all others together.
     """
     keys = _keyed(roster).select("match_key")
     counters = keys.stat.freqItems(["match_key"], min_share / 2).toDF("keys")

@@ -60,6 +60,11 @@ def aggregate(df: DataFrame, keys: Sequence[Column | str], **totals: str) -> Dat
     return df.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
 
 
+def hashed_first(keys: Sequence[str]) -> list[Column | str]:
+    """Grouping keys led by their hash. Aggregates of text sort rows, and hashes sort faster."""
+    return [F.xxhash64(*keys).alias("_hash"), *keys]
+
+
 def largest_group(df: DataFrame, key: str) -> int:
     """The number of rows of the key that has most; 0 for an empty table."""
     return df.groupBy(key).count().agg(F.max("count")).first()[0] or 0

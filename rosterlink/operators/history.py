@@ -11,7 +11,7 @@ from rosterlink.functions.amounts import plain_number
 from rosterlink.functions.dates import parse_date
 from rosterlink.functions.names import match_key
 from rosterlink.functions.text import has_token
-from rosterlink.operators.frames import aggregate, compute_once, keep_greatest
+from rosterlink.operators.frames import aggregate, compute_once, hashed_first, keep_greatest
 from rosterlink.operators.running import with_total_before
 from rosterlink.schemas import ORIGIN
 from rosterlink.sources.scratch import materialize
@@ -42,7 +42,7 @@ def daily_values(reports: DataFrame) -> DataFrame:
     """Each player's last received value for each run day. Also works on a stream."""
     days = aggregate(
         observations(reports),
-        ["player_key", "run_day"],
+        hashed_first(["player_key", "run_day"]),
         last="max(struct(received_at, source_file, row_index, nom, market_value))",
         observations="count(*)",
         conflicting="min(market_value) <> max(market_value)",
@@ -131,7 +131,7 @@ def values_as_of(roster: DataFrame, reports: DataFrame) -> DataFrame:
     """
     arrivals = aggregate(
         observations(reports),
-        ["match_key", "received_at"],
+        hashed_first(["match_key", "received_at"]),
         best="max(struct(run_day, source_file, row_index, market_value))",
     ).selectExpr(
         "match_key",

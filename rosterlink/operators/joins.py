@@ -8,13 +8,13 @@ on the strength of Spark's size estimates, which are far too low after an `explo
 import math
 from collections.abc import Sequence
 from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.operators.frames import aggregate
 from rosterlink.session import broadcast_limit, compute_partitions
 from rosterlink.sources.scratch import materialize_sized
 
@@ -26,6 +26,8 @@ MIN_TILE_SIDE = 200
 
 # Key sizes are estimated from one row in this many, picked by hash so that reruns agree.
 _ESTIMATE_STEP = 16
+# Cutting a key finer than this would only repeat more rows without balancing the tasks better.
+_PIECES_PER_PARTITION = 16
 
 
 class Side(NamedTuple):
@@ -51,27 +53,35 @@ class Block(NamedTuple):
     sizes: Sequence[int]
 
 
+class Census(NamedTuple):
+    """The estimated number of rows on all sides of a join, and its heaviest blocks."""
+
+    rows: int
+    heavy: Sequence[Block]
+
+
 def _key_hash(on: Sequence[str]) -> str:
     return f"xxhash64({', '.join(on)}) AS _key_hash"
 
 
-def heavy_blocks(sides: Sequence[Side], on: Sequence[str], min_work: float) -> list[Block]:
-    """The heaviest keys whose sizes on the sides multiply to more than `min_work`."""
-    picked = reduce(
-        DataFrame.union,
-        (
-            side.rows.where(f"({side.row_hash()} >> 32) % {_ESTIMATE_STEP} = 0").selectExpr(
-                _key_hash(on), f"{number} AS side"
-            )
-            for number, side in enumerate(sides)
-        ),
-    )
+def take_census(sides: Sequence[Side], on: Sequence[str], min_work: float) -> Census:
+    """Estimate a join's size. A block is heavy if its sizes multiply to more than `min_work`."""
+
+    def picked(number: int, side: Side) -> DataFrame:
+        some = side.rows.where(f"({side.row_hash()} >> 32) % {_ESTIMATE_STEP} = 0")
+        return some.selectExpr(_key_hash(on), f"{number} AS side")
+
     sizes = [f"greatest(count_if(side = {n}) * {_ESTIMATE_STEP}, 1)" for n in range(len(sides))]
-    blocks = aggregate(
-        picked, ["_key_hash"], sizes=f"array({', '.join(sizes)})", work=" * ".join(["1D", *sizes])
+    blocks = (
+        reduce(DataFrame.union, starmap(picked, enumerate(sides)))
+        .rollup("_key_hash")
+        .agg(F.expr(f"array({', '.join(sizes)})"), F.expr(f"1D * {' * '.join(sizes)} AS work"))
+        .where(F.col("work") > min_work)
     )
-    heaviest = blocks.where(F.col("work") > min_work).orderBy(F.desc("work")).limit(MAX_SPLIT_KEYS)
-    return [Block(key_hash, sizes) for key_hash, sizes, _ in heaviest.collect()]
+    heaviest = blocks.orderBy(F.desc("work")).limit(MAX_SPLIT_KEYS).collect()
+    found = {key_hash: sizes for key_hash, sizes, _ in heaviest}
+    grand_total = found.pop(None, [0])
+    return Census(sum(grand_total), list(starmap(Block, found.items())))
 
 
 def _on_grid(
@@ -102,10 +112,9 @@ def _on_grid(
 
 
 def measured(table: DataFrame) -> tuple[DataFrame, bool]:
-    """The table computed now and marked for a broadcast if it proves small, else a merge join."""
+    """The table computed now, and whether it has proved small enough to be broadcast."""
     table, size = materialize_sized(table)
-    is_small = size <= broadcast_limit(table.sparkSession)
-    return table.hint("broadcast" if is_small else "merge"), is_small
+    return table, size <= broadcast_limit(table.sparkSession)
 
 
 def lookup_join(
@@ -124,11 +133,11 @@ def lookup_join(
     """
     table, is_small = measured(table)
     if is_small:
-        return rows.join(table, list(on), how)
+        return rows.join(F.broadcast(table), list(on), how)
 
     side = Side(rows, identity)
-    hot = heavy_blocks([side], on, rows_per_task)
-    most = 4 * compute_partitions(rows.sparkSession)
+    hot = take_census([side], on, rows_per_task).heavy
+    most = _PIECES_PER_PARTITION * compute_partitions(rows.sparkSession)
     salts = [(min(math.ceil(block.sizes[0] / rows_per_task), most), 1) for block in hot]
     salted, repeated, keys = _on_grid(side, Side(table, on), on, hot, salts)
     return salted.join(repeated.hint("merge"), keys, how).drop("_line", "_column")
@@ -139,23 +148,27 @@ def block_join(
     right: Side,
     on: Sequence[str],
     condition: Column | str = "true",
-    heavy: Sequence[Block] | None = None,
+    census: Census | None = None,
     min_tile_side: int = MIN_TILE_SIDE,
 ) -> DataFrame:
     """The pairs that agree `on` a key and meet a `condition`, where both sides repeat keys.
 
     A large block is cut into tiles that different tasks work through. The condition is tested
-    inside the join, so pairs that fail it are never produced. Unless the `heavy_blocks` are passed
-    in, both sides are read twice and should be cheap or materialized.
+    inside the join, so pairs that fail it are never produced. Unless their `census` is passed in,
+    both sides are read twice and should be cheap or materialized.
     """
-    partitions = compute_partitions(left.rows.sparkSession)
-    if heavy is None:
-        heavy = heavy_blocks([left, right], on, min_tile_side**2)
+    spark = left.rows.sparkSession
+    rows, heavy = census or take_census([left, right], on, min_tile_side**2)
+    partitions = compute_partitions(spark)
 
     def grid(block: Block) -> tuple:
-        side = max(min_tile_side, math.sqrt(math.prod(block.sizes) / (16 * partitions)))
-        return tuple(math.ceil(size / side) for size in block.sizes)
+        most = _PIECES_PER_PARTITION * partitions
+        side = max(min_tile_side, math.sqrt(math.prod(block.sizes) / most))
+        return tuple(min(math.ceil(size / side), most) for size in block.sizes)
 
     lines, columns, keys = _on_grid(left, right, on, heavy, list(map(grid, heavy)))
-    lines, columns = (side.repartition(partitions, *keys) for side in (lines, columns))
+    # A join that is far too small for that many tasks is left to adaptive execution.
+    work = rows + sum(math.prod(block.sizes) for block in heavy)
+    if partitions <= 4 * compute_partitions(spark, needed=work // ROWS_PER_TASK):
+        lines, columns = (side.repartition(partitions, *keys) for side in (lines, columns))
     return lines.join(columns.hint("merge"), keys).where(condition).drop("_line", "_column")

@@ -14,7 +14,7 @@ from rosterlink.functions.text import tokens
 from rosterlink.operators.blocking import plausible_pairs
 from rosterlink.operators.catalog import catalog_entries, matchable_entries
 from rosterlink.operators.frames import aggregate, keep_greatest
-from rosterlink.operators.joins import Side, block_join
+from rosterlink.operators.joins import Side, block_join, lookup_join
 from rosterlink.operators.names import distinct_names, searchable
 from rosterlink.operators.scoring import with_score, with_words
 from rosterlink.operators.screening import with_summary
@@ -35,6 +35,14 @@ def _by_token(rows: DataFrame, key: str, identity: Sequence[str]) -> Side:
     return split.adding(f"explode(array_distinct({key}_words)) AS token")
 
 
+def within_reach(entries: DataFrame, names: DataFrame) -> DataFrame:
+    """The entries that share a token with any of the names. For few names this is just a scan."""
+    wanted = names.select(F.explode(tokens("match_key")).alias("token")).distinct()
+    by_token = entries.withColumn("token", F.explode(tokens("candidate_key")))
+    reached = lookup_join(by_token, wanted, ["token"], ["candidate_id"], "inner")
+    return materialize(reached.drop("token").distinct())
+
+
 def token_pairs(
     names: DataFrame, entries: DataFrame, identity: Sequence[str] = ("nom",)
 ) -> DataFrame:

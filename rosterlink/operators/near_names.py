@@ -21,7 +21,6 @@ from rosterlink.operators.joins import Side, block_join, lookup_join
 from rosterlink.operators.names import distinct_names, searchable
 from rosterlink.operators.screening import fingerprint, unaligned_share
 from rosterlink.schemas import MATCH_THRESHOLD
-from rosterlink.session import compute_partitions
 from rosterlink.sources.scratch import materialize
 
 # Covering this many edits takes 127 hashes per name.
@@ -52,7 +51,8 @@ def near_texts(
         masked_edits, longest, piece = _INEXACT_EDITS, _INEXACT_LENGTH, _INEXACT_PIECE
 
     def signed(side: DataFrame, text: str, masked: str, piece_starts: str) -> Side:
-        shared_out = side.toDF(text).repartition(compute_partitions(side.sparkSession), text)
+        # The texts are few bytes, but each is about to become dozens of rows.
+        shared_out = side.toDF(text).repartition(side.sparkSession.sparkContext.defaultParallelism)
         sized = shared_out.selectExpr(
             text, f"length({text}) AS size", f"int(size * {edits_per_character}D) AS edits"
         )

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlink.operators.consolidation import add_to_history, consolidate, not_yet_in
+from rosterlink.operators.consolidation import add_to_history, as_filed, consolidate, not_yet_in
 from rosterlink.operators.frames import aggregate, union_tables
 from rosterlink.plans.delivery import JobResult, deliver, finish, quarantine
 from rosterlink.plans.enrichment import enrich_from_catalog
@@ -32,7 +32,8 @@ def consolidate_tables(
     tables: Sequence[DataFrame], output: str, file_format: str = "parquet", lenient: bool = False
 ) -> JobResult:
     """Consolidate decoded reports, aligned by column name, in the order of their first copies."""
-    reports = union_tables(tables, [*CONSOLIDATED_COLUMNS, *ORIGIN])
+    filed = (as_filed(one) if ("valeur", "double") in one.dtypes else one for one in tables)
+    reports = union_tables(filed, [*CONSOLIDATED_COLUMNS, *ORIGIN])
     return _publish(consolidate(reports, lenient).orderBy(*ORIGIN), output, file_format)
 
 
@@ -80,7 +81,9 @@ def merge_load(reports: DataFrame, output: str, load_number: int) -> DataFrame:
     table as it was.
     """
     table = loaded_reports(reports.sparkSession, output)
-    added = not_yet_in(consolidate(reports), table.read())
+    added = consolidate(reports)
+    if table.exists():
+        added = not_yet_in(added, table.read())
     table.append(added.withColumn("load_number", F.lit(load_number)))
     return table.read()
 

@@ -8,7 +8,7 @@ from rosterlink.operators.frames import in_input_order
 from rosterlink.operators.names import insert_surname_first, insert_surname_first_in_sheets
 from rosterlink.plans.delivery import JobResult, deliver, finish, quarantine
 from rosterlink.schemas import ORIGIN, ROSTER_HEADERS
-from rosterlink.sources.scratch import materialize_counting
+from rosterlink.sources.scratch import materialize, materialize_counting
 from rosterlink.sources.tables import write_table
 from rosterlink.sources.workbook_sink import write_workbooks
 from rosterlink.sources.workbooks import read_whole_sheets, read_workbooks
@@ -23,8 +23,8 @@ def reorder_names_only(
     """
     workbooks, file_counts = quarantine(read_workbooks(files, ROSTER_HEADERS), output)
     reordered = F.when(F.col("is_name"), surname_first("nom")).otherwise(F.col("nom"))
-    names = workbooks.rows("is_text[0] AS is_name").select(*ORIGIN, reordered.alias("nom"))
-    names, counts = materialize_counting(in_input_order(names), rows="true")
+    rows = in_input_order(workbooks.rows("is_text[0] AS is_name"))
+    names, counts = materialize_counting(rows.select(*ORIGIN, reordered.alias("nom")), rows="true")
     deliver(names, ROSTER_HEADERS, f"{output}/reordered", file_format)
     return finish("reordering", names, file_counts | counts)
 
@@ -37,9 +37,9 @@ def append_to_table(
     file_format: str = "parquet",
 ) -> JobResult:
     """Write any table with the reordered name inserted after its name column."""
-    extended = insert_surname_first(table, name_column, new_column)
     if set(ORIGIN) <= set(table.columns):
-        extended = in_input_order(extended)
+        table = in_input_order(table)
+    extended = insert_surname_first(table, name_column, new_column)
     extended, counts = materialize_counting(extended, rows="true")
     headers = {column: column for column in extended.columns}
     deliver(extended, headers, f"{output}/reordered", file_format)
@@ -52,7 +52,7 @@ def append_to_workbooks(files: DataFrame | str, output: str) -> JobResult:
     The copies are listed in `<output>/manifest`. The result has one row per cell below the headers.
     """
     workbooks, file_counts = quarantine(read_whole_sheets(files, ["NOM"]), output)
-    sheets = insert_surname_first_in_sheets(workbooks.sheets())
+    sheets = materialize(insert_surname_first_in_sheets(workbooks.sheets()))
     # Each sheet was read from one workbook, so it also fits into one.
     placed = sheets.selectExpr(
         "source_file AS workbook",

@@ -15,7 +15,7 @@ def normalize_names(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def name_order_forms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each roster row's name in the three orders that reports use."""
-    return names.name_order_forms(read_table(spark, sf_dir, "rosters"))
+    return names.name_order_forms(spread(read_table(spark, sf_dir, "rosters")))
 
 
 def append_reordered_names(spark: SparkSession, sf_dir: str) -> DataFrame:

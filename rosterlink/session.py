@@ -28,13 +28,24 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def compute_partitions(spark: SparkSession) -> int:
+def compute_partitions(spark: SparkSession, needed: int | None = None) -> int:
     """A partition count for shuffles that lead to much work on few bytes.
 
     Adaptive execution sizes tasks by bytes and would merge these; an explicit count keeps it out.
+    It is the session's setting, or what is `needed` if that is less, but enough to use all cores.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return max(spark.sparkContext.defaultParallelism, int(configured))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = configured if needed is None else min(configured, needed)
+    return max(spark.sparkContext.defaultParallelism, wanted)
+
+
+def with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A copy of the session with another partition count, which leaves the original untouched."""
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    copy.conf.set("spark.sql.shuffle.partitions", count)
+    return copy
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -20,7 +20,7 @@ _SHEET_PATH = "xl/worksheets/sheet1.xml"
 
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # Characters that XML cannot hold are written as _xHHHH_, and so is the "_" of text that looks so.
-_UNWRITABLE = "[\\x00-\\x08\\x0b\\x0c\\x0e-\\x1f\U0000fffe\U0000ffff]"
+_SPECIAL = "[&<>\\x00-\\x08\\x0b-\\x1f\U0000fffe\U0000ffff]"
 _CODE = "x[0-9a-fA-F]{4}"
 _ROWS_PER_CHUNK = 5_000
 # With its markup, this much text may pass the 2 GB that a plain zip entry can hold.
@@ -64,15 +64,17 @@ _FIXED_PARTS = {
 }
 
 
+def _escape(found: re.Match) -> str:
+    return _ENTITIES.get(found[0]) or f"_x{ord(found[0]):04X}_"
+
+
 def _escaped(texts: pa.Array) -> pa.Array:
-    for character, entity in _ENTITIES.items():
-        texts = pc.replace_substring(texts, character, entity)
-    rare = pc.match_substring_regex(texts, f"{_UNWRITABLE}|_{_CODE}")
-    coded = [
-        re.sub(f"{_UNWRITABLE}|_(?={_CODE})", lambda found: f"_x{ord(found[0]):04X}_", text)
-        for text in texts.filter(rare).to_pylist()
+    affected = pc.match_substring_regex(texts, f"{_SPECIAL}|_{_CODE}")
+    escaped = [
+        re.sub(f"{_SPECIAL}|_(?={_CODE})", _escape, text)
+        for text in texts.filter(affected).to_pylist()
     ]
-    return pc.replace_with_mask(texts, rare, pa.array(coded, texts.type)) if coded else texts
+    return pc.replace_with_mask(texts, affected, pa.array(escaped)) if escaped else texts
 
 
 def _column_letters(place: int) -> str:
@@ -86,7 +88,9 @@ def _rows_xml(
     """Consecutive rows, from their cells' texts in reading order and a flag per row and column."""
     row, column = np.divmod(np.arange(len(texts)), len(is_number))
     texts = texts.cast(pa.string()).fill_null("")
-    kind = (pc.binary_length(texts).to_numpy() > 0) * (1 + is_number[column])
+    below_headers = first_row + row > 1
+    # 0 for an empty cell, 1 for text and 2 for a number.
+    kind = (pc.binary_length(texts).to_numpy() > 0) * (1 + (is_number[column] & below_headers))
     numbers = range(first_row, first_row + len(highlighted))
 
     def pick(choices: Sequence[str], chosen: np.ndarray) -> pa.Array:
@@ -118,6 +122,8 @@ def write_sheet(
     The texts in `number_columns`, counted from 0, are stored as numbers.
     """
     is_number = np.isin(np.arange(len(headers)), number_columns)
+    rows = rows.select(["cells", "highlighted"])
+    rows = pa.concat_tables([pa.table([[headers], [False]], schema=rows.schema), rows])
     columns = "".join(
         f'<col min="{number}" max="{number}" width="{width}" customWidth="1"/>'
         for number, width in enumerate(widths, start=1)
@@ -128,9 +134,8 @@ def write_sheet(
         with archive.open(_SHEET_PATH, "w", force_zip64=rows.nbytes > _LARGE_SHEET_BYTES) as sheet:
             sheet.write(f"{_DECLARATION}<worksheet {_MAIN}><cols>{columns}</cols>".encode())
             sheet.write(b"<sheetData>")
-            sheet.write(_rows_xml(pa.array(headers), np.zeros(1), 1, np.zeros(len(headers))))
             for start in range(0, len(rows), _ROWS_PER_CHUNK):
                 chunk = rows.slice(start, _ROWS_PER_CHUNK)
                 texts = chunk["cells"].combine_chunks().flatten()
-                sheet.write(_rows_xml(texts, chunk["highlighted"].to_numpy(), start + 2, is_number))
+                sheet.write(_rows_xml(texts, chunk["highlighted"].to_numpy(), start + 1, is_number))
             sheet.write(b"</sheetData></worksheet>")

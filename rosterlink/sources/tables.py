@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rosterlink.schemas import ORIGIN, TABLES
+from rosterlink.schemas import ORIGIN, REPORT_HEADERS, TABLES
 from rosterlink.sources.filesystem import file_size
 
 # RFC 4180 quoting with nothing trimmed. A fixed line separator keeps carriage returns inside
@@ -25,7 +25,7 @@ CSV_DIALECT = {
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_DIALECT}
 
 # Stored bytes per core below which a shuffle pays for itself: for expressions, and for parsing.
-LIGHT_WORK = 4 * 1024 * 1024
+LIGHT_WORK = 2 * 1024 * 1024
 HEAVY_WORK = 64 * 1024 * 1024
 
 
@@ -38,13 +38,17 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def read_with_origin(spark: SparkSession, path: str) -> DataFrame:
-    """Any Parquet table. Rows without an origin get the file and the place they are stored at."""
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Any Parquet table of roster or report rows, including those that the jobs deliver.
+
+    Report headers become column names, and rows without an origin get the place they are stored at.
+    """
     table = spark.read.parquet(path)
-    if set(ORIGIN) <= set(table.columns):
-        return table
-    stored_at = (F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    return table.withColumns(dict(zip(ORIGIN, stored_at)))
+    if not set(ORIGIN) <= set(table.columns):
+        stored_at = (F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        table = table.withColumns(dict(zip(ORIGIN, stored_at)))
+    names = {header: column for column, header in REPORT_HEADERS.items()}
+    return table.toDF(*(names.get(column, column) for column in table.columns))
 
 
 def text_schema(columns: Iterable[str]) -> StructType:

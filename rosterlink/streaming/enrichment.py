@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlink.functions.dates import report_date, utc_day
 from rosterlink.operators.catalog import matchable_entries
+from rosterlink.operators.matching import within_reach
 from rosterlink.operators.names import distinct_names
 from rosterlink.operators.report import IS_FLAGGED, build_report
 from rosterlink.operators.results import RESULT_DETAILS, resolve_in_catalog
 from rosterlink.schemas import REPORT
-from rosterlink.sources.scratch import materialize
+from rosterlink.sources.scratch import materialize_counting
 from rosterlink.sources.versioned import VersionedTable
 from rosterlink.streaming.job import StreamingJob
 
+# A batch with fewer names than this share of the catalogue's entries picks out those it needs, so
+# that the whole catalogue is not shuffled for it.
+SMALL_BATCH_SHARE = 0.05
+
 
 class RosterEnrichment(StreamingJob):
     """Appends each roster row, enriched and dated by its arrival, to report and review tables."""
@@ -24,9 +29,14 @@ class RosterEnrichment(StreamingJob):
         self.table = VersionedTable(spark, f"{output}/report", REPORT)
         self.review = VersionedTable(spark, f"{output}/review", REPORT)
         self.entries = matchable_entries(catalog, *RESULT_DETAILS)
+        self.entry_count = self.entries.count()
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        results = resolve_in_catalog(materialize(distinct_names(batch)), self.entries)
+        names, counts = materialize_counting(distinct_names(batch), names="true")
+        entries = self.entries
+        if counts["names"] < SMALL_BATCH_SHARE * self.entry_count:
+            entries = within_reach(entries, names)
+        results = resolve_in_catalog(names, entries)
         report = build_report(batch, results, report_date(utc_day("received_at")))
         written = self.table.append(report, batch_id)
         self.review.append(written.where(IS_FLAGGED), batch_id)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlink.schemas import TABLES
+from rosterlink.session import with_shuffle_partitions
 from rosterlink.sources.versioned import VersionedTable
 
 
@@ -34,9 +35,16 @@ class StreamingJob:
         """Write one batch, so that doing it twice leaves the same tables as doing it once."""
         self.table.upsert(batch)
 
-    def watch(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of the Parquet files that land in a folder, as a stream."""
-        reader = self.spark.readStream.schema(TABLES[self.source])
+    def watch(
+        self, folder: str, files_per_batch: int | None = None, partitions: int | None = None
+    ) -> DataFrame:
+        """The rows of the Parquet files that land in a folder, as a stream.
+
+        The job's state keeps the number of `partitions` that it first runs with; by default that is
+        the session's number of shuffle partitions.
+        """
+        spark = with_shuffle_partitions(self.spark, partitions) if partitions else self.spark
+        reader = spark.readStream.schema(TABLES[self.source])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(folder)

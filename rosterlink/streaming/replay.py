@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlink.session import compute_partitions
 from rosterlink.sources.filesystem import exists
 from rosterlink.sources.tables import write_table
 from rosterlink.streaming.job import StreamingJob
 
+# Every partition of a stream's state writes files in every batch, however few rows it has.
+ROWS_PER_STATE_PARTITION = 200_000
+
 
 def replay(job: StreamingJob, rows: DataFrame, batches: int = 3) -> DataFrame:
     """Deliver all rows in batches of equal time spans, and return the job's table.
@@ -15,12 +19,14 @@ def replay(job: StreamingJob, rows: DataFrame, batches: int = 3) -> DataFrame:
     short can be called again: it keeps the batches that have already landed.
     """
     arrived = F.unix_seconds(job.arrival_column)
-    first, last = (moment or 0 for moment in rows.agg(F.min(arrived), F.max(arrived)).first())
+    extent = rows.agg(F.min(arrived), F.max(arrived), F.count("*")).first()
+    first, last, count = (figure or 0 for figure in extent)
+    partitions = compute_partitions(job.spark, needed=count // ROWS_PER_STATE_PARTITION)
     batch_number = F.floor((arrived - first) * batches / (last - first + 1))
     inbox = f"{job.output}/inbox"
     for number in range(batches):
         landing = f"{inbox}/{number:05d}"
         if not exists(job.spark, f"{landing}/_SUCCESS"):
             write_table(rows.where(batch_number == number), landing)
-        job.start(job.watch(f"{inbox}/*")).awaitTermination()
+        job.start(job.watch(f"{inbox}/*", partitions=partitions)).awaitTermination()
     return job.table.read()

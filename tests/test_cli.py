@@ -40,6 +40,14 @@ def test_a_roster_workbook_is_enriched_and_its_report_consolidated(run, tmp_path
     ]
 
 
+def test_delivered_parquet_tables_can_be_fed_back_in(spark, run, tmp_path):
+    spark.sql("VALUES ('Noe Martin'), ('Léo') AS t(NOM)").write.parquet(f"{tmp_path}/names")
+    run(f"enrich --table {tmp_path}/names --catalog @player_catalog --output {tmp_path}/day")
+    run(f"consolidate --table {tmp_path}/day/report --output {tmp_path}/day")
+    both = f"{tmp_path}/day/report {tmp_path}/day/consolidated"
+    assert run(f"consolidate --table {both} --output {tmp_path}/all") == {"final_rows": 2}
+
+
 @pytest.mark.parametrize(
     "line, written",
     [

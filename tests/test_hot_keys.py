@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlink.operators.components import connected_components
-from rosterlink.operators.joins import Side, block_join, heavy_blocks, lookup_join
+from rosterlink.operators.joins import Side, block_join, lookup_join, take_census
 from rosterlink.operators.running import with_position, with_previous, with_total_before
 from tests.model.base import families, group
 from tests.support import assert_rows, plan_of, rows_of
@@ -44,7 +44,8 @@ def test_block_join_cuts_a_large_block_into_tiles(cluster_like):
     left, right = Side(
         skewed(cluster_like, 900, "a"), ["a"]
     ), Side(skewed(cluster_like, 700, "b"), ["b"])
-    (heaviest,) = heavy_blocks([left, right], ["key"], 50_000)
+    rows, (heaviest,) = take_census([left, right], ["key"], 50_000)
+    assert rows == pytest.approx(1600, rel=0.3)
     assert heaviest.sizes == pytest.approx([450, 350], rel=0.5)
     joined = block_join(left, right, ["key"], "(a + b) % 7 = 0", min_tile_side=50)
     assert_rows(joined, rows_of(left.rows.join(right.rows, "key").where("(a + b) % 7 = 0")))

@@ -91,3 +91,11 @@ def test_replaying_a_table_again_changes_nothing(cluster_like, model, tmp_path):
     for _ in range(2):
         details = replay(ProfileDetails(cluster_like, str(tmp_path)), pages, batches=2)
     assert_rows(details, model.stream_profile_details())
+
+
+def test_a_small_batch_is_matched_against_only_part_of_the_catalogue(spark, data_folder, tmp_path):
+    model = Model(f"{data_folder}/sf0.01")
+    rows = pq.read_table(f"{model.folder}/rosters.parquet").slice(0, 30)
+    job = RosterEnrichment(spark, str(tmp_path), read_table(spark, model.folder, "player_catalog"))
+    job.save(spark.createDataFrame(rows), batch_id=0)
+    assert_rows(job.table.read(), list(model.stream_enrich_roster())[:30])
