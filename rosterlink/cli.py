@@ -15,7 +15,7 @@ from rosterlink.plans import consolidation, delivery, enrichment, reordering, st
 from rosterlink.plans.delivery import FILE_FORMATS, JobResult
 from rosterlink.queries.index import named_queries
 from rosterlink.queries.settings import SITE
-from rosterlink.schemas import ROSTER_HEADERS
+from rosterlink.schemas import MATCH_THRESHOLD, ROSTER_HEADERS
 from rosterlink.session import build_session
 from rosterlink.sources.tables import read_rows, write_table
 from rosterlink.sources.workbooks import read_workbooks
@@ -54,34 +54,37 @@ def _optional(spark: SparkSession, path: str | None) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
+def _results(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """Stored results from a plain table, or from the output folder of an earlier job."""
+    if path and (earlier := store.result_store(spark, path)).exists():
+        return earlier.read()
+    return _optional(spark, path)
+
+
+def _run(options: Options) -> enrichment.Run:
+    return enrichment.Run(options.output, options.run_time, options.format, options.threshold)
+
+
 def enrich(spark: SparkSession, options: Options) -> JobResult:
     """Attach value, birth date and contract end to every name of a roster."""
     on_pages = bool(options.search_pages or options.profile_pages)
     if on_pages == bool(options.catalog or options.results):
         raise UsageError("give either captured pages, or --catalog, --results or both")
-    output, run_time, file_format = options.output, options.run_time, options.format
-    catalog, stored = _optional(spark, options.catalog), _optional(spark, options.results)
-
+    catalog, stored = _optional(spark, options.catalog), _results(spark, options.results)
     if options.workbooks:
-        scan = read_workbooks(options.workbooks, ROSTER_HEADERS)
-        workbooks, file_counts = delivery.quarantine(scan, output)
-        roster = workbooks.rows()
+        roster = read_workbooks(options.workbooks, ROSTER_HEADERS)
     else:
-        roster, file_counts = read_rows(spark, options.table), {}
+        roster = read_rows(spark, options.table)
 
+    run = _run(options)
     if on_pages:
-        sources = *_pages(spark, options), _site(options)
-        done = enrichment.enrich_from_pages(roster, *sources, output, run_time, file_format)
-    elif stored is None:
-        done = enrichment.enrich_from_catalog(roster, catalog, output, run_time, file_format)
-    elif catalog is None:
-        done = enrichment.enrich_from_store(roster, stored, output, run_time, file_format)
-    else:
-        time_to_live = timedelta(seconds=options.time_to_live)
-        done = enrichment.enrich_incrementally(
-            roster, catalog, stored, output, run_time, time_to_live, file_format
-        )
-    return JobResult(done.rows, {**file_counts, **done.figures})
+        return enrichment.enrich_from_pages(roster, *_pages(spark, options), _site(options), run)
+    if stored is None:
+        return enrichment.enrich_from_catalog(roster, catalog, run)
+    if catalog is None:
+        return enrichment.enrich_from_store(roster, stored, run)
+    time_to_live = timedelta(seconds=options.time_to_live)
+    return enrichment.enrich_incrementally(roster, catalog, stored, run, time_to_live)
 
 
 def consolidate(spark: SparkSession, options: Options) -> JobResult:
@@ -102,9 +105,7 @@ def refresh(spark: SparkSession, options: Options) -> JobResult:
     """Enrich today's rosters and consolidate their report with the earlier ones."""
     roster, history = (read_rows(spark, path) for path in (options.table, options.reports))
     catalog = spark.read.parquet(options.catalog)
-    return consolidation.refresh_history(
-        roster, catalog, history, options.output, options.run_time, options.format
-    )
+    return consolidation.refresh_history(roster, catalog, history, _run(options))
 
 
 def reorder(spark: SparkSession, options: Options) -> JobResult:
@@ -123,7 +124,7 @@ def reorder(spark: SparkSession, options: Options) -> JobResult:
 def upsert(spark: SparkSession, options: Options) -> None:
     """Merge finished lookups into the result store."""
     log = spark.read.parquet(options.log)
-    store.merge_log(log, options.output, initial=_optional(spark, options.results))
+    store.merge_log(log, options.output, initial=_results(spark, options.results))
 
 
 def build_catalog(spark: SparkSession, options: Options) -> None:
@@ -151,10 +152,14 @@ def predict(spark: SparkSession, options: Options) -> None:
 
 def stream(spark: SparkSession, options: Options) -> None:
     """Keep a table up to date from the Parquet files that land in a folder."""
-    if options.job == "enrich" and not options.catalog:
-        raise UsageError("this stream needs --catalog")
-    fixed = {"enrich": [options.catalog], "upsert": [options.results]}.get(options.job, [])
-    job = STREAMS[options.job](spark, options.output, *(_optional(spark, path) for path in fixed))
+    fixed = {}
+    if options.job == "enrich":
+        if not options.catalog:
+            raise UsageError("this stream needs --catalog")
+        fixed = {"catalog": spark.read.parquet(options.catalog)}
+    elif options.job == "upsert":
+        fixed = {"initial": _results(spark, options.results)}
+    job = STREAMS[options.job](spark, options.output, **fixed)
     job.start(job.watch(options.inbox, options.files_per_batch), options.every).awaitTermination()
 
 
@@ -182,13 +187,14 @@ _OPTIONS = {
     "--output": {"help": "folder to write the job's tables into"},
     "--profile-pages": {"help": "Parquet table of captured profile pages"},
     "--reports": {"help": "Parquet table of earlier report rows"},
-    "--results": {"help": "Parquet table of stored results"},
+    "--results": {"help": "Parquet table of stored results, or an earlier job's output folder"},
     "--run-time": {**_MOMENT, "help": "default: now; without a zone, UTC"},
     "--search-pages": {"help": "Parquet table of captured search pages"},
     "--search-path": {"default": SITE.search_path},
     "--site-root": {"default": SITE.root},
     "--table": {"help": "Parquet table to work on"},
     "--tables": {"help": "folder that holds <table>.parquet for each standard table"},
+    "--threshold": {"type": float, "default": MATCH_THRESHOLD, "help": "lowest score of a match"},
     "--time-to-live": {"type": float, "default": TIME_TO_LIVE.total_seconds(), "help": "seconds"},
     "--verdicts": {"help": "Parquet table of pairs that people have judged"},
 }
@@ -216,14 +222,14 @@ def build_parser() -> argparse.ArgumentParser:
         source.add_argument("--workbooks", help="a workbook, or a folder searched at any depth")
         source.add_argument("--table", **_OPTIONS["--table"], **table)
 
-    sources = f"--catalog --results --time-to-live {_PAGES} {_SITE}"
+    sources = f"--catalog --results --time-to-live --threshold {_PAGES} {_SITE}"
     from_workbooks_or_table(command(enrich, optional=f"{sources} --run-time --format"))
     from_workbooks_or_table(command(consolidate, optional="--lenient --format"), nargs="+")
     from_workbooks_or_table(
         command(reorder, optional="--names-only --name-column --new-column --format")
     )
     command(merge_load, "--table --load")
-    command(refresh, "--table --catalog --reports", "--run-time --format")
+    command(refresh, "--table --catalog --reports", "--run-time --threshold --format")
     command(upsert, "--log", "--results")
     command(build_catalog, _PAGES, _SITE)
     command(export, "--table").add_argument("--format", choices=("csv", "xlsx"), default="xlsx")

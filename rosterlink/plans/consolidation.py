@@ -1,7 +1,6 @@
 """Consolidating reports into `<output>/consolidated`: five columns, no duplicates."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterlink.operators.consolidation import add_to_history, as_filed, consolidate, not_yet_in
 from rosterlink.operators.frames import aggregate, union_tables
 from rosterlink.plans.delivery import JobResult, deliver, finish, quarantine
-from rosterlink.plans.enrichment import enrich_from_catalog
+from rosterlink.plans.enrichment import Run, enrich_from_catalog
 from rosterlink.schemas import (
     CONSOLIDATED_COLUMNS,
     CONSOLIDATED_HEADERS,
@@ -25,7 +24,7 @@ from rosterlink.sources.workbooks import as_file_table, is_workbook, read_workbo
 def _publish(ordered: DataFrame, output: str, file_format: str, **figures: int) -> JobResult:
     rows, counts = materialize_counting(ordered, final_rows="true")
     deliver(rows, CONSOLIDATED_HEADERS, f"{output}/consolidated", file_format, MAX_COLUMN_WIDTH)
-    return finish("consolidation", rows, figures | counts)
+    return finish("consolidation", output, rows, figures | counts)
 
 
 def consolidate_tables(
@@ -89,14 +88,9 @@ def merge_load(reports: DataFrame, output: str, load_number: int) -> DataFrame:
 
 
 def refresh_history(
-    roster: DataFrame,
-    catalog: DataFrame,
-    history: DataFrame,
-    output: str,
-    run_time: datetime,
-    file_format: str = "parquet",
+    roster: DataFrame, catalog: DataFrame, history: DataFrame, run: Run
 ) -> JobResult:
     """Enrich today's rosters, then consolidate their report with the earlier ones."""
-    enriched = enrich_from_catalog(roster, catalog, output, run_time, file_format)
+    enriched = enrich_from_catalog(roster, catalog, run)
     ordered = add_to_history(history, enriched.rows).orderBy("is_new", *ORIGIN)
-    return _publish(ordered, output, file_format, **enriched.figures)
+    return _publish(ordered, run.output, run.file_format, **enriched.figures)

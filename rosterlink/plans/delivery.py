@@ -1,15 +1,15 @@
 """Handing tables over to people: under their headers, in order, as Parquet, CSV or workbooks."""
 
+import json
 import logging
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from rosterlink.functions.amounts import plain_decimal
 from rosterlink.operators.frames import (
     aggregate,
     conform_columns,
@@ -20,13 +20,16 @@ from rosterlink.operators.frames import (
 )
 from rosterlink.operators.report import IS_FLAGGED
 from rosterlink.operators.running import with_position
-from rosterlink.schemas import ORIGIN, REPORT_HEADERS
+from rosterlink.schemas import LOCATED_HEADERS, ORIGIN, REPORT_HEADERS
+from rosterlink.sources.filesystem import write_text
 from rosterlink.sources.tables import read_csv, text_schema, write_table
 from rosterlink.sources.workbook_sink import MAX_DATA_ROWS, write_workbooks
 from rosterlink.sources.workbooks import Workbooks
 
 FILE_FORMATS = ("parquet", "csv", "xlsx")
 
+Figures = dict[str, float | None]
+
 logger = logging.getLogger("rosterlink")
 
 
@@ -35,11 +38,14 @@ class JobResult:
     """A job's main table, with its working columns, and the figures that it reports."""
 
     rows: DataFrame
-    figures: Mapping[str, float | None]
+    figures: Figures
 
 
-def finish(job: str, rows: DataFrame, figures: Mapping[str, float | None]) -> JobResult:
-    logger.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in figures.items()))
+def finish(job: str, output: str, rows: DataFrame, figures: Figures) -> JobResult:
+    """Report a job's figures: in the log, in `<output>/<job>.json` and to the caller."""
+    text = json.dumps(figures)
+    logger.info("%s: %s", job, text)
+    write_text(rows.sparkSession, f"{output}/{job}.json", f"{text}\n")
     return JobResult(rows, figures)
 
 
@@ -50,32 +56,30 @@ def quarantine(workbooks: Workbooks, output: str) -> tuple[Workbooks, dict[str,
     return decoded, counts
 
 
-def _as_workbooks(
+def _number_columns(rows: DataFrame, columns: Iterable[str]) -> list[int]:
+    kinds = (rows.schema[column].dataType for column in columns)
+    return [place for place, kind in enumerate(kinds) if isinstance(kind, NumericType)]
+
+
+def _as_sheets(
     rows: DataFrame,
-    headers: Mapping[str, str],
-    folder: str,
-    max_width: int | None = None,
+    columns: Collection[str],
+    workbook: Column,
+    position: Column,
     rows_per_sheet: int = MAX_DATA_ROWS,
 ) -> DataFrame:
-    """Write rows by their _workbook and _order. What a sheet cannot hold goes on in more files."""
-    numeric = [isinstance(rows.schema[column].dataType, NumericType) for column in headers]
-    cells = [
-        plain_decimal(quoted(column)) if is_number else F.col(quoted(column)).cast("string")
-        for column, is_number in zip(headers, numeric)
-    ]
+    """Lay rows out for `write_workbooks`. What a sheet cannot hold goes into further volumes."""
+    cells = [F.col(quoted(column)).cast("string") for column in columns]
     sheets = rows.select(
-        F.col("_workbook").alias("workbook"),
-        F.col("_order").alias("position"),
+        workbook.alias("workbook"),
+        position.alias("position"),
         F.array(*cells).alias("cells"),
-        F.expr(IS_FLAGGED if "controle" in headers else "false").alias("highlighted"),
+        F.expr(IS_FLAGGED if "controle" in columns else "false").alias("highlighted"),
     )
     if largest_group(sheets, "workbook") <= rows_per_sheet:
-        sheets = sheets.selectExpr("*", "0L AS volume")
-    else:
-        sheets = with_position(sheets, ["workbook"], ["position"], "place")
-        sheets = sheets.selectExpr("*", f"place div {rows_per_sheet} AS volume")
-    number_columns = [place for place, is_number in enumerate(numeric) if is_number]
-    return write_workbooks(sheets, folder, list(headers.values()), number_columns, max_width)
+        return sheets.selectExpr("*", "0L AS volume")
+    numbered = with_position(sheets, ["workbook"], ["position"], "place")
+    return numbered.selectExpr(*sheets.columns, f"place div {rows_per_sheet} AS volume")
 
 
 def deliver(
@@ -93,8 +97,12 @@ def deliver(
         raise ValueError(f"The format must be one of {', '.join(FILE_FORMATS)}: {file_format!r}")
     if file_format == "xlsx":
         name = F.lit(posixpath.basename(path))
-        placed = rows.withColumns({"_workbook": name, "_order": F.monotonically_increasing_id()})
-        _as_workbooks(placed, headers, path, max_width)
+        sheets = _as_sheets(rows, headers, name, F.monotonically_increasing_id())
+        # An empty table must still take the place of the workbook from the run before.
+        anchor = rows.sparkSession.range(1).select(name.alias("workbook"), F.expr("0L AS volume"))
+        sheets = sheets.unionByName(anchor, allowMissingColumns=True)
+        numbers = _number_columns(rows, headers)
+        write_workbooks(sheets, path, list(headers.values()), numbers, max_width)
     else:
         titled = (f"{quoted(column)} AS {quoted(header)}" for column, header in headers.items())
         write_table(rows.selectExpr(*titled), path, file_format)
@@ -107,9 +115,8 @@ def _report_columns(reports: DataFrame) -> DataFrame:
 
 def export_csv(reports: DataFrame, output: str) -> DataFrame:
     """Write report rows and their origin to `<output>/csv` in input order, and read them back."""
-    headers = {**REPORT_HEADERS, **{column: column for column in ORIGIN}}
     path = f"{output}/csv"
-    deliver(in_input_order(_report_columns(reports)), headers, path, "csv")
+    deliver(in_input_order(_report_columns(reports)), LOCATED_HEADERS, path, "csv")
     schema = text_schema([*REPORT_HEADERS, "source_file"]).add("row_index", "long")
     return read_csv(reports.sparkSession, path, schema).select(*ORIGIN, *REPORT_HEADERS)
 
@@ -120,11 +127,11 @@ def export_workbooks(
     """Write one workbook per source file to `<output>/workbooks`, listed in `<output>/manifest`.
 
     A report with more rows than a sheet can hold goes on in numbered files next to output_path.
+    Workbooks of an earlier run that have no successor are left alone and drop out of the manifest.
     """
-    rows = _report_columns(reports).selectExpr(
-        "*", "source_file AS _workbook", "row_index AS _order"
-    )
-    volumes = _as_workbooks(rows, REPORT_HEADERS, f"{output}/workbooks", None, rows_per_sheet)
+    rows = _report_columns(reports)
+    sheets = _as_sheets(rows, REPORT_HEADERS, *map(F.col, ORIGIN), rows_per_sheet)
+    volumes = write_workbooks(sheets, f"{output}/workbooks", list(REPORT_HEADERS.values()))
     write_table(volumes, f"{output}/manifest")
     return aggregate(
         volumes,

@@ -4,7 +4,8 @@ Every job writes `<output>/report`, one row per roster row in input order, and `
 the rows that a person must check. Jobs that keep results do so in `<output>/store`.
 """
 
-from datetime import datetime, timedelta
+from dataclasses import dataclass, field
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,136 +18,130 @@ from rosterlink.operators.names import distinct_names
 from rosterlink.operators.page_lookup import resolve_on_pages
 from rosterlink.operators.report import IS_FLAGGED, build_report, report_from_store
 from rosterlink.operators.results import RESULT_DETAILS, TIME_TO_LIVE, is_fresh, resolve_in_catalog
-from rosterlink.plans.delivery import JobResult, deliver, finish, quarantine
+from rosterlink.plans.delivery import Figures, JobResult, deliver, finish, quarantine
 from rosterlink.plans.store import result_store
-from rosterlink.schemas import ORIGIN, REPORT_HEADERS, RESULT_FIELDS, ROSTER_HEADERS
+from rosterlink.schemas import (
+    LOCATED_HEADERS,
+    MATCH_THRESHOLD,
+    ORIGIN,
+    REPORT_HEADERS,
+    RESULT_FIELDS,
+    ROSTER_HEADERS,
+)
 from rosterlink.sources.scratch import materialize, materialize_counting
-from rosterlink.sources.workbooks import read_workbooks
+from rosterlink.sources.workbooks import Workbooks, read_workbooks
 
 
-def _roster_rows(roster: DataFrame) -> DataFrame:
-    return require_columns(roster, [*ORIGIN, "nom"])
+@dataclass(frozen=True)
+class Run:
+    """Where an enrichment writes, the moment that it counts as running at, and its options."""
 
+    output: str
+    time: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
+    file_format: str = "parquet"
+    threshold: float = MATCH_THRESHOLD
 
-def _run_date(run_time: datetime) -> Column:
-    return report_date(F.lit(in_utc(run_time).date()))
+    def date_text(self) -> Column:
+        return report_date(F.lit(in_utc(self.time).date()))
 
 
-def _publish(report: DataFrame, output: str, file_format: str) -> JobResult:
+def _roster_rows(roster: DataFrame | Workbooks, run: Run) -> tuple[DataFrame, Figures]:
+    """A roster's names and origins. Workbooks are decoded, quarantined and counted first."""
+    if isinstance(roster, Workbooks):
+        workbooks, file_counts = quarantine(roster, run.output)
+        return workbooks.rows(), file_counts
+    return require_columns(roster, [*ORIGIN, "nom"]), {}
+
+
+def _publish(report: DataFrame, run: Run, figures: Figures) -> JobResult:
     report, counts = materialize_counting(
-        in_input_order(report), rows="true", matched=f"NOT {IS_FLAGGED}", to_review=IS_FLAGGED
+        in_input_order(report), rows="true", matched="controle IS NULL", to_review=IS_FLAGGED
     )
-    deliver(report, REPORT_HEADERS, f"{output}/report", file_format)
-    located = {**REPORT_HEADERS, **{column: column for column in ORIGIN}}
-    deliver(report.where(IS_FLAGGED), located, f"{output}/review", file_format)
-    return finish("enrichment", report, counts)
+    deliver(report, REPORT_HEADERS, f"{run.output}/report", run.file_format)
+    deliver(report.where(IS_FLAGGED), LOCATED_HEADERS, f"{run.output}/review", run.file_format)
+    return finish("enrichment", run.output, report, figures | counts)
 
 
-def enrich_from_catalog(
-    roster: DataFrame,
-    catalog: DataFrame,
-    output: str,
-    run_time: datetime,
-    file_format: str = "parquet",
-) -> JobResult:
-    """Enrich a roster table from the best fuzzy match of each name in a catalogue."""
-    roster = _roster_rows(roster)
-    names = materialize(distinct_names(roster))
-    results = resolve_in_catalog(names, matchable_entries(catalog, *RESULT_DETAILS), run_time)
-    return _publish(build_report(roster, results, _run_date(run_time)), output, file_format)
+def enrich_from_catalog(roster: DataFrame | Workbooks, catalog: DataFrame, run: Run) -> JobResult:
+    """Enrich a roster from the best fuzzy match of each name in a catalogue."""
+    rows, figures = _roster_rows(roster, run)
+    names, entries = materialize(distinct_names(rows)), matchable_entries(catalog, *RESULT_DETAILS)
+    results = resolve_in_catalog(names, entries, run.time, run.threshold)
+    return _publish(build_report(rows, results, run.date_text()), run, figures)
 
 
 def resolve_and_store(
-    roster: DataFrame,
-    search_pages: DataFrame,
-    profile_pages: DataFrame,
-    site: Site,
-    output: str,
-    run_time: datetime,
+    roster: DataFrame, search_pages: DataFrame, profile_pages: DataFrame, site: Site, run: Run
 ) -> DataFrame:
     """Look up each distinct name on captured pages, and upsert its record into the store."""
     names = distinct_names(roster)
-    results = materialize(resolve_on_pages(names, search_pages, profile_pages, site, run_time))
-    result_store(roster.sparkSession, output).upsert(results)
+    results = materialize(
+        resolve_on_pages(names, search_pages, profile_pages, site, run.time, run.threshold)
+    )
+    result_store(roster.sparkSession, run.output).upsert(results)
     return results
 
 
 def enrich_from_pages(
-    roster: DataFrame,
+    roster: DataFrame | Workbooks,
     search_pages: DataFrame,
     profile_pages: DataFrame,
     site: Site,
-    output: str,
-    run_time: datetime,
-    file_format: str = "parquet",
+    run: Run,
 ) -> JobResult:
-    """Enrich a roster table from captured search and profile pages."""
-    roster = _roster_rows(roster)
-    results = resolve_and_store(roster, search_pages, profile_pages, site, output, run_time)
-    return _publish(build_report(roster, results, _run_date(run_time)), output, file_format)
+    """Enrich a roster from captured search and profile pages."""
+    rows, figures = _roster_rows(roster, run)
+    results = resolve_and_store(rows, search_pages, profile_pages, site, run)
+    return _publish(build_report(rows, results, run.date_text()), run, figures)
 
 
 def enrich_workbooks(
-    files: DataFrame | str,
-    search_pages: DataFrame,
-    profile_pages: DataFrame,
-    site: Site,
-    output: str,
-    run_time: datetime,
-    file_format: str = "parquet",
+    files: DataFrame | str, search_pages: DataFrame, profile_pages: DataFrame, site: Site, run: Run
 ) -> JobResult:
     """`enrich_from_pages` for a folder or file table of rosters, quarantining unusable files."""
-    workbooks, file_counts = quarantine(read_workbooks(files, ROSTER_HEADERS), output)
-    enriched = enrich_from_pages(
-        workbooks.rows(), search_pages, profile_pages, site, output, run_time, file_format
-    )
-    return JobResult(enriched.rows, {**file_counts, **enriched.figures})
+    rosters = read_workbooks(files, ROSTER_HEADERS)
+    return enrich_from_pages(rosters, search_pages, profile_pages, site, run)
 
 
 def enrich_incrementally(
-    roster: DataFrame,
+    roster: DataFrame | Workbooks,
     catalog: DataFrame,
     stored: DataFrame,
-    output: str,
-    run_time: datetime,
+    run: Run,
     time_to_live: timedelta = TIME_TO_LIVE,
-    file_format: str = "parquet",
 ) -> JobResult:
     """Enrich a roster, matching only the names that have no fresh result.
 
     `stored` is left as it is, and from_store tells which rows it answered. The refreshed store is
     written before the report, so a restart finds those results and does not match them again.
     """
-    roster, stored = _roster_rows(roster), require_columns(stored, RESULT_FIELDS)
-    store = result_store(roster.sparkSession, output)
-    fresh = is_fresh(run_time, time_to_live)
+    rows, figures = _roster_rows(roster, run)
+    stored = require_columns(stored, RESULT_FIELDS)
+    store = result_store(rows.sparkSession, run.output)
+    fresh = is_fresh(run.time, time_to_live)
 
     known = stored.withColumn("from_store", fresh)
     if store.exists():
-        resumed = store.read().where(fresh).join(stored.where(fresh), "input_name", "left_anti")
-        resumed = resumed.withColumn("from_store", F.lit(False))
-        known = known.join(resumed, "input_name", "left_anti").unionByName(resumed)
+        # What earlier runs wrote here counts before the given results, unless those are fresh.
+        written = store.read().join(stored.where(fresh), "input_name", "left_anti")
+        written = written.withColumn("from_store", F.lit(False))
+        known = known.join(written, "input_name", "left_anti").unionByName(written)
 
     answered = known.where(fresh).selectExpr("input_name AS nom")
-    pending = materialize(distinct_names(roster).join(answered, "nom", "left_anti"))
-    looked_up = resolve_in_catalog(pending, matchable_entries(catalog, *RESULT_DETAILS), run_time)
+    pending = materialize(distinct_names(rows).join(answered, "nom", "left_anti"))
+    entries = matchable_entries(catalog, *RESULT_DETAILS)
+    looked_up = resolve_in_catalog(pending, entries, run.time, run.threshold)
     untouched = known.join(pending.selectExpr("nom AS input_name"), "input_name", "left_anti")
     results = materialize(
         untouched.unionByName(looked_up.selectExpr(*RESULT_FIELDS, "false AS from_store"))
     )
     store.replace(results)
 
-    report = build_report(roster, results, _run_date(run_time), "from_store")
-    return _publish(report.fillna({"from_store": False}), output, file_format)
+    report = build_report(rows, results.where(fresh), run.date_text(), "from_store")
+    return _publish(report.fillna({"from_store": False}), run, figures)
 
 
-def enrich_from_store(
-    roster: DataFrame,
-    stored: DataFrame,
-    output: str,
-    run_time: datetime,
-    file_format: str = "parquet",
-) -> JobResult:
+def enrich_from_store(roster: DataFrame | Workbooks, stored: DataFrame, run: Run) -> JobResult:
     """Write the report from stored results of any age, without matching anything."""
-    report = report_from_store(_roster_rows(roster), stored, _run_date(run_time))
-    return _publish(report, output, file_format)
+    rows, figures = _roster_rows(roster, run)
+    return _publish(report_from_store(rows, stored, run.date_text()), run, figures)

@@ -26,7 +26,7 @@ def reorder_names_only(
     rows = in_input_order(workbooks.rows("is_text[0] AS is_name"))
     names, counts = materialize_counting(rows.select(*ORIGIN, reordered.alias("nom")), rows="true")
     deliver(names, ROSTER_HEADERS, f"{output}/reordered", file_format)
-    return finish("reordering", names, file_counts | counts)
+    return finish("reordering", output, names, file_counts | counts)
 
 
 def append_to_table(
@@ -43,7 +43,7 @@ def append_to_table(
     extended, counts = materialize_counting(extended, rows="true")
     headers = {column: column for column in extended.columns}
     deliver(extended, headers, f"{output}/reordered", file_format)
-    return finish("reordering", extended, counts)
+    return finish("reordering", output, extended, counts)
 
 
 def append_to_workbooks(files: DataFrame | str, output: str) -> JobResult:
@@ -65,4 +65,4 @@ def append_to_workbooks(files: DataFrame | str, output: str) -> JobResult:
     write_table(write_workbooks(placed, f"{output}/reordered"), f"{output}/manifest")
     cells = sheets.selectExpr(*ORIGIN, "headers", "posexplode(cells) AS (column_pos, cell_text)")
     cells = cells.selectExpr(*ORIGIN, "column_pos", "headers[column_pos] AS header", "cell_text")
-    return finish("reordering", cells, file_counts)
+    return finish("reordering", output, cells, file_counts)

@@ -12,6 +12,7 @@ from rosterlink.operators.catalog import with_market_values
 from rosterlink.plans.delivery import JobResult, finish
 from rosterlink.schemas import ACTIVE
 from rosterlink.sources.scratch import materialize, materialize_measuring
+from rosterlink.sources.tables import write_table
 
 # Valued entries whose id is a multiple of this are kept out of training to measure the error.
 HOLDOUT_EVERY = 5
@@ -32,13 +33,14 @@ def train_match_classifier(verdicts: DataFrame, output: str, cutoff: datetime) -
         threshold_accuracy="avg(int(passes_threshold = is_match))",
         squared_error="avg(pow(match_probability - int(is_match), 2))",
     )
-    return finish("match classifier", predictions, figures)
+    return finish("training", output, predictions, figures)
 
 
-def estimate_missing_values(catalog: DataFrame, today: date) -> JobResult:
+def estimate_missing_values(catalog: DataFrame, output: str, today: date) -> JobResult:
     """Estimate the value of active players without one, and of a holdout whose value is known.
 
-    Reports the holdout's mean absolute error in logarithms beside that of the training median.
+    Writes `<output>/estimates`, and reports the holdout's mean absolute error in logarithms beside
+    that of the training median.
     """
     active = with_market_values(catalog).where(F.col("player_status") == ACTIVE)
     players = with_value_features(active, today).selectExpr(
@@ -62,4 +64,5 @@ def estimate_missing_values(catalog: DataFrame, today: date) -> JobResult:
         holdout_error=holdout_error("estimated_value"),
         median_error=holdout_error(f"{model.median}D"),
     )
-    return finish("value model", estimates, figures)
+    write_table(estimates, f"{output}/estimates")
+    return finish("training", output, estimates, figures)

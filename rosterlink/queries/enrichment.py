@@ -11,51 +11,55 @@ from rosterlink.sources.scratch import fresh_folder
 from rosterlink.sources.tables import read_tables
 
 
+def _run(spark: SparkSession) -> enrichment.Run:
+    return enrichment.Run(fresh_folder(spark, "enrich"), RUN_TIME)
+
+
 def enrich_roster_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report for every row of the roster workbooks, looked up on captured pages."""
     inputs = read_tables(spark, sf_dir, "roster_files", "search_pages", "profile_pages")
-    return enrichment.enrich_workbooks(*inputs, SITE, fresh_folder(spark, "enrich"), RUN_TIME).rows
+    return enrichment.enrich_workbooks(*inputs, SITE, _run(spark)).rows
 
 
 def enrich_roster_from_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report for every roster row, looked up on captured pages."""
     inputs = read_tables(spark, sf_dir, "rosters", "search_pages", "profile_pages")
-    return enrichment.enrich_from_pages(*inputs, SITE, fresh_folder(spark, "enrich"), RUN_TIME).rows
+    return enrichment.enrich_from_pages(*inputs, SITE, _run(spark)).rows
 
 
 def enrich_roster_from_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report for every roster row, from its best fuzzy match in the catalogue."""
     inputs = read_tables(spark, sf_dir, "rosters", "player_catalog")
-    return enrichment.enrich_from_catalog(*inputs, fresh_folder(spark, "enrich"), RUN_TIME).rows
+    return enrichment.enrich_from_catalog(*inputs, _run(spark)).rows
 
 
 def enrich_roster_from_captured_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report for every roster row from all captured players, whichever search found them."""
     roster, *pages = read_tables(spark, sf_dir, "rosters", "search_pages", "profile_pages")
-    output = fresh_folder(spark, "enrich")
-    catalog = build_catalog(*pages, SITE, output)
-    return enrichment.enrich_from_catalog(roster, catalog, output, RUN_TIME).rows
+    run = _run(spark)
+    catalog = build_catalog(*pages, SITE, run.output)
+    return enrichment.enrich_from_catalog(roster, catalog, run).rows
 
 
 def enrich_roster_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report for every roster row, matching only names without a result from the last hour."""
     inputs = read_tables(spark, sf_dir, "rosters", "player_catalog", "result_store")
-    return enrichment.enrich_incrementally(*inputs, fresh_folder(spark, "enrich"), RUN_TIME).rows
+    return enrichment.enrich_incrementally(*inputs, _run(spark)).rows
 
 
 def report_from_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report for every roster row from stored results alone."""
     inputs = read_tables(spark, sf_dir, "rosters", "result_store")
-    return enrichment.enrich_from_store(*inputs, fresh_folder(spark, "enrich"), RUN_TIME).rows
+    return enrichment.enrich_from_store(*inputs, _run(spark)).rows
 
 
 def resolve_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct name's result record from captured pages, and how its lookup ended."""
     inputs = read_tables(spark, sf_dir, "rosters", "search_pages", "profile_pages")
-    return enrichment.resolve_and_store(*inputs, SITE, fresh_folder(spark, "resolve"), RUN_TIME)
+    return enrichment.resolve_and_store(*inputs, SITE, _run(spark))
 
 
 def enrich_and_consolidate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The consolidated history with today's report added, marking the rows that it brought."""
     inputs = read_tables(spark, sf_dir, "rosters", "player_catalog", "report_rows")
-    return refresh_history(*inputs, fresh_folder(spark, "refresh"), RUN_TIME).rows.drop(*ORIGIN)
+    return refresh_history(*inputs, _run(spark)).rows.drop(*ORIGIN)

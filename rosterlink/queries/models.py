@@ -25,7 +25,8 @@ def learned_match_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def learned_value_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An estimated value for active players without one, and for a holdout to check it on."""
-    trained = estimate_missing_values(read_table(spark, sf_dir, "player_catalog"), RUN_TIME.date())
+    catalog = read_table(spark, sf_dir, "player_catalog")
+    trained = estimate_missing_values(catalog, fresh_folder(spark, "train"), RUN_TIME.date())
     return trained.rows.select("candidate_id", "row_role", "estimated_value")
 
 

@@ -36,6 +36,7 @@ REPORT_HEADERS = {
     "fin_contrat": "FIN-CONTRAT",
     "controle": "CONTROLE",
 }
+LOCATED_HEADERS = REPORT_HEADERS | {column: column for column in ORIGIN}
 CONSOLIDATED_COLUMNS = ("nom", "dob", "run_date", "valeur", "nom2")
 CONSOLIDATED_HEADERS = {column: REPORT_HEADERS[column] for column in CONSOLIDATED_COLUMNS}
 ROSTER_HEADERS = {"nom": "NOM"}

@@ -1,5 +1,6 @@
 """Paths as Spark understands them, and the same paths inside tasks."""
 
+from contextlib import closing
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -42,6 +43,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in filesystem.listStatus(location))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    filesystem, location = _hadoop(spark, path)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def in_task(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path within it by which a task reaches a `qualified` path."""
     scheme, _, rest = path.partition(":")

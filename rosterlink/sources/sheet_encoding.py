@@ -88,9 +88,12 @@ def _rows_xml(
     """Consecutive rows, from their cells' texts in reading order and a flag per row and column."""
     row, column = np.divmod(np.arange(len(texts)), len(is_number))
     texts = texts.cast(pa.string()).fill_null("")
-    below_headers = first_row + row > 1
+    numeric = is_number[column] & (first_row + row > 1)
+    if is_number.any():
+        # A cell cannot hold NaN or Infinity as a number.
+        numeric &= pc.match_substring_regex(texts, r"\d$").to_numpy(zero_copy_only=False)
     # 0 for an empty cell, 1 for text and 2 for a number.
-    kind = (pc.binary_length(texts).to_numpy() > 0) * (1 + (is_number[column] & below_headers))
+    kind = (pc.binary_length(texts).to_numpy() > 0) * (1 + numeric)
     numbers = range(first_row, first_row + len(highlighted))
 
     def pick(choices: Sequence[str], chosen: np.ndarray) -> pa.Array:

@@ -67,9 +67,13 @@ class VersionedTable:
         """Put rows in place of all stored rows with their keys, and return them as written."""
         written = self._write(rows, "delta")
         if len(self._current()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+            self.compact()
         return written
 
+    def compact(self) -> None:
+        """Write the table out as one version, after which all earlier ones are obsolete."""
+        self.replace(self.read())
+
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned versions, for a retention policy to remove."""
         current = self._current()

@@ -1,9 +1,9 @@
 """Past reports: consolidation, audits and values over time."""
 
 from collections import Counter, namedtuple
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 
@@ -140,9 +140,8 @@ class ReportModel(CatalogModel):
         moves = []
         for player, days in self.players.items():
             closing = {day.day.replace(day=1): day.value for day in days if day.value > 0}
-            for month, new in closing.items():
-                old = closing.get((month - timedelta(1)).replace(day=1), new)
-                if change := round(new - old, 6):
+            for (before, old), (month, new) in pairwise(closing.items()):
+                if (month - before).days <= 31 and (change := round(new - old, 6)):
                     moves.append((month, "up" if change > 0 else "down", player, old, new, change))
         moves.sort(key=lambda move: (-abs(move[5]), move[2]))
         for board, ranked in group(moves, lambda move: move[:2]).items():

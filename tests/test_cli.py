@@ -40,6 +40,14 @@ def test_a_roster_workbook_is_enriched_and_its_report_consolidated(run, tmp_path
     ]
 
 
+def test_a_later_run_reuses_the_store_of_an_earlier_one(run, tmp_path):
+    enrich = f"enrich --table @rosters --catalog @player_catalog --output {tmp_path}"
+    first = run(f"{enrich} --results @result_store --run-time 2026-01-01T00:00")
+    strict = f"{enrich} --results {tmp_path} --threshold 100"
+    assert run(f"{strict} --run-time 2026-01-01T01:00") == first
+    assert run(f"{strict} --run-time 2026-01-01T01:01")["matched"] < first["matched"]
+
+
 def test_delivered_parquet_tables_can_be_fed_back_in(spark, run, tmp_path):
     spark.sql("VALUES ('Noe Martin'), ('Léo') AS t(NOM)").write.parquet(f"{tmp_path}/names")
     run(f"enrich --table {tmp_path}/names --catalog @player_catalog --output {tmp_path}/day")
@@ -62,7 +70,7 @@ def test_delivered_parquet_tables_can_be_fed_back_in(spark, run, tmp_path):
 )
 def test_commands_write_their_tables(run, tmp_path, line, written):
     run(f"{line} --output {tmp_path}")
-    assert sorted(path.name for path in tmp_path.iterdir()) == written.split()
+    assert sorted(path.name for path in tmp_path.iterdir() if path.is_dir()) == written.split()
 
 
 def test_a_trained_model_scores_new_pairs(spark, run, tmp_path):

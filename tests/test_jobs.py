@@ -1,11 +1,13 @@
 """What the batch jobs write, and how they behave when rerun or stopped."""
 
+import json
 from datetime import date, timedelta
 
 import pytest
 
 from rosterlink.operators.frames import MissingColumnsError
 from rosterlink.plans import consolidation, enrichment, reordering, store
+from rosterlink.plans.enrichment import Run
 from rosterlink.queries.settings import SITE
 from rosterlink.schemas import CONSOLIDATED_HEADERS, REPORT_HEADERS, RESULT_FIELDS
 from tests.builders import NOON, catalog, profile_page, roster, search_page, table, workbook
@@ -38,7 +40,7 @@ def test_workbooks_are_enriched_from_pages(cluster_like, tmp_path):
         cluster_like, "profile_pages", profiles
     )
     earlier = roster(cluster_like, "Luc Marre", "Nom Précédent")
-    enrichment.enrich_from_pages(earlier, *pages, SITE, str(tmp_path), NOON - timedelta(1))
+    enrichment.enrich_from_pages(earlier, *pages, SITE, Run(str(tmp_path), NOON - timedelta(1)))
 
     rosters = files(
         cluster_like,
@@ -47,7 +49,7 @@ def test_workbooks_are_enriched_from_pages(cluster_like, tmp_path):
         c=workbook(["Nom"]),
         d=b"made-up junk",
     )
-    done = enrichment.enrich_workbooks(rosters, *pages, SITE, str(tmp_path), NOON)
+    done = enrichment.enrich_workbooks(rosters, *pages, SITE, Run(str(tmp_path), NOON))
 
     born = "25 août 1996"
     flagged = ("Léo", "", "", TODAY, None, "", "", "A verifier")
@@ -69,6 +71,7 @@ def test_workbooks_are_enriched_from_pages(cluster_like, tmp_path):
     assert review == [(*flagged, "b.xlsx", 1)]
     assert quarantined(tmp_path) == [("c.xlsx", "missing_columns"), ("d.xlsx", "unreadable")]
     assert done.figures == dict(files_read=2, files_failed=2, rows=3, matched=2, to_review=1)
+    assert json.loads((tmp_path / "enrichment.json").read_text()) == done.figures
     stored = store.result_store(cluster_like, str(tmp_path)).read()
     refreshed = [(name, NOON) for name in ("Luc Marre", "Léo", "VARNIER Emile")]
     kept = ("Nom Précédent", NOON - timedelta(1))
@@ -79,8 +82,8 @@ def test_jobs_fail_clearly_without_their_columns(spark, tmp_path):
     nameless, output = roster(spark, "Luc").withColumnRenamed("nom", "Nom"), str(tmp_path)
     pages, reports = table(spark, "search_pages", []), table(spark, "report_rows", [])
     for column, job in (
-        ("nom", lambda: enrichment.enrich_from_catalog(nameless, catalog(spark), output, NOON)),
-        ("nom", lambda: enrichment.enrich_from_pages(nameless, pages, pages, SITE, output, NOON)),
+        ("nom", lambda: enrichment.enrich_from_catalog(nameless, catalog(spark), Run(output))),
+        ("nom", lambda: enrichment.enrich_from_pages(nameless, pages, pages, SITE, Run(output))),
         ("nom", lambda: reordering.append_to_table(nameless, output)),
         ("nom2", lambda: consolidation.consolidate_tables([reports, reports.drop("nom2")], output)),
     ):
@@ -98,16 +101,18 @@ def test_a_restarted_enrichment_reuses_what_it_stored(spark, tmp_path, monkeypat
         for name, age in ages.items()
     ]
     stored = table(spark, "result_store", rows)
-    unbroken = enrichment.enrich_incrementally(names, players, stored, f"{tmp_path}/whole", NOON)
+    unbroken = enrichment.enrich_incrementally(
+        names, players, stored, Run(f"{tmp_path}/whole", NOON)
+    )
     expected = [("Ancien", True), ("Noé Martin", False), ("Ana Belmont", False), (None, False)]
     assert_rows(unbroken.rows.select("nom", "from_store"), expected)
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(enrichment, "deliver", lambda *_: 1 / 0)
-        enrichment.enrich_incrementally(names, players, stored, f"{tmp_path}/broken", NOON)
+        enrichment.enrich_incrementally(names, players, stored, Run(f"{tmp_path}/broken", NOON))
     # With an empty catalogue, any name that was matched again would go to review.
     resumed = enrichment.enrich_incrementally(
-        names, catalog(spark), stored, f"{tmp_path}/broken", NOON
+        names, catalog(spark), stored, Run(f"{tmp_path}/broken", NOON)
     )
 
     assert_rows(resumed.rows, rows_of(unbroken.rows))
@@ -188,7 +193,7 @@ def test_loads_add_only_new_rows_and_can_be_replayed_or_resumed(spark, tmp_path)
 def test_refreshing_twice_on_one_day_adds_nothing(spark, tmp_path):
     inputs = roster(spark, "Luc Marre", "Léo", ""), catalog(spark, ("Luc Marre", 3))
     history = table(spark, "report_rows", [{"nom": "Léo", "run_date": TODAY}])
-    first = consolidation.refresh_history(*inputs, history, str(tmp_path), NOON)
+    first = consolidation.refresh_history(*inputs, history, Run(str(tmp_path), NOON))
     expected = [
         ("Léo", None, TODAY, None, None),
         ("Luc Marre", None, TODAY, "3", "MARRE Luc"),
@@ -196,7 +201,7 @@ def test_refreshing_twice_on_one_day_adds_nothing(spark, tmp_path):
     ]
     assert parquet_lines(tmp_path / "consolidated", FIVE) == expected
     assert len(parquet_lines(tmp_path / "report", REPORT)) == 3
-    second = consolidation.refresh_history(*inputs, first.rows, str(tmp_path), NOON)
+    second = consolidation.refresh_history(*inputs, first.rows, Run(str(tmp_path), NOON))
     assert_rows(parquet_lines(tmp_path / "consolidated", FIVE), expected)
     assert second.rows.where("is_new").isEmpty()
 

@@ -10,7 +10,7 @@ from xml.dom import minidom
 
 import pytest
 
-from rosterlink.plans.delivery import export_csv, export_workbooks
+from rosterlink.plans.delivery import deliver, export_csv, export_workbooks
 from rosterlink.schemas import REPORT_HEADERS, ROSTER_HEADERS
 from rosterlink.sources import sheet_decoding
 from rosterlink.sources.filesystem import in_task
@@ -152,6 +152,16 @@ def test_workbooks_stay_in_their_folder_and_a_rerun_replaces_them(spark, tmp_pat
     assert [sheet_lines(path.read_bytes())[1][0] for path in written] == ["après"] * len(sources)
 
 
+def test_a_delivered_workbook_holds_numbers_and_is_replaced_by_an_empty_one(spark, tmp_path):
+    rows = spark.sql("VALUES (8.5e-5), (12D), (double('NaN')) AS t(valeur)")
+    deliver(rows, {"valeur": "1"}, str(tmp_path), "xlsx")
+    (path,) = tmp_path.iterdir()
+    cells = [row[1] for row in sheet_decoding.first_sheet(path.read_bytes()).values()]
+    assert cells == ["1", 8.5e-5, 12.0, "NaN"]
+    deliver(rows.where("false"), {"valeur": "VALEUR"}, str(tmp_path), "xlsx")
+    assert sheet_lines(path.read_bytes()) == [["VALEUR"]]
+
+
 def test_any_text_survives_csv_in_order(cluster_like, tmp_path):
     export_csv(table(cluster_like, "report_rows", [{"nom": "earlier output"}]), str(tmp_path))
     texts = [*AWKWARD_TEXTS, "", None]
