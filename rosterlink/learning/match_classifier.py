@@ -23,6 +23,8 @@ from rosterlink.sources.scratch import materialize_counting
 from rosterlink.sources.tables import write_table
 
 _INITIALS = "sort_array(transform({}, word -> left(word, 1)))"
+_LETTERS = "sort_array(split(concat_ws('', {}), ''))"
+# Over the words of the typed and the listed name; the "rest" of each is the words it has alone.
 FEATURES = {
     "sort_score": "sort_score / 100",
     "sort_score_above_70": "greatest(sort_score - 70, 0) / 30",
@@ -34,6 +36,13 @@ FEATURES = {
     "subset": "set_score = 100",
     "rest_score": "rest_score / 100",
     "rest_score_above_50": "greatest(rest_score - 50, 0) / 50",
+    "rest_score_above_85": "greatest(rest_score - 85, 0) / 15",
+    "rests_equally_long": "typed_rest <> '' AND length(typed_rest) = length(listed_rest)",
+    "one_more_final_letter": """abs(length(typed_rest) - length(listed_rest)) = 1
+        AND (startswith(typed_rest, listed_rest) OR startswith(listed_rest, typed_rest))""",
+    "same_letters": f"{_LETTERS.format('typed')} = {_LETTERS.format('listed')}",
+    "surname_initial_typed": """exists(typed, word ->
+        startswith(substring_index(candidate_key, ' ', -1), left(word, 1)))""",
     "same_initials": f"{_INITIALS.format('typed')} = {_INITIALS.format('listed')}",
     "abbreviated": "forall(typed, short -> exists(listed, word -> startswith(word, short)))",
     "more_words": "size(typed) > size(listed)",
@@ -47,10 +56,13 @@ _RIDGE = 0.01
 def with_features(pairs: DataFrame) -> DataFrame:
     """Add the array `features` of input_name and candidate_name, and their best `score`."""
     scored = score_names(pairs, or_empty("input_name"), or_empty("candidate_name"))
-    measured = compute_once(
-        scored.withColumnsRenamed(dict(zip(WORDS, ("typed", "listed")))),
-        rest_score=ratio(unshared_text("typed", "listed"), unshared_text("listed", "typed")),
+    rests = scored.withColumnsRenamed(dict(zip(WORDS, ("typed", "listed")))).withColumns(
+        {
+            "typed_rest": unshared_text("typed", "listed"),
+            "listed_rest": unshared_text("listed", "typed"),
+        }
     )
+    measured = compute_once(rests, rest_score=ratio("typed_rest", "listed_rest"))
     values = ", ".join(f"double({feature})" for feature in FEATURES.values())
     return measured.selectExpr(*pairs.columns, "score", f"array({values}) AS features")
 

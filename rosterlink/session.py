@@ -15,11 +15,11 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams keep one entry per key for ever, which belongs on disk and not on the heap.
+    # Streams keep one entry per key for ever, which belongs on disk and not on the heap. Leave
+    # changelog checkpointing off: in Spark 4.1.2 an interrupted task then fails all its retries.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -242,13 +242,12 @@ class CatalogModel(Tables):
                 yield *entry[:2], ends, (ends - today).days, age, value_of(entry), len(files)
 
     def estimate_match_weights(self):
+        def same(a, b):
+            return a is not None and a == b
+
         typed = {(row.nom, row.club, row.poste) for row in self.table("rosters")}
         patterns = Counter(
-            (
-                one.score >= 90,
-                None is not club == one.entry.club,
-                None is not post == one.entry.poste,
-            )
+            (one.score >= 90, same(club, one.entry.club), same(post, one.entry.poste))
             for name, club, post in typed
             for one in self.candidates(name)
         )

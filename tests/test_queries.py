@@ -70,7 +70,7 @@ def learned_match_classifier(rows, model):
 def learned_value_estimates(rows, model):
     values = {e.candidate_id: rules.status_and_value(e)[1] for e in model.table("player_catalog")}
     roles = [(entry, "unknown") for entry, value in values.items() if value == 0]
-    roles += [(entry, "holdout") for entry, value in values.items() if value > 0 == entry % 5]
+    roles += [(entry, "holdout") for entry, value in values.items() if value > 0 and entry % 5 == 0]
     assert_rows([row[:2] for row in rows], roles)
     assert all(0 < estimate < float("inf") for _, _, estimate in rows)
 
