@@ -175,6 +175,7 @@ def fingerprints(keys: pa.Array) -> pa.Array:
 
 def _kept_characters(masks: int) -> np.ndarray:
     """Which ASCII characters each mask keeps: those whose code has an odd overlap with its own."""
+    # Any distinct codes are exact; scattering them keeps common letters from vanishing together.
     codes = np.arange(128) * 57 % 127 + 1
     return np.bitwise_count(codes[:, None] & np.arange(1, masks + 1)) % 2 == 1
 
@@ -194,7 +195,7 @@ def masked_hashes(keys: pa.Array, edits: pa.Array) -> pa.Array:
     for masks in np.unique(counts[counts > 0]):
         chosen = np.flatnonzero(counts == masks)
         kept = _kept_characters(masks)
-        kept[0] = False
+        kept[0] = False  # The padding.
         state = np.tile(np.arange(1, masks + 1, dtype=np.uint64) << np.uint64(8), (len(chosen), 1))
         for codes in texts.padded(chosen, 0) % 128:
             state = np.where(kept[codes], (state + codes[:, None]) * _HASH_FACTOR, state)

@@ -131,8 +131,8 @@ def fit_weights(patterns: dict[tuple[bool, ...], int], iterations: int = 20) ->
     share, m_prob, u_prob = 0.1, np.full(len(FEATURES), 0.9), np.full(len(FEATURES), 0.1)
     for _ in range(iterations):
         as_match, as_other = share * likelihood(m_prob), (1 - share) * likelihood(u_prob)
-        matches = pairs * (as_match / (as_match + as_other))
+        same = pairs * (as_match / (as_match + as_other))
         others = pairs * (as_other / (as_match + as_other))
-        share = matches.sum() / pairs.sum()
-        m_prob, u_prob = agreement_rates(matches, m_prob), agreement_rates(others, u_prob)
+        share = same.sum() / pairs.sum()
+        m_prob, u_prob = agreement_rates(same, m_prob), agreement_rates(others, u_prob)
     return pa.table([list(FEATURES), m_prob, u_prob, [share] * len(FEATURES)], schema=_WEIGHTS)

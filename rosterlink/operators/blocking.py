@@ -61,6 +61,7 @@ def _fragments(key: str, word_choices: Column, threshold: float) -> Column:
 
     def of_batch(keys: pa.Array, choices: pa.Array) -> pa.Array:
         found = map(of_key, keys.to_pylist(), choices.to_pylist())
+        # Converted one by one, so that a batch's fragments never all exist as Python strings.
         return pa.concat_arrays([pa.array([one], _FRAGMENTS) for one in found])
 
     return F.arrow_udf(of_batch, from_arrow_type(_FRAGMENTS))(key, word_choices)
@@ -90,7 +91,7 @@ def _signed(
 
 
 def _meet_by_fragments(names: DataFrame, entries: DataFrame, on: str) -> DataFrame:
-    """The pairs of `_signed` members with a fragment in common. Only numbers are shuffled."""
+    """The pairs of `_signed` members with a fragment in common. Names are not shuffled."""
     name, entry = ["_match_key_number"], ["_candidate_key_number"]
 
     def by_signature(members: DataFrame, number: Sequence[str]) -> Side:
@@ -108,6 +109,7 @@ def plausible_pairs(names: Side, entries: Side, on: str, threshold: float) -> Da
     Both sides come `with_summary` of their key, match_key and candidate_key.
     """
     screen = could_match("match_key", "candidate_key", threshold)
+    # One census finds both the blocks to tile and the crowded ones.
     least_work = min(MIN_TILE_SIDE, MAX_PAIRS_PER_MEMBER) ** 2
     census = take_census([names, entries], [on], least_work)
     if not (crowded := _crowded(census)):

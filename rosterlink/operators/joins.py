@@ -37,12 +37,14 @@ class Side(NamedTuple):
     identity: Sequence[str]
 
     def row_hash(self) -> str:
+        """SQL for a non-negative hash of a row's identity."""
         return f"shiftrightunsigned(xxhash64({', '.join(self.identity)}), 1)"
 
     def where(self, condition: str) -> "Side":
         return Side(self.rows.where(condition), self.identity)
 
     def adding(self, column: str) -> "Side":
+        """The same side with one more column, given in SQL."""
         return Side(self.rows.selectExpr("*", column), self.identity)
 
 

@@ -25,8 +25,8 @@ from rosterlink.sources.scratch import materialize
 
 # Covering this many edits takes 127 hashes per name.
 MAX_MASKED_EDITS = 6
-# An inexact search stops at 63 hashes, and beyond this length counts on a longer intact piece.
-_INEXACT_EDITS, _INEXACT_LENGTH, _INEXACT_PIECE = 5, 27, 4
+# An inexact search stops at 31 hashes, and beyond this length counts on a longer intact piece.
+_INEXACT_EDITS, _INEXACT_LENGTH, _INEXACT_PIECE = 4, 27, 4
 
 SHARES_TOKEN = "arrays_overlap(split(text, ' '), split(other_text, ' '))"
 
@@ -37,7 +37,7 @@ def near_texts(
     """(text, other_text, sort_score) for the pairs whose ratio reaches the threshold.
 
     Both inputs are single columns of distinct `sorted_text`, cheap to read twice. Unless `exact`,
-    pairs more than five edits apart are found only with some probability.
+    pairs more than four edits apart are found only with some probability.
     """
     if not 70 <= threshold <= 100:
         raise ValueError("Near names are searched with thresholds from 70 to 100")

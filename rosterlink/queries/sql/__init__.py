@@ -11,6 +11,7 @@ _FOLDER = Path(__file__).parent
 
 
 def stated_queries() -> list[str]:
+    """The names of the queries that have a statement here."""
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 

@@ -1,8 +1,8 @@
 """What the streaming jobs share.
 
-Results must not depend on how late a row is, so no job sets a watermark. State has one entry per
-key of the written table, and each batch writes only the keys that it changed. After a stop, Spark
-runs the unfinished batch again with the same rows; every `save` is written to allow that.
+Results must not depend on how late a row is, so no job sets a watermark and state never expires.
+Each batch writes only the keys that it changed. After a stop, Spark runs the unfinished batch again
+with the same rows; every `save` is written to allow that.
 """
 
 from pyspark.sql import DataFrame, SparkSession
