@@ -151,7 +151,7 @@ def predict(spark: SparkSession, options: Options) -> None:
 
 
 def stream(spark: SparkSession, options: Options) -> None:
-    """Keep a table up to date from the Parquet files that land in a folder."""
+    """Keep a table up to date from the files that land in a folder."""
     fixed = {}
     if options.job == "enrich":
         if not options.catalog:
@@ -160,7 +160,13 @@ def stream(spark: SparkSession, options: Options) -> None:
     elif options.job == "upsert":
         fixed = {"initial": _results(spark, options.results)}
     job = STREAMS[options.job](spark, options.output, **fixed)
-    job.start(job.watch(options.inbox, options.files_per_batch), options.every).awaitTermination()
+    if options.inbox:
+        arrivals = job.watch(options.inbox, options.files_per_batch)
+    elif isinstance(job, WorkbookConsolidation):
+        arrivals = job.watch_workbooks(options.workbooks, options.files_per_batch)
+    else:
+        raise UsageError("only the consolidate stream takes --workbooks")
+    job.start(arrivals, options.every).awaitTermination()
 
 
 def query(spark: SparkSession, options: Options) -> None:
@@ -176,7 +182,6 @@ _OPTIONS = {
     "--every": {"help": "keep running at an interval like '1 minute' instead of stopping"},
     "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
     "--format": {"choices": FILE_FORMATS, "default": "parquet"},
-    "--inbox": {"help": "folder in which Parquet files land"},
     "--lenient": {"action": "store_true", "help": "also read abbreviated months and date cells"},
     "--load": {"type": int, "help": "number to mark the added rows with"},
     "--log": {"help": "Parquet table of finished lookups"},
@@ -235,8 +240,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(export, "--table").add_argument("--format", choices=("csv", "xlsx"), default="xlsx")
     command(train, "--verdicts --cutoff")
     command(predict, "--model --table")
-    streaming = command(stream, "--inbox", "--catalog --results --files-per-batch --every")
+    streaming = command(stream, optional="--catalog --results --files-per-batch --every")
     streaming.add_argument("job", choices=STREAMS)
+    landing = streaming.add_mutually_exclusive_group(required=True)
+    landing.add_argument("--inbox", help="folder in which Parquet files land")
+    landing.add_argument("--workbooks", help="folder in which report workbooks land")
     querying = command(query, "--tables")
     querying.add_argument("name", choices=sorted(named_queries()), metavar="name")
     querying.add_argument("--format", choices=("parquet", "csv"), default="parquet")

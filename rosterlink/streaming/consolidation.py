@@ -9,6 +9,8 @@ from rosterlink.sources.versioned import VersionedTable
 from rosterlink.sources.workbooks import QUARANTINE_COLUMNS, read_workbooks
 from rosterlink.streaming.job import StreamingJob
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class WorkbookConsolidation(StreamingJob):
     """Adds the rows of each workbook that are new, and quarantines bad files.
@@ -27,6 +29,18 @@ class WorkbookConsolidation(StreamingJob):
         self.table = VersionedTable(spark, f"{output}/consolidated", columns)
         self.quarantine = VersionedTable(spark, f"{output}/quarantine", reasons)
 
+    def watch_workbooks(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
+        """The workbooks themselves that land in a folder, at any depth, as a stream.
+
+        Spark reads each path once and passes over names that start with "." or "_", so upload a
+        file under such a name and rename it when it is complete.
+        """
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS]*")
+        return files.selectExpr("path AS file_path", "content AS file_bytes")
+
     def save(self, batch: DataFrame, batch_id: int) -> None:
         workbooks, counts = read_workbooks(batch, CONSOLIDATED_HEADERS).materialized()
         if counts["files_failed"]:

@@ -4,6 +4,7 @@ import pytest
 
 from rosterlink.cli import main
 from rosterlink.schemas import CONSOLIDATED_HEADERS
+from rosterlink.streaming.consolidation import WorkbookConsolidation
 from tests.builders import workbook
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import sheet_lines
@@ -90,6 +91,23 @@ def test_a_stream_catches_up_and_a_query_runs_by_name(spark, run, tables, tmp_pa
     assert streamed.count() == queried.count() > 0
 
 
+def test_workbooks_are_consolidated_as_they_land(spark, run, tmp_path):
+    headers = list(CONSOLIDATED_HEADERS.values())
+    arrivals = [
+        {"a.xlsx": workbook(headers, ["A"]), "notes.txt": b"-"},
+        {"sub/b.XLS": workbook(headers, ["A"], ["B"]), "c.xlsx": b"made-up junk"},
+    ]
+    (tmp_path / "in/sub").mkdir(parents=True)
+    for files in arrivals:
+        for name, content in files.items():
+            (tmp_path / "in" / name).write_bytes(content)
+        run(f"stream consolidate --workbooks {tmp_path}/in --output {tmp_path}/out")
+    job = WorkbookConsolidation(spark, f"{tmp_path}/out")
+    assert sorted(row.nom for row in job.table.read().collect()) == ["A", "B"]
+    (skipped,) = job.quarantine.read().collect()
+    assert skipped.file_path.endswith("/in/c.xlsx")
+
+
 @pytest.mark.parametrize(
     "line, message",
     [
