@@ -5,7 +5,7 @@ changes from pass to pass, so that even a long chain shrinks by a constant facto
 (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from itertools import count
 
 import pyarrow as pa
@@ -20,9 +20,9 @@ MAX_LEFTOVER_LINKS = 100_000
 
 
 def _tie_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
+    parents: dict[Hashable, Hashable] = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while parents.setdefault(node, node) != node:
             parents[node] = parents[parents[node]]
             node = parents[node]
@@ -54,10 +54,10 @@ def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 def connected_components(
     links: DataFrame, max_leftover_links: int = MAX_LEFTOVER_LINKS
 ) -> DataFrame:
-    """(node, component) for every node of a materialized table of links between two strings.
+    """(node, component) for every node of a materialized table of links.
 
-    Links have no direction, and a node may link to itself. A component is named after one of its
-    nodes.
+    Nodes are strings or longs. Links have no direction, and a node may link to itself. A component
+    is named after one of its nodes.
     """
     links = links.toDF("a", "b")
     passes = []
@@ -68,7 +68,7 @@ def connected_components(
         if leftover <= max_leftover_links:
             break
     if leftover:
-        passes.append(links.coalesce(1).mapInArrow(_tie_up, "node string, component string"))
+        passes.append(links.coalesce(1).mapInArrow(_tie_up, merged.schema))
 
     components = passes.pop()
     for merged in reversed(passes):
