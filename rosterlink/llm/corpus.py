@@ -53,6 +53,11 @@ def text_function(
     return F.arrow_udf(in_slices, result_type)
 
 
+def counted_side(keys: DataFrame, count: int, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Narrow rows to join with texts: broadcast if few, else hashed so that no text is sorted."""
+    return keys.hint("broadcast" if count <= limit else "shuffle_hash")
+
+
 def keep_marked(
     rows: DataFrame, key: Column, marks: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
@@ -69,8 +74,8 @@ def keep_marked(
 
     def joined(case: str, how: str) -> DataFrame:
         keys = by_key.where(cases[case]).select(F.col("key").alias(name))
-        strategy = "broadcast" if counts[case] <= max_broadcast_keys else "shuffle_hash"
-        return rows.join(keys.hint(strategy), key == F.col(name), how)
+        keys = counted_side(keys, counts[case], max_broadcast_keys)
+        return rows.join(keys, key == F.col(name), how)
 
     few_stay = counts["single"] < counts["other"]
     kept = joined("single", "left_semi") if few_stay else joined("other", "left_anti")
