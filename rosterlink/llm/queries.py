@@ -7,13 +7,26 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlink.llm import decontamination, language, packing, quality, toxicity
+from rosterlink.llm import (
+    capture_index,
+    decontamination,
+    exact_dedup,
+    language,
+    main_text,
+    near_dedup,
+    packing,
+    quality,
+    secret_scan,
+    toxicity,
+    warc,
+)
 from rosterlink.llm.tokens import Vocabulary
 from rosterlink.llm.training import binary_labels, in_fold
-from rosterlink.sources.scratch import materialize
+from rosterlink.queries.settings import RUN_TIME
+from rosterlink.sources.scratch import fresh_folder, materialize
 from rosterlink.sources.tables import spread
 
 # The documents that a model never learns from, as (fold, number of folds).
@@ -87,6 +100,16 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _predictions(scores, toxicity.THRESHOLD)
 
 
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, the one that stays of those equal to it apart from white space."""
+    return exact_dedup.find_copies(_texts(spark, sf_dir)).drop("row_key")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, the group that links of 75% shared five-word shingles put it in."""
+    return near_dedup.find_near_copies(_texts(spark, sf_dir)).drop("row_key")
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and a digest of those items."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
@@ -98,3 +121,38 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "size(spans) > 0 AS contaminated",
     )
+
+
+def archive_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, each payload once, and index what is read back by URL and time."""
+    pages = _texts(spark, sf_dir, "pages")
+    archives = warc.write_archives(pages, fresh_folder(spark, "archives"), RUN_TIME)
+    records = warc.read_records(archives, with_payloads=False)
+    return capture_index.capture_histories(records).select(
+        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+        *("url_key", "timestamp", "position", "visit", "changed"),
+    )
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those of the base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+    return secret_scan.scan_secrets(read_corpus_table(spark, sf_dir, "documents")).findings.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page, without its menus, adverts, comments and markup."""
+    extracted = main_text.extract_main_text(_texts(spark, sf_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
