@@ -139,9 +139,6 @@ def capture_histories(records: DataFrame, captures_per_range: int = CAPTURES_PER
 
 
 def write_cdxj(histories: DataFrame, path: str) -> None:
-    """Write `capture_histories` as CDXJ lines; the files, taken by name, are one sorted index."""
-    details = F.struct(
-        "url", F.col("payload_digest").alias("digest"), "length", "offset", F.col("archive").alias("filename")
-    )
-    lines = histories.select(F.concat_ws(" ", "url_key", "timestamp", F.to_json(details)))
-    lines.write.mode("overwrite").text(path)
+    """Write `capture_histories` as CDXJ to a new folder, whose files by name are one index."""
+    details = "to_json(struct(url, payload_digest AS digest, length, offset, archive AS filename))"
+    histories.selectExpr(f"concat_ws(' ', url_key, timestamp, {details})").write.text(path)

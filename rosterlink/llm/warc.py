@@ -135,7 +135,7 @@ def write_archives(
     min_revisit_bytes: int = 0,
     archive_bytes: int = ARCHIVE_BYTES,
 ) -> DataFrame:
-    """Write one record for each row of (page_id, url, html), and return the new manifest.
+    """Write a record for each row of (page_id, url, html) to a new folder; return its manifest.
 
     Of equal payloads of at least `min_revisit_bytes`, that with the highest id is the response and
     the others revisit it. A null id ranks lowest, and rows that tie in id, url and time are all
@@ -163,12 +163,12 @@ def write_archives(
         "page", "nullif(original, page) AS original", "binary(html) AS payload"
     )
     write = partial(_write, folder=qualified(spark, folder), archive_bytes=archive_bytes)
-    records.mapInArrow(write, _MANIFEST).write.mode("overwrite").parquet(f"{folder}/manifest")
+    records.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """(archive, records, bytes) of the last complete write to a folder, with full paths."""
+    """(archive, records, bytes) of the archives written to a folder, with full paths."""
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     return manifest.withColumn("archive", F.concat(F.lit(f"{qualified(spark, folder)}/"), "archive"))
 
