@@ -13,7 +13,7 @@ from rosterlink.llm.near_dedup import drop_near_copies
 from rosterlink.llm.queries import packed_layout, read_corpus_table, standard_toxicity_model
 from rosterlink.llm.toxicity import drop_toxic
 from rosterlink.sources.scratch import fresh_folder
-from rosterlink.sources.tables import spread, write_table
+from rosterlink.sources.tables import spread
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,6 +71,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "corpus-pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
