@@ -2,11 +2,9 @@
 
 Two sorted names reach a threshold only if a few insertions and deletions turn one into the other.
 Each name gets signatures of which any such pair is certain to share one, so an equi-join finds the
-pairs without comparing every name with every other:
-
-* ordinary names: hashes of the name with parts of the alphabet left out (`masked_hashes`);
-* long names, which would need too many of those: pieces of the name, one more than the edits
-  allowed, so that one is intact in the other name.
+pairs without comparing every name with every other. A signature hashes the whole name with parts of
+the alphabet left out (`masked_hashes`), so a common token alone never brings two names together.
+Their number follows from the threshold and the length, and no pair is lost at any length.
 """
 
 from pyspark.sql import DataFrame
@@ -21,77 +19,60 @@ from rosterlink.operators.joins import Side, block_join, lookup_join
 from rosterlink.operators.names import distinct_names, searchable
 from rosterlink.operators.screening import fingerprint, unaligned_share
 from rosterlink.schemas import MATCH_THRESHOLD
+from rosterlink.session import compute_partitions
 from rosterlink.sources.scratch import materialize
 
-# Covering this many edits takes 127 hashes per name.
-MAX_MASKED_EDITS = 6
-# An inexact search stops at 31 hashes, and beyond this length counts on a longer intact piece.
-_INEXACT_EDITS, _INEXACT_LENGTH, _INEXACT_PIECE = 4, 27, 4
-
 SHARES_TOKEN = "arrays_overlap(split(text, ' '), split(other_text, ' '))"
 
 
-def near_texts(
-    texts: DataFrame, others: DataFrame, threshold: float, exact: bool = True
-) -> DataFrame:
-    """(text, other_text, sort_score) for the pairs whose ratio reaches the threshold.
+def _signed(texts: DataFrame, text: str, slack: float) -> Side:
+    """One row per signature. A pair meets on those for the edits that its shorter text allows."""
+    per_part = kernels.MAX_MASKED_EDITS + 1
+    # The texts are few bytes, but each is about to become dozens of rows.
+    shared_out = texts.toDF(text).repartition(compute_partitions(texts.sparkSession), text)
+    sized = shared_out.selectExpr(
+        text,
+        f"length({text}) AS size",
+        f"int(size * {2 * slack / (1 - slack)}D) AS own_edits",
+        f"int(size * {2 * slack / (1 + slack)}D) AS fewest_edits",
+    )
+    cuts = f"sequence(fewest_edits div {per_part} + 1, own_edits div {per_part} + 1)"
+    covered = f"explode(transform({cuts}, parts -> least(own_edits, parts * {per_part} - 1)))"
+    hashes = F.arrow_udf(kernels.masked_hashes, ArrayType(LongType()))(text, "edits")
+    hashed = compute_once(
+        sized.selectExpr(text, "size", f"{covered} AS edits"), hashes=hashes, bits=fingerprint(text)
+    )
+    signatures = hashed.selectExpr(
+        text, f"size AS {text}_size", f"bits[0] AS {text}_letters", "explode(hashes) AS signature"
+    )
+    return Side(signatures, [text])
 
-    Both inputs are single columns of distinct `sorted_text`, cheap to read twice. Unless `exact`,
-    pairs more than four edits apart are found only with some probability.
-    """
+
+def near_candidates(texts: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """The distinct (text, other_text) worth scoring, among them all that reach the threshold."""
     if not 70 <= threshold <= 100:
         raise ValueError("Near names are searched with thresholds from 70 to 100")
     slack = unaligned_share(threshold)
-    edits_per_character = 2 * slack / (1 - slack)
-    if exact:
-        masked_edits = MAX_MASKED_EDITS
-        longest = int((masked_edits + 1) / edits_per_character)
-        piece = int((longest + 1) / ((longest + 1) * edits_per_character + 1))
-    else:
-        masked_edits, longest, piece = _INEXACT_EDITS, _INEXACT_LENGTH, _INEXACT_PIECE
-
-    def signed(side: DataFrame, text: str, masked: str, piece_starts: str) -> Side:
-        # The texts are few bytes, but each is about to become dozens of rows.
-        shared_out = side.toDF(text).repartition(side.sparkSession.sparkContext.defaultParallelism)
-        sized = shared_out.selectExpr(
-            text, f"length({text}) AS size", f"int(size * {edits_per_character}D) AS edits"
-        )
-        hashes = F.arrow_udf(kernels.masked_hashes, ArrayType(LongType()))(
-            text, F.expr(f"if({masked}, least(edits, {masked_edits}), NULL)")
-        )
-        pieces = f"transform({piece_starts}, start -> xxhash64(substr({text}, start, {piece})))"
-        signatures = compute_once(sized, hashes=hashes, bits=fingerprint(text)).selectExpr(
-            text,
-            f"size AS {text}_size",
-            f"bits[0] AS {text}_letters",
-            f"explode(concat(hashes, array_distinct(coalesce({pieces}, array())))) AS signature",
-        )
-        return Side(signatures, [text])
-
-    left = signed(
-        texts,
-        "text",
-        masked=f"size <= {longest}",
-        piece_starts=f"if(size > {longest}, sequence(1, edits * {piece} + 1, {piece}), NULL)",
-    )
-    right = signed(
-        others,
-        "other_text",
-        masked=f"size <= {longest * (1 + edits_per_character)}D",
-        piece_starts=f"if(size + edits > {longest}, sequence(1, size - {piece} + 1), NULL)",
-    )
     edit_limit = f"{slack}D * (text_size + other_text_size)"
     plausible = F.expr(f"""
         abs(text_size - other_text_size) <= {edit_limit}
         AND bit_count(text_letters ^ other_text_letters) <= {edit_limit}""")
-    met = block_join(left, right, ["signature"], plausible)
-    pairs = met.select("text", "other_text").distinct()
+    sides = _signed(texts, "text", slack), _signed(others, "other_text", slack)
+    return block_join(*sides, ["signature"], plausible).select("text", "other_text").distinct()
+
+
+def near_texts(texts: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """(text, other_text, sort_score) for all pairs whose ratio reaches the threshold.
+
+    Both inputs are single columns of distinct `sorted_text`, cheap to read twice.
+    """
+    pairs = near_candidates(texts, others, threshold)
     scored = compute_once(pairs, sort_score=ratio("text", "other_text"))
     return scored.where(F.col("sort_score") >= threshold)
 
 
 def similar_entries(
-    roster: DataFrame, catalog: DataFrame, threshold: float = MATCH_THRESHOLD, exact: bool = True
+    roster: DataFrame, catalog: DataFrame, threshold: float = MATCH_THRESHOLD
 ) -> DataFrame:
     """(match_key, candidate_id, sort_score, shares_token) for nearly equal names and entries.
 
@@ -105,7 +86,7 @@ def similar_entries(
         )
     )
     near = near_texts(
-        keys.select("text").distinct(), entries.select("other_text").distinct(), threshold, exact
+        keys.select("text").distinct(), entries.select("other_text").distinct(), threshold
     )
     found = lookup_join(entries, keys.join(near, "text"), ["other_text"], ["candidate_id"], "inner")
     return found.selectExpr(
