@@ -5,7 +5,7 @@ raw-text elements, omitted end tags, stray table parts and pages cut off in the
 """
 
 import re
-from collections.abc import Container
+from collections.abc import Collection
 from html import unescape
 from html.entities import html5
 from xml.etree.ElementTree import Element
@@ -85,19 +85,27 @@ class _Tree:
     def __init__(self):
         self.root = Element("#document")
         self.open = [self.root]
-
-    def depth_of(self, tags: Container[str], scope: Container[str]) -> int:
-        """The place in the stack of the innermost open element with one of the tags, or 0."""
-        depth = len(self.open)
-        for element in reversed(self.open):
-            depth -= 1
-            if element.tag in tags:
-                return depth
-            if element.tag in scope:
-                break
-        return 0
-
-    def close(self, tag: str, scope: Container[str]) -> None:
+        self.depths: dict[str, list[int]] = {}
+
+    def innermost(self, tag: str) -> int:
+        """The place in the stack of the last open element with this tag, or 0."""
+        depths = self.depths.get(tag)
+        while depths and (depths[-1] >= len(self.open) or self.open[depths[-1]].tag != tag):
+            depths.pop()
+        return depths[-1] if depths else 0
+
+    def push(self, element: Element) -> None:
+        self.depths.setdefault(element.tag, []).append(len(self.open))
+        self.open.append(element)
+
+    def depth_of(self, tags: Collection[str], scope: Collection[str]) -> int:
+        """The `innermost` of any of the tags, or 0 if an element of the scope is open inside it."""
+        depth = max(map(self.innermost, tags))
+        if not depth or depth == len(self.open) - 1:
+            return depth
+        return depth if all(self.innermost(tag) <= depth for tag in scope) else 0
+
+    def close(self, tag: str, scope: Collection[str]) -> None:
         if depth := self.depth_of((tag,), scope):
             del self.open[depth:]
 
@@ -129,7 +137,7 @@ class _Tree:
         if tag != "template":
             self.add(element)
         if tag not in _VOID:
-            self.open.append(element)
+            self.push(element)
 
     def make_room(self, tag: str) -> bool:
         """Close or supply elements so that the tag can start; false if it is to be ignored."""
@@ -151,7 +159,10 @@ class _Tree:
     def end_formatting(self, tag: str) -> None:
         """Close a formatting element; the blocks that were opened inside it stay open."""
         if depth := self.depth_of((tag,), _CELL_SCOPE):
-            self.open[depth:] = [inner for inner in self.open[depth:] if inner.tag in _BLOCKS]
+            blocks = [inner for inner in self.open[depth:] if inner.tag in _BLOCKS]
+            del self.open[depth:]
+            for block in blocks:
+                self.push(block)
 
     def end(self, tag: str) -> None:
         if self.open[-1].tag == tag:

@@ -1,6 +1,9 @@
 """Reading pages as a browser would. The broken markup here is made up for the tests."""
 
+import time
+
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -89,3 +92,10 @@ def test_an_absurdly_long_character_number_does_not_break_the_parser():
     number = f"&#{'9' * 5000};"
     link = next(markup.parse(f'<a title="{number}">{number}').iter("a"))
     assert markup.text_of(link) == markup.attribute(link, "title") == "\N{REPLACEMENT CHARACTER}"
+
+
+@pytest.mark.parametrize("start, unit", [("", "<div>"), ("<p><table><td>", "<div></x><li>")])
+def test_unclosed_elements_do_not_slow_the_parser_down(start, unit):
+    started = time.thread_time()
+    markup.parse(start + unit * 16_000)
+    assert time.thread_time() - started < 1
