@@ -5,8 +5,9 @@ claims instead: a claim is a name's match with a catalogue key. The names that c
 form a queue, and all of them prefer its entries in the same order, so a queue of n names needs only
 the key's n best entries.
 
-Files with few claims are settled side by side, each in one go. Larger files first shrink in
-distributed passes that accept every claim which is both first in its queue and its name's best.
+Files with few claims are settled side by side, each in one go. A larger file is split into contests:
+sets of claims that share no name or key with any other. Contests that are still too large shrink in
+distributed passes, each of which accepts the whole undisputed head of every queue.
 """
 
 import heapq
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlink.operators.catalog import catalog_entries
-from rosterlink.operators.frames import aggregate, keep_greatest, largest_group
+from rosterlink.operators.components import connected_components
+from rosterlink.operators.frames import aggregate, largest_group
 from rosterlink.operators.joins import lookup_join
 from rosterlink.operators.matching import PREFERENCE, matches, searched_names
 from rosterlink.operators.running import with_position
@@ -42,7 +44,7 @@ _ACCEPTED = pa.schema(
 )
 
 
-def _settle_file(source_file: str, claims: Iterable[dict]) -> Iterator[dict]:
+def _settle_contest(source_file: str, claims: Iterable[dict]) -> Iterator[dict]:
     waiting, stock = defaultdict(deque), defaultdict(deque)
     for claim in claims:
         waiting[claim["candidate_key"]].append((-claim["score"], claim["nom"]))
@@ -65,38 +67,56 @@ def _settle_file(source_file: str, claims: Iterable[dict]) -> Iterator[dict]:
             heapq.heappush(offers, next_offer(key))
 
 
-def _settle_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _settle_contests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     claims = (claim for batch in batches for claim in batch.to_pylist())
-    files = groupby(claims, itemgetter("source_file"))
-    accepted = (pair for source_file, own in files for pair in _settle_file(source_file, own))
+    contests = groupby(claims, itemgetter("source_file", "contest"))
+    accepted = (pair for (file, _), own in contests for pair in _settle_contest(file, own))
     while chunk := list(islice(accepted, 10_000)):
         yield pa.RecordBatch.from_pylist(chunk, _ACCEPTED)
 
 
 def _settle(claims: DataFrame, entries: DataFrame) -> DataFrame:
-    """Settle files of a checked size. The n-th claim of a queue brings the n-th free entry."""
+    """Settle contests of a checked size. The n-th claim of a queue brings the n-th free entry."""
     queue = "PARTITION BY source_file, candidate_key ORDER BY score DESC, nom"
     queued = claims.selectExpr("*", f"taken + row_number() OVER ({queue}) - 1 AS rank")
     supplied = lookup_join(queued, entries, ["candidate_key", "rank"], ["source_file"])
-    ordered = supplied.repartition("source_file").sortWithinPartitions("source_file", "rank")
-    return ordered.mapInArrow(_settle_files, from_arrow_schema(_ACCEPTED))
+    ordered = supplied.repartition("contest").sortWithinPartitions("contest", "source_file", "rank")
+    return ordered.mapInArrow(_settle_contests, from_arrow_schema(_ACCEPTED))
+
+
+def _in_contests(claims: DataFrame) -> DataFrame:
+    """Number the connected components of claims. A hash collision merely joins two of them."""
+    name, queue = (f"xxhash64('{of[1]}', {', '.join(of)})" for of in (_NAME, _QUEUE))
+    contests = connected_components(claims.selectExpr(name, queue)).toDF("node", "contest")
+    nodes = claims.selectExpr("* EXCEPT (contest)", f"{name} AS node")
+    return materialize(lookup_join(nodes, contests, ["node"], ["candidate_key"]).drop("node"))
 
 
 def _accept_undisputed(claims: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One distributed pass: the accepted pairs, and the claims that are still open."""
-    best_free = entries.withColumnRenamed("rank", "taken")
-    offers = materialize(lookup_join(claims, best_free, ["candidate_key", "taken"], _NAME, "inner"))
-    first_in_queue = aggregate(offers, _QUEUE, nom="min(struct(-score, nom)).nom")
-    favourites = keep_greatest(offers, _NAME, PREFERENCE)
-    accepted = materialize(favourites.join(first_in_queue, [*_QUEUE, "nom"]))
+    """One distributed pass: the accepted pairs, and the claims that are still open.
 
+    If all before it accept, the n-th claim of a queue is offered the n-th free entry. It is sure to
+    accept when that beats the best that any other queue could still offer its name.
+    """
+    best_free = entries.withColumnRenamed("rank", "taken")
+    hopes = lookup_join(claims, best_free, ["candidate_key", "taken"], _NAME, "inner")
+    hopes = hopes.selectExpr(*claims.columns, f"struct({PREFERENCE}) AS hope", "-score AS gap")
+    queued = materialize(with_position(hopes, _QUEUE, ["gap", "nom"], "place"))
+    choice = "row_number() OVER (PARTITION BY source_file, nom ORDER BY hope DESC) AS choice"
+    second_best = queued.selectExpr(*_NAME, "hope AS rival", choice).where("choice = 2")
+
+    offers = lookup_join(queued, second_best, _NAME, ["candidate_key"])
+    offers = offers.selectExpr("*", "taken + place AS rank")
+    offers = materialize(lookup_join(offers, entries, ["candidate_key", "rank"], ["source_file"]))
+    is_sure = f"candidate_id IS NOT NULL AND (rival IS NULL OR struct({PREFERENCE}) > rival)"
+    heads = aggregate(offers, _QUEUE, head=f"coalesce(min(if({is_sure}, NULL, place)), count(*))")
+    judged = lookup_join(offers, heads, _QUEUE, ["nom"])
+
+    accepted = materialize(judged.where("place < head").select(*_ACCEPTED.names))
     served = accepted.selectExpr(*_NAME, "true AS served")
-    unserved = lookup_join(offers, served, _NAME, ["candidate_key"]).where("served IS NULL")
-    advanced = accepted.selectExpr(*_QUEUE, "1 AS just_taken")
-    still_open = lookup_join(unserved, advanced, _QUEUE, ["nom"]).selectExpr(
-        *_QUEUE, "nom", "score", "taken + coalesce(just_taken, 0) AS taken"
-    )
-    return accepted.select(*_ACCEPTED.names), materialize(still_open)
+    unserved = lookup_join(judged, served, _NAME, ["candidate_key"]).where("served IS NULL")
+    still_open = unserved.selectExpr(*_QUEUE, "nom", "score", "contest", "taken + head AS taken")
+    return accepted, materialize(still_open)
 
 
 def assign_one_to_one(
@@ -117,9 +137,13 @@ def assign_one_to_one(
     found = found.selectExpr("nom", "candidate_key", "score", "0L AS taken")
 
     names = materialize(roster.select(*_NAME).where("nom IS NOT NULL").distinct())
-    claims = materialize(lookup_join(names, found, ["nom"], ["source_file"], "inner"))
+    claims = lookup_join(names, found, ["nom"], ["source_file"], "inner")
+    claims = materialize(claims.selectExpr("*", "xxhash64(source_file) AS contest"))
+    is_large = largest_group(claims, "contest") > max_claims_per_task
+    if is_large:
+        claims = _in_contests(claims)
     accepted = []
-    while largest_group(claims, "source_file") > max_claims_per_task:
+    while is_large and largest_group(claims, "contest") > max_claims_per_task:
         undisputed, claims = _accept_undisputed(claims, entries)
         accepted.append(undisputed)
     accepted.append(_settle(claims, entries))
