@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rosterlink.functions.text import ColumnOrName, or_empty
+from rosterlink.functions.variants import MAX_FULLY_EXPANDED
 
 # Spark encodes as HTML forms do; these replacements turn that into RFC 3986 percent-encoding.
 _FORM_TO_PERCENT = {"+": "%20", "*": "%2A", "%2F": "/", "%7E": "~"}
@@ -39,10 +40,15 @@ def _without_dot_segments(path: Column) -> Column:
 
 @dataclass(frozen=True)
 class Site:
-    """Where pages were captured: `root` is scheme and host, `search_path` precedes the query."""
+    """Where pages were captured: `root` is scheme and host, `search_path` precedes the query.
+
+    Names of up to `max_expanded_tokens` tokens are searched there in every ordering of every subset,
+    and longer ones by their single tokens and pairs.
+    """
 
     root: str
     search_path: str
+    max_expanded_tokens: int = MAX_FULLY_EXPANDED
 
     def search_url(self, text: ColumnOrName) -> Column:
         """The address of the search page for this text."""

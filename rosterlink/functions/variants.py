@@ -20,11 +20,9 @@ def _orderings(count: int) -> str:
     return " ".join("".join(order) for subset in subsets for order in permutations(subset))
 
 
-_ORDERINGS = json.dumps([_orderings(count) for count in range(MAX_FULLY_EXPANDED + 1)])
-
-
-def _all_orderings(words: Column) -> Column:
-    listed = F.get(F.from_json(F.lit(_ORDERINGS), "array<string>"), F.size(words))
+def _all_orderings(words: Column, max_tokens: int) -> Column:
+    by_count = json.dumps([_orderings(count) for count in range(max_tokens + 1)])
+    listed = F.get(F.from_json(F.lit(by_count), "array<string>"), F.size(words))
     return F.transform(
         F.regexp_extract_all(listed, F.lit(r"\d+"), 0),
         lambda order: F.array_join(
@@ -44,20 +42,24 @@ def _singles_and_pairs(words: Column) -> Column:
     return F.concat(words, F.flatten(F.transform(words, with_later_words)))
 
 
-def is_reduced(words: ColumnOrName) -> Column:
+def is_reduced(words: ColumnOrName, max_tokens: int = MAX_FULLY_EXPANDED) -> Column:
     """Whether a name with these tokens is too long to be expanded in full."""
-    return F.size(words) > MAX_FULLY_EXPANDED
+    return F.size(words) > max_tokens
 
 
-def search_variants(name: ColumnOrName, words: ColumnOrName) -> Column:
+def search_variants(
+    name: ColumnOrName, words: ColumnOrName, max_tokens: int = MAX_FULLY_EXPANDED
+) -> Column:
     """The distinct texts to search for, in order, given a name and a column with its tokens.
 
     First comes the name, then each ordering of each subset of its tokens, smallest subsets first,
     then the match keys of all these: "É b" gives "É b", "É", "b", "b É", "e b", "e" and "b e".
+    Beyond `max_tokens` tokens, only subsets of one or two count.
     """
+    if not 2 <= max_tokens <= 8:
+        raise ValueError("From 2 to 8 tokens can be expanded in full; 9 have a million orderings")
     words = as_column(words)
-    orderings = F.when(is_reduced(words), _singles_and_pairs(words)).otherwise(
-        _all_orderings(words)
-    )
+    reduced = F.when(is_reduced(words, max_tokens), _singles_and_pairs(words))
+    orderings = reduced.otherwise(_all_orderings(words, max_tokens))
     typed = F.concat(F.array(name), orderings)
     return F.array_distinct(F.concat(typed, F.transform(typed, match_key)))

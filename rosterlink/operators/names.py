@@ -11,9 +11,10 @@ from rosterlink.functions.names import (
     surname_first,
 )
 from rosterlink.functions.text import has_token, tokens
-from rosterlink.functions.variants import is_reduced, search_variants
+from rosterlink.functions.variants import MAX_FULLY_EXPANDED, is_reduced, search_variants
 from rosterlink.operators.frames import aggregate, compute_once, quoted, require_columns
 from rosterlink.schemas import ORIGIN
+from rosterlink.sources.sheet_decoding import TEXT
 
 
 def with_match_key(rows: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def insert_surname_first(
 
 
 def insert_surname_first_in_sheets(sheets: DataFrame) -> DataFrame:
-    """`insert_surname_first` for rows that bring their own `headers`, `cells` and `is_text`.
+    """`insert_surname_first` for rows that bring their own `headers`, `cells` and `cell_types`.
 
     A NOM cell that holds a number, date or boolean is copied as it is.
     """
@@ -70,7 +71,7 @@ def insert_surname_first_in_sheets(sheets: DataFrame) -> DataFrame:
         "filter(sequence(0, size(headers) - 1), i -> headers[i] <> 'NOM_INVERSE') AS kept",
     )
     name = F.expr("cells[name_at]")
-    reordered = F.when(F.expr("is_text[name_at]"), surname_first(name)).otherwise(name)
+    reordered = F.when(F.expr("cell_types[name_at]") == TEXT, surname_first(name)).otherwise(name)
 
     def inserted(array: str, value: str) -> str:
         place = "int(array_position(kept, name_at)) + 1"
@@ -80,14 +81,17 @@ def insert_surname_first_in_sheets(sheets: DataFrame) -> DataFrame:
         *ORIGIN,
         inserted("headers", "'NOM_INVERSE'") + " AS headers",
         f"if(cells IS NULL, NULL, {inserted('cells', 'reordered')}) AS cells",
+        inserted("cell_types", "cell_types[name_at]") + " AS cell_types",
     )
 
 
-def expand_variants(names: DataFrame, column: str = "nom") -> DataFrame:
+def expand_variants(
+    names: DataFrame, column: str = "nom", max_tokens: int = MAX_FULLY_EXPANDED
+) -> DataFrame:
     """One row per search variant of a column, adding variant_pos, variant_text and reduced."""
-    split = compute_once(names, _words=tokens(column))
-    return split.select(
+    variants = search_variants(column, "_words", max_tokens)
+    return compute_once(names, _words=tokens(column)).select(
         *names.columns,
-        F.posexplode(search_variants(column, "_words")).alias("variant_pos", "variant_text"),
-        is_reduced("_words").alias("reduced"),
+        F.posexplode(variants).alias("variant_pos", "variant_text"),
+        is_reduced("_words", max_tokens).alias("reduced"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.operators.consolidation import add_to_history, as_filed, consolidate, not_yet_in
 from rosterlink.operators.frames import aggregate, union_tables
-from rosterlink.plans.delivery import JobResult, deliver, finish, quarantine
+from rosterlink.plans.delivery import Figures, JobResult, deliver, finish, quarantine
 from rosterlink.plans.enrichment import Run, enrich_from_catalog
 from rosterlink.schemas import (
     CONSOLIDATED_COLUMNS,
@@ -21,28 +21,40 @@ from rosterlink.sources.versioned import VersionedTable
 from rosterlink.sources.workbooks import as_file_table, is_workbook, read_workbooks
 
 
-def _publish(ordered: DataFrame, output: str, file_format: str, **figures: int) -> JobResult:
+def _publish(
+    ordered: DataFrame, output: str, file_format: str, workbook_name: str | None, figures: Figures
+) -> JobResult:
     rows, counts = materialize_counting(ordered, final_rows="true")
-    deliver(rows, CONSOLIDATED_HEADERS, f"{output}/consolidated", file_format, MAX_COLUMN_WIDTH)
-    return finish("consolidation", output, rows, figures | counts)
+    how = file_format, MAX_COLUMN_WIDTH, workbook_name
+    written = deliver(rows, CONSOLIDATED_HEADERS, f"{output}/consolidated", *how)
+    return finish("consolidation", output, rows, figures | counts | written)
 
 
 def consolidate_tables(
-    tables: Sequence[DataFrame], output: str, file_format: str = "parquet", lenient: bool = False
+    tables: Sequence[DataFrame],
+    output: str,
+    file_format: str = "parquet",
+    lenient: bool = False,
+    workbook_name: str | None = None,
 ) -> JobResult:
     """Consolidate decoded reports, aligned by column name, in the order of their first copies."""
     filed = (as_filed(one) if ("valeur", "double") in one.dtypes else one for one in tables)
     reports = union_tables(filed, [*CONSOLIDATED_COLUMNS, *ORIGIN])
-    return _publish(consolidate(reports, lenient).orderBy(*ORIGIN), output, file_format)
+    ordered = consolidate(reports, lenient).orderBy(*ORIGIN)
+    return _publish(ordered, output, file_format, workbook_name, {})
 
 
 def consolidate_workbooks(
-    files: DataFrame | str, output: str, file_format: str = "parquet", lenient: bool = False
+    files: DataFrame | str,
+    output: str,
+    file_format: str = "parquet",
+    lenient: bool = False,
+    workbook_name: str | None = None,
 ) -> JobResult:
     """Consolidate a folder or file table of report workbooks, quarantining unusable files."""
     workbooks, file_counts = quarantine(read_workbooks(files, CONSOLIDATED_HEADERS), output)
     ordered = consolidate(workbooks.rows(), lenient).drop("copies").orderBy(*ORIGIN)
-    return _publish(ordered, output, file_format, **file_counts)
+    return _publish(ordered, output, file_format, workbook_name, file_counts)
 
 
 def summarize_merge(files: DataFrame | str) -> DataFrame:
@@ -93,4 +105,4 @@ def refresh_history(
     """Enrich today's rosters, then consolidate their report with the earlier ones."""
     enriched = enrich_from_catalog(roster, catalog, run)
     ordered = add_to_history(history, enriched.rows).orderBy("is_new", *ORIGIN)
-    return _publish(ordered, run.output, run.file_format, **enriched.figures)
+    return _publish(ordered, run.output, run.file_format, None, enriched.figures)

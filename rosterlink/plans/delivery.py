@@ -3,12 +3,12 @@
 import json
 import logging
 import posixpath
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, TimestampType
 
 from rosterlink.operators.frames import (
     aggregate,
@@ -18,17 +18,25 @@ from rosterlink.operators.frames import (
     quoted,
     require_columns,
 )
+from rosterlink.operators.joins import lookup_join
 from rosterlink.operators.report import IS_FLAGGED
 from rosterlink.operators.running import with_position
 from rosterlink.schemas import LOCATED_HEADERS, ORIGIN, REPORT_HEADERS
 from rosterlink.sources.filesystem import write_text
+from rosterlink.sources.scratch import materialize
+from rosterlink.sources.sheet_decoding import BOOLEAN, DATE, NUMBER, TEXT
 from rosterlink.sources.tables import read_csv, text_schema, write_table
-from rosterlink.sources.workbook_sink import MAX_DATA_ROWS, write_workbooks
+from rosterlink.sources.workbook_sink import (
+    MAX_DATA_ROWS,
+    is_usable_name,
+    unique_name,
+    write_workbooks,
+)
 from rosterlink.sources.workbooks import Workbooks
 
 FILE_FORMATS = ("parquet", "csv", "xlsx")
 
-Figures = dict[str, float | None]
+Figures = dict[str, float | list[str] | None]
 
 logger = logging.getLogger("rosterlink")
 
@@ -56,30 +64,32 @@ def quarantine(workbooks: Workbooks, output: str) -> tuple[Workbooks, dict[str,
     return decoded, counts
 
 
-def _number_columns(rows: DataFrame, columns: Iterable[str]) -> list[int]:
-    kinds = (rows.schema[column].dataType for column in columns)
-    return [place for place, kind in enumerate(kinds) if isinstance(kind, NumericType)]
+def _cell_type(kind: DataType) -> int:
+    types = {NumericType: NUMBER, DateType: DATE, TimestampType: DATE, BooleanType: BOOLEAN}
+    return next((cell for family, cell in types.items() if isinstance(kind, family)), TEXT)
 
 
-def _as_sheets(
-    rows: DataFrame,
-    columns: Collection[str],
-    workbook: Column,
-    position: Column,
-    rows_per_sheet: int = MAX_DATA_ROWS,
-) -> DataFrame:
-    """Lay rows out for `write_workbooks`. What a sheet cannot hold goes into further volumes."""
+def _as_cells(rows: DataFrame, columns: Collection[str], **place: Column) -> DataFrame:
+    """Lay rows out for `write_workbooks`, at the given workbook, file_name and position."""
     cells = [F.col(quoted(column)).cast("string") for column in columns]
-    sheets = rows.select(
-        workbook.alias("workbook"),
-        position.alias("position"),
+    types = [_cell_type(rows.schema[column].dataType) for column in columns]
+    return rows.select(
+        *(column.alias(name) for name, column in place.items()),
         F.array(*cells).alias("cells"),
+        F.lit(types).alias("cell_types"),
         F.expr(IS_FLAGGED if "controle" in columns else "false").alias("highlighted"),
     )
+
+
+def _in_volumes(sheets: DataFrame, width: int, rows_per_sheet: int) -> DataFrame:
+    """Put what a sheet cannot hold into further volumes, which share their columns' widths."""
     if largest_group(sheets, "workbook") <= rows_per_sheet:
         return sheets.selectExpr("*", "0L AS volume")
+    lengths = ", ".join(f"coalesce(max(length(cells[{at}])), 0)" for at in range(width))
+    longest = aggregate(sheets, ["workbook"], longest=f"array({lengths})")
     numbered = with_position(sheets, ["workbook"], ["position"], "place")
-    return numbered.selectExpr(*sheets.columns, f"place div {rows_per_sheet} AS volume")
+    volumes = numbered.selectExpr(*sheets.columns, f"place div {rows_per_sheet} AS volume")
+    return lookup_join(volumes, longest, ["workbook"], ["position"])
 
 
 def deliver(
@@ -88,24 +98,35 @@ def deliver(
     path: str,
     file_format: str = "parquet",
     max_width: int | None = None,
-) -> None:
+    workbook_name: str | None = None,
+    rows_per_sheet: int = MAX_DATA_ROWS,
+) -> Figures:
     """Write these columns under their headers, keeping the order that the rows are in.
 
-    Workbooks get sized columns, up to `max_width`, and their flagged rows are highlighted.
+    A workbook is named after the folder at `path` unless it has a `workbook_name`. It gets sized
+    columns, up to `max_width`, and highlighted review rows, and the figures list all its volumes.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"The format must be one of {', '.join(FILE_FORMATS)}: {file_format!r}")
-    if file_format == "xlsx":
-        name = F.lit(posixpath.basename(path))
-        sheets = _as_sheets(rows, headers, name, F.monotonically_increasing_id())
-        # An empty table must still take the place of the workbook from the run before.
-        anchor = rows.sparkSession.range(1).select(name.alias("workbook"), F.expr("0L AS volume"))
-        sheets = sheets.unionByName(anchor, allowMissingColumns=True)
-        numbers = _number_columns(rows, headers)
-        write_workbooks(sheets, path, list(headers.values()), numbers, max_width)
-    else:
+    if file_format != "xlsx":
         titled = (f"{quoted(column)} AS {quoted(header)}" for column, header in headers.items())
         write_table(rows.selectExpr(*titled), path, file_format)
+        return {}
+
+    table = posixpath.basename(path)
+    name = F.lit(workbook_name or f"{table}.xlsx")
+    named = {"workbook": name, "file_name": name}
+    heading = rows.sparkSession.sql("SELECT 0L AS volume").withColumns(named)
+    if workbook_name and heading.where(is_usable_name(name)).isEmpty():
+        raise ValueError(f"No workbook can be named {workbook_name!r} inside {path}")
+    sheets = materialize(_as_cells(rows, headers, **named, position=F.monotonically_increasing_id()))
+    if sheets.isEmpty():
+        sheets = sheets.unionByName(heading, allowMissingColumns=True)
+    else:
+        sheets = _in_volumes(sheets, len(headers), rows_per_sheet)
+    volumes = write_workbooks(sheets, path, list(headers.values()), max_width)
+    paths = sorted(volumes.select("volume", "output_path").collect())
+    return {f"{table}_workbooks": [path for _, path in paths]}
 
 
 def _report_columns(reports: DataFrame) -> DataFrame:
@@ -126,11 +147,13 @@ def export_workbooks(
 ) -> DataFrame:
     """Write one workbook per source file to `<output>/workbooks`, listed in `<output>/manifest`.
 
-    A report with more rows than a sheet can hold goes on in numbered files next to output_path.
-    Workbooks of an earlier run that have no successor are left alone and drop out of the manifest.
+    A report with more rows than a sheet can hold goes on in numbered volumes. The manifest has a row
+    for each; the result has one per report, with the totals and the path of the first volume.
     """
-    rows = _report_columns(reports)
-    sheets = _as_sheets(rows, REPORT_HEADERS, *map(F.col, ORIGIN), rows_per_sheet)
+    source, position = map(F.col, ORIGIN)
+    place = {"workbook": source, "file_name": unique_name(source), "position": position}
+    sheets = _as_cells(_report_columns(reports), REPORT_HEADERS, **place)
+    sheets = _in_volumes(sheets, len(REPORT_HEADERS), rows_per_sheet)
     volumes = write_workbooks(sheets, f"{output}/workbooks", list(REPORT_HEADERS.values()))
     write_table(volumes, f"{output}/manifest")
     return aggregate(

@@ -1,17 +1,19 @@
-"""Rewriting names as "FAMILY Given". Results go to `<output>/reordered`."""
+"""Rewriting names as "FAMILY Given". Results go to `<output>/reordered` unless told otherwise."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.functions.names import surname_first
-from rosterlink.operators.frames import in_input_order
+from rosterlink.operators.frames import aggregate, in_input_order
+from rosterlink.operators.joins import lookup_join
 from rosterlink.operators.names import insert_surname_first, insert_surname_first_in_sheets
 from rosterlink.plans.delivery import JobResult, deliver, finish, quarantine
 from rosterlink.schemas import ORIGIN, ROSTER_HEADERS
 from rosterlink.sources.scratch import materialize, materialize_counting
-from rosterlink.sources.tables import write_table
-from rosterlink.sources.workbook_sink import write_workbooks
-from rosterlink.sources.workbooks import read_whole_sheets, read_workbooks
+from rosterlink.sources.sheet_decoding import CELL_TYPES, TEXT
+from rosterlink.sources.tables import in_stored_order, write_table
+from rosterlink.sources.workbook_sink import is_usable_name, unique_name, write_workbooks
+from rosterlink.sources.workbooks import HEADER_ROW, Workbooks, read_whole_sheets, read_workbooks
 
 
 def reorder_names_only(
@@ -23,10 +25,10 @@ def reorder_names_only(
     """
     workbooks, file_counts = quarantine(read_workbooks(files, ROSTER_HEADERS), output)
     reordered = F.when(F.col("is_name"), surname_first("nom")).otherwise(F.col("nom"))
-    rows = in_input_order(workbooks.rows("is_text[0] AS is_name"))
+    rows = in_input_order(workbooks.rows(f"cell_types[0] = {TEXT} AS is_name"))
     names, counts = materialize_counting(rows.select(*ORIGIN, reordered.alias("nom")), rows="true")
-    deliver(names, ROSTER_HEADERS, f"{output}/reordered", file_format)
-    return finish("reordering", output, names, file_counts | counts)
+    written = deliver(names, ROSTER_HEADERS, f"{output}/reordered", file_format)
+    return finish("reordering", output, names, file_counts | counts | written)
 
 
 def append_to_table(
@@ -36,33 +38,94 @@ def append_to_table(
     new_column: str = "nom_inverse",
     file_format: str = "parquet",
 ) -> JobResult:
-    """Write any table with the reordered name inserted after its name column."""
-    if set(ORIGIN) <= set(table.columns):
-        table = in_input_order(table)
+    """Write any table with the reordered name inserted after its name column.
+
+    Rows stay in the order of their origin, or without one in that of the files they are read from.
+    """
+    table = in_input_order(table) if set(ORIGIN) <= set(table.columns) else in_stored_order(table)
     extended = insert_surname_first(table, name_column, new_column)
     extended, counts = materialize_counting(extended, rows="true")
     headers = {column: column for column in extended.columns}
-    deliver(extended, headers, f"{output}/reordered", file_format)
-    return finish("reordering", output, extended, counts)
+    written = deliver(extended, headers, f"{output}/reordered", file_format)
+    return finish("reordering", output, extended, counts | written)
 
 
-def append_to_workbooks(files: DataFrame | str, output: str) -> JobResult:
-    """Write a copy of each roster workbook with NOM_INVERSE after NOM and its own other columns.
+def _copy_names(workbooks: Workbooks, name: Column) -> DataFrame:
+    """(source_file, file_name) for each readable workbook; the name is null if no file can have it.
 
-    The copies are listed in `<output>/manifest`. The result has one row per cell below the headers.
+    That is so if it leaves the folder, if an earlier file has it, or if it lies below another copy.
     """
-    workbooks, file_counts = quarantine(read_whole_sheets(files, ["NOM"]), output)
-    sheets = materialize(insert_surname_first_in_sheets(workbooks.sheets()))
+    sources = workbooks.records.where(f"row_index = {HEADER_ROW} AND error_text IS NULL")
+    wished = sources.select("source_file", name.alias("file_name")).where(is_usable_name(name))
+    granted = materialize(aggregate(wished, ["file_name"], source_file="min(source_file)"))
+    folders = "transform(split(file_name, '/'), (_, n) -> substring_index(file_name, '/', n))"
+    above = granted.selectExpr("source_file", f"explode({folders}) AS file_name")
+    nested = lookup_join(above, granted.select("file_name"), ["file_name"], ["source_file"], "inner")
+    usable = granted.join(nested, "source_file", "left_anti")
+    return sources.select("source_file").join(usable, "source_file", "left")
+
+
+def _write_copies(sheets: DataFrame, names: DataFrame, output: str, folder: str) -> None:
     # Each sheet was read from one workbook, so it also fits into one.
-    placed = sheets.selectExpr(
+    placed = lookup_join(sheets, names, ["source_file"], ["row_index"], "inner").selectExpr(
         "source_file AS workbook",
+        "file_name",
         "0L AS volume",
         "row_index AS position",
         "false AS highlighted",
         "headers",
         "cells",
+        "cell_types",
+    )
+    write_table(write_workbooks(placed, f"{output}/{folder}"), f"{output}/manifest")
+
+
+def append_to_workbooks(files: DataFrame | str, output: str) -> JobResult:
+    """Write a copy of each roster workbook with NOM_INVERSE after NOM and its own other columns.
+
+    A copy keeps its source's path and cell types; where no file can have that path, it gets a
+    generated name. `<output>/manifest` lists them. The result has a row per cell below the headers.
+    """
+    workbooks, file_counts = quarantine(read_whole_sheets(files, ["NOM"]), output)
+    sheets, source = insert_surname_first_in_sheets(workbooks.sheets()), F.col("source_file")
+    names = _copy_names(workbooks, source)
+    names = names.withColumn("file_name", F.coalesce("file_name", unique_name(source)))
+    _write_copies(sheets, names, output, "reordered")
+    cells = sheets.selectExpr(*ORIGIN, "posexplode(arrays_zip(headers, cells)) AS (at, cell)")
+    columns = "at AS column_pos", "cell.headers AS header", "cell.cells AS cell_text"
+    return finish("reordering", output, cells.selectExpr(*ORIGIN, *columns), file_counts)
+
+
+def deliver_copies(
+    files: DataFrame | str, output: str, folder: str = "reordered", name: Column | None = None
+) -> JobResult:
+    """`append_to_workbooks` under exactly the caller's names, and the copies as they read back.
+
+    `name` is an expression over source_file that gives a copy's path in `<output>/<folder>`; by
+    default it is the source's own. A file whose copy cannot have its name is quarantined. The
+    result has a row for each filled cell of the written files, headers included, with its type.
+    """
+    workbooks, figures = read_whole_sheets(files, ["NOM"]).materialized()
+    names = _copy_names(workbooks, F.col("source_file") if name is None else name)
+    names, unnamed = materialize_counting(names, files_unnamed="file_name IS NULL")
+    refused = names.where("file_name IS NULL").selectExpr(
+        "source_file", "'unusable_path'", "NULL", "'No copy can have the name chosen for this file'"
+    )
+    write_table(workbooks.quarantine().union(refused), f"{output}/quarantine")
+    names = names.where("file_name IS NOT NULL")
+    _write_copies(insert_surname_first_in_sheets(workbooks.sheets()), names, output, folder)
+
+    copies = read_whole_sheets(f"{output}/{folder}", ["NOM"]).materialized()[0].sheets()
+    copies = copies.withColumnRenamed("source_file", "file_name")
+    cells = lookup_join(copies, names, ["file_name"], ["row_index"]).selectExpr(
+        "*", "posexplode(coalesce(cells, headers)) AS (column_pos, cell_text)"
+    )
+    cells = cells.where("cell_text IS NOT NULL").select(
+        "source_file",
+        F.concat(F.lit(f"{folder}/"), "file_name").alias("output_file"),
+        (F.col("row_index") + 2).alias("sheet_row"),
+        "column_pos",
+        F.lit(list(CELL_TYPES))[F.expr("int(cell_types[column_pos])")].alias("cell_type"),
+        "cell_text",
     )
-    write_table(write_workbooks(placed, f"{output}/reordered"), f"{output}/manifest")
-    cells = sheets.selectExpr(*ORIGIN, "headers", "posexplode(cells) AS (column_pos, cell_text)")
-    cells = cells.selectExpr(*ORIGIN, "column_pos", "headers[column_pos] AS header", "cell_text")
-    return finish("reordering", output, cells, file_counts)
+    return finish("reordering", output, cells, figures | unnamed)

@@ -7,6 +7,7 @@ be counted and quarantined here, so executors list the folder themselves, one de
 import posixpath
 from collections.abc import Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,6 +19,8 @@ from rosterlink.schemas import FILES
 from rosterlink.sources.filesystem import exists, in_task, is_file, qualified
 from rosterlink.sources.scratch import materialize
 
+FOLDER_FILES = f"{FILES}, size_bytes bigint, open_error string"
+
 _ENTRIES = pa.schema(
     {
         "file_path": pa.string(),
@@ -26,7 +29,9 @@ _ENTRIES = pa.schema(
         "is_folder": pa.bool_(),
     }
 )
+_LOADED = pa.struct({"file_bytes": pa.binary(), "open_error": pa.string()})
 _BYTES_PER_TASK = 32 * 1024 * 1024
+_BYTES_PER_OPENING = 16 * 1024
 
 
 def _list_children(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,24 +51,27 @@ def _list_children(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
 
 
-def _load(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _load(
+    root: str, first_bytes: int | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     filesystem, base = in_task(root)
 
-    def content(path: str) -> bytes:
+    def opened(path: str) -> tuple[bytes, str | None]:
         # A locked or vanished file is one bad file. Other errors may pass, so the task is retried.
         try:
             with filesystem.open_input_file(f"{base}/{path}") as file:
-                return file.read()
-        except (PermissionError, FileNotFoundError):
-            return b""
+                return file.read(first_bytes), None
+        except (PermissionError, FileNotFoundError) as error:
+            return b"", f"{type(error).__name__}: {error}"
 
     for batch in batches:
-        contents = [
-            content(path) if wanted else b""
+        loaded = [
+            opened(path) if wanted else (b"", None)
             for path, wanted in zip(batch["file_path"].to_pylist(), batch["wanted"].to_pylist())
         ]
-        listed = batch.select(["file_path", "modified_at"])
-        yield listed.append_column("file_bytes", pa.array(contents, pa.binary()))
+        contents, errors = pa.array(loaded, _LOADED).flatten()
+        columns = [batch["file_path"], batch["modified_at"], contents, batch["size_bytes"], errors]
+        yield pa.record_batch(columns, [field.split()[0] for field in FOLDER_FILES.split(", ")])
 
 
 def _walk(spark: SparkSession, root: str, recursive: bool) -> DataFrame:
@@ -79,21 +87,32 @@ def _walk(spark: SparkSession, root: str, recursive: bool) -> DataFrame:
         parents = parents.repartition(spark.sparkContext.defaultParallelism, "file_path")
 
 
-def read_folder(spark: SparkSession, path: str, wanted: Column | bool = True) -> DataFrame:
-    """(file_path, modified_at, file_bytes) of every file at any depth; paths are relative.
+class Listing(NamedTuple):
+    """The (file_path, modified_at, size_bytes) of `files`, whose paths are relative to `root`."""
+
+    root: str
+    files: DataFrame
+
+    def load(self, wanted: Column | bool = True, first_bytes: int | None = None) -> DataFrame:
+        """The files as `FOLDER_FILES`, whole or up to their `first_bytes`.
+
+        Files for which the condition `wanted` is false are not opened and have no bytes. Nor have
+        those that cannot be opened, which say why in open_error.
+        """
+        files = self.files.withColumn("wanted", F.lit(wanted))
+        read = F.least("size_bytes", F.lit(first_bytes))
+        size = files.where("wanted").agg(F.sum(read + _BYTES_PER_OPENING)).first()[0] or 0
+        tasks = max(files.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+        load = partial(_load, self.root, first_bytes)
+        return files.repartition(tasks, "file_path").mapInArrow(load, FOLDER_FILES)
+
 
-    Files for which the condition `wanted` is false are listed but not opened, and have no bytes.
-    The path may also be that of a single file.
-    """
+def list_folder(spark: SparkSession, path: str) -> Listing:
+    """Every file at any depth. The path may also be that of a single file."""
     if not exists(spark, path):
         raise FileNotFoundError(f"No such file or folder: {path}")
     root = qualified(spark, path)
-    if is_file(spark, path):
-        root, name = posixpath.split(root)
-        files = _walk(spark, root, recursive=False).where(F.col("file_path") == name)
-    else:
-        files = _walk(spark, root, recursive=True)
-    files = files.withColumn("wanted", F.lit(wanted))
-    size = files.where("wanted").agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
-    return files.repartition(tasks, "file_path").mapInArrow(partial(_load, root), FILES)
+    if not is_file(spark, path):
+        return Listing(root, _walk(spark, root, recursive=True))
+    root, name = posixpath.split(root)
+    return Listing(root, _walk(spark, root, recursive=False).where(F.col("file_path") == name))

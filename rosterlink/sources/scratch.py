@@ -1,5 +1,6 @@
 """Intermediate results, kept where every executor can reach them."""
 
+import atexit
 import tempfile
 import uuid
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+from rosterlink.sources.filesystem import is_single_machine, warn_if_machine_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
@@ -16,15 +19,18 @@ _BYTES_PER_FIELD = 16
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which is also put to use for checkpoints.
 
-    Where it is unset, a local session gets a temporary folder. A cluster does not: files on one
-    machine would be out of the others' reach and lost with it.
+    Where it is unset, a local session gets a temporary folder until the program ends. A cluster
+    does not: files on one machine would be out of the others' reach and lost with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="rosterlink-")
+        temporary = tempfile.TemporaryDirectory(prefix="rosterlink-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = temporary.name
+    warn_if_machine_local(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -56,11 +62,12 @@ def materialize_counting(df: DataFrame, **conditions: str) -> tuple[DataFrame, d
     return materialize_measuring(df, **counts)
 
 
-def materialize_sized(df: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, measuring in the same pass about how many bytes the rows take in memory."""
-    sizes = [str(_BYTES_PER_FIELD * (len(df.columns) + 1))] + [
+def materialize_sized(df: DataFrame, *columns: str) -> tuple[DataFrame, int]:
+    """`materialize`, measuring about how many bytes the rows, or these columns, take in memory."""
+    fields = [df.schema[column] for column in columns] or df.schema.fields
+    sizes = [str(_BYTES_PER_FIELD * (len(fields) + 1))] + [
         f"coalesce(octet_length(string(`{field.name}`)), 0L)"
-        for field in df.schema
+        for field in fields
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
     rows, measured = materialize_measuring(df, size=f"coalesce(sum({' + '.join(sizes)}), 0)")

@@ -23,6 +23,10 @@ MISSING_TEXTS = {
 Value = str | bool | float | datetime | time | None
 Row = dict[int, Value]
 
+CELL_TYPES = ("text", "number", "date", "boolean")
+TEXT, NUMBER, DATE, BOOLEAN = range(len(CELL_TYPES))
+
+_TYPE_OF = {float: NUMBER, datetime: DATE, time: DATE, bool: BOOLEAN}
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), 45, 46, 47}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
@@ -37,6 +41,11 @@ def cell_text(value: Value) -> str | None:
     return str(value)
 
 
+def cell_type(value: Value) -> int:
+    """The cell's place in `CELL_TYPES`. An empty cell counts as text."""
+    return _TYPE_OF.get(type(value), TEXT)
+
+
 def _from_serial(days: float, from_1904: bool) -> datetime | time | None:
     if from_1904:
         epoch = datetime(1904, 1, 1)
@@ -162,15 +171,16 @@ def _legacy_rows(content: bytes) -> Iterator[tuple[int, Row]]:
         yield number, {column: readers[cell.ctype](cell.value) for column, cell in filled}
 
 
-def first_sheet(content: bytes) -> dict[int, Row]:
+def first_sheet(content: bytes, legacy: bool = False) -> dict[int, Row]:
     """The non-empty cells of the first tab by row and column, both from 1.
 
-    The format is told from the bytes, since suffixes are often wrong. A damaged file raises.
+    The format is told from the bytes, since suffixes are often wrong. A damaged file raises, and
+    so does one in the binary format unless `legacy` is set.
     """
     if content.startswith(ZIP_SIGNATURE):
         rows = _Package(content).rows()
-    elif content.startswith(LEGACY_SIGNATURE):
+    elif legacy and content.startswith(LEGACY_SIGNATURE):
         rows = _legacy_rows(content)
     else:
-        raise ValueError("not a workbook" if content else "the file is empty or cannot be opened")
+        raise ValueError("not an xlsx workbook" if content else "the file is empty")
     return {number: row for number, row in rows if row}

@@ -1,7 +1,8 @@
-"""Writes one sheet of text as an xlsx file."""
+"""Writes one sheet as an xlsx file."""
 
 import re
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from typing import BinaryIO
 from zipfile import ZIP_DEFLATED, ZipFile
 
@@ -9,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from rosterlink.sources.sheet_decoding import BOOLEAN, DATE, NUMBER, TEXT
+
 HIGHLIGHT_COLOUR = "FFFF00"
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -22,6 +25,11 @@ _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # Characters that XML cannot hold are written as _xHHHH_, and so is the "_" of text that looks so.
 _SPECIAL = "[&<>\\x00-\\x08\\x0b-\\x1f\U0000fffe\U0000ffff]"
 _CODE = "x[0-9a-fA-F]{4}"
+# Built-in number formats: general, day, day and time, time.
+_FORMATS = (0, 14, 22, 21)
+# The markup around a cell of each of the `CELL_TYPES`, and last of an empty one.
+_OPENINGS = (' t="inlineStr"><is><t xml:space="preserve">', "><v>", "><v>", ' t="b"><v>', "/>")
+_CLOSINGS = ("</t></is></c>", "</v></c>", "</v></c>", "</v></c>", "")
 _ROWS_PER_CHUNK = 5_000
 # With its markup, this much text may pass the 2 GB that a plain zip entry can hold.
 _LARGE_SHEET_BYTES = 100_000_000
@@ -35,7 +43,14 @@ def _links(**targets: str) -> str:
     return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{links}</Relationships>'
 
 
-# The parts that every workbook shares. Style 1 is the highlight.
+# Each format comes plain and then highlighted.
+_STYLES = [
+    f'<xf numFmtId="{number}" fontId="0" fillId="{fill}" borderId="0" xfId="0" '
+    'applyNumberFormat="1" applyFill="1"/>'
+    for number in _FORMATS
+    for fill in (0, 2)
+]
+# The parts that every workbook shares.
 _FIXED_PARTS = {
     "[Content_Types].xml": (
         f'<Types xmlns="{_SCHEMAS}/package/2006/content-types"><Default Extension="rels" '
@@ -57,9 +72,7 @@ _FIXED_PARTS = {
         '<fill><patternFill patternType="gray125"/></fill><fill><patternFill patternType="solid">'
         f'<fgColor rgb="FF{HIGHLIGHT_COLOUR}"/></patternFill></fill></fills>'
         '<borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>'
-        '<cellXfs count="2"><xf numFmtId="0" fontId="0" fillId="0" borderId="0" xfId="0"/>'
-        '<xf numFmtId="0" fontId="0" fillId="2" borderId="0" xfId="0" applyFill="1"/></cellXfs>'
-        "</styleSheet>"
+        f'<cellXfs count="{len(_STYLES)}">{"".join(_STYLES)}</cellXfs></styleSheet>'
     ),
 }
 
@@ -82,51 +95,54 @@ def _column_letters(place: int) -> str:
     return (_column_letters(before - 1) if before else "") + chr(ord("A") + last)
 
 
-def _rows_xml(
-    texts: pa.Array, highlighted: np.ndarray, first_row: int, is_number: np.ndarray
-) -> pa.Buffer:
-    """Consecutive rows, from their cells' texts in reading order and a flag per row and column."""
-    row, column = np.divmod(np.arange(len(texts)), len(is_number))
-    texts = texts.cast(pa.string()).fill_null("")
-    numeric = is_number[column] & (first_row + row > 1)
-    if is_number.any():
-        # A cell cannot hold NaN or Infinity as a number.
-        numeric &= pc.match_substring_regex(texts, r"\d$").to_numpy(zero_copy_only=False)
-    # 0 for an empty cell, 1 for text and 2 for a number.
-    kind = (pc.binary_length(texts).to_numpy() > 0) * (1 + numeric)
-    numbers = range(first_row, first_row + len(highlighted))
+def _serial(text: str) -> tuple[str, int]:
+    """A date or time as a sheet stores it, and the place in `_FORMATS` that suits it."""
+    is_time = "-" not in text
+    moment = datetime.fromisoformat(f"1899-12-30 {text}" if is_time else text)
+    days = (moment.replace(tzinfo=None) - datetime(1899, 12, 30)) / timedelta(days=1)
+    # Serial numbers count a 29 February 1900 that never was.
+    return repr(days - (2 <= days < 61)), 3 if is_time else 1 if days.is_integer() else 2
+
+
+def _rows_xml(rows: pa.Table, first_row: int) -> pa.Buffer:
+    texts = rows["cells"].combine_chunks().flatten().cast(pa.string()).fill_null("")
+    kind = rows["cell_types"].combine_chunks().flatten().to_numpy().copy()
+    width = len(texts) // len(rows)
+    row, column = np.divmod(np.arange(len(texts)), width)
+    style = rows["highlighted"].to_numpy()[row].astype(int)
+    numbers = range(first_row, first_row + len(rows))
+
+    # A cell cannot hold NaN or Infinity as a number.
+    is_finite = pc.match_substring_regex(texts.filter(kind == NUMBER), r"\d$")
+    kind[kind == NUMBER] = np.where(is_finite.to_numpy(zero_copy_only=False), NUMBER, TEXT)
+    kind[pc.binary_length(texts).to_numpy() == 0] = len(_OPENINGS) - 1
+    if (is_date := kind == DATE).any():
+        serials, formats = zip(*map(_serial, texts.filter(is_date).to_pylist()))
+        texts = pc.replace_with_mask(texts, is_date, pa.array(serials))
+        style[is_date] += 2 * np.array(formats)
+    if (is_boolean := kind == BOOLEAN).any():
+        is_true = pc.equal(pc.ascii_lower(texts.filter(is_boolean)), "true")
+        texts = pc.replace_with_mask(texts, is_boolean, pc.if_else(is_true, "1", "0"))
 
     def pick(choices: Sequence[str], chosen: np.ndarray) -> pa.Array:
         return pa.array(choices, pa.string()).take(chosen.astype(np.int64))
 
     cells = pc.binary_join_element_wise(
         pick(["", *(f'<row r="{number}">' for number in numbers)], (row + 1) * (column == 0)),
-        pick([f'<c r="{_column_letters(place)}' for place in range(len(is_number))], column),
+        pick([f'<c r="{_column_letters(place)}' for place in range(width)], column),
         pick([f'{number}"' for number in numbers], row),
-        pick(["", ' s="1"'], highlighted[row]),
-        pick(["/>", ' t="inlineStr"><is><t xml:space="preserve">', "><v>"], kind),
+        pick(["", *(f' s="{number}"' for number in range(1, len(_STYLES)))], style),
+        pick(_OPENINGS, kind),
         _escaped(texts),
-        pick(["", "</t></is></c>", "</v></c>"], kind),
-        pick(["", "</row>"], column == len(is_number) - 1),
+        pick(_CLOSINGS, kind),
+        pick(["", "</row>"], column == width - 1),
         "",
     )
     return pc.binary_join(pa.ListArray.from_arrays([0, len(cells)], cells), "")[0].as_buffer()
 
 
-def write_sheet(
-    target: BinaryIO,
-    headers: Sequence[str],
-    widths: Sequence[int],
-    rows: pa.Table,
-    number_columns: Sequence[int] = (),
-) -> None:
-    """Stream rows, each with text `cells` and a `highlighted` flag, into a workbook.
-
-    The texts in `number_columns`, counted from 0, are stored as numbers.
-    """
-    is_number = np.isin(np.arange(len(headers)), number_columns)
-    rows = rows.select(["cells", "highlighted"])
-    rows = pa.concat_tables([pa.table([[headers], [False]], schema=rows.schema), rows])
+def write_sheet(target: BinaryIO, widths: Sequence[int], rows: pa.Table) -> None:
+    """Stream rows into a workbook. Each has `cells` as text, `cell_types` and `highlighted`."""
     columns = "".join(
         f'<col min="{number}" max="{number}" width="{width}" customWidth="1"/>'
         for number, width in enumerate(widths, start=1)
@@ -138,7 +154,5 @@ def write_sheet(
             sheet.write(f"{_DECLARATION}<worksheet {_MAIN}><cols>{columns}</cols>".encode())
             sheet.write(b"<sheetData>")
             for start in range(0, len(rows), _ROWS_PER_CHUNK):
-                chunk = rows.slice(start, _ROWS_PER_CHUNK)
-                texts = chunk["cells"].combine_chunks().flatten()
-                sheet.write(_rows_xml(texts, chunk["highlighted"].to_numpy(), start + 1, is_number))
+                sheet.write(_rows_xml(rows.slice(start, _ROWS_PER_CHUNK), start + 1))
             sheet.write(b"</sheetData></worksheet>")

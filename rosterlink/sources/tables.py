@@ -1,14 +1,16 @@
 """Parquet and CSV tables."""
 
 from collections.abc import Iterable
+from contextlib import nullcontext
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterlink.schemas import ORIGIN, REPORT_HEADERS, TABLES
-from rosterlink.sources.filesystem import file_size
+from rosterlink.sources.filesystem import exists, file_size, replacing, warn_if_machine_local
 
 # RFC 4180 quoting with nothing trimmed. A fixed line separator keeps carriage returns inside
 # values from being taken for line ends.
@@ -51,6 +53,21 @@ def read_rows(spark: SparkSession, path: str) -> DataFrame:
     return table.toDF(*(names.get(column, column) for column in table.columns))
 
 
+def in_stored_order(table: DataFrame) -> DataFrame:
+    """The rows of a file scan by path and place in the file; any other table as it is.
+
+    A scan by itself takes the largest files first.
+    """
+    try:
+        stored = table.metadataColumn("_metadata")
+    except AnalysisException:
+        return table
+    known = table.select(stored).schema[0].dataType.names
+    place = stored["row_index"] if "row_index" in known else F.monotonically_increasing_id()
+    position = F.struct(stored["file_path"], stored["file_block_start"], place)
+    return table.withColumn("_stored_at", position).orderBy("_stored_at").drop("_stored_at")
+
+
 def text_schema(columns: Iterable[str]) -> StructType:
     return StructType([StructField(column, StringType()) for column in columns])
 
@@ -61,9 +78,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write the rows in their present order, in place of an earlier table at the path."""
-    options = _FORMAT_OPTIONS[file_format]
-    df.write.mode("overwrite").format(file_format).options(**options).save(path)
+    """Write the rows in their present order, `replacing` an earlier table at the path."""
+    spark = df.sparkSession
+    warn_if_machine_local(spark, path)
+    with replacing(spark, path) if exists(spark, path) else nullcontext(path) as folder:
+        df.write.save(folder, file_format, "append", **_FORMAT_OPTIONS[file_format])
+
+
+def write_counting(df: DataFrame, path: str, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
+    """`write_table` as Parquet: the rows as written, and how many meet each SQL condition."""
+    observation = Observation()
+    counts = (F.expr(f"count_if({sql}) AS {name}") for name, sql in conditions.items())
+    write_table(df.observe(observation, *counts), path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), dict(observation.get)
 
 
 def spread(df: DataFrame, min_bytes_per_core: int = LIGHT_WORK) -> DataFrame:

@@ -1,26 +1,32 @@
 """Tables as folders of xlsx workbooks, written side by side on executors."""
 
-import hashlib
 import posixpath
-import re
 import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlink.schemas import COLUMN_PADDING
 from rosterlink.session import compute_partitions
-from rosterlink.sources.filesystem import in_task, qualified
+from rosterlink.sources.filesystem import (
+    in_task,
+    qualified,
+    replacing,
+    warn_if_machine_local,
+    working_folder,
+)
 from rosterlink.sources.scratch import materialize
-from rosterlink.sources.sheet_decoding import MAX_SHEET_ROWS
+from rosterlink.sources.sheet_decoding import MAX_SHEET_ROWS, TEXT
 from rosterlink.sources.sheet_encoding import write_sheet
 
 MAX_DATA_ROWS = MAX_SHEET_ROWS - 1
 
 _BUFFER_BYTES = 256 * 1024
+_MAX_NAME_BYTES, _MAX_PATH_BYTES = 255, 3000
 _WRITTEN = pa.schema(
     {
         "workbook": pa.string(),
@@ -33,60 +39,80 @@ _WRITTEN = pa.schema(
 )
 
 
-def _file_name(workbook: str, volume: int) -> str:
-    """A recognizable name that is unique and stays inside the folder, whatever the data holds."""
-    stem = re.sub(r"[^\w-]+", "_", posixpath.splitext(workbook)[0])[-48:].strip("_")
-    digest = hashlib.sha256(workbook.encode()).hexdigest()[:24]
-    numbering = f"-{volume:05d}" if volume else ""
-    return f"{stem or 'workbook'}-{digest}{numbering}.xlsx"
+def is_usable_name(name: Column) -> Column:
+    """Whether a file can have this path below a folder, and stay inside that."""
+
+    def is_step(part: Column) -> Column:
+        return F.octet_length(part).between(1, _MAX_NAME_BYTES) & ~part.isin(".", "..")
+
+    is_short = F.octet_length(name) <= _MAX_PATH_BYTES
+    return is_short & ~name.contains("\0") & F.forall(F.split(name, "/"), is_step)
+
+
+def unique_name(source: Column) -> Column:
+    """A recognizable file name that is usable and differs between sources, whatever they hold."""
+    stem = F.regexp_replace(F.regexp_replace(source, r"\.\w*\z", ""), r"(?U)[^\w-]+", "_")
+    digest = F.left(F.sha2(source, 256), F.lit(24))
+    return F.format_string("%s-%s.xlsx", F.btrim(F.right(stem, F.lit(48)), F.lit("_")), digest)
+
+
+def _sheet(rows: pa.Table, headers: Sequence[str]) -> pa.Table:
+    """The row of headers, then the rows that have cells."""
+    given = rows.filter(rows["cells"].is_null())["cell_types"].drop_null().to_pylist()
+    body = rows.filter(rows["cells"].is_valid()).sort_by("position")
+    body = body.select(["cells", "cell_types", "highlighted"])
+    top = pa.table([[headers], given[:1] or [[TEXT] * len(headers)], [False]], schema=body.schema)
+    return pa.concat_tables([top, body])
 
 
-def _column_widths(headers: list[str], cells: pa.ChunkedArray, max_width: int | None) -> list[int]:
-    lengths = pc.utf8_length(pc.list_flatten(cells)).fill_null(0).to_numpy()
-    longest = lengths.reshape(-1, len(headers)).max(axis=0, initial=0).tolist()
-    widths = [max(length, len(header)) + COLUMN_PADDING for length, header in zip(longest, headers)]
-    return [min(width, max_width or width) for width in widths]
+def _column_widths(sheet: pa.Table, longest: list[int] | None, max_width: int | None) -> list[int]:
+    lengths = pc.utf8_length(pc.list_flatten(sheet["cells"])).fill_null(0).to_numpy()
+    widths = lengths.reshape(len(sheet), -1).max(axis=0).clip(longest or 0) + COLUMN_PADDING
+    return widths.clip(0, max_width).tolist()
 
 
 def write_workbooks(
     sheets: DataFrame,
     folder: str,
     headers: Sequence[str] | None = None,
-    number_columns: Sequence[int] = (),
     max_width: int | None = None,
 ) -> DataFrame:
-    """Write one file per `workbook` and `volume` of `sheets`, and describe what was written.
+    """Make `folder` hold one file per `workbook` and `volume` of `sheets`, and describe those.
 
-    Rows bring their `position`, their text `cells` and whether they are `highlighted`; a volume
-    must not exceed `MAX_DATA_ROWS`. Without common `headers`, rows bring those too. A row with null
-    cells adds nothing but makes sure that its sheet is written.
+    Rows bring their workbook's usable `file_name`, to which later volumes add their number, their
+    `position`, `cells` as text, `cell_types` and whether they are `highlighted`; a volume must not
+    exceed `MAX_DATA_ROWS`. They may bring the `longest` texts of all volumes, and without common
+    `headers` bring those too. A row with null cells makes sure that its sheet is written, and may
+    give the types of the headers.
 
-    A file is written under a temporary name and moved into place, so a retried task or a rerun
-    replaces it whole.
+    The files appear together, `replacing` the earlier folder, so it never holds a file of another
+    run or of a failed task.
     """
     spark = sheets.sparkSession
-    root = qualified(spark, folder)
+    warn_if_machine_local(spark, folder)
+    final = qualified(spark, folder).removeprefix("file:")
 
     def write_volume(rows: pa.Table) -> pa.Table:
         first = rows.slice(0, 1).to_pylist()[0]
-        titles = list(headers or first["headers"])
-        rows = rows.filter(rows["cells"].is_valid()).sort_by("position")
-        widths = _column_widths(titles, rows["cells"], max_width)
-        name = _file_name(first["workbook"], first["volume"])
-        filesystem, base = in_task(root)
-        filesystem.create_dir(base)
-        unfinished = f"{base}/.{uuid.uuid4().hex}.partial"
+        sheet = _sheet(rows, headers or first["headers"])
+        widths = _column_widths(sheet, first.get("longest"), max_width)
+        stem, suffix = posixpath.splitext(first["file_name"])
+        name = f"{stem}-{first['volume']:05d}{suffix}" if first["volume"] else first["file_name"]
+        filesystem, path = in_task(f"{staged}/{name}")
+        _, unfinished = in_task(f"{attempts}/{uuid.uuid4().hex}")
         with filesystem.open_output_stream(unfinished, buffer_size=_BUFFER_BYTES) as target:
-            write_sheet(target, titles, widths, rows, number_columns)
-        filesystem.move(unfinished, f"{base}/{name}")
+            write_sheet(target, widths, sheet)
+        filesystem.create_dir(posixpath.dirname(path))
+        filesystem.move(unfinished, path)
         written = first | {
-            "row_count": len(rows),
-            "highlighted_rows": pc.sum(rows["highlighted"], min_count=0).as_py(),
+            "row_count": len(sheet) - 1,
+            "highlighted_rows": pc.sum(sheet["highlighted"]).as_py(),
             "widths": widths,
-            "output_path": f"{root.removeprefix('file:')}/{name}",
+            "output_path": f"{final}/{name}",
         }
         return pa.Table.from_pylist([written], _WRITTEN)
 
     keys = ("workbook", "volume")
     volumes = sheets.repartition(compute_partitions(spark), *keys).groupBy(*keys)
-    return materialize(volumes.applyInArrow(write_volume, from_arrow_schema(_WRITTEN)))
+    with replacing(spark, folder) as staged, working_folder(spark, staged) as attempts:
+        return materialize(volumes.applyInArrow(write_volume, from_arrow_schema(_WRITTEN)))

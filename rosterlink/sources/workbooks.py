@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlink.schemas import ORIGIN
-from rosterlink.sources.folders import read_folder
+from rosterlink.sources.folders import list_folder
 from rosterlink.sources.scratch import materialize_counting
 from rosterlink.sources.sheet_decoding import (
     LEGACY_SIGNATURE,
     ZIP_SIGNATURE,
     cell_text,
+    cell_type,
     first_sheet,
 )
 from rosterlink.sources.tables import HEAVY_WORK, spread
@@ -34,7 +35,7 @@ _RECORDS = pa.schema(
         "source_file": pa.string(),
         "row_index": pa.int64(),
         "cells": pa.list_(pa.string()),
-        "is_text": pa.list_(pa.bool_()),
+        "cell_types": pa.list_(pa.int8()),
         "headers": pa.list_(pa.string()),
         "row_count": pa.int64(),
         "missing_columns": pa.string(),
@@ -67,21 +68,33 @@ def container() -> Column:
 def as_file_table(files: DataFrame | str) -> DataFrame:
     """A file table as it is, or the folder at a path as one, in which only workbooks are opened."""
     if isinstance(files, str):
-        return read_folder(SparkSession.active(), files, wanted=is_workbook())
+        return list_folder(SparkSession.active(), files).load(is_workbook())
     return files
 
 
 def discover_workbooks(files: DataFrame | str) -> DataFrame:
-    """Each workbook's path, size and container."""
-    size = F.length("file_bytes").cast("bigint")
-    workbooks = as_file_table(files).where(is_workbook())
-    return workbooks.select("file_path", size.alias("size_bytes"), container().alias("container"))
+    """Each workbook's path, size and container; the last is "unreadable" for a locked file.
 
+    Of the files in a folder, only the first bytes are read.
+    """
+    if isinstance(files, str):
+        files = list_folder(SparkSession.active(), files).load(is_workbook(), len(LEGACY_SIGNATURE))
+    columns = {"size_bytes": F.length("file_bytes").cast("bigint"), "container": container()}
+    if "open_error" in files.columns:
+        opened = F.when(F.col("open_error").isNull(), container()).otherwise("unreadable")
+        columns = {"container": opened}
+    workbooks = files.where(is_workbook()).withColumns(columns)
+    return workbooks.select("file_path", "size_bytes", "container")
 
-def _records(path: str, content: bytes, required: Sequence[str], keep_all: bool) -> Iterator[dict]:
+
+def _records(file: dict, required: Sequence[str], keep_all: bool, legacy: bool) -> Iterator[dict]:
+    path = file["file_path"]
     summary = {"source_file": path, "row_index": HEADER_ROW, "row_count": 0}
+    if file.get("open_error"):
+        yield summary | {"error_text": file["open_error"]}
+        return
     try:
-        sheet = first_sheet(content)
+        sheet = first_sheet(file["file_bytes"] or b"", legacy)
     except MemoryError:
         raise
     except Exception as error:
@@ -101,27 +114,22 @@ def _records(path: str, content: bytes, required: Sequence[str], keep_all: bool)
         columns = [leftmost[header] for header in required]
     headers = [named[column] for column in columns] if keep_all else None
     row_count = max(sheet, default=1) - 1
-    yield summary | {"headers": headers, "row_count": row_count}
+    header_types = [cell_type(sheet[1][column]) for column in columns]
+    yield summary | {"headers": headers, "cell_types": header_types, "row_count": row_count}
     for row_index in range(row_count):
         values = list(map(sheet.get(row_index + 2, {}).get, columns))
         yield {
             "source_file": path,
             "row_index": row_index,
             "cells": list(map(cell_text, values)),
-            "is_text": [isinstance(value, str) for value in values],
+            "cell_types": list(map(cell_type, values)),
             "headers": headers,
         }
 
 
-def _decode(
-    required: Sequence[str], keep_all: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    records = (
-        record
-        for batch in batches
-        for path, content in zip(batch["file_path"], batch["file_bytes"])
-        for record in _records(path.as_py(), content.as_py() or b"", required, keep_all)
-    )
+def _decode(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.RecordBatch]:
+    files = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+    records = (record for file in files for record in _records(file, **options))
     while chunk := list(islice(records, _RECORDS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, _RECORDS)
 
@@ -148,9 +156,9 @@ class Workbooks:
         return self.records.where(f"row_index > {HEADER_ROW}").selectExpr(*ORIGIN, *cells, *extra)
 
     def sheets(self) -> DataFrame:
-        """Rows as arrays. Each good file, even an empty one, also has a row with null cells."""
+        """Rows as arrays. Each good file also has one with null cells and its headers' types."""
         good = self.records.where("error_text IS NULL")
-        return good.select(*ORIGIN, "headers", "cells", "is_text")
+        return good.select(*ORIGIN, "headers", "cells", "cell_types")
 
     def status(self) -> DataFrame:
         """One row per workbook: whether it was read and how many rows it has, or why not."""
@@ -169,15 +177,23 @@ class Workbooks:
         return self.status().where("NOT ok").select(*QUARANTINE_COLUMNS)
 
 
-def _scan(files: DataFrame | str, required: Sequence[str], keep_all: bool) -> DataFrame:
-    workbooks = as_file_table(files).where(is_workbook()).select("file_path", "file_bytes")
-    decode = partial(_decode, list(required), keep_all)
-    return spread(workbooks, HEAVY_WORK).mapInArrow(decode, from_arrow_schema(_RECORDS))
+def _scan(
+    files: DataFrame | str, required: Sequence[str], keep_all: bool = False, legacy: bool = False
+) -> DataFrame:
+    workbooks = as_file_table(files).where(is_workbook())
+    read = [name for name in workbooks.columns if name in ("file_path", "file_bytes", "open_error")]
+    decode = partial(_decode, required=list(required), keep_all=keep_all, legacy=legacy)
+    return spread(workbooks[read], HEAVY_WORK).mapInArrow(decode, from_arrow_schema(_RECORDS))
+
 
+def read_workbooks(
+    files: DataFrame | str, headers: Mapping[str, str], legacy: bool = False
+) -> Workbooks:
+    """Decode the columns under these headers, by column name, from a file table or a folder.
 
-def read_workbooks(files: DataFrame | str, headers: Mapping[str, str]) -> Workbooks:
-    """Decode the columns under these headers, by column name, from a file table or a folder."""
-    return Workbooks(_scan(files, list(headers.values()), keep_all=False), list(headers))
+    Binary .xls files count as unreadable, unless `legacy` hands them to the optional package xlrd.
+    """
+    return Workbooks(_scan(files, list(headers.values()), legacy=legacy), list(headers))
 
 
 def read_whole_sheets(files: DataFrame | str, required: Sequence[str]) -> Workbooks:
@@ -191,6 +207,7 @@ def read_legacy_workbooks(files: DataFrame | str, headers: Mapping[str, str]) ->
     The binary format is decoded by the optional package xlrd; without it those files fail.
     """
     is_legacy = F.col("file_path").rlike(r"(?i)\.xls\z") | (container() == "legacy")
-    scan, _ = read_workbooks(as_file_table(files).where(is_legacy), headers).materialized()
+    old_files = as_file_table(files).where(is_legacy)
+    scan, _ = read_workbooks(old_files, headers, legacy=True).materialized()
     failures = scan.quarantine().selectExpr("file_path AS source_file", "error_text")
     return scan.rows().unionByName(failures, allowMissingColumns=True)

@@ -46,13 +46,18 @@ def csv_lines(folder: Path, headers: list[str]) -> list[tuple]:
     return [tuple(line) for part in parts for line in part[1:]]
 
 
-def sheet_lines(content: bytes) -> list[list]:
+def sheet_lines(content: bytes, legacy: bool = False) -> list[list]:
     """A workbook's rows as lists of text, each up to its last filled cell."""
-    sheet = first_sheet(content)
+    sheet = first_sheet(content, legacy)
     rows = (sheet.get(number + 1, {}) for number in range(max(sheet, default=0)))
     return [[cell_text(row.get(at + 1)) for at in range(max(row, default=0))] for row in rows]
 
 
+def files_in(folder: Path) -> list[str]:
+    """The paths of all files below a folder, hidden ones included."""
+    return sorted(str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file())
+
+
 def rows_of(table) -> list[tuple]:
     """The rows of a DataFrame or Arrow table as tuples, timestamps with their zone."""
     arrow = table if isinstance(table, pa.Table) else table.toArrow()

@@ -14,9 +14,10 @@ from rosterlink.plans.delivery import deliver, export_csv, export_workbooks
 from rosterlink.schemas import REPORT_HEADERS, ROSTER_HEADERS
 from rosterlink.sources import sheet_decoding
 from rosterlink.sources.filesystem import in_task
+from rosterlink.sources.folders import list_folder
 from rosterlink.sources.workbooks import discover_workbooks, read_workbooks
 from tests.builders import Xml, table, workbook
-from tests.support import assert_rows, csv_lines, sheet_lines
+from tests.support import assert_rows, csv_lines, failing, files_in, sheet_lines
 
 AWKWARD_TEXTS = [
     *(" a ", "\t", '"', '""', 'a"b"', "\\", '\\"', "a,b", "\n", "a\r\nb", "\r", "a\rb\n"),
@@ -80,12 +81,14 @@ def test_binary_workbooks_are_left_to_xlrd(monkeypatch):
     monkeypatch.setitem(
         sys.modules, "xlrd", SimpleNamespace(open_workbook=lambda **_: book, **kinds)
     )
-    lines = sheet_lines(sheet_decoding.LEGACY_SIGNATURE)
+    with pytest.raises(ValueError, match="not an xlsx"):
+        sheet_lines(sheet_decoding.LEGACY_SIGNATURE)
+    lines = sheet_lines(sheet_decoding.LEGACY_SIGNATURE, legacy=True)
     assert lines == [["NOM", None, "12", "1996-08-25 00:00:00", "True", None, "fin"]]
 
     monkeypatch.setitem(sys.modules, "xlrd", None)
     with pytest.raises(ValueError, match="xlrd"):
-        sheet_lines(sheet_decoding.LEGACY_SIGNATURE)
+        sheet_lines(sheet_decoding.LEGACY_SIGNATURE, legacy=True)
 
 
 def test_real_folders_include_hidden_and_empty_files(spark, tmp_path):
@@ -106,6 +109,15 @@ def test_real_folders_include_hidden_and_empty_files(spark, tmp_path):
         discover_workbooks(str(tmp_path / "absent"))
 
 
+def test_a_file_that_cannot_be_opened_keeps_its_size_and_says_why(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(good := workbook(["NOM"]))
+    listing = list_folder(spark, str(tmp_path))
+    assert listing.load(first_bytes=4).first().file_bytes == good[:4]
+    vanished = listing._replace(files=listing.files.replace("a.xlsx", "gone.xlsx")).load()
+    assert_rows(discover_workbooks(vanished), [("gone.xlsx", len(good), "unreadable")])
+    assert "FileNotFound" in read_workbooks(vanished, ROSTER_HEADERS).quarantine().first().error_text
+
+
 def test_local_paths_are_not_percent_decoded():
     assert in_task("file:/data/100%25 é")[1] == "/data/100%25 é"
 
@@ -141,6 +153,35 @@ def test_any_text_survives_workbooks_and_long_reports_go_on_in_more_files(cluste
     assert [
         line[0] for path in volumes for line in sheet_lines(path.read_bytes())[1:]
     ] == AWKWARD_TEXTS
+    manifest = cluster_like.read.parquet(f"{tmp_path}/manifest")
+    listed = manifest.selectExpr("volume", "row_count", "output_path", "widths[0]")
+    assert_rows(listed, zip(range(3), [10, 10, 1], map(str, volumes), [20_002] * 3))
+
+
+def test_a_rerun_leaves_only_its_own_files_and_keeps_the_old_ones_aside(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("someone else's")
+    rows, path = spark.range(5), f"{tmp_path}/table"
+    deliver(rows, {"id": "ID"}, path, "csv")
+    figures = deliver(rows, {"id": "ID"}, path, "xlsx", workbook_name="é/a.xlsx", rows_per_sheet=2)
+    volumes = ["é/a.xlsx", "é/a-00001.xlsx", "é/a-00002.xlsx"]
+    assert figures == {"table_workbooks": [f"{path}/{name}" for name in volumes]}
+    assert files_in(tmp_path / "table") == sorted(volumes)
+
+    deliver(rows, {"id": "ID"}, path, "xlsx")
+    with pytest.raises(Exception, match="made-up failure"):
+        deliver(failing(rows), {"id": "ID"}, path)
+    with pytest.raises(ValueError, match="named"):
+        deliver(rows, {"id": "ID"}, path, "xlsx", workbook_name="../a.xlsx")
+    assert [child.name for child in (tmp_path / "table").iterdir()] == ["table.xlsx"]
+    assert (tmp_path / "notes.txt").exists()
+    assert len(list(tmp_path.glob("_superseded/table-*"))) == 2
+
+
+def test_the_workbook_of_a_report_that_is_gone_goes_too(spark, tmp_path):
+    for sources in ("ab", "a"):
+        reports = table(spark, "report_rows", [{"source_file": source} for source in sources])
+        written = export_workbooks(reports, str(tmp_path))
+    assert files_in(tmp_path / "workbooks") == [Path(written.first().output_path).name]
 
 
 def test_workbooks_stay_in_their_folder_and_a_rerun_replaces_them(spark, tmp_path):
