@@ -8,8 +8,8 @@ from rosterlink.functions.pages import profile_fields, search_rows
 from rosterlink.functions.urls import Site
 from rosterlink.operators.catalog import stated_contract_end, unless_retired, with_market_values
 from rosterlink.operators.frames import aggregate, compute_once, keep_greatest
-from rosterlink.operators.joins import lookup_join, measured
-from rosterlink.operators.running import with_previous
+from rosterlink.operators.joins import Measured, lookup_join, possibly_among
+from rosterlink.operators.running import with_position, with_previous
 from rosterlink.schemas import UNKNOWN_CONTRACT
 from rosterlink.sources.scratch import materialize
 from rosterlink.sources.tables import HEAVY_WORK, spread
@@ -17,18 +17,23 @@ from rosterlink.sources.tables import HEAVY_WORK, spread
 LATEST_CAPTURE = "fetched_at, capture_id"
 
 
-def current_captures(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """(url, html) of the latest successful capture of each url, or of each of the given `urls`.
+def current_captures(pages: DataFrame, wanted: Measured | None = None) -> DataFrame:
+    """(url, html) of the latest successful capture of each url, or of each url that is `wanted`.
 
-    Parsing is the costly step, so superseded and unwanted captures are dropped before it.
+    Unwanted captures are dropped as they are read, and superseded ones before they are parsed.
     """
-    current = aggregate(
-        pages.where("html IS NOT NULL"), ["url"], html=f"max_by(html, struct({LATEST_CAPTURE}))"
-    )
-    if urls is None:
-        return current
-    wanted, is_small = measured(urls.toDF("url").distinct())
-    return current.join(wanted.hint("broadcast" if is_small else "merge"), "url", "left_semi")
+
+    def latest(captures: DataFrame) -> DataFrame:
+        newest = f"max_by(html, struct({LATEST_CAPTURE}))"
+        return aggregate(captures.where("html IS NOT NULL"), ["url"], html=newest)
+
+    if wanted is None:
+        return latest(pages)
+    urls = wanted.rows.select("url")
+    if wanted.is_small:
+        return latest(pages.join(F.broadcast(urls), "url", "left_semi"))
+    likely = latest(possibly_among(pages, urls, "url"))
+    return likely.join(urls.distinct().hint("merge"), "url")
 
 
 def with_search_rows(pages: DataFrame) -> DataFrame:
@@ -85,7 +90,10 @@ def resolve_links(catalog: DataFrame, profile_pages: DataFrame, site: Site) -> D
 
 
 def catalog_from_pages(search_pages: DataFrame, profile_pages: DataFrame, site: Site) -> DataFrame:
-    """One row per profile that any search page links to, as it was last listed and captured."""
+    """One row per profile that any search page links to, as it was last listed and captured.
+
+    profile_captured tells whether the profile itself has been.
+    """
     listings = extract_search_rows(search_pages.drop("url")).where("href <> ''")
     listings = compute_once(listings, url=site.resolve("href")).drop("href")
     players = keep_greatest(
@@ -95,6 +103,7 @@ def catalog_from_pages(search_pages: DataFrame, profile_pages: DataFrame, site:
     return (
         with_market_values(players)
         .join(details, "url", "left")
+        .withColumn("profile_captured", F.col("contract_end").isNotNull())
         .withColumn("contract_end", unless_retired("contract_end"))
         .selectExpr(
             "url AS profile_url",
@@ -105,10 +114,21 @@ def catalog_from_pages(search_pages: DataFrame, profile_pages: DataFrame, site:
             "contract_end",
             "fetched_at AS last_seen",
             "captures",
+            "profile_captured",
         )
     )
 
 
+def with_entry_numbers(captured: DataFrame) -> DataFrame:
+    """Give `catalog_from_pages` a candidate_id, which decides among homonyms.
+
+    The player whom most search pages list comes first, and after that the lowest url.
+    """
+    ranked = captured.withColumn("obscurity", -F.col("captures"))
+    numbered = with_position(materialize(ranked), [], ["obscurity", "profile_url"], "candidate_id")
+    return numbered.drop("obscurity")
+
+
 def contract_changes(profile_pages: DataFrame) -> DataFrame:
     """The captures of a profile that show another contract end than the dated one before."""
     details = extract_profile_details(profile_pages)

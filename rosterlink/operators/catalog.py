@@ -7,9 +7,19 @@ from rosterlink.functions.amounts import amount_in_millions
 from rosterlink.functions.dates import parse_date
 from rosterlink.functions.names import match_key
 from rosterlink.functions.text import has_token, or_empty
+from rosterlink.functions.urls import Site
 from rosterlink.operators.frames import compute_once, keep_least
-from rosterlink.operators.joins import lookup_join
-from rosterlink.schemas import ACTIVE, RETIRED, RETIRED_CONTRACT, RETIRED_VALUE, UNKNOWN_CONTRACT
+from rosterlink.operators.joins import lookup_join, measured
+from rosterlink.schemas import (
+    ACTIVE,
+    NO_PROFILE_MESSAGE,
+    RETIRED,
+    RETIRED_CONTRACT,
+    RETIRED_VALUE,
+    UNKNOWN_CONTRACT,
+    UNKNOWN_VALUE,
+    VALUE_TOLERANCE,
+)
 from rosterlink.sources.scratch import materialize
 
 
@@ -40,12 +50,15 @@ def unless_retired(contract_end: str) -> Column:
 def catalog_entries(catalog: DataFrame, *details: str) -> DataFrame:
     """The entries that have a usable name: candidate_id, candidate_key, market_value, `details`.
 
-    A catalogue built from captured pages has its values already, and takes its ids from its urls.
+    A catalogue built from captured pages has its values already. The detail `failure` says why an
+    entry cannot be used in a report, which is when its profile was never captured.
     """
     if "market_value" not in catalog.columns:
         catalog = with_market_values(catalog)
-    if "candidate_id" not in catalog.columns:
-        catalog = catalog.withColumn("candidate_id", F.xxhash64("profile_url"))
+    failure = "string(NULL)"
+    if "profile_captured" in catalog.columns:
+        failure = f"if(profile_captured, NULL, '{NO_PROFILE_MESSAGE}' || profile_url)"
+    catalog = catalog.withColumn("failure", F.expr(failure))
     keyed = compute_once(catalog, candidate_key=match_key("player_name"))
     usable = keyed.where(has_token("candidate_key"))
     return usable.select("candidate_id", "candidate_key", "market_value", *details)
@@ -83,3 +96,40 @@ def hidden_homonyms(catalog: DataFrame) -> DataFrame:
             "same_birth_date",
         )
     )
+
+
+def merge_captured(catalog: DataFrame, captured: DataFrame, site: Site) -> DataFrame:
+    """The catalogue brought up to date from `catalog_from_pages`, paired by profile url.
+
+    Pages count as newer, but an unknown value or date on them never erases a known one. Entries
+    keep their id, club and position; players seen only on pages are added without those.
+    merge_action is kept (not on any page), confirmed, updated or inserted.
+    """
+    link = F.when(F.col("href") != "", site.resolve("href"))
+    entries = compute_once(with_market_values(catalog), profile_url=link)
+    pages = measured(captured.selectExpr("profile_url", "struct(*) AS page"))
+    has_value = f"page.market_value <> {UNKNOWN_VALUE}"
+    is_newer = {
+        "player_name": "page IS NOT NULL",
+        "player_status": has_value,
+        "market_value": has_value,
+        "birth_date": f"page.birth_date NOT IN ('', '{UNKNOWN_CONTRACT}')",
+        "contract_end": f"page.contract_end NOT IN ('', '{UNKNOWN_CONTRACT}')",
+    }
+    differs = {field: f"NOT page.{field} <=> {field}" for field in is_newer}
+    differs["market_value"] = f"abs(page.market_value - market_value) > {VALUE_TOLERANCE}D"
+    has_changed = " OR ".join(f"{is_newer[field]} AND {differs[field]}" for field in is_newer)
+    known = lookup_join(entries, pages, ["profile_url"], ["candidate_id"]).selectExpr(
+        *("candidate_id", "profile_url", "club", "poste", "page.last_seen"),
+        *(f"if({newer}, page.{field}, {field}) AS {field}" for field, newer in is_newer.items()),
+        "market_value AS previous_value",
+        f"""CASE WHEN page IS NULL THEN 'kept' WHEN {has_changed} THEN 'updated'
+                 ELSE 'confirmed' END AS merge_action""",
+    )
+    unpaired = pages.rows.join(entries.select("profile_url").distinct(), "profile_url", "left_anti")
+    added = unpaired.selectExpr("page.*", "'inserted' AS merge_action")
+    return known.unionByName(added, allowMissingColumns=True).select(
+        *("candidate_id", "profile_url", "player_name", "club", "poste", "player_status"),
+        *("market_value", "birth_date", "contract_end", "previous_value", "last_seen"),
+        "merge_action",
+    )

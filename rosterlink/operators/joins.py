@@ -28,6 +28,14 @@ MIN_TILE_SIDE = 200
 _ESTIMATE_STEP = 16
 # Cutting a key finer than this would only repeat more rows without balancing the tasks better.
 _PIECES_PER_PARTITION = 16
+_FILTER_WORDS = 2**20
+
+
+class Measured(NamedTuple):
+    """A materialized table, and whether it has proved small enough to be broadcast."""
+
+    rows: DataFrame
+    is_small: bool
 
 
 class Side(NamedTuple):
@@ -113,15 +121,27 @@ def _on_grid(
     return placed(left, "_line", "_column"), placed(right, "_column", "_line"), tile
 
 
-def measured(table: DataFrame) -> tuple[DataFrame, bool]:
-    """The table computed now, and whether it has proved small enough to be broadcast."""
-    table, size = materialize_sized(table)
-    return table, size <= broadcast_limit(table.sparkSession)
+def measured(table: DataFrame, *columns: str) -> Measured:
+    """The table computed now, and whether it, or these columns of it, may be broadcast."""
+    table, size = materialize_sized(table, *columns)
+    return Measured(table, size <= broadcast_limit(table.sparkSession))
+
+
+def possibly_among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows whose column `on` is among that of `keys`, and some others, without a shuffle.
+
+    The test is a Bloom filter of fixed size. It lets more pass beyond some ten million keys.
+    """
+    word = f"pmod(xxhash64({on}) >> 18, {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int((xxhash64({on}) >> {at}) & 63))" for at in (0, 6, 12))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    all_set = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(words), all_set, "left_semi")
 
 
 def lookup_join(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Measured,
     on: Sequence[str],
     identity: Sequence[str],
     how: str = "left",
@@ -129,11 +149,11 @@ def lookup_join(
 ) -> DataFrame:
     """Left or inner join of `rows` to a `table` that has one row, or few, per key.
 
-    The table is computed and measured first. A small one is broadcast, and the rows stay where they
-    are. Otherwise the rows of a hot key are salted by their `identity` columns, and the table's row
-    is repeated for each salt; the keys of the rows are then read twice.
+    The table is `measured` first, unless it has been. A small one is broadcast, and the rows stay
+    where they are. Otherwise the rows of a hot key are salted by their `identity` columns, and the
+    table's row is repeated for each salt; the keys of the rows are then read twice.
     """
-    table, is_small = measured(table)
+    table, is_small = table if isinstance(table, Measured) else measured(table)
     if is_small:
         return rows.join(F.broadcast(table), list(on), how)
 

@@ -19,7 +19,7 @@ from rosterlink.operators.captures import (
 )
 from rosterlink.operators.catalog import matchable_entries, with_market_values
 from rosterlink.operators.frames import aggregate, keep_greatest, keep_least
-from rosterlink.operators.joins import lookup_join
+from rosterlink.operators.joins import Measured, lookup_join, measured
 from rosterlink.operators.matching import best_matches
 from rosterlink.operators.names import expand_variants, searchable
 from rosterlink.operators.results import result_records
@@ -32,7 +32,7 @@ from rosterlink.sources.tables import spread
 def search_requests(names: DataFrame, site: Site) -> DataFrame:
     """The search urls of each searchable name, numbered by variant_pos."""
     keys = spread(searchable(names).select("nom", "match_key"))
-    variants = expand_variants(keys, "match_key")
+    variants = expand_variants(keys, "match_key", site.max_expanded_tokens)
     return variants.withColumn("url", site.search_url("variant_text")).drop("reduced")
 
 
@@ -48,8 +48,8 @@ def distinct_requests(names: DataFrame, site: Site) -> DataFrame:
 
 def page_candidates(names: DataFrame, search_pages: DataFrame, site: Site) -> DataFrame:
     """The scored players on each name's search pages; of those with one key, the first met."""
-    requests = materialize(search_requests(names, site).drop("variant_text"))
-    listings = extract_search_rows(current_captures(search_pages, requests.select("url")))
+    requests = measured(search_requests(names, site).drop("variant_text"), "url")
+    listings = extract_search_rows(current_captures(search_pages, requests))
     listings = with_market_values(listings).select(
         "url",
         "row_pos",
@@ -59,17 +59,17 @@ def page_candidates(names: DataFrame, search_pages: DataFrame, site: Site) -> Da
         "player_status",
         "market_value",
     )
-    met = lookup_join(requests, listings, ["url"], ["nom"], "inner").drop("url")
+    met = lookup_join(requests.rows, listings, ["url"], ["nom"], "inner").drop("url")
     return with_score(keep_least(met, ["nom", "candidate_key"], "variant_pos, row_pos"))
 
 
 def page_winners(
     names: DataFrame, search_pages: DataFrame, site: Site, threshold: float = MATCH_THRESHOLD
-) -> DataFrame:
+) -> Measured:
     """Each name's best candidate that reaches the threshold: by score, value, then first met."""
     found = page_candidates(names, search_pages, site).where(F.col("score") >= threshold)
     best = keep_greatest(found, ["nom"], "score, market_value, -variant_pos, -row_pos")
-    return materialize(
+    return measured(
         best.selectExpr("nom", "profile_url AS url", "player_name", "player_status", "market_value")
     )
 
@@ -84,8 +84,12 @@ def resolve_on_pages(
 ) -> DataFrame:
     """The `result_records` of the names. A winner whose profile is not captured goes to review."""
     winners = page_winners(names, search_pages, site, threshold)
-    details = extract_profile_details(current_captures(profile_pages, winners.select("url")))
-    detailed = lookup_join(winners, details, ["url"], ["nom"]).selectExpr(
+    details = extract_profile_details(current_captures(profile_pages, winners))
+    if winners.is_small:
+        detailed = winners.rows.join(details.hint("merge"), "url", "left")
+    else:
+        detailed = lookup_join(winners.rows, details, ["url"], ["nom"])
+    detailed = detailed.selectExpr(
         "*", f"if(contract_end IS NULL, '{NO_PROFILE_MESSAGE}' || url, NULL) AS failure"
     )
     return result_records(names, detailed, run_time)
@@ -102,7 +106,7 @@ def pages_to_fetch(
         return captures.union(needs.selectExpr(*page, "'needed'"))
 
     searches = events("search", search_requests(names, site), search_pages)
-    profiles = events("profile", page_winners(names, search_pages, site), profile_pages)
+    profiles = events("profile", page_winners(names, search_pages, site).rows, profile_pages)
     urls = aggregate(
         searches.union(profiles),
         ["page_kind", "url"],
@@ -123,7 +127,7 @@ def compare_sources(
     """Whether pages and catalogue lead each name to the same profile and value."""
     names = materialize(names)
     captured = profile_pages.where("html IS NOT NULL").select("url").distinct()
-    winners = page_winners(names, search_pages, site)
+    winners = page_winners(names, search_pages, site).rows
     on_pages = lookup_join(winners, captured, ["url"], ["nom"], "inner").selectExpr(
         "nom", "url AS page_url", "market_value AS page_value"
     )

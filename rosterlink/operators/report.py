@@ -1,6 +1,6 @@
 """The eight-column report, and what is asked of its rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,8 @@ from rosterlink.schemas import (
 IS_FLAGGED = f"controle <=> '{NEEDS_REVIEW}'"
 
 
-def _report_fields(results: DataFrame, extra: Sequence[str]) -> DataFrame:
-    """The report's view of each result, worked out once per name instead of once per row."""
+def _report_fields(results: DataFrame, *extra: str) -> DataFrame:
+    """The report's view of each result, with `extra` columns carried along."""
     named = F.col("matched_name") != ""
     shown = F.when(named, F.col("matched_name")).otherwise(F.col("input_name"))
     filed = F.when(named, surname_first("matched_name")).otherwise(capitals_first("input_name"))
@@ -46,30 +46,32 @@ def _report_fields(results: DataFrame, extra: Sequence[str]) -> DataFrame:
     )
 
 
+def report_of_lookups(log: DataFrame, run_date: Column, *extra: str) -> DataFrame:
+    """The report row of each row of a `lookup_log`, followed by these `extra` columns of it."""
+    fields = _report_fields(log, *ORIGIN, *extra).withColumn("run_date", run_date)
+    return fields.select(*ORIGIN, *REPORT_HEADERS, *extra)
+
+
 def _join_back(
-    roster: DataFrame,
-    results: DataFrame,
-    run_date: Column,
-    without_name: Mapping[str, str],
-    extra: Sequence[str] = (),
+    roster: DataFrame, results: DataFrame, run_date: Column, without_name: Mapping[str, str]
 ) -> DataFrame:
     rows = roster.select(*ORIGIN, F.col("nom").alias("input_name"), run_date.alias("run_date"))
-    joined = lookup_join(rows, _report_fields(results, extra), ["input_name"], ORIGIN)
+    joined = lookup_join(rows, _report_fields(results), ["input_name"], ORIGIN)
     blanks = {"nom_inverse": "''", "dob": "''", "fin_contrat": "''", **without_name}
     fields = (
         f"if(input_name IS NULL, {blanks[field]}, {field}) AS {field}" if field in blanks else field
         for field in REPORT_HEADERS
     )
-    return joined.selectExpr(*ORIGIN, *fields, *extra)
+    return joined.selectExpr(*ORIGIN, *fields)
 
 
-def build_report(roster: DataFrame, results: DataFrame, run_date: Column, *extra: str) -> DataFrame:
+def build_report(roster: DataFrame, results: DataFrame, run_date: Column) -> DataFrame:
     """One report row per roster row, given a result for each name. Nameless rows go to review.
 
-    `run_date` is text over the roster's columns; `extra` columns of the results are carried along.
+    `run_date` is text over the roster's columns.
     """
     without_name = {"nom2": "''", "controle": f"'{NEEDS_REVIEW}'"}
-    return _join_back(roster, results, run_date, without_name, extra)
+    return _join_back(roster, results, run_date, without_name)
 
 
 def report_from_store(roster: DataFrame, store: DataFrame, run_date: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from rosterlink.functions.dates import in_utc
 from rosterlink.functions.names import match_key
 from rosterlink.operators.catalog import matchable_entries, stated_contract_end, unless_retired
 from rosterlink.operators.frames import aggregate, keep_greatest
+from rosterlink.operators.joins import Measured, lookup_join
 from rosterlink.operators.matching import best_matches
 from rosterlink.operators.names import distinct_names
 from rosterlink.operators.running import with_previous
@@ -18,6 +19,8 @@ from rosterlink.schemas import (
     MATCH_THRESHOLD,
     NEEDS_REVIEW,
     NO_MATCH_MESSAGE,
+    NO_NAME_MESSAGE,
+    ORIGIN,
     RESULT_FIELDS,
     UNKNOWN_STATUS,
     UNKNOWN_VALUE,
@@ -28,7 +31,7 @@ from rosterlink.sources.scratch import materialize
 TIME_TO_LIVE = timedelta(hours=1)
 
 # What a result takes from a catalogue entry, besides its value.
-RESULT_DETAILS = ("player_name", "player_status", "contract_end", "birth_date")
+RESULT_DETAILS = ("player_name", "player_status", "contract_end", "birth_date", "failure")
 
 LAST_FINISHED = "resolved_at, result_id"
 IS_MATCHED = "review IS NULL AND matched_name <> ''"
@@ -38,13 +41,19 @@ OUTCOME_FLAGS = {
     "with_error": "error_text <> ''",
 }
 _IS_UPDATED = f"market_value > 0 OR player_status <> '{UNKNOWN_STATUS}'"
+_IS_FAILED = f"{OUTCOME_FLAGS['with_error']} OR NOT ({_IS_UPDATED})"
+# The outcome that one of the `result_records` had, told from its stored fields.
+STORED_OUTCOME = f"""
+    CASE WHEN review IS NULL THEN 'matched' WHEN error_text IS NULL THEN 'short'
+         WHEN startswith(error_text, '{NO_MATCH_MESSAGE}') THEN 'no_match'
+         ELSE 'no_profile' END"""
 
 
 def result_records(names: DataFrame, winners: DataFrame, run_time: datetime) -> DataFrame:
     """A record and its outcome for each of the `distinct_names`.
 
-    `winners` has nom, market_value, the `RESULT_DETAILS` and `failure`, a message if the winner's
-    details could not be had. A name without a usable winner gets a record that asks for review.
+    `winners` has nom, market_value and the `RESULT_DETAILS`, of which `failure` is a message if the
+    others could not be had. A name without a usable winner gets a record that asks for review.
     """
     winners = winners.withColumn("contract_end", unless_retired("contract_end"))
     judged = names.join(winners, "nom", "left").selectExpr(
@@ -76,12 +85,43 @@ def resolve_in_catalog(
     threshold: float = MATCH_THRESHOLD,
 ) -> DataFrame:
     """The `result_records` of `distinct_names` from entries that have the `RESULT_DETAILS`."""
-    winners = best_matches(names, entries, threshold).withColumns(
-        {"contract_end": stated_contract_end("contract_end"), "failure": F.expr("string(NULL)")}
-    )
+    winners = best_matches(names, entries, threshold)
+    winners = winners.withColumn("contract_end", stated_contract_end("contract_end"))
     return result_records(names, winners, run_time or datetime.now(timezone.utc))
 
 
+def lookup_log(roster: DataFrame, results: DataFrame | Measured, run_time: datetime) -> DataFrame:
+    """One lookup per roster row, given each name's result and outcome. Each file is one run.
+
+    A row without a name has the outcome no_name. The ids are handed out as the rows are computed,
+    so write the log before using it twice.
+    """
+    rows = roster.selectExpr(*ORIGIN, "nom AS input_name")
+    nameless = {
+        "market_value": UNKNOWN_VALUE,
+        "player_status": ACTIVE,
+        "contract_end": "",
+        "birth_date": "",
+        "review": NEEDS_REVIEW,
+        "error_text": NO_NAME_MESSAGE,
+        "resolved_at": in_utc(run_time),
+        "outcome": "no_name",
+    }
+    filled = {
+        field: F.when(F.isnull("input_name"), value).otherwise(F.col(field))
+        for field, value in nameless.items()
+    }
+    lookups = lookup_join(rows, results, ["input_name"], ORIGIN).withColumns(filled)
+    return lookups.selectExpr(
+        *ORIGIN,
+        "monotonically_increasing_id() AS result_id",
+        "xxhash64(source_file) AS run_id",
+        *RESULT_FIELDS,
+        "outcome",
+        f"({_IS_FAILED}) IS TRUE AS failed",
+    )
+
+
 def latest_results(log: DataFrame) -> DataFrame:
     """Each name's last finished lookup with its result_id. Also works on a stream."""
     named = log.where("input_name IS NOT NULL").select(*RESULT_FIELDS, "result_id")
@@ -90,9 +130,8 @@ def latest_results(log: DataFrame) -> DataFrame:
 
 def latest_results_with_counts(log: DataFrame) -> DataFrame:
     """`latest_results` with the number of lookups that each name has had."""
-    named = log.where("input_name IS NOT NULL")
-    counts = aggregate(named, ["input_name"], lookups="count(DISTINCT result_id)")
-    return latest_results(log).join(counts, "input_name")
+    lookups = log.where("input_name IS NOT NULL").select(*RESULT_FIELDS, "result_id").distinct()
+    return keep_greatest(lookups, ["input_name"], LAST_FINISHED, lookups="count(*)")
 
 
 def merge_results(store: DataFrame, log: DataFrame) -> DataFrame:
@@ -165,7 +204,7 @@ def outdated_results(store: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def failed_lookups(log: DataFrame) -> DataFrame:
     """The lookups that ended in an error or without any data, each once."""
-    failed = log.where(f"{OUTCOME_FLAGS['with_error']} OR NOT ({_IS_UPDATED})")
+    failed = log.where(_IS_FAILED)
     message = f"coalesce(nullif(error_text, ''), '{INCOMPLETE_MESSAGE}') AS error_text"
     return failed.selectExpr("result_id", "run_id", "input_name", message).distinct()
 

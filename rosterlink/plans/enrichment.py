@@ -1,36 +1,54 @@
 """Enriching rosters with each player's value, birth date and contract end.
 
 Every job writes `<output>/report`, one row per roster row in input order, and `<output>/review`,
-the rows that a person must check. Jobs that keep results do so in `<output>/store`.
+the rows that a person must check. Jobs that look names up also write `<output>/lookups`, which says
+how each lookup ended and why, and those that keep results do so in `<output>/store`.
 """
 
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.functions.dates import in_utc, report_date
+from rosterlink.functions.names import match_key
+from rosterlink.functions.text import tokens
 from rosterlink.functions.urls import Site
+from rosterlink.functions.variants import is_reduced
 from rosterlink.operators.catalog import matchable_entries
 from rosterlink.operators.frames import in_input_order, require_columns
+from rosterlink.operators.joins import Measured, measured
 from rosterlink.operators.names import distinct_names
 from rosterlink.operators.page_lookup import resolve_on_pages
-from rosterlink.operators.report import IS_FLAGGED, build_report, report_from_store
-from rosterlink.operators.results import RESULT_DETAILS, TIME_TO_LIVE, is_fresh, resolve_in_catalog
+from rosterlink.operators.report import IS_FLAGGED, report_from_store, report_of_lookups
+from rosterlink.operators.results import (
+    RESULT_DETAILS,
+    STORED_OUTCOME,
+    TIME_TO_LIVE,
+    failed_lookups,
+    is_fresh,
+    lookup_log,
+    resolve_in_catalog,
+    run_summaries,
+)
 from rosterlink.plans.delivery import Figures, JobResult, deliver, finish, quarantine
 from rosterlink.plans.store import result_store
 from rosterlink.schemas import (
     LOCATED_HEADERS,
     MATCH_THRESHOLD,
+    NEEDS_REVIEW,
     ORIGIN,
     REPORT_HEADERS,
     RESULT_FIELDS,
     ROSTER_HEADERS,
 )
 from rosterlink.sources.scratch import materialize, materialize_counting
+from rosterlink.sources.tables import write_counting, write_table
 from rosterlink.sources.workbooks import Workbooks, read_workbooks
 
+REASONS = ("outcome", "error_text")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -40,6 +58,7 @@ class Run:
     time: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
     file_format: str = "parquet"
     threshold: float = MATCH_THRESHOLD
+    workbook_name: str | None = None
 
     def date_text(self) -> Column:
         return report_date(F.lit(in_utc(self.time).date()))
@@ -53,13 +72,27 @@ def _roster_rows(roster: DataFrame | Workbooks, run: Run) -> tuple[DataFrame, Fi
     return require_columns(roster, [*ORIGIN, "nom"]), {}
 
 
-def _publish(report: DataFrame, run: Run, figures: Figures) -> JobResult:
-    report, counts = materialize_counting(
-        in_input_order(report), rows="true", matched="controle IS NULL", to_review=IS_FLAGGED
-    )
-    deliver(report, REPORT_HEADERS, f"{run.output}/report", run.file_format)
-    deliver(report.where(IS_FLAGGED), LOCATED_HEADERS, f"{run.output}/review", run.file_format)
-    return finish("enrichment", run.output, report, figures | counts)
+def _counts(flag: str) -> dict[str, str]:
+    return {"rows": "true", "matched": f"{flag} IS NULL", "to_review": f"{flag} = '{NEEDS_REVIEW}'"}
+
+
+def _deliver(ordered: DataFrame, run: Run, *reasons: str) -> Figures:
+    how = {"file_format": run.file_format, "workbook_name": run.workbook_name}
+    review_headers = LOCATED_HEADERS | dict(zip(reasons, reasons))
+    report = deliver(ordered, REPORT_HEADERS, f"{run.output}/report", **how)
+    return report | deliver(ordered.where(IS_FLAGGED), review_headers, f"{run.output}/review", **how)
+
+
+def _publish(
+    rows: DataFrame, results: DataFrame | Measured, run: Run, figures: Figures, *extra: str
+) -> JobResult:
+    """Log one lookup per row. Report and review are views of the written log."""
+    log = lookup_log(rows, results, run.time)
+    log, counts = write_counting(log, f"{run.output}/lookups", **_counts("review"))
+    ordered = report_of_lookups(in_input_order(log), run.date_text(), *REASONS)
+    figures = figures | counts | _deliver(ordered, run, *REASONS)
+    log = log.withColumn("from_store", F.col("outcome") == "reused")
+    return finish("enrichment", run.output, report_of_lookups(log, run.date_text(), *extra), figures)
 
 
 def enrich_from_catalog(roster: DataFrame | Workbooks, catalog: DataFrame, run: Run) -> JobResult:
@@ -67,19 +100,36 @@ def enrich_from_catalog(roster: DataFrame | Workbooks, catalog: DataFrame, run:
     rows, figures = _roster_rows(roster, run)
     names, entries = materialize(distinct_names(rows)), matchable_entries(catalog, *RESULT_DETAILS)
     results = resolve_in_catalog(names, entries, run.time, run.threshold)
-    return _publish(build_report(rows, results, run.date_text()), run, figures)
+    return _publish(rows, results, run, figures)
 
 
 def resolve_and_store(
-    roster: DataFrame, search_pages: DataFrame, profile_pages: DataFrame, site: Site, run: Run
-) -> DataFrame:
-    """Look up each distinct name on captured pages, and upsert its record into the store."""
+    roster: DataFrame,
+    search_pages: DataFrame,
+    profile_pages: DataFrame,
+    site: Site,
+    run: Run,
+    reusable: DataFrame | None = None,
+) -> tuple[Measured, Figures]:
+    """The result of each distinct name, from the `reusable` results or else from captured pages.
+
+    New results are upserted into the store. The figure reduced_names counts the names that had too
+    many tokens to be searched in every ordering.
+    """
     names = distinct_names(roster)
-    results = materialize(
-        resolve_on_pages(names, search_pages, profile_pages, site, run.time, run.threshold)
-    )
-    result_store(roster.sparkSession, run.output).upsert(results)
-    return results
+    if reusable is not None:
+        is_answered = F.col("nom") == F.col("input_name")
+        reused = require_columns(reusable, RESULT_FIELDS).join(names, is_answered, "left_semi")
+        names = names.join(reusable, is_answered, "left_anti")
+    results = resolve_on_pages(names, search_pages, profile_pages, site, run.time, run.threshold)
+    if reusable is not None:
+        results = results.union(reused.selectExpr("*", "'reused'"))
+
+    is_new, counted = F.col("outcome") != "reused", Observation()
+    reduced = is_new & is_reduced(tokens(match_key("input_name")), site.max_expanded_tokens)
+    results = measured(results.observe(counted, F.count_if(reduced).alias("reduced_names")))
+    result_store(roster.sparkSession, run.output).upsert(results.rows.where(is_new))
+    return results, counted.get
 
 
 def enrich_from_pages(
@@ -88,11 +138,14 @@ def enrich_from_pages(
     profile_pages: DataFrame,
     site: Site,
     run: Run,
+    stored: DataFrame | None = None,
+    time_to_live: timedelta = TIME_TO_LIVE,
 ) -> JobResult:
-    """Enrich a roster from captured search and profile pages."""
+    """Enrich a roster from captured pages. Names with a fresh `stored` result are not looked up."""
     rows, figures = _roster_rows(roster, run)
-    results = resolve_and_store(rows, search_pages, profile_pages, site, run)
-    return _publish(build_report(rows, results, run.date_text()), run, figures)
+    fresh = None if stored is None else stored.where(is_fresh(run.time, time_to_live))
+    results, searches = resolve_and_store(rows, search_pages, profile_pages, site, run, fresh)
+    return _publish(rows, results, run, figures | searches)
 
 
 def enrich_workbooks(
@@ -120,11 +173,11 @@ def enrich_incrementally(
     store = result_store(rows.sparkSession, run.output)
     fresh = is_fresh(run.time, time_to_live)
 
-    known = stored.withColumn("from_store", fresh)
+    known = stored.withColumn("outcome", F.lit("reused"))
     if store.exists():
         # What earlier runs wrote here counts before the given results, unless those are fresh.
         written = store.read().join(stored.where(fresh), "input_name", "left_anti")
-        written = written.withColumn("from_store", F.lit(False))
+        written = written.withColumn("outcome", F.expr(STORED_OUTCOME))
         known = known.join(written, "input_name", "left_anti").unionByName(written)
 
     answered = known.where(fresh).selectExpr("input_name AS nom")
@@ -132,16 +185,22 @@ def enrich_incrementally(
     entries = matchable_entries(catalog, *RESULT_DETAILS)
     looked_up = resolve_in_catalog(pending, entries, run.time, run.threshold)
     untouched = known.join(pending.selectExpr("nom AS input_name"), "input_name", "left_anti")
-    results = materialize(
-        untouched.unionByName(looked_up.selectExpr(*RESULT_FIELDS, "false AS from_store"))
-    )
+    results = materialize(untouched.unionByName(looked_up))
     store.replace(results)
-
-    report = build_report(rows, results.where(fresh), run.date_text(), "from_store")
-    return _publish(report.fillna({"from_store": False}), run, figures)
+    return _publish(rows, results.where(fresh), run, figures, "from_store")
 
 
 def enrich_from_store(roster: DataFrame | Workbooks, stored: DataFrame, run: Run) -> JobResult:
     """Write the report from stored results of any age, without matching anything."""
     rows, figures = _roster_rows(roster, run)
-    return _publish(report_from_store(rows, stored, run.date_text()), run, figures)
+    report = in_input_order(report_from_store(rows, stored, run.date_text()))
+    report, counts = materialize_counting(report, **_counts("controle"))
+    return finish("enrichment", run.output, report, figures | counts | _deliver(report, run))
+
+
+def account_for_lookups(spark: SparkSession, output: str) -> DataFrame:
+    """The log of the enrichment at `output`, after writing its `failures` and `summaries` there."""
+    log = spark.read.parquet(f"{output}/lookups")
+    write_table(failed_lookups(log), f"{output}/failures")
+    write_table(run_summaries(log), f"{output}/summaries")
+    return log

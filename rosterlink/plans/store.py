@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterlink.functions.urls import Site
-from rosterlink.operators.captures import catalog_from_pages
+from rosterlink.operators.captures import catalog_from_pages, with_entry_numbers
+from rosterlink.operators.catalog import merge_captured
 from rosterlink.operators.linking import apply_verdicts
 from rosterlink.operators.results import merge_results
 from rosterlink.schemas import RESULT
@@ -37,8 +38,17 @@ def _replace(rows: DataFrame, path: str) -> DataFrame:
 def build_catalog(
     search_pages: DataFrame, profile_pages: DataFrame, site: Site, output: str
 ) -> DataFrame:
-    """Write the players on all captured pages to `<output>/catalog`."""
-    return _replace(catalog_from_pages(search_pages, profile_pages, site), f"{output}/catalog")
+    """Write the players on all captured pages, `with_entry_numbers`, to `<output>/catalog`."""
+    captured = catalog_from_pages(search_pages, profile_pages, site)
+    return _replace(with_entry_numbers(captured), f"{output}/catalog")
+
+
+def refresh_catalog(
+    catalog: DataFrame, search_pages: DataFrame, profile_pages: DataFrame, site: Site, output: str
+) -> DataFrame:
+    """Write the catalogue with what captured pages add and change to `<output>/refreshed`."""
+    captured = catalog_from_pages(search_pages, profile_pages, site)
+    return _replace(merge_captured(catalog, captured, site), f"{output}/refreshed")
 
 
 def correct_links(

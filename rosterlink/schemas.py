@@ -10,6 +10,7 @@ RETIRED_CONTRACT = "fin de carriere"
 UNKNOWN_CONTRACT = "?"
 NEEDS_REVIEW = "A verifier"
 NO_MATCH_MESSAGE = "Aucun joueur trouvé avec le nom "
+NO_NAME_MESSAGE = "Nom absent"
 NO_PROFILE_MESSAGE = "Profil non capturé : "
 INCOMPLETE_MESSAGE = "Traitement incomplet"
 

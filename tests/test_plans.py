@@ -1,10 +1,13 @@
 """The physical plans do no more work than they must."""
 
 import re
+from threading import get_ident
 
 import pytest
 
+from rosterlink.operators.captures import current_captures
 from rosterlink.operators.catalog import matchable_entries
+from rosterlink.operators.joins import Measured
 from rosterlink.operators.matching import matches, searched_names
 from rosterlink.queries.index import named_queries
 from rosterlink.sources.tables import read_tables
@@ -48,6 +51,23 @@ def test_each_page_is_parsed_once(plan):
     assert text.count("_read_search_pages") == text.count("_read_profile_pages") == 1
 
 
+@pytest.mark.parametrize("is_small", [True, False])
+def test_unwanted_pages_are_dropped_before_their_html_is_shuffled(cluster_like, data_folder, is_small):
+    (pages,) = read_tables(cluster_like, f"{data_folder}/sf0.001", "profile_pages")
+    urls = pages.where("html IS NOT NULL").select("url").distinct().limit(5).checkpoint()
+    current = current_captures(pages, Measured(urls, is_small))
+    assert "LeftSemi" in plan_of(current).partition("partial_max_by")[2]
+    assert current.count() == 5
+
+
+def test_enrichment_from_pages_checkpoints_four_times(plan, spark, monkeypatch):
+    frame, calls = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: calls.append(get_ident()) or checkpoint(df))
+    plan("enrich_roster_from_pages")
+    assert calls.count(get_ident()) == 4
+
+
 def test_rankings_are_cut_before_their_shuffle(plan):
     assert re.search(r"WindowGroupLimit .*Partial", plan("top_value_movers"))
 
