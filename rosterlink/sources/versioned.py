@@ -3,24 +3,29 @@
 Each change is an ordinary Parquet write to a new numbered folder, and counts only once Spark has
 marked it with `_SUCCESS`. A stopped write is therefore invisible, and nothing is ever deleted or
 rewritten in place. One job at a time may write to a table.
+
+Recent changes are merged among themselves. An older version is rewritten only once the changes on
+top of it outweigh it, so a row is rewritten a logarithmic number of times.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlink.sources.filesystem import child_names, exists
+from rosterlink.operators.joins import measured
+from rosterlink.sources.filesystem import child_names, exists, folder_size
 
-# After this many upserts the table is written out whole, so that reads stay cheap.
-MAX_PENDING_UPSERTS = 8
+# Beyond this many versions the recent ones are merged, so that reads stay cheap.
+MAX_UNMERGED_VERSIONS = 8
+# A lookup of up to so many values hands them to the Parquet reader, which then skips most pages.
+MAX_PUSHED_VALUES = 5_000
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_VERSION_NAME = re.compile(r"(\d{8})-(whole|delta|batch-\d+)")
+_VERSION_NAME = re.compile(r"(\d{8})-(whole|delta|batch-\d+|since-\d+)")
 
 
 @dataclass(frozen=True)
@@ -29,27 +34,55 @@ class _Version:
     kind: str
     path: str
 
+    @property
+    def first_covered(self) -> int:
+        """The number of the oldest version that this one stands for."""
+        if self.kind.startswith("since-"):
+            return int(self.kind.removeprefix("since-"))
+        return 0 if self.kind == "whole" else self.number
+
 
 class VersionedTable:
-    """The table at `path`. With a `key` it takes upserts, without one appends."""
+    """The table at `path`. With a `key` it takes upserts, without one appends.
+
+    Rows are stored in the order of a hash of the columns `indexed`, if any, for the sake of
+    `lookup`. With a key, those must be among its columns.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        indexed: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = tuple(key)
+        self.indexed = tuple(indexed)
 
     def exists(self) -> bool:
         return bool(self._current())
 
     def read(self) -> DataFrame:
         """The rows as of the last finished write; none if there was none."""
-        versions = self._current()
-        if len(versions) <= 1 or not self.key:
-            return self._scan(*versions)
-        return self._newest_per_key(versions)
+        return self._merged(self._current())
+
+    def lookup(self, values: DataFrame) -> DataFrame:
+        """The rows whose `indexed` columns hash like those of any row of `values`.
+
+        The others are dropped before any shuffle, and for few values are mostly not even read.
+        """
+        hashes = values.select(self._hash()).distinct()
+        few = [f"{value}L" for (value,) in hashes.limit(MAX_PUSHED_VALUES + 1).collect()]
+        if len(few) <= MAX_PUSHED_VALUES:
+            listed = f"_hash IN ({', '.join(few)})" if few else "false"
+            return self._merged(self._current(), lambda rows: rows.where(listed))
+        hashes, is_small = measured(hashes)
+        wanted = hashes.hint("broadcast" if is_small else "merge")
+        return self._merged(self._current(), lambda rows: rows.join(wanted, "_hash", "left_semi"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. They may derive from `read`."""
@@ -58,17 +91,14 @@ class VersionedTable:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows and return them as written. A stream's batch is added only the first time."""
         if batch_id is None:
-            return self._write(rows, "delta")
+            return self._add(rows, "delta")
         kind = f"batch-{batch_id}"
         earlier = [old for old in self._all() if old.kind == kind and self._finished(old)]
-        return self._scan(*earlier) if earlier else self._write(rows, kind)
+        return self._merged(earlier) if earlier else self._add(rows, kind)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Put rows in place of all stored rows with their keys, and return them as written."""
-        written = self._write(rows, "delta")
-        if len(self._current()) > MAX_PENDING_UPSERTS:
-            self.compact()
-        return written
+        return self._add(rows, "delta")
 
     def compact(self) -> None:
         """Write the table out as one version, after which all earlier ones are obsolete."""
@@ -88,25 +118,49 @@ class VersionedTable:
         return exists(self.spark, f"{version.path}/_SUCCESS")
 
     def _current(self) -> list[_Version]:
-        """The last whole version and the changes since, oldest first."""
+        """The finished versions that no later one stands for, oldest first."""
         current = []
-        for version in filter(self._finished, reversed(self._all())):
-            current.append(version)
-            if version.kind == "whole":
-                break
+        for version in reversed(self._all()):
+            is_covered = current and version.number >= current[-1].first_covered
+            if not is_covered and self._finished(version):
+                current.append(version)
         return current[::-1]
 
-    def _scan(self, *versions: _Version) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
+    def _hash(self) -> Column:
+        return F.xxhash64(*self.indexed).alias("_hash")
 
-    def _newest_per_key(self, versions: Sequence[_Version]) -> DataFrame:
-        layers = (self._scan(one).withColumn("_version", F.lit(one.number)) for one in versions)
+    def _merged(
+        self, versions: Sequence[_Version], narrowed: Callable = lambda rows: rows
+    ) -> DataFrame:
+        """The rows of these versions that pass `narrowed`; of each key, the newest version's."""
+        reader = self.spark.read.schema(StructType([*self.schema]).add("_hash", "long"))
+        rows = reader.parquet(*(version.path for version in versions))
+        if len(versions) <= 1 or not self.key:
+            return narrowed(rows).select(*self.schema.names)
+        number = F.regexp_extract("_metadata.file_path", r"(\d{8})-[^/]*/[^/]*$", 1).cast("int")
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        stacked = reduce(DataFrame.union, layers)
-        return stacked.withColumn("_age", age).where("_age = 1").drop("_age", "_version")
+        stacked = narrowed(rows.withColumn("_version", number))
+        return stacked.withColumn("_age", age).where("_age = 1").select(*self.schema.names)
+
+    def _add(self, rows: DataFrame, kind: str) -> DataFrame:
+        written = self._write(rows, kind)
+        versions = self._current()
+        if len(versions) > MAX_UNMERGED_VERSIONS:
+            sizes = [folder_size(self.spark, version.path) for version in versions]
+            outweighed = [at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])]
+            if outweighed:
+                recent = versions[outweighed[0] :]
+                self._write(self._merged(recent), f"since-{recent[0].first_covered}")
+        return written
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         number = max((version.number for version in self._all()), default=0) + 1
         version = _Version(number, kind, f"{self.path}/{number:08d}-{kind}")
-        rows.select(*self.schema.names).write.option(_MARK_SUCCESS, True).parquet(version.path)
-        return self._scan(version)
+        rows = rows.select(*self.schema.names)
+        if self.indexed:
+            # A global sort reads its input twice, which a stream's batch should not be.
+            is_change = version.first_covered == number
+            rows = rows.select("*", self._hash())
+            rows = rows.sortWithinPartitions("_hash") if is_change else rows.orderBy("_hash")
+        rows.write.option(_MARK_SUCCESS, True).parquet(version.path)
+        return self._merged([version])

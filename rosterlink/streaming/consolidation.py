@@ -1,16 +1,19 @@
 """Consolidating report workbooks as they land."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlink.operators.consolidation import consolidate, not_yet_in
-from rosterlink.schemas import CONSOLIDATED_COLUMNS, CONSOLIDATED_HEADERS
+from rosterlink.schemas import CONSOLIDATED_COLUMNS, CONSOLIDATED_HEADERS, FILES
+from rosterlink.sources.filesystem import child_names
+from rosterlink.sources.folders import Listing, list_folder
+from rosterlink.sources.scratch import materialize
 from rosterlink.sources.tables import text_schema
 from rosterlink.sources.versioned import VersionedTable
-from rosterlink.sources.workbooks import QUARANTINE_COLUMNS, read_workbooks
+from rosterlink.sources.workbooks import QUARANTINE_COLUMNS, is_workbook, read_workbooks
 from rosterlink.streaming.job import StreamingJob
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class WorkbookConsolidation(StreamingJob):
     """Adds the rows of each workbook that are new, and quarantines bad files.
@@ -26,23 +29,29 @@ class WorkbookConsolidation(StreamingJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         columns, reasons = text_schema(CONSOLIDATED_COLUMNS), text_schema(QUARANTINE_COLUMNS)
-        self.table = VersionedTable(spark, f"{output}/consolidated", columns)
+        self.table = VersionedTable(spark, f"{output}/consolidated", columns, indexed=columns.names)
         self.quarantine = VersionedTable(spark, f"{output}/quarantine", reasons)
 
-    def watch_workbooks(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
-        """The workbooks themselves that land in a folder, at any depth, as a stream.
+    def catch_up_on_workbooks(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
+        """`catch_up` on the workbooks themselves in a folder, hidden and empty ones included.
 
-        Spark reads each path once and passes over names that start with "." or "_", so upload a
-        file under such a name and rename it when it is complete.
+        Those that are new or were modified are first copied to `<output>/inbox` as a file table,
+        whose Parquet files `files_per_batch` counts. A file that is caught half uploaded is
+        therefore quarantined, and read again once it is complete.
         """
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS]*")
-        return files.selectExpr("path AS file_path", "content AS file_bytes")
+        root, files = list_folder(self.spark, folder)
+        inbox, new = f"{self.output}/inbox", files.where(is_workbook())
+        has_inbox = bool(child_names(self.spark, inbox))
+        if has_inbox:
+            taken = self.spark.read.schema(FILES).parquet(inbox, recursiveFileLookup=True)
+            new = materialize(new.join(taken, ["file_path", "modified_at"], "left_anti"))
+        if not (has_inbox and new.isEmpty()):
+            Listing(root, new).load().write.parquet(f"{inbox}/{uuid.uuid4().hex}")
+        return self.catch_up(f"{inbox}/*", files_per_batch)
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         workbooks, counts = read_workbooks(batch, CONSOLIDATED_HEADERS).materialized()
         if counts["files_failed"]:
             self.quarantine.append(workbooks.quarantine(), batch_id)
-        self.table.append(not_yet_in(consolidate(workbooks.rows()), self.table.read()), batch_id)
+        rows = materialize(consolidate(workbooks.rows()))
+        self.table.append(not_yet_in(rows, self.table.lookup(rows)), batch_id)

@@ -1,20 +1,23 @@
 """Enriching roster rows as they arrive."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlink.functions.dates import report_date, utc_day
+from rosterlink.functions.text import tokens
 from rosterlink.operators.catalog import matchable_entries
-from rosterlink.operators.matching import within_reach
 from rosterlink.operators.names import distinct_names
 from rosterlink.operators.report import IS_FLAGGED, build_report
 from rosterlink.operators.results import RESULT_DETAILS, resolve_in_catalog
 from rosterlink.schemas import REPORT
-from rosterlink.sources.scratch import materialize_counting
+from rosterlink.sources.scratch import fresh_folder, materialize, materialize_counting
 from rosterlink.sources.versioned import VersionedTable
 from rosterlink.streaming.job import StreamingJob
 
-# A batch with fewer names than this share of the catalogue's entries picks out those it needs, so
-# that the whole catalogue is not shuffled for it.
+# A batch with fewer names than this share of the catalogue's entries looks up those it needs, so
+# that the whole catalogue is not read for it.
 SMALL_BATCH_SHARE = 0.05
 
 
@@ -31,11 +34,21 @@ class RosterEnrichment(StreamingJob):
         self.entries = matchable_entries(catalog, *RESULT_DETAILS)
         self.entry_count = self.entries.count()
 
+    @cached_property
+    def token_index(self) -> VersionedTable:
+        """The entries under each of their tokens, written when a small batch first needs them."""
+        by_token = self.entries.withColumn("token", F.explode(tokens("candidate_key")))
+        folder = fresh_folder(self.spark, "token-index")
+        index = VersionedTable(self.spark, folder, by_token.schema, indexed=["token"])
+        index.replace(by_token)
+        return index
+
     def save(self, batch: DataFrame, batch_id: int) -> None:
         names, counts = materialize_counting(distinct_names(batch), names="true")
         entries = self.entries
         if counts["names"] < SMALL_BATCH_SHARE * self.entry_count:
-            entries = within_reach(entries, names)
+            wanted = names.select(F.explode(tokens("match_key")).alias("token"))
+            entries = materialize(self.token_index.lookup(wanted).drop("token").distinct())
         results = resolve_in_catalog(names, entries)
         report = build_report(batch, results, report_date(utc_day("received_at")))
         written = self.table.append(report, batch_id)

@@ -1,8 +1,5 @@
 """Following the lookup log: the result store and hourly progress."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField
 
@@ -34,12 +31,6 @@ class ResultUpserts(StreamingJob):
         return latest_results(arrivals)
 
 
-def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from grouped.aggregate([]).to_batches()
-
-
 class LookupProgress(StreamingJob):
     """Counts each run's lookups and their outcomes by the hour in which they finished."""
 
@@ -58,11 +49,8 @@ class LookupProgress(StreamingJob):
             "hour_start",
             *(f"{condition} AS is_{name}" for name, condition in _FLAGS.items()),
         )
-        # A stream drops duplicates only after the shuffle. Thinning them out first keeps a flood of
-        # redeliveries from all going to one task.
-        thinned = deliveries.mapInArrow(_distinct_within_batches, deliveries.schema)
         return aggregate(
-            thinned.dropDuplicates(["result_id"]),
+            deliveries.dropDuplicates(["result_id"]),
             ["run_id", "hour_start"],
             processed="count(*)",
             **{name: f"count_if(is_{name})" for name in _FLAGS},

@@ -39,12 +39,13 @@ class ValueHistory(StreamingJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.days = VersionedTable(spark, f"{output}/days", _DAYS, key=["player_key", "run_day"])
+        self.days = VersionedTable(
+            spark, f"{output}/days", _DAYS, key=["player_key", "run_day"], indexed=["player_key"]
+        )
         self.table = VersionedTable(spark, f"{output}/history", _PERIODS, key=["player_key"])
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         return daily_values(arrivals).select(*self.days.schema.names)
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.days.upsert(batch).select("player_key")
-        self.table.upsert(value_periods(self.days.read().join(touched, "player_key", "left_semi")))
+        self.table.upsert(value_periods(self.days.lookup(self.days.upsert(batch))))

@@ -3,15 +3,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from rosterlink.sources import versioned
+from rosterlink.sources import filesystem, versioned
 from rosterlink.sources.scratch import shared_folder
 from rosterlink.sources.versioned import VersionedTable
-from tests.support import assert_rows, failing
+from tests.support import assert_rows, failing, plan_of
 
 
 @pytest.fixture
 def pairs(spark):
-    return lambda values: spark.sql(f"SELECT * FROM VALUES {values} AS t(key, value)")
+    return lambda values: spark.sql(f"SELECT * FROM VALUES {values} AS t(key, value)").coalesce(1)
 
 
 def test_a_new_table_is_empty(spark, tmp_path):
@@ -29,7 +29,7 @@ def test_a_batch_is_appended_once(spark, tmp_path, pairs):
 
 
 def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(versioned, "MAX_UNMERGED_VERSIONS", 2)
     table = VersionedTable(spark, str(tmp_path), "key int, value int", key=["key"])
     table.upsert(pairs("(1, 1), (1, 2), (2, 1), (2, 2)"))
     table.upsert(pairs("(1, 3)"))
@@ -42,6 +42,29 @@ def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, tmp_path, pa
     assert_rows(earlier, [(1, 3), (2, 1), (2, 2)])
 
 
+def test_small_batches_never_rewrite_the_bulk_of_a_table(spark, tmp_path, pairs):
+    table = VersionedTable(spark, str(tmp_path), "key int, value int", key=["key"])
+    table.replace(spark.range(50_000).selectExpr("int(id) AS key", "hash(id) AS value"))
+    bulk = set(table.read().inputFiles())
+    for batch in range(20):
+        table.upsert(pairs(f"({batch % 15}, {batch})"))
+    files = set(table.read().inputFiles())
+    assert bulk < files and len(files - bulk) <= versioned.MAX_UNMERGED_VERSIONS
+    assert spark.read.parquet(f"{tmp_path}/*").count() < 50_100
+    assert_rows(table.read().where("key < 15"), [(batch % 15, batch) for batch in range(5, 20)])
+
+
+@pytest.mark.parametrize("pushed, step", [(10, "In(_hash"), (1, "LeftSemi")])
+def test_a_lookup_drops_other_keys_before_the_shuffle(spark, tmp_path, pairs, monkeypatch, pushed, step):
+    monkeypatch.setattr(versioned, "MAX_PUSHED_VALUES", pushed)
+    table = VersionedTable(spark, str(tmp_path), "key int, value int", ["key"], indexed=["key"])
+    table.replace(pairs("(1, 1), (2, 1), (3, 1), (NULL, 1)"))
+    table.upsert(pairs("(1, 2), (3, 2)"))
+    found = table.lookup(pairs("(1, 0), (NULL, 0), (9, 0)"))
+    assert step in plan_of(found).partition("Exchange hashpartitioning")[2]
+    assert_rows(found, [(1, 2), (None, 1)])
+
+
 def test_a_stopped_write_is_invisible(spark, tmp_path, pairs):
     table = VersionedTable(spark, str(tmp_path), "key int, value int")
     table.replace(pairs("(1, 1)"))
@@ -66,3 +89,9 @@ def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_path_on_a_cluster_is_warned_about(spark, monkeypatch):
+    monkeypatch.setattr(filesystem, "is_single_machine", lambda _: False)
+    with pytest.warns(UserWarning, match="every executor must mount"):
+        shared_folder(spark)
