@@ -6,6 +6,7 @@ Other columns are carried along. Both are read twice, so they should be material
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from rosterlink.functions.text import tokens
 from rosterlink.operators.blocking import plausible_pairs
 from rosterlink.operators.catalog import catalog_entries, matchable_entries
 from rosterlink.operators.frames import aggregate, keep_greatest
-from rosterlink.operators.joins import Side, block_join, lookup_join
+from rosterlink.operators.joins import Side, block_join, take_census
 from rosterlink.operators.names import distinct_names, searchable
 from rosterlink.operators.scoring import with_score, with_words
 from rosterlink.operators.screening import with_summary
@@ -25,6 +26,11 @@ from rosterlink.sources.scratch import materialize
 ENTRY_PREFERENCE = "market_value, ~candidate_id"
 PREFERENCE = f"score, {ENTRY_PREFERENCE}"
 
+# Suggestions are first sought above each of these scores, while some token causes more pairs than
+# the limit. The commoner the token, the likelier a name is to find enough entries up there.
+SUGGESTION_BARS = (80, 70)
+MAX_PAIRS_SCORED_OUTRIGHT = 1_000_000
+
 _SHARED = "array_intersect(match_key_words, candidate_key_words)"
 # A pair meets under each shared token and is kept under the first, which saves a shuffle.
 _FIRST_MEETING = f"token = array_min({_SHARED})"
@@ -35,14 +41,6 @@ def _by_token(rows: DataFrame, key: str, identity: Sequence[str]) -> Side:
     return split.adding(f"explode(array_distinct({key}_words)) AS token")
 
 
-def within_reach(entries: DataFrame, names: DataFrame) -> DataFrame:
-    """The entries that share a token with any of the names. For few names this is just a scan."""
-    wanted = names.select(F.explode(tokens("match_key")).alias("token")).distinct()
-    by_token = entries.withColumn("token", F.explode(tokens("candidate_key")))
-    reached = lookup_join(by_token, wanted, ["token"], ["candidate_id"], "inner")
-    return materialize(reached.drop("token").distinct())
-
-
 def token_pairs(
     names: DataFrame, entries: DataFrame, identity: Sequence[str] = ("nom",)
 ) -> DataFrame:
@@ -114,6 +112,21 @@ def explain_matches(
     )
 
 
+def _contenders(names: DataFrame, entries: DataFrame, count: int) -> DataFrame:
+    """Scored candidates, among them the `count` best of each name."""
+    columns = (*names.columns, *entries.columns, "score")
+    listed, settled = _by_token(entries, "candidate_key", ["candidate_id"]), []
+    for bar in SUGGESTION_BARS:
+        typed = _by_token(names, "match_key", ["nom"])
+        if not take_census([typed, listed], ["token"], MAX_PAIRS_SCORED_OUTRIGHT).heavy:
+            break
+        close = materialize(matches(names, entries, bar))
+        served = materialize(close.groupBy("nom").count().where(F.col("count") >= count))
+        settled.append(close.join(served, "nom", "left_semi").select(*columns))
+        names = materialize(names.join(served, "nom", "left_anti"))
+    return reduce(DataFrame.union, settled, scored_candidates(names, entries).select(*columns))
+
+
 def suggest_entries(
     roster: DataFrame, catalog: DataFrame, suggestions: int = 3, threshold: float = MATCH_THRESHOLD
 ) -> DataFrame:
@@ -126,7 +139,7 @@ def suggest_entries(
         F.desc("score"), F.desc("market_value"), "candidate_id"
     )
     return (
-        scored_candidates(unmatched, entries)
+        _contenders(unmatched, entries, suggestions)
         .withColumn("suggestion_rank", F.row_number().over(closest_first))
         .where(F.col("suggestion_rank") <= suggestions)
         .select("nom", "suggestion_rank", "candidate_id", "player_name", "score", "roster_rows")

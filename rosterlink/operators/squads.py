@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.functions.dates import completed_years, parse_date
+from rosterlink.functions.similarity import sorted_text
+from rosterlink.functions.text import has_token
+from rosterlink.operators.catalog import matchable_entries
 from rosterlink.operators.frames import aggregate, compute_once
 from rosterlink.operators.joins import lookup_join
-from rosterlink.operators.matching import match_roster
+from rosterlink.operators.matching import best_matches, match_roster
+from rosterlink.operators.names import distinct_names
 from rosterlink.schemas import ORIGIN, RETIRED_VALUE
+from rosterlink.sources.scratch import materialize
 
 
 def roster_valuation(roster: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -74,15 +79,26 @@ def expiring_contracts(
 
 
 def repeated_players(roster: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The players whom a roster file lists more than once, under whatever spellings."""
-    winners = match_roster(roster, catalog, "player_name")
-    winners = winners.select("nom", "candidate_id", "player_name")
-    rows = lookup_join(roster.select(*ORIGIN, "nom"), winners, ["nom"], ORIGIN, "inner")
-    return aggregate(
+    """The players whom a roster file lists more than once, under whatever spellings.
+
+    Names that match no entry have a null candidate_id and their lowest spelling as player_name.
+    They are one player if their keys have the same tokens or, lacking any, if they are identical.
+    Blank cells are no player.
+    """
+    names = materialize(distinct_names(roster).where(has_token("nom")))
+    winners = best_matches(names, matchable_entries(catalog, "player_name"))
+    spelling = F.when(has_token("match_key"), sorted_text("match_key")).otherwise(F.col("nom"))
+    players = names.join(winners, "nom", "left").select(
+        "nom", "candidate_id", "player_name", F.when(F.isnull("candidate_id"), spelling).alias("typed")
+    )
+    rows = lookup_join(roster.select(*ORIGIN, "nom"), players, ["nom"], ORIGIN, "inner")
+    listed = aggregate(
         rows,
-        ["source_file", "candidate_id", "player_name"],
+        ["source_file", "candidate_id", "typed"],
+        player_name="min(coalesce(player_name, nom))",
         roster_rows="count(*)",
         spellings="count(DISTINCT nom)",
         first_row="min(row_index)",
         last_row="max(row_index)",
-    ).where("roster_rows > 1")
+    )
+    return listed.where("roster_rows > 1").drop("typed")

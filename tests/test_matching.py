@@ -2,18 +2,20 @@
 
 import random
 from itertools import product
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
 from rosterlink.functions import fragments
 from rosterlink.learning import match_weights
-from rosterlink.operators import blocking
+from rosterlink.operators import assignment, blocking, matching
 from rosterlink.operators.assignment import assign_one_to_one
 from rosterlink.operators.linking import link_by_birth_date
 from rosterlink.operators.matching import explain_matches, matches
-from rosterlink.operators.near_names import near_texts
+from rosterlink.operators.near_names import near_candidates, near_texts
 from rosterlink.operators.screening import could_match, unaligned_share, with_summary
+from rosterlink.operators.squads import repeated_players
 from rosterlink.sources.tables import read_tables
 from tests.builders import catalog, made_up_word, mistyped, roster
 from tests.model import Model, rules
@@ -44,6 +46,13 @@ def test_a_dearer_longer_name_beats_an_exact_match_and_homonyms_are_ignored(spar
     assert_rows(found, [("Emile Varnier", 2, "Émile Varnier Junior", 100.0, 5.0, 3, True)])
 
 
+def test_repeated_players_include_those_that_the_catalogue_lacks(spark):
+    names = roster(spark, "Luc Marre", "MARRE luc", "Ana Belmont", "BELMONT Ana", *"ЯЯЖ", " ", " ")
+    found = repeated_players(names, catalog(spark, "Luc Marre"))
+    expected = [(0, "Luc Marre", 2), (None, "Ana Belmont", 2), (None, "Я", 1)]
+    assert_rows(found.select("candidate_id", "player_name", "spellings"), expected)
+
+
 @pytest.mark.parametrize("threshold", [60, 80, 90, 100])
 def test_screening_never_rules_out_a_match(spark, threshold):
     pairs = near_pairs(1, 3000)
@@ -103,7 +112,7 @@ def test_a_crowded_birth_date_gives_the_same_links(spark, monkeypatch, tmp_path)
     assert_rows(found, Model(folder).link_reports_to_catalog())
 
 
-@pytest.mark.parametrize("threshold", [75, 90, 100])
+@pytest.mark.parametrize("threshold", [75, 85, 90, 100])
 def test_near_texts_are_all_found_at_any_length(spark, threshold):
     pairs = [[" ".join(sorted(key.split())) for key in pair] for pair in near_pairs(5, 250)]
     letters = "abcdefghijklmnopqrstuvwxyz0123456789" * 2
@@ -116,6 +125,52 @@ def test_near_texts_are_all_found_at_any_length(spark, threshold):
     assert_rows(found, [pair for pair in scored if pair[2] >= threshold])
 
 
+def test_loose_pairs_at_the_threshold_are_all_found(spark):
+    chance, pairs = random.Random(7), []
+    while len(pairs) < 400:
+        name = made_up_word(chance, 15, 60)
+        changed = set(chance.sample(range(len(name)), round(0.14 * len(name))))
+        other = "".join(chance.choice("cfghpvwy") if at in changed else c for at, c in enumerate(name))
+        if 85 <= rules.ratio(name, other) <= 88:
+            pairs.append((name, other))
+    texts, others = (frame(spark, text=side) for side in zip(*pairs))
+    assert set(pairs) <= set(rows_of(near_texts(texts, others, 85).drop("sort_score")))
+
+
+def test_long_names_do_not_meet_just_because_they_share_tokens(spark):
+    chance = random.Random(8)
+    pool = [made_up_word(chance, 6, 9) for _ in range(60)]
+    names = sorted({" ".join(sorted(chance.sample(pool, chance.randint(5, 8)))) for _ in range(3000)})
+    for sample in (names[::10], names):
+        texts = frame(spark, text=sample)
+        assert near_candidates(texts, texts, 90).count() < 2 * len(sample)
+
+
+def test_suggestions_in_a_crowded_block_score_fewer_pairs(spark, monkeypatch, tmp_path):
+    chance = random.Random(9)
+    tables = {
+        "rosters": [{"nom": f"manuel {made_up_word(chance, 6, 8)}"} for _ in range(60)],
+        "player_catalog": [{"player_name": f"manuel {made_up_word(chance, 6, 8)}"} for _ in range(500)],
+    }
+    tables["rosters"].append({"nom": "manuel wxqywxqywxqy"})
+    folder = write_tables(tmp_path, tables)
+    monkeypatch.setattr(matching, "MAX_PAIRS_SCORED_OUTRIGHT", 1_000)
+    monkeypatch.setattr(matching, "scored_candidates", outright := Mock(wraps=matching.scored_candidates))
+    found = matching.suggest_entries(*read_tables(spark, folder, *tables))
+    assert_rows(found, Model(folder).review_suggestions())
+    assert outright.call_args.args[0].count() < 30
+
+
+def test_a_long_queue_for_many_homonyms_settles_in_a_few_passes(spark, monkeypatch):
+    names = [f"manuel sorantino {number:03d}" for number in range(1000)]
+    players = catalog(spark, *(("Manuel Sorantino", 200 - rank) for rank in range(200)))
+    monkeypatch.setattr(assignment, "_accept_undisputed", one := Mock(wraps=assignment._accept_undisputed))
+    found = assign_one_to_one(roster(spark, *names), players, max_claims_per_task=20)
+    expected = [(name, rank if rank < 200 else None) for rank, name in enumerate(names)]
+    assert_rows(found.select("nom", "candidate_id"), expected)
+    assert 1 <= one.call_count <= 2
+
+
 @pytest.fixture(scope="module")
 def contested(tmp_path_factory):
     """Rosters in which many spellings compete for a few homonyms and near twins."""
