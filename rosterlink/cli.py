@@ -2,16 +2,19 @@
 
 import argparse
 import json
+import time
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlink.functions.urls import Site
 from rosterlink.learning.match_classifier import MatchClassifier
 from rosterlink.operators.frames import MissingColumnsError
 from rosterlink.operators.results import TIME_TO_LIVE
-from rosterlink.plans import consolidation, delivery, enrichment, reordering, store, training
+from rosterlink.plans import consolidation, delivery, enrichment, reordering, repair, store, training
 from rosterlink.plans.delivery import FILE_FORMATS, JobResult
 from rosterlink.queries.index import named_queries
 from rosterlink.queries.settings import SITE
@@ -41,7 +44,7 @@ class UsageError(ValueError):
 
 
 def _site(options: Options) -> Site:
-    return Site(options.site_root.rstrip("/"), options.search_path)
+    return Site(options.site_root.rstrip("/"), options.search_path, options.max_expanded_tokens)
 
 
 def _pages(spark: SparkSession, options: Options) -> list[DataFrame]:
@@ -62,34 +65,38 @@ def _results(spark: SparkSession, path: str | None) -> DataFrame | None:
 
 
 def _run(options: Options) -> enrichment.Run:
-    return enrichment.Run(options.output, options.run_time, options.format, options.threshold)
+    how = options.format, options.threshold, options.workbook_name
+    return enrichment.Run(options.output, options.run_time, *how)
 
 
 def enrich(spark: SparkSession, options: Options) -> JobResult:
     """Attach value, birth date and contract end to every name of a roster."""
     on_pages = bool(options.search_pages or options.profile_pages)
-    if on_pages == bool(options.catalog or options.results):
-        raise UsageError("give either captured pages, or --catalog, --results or both")
+    if on_pages and options.catalog or not (on_pages or options.catalog or options.results):
+        raise UsageError("give captured pages or --catalog, with or without --results, or only that")
     catalog, stored = _optional(spark, options.catalog), _results(spark, options.results)
     if options.workbooks:
         roster = read_workbooks(options.workbooks, ROSTER_HEADERS)
     else:
         roster = read_rows(spark, options.table)
 
-    run = _run(options)
+    run, time_to_live = _run(options), timedelta(seconds=options.time_to_live)
     if on_pages:
-        return enrichment.enrich_from_pages(roster, *_pages(spark, options), _site(options), run)
-    if stored is None:
-        return enrichment.enrich_from_catalog(roster, catalog, run)
-    if catalog is None:
+        lookup = *_pages(spark, options), _site(options)
+        done = enrichment.enrich_from_pages(roster, *lookup, run, stored, time_to_live)
+    elif catalog is None:
         return enrichment.enrich_from_store(roster, stored, run)
-    time_to_live = timedelta(seconds=options.time_to_live)
-    return enrichment.enrich_incrementally(roster, catalog, stored, run, time_to_live)
+    elif stored is None:
+        done = enrichment.enrich_from_catalog(roster, catalog, run)
+    else:
+        done = enrichment.enrich_incrementally(roster, catalog, stored, run, time_to_live)
+    enrichment.account_for_lookups(spark, run.output)
+    return done
 
 
 def consolidate(spark: SparkSession, options: Options) -> JobResult:
     """Merge reports into one table with standard birth dates and no duplicates."""
-    how = options.output, options.format, options.lenient
+    how = options.output, options.format, options.lenient, options.workbook_name
     if options.workbooks:
         return consolidation.consolidate_workbooks(options.workbooks, *how)
     tables = [read_rows(spark, path) for path in options.table]
@@ -112,6 +119,9 @@ def reorder(spark: SparkSession, options: Options) -> JobResult:
     """Add the "FAMILY Given" form of every name, or write only that form."""
     if options.workbooks and options.names_only:
         return reordering.reorder_names_only(options.workbooks, options.output, options.format)
+    if options.workbooks and options.copy_name:
+        name = F.expr(options.copy_name)
+        return reordering.deliver_copies(options.workbooks, options.output, name=name)
     if options.workbooks:
         return reordering.append_to_workbooks(options.workbooks, options.output)
     if options.names_only:
@@ -132,6 +142,18 @@ def build_catalog(spark: SparkSession, options: Options) -> None:
     store.build_catalog(*_pages(spark, options), _site(options), options.output)
 
 
+def refresh_catalog(spark: SparkSession, options: Options) -> None:
+    """Bring a catalogue up to date from captured pages."""
+    catalog = spark.read.parquet(options.catalog)
+    store.refresh_catalog(catalog, *_pages(spark, options), _site(options), options.output)
+
+
+def repair_reports(spark: SparkSession, options: Options) -> JobResult:
+    """Fill in the flagged rows of past reports from verdicts and the catalogue."""
+    catalog, verdicts = (spark.read.parquet(path) for path in (options.catalog, options.verdicts))
+    return repair.repair_reports(read_rows(spark, options.reports), catalog, verdicts, options.output)
+
+
 def export(spark: SparkSession, options: Options) -> None:
     """Deliver report rows as CSV, or as one workbook per report."""
     write = delivery.export_csv if options.format == "csv" else delivery.export_workbooks
@@ -161,12 +183,14 @@ def stream(spark: SparkSession, options: Options) -> None:
         fixed = {"initial": _results(spark, options.results)}
     job = STREAMS[options.job](spark, options.output, **fixed)
     if options.inbox:
-        arrivals = job.watch(options.inbox, options.files_per_batch)
+        job.start(job.watch(options.inbox, options.files_per_batch), options.every).awaitTermination()
     elif isinstance(job, WorkbookConsolidation):
-        arrivals = job.watch_workbooks(options.workbooks, options.files_per_batch)
+        job.catch_up_on_workbooks(options.workbooks, options.files_per_batch)
+        while options.every:
+            time.sleep(pd.Timedelta(options.every).total_seconds())
+            job.catch_up_on_workbooks(options.workbooks, options.files_per_batch)
     else:
         raise UsageError("only the consolidate stream takes --workbooks")
-    job.start(arrivals, options.every).awaitTermination()
 
 
 def query(spark: SparkSession, options: Options) -> None:
@@ -178,6 +202,7 @@ def query(spark: SparkSession, options: Options) -> None:
 _MOMENT = {"type": datetime.fromisoformat, "metavar": "ISO_TIME"}
 _OPTIONS = {
     "--catalog": {"help": "Parquet table of players"},
+    "--copy-name": {"help": "SQL over source_file that gives the path of each copy"},
     "--cutoff": {**_MOMENT, "help": "verdicts from this moment on are held out"},
     "--every": {"help": "keep running at an interval like '1 minute' instead of stopping"},
     "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
@@ -185,6 +210,11 @@ _OPTIONS = {
     "--lenient": {"action": "store_true", "help": "also read abbreviated months and date cells"},
     "--load": {"type": int, "help": "number to mark the added rows with"},
     "--log": {"help": "Parquet table of finished lookups"},
+    "--max-expanded-tokens": {
+        "type": int,
+        "default": SITE.max_expanded_tokens,
+        "help": "longer names are searched by their single tokens and pairs only",
+    },
     "--model": {"help": "the model that `train` wrote"},
     "--name-column": {"default": "nom"},
     "--names-only": {"action": "store_true", "help": "write the single column NOM"},
@@ -202,9 +232,11 @@ _OPTIONS = {
     "--threshold": {"type": float, "default": MATCH_THRESHOLD, "help": "lowest score of a match"},
     "--time-to-live": {"type": float, "default": TIME_TO_LIVE.total_seconds(), "help": "seconds"},
     "--verdicts": {"help": "Parquet table of pairs that people have judged"},
+    "--workbook-name": {"help": "file name of the result in the xlsx format"},
 }
 _PAGES = "--search-pages --profile-pages"
-_SITE = "--site-root --search-path"
+_SITE = "--site-root --search-path --max-expanded-tokens"
+_FORMAT = "--format --workbook-name"
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -228,15 +260,17 @@ def build_parser() -> argparse.ArgumentParser:
         source.add_argument("--table", **_OPTIONS["--table"], **table)
 
     sources = f"--catalog --results --time-to-live --threshold {_PAGES} {_SITE}"
-    from_workbooks_or_table(command(enrich, optional=f"{sources} --run-time --format"))
-    from_workbooks_or_table(command(consolidate, optional="--lenient --format"), nargs="+")
+    from_workbooks_or_table(command(enrich, optional=f"{sources} --run-time {_FORMAT}"))
+    from_workbooks_or_table(command(consolidate, optional=f"--lenient {_FORMAT}"), nargs="+")
     from_workbooks_or_table(
-        command(reorder, optional="--names-only --name-column --new-column --format")
+        command(reorder, optional="--names-only --name-column --new-column --copy-name --format")
     )
     command(merge_load, "--table --load")
-    command(refresh, "--table --catalog --reports", "--run-time --threshold --format")
+    command(refresh, "--table --catalog --reports", f"--run-time --threshold {_FORMAT}")
     command(upsert, "--log", "--results")
     command(build_catalog, _PAGES, _SITE)
+    command(refresh_catalog, f"--catalog {_PAGES}", _SITE)
+    command(repair_reports, "--reports --catalog --verdicts")
     command(export, "--table").add_argument("--format", choices=("csv", "xlsx"), default="xlsx")
     command(train, "--verdicts --cutoff")
     command(predict, "--model --table")

@@ -12,11 +12,14 @@ from rosterlink.functions.dates import parse_date
 from rosterlink.functions.names import match_key
 from rosterlink.functions.text import has_token
 from rosterlink.operators.frames import aggregate, compute_once, hashed_first, keep_greatest
+from rosterlink.operators.joins import lookup_join
 from rosterlink.operators.running import with_total_before
 from rosterlink.schemas import ORIGIN
 from rosterlink.sources.scratch import materialize
 from rosterlink.sources.tables import spread
 
+_PLAYER_KEY = "match_key || '|' || coalesce(string({born}), '') AS player_key"
+
 
 def observations(reports: DataFrame) -> DataFrame:
     """The report rows that state a number for a name on a readable day.
@@ -34,7 +37,7 @@ def observations(reports: DataFrame) -> DataFrame:
     return (
         usable.where(has_token("match_key"))
         .withColumn("birth_date", parse_date("dob", lenient=True))
-        .selectExpr("*", "match_key || '|' || coalesce(string(birth_date), '') AS player_key")
+        .selectExpr("*", _PLAYER_KEY.format(born="birth_date"))
     )
 
 
@@ -123,6 +126,28 @@ def top_movers(daily: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def with_value_then(rows: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add value_day and market_value: the player's last of the `daily_values` up to run_date.
+
+    Rows have an origin and name their player by the texts player_name and birth_date. Both new
+    columns are null where the player, the run date or such a day is unknown.
+    """
+    keyed = compute_once(
+        rows,
+        match_key=match_key("player_name"),
+        born=parse_date("birth_date", lenient=True),
+        run_day=parse_date("run_date", lenient=True),
+    )
+    keyed = materialize(keyed.selectExpr("*", _PLAYER_KEY.format(born="born")))
+    day = ["player_key", "run_day"]
+    asked = keyed.select(*day).dropna().distinct().selectExpr("*", "NULL AS known")
+    timeline = daily.selectExpr(*day, "struct(run_day AS value_day, market_value) AS known")
+    so_far = "max(known) OVER (PARTITION BY player_key ORDER BY run_day) AS latest"
+    answers = timeline.union(asked).selectExpr("*", so_far).where("known IS NULL")
+    found = lookup_join(keyed, answers.select(*day, "latest.*"), day, ORIGIN)
+    return found.select(*rows.columns, "value_day", "market_value")
+
+
 def values_as_of(roster: DataFrame, reports: DataFrame) -> DataFrame:
     """For each roster row, the latest value of its name among the reports received by then.
 

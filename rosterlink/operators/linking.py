@@ -14,6 +14,7 @@ from rosterlink.operators.matching import (
     ENTRY_PREFERENCE,
     PREFERENCE,
     best_matches,
+    match_roster,
     matches,
     searched_names,
 )
@@ -59,6 +60,32 @@ def match_with_club(
     return linked.select(*ORIGIN, "candidate_id", "score", "same_club")
 
 
+def club_mismatches(roster: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The roster rows whose club differs from that of their entry, where both clubs are known.
+
+    If another entry fits both name and club, it is the alternative_id and the match is probably
+    wrong. Otherwise the player may have moved.
+    """
+    winners = match_roster(roster, catalog, "player_name", "club")
+    winners = winners.selectExpr("nom", "candidate_id", "player_name", "club AS listed", "score")
+    rows = lookup_join(roster.select(*ORIGIN, "nom", "club"), winners, ["nom"], ORIGIN, "inner")
+    keyed = compute_once(rows, own=match_key("club"), other=match_key("listed"))
+    differing = materialize(keyed.where("own <> '' AND other <> '' AND own <> other"))
+    clubmates = match_with_club(differing, catalog).where("same_club")
+    alternatives = clubmates.selectExpr(*ORIGIN, "candidate_id AS alternative_id").distinct()
+    return differing.join(alternatives, list(ORIGIN), "left").selectExpr(
+        *ORIGIN,
+        "nom",
+        "club AS roster_club",
+        "candidate_id",
+        "player_name",
+        "listed AS catalog_club",
+        "score",
+        "alternative_id",
+        "if(alternative_id IS NULL, 'possible_transfer', 'wrong_match') AS likely_cause",
+    )
+
+
 def link_by_birth_date(
     reports: DataFrame, catalog: DataFrame, threshold: float = MATCH_THRESHOLD
 ) -> DataFrame:

@@ -56,7 +56,17 @@ def report_from_store(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resolve_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct name's result record from captured pages, and how its lookup ended."""
     inputs = read_tables(spark, sf_dir, "rosters", "search_pages", "profile_pages")
-    return enrichment.resolve_and_store(*inputs, SITE, _run(spark))
+    results, _ = enrichment.resolve_and_store(*inputs, SITE, _run(spark))
+    return results.rows
+
+
+def log_roster_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every roster row's lookup, on captured pages or reused, with how it ended and why."""
+    tables = "rosters", "search_pages", "profile_pages", "result_store"
+    *inputs, stored = read_tables(spark, sf_dir, *tables)
+    run = _run(spark)
+    enrichment.enrich_from_pages(*inputs, SITE, run, stored)
+    return enrichment.account_for_lookups(spark, run.output)
 
 
 def enrich_and_consolidate(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -47,6 +47,11 @@ def match_with_club(spark: SparkSession, sf_dir: str) -> DataFrame:
     return linking.match_with_club(*_roster_and_catalog(spark, sf_dir))
 
 
+def roster_club_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The roster rows at another club than their entry: a transfer, or a wrong match."""
+    return linking.club_mismatches(*_roster_and_catalog(spark, sf_dir))
+
+
 def assign_one_to_one(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each file's names matched so that no entry is given to two of them."""
     return assignment.assign_one_to_one(*_roster_and_catalog(spark, sf_dir))
@@ -69,9 +74,9 @@ def similar_name_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_similar_names(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Loosely similar pairs of a name and an entry; a few of the most distant may be missed."""
+    """Loosely similar pairs of a name and an entry: all that score at least 85."""
     inputs = _roster_and_catalog(spark, sf_dir)
-    return near_names.similar_entries(*inputs, LOOSE_THRESHOLD, exact=False).drop("shares_token")
+    return near_names.similar_entries(*inputs, LOOSE_THRESHOLD).drop("shares_token")
 
 
 def link_reports_to_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:

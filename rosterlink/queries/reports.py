@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from rosterlink.operators import consolidation, report
 from rosterlink.plans.consolidation import consolidate_tables, merge_load
 from rosterlink.plans.delivery import export_csv, export_workbooks
+from rosterlink.plans.repair import repair_reports
 from rosterlink.queries.settings import SECOND_LOAD_FROM
 from rosterlink.schemas import ORIGIN, REPORT_HEADERS
 from rosterlink.sources.scratch import fresh_folder
-from rosterlink.sources.tables import read_table
+from rosterlink.sources.tables import read_table, read_tables
 
 
 def _reports(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,6 +62,12 @@ def review_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report.review_queue(_reports(spark, sf_dir))
 
 
+def repair_review_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each flagged row, who it turned out to be and the value that the player had then."""
+    inputs = read_tables(spark, sf_dir, "report_rows", "player_catalog", "reviewed_pairs")
+    return repair_reports(*inputs, fresh_folder(spark, "repair")).rows
+
+
 def column_width_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The longest text of each report column, and the width that it needs."""
     return report.column_widths(_reports(spark, sf_dir), REPORT_HEADERS)

@@ -65,3 +65,9 @@ def append_reordered_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cells of the roster workbooks once NOM_INVERSE is inserted after NOM."""
     files = read_table(spark, sf_dir, "roster_files")
     return reordering.append_to_workbooks(files, fresh_folder(spark, "reorder")).rows
+
+
+def deliver_roster_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The typed cells of the reordered copies, written to "inverses" under their own paths."""
+    files = read_table(spark, sf_dir, "roster_files")
+    return reordering.deliver_copies(files, fresh_folder(spark, "reorder"), "inverses").rows

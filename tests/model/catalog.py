@@ -132,6 +132,14 @@ class CatalogModel(Tables):
             ]
             yield *origin(row), *max(options, key=lambda option: option[2], default=(None,) * 3)
 
+    def roster_club_mismatches(self):
+        for row, (*_, other, _, same_club) in zip(self.table("rosters"), self.match_with_club()):
+            won = self.winner(row.nom)
+            if won and len({key(row.club), key(won.entry.club)} - {""}) == 2:
+                entry = won.id, won.entry.player_name, won.entry.club, won.score
+                cause = (other, "wrong_match") if same_club else (None, "possible_transfer")
+                yield *origin(row), row.nom, row.club, *entry, *cause
+
     def assign_one_to_one(self):
         for file, rows in group(self.table("rosters"), lambda row: row.source_file).items():
             names = {row.nom for row in rows} - {None}
@@ -149,14 +157,14 @@ class CatalogModel(Tables):
             for place, one in enumerate([] if self.winner(name) else self.candidates(name)[:3], 1):
                 yield name, place, one.id, one.entry.player_name, one.score, self.names[name]
 
-    def apply_review_decisions(self):
+    def apply_review_decisions(self, names=None):
         listed = {entry.candidate_id for entry in self.table("player_catalog")}
         in_order = sorted(self.table("reviewed_pairs"), key=lambda r: (r.reviewed_at, r.review_id))
         decided = [
             row for row in in_order if row.is_match is not None and row.candidate_id in listed
         ]
         verdicts = group(decided, lambda row: row.input_name)
-        for name in self.names:
+        for name in self.names if names is None else names:
             standing = {row.candidate_id: row for row in verdicts.get(name, [])}
             upheld = [row for row in verdicts.get(name, []) if standing[row.candidate_id] is row]
             confirmed = [row.candidate_id for row in upheld if row.is_match]
@@ -182,6 +190,9 @@ class CatalogModel(Tables):
             if score >= 85
         ]
 
+    def approx_similar_names(self):
+        return [pair[:3] for pair in self.loosely_similar]
+
     def similar_name_pairs(self):
         return [pair for pair in self.loosely_similar if pair[2] >= 90]
 
@@ -225,12 +236,17 @@ class CatalogModel(Tables):
             yield file, *counts, math.fsum(known), statistics.median(known) if known else None
 
     def repeated_players(self):
-        matched = (row for row in self.table("rosters") if self.winner(row.nom))
-        listed = group(matched, lambda row: (row.source_file, *self.winner(row.nom).entry[:2]))
-        for player, rows in listed.items():
+        def player(row):
+            if won := self.winner(row.nom):
+                return row.source_file, *won.entry[:2]
+            return row.source_file, None, " ".join(sorted(key(row.nom).split())) or row.nom
+
+        named = (row for row in self.table("rosters") if (row.nom or "").split())
+        for (file, entry, name), rows in group(named, player).items():
             if len(rows) > 1:
-                places = [row.row_index for row in rows]
-                yield *player, len(rows), len({row.nom for row in rows}), min(places), max(places)
+                places, spellings = [row.row_index for row in rows], {row.nom for row in rows}
+                name = min(spellings) if entry is None else name
+                yield file, entry, name, len(rows), len(spellings), min(places), max(places)
 
     def expiring_contracts(self):
         today = rules.NOW.date()

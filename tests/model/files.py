@@ -18,8 +18,8 @@ from tests.model.reports import first_copies
 REPORT_HEADERS = ("NOM", "DOB", "DATE", "VALEUR", "NOM2")
 MISSING = r"NA|N/A|n/a|#N/A|#N/A N/A|#NA|<NA>|NULL|null|None|-?(NaN|nan|1\.#IND|1\.#QNAN)"
 
-Cell = namedtuple("Cell", "text is_string")
-BLANK = Cell(None, False)
+Cell = namedtuple("Cell", "text kind")
+BLANK = Cell(None, None)
 Filed = namedtuple("Filed", "source_file row_index nom dob run_date valeur nom2")
 
 
@@ -51,15 +51,15 @@ def grid(content):
         kind, stored = _attribute("t", tag), "".join(re.findall(r"<v>([^<]*)</v>", body))
         if kind in ("s", "inlineStr", "str"):
             text = _texts(items[int(stored)]) if kind == "s" else _texts(body) or unescape(stored)
-            cell = text and Cell(None if re.fullmatch(MISSING, text) else text, True)
+            cell = text and Cell(None if re.fullmatch(MISSING, text) else text, "text")
         elif not stored or kind == "e":
             cell = stored and BLANK
         elif kind == "b":
-            cell = Cell(str(stored == "1"), False)
+            cell = Cell(str(stored == "1"), "boolean")
         elif formats[int(_attribute("s", tag) or 0)] in ("14", "164"):
-            cell = Cell(str(datetime(1899, 12, 30) + timedelta(float(stored))), False)
+            cell = Cell(str(datetime(1899, 12, 30) + timedelta(float(stored))), "date")
         else:
-            cell = Cell(np.format_float_positional(float(stored), trim="-"), False)
+            cell = Cell(np.format_float_positional(float(stored), trim="-"), "number")
         if cell:
             letter, number = re.fullmatch(r"([A-Z])(\d+)", _attribute("r", tag)).groups()
             rows.setdefault(int(number), {})[letter] = cell
@@ -75,7 +75,7 @@ def is_workbook(file):
 
 
 def reordered(cell):
-    return rules.surname_first(cell.text) if cell.is_string else cell.text
+    return rules.surname_first(cell.text) if cell.kind == "text" else cell.text
 
 
 class FileModel(PageModel):
@@ -158,5 +158,21 @@ class FileModel(PageModel):
             for position, cell in enumerate(kept):
                 yield *place, position, *cell
 
+    def deliver_roster_workbooks(self):
+        for path, _, content in filter(is_workbook, self.table("roster_files")):
+            rows = grid(content) or {}
+            kept = [(at, name) for at, name in headers(rows).items() if name != "NOM_INVERSE"]
+            titles = [name for _, name in kept]
+            if "NOM" not in titles or {"", ".", ".."} & set(path.split("/")):
+                continue
+            for number, row in rows.items():
+                cells = [row.get(at, BLANK) for at, _ in kept]
+                name = cells[titles.index("NOM")]
+                added = "NOM_INVERSE" if number == 1 else reordered(name)
+                cells.insert(titles.index("NOM") + 1, Cell(added, name.kind))
+                for position, (text, kind) in enumerate(cells):
+                    if text is not None:
+                        yield path, f"inverses/{path}", number, position, kind, text
+
     def enrich_roster_workbooks(self):
         return [(*place, *self.page_fields(name.text)) for place, name, _ in self.roster_cells()]

@@ -59,6 +59,16 @@ class LookupModel(CatalogModel):
             fields = self.stored_fields if self.is_fresh(row.nom) else self.catalog_fields
             yield *origin(row), *fields(row.nom), self.is_fresh(row.nom)
 
+    def log_roster_lookups(self):
+        """Without the two ids, which are free."""
+        records = {record[0]: record for record in self.resolve_names()}
+        records |= {name: (*self.store[name], "reused") for name in records if self.is_fresh(name)}
+        records[None] = None, None, 0.0, "actif", "", "", rules.REVIEW, "Nom absent", rules.NOW
+        records[None] += ("no_name",)
+        for row in self.table("rosters"):
+            _, _, value, status, *_, error, _, _ = record = records[row.nom]
+            yield *origin(row), *record, bool(error) or value <= 0 and status == "inconnu"
+
     def fresh_results(self):
         for name in self.names:
             result = self.store.get(name)

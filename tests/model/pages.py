@@ -5,8 +5,6 @@ from functools import cache, cached_property
 from html.parser import HTMLParser
 from itertools import pairwise
 
-from xxhash import xxh64
-
 from tests.model import rules
 from tests.model.base import group, matched_fields, origin, review_fields
 from tests.model.catalog import CatalogModel
@@ -205,11 +203,8 @@ class PageModel(CatalogModel):
             yield url, row.player_name, status, value, *self.details(url, status), *last
 
     def enrich_roster_from_captured_catalog(self):
-        def entry_id(player):
-            return int.from_bytes(xxh64(player[0], seed=42).digest(), signed=True)
-
         first = {}
-        for player in sorted(self.catalog_from_pages(), key=entry_id):
+        for player in sorted(self.catalog_from_pages(), key=lambda player: (-player[-1], player[0])):
             first.setdefault(key(player[1]), player)
 
         @cache
@@ -217,15 +212,31 @@ class PageModel(CatalogModel):
             words = set() if name is None or rules.is_short(name) else rules.words(name)
             sharing = [player for listed, player in first.items() if words & set(listed.split())]
             good = [player for player in sharing if rules.score(name, player[1]) >= 90]
-            if not good:
+            won = max(good, key=lambda one: (rules.score(name, one[1]), one[3]), default=None)
+            if not won or won[0] not in self.current("profile"):
                 return review_fields(name)
-            _, found, _, value, born, end, *_ = max(
-                good, key=lambda player: (rules.score(name, player[1]), player[3])
-            )
-            return matched_fields(found, born, value, end or "?")
+            _, found, _, value, born, end, *_ = won
+            return matched_fields(found, born, value, end)
 
         return [(*origin(row), *fields(row.nom)) for row in self.table("rosters")]
 
+    def refresh_catalog(self):
+        listed = {player[0]: player for player in self.catalog_from_pages()}
+        unpaired = dict(listed)
+        for entry in self.table("player_catalog"):
+            url = rules.link(entry.href) if entry.href else None
+            old = [entry.player_name, *rules.status_and_value(entry), *entry[-2:]]
+            new, seen, action = list(old), None, "kept"
+            if url in listed:
+                unpaired.pop(url, None)
+                _, new[0], status, value, *dates, seen, _ = listed[url]
+                new[1:3] = (status, value) if value else old[1:3]
+                new[3:] = [a if b in (None, "", "?") else b for a, b in zip(old[3:], dates)]
+                action = "confirmed" if new == old else "updated"
+            yield entry[0], url, new[0], entry.club, entry.poste, *new[1:], old[2], seen, action
+        for url, name, *fields, seen, _ in unpaired.values():
+            yield None, url, name, None, None, *fields, None, seen, "inserted"
+
     def contract_changes(self):
         captures = sorted(self.table("profile_pages"), key=recency)
         dated = [(c, ends) for c in captures if (ends := rules.read_date(profile(c.html)[1]))]

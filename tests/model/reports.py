@@ -99,6 +99,18 @@ class ReportModel(CatalogModel):
             for row in rows:
                 yield *origin(row), name, row.run_date, len(rows), first
 
+    def repair_review_rows(self):
+        flagged = [row for row in self.reports if row.controle == rules.REVIEW]
+        decided = self.apply_review_decisions({row.nom for row in flagged} - {None})
+        links = {name: link for name, *link in decided} | {None: (None, "unmatched")}
+        players = {e[0]: (e.player_name, e.birth_date) for e in self.table("player_catalog")}
+        for row in flagged:
+            name, born = players.get(links[row.nom][0], (None, None))
+            days, day = self.players.get(f"{key(name)}|{read_date(born) or ''}", []), row.run_date
+            known = [(one[1], one[3]) for one in days if read_date(day) and one[1] <= read_date(day)]
+            then = max(known, default=(None, None))
+            yield *origin(row), row.nom, *links[row.nom], name, born, *then, bool(known)
+
     def column_width_profile(self):
         for place, header in enumerate("NOM DOB DATE VALEUR NOM2 FIN-CONTRAT CONTROLE".split(), 2):
             longest = max(map(len, [header] + [row[place] or "" for row in self.reports]))

@@ -9,6 +9,8 @@ from tests.builders import workbook
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import sheet_lines
 
+PAGES = "--search-pages @search_pages --profile-pages @profile_pages"
+
 
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory):
@@ -30,10 +32,14 @@ def test_a_roster_workbook_is_enriched_and_its_report_consolidated(run, tmp_path
     (tmp_path / "liste.xls").write_bytes(workbook(["NOM"], ["MARTIN Noe"], ["Léo"], ["Noé Martin"]))
     enrich = f"enrich --workbooks {tmp_path}/liste.xls --catalog @player_catalog --format xlsx"
     figures = run(f"{enrich} --run-time 2025-01-09T01:00+02:00 --output {tmp_path}/day")
+    for table in ("report", "review"):
+        assert figures.pop(f"{table}_workbooks") == [f"{tmp_path}/day/{table}/{table}.xlsx"]
     assert figures == {"files_read": 1, "files_failed": 0, "rows": 3, "matched": 2, "to_review": 1}
 
-    run(f"consolidate --workbooks {tmp_path}/day/report --format xlsx --output {tmp_path}/all")
+    named = f"--format xlsx --workbook-name tout.xlsx --output {tmp_path}/all"
+    run(f"consolidate --workbooks {tmp_path}/day/report {named}")
     (consolidated,) = (tmp_path / "all/consolidated").iterdir()
+    assert consolidated.name == "tout.xlsx"
     assert sheet_lines(consolidated.read_bytes()) == [
         list(CONSOLIDATED_HEADERS.values()),
         ["Noe Mertin", "29 février 2000", "08/01/2025", "0.75", "MERTIN Noe"],
@@ -65,7 +71,12 @@ def test_delivered_parquet_tables_can_be_fed_back_in(spark, run, tmp_path):
         ("merge-load --table @report_rows --load 1", "loads"),
         ("reorder --table @player_catalog --name-column player_name --format xlsx", "reordered"),
         ("upsert --log @result_log --results @result_store", "store"),
-        ("build-catalog --search-pages @search_pages --profile-pages @profile_pages", "catalog"),
+        (f"build-catalog {PAGES}", "catalog"),
+        (f"refresh-catalog --catalog @player_catalog {PAGES}", "refreshed"),
+        (
+            f"enrich --table @rosters --results @result_store --max-expanded-tokens 3 {PAGES}",
+            "failures lookups report review store summaries",
+        ),
         ("export --table @report_rows --format csv", "csv"),
     ],
 )
@@ -95,17 +106,18 @@ def test_workbooks_are_consolidated_as_they_land(spark, run, tmp_path):
     headers = list(CONSOLIDATED_HEADERS.values())
     arrivals = [
         {"a.xlsx": workbook(headers, ["A"]), "notes.txt": b"-"},
-        {"sub/b.XLS": workbook(headers, ["A"], ["B"]), "c.xlsx": b"made-up junk"},
+        {"_sub/b.XLS": workbook(headers, ["A"], ["B"]), "c.xlsx": b"made-up junk"},
+        {"_d.xlsx": workbook(headers, ["D"]), "_sub/.e.xlsx": workbook(headers, ["E"]), "f.xls": b""},
+        {},
     ]
-    (tmp_path / "in/sub").mkdir(parents=True)
+    (tmp_path / "in/_sub").mkdir(parents=True)
     for files in arrivals:
         for name, content in files.items():
             (tmp_path / "in" / name).write_bytes(content)
         run(f"stream consolidate --workbooks {tmp_path}/in --output {tmp_path}/out")
     job = WorkbookConsolidation(spark, f"{tmp_path}/out")
-    assert sorted(row.nom for row in job.table.read().collect()) == ["A", "B"]
-    (skipped,) = job.quarantine.read().collect()
-    assert skipped.file_path.endswith("/in/c.xlsx")
+    assert sorted(row.nom for row in job.table.read().collect()) == ["A", "B", "D", "E"]
+    assert sorted(row.file_path for row in job.quarantine.read().collect()) == ["c.xlsx", "f.xls"]
 
 
 @pytest.mark.parametrize(

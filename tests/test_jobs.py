@@ -1,21 +1,34 @@
 """What the batch jobs write, and how they behave when rerun or stopped."""
 
 import json
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlink.operators.frames import MissingColumnsError
-from rosterlink.plans import consolidation, enrichment, reordering, store
+from rosterlink.plans import consolidation, enrichment, reordering, repair, store
 from rosterlink.plans.enrichment import Run
 from rosterlink.queries.settings import SITE
 from rosterlink.schemas import CONSOLIDATED_HEADERS, REPORT_HEADERS, RESULT_FIELDS
-from tests.builders import NOON, catalog, profile_page, roster, search_page, table, workbook
+from rosterlink.sources.sheet_decoding import first_sheet
+from tests.builders import NOON, Xml, catalog, profile_page, roster, search_page, table, workbook
 from tests.model.rules import ROOT, search_url
-from tests.support import assert_rows, csv_lines, failing, parquet_lines, rows_of, sheet_lines
+from tests.support import (
+    assert_rows,
+    csv_lines,
+    failing,
+    files_in,
+    parquet_lines,
+    rows_of,
+    sheet_lines,
+)
 
 REPORT = list(REPORT_HEADERS.values())
 FIVE = list(CONSOLIDATED_HEADERS.values())
+REASONS = ["outcome", "error_text"]
 TODAY = "08/01/2025"
 
 
@@ -67,10 +80,11 @@ def test_workbooks_are_enriched_from_pages(cluster_like, tmp_path):
         ("Luc Marre", "Marre Luc", born, TODAY, -1, "MARRE Luc", "fin de carriere", None),
         flagged,
     ]
-    review = parquet_lines(tmp_path / "review", [*REPORT, "source_file", "row_index"])
-    assert review == [(*flagged, "b.xlsx", 1)]
+    review = parquet_lines(tmp_path / "review", [*REPORT, "source_file", "row_index", *REASONS])
+    assert review == [(*flagged, "b.xlsx", 1, "short", None)]
     assert quarantined(tmp_path) == [("c.xlsx", "missing_columns"), ("d.xlsx", "unreadable")]
-    assert done.figures == dict(files_read=2, files_failed=2, rows=3, matched=2, to_review=1)
+    counts = dict(files_read=2, files_failed=2, reduced_names=0, rows=3, matched=2, to_review=1)
+    assert done.figures == counts
     assert json.loads((tmp_path / "enrichment.json").read_text()) == done.figures
     stored = store.result_store(cluster_like, str(tmp_path)).read()
     refreshed = [(name, NOON) for name in ("Luc Marre", "Léo", "VARNIER Emile")]
@@ -108,7 +122,7 @@ def test_a_restarted_enrichment_reuses_what_it_stored(spark, tmp_path, monkeypat
     assert_rows(unbroken.rows.select("nom", "from_store"), expected)
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(enrichment, "deliver", lambda *_: 1 / 0)
+        patch.setattr(enrichment, "deliver", lambda *_, **__: 1 / 0)
         enrichment.enrich_incrementally(names, players, stored, Run(f"{tmp_path}/broken", NOON))
     # With an empty catalogue, any name that was matched again would go to review.
     resumed = enrichment.enrich_incrementally(
@@ -227,3 +241,84 @@ def test_reordered_names_are_written_alone_or_in_copies_of_their_workbooks(clust
     assert b[2:] == [[], ["2", "3", "3"]] and c == [["NOM", "NOM_INVERSE"]]
     for output in (tmp_path, tmp_path / "names"):
         assert quarantined(output) == [("d.xlsx", "missing_columns")]
+
+
+def test_copies_keep_their_paths_and_cell_types_and_a_rerun_replaces_them(spark, tmp_path):
+    moments = [Xml(f' s="1"><v>{serial}</v>') for serial in (35302.75, 0.5, 59)]
+    typed = workbook(["NOM", 2024, *"ABCDEF"], [3, "12.5", 12.5, True, date(2024, 2, 3), *moments])
+    paths = ["é/_a.XLS", "b.xlsx", "b.xlsx/c.xlsx", "../d.xlsx", f"{'e' * 300}.xlsx"]
+    rosters = table(spark, "roster_files", [{"file_path": at, "file_bytes": typed} for at in paths])
+    reordering.deliver_copies(rosters, str(tmp_path), "copies")
+    assert files_in(tmp_path / "copies") == sorted(paths[:2])
+    assert quarantined(tmp_path) == sorted((path, "unusable_path") for path in paths[2:])
+    titles, cells = first_sheet((tmp_path / "copies/b.xlsx").read_bytes()).values()
+    moments = [datetime(2024, 2, 3), datetime(1996, 8, 25, 18), time(12), datetime(1900, 2, 28)]
+    assert repr(list(cells.values())) == repr([3.0, 3.0, "12.5", 12.5, True, *moments])
+    assert titles[3] == 2024.0
+
+    rerun = files(spark, a=typed, b=b"made-up junk")
+    reordering.deliver_copies(rerun, str(tmp_path), "copies", F.expr("'new-' || source_file"))
+    assert files_in(tmp_path / "copies") == ["new-a.xlsx"]
+    for given, written in ((rosters, len(paths)), (rerun, 1)):
+        reordering.append_to_workbooks(given, str(tmp_path))
+        assert len(files_in(tmp_path / "reordered")) == written
+
+
+def test_a_table_of_unequal_parts_keeps_its_order(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    names = [f"n{number}" for number in range(1110)]
+    for part, own in enumerate((names[:10], names[10:1010], names[1010:])):
+        pq.write_table(pa.table({"nom": own}), tmp_path / f"in/{part}.parquet")
+    reordering.append_to_table(spark.read.parquet(f"{tmp_path}/in"), str(tmp_path))
+    assert [name for name, _ in parquet_lines(tmp_path / "reordered", ["nom", "nom_inverse"])] == names
+
+
+def test_lookups_are_logged_with_their_reasons_and_fresh_results_are_reused(spark, tmp_path):
+    page = search_page(("Émile Varnier", "/p/1", "1 K"), ("Luc Marre", "/p/2", "1 K"))
+    searches = [{"url": search_url(text), "html": page} for text in ("varnier", "marre")]
+    pages = table(spark, "search_pages", searches), table(spark, "profile_pages", [])
+    stored = table(spark, "result_store", [{"input_name": "Luc Marre", "matched_name": "Ancien"}])
+    names = roster(spark, "Emile Varnier", "Luc Marre", None, "a b c d e f g", "a b c d e f g")
+    for _ in range(2):
+        done = enrichment.enrich_from_pages(names, *pages, SITE, Run(str(tmp_path), NOON), stored)
+        log = enrichment.account_for_lookups(spark, str(tmp_path))
+
+    outcomes = ["no_profile", "reused", "no_name", "no_match", "no_match"]
+    assert_rows(log.select("row_index", "outcome"), enumerate(outcomes))
+    assert done.figures == {"reduced_names": 1, "rows": 5, "matched": 1, "to_review": 4}
+    failures = spark.read.parquet(f"{tmp_path}/failures").select("input_name", "error_text")
+    assert failures.count() == 4
+    assert ("Emile Varnier", f"Profil non capturé : {ROOT}/p/1") in rows_of(failures)
+    summaries = spark.read.parquet(f"{tmp_path}/summaries")
+    assert_rows(summaries.select("processed", "matched", "with_error"), [(5, 1, 4)])
+    written = store.result_store(spark, str(tmp_path)).read()
+    assert_rows(written.select("input_name"), [("Emile Varnier",), ("a b c d e f g",)])
+
+
+def test_a_captured_catalogue_prefers_the_most_listed_homonym_and_needs_a_profile(spark, tmp_path):
+    first, second = ("Luc Marre", "/p/1", "1 mio."), ("Luc Marre", "/p/2", "2 mio.")
+    retired = "Noé Martin", "/p/3", "-", "Fin de carrière"
+    searches = [{"url": "a", "html": search_page(first, second, retired)}]
+    searches.append({"url": "b", "html": search_page(second)})
+    profiles = [{"url": f"{ROOT}/p/{n}", "html": profile_page(f"{n} mai 1990", None)} for n in (1, 2)]
+    pages = table(spark, "search_pages", searches), table(spark, "profile_pages", profiles)
+    players = store.build_catalog(*pages, SITE, str(tmp_path))
+    names = roster(spark, "Luc Marre", "Noé Martin")
+    report = enrichment.enrich_from_catalog(names, players, Run(str(tmp_path))).rows
+    assert_rows(report.select("dob", "controle"), [("2 mai 1990", None), ("", "A verifier")])
+
+
+def test_repaired_rows_get_the_value_of_their_day_and_the_others_stay(spark, tmp_path):
+    known = {"nom": "Luc Marre", "dob": "1/2/1996"}
+    flagged = {"nom": "MARRE Luc", "controle": "A verifier"}
+    rows = [known | {"valeur": "3"}, flagged, known | {"valeur": "9"}, flagged]
+    rows = [row | {"run_date": f"0{day}/01/2024"} for row, day in zip(rows, (2, 3, 4, 1))]
+    players = table(spark, "player_catalog", [{"player_name": "Luc Marre", "birth_date": "1 févr. 1996"}])
+    inputs = table(spark, "report_rows", rows), players, table(spark, "reviewed_pairs", [])
+    assert repair.repair_reports(*inputs, str(tmp_path)).figures == {"flagged": 2, "repaired": 1}
+    before = [(*row[:-1], NOON.replace(tzinfo=None)) for row in rows_of(inputs[0])]
+    after = parquet_lines(tmp_path / "repaired", inputs[0].columns)
+    assert after[1][2:9] == ("Luc Marre", "1 févr. 1996", "03/01/2024", "3", "MARRE Luc", None, None)
+    assert after[:1] + after[2:] == before[:1] + before[2:]
+    review = parquet_lines(tmp_path / "review", [*inputs[0].columns, "link_source"])
+    assert review == [(*before[3], "automatic")]

@@ -15,14 +15,11 @@ KINDS = ("generated", "odd", "empty")
 ENDING_IN_FREE_TEXT = {"quarantine_workbooks", "export_report_workbooks", "read_legacy_workbooks"}
 
 
-def approx_similar_names(rows, model):
-    true_pairs = model.loosely_similar
-    assert len(set(rows)) == len(rows)
-    assert set(rows) <= {pair[:3] for pair in true_pairs}
-    assert {pair[:3] for pair in true_pairs if pair[2] == 100} <= set(rows)
-    for chosen, recall in ((lambda p: p[2] < 100, 0.9), (lambda p: not p[3], 0.7)):
-        wanted = {pair[:3] for pair in filter(chosen, true_pairs)}
-        assert len(wanted & set(rows)) >= recall * len(wanted)
+def log_roster_lookups(rows, model):
+    assert_rows([(*row[:2], *row[4:]) for row in rows], model.log_roster_lookups())
+    assert len({row[2] for row in rows}) == len(rows)
+    files, runs = ({row[at] for row in rows} for at in (0, 3))
+    assert len(files) == len(runs) == len({(row[0], row[3]) for row in rows})
 
 
 def approx_frequent_names(rows, model):
@@ -87,7 +84,7 @@ def learned_surname_split(rows, model):
 PROMISES = {
     check.__name__: check
     for check in (
-        approx_similar_names,
+        log_roster_lookups,
         approx_frequent_names,
         approx_distinct_players,
         approx_value_quantiles,
