@@ -104,10 +104,11 @@ def fit_language_model(
     default of eight `units` per direction suits a handful of languages; raise it and the number of
     `updates` for more.
     """
-    examples = docs.where(_has_letter()).select(whole_text(), F.expr("string(lang) AS label"))
-    sample, _ = balanced_sample(examples, "text", max_documents)
+    examples = docs.select(whole_text(), F.expr("string(lang) AS label"))
     drawn = text_function(_drawn_windows, "array<binary>")("text")
-    table = sample.select("label", F.explode(drawn).alias("window")).toArrow()
+    windows = F.when(_has_letter(), drawn).alias("windows")
+    sample = balanced_sample(examples, "text", max_documents, windows)
+    table = sample.selectExpr("label", "explode(windows) AS window").toArrow()
     table = table.sort_by([("label", "ascending"), ("window", "ascending")])
 
     rng = np.random.default_rng(seed)

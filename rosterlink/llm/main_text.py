@@ -4,15 +4,17 @@ A logistic classifier gives each block of text the log-odds of being content, fr
 links and the elements around it. Those become the capacities to the two terminals. Edges between
 consecutive blocks, and between blocks that are close in the element tree, make it costly to label
 them differently. The maximum flow then gives the cheapest labelling of the whole page, so a short
-line amid the article stays, and a long one amid menus goes. Extraction is one pass without a shuffle.
+line amid the article stays, and a long one amid menus goes. It is one pass without a shuffle.
 """
 
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,28 +22,37 @@ from pyspark.sql import functions as F
 from rosterlink.llm.corpus import text_function, whole_text
 from rosterlink.llm.html_blocks import HEADINGS, Block, Element, Page
 from rosterlink.llm.min_cut import source_side
+from rosterlink.llm.training import Adam, balanced_sample
 
 # Elements, and words in class names, ids and roles, by which authors mark the parts of a page.
 BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 BOILERPLATE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner
-    breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
-    cookies copyright dialog disclaimer discussion foot footer gdpr header legal login masthead menu
-    menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply respond responses search share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad adbox ads adsense adslot alert aside complementary consent contentinfo copyright dialog
+    disclaimer discussion foot gdpr legal login masthead modal notice pager pagination recommended
+    related replies reply respond responses search share sharing side signup social toolbar
+    topbar""".split()
+)
+# These also count at the start or end of a longer word, as in "topnav" or "commentlist".
+BOILERPLATE_STEMS = tuple(
+    """advert banner breadcrumb comment comments cookie footer header menu nav newsletter popup
+    promo sidebar sponsor subscri widget""".split()
 )
 ARTICLE_TAGS = frozenset("article main".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 PROSE_TAGS = frozenset("blockquote p pre".split())
 
+_PARTS_OF_TEXT = PROSE_TAGS | HEADINGS | frozenset("dd dl dt figure li ol section ul".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED_NAME = re.compile(r"\d[a-zA-Z]")
 _NOTICE = re.compile("©|all rights reserved|uses? cookies|privacy policy|advertisement")
+_CLOSING_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|responses?)( \(\d+\))?|related (articles|posts|stories)", re.I
+)
 _NOTICE_CHARS = 300
 _AMPLE_CHARS = 600
 _FARTHEST = 8
 _CAPACITY_UNITS = 100
+_UPDATES = 300
 
 
 class Features(NamedTuple):
@@ -55,6 +66,7 @@ class Features(NamedTuple):
     is_heading: float
     reads_like_notice: float
     boilerplate_share: float
+    follows_closing_heading: float
     in_article: float
     beside_article: float
     in_densest: float
@@ -70,6 +82,7 @@ STANDARD_WEIGHTS = Features(
     is_heading=1.4,
     reads_like_notice=-1.5,
     boilerplate_share=-12.0,
+    follows_closing_heading=-8.0,
     in_article=3.0,
     beside_article=-3.5,
     in_densest=3.0,
@@ -83,59 +96,89 @@ def _marks(element: Element) -> tuple[set[str], bool]:
     names = (name for name in element.names.split() if not _GENERATED_NAME.search(name))
     words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
     signs = words & BOILERPLATE_WORDS | {element.tag} & BOILERPLATE_TAGS
+    signs |= {w for w in words if w.startswith(BOILERPLATE_STEMS) or w.endswith(BOILERPLATE_STEMS)}
     return signs, element.tag in ARTICLE_TAGS or bool(words & ARTICLE_WORDS)
 
 
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    found: set[Element] = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def _marked_parts(page: Page, titled: set[Element]) -> tuple[set[Element], set[Element]]:
+    """The elements inside what the author marked as boilerplate, and inside the marked article."""
+    marks = {element: _marks(element) for element in page.elements}
+    prose: Counter[Element | None] = Counter()
+    for block in page.blocks:
+        for element, size in block.runs:
+            prose[element] += 0 if element.is_link else size
+    articles = Counter(at for at, (signs, is_article) in marks.items() if is_article and not signs)
+    for element in reversed(page.elements):
+        prose[element.parent] += prose[element]
+        articles[element.parent] += articles[element]
+
+    def wraps_the_page(element: Element) -> bool:
+        """Whole pages get wrapped in a form, or in an element named like "has-sidebar"."""
+        holds_articles = articles[element] == articles[None] > 0
+        if 2 * prose[element] <= prose[None]:
+            return element in titled and holds_articles
+        return element in titled or not titled and (holds_articles or element.tag == "form")
+
+    boilerplate, article = set(), set()
+    for element, (signs, is_article) in marks.items():
+        is_title = signs == {"header"} and element in titled and element.parent in article
+        if element.parent in boilerplate or signs and not (is_title or wraps_the_page(element)):
+            boilerplate.add(element)
+        elif element.parent in article or is_article and prose[element]:
+            article.add(element)
+    return boilerplate, article
+
+
 class _Layout:
-    """The elements that lie in marked boilerplate, in a marked article, and in the densest text."""
+    """Where a page's blocks lie: in marked parts, in its densest text, or past the article."""
 
     def __init__(self, page: Page):
-        prose: Counter[Element] = Counter()
-        for block in page.blocks:
-            for element, size in block.runs:
-                prose[element] += 0 if element.is_link else size
-        titled = {element for element in page.elements if element.tag == "h1"}
-        wrapping = {element for element in page.elements if element.tag in ARTICLE_TAGS}
-        for element in reversed(page.elements):
-            prose[element.parent] += prose[element]
-            for holders in (titled, wrapping):
-                if element in holders:
-                    holders.add(element.parent)
-
-        self.boilerplate: set[Element] = set()
-        self.article: set[Element] = set()
-        for element in page.elements:
-            signs, is_article = _marks(element)
-            holds_most = 2 * prose[element] > prose[None]
-            # Whole pages get wrapped in a form or in "has-sidebar", and articles have headers too.
-            is_wrapper = element in titled and (element in wrapping or holds_most)
-            is_wrapper |= signs == {"form"} and holds_most and not titled
-            is_title = signs == {"header"} and element in titled and element.parent in self.article
-            if element.parent in self.boilerplate or signs and not is_wrapper and not is_title:
-                self.boilerplate.add(element)
-            elif element.parent in self.article or is_article and prose[element]:
-                self.article.add(element)
+        titled = _with_ancestors(element for element in page.elements if element.tag == "h1")
+        self.boilerplate, self.article = _marked_parts(page, titled)
         self.densest = self._densest(page, titled)
+        self.closed: set[Element] = set()
+        for block, following in pairwise(page.blocks):
+            if block.box.tag == "h1" and following.box in self.densest:
+                self.densest.add(block.box)
+            elif block.box.tag in HEADINGS and _CLOSING_HEADING.fullmatch(block.text):
+                self.closed.add(block.box)
+        ended = set()
+        for element in page.elements if self.closed else ():
+            if element in self.closed or element.parent in ended:
+                self.closed.add(element)
+                ended |= {element, element.parent}
 
     def _densest(self, page: Page, titled: set[Element]) -> set[Element]:
-        """Everything in the element that most closely holds most text; a title counts double."""
+        """Everything in the element that most closely holds most text, and in its like siblings."""
         votes: Counter[Element] = Counter()
         for block in page.blocks:
             size = sum(n for at, n in block.runs if not at.is_link and at not in self.boilerplate)
             if self.article and block.box not in self.article:
                 size /= 4
-            is_line = block.box.tag in PROSE_TAGS or block.box.tag in HEADINGS
-            holder = block.box.parent if is_line else block.box
+            holder = block.box
+            for _ in range(_FARTHEST):
+                holder = holder.parent.box if holder.tag in _PARTS_OF_TEXT else holder
             votes[holder] += size
-            votes[holder.parent or holder] += size * (0.4 if is_line else 0.6)
-        densest = {max(votes, key=lambda at: votes[at] * (1 + (at in titled)), default=None)}
-        for element in page.elements:
-            if element.parent in densest:
-                densest.add(element)
+            votes[holder.parent or holder] += size * (0.6 if holder is block.box else 0.4)
+        best = max(votes, key=lambda at: votes[at] * (1 + (at in titled)), default=page.elements[0])
+        densest, kind = {best}, (best.parent, best.tag, best.names)
+        for at in page.elements:
+            if at.parent in densest or at.names and (at.parent, at.tag, at.names) == kind:
+                densest.add(at)
         return densest
 
     def features(self, block: Block) -> Features:
         size = sum(run.size for run in block.runs)
+        is_central = block.box in self.article or block.box in self.densest
         return Features(
             constant=1,
             length=math.log1p(min(size, _AMPLE_CHARS) / 6) / math.log1p(_AMPLE_CHARS / 6),
@@ -145,8 +188,9 @@ class _Layout:
             is_heading=block.box.tag in HEADINGS,
             reads_like_notice=size <= _NOTICE_CHARS and bool(_NOTICE.search(block.text.lower())),
             boilerplate_share=sum(n for at, n in block.runs if at in self.boilerplate) / size,
+            follows_closing_heading=block.box in self.closed,
             in_article=block.box in self.article,
-            beside_article=bool(self.article) and block.box not in self.article,
+            beside_article=bool(self.article) and not is_central,
             in_densest=block.box in self.densest,
         )
 
@@ -191,6 +235,42 @@ class Labeller(NamedTuple):
         return " ".join(text for text, is_content in self.label(html) if is_content)
 
 
+def _labelled_blocks(htmls: pa.Array, articles: pa.Array) -> pa.Array:
+    def examples(html: str, article: str) -> list[tuple]:
+        page, wanted = Page(html), f" {' '.join(article.split())} "
+        layout = _Layout(page)
+        return [
+            (list(map(float, layout.features(block))), f" {block.text} " in wanted)
+            for block in page.blocks
+        ]
+
+    example = pa.struct({"features": pa.list_(pa.float64()), "label": pa.bool_()})
+    return pa.array(map(examples, htmls.to_pylist(), articles.to_pylist()), pa.list_(example))
+
+
+def fit_labeller(pages: DataFrame, max_blocks: int = 50_000, caution: float = 0.1) -> Labeller:
+    """Adapt the classifier to pages whose `html` comes with its right main `text`.
+
+    This is a logistic regression on at most `max_blocks` blocks, of which those count as content
+    that occur in the text. `caution` pulls the weights towards the standard ones, which is what no
+    examples give. Pages with a null text are left out.
+    """
+    examples = "array<struct<features: array<double>, label: boolean>>"
+    blocks = text_function(_labelled_blocks, examples)(whole_text("html"), whole_text())
+    placed = pages.where("text IS NOT NULL").select(F.xxhash64("html"), F.posexplode(blocks))
+    rows = placed.toDF("page", "place", "block").selectExpr("struct(page, place) AS at", "block.*")
+    sample = balanced_sample(rows, "at", max_blocks, kept="features").toArrow()
+
+    standard, weights = np.array(STANDARD_WEIGHTS), np.array(STANDARD_WEIGHTS)
+    features = np.reshape(sample["features"].to_pylist(), (-1, len(weights)))
+    labels, optimiser = sample["label"].to_numpy(), Adam([weights])
+    for update in range(_UPDATES):
+        errors = 1 / (1 + np.exp(-features @ weights)) - labels
+        gradient = errors @ features + caution * (weights - standard)
+        optimiser.step([gradient], 0.2 * (1 - update / _UPDATES))
+    return Labeller(Features(*weights.tolist()))
+
+
 def extract_main_text(pages: DataFrame, labeller: Labeller = Labeller()) -> DataFrame:
     """(page_id, url, text) for every row, from its whole `html`.
 

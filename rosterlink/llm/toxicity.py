@@ -167,7 +167,7 @@ def fit_toxicity_model(
     example there is nothing to learn, and every text scores the smoothed share of toxic ones, which
     is below the threshold when there are none.
     """
-    sample, _ = balanced_sample(labels, "doc_id", max_documents)
+    sample = balanced_sample(labels, "doc_id", max_documents, kept="doc_id")
     examples = docs.select(doc_id(), whole_text()).join(F.broadcast(sample), "doc_id")
     examples = examples.selectExpr("xxhash64(text, label) AS draw", "label", "text")
     examples = examples.repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw")

@@ -27,11 +27,12 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return agreed.where("agree").drop("agree")
 
 
-def balanced_sample(rows: DataFrame, identity: str, max_rows: int) -> tuple[DataFrame, dict]:
-    """At most `max_rows` rows, shared evenly among the values of `label`; and each value's count.
+def balanced_sample(rows: DataFrame, identity: str, max_rows: int, kept: Column | str) -> DataFrame:
+    """(kept, label) of at most `max_rows` rows, shared evenly among the values of `label`.
 
-    A hash of the `identity` column decides, so reruns agree however the rows are partitioned. Rare
-    classes come whole and leave their share to the others. Rows with a null label are left out.
+    A hash of the `identity` column decides, so reruns agree however the rows are partitioned, and
+    copies count once. Rare classes come whole and leave their share to the others. Rows with a null
+    label are left out. `kept` is computed for the drawn rows only, before they are gathered.
     """
     rows = rows.where("label IS NOT NULL")
     counts = dict(rows.groupBy("label").count().limit(MAX_CLASSES + 1).collect())
@@ -44,10 +45,10 @@ def balanced_sample(rows: DataFrame, identity: str, max_rows: int) -> tuple[Data
         room -= share
         cuts += [F.lit(label), F.lit(share / counts[label] * _DRAWS)]
     draw = F.pmod(F.xxhash64(identity), F.lit(_DRAWS))
-    if not cuts:
-        return rows, counts
-    depth = draw / F.create_map(*cuts)[F.col("label")]
-    return rows.where(depth < 1).orderBy(depth, identity, "label").limit(max_rows), counts
+    depth = draw / F.create_map(*cuts)[F.col("label")] if cuts else draw
+    drawn = rows.where(depth < 1).select(kept, "label", depth.alias("depth"))
+    in_order = drawn.dropDuplicates(["depth", "label"]).orderBy("depth", "label")
+    return in_order.limit(max_rows).drop("depth")
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

@@ -3,7 +3,6 @@ import re
 import zlib
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -68,9 +67,13 @@ def test_unusable_and_contradicted_labels_are_left_out(spark):
 
 def test_a_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     rows = [(n, int(n < 20)) for n in range(2000)]
-    sample, counts = balanced_sample(labels(spark, rows), "doc_id", 200)
-    drawn = Counter(label for _, label in rows_of(sample))
-    assert counts == {0: 1980, 1: 20}
+    sample = rows_of(balanced_sample(labels(spark, rows), "doc_id", 200, "doc_id"))
+    drawn = Counter(label for _, label in sample)
     assert drawn[1] >= 18 and 140 <= drawn[0] and drawn.total() <= 200
     shuffled = labels(spark, random.Random(1).sample(rows, len(rows))).repartition(5)
-    assert np.array_equal(rows_of(sample), rows_of(balanced_sample(shuffled, "doc_id", 200)[0]))
+    assert rows_of(balanced_sample(shuffled, "doc_id", 200, "doc_id")) == sample
+
+
+def test_copies_do_not_fill_a_sample(spark):
+    rows = [(1, 0)] * 50 + [(2, 0), (3, 1)]
+    assert_rows(balanced_sample(labels(spark, rows), "doc_id", 60, "doc_id"), set(rows))
