@@ -104,7 +104,9 @@ def _seams(merged: DataFrame) -> DataFrame:
     return merged.sparkSession.createDataFrame(seams, _SEAMS)
 
 
-def capture_histories(records: DataFrame, captures_per_range: int = CAPTURES_PER_RANGE) -> DataFrame:
+def capture_histories(
+    records: DataFrame, captures_per_range: int = CAPTURES_PER_RANGE
+) -> DataFrame:
     """The rows of `read_records`, without payloads, in global order of `url_key` and `timestamp`.
 
     `position` counts all captures from 0, `visit` those of one URL from 1, and `changed` tells

@@ -1,8 +1,8 @@
 """Finding and removing benchmark passages in training documents.
 
 Every window of consecutive words of the benchmark goes into a broadcast hash set. Documents are
-scanned where they lie: each of their windows is looked up by hash, and every hit is confirmed on the
-words themselves. A benchmark too large for one broadcast is taken in blocks, one pass for each.
+scanned where they lie: each of their windows is looked up by hash, and every hit is confirmed on
+the words themselves. A benchmark too large for one broadcast is taken in blocks, a pass for each.
 """
 
 from collections.abc import Iterator

@@ -66,9 +66,9 @@ def find_copies(
     Of equal texts exactly one row is kept: that with the lowest id, one of several repeated rows,
     and one with a null id only if there is no other. A null text equals the empty one.
 
-    Without an `index`, a new one is made in the shared folder. With one, number the batches upwards:
-    a text of an earlier batch keeps its `keep_id`, and `group_size` counts all batches so far. Fewer
-    `hash_bits` mean longer chains and the same result; an index must always get the same number.
+    Without an `index`, a new one is made in the shared folder. With one, number the batches
+    upwards: a text of an earlier batch keeps its `keep_id`, and `group_size` counts all batches so
+    far. Fewer `hash_bits` mean longer chains and the same result; never change them for an index.
     """
     spark = docs.sparkSession
     index = index or HashIndex(qualified(spark, fresh_folder(spark, "text-index")))

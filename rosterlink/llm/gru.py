@@ -40,8 +40,8 @@ class Network(NamedTuple):
         inputs = normal(0.1, 2, 3, PADDING + 1, units)
         inputs[:, 1] += 1.5  # Start out remembering, so that gradients reach far back.
         inputs[:, :, PADDING] = 0
-        recurrent, outputs = normal(0.5 / units**0.5, 2, 3, units, units), normal(0.3, 2, labels, units)
-        return cls(inputs, recurrent, outputs, np.zeros(labels, np.float32))
+        recurrent = normal(0.5 / units**0.5, 2, 3, units, units)
+        return cls(inputs, recurrent, normal(0.3, 2, labels, units), np.zeros(labels, np.float32))
 
     def _steps(self, windows: np.ndarray) -> Iterator[_Step]:
         state = np.zeros((2, windows.shape[1], self.inputs.shape[-1]), self.inputs.dtype)

@@ -57,7 +57,7 @@ def _as_rows(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
 
 
 class Bucket(NamedTuple):
-    """The keys whose first `depth` bits are `prefix`. Halves share a page until they are written."""
+    """The keys whose first `depth` bits are `prefix`. Halves share a page until written to."""
 
     prefix: int
     depth: int
@@ -85,7 +85,7 @@ class Directory:
         return Bucket(key >> KEY_BITS - depth, depth, bucket.page)
 
     def install(self, bucket: Bucket) -> None:
-        """Split the bucket that now holds these keys down to the new one's depth, and replace it."""
+        """Split the bucket that holds these keys down to the new one's depth, and replace it."""
         parent = self.lookup(bucket.prefix << KEY_BITS - bucket.depth)
         for depth in range(parent.depth + 1, bucket.depth + 1):
             self._point_at(Bucket(bucket.prefix >> bucket.depth - depth ^ 1, depth, parent.page))
@@ -191,12 +191,13 @@ class HashIndex:
                 for token in text.tokens
             ]
             written = self._store(bucket.prefix, bucket.depth, chains)
-            yield _as_batch(verdicts + [(None, None, None, None, part) for part in written], _REPORT)
+            pages = [(None, None, None, None, part) for part in written]
+            yield _as_batch(verdicts + pages, _REPORT)
 
     def insert(self, entries: DataFrame, count: int, size: int, batch: int = 0) -> DataFrame:
         """Add `count` entries whose bodies take `size` bytes: (token, keep_id, group_size, wins).
 
-        An entry is (key, body, token, first_id, copies): `copies` rows with one Zstandard-compressed
+        An entry is (key, body, token, first_id, copies): `copies` rows with one zstd-compressed
         text, the lowest of their ids, and a number of the entry's own. Of the entries of a new text
         the one with the lowest id wins. The batch builds on the last one with a lower number, so
         running it again gives the same answer. One batch may run at a time.

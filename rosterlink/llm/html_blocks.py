@@ -126,7 +126,7 @@ class Page:
             while (open_tag := self._open.box.tag) == "p" or open_tag in _ENDS.get(tag, ()):
                 self._close(open_tag)
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        names = " ".join(values[key] for key in ("class", "id", "role", "itemprop") if key in values)
+        names = " ".join(filter(None, map(values.get, ("class", "id", "role", "itemprop"))))
         hides = "hidden" in values or "style" in values and _INVISIBLE_STYLE.search(values["style"])
         parent = self._open
         element = Element(tag, names, parent, parent.depth + 1)

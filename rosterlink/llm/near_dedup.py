@@ -47,7 +47,8 @@ def _blocks(nodes: DataFrame) -> DataFrame:
 def _with_texts(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """(block, node, text). Only these texts are read a second time and moved."""
     wanted = aggregate(members, ["node"], blocks="collect_set(block)")
-    wanted, counts = materialize_counting(wanted.join(nodes["node", "row_key"], "node"), rows="true")
+    wanted = wanted.join(nodes.select("node", "row_key"), "node")
+    wanted, counts = materialize_counting(wanted, rows="true")
     keys = counted_side(wanted.select("row_key", "node"), counts["rows"])
     texts = docs.select(row_key(), whole_text()).join(keys, "row_key").dropDuplicates(["node"])
     return texts.join(wanted, "node").selectExpr("explode(blocks) AS block", "node", "text")
@@ -106,7 +107,9 @@ def _components(members: DataFrame, similarity: Similarity, chunk_bytes: int) ->
         return components
     remaining = _remaining_tiles(members.where("chunks > 1"), components, chunk_bytes)
     links, counts = materialize_counting(_link_tiles(remaining, similarity), links="true")
-    return materialize(connected_components(links.union(components))) if counts["links"] else components
+    if not counts["links"]:
+        return components
+    return materialize(connected_components(links.union(components)))
 
 
 def find_near_copies(

@@ -98,8 +98,8 @@ def pack_pieces(
         pool = pool.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
         max_steps = max(steps_per_piece * len(pool), _LEAST_STEPS)
         sequence, offset = _places(pool["length"].to_numpy(), capacity, max_steps)
-        first_id = pool["sequence_id"][0].as_py() << 32
-        placed = pool.drop_columns("sequence_id").append_column("sequence_id", [first_id + sequence])
+        numbers = (pool["sequence_id"][0].as_py() << 32) + sequence
+        placed = pool.drop_columns("sequence_id").append_column("sequence_id", [numbers])
         return placed.append_column("offset", [offset]).take(np.lexsort((offset, sequence)))
 
     # Until it is placed, a piece has its pool's number as its sequence id.

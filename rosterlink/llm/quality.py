@@ -131,7 +131,7 @@ def _class_moments(labelled: DataFrame) -> np.ndarray:
                 sums[label] += own.T @ own
         yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
 
-    parts = labelled.select("label", "statistics").mapInArrow(partial_sums, "cell long, part double")
+    parts = labelled["label", "statistics"].mapInArrow(partial_sums, "cell long, part double")
     moments = np.zeros(shape)
     for cell, total in parts.groupBy("cell").sum("part").collect():
         moments.flat[cell] = total

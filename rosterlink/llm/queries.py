@@ -78,7 +78,8 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The likeliest language of each document, by a network that never saw the held-out ones."""
     held_out = in_fold(*HELD_OUT_LANGUAGES)
     examples = read_corpus_table(spark, sf_dir, "documents").where(~held_out)
-    found = language.identify_languages(_texts(spark, sf_dir), language.fit_language_model(examples))
+    model = language.fit_language_model(examples)
+    found = language.identify_languages(_texts(spark, sf_dir), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -141,7 +142,8 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     base = [rule.kind for rule in secret_scan.BASE_RULES]
     return secret_scan.scan_secrets(read_corpus_table(spark, sf_dir, "documents")).findings.select(

@@ -115,7 +115,7 @@ def _find(rules: Sequence[Rule], texts: pa.Array) -> pa.Array:
 def _catch_up(
     contents: DataFrame, places: DataFrame, ledger: Ledger, rules: Sequence[Rule]
 ) -> dict[str, int]:
-    """Scan one copy of each blob with the rules that it lacks: a pass for each such set of rules."""
+    """Scan one copy of each blob with the rules that it lacks, in a pass for each such set."""
     seen = aggregate(ledger.read(), ["blob_id"], seen="flatten(collect_list(rules))")
     blobs = aggregate(places, ["place.blob_id"], place="min(place)").join(seen, "blob_id", "left")
     lacking = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))

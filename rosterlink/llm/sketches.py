@@ -75,8 +75,8 @@ class Similarity:
         rank_in_union = np.arange(1, self.sketch_size + 1) + below - is_shared.cumsum(axis=1)
         overlap = (is_shared & (rank_in_union < self.sketch_size)).sum(axis=1)
         union = len(sketch) + (~is_shared & (others != _NO_VALUE)).sum(axis=1)
-        is_exact = union < self.sketch_size
-        return np.where(is_exact, 100 * overlap >= self.percent * union, overlap >= self.least_overlap)
+        is_whole = union < self.sketch_size
+        return overlap >= np.where(is_whole, -(-self.percent * union // 100), self.least_overlap)
 
     def _reaches(self, shared: np.ndarray | int, summed_sizes: np.ndarray | int) -> np.ndarray:
         return 100 * shared >= self.percent * (summed_sizes - shared)

@@ -144,7 +144,8 @@ def write_archives(
     """
     spark = pages.sparkSession
     instant = F.coalesce(F.lit(captured_at).cast("timestamp"), F.timestamp_seconds(F.lit(0)))
-    in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
     content = F.sha2(whole_text("html"), 256).alias("content")
     page = F.struct(
         F.col("page_id").cast("long").alias("page_id"),
@@ -170,7 +171,8 @@ def write_archives(
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """(archive, records, bytes) of the archives written to a folder, with full paths."""
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    return manifest.withColumn("archive", F.concat(F.lit(f"{qualified(spark, folder)}/"), "archive"))
+    root = F.lit(qualified(spark, folder))
+    return manifest.withColumn("archive", F.concat_ws("/", root, "archive"))
 
 
 def _members(source: io.IOBase) -> Iterator[tuple[int, int, bytes]]:
@@ -231,7 +233,7 @@ def _read_archive(archive: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         try:
             for offset, length, record in _members(source):
                 if capture := _capture(record):
-                    captures.append(capture | {"archive": archive, "offset": offset, "length": length})
+                    captures.append(dict(capture, archive=archive, offset=offset, length=length))
                 if (size := size + len(record)) >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(captures, schema)
                     captures, size = [], 0
@@ -260,7 +262,7 @@ def read_records(archives: DataFrame, with_payloads: bool = True) -> DataFrame:
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
-    """(page_id, url, date, html) of `read_records`. A revisit without its response has null html."""
+    """(page_id, url, date, html) of `read_records`; html is null if the response is missing."""
     held = records.where("record_type = 'response'").selectExpr("record_id AS holder", "payload")
     wanted = records.selectExpr(
         "page_id", "url", "date", "coalesce(refers_to_record, record_id) AS holder"

@@ -66,7 +66,8 @@ def test_pages_survive_the_round_trip_and_copies_revisit(cluster_like, tmp_path,
     for html, equal in group(rows, lambda row: row[2] or "").items():
         size, last = len(html.encode()), max(row[0] or 0 for row in equal)
         for n, _, _ in equal:
-            kind = ("revisit", last) if n != last and size >= min_revisit_bytes else ("response", None)
+            revisits = n != last and size >= min_revisit_bytes
+            kind = ("revisit", last) if revisits else ("response", None)
             expected.append((n, size, digest(html), *kind))
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     assert_rows(records[columns], expected)
@@ -92,7 +93,10 @@ def test_odd_urls_repeated_rows_and_no_rows(spark, tmp_path):
 @pytest.mark.parametrize(
     "damage",
     # Made-up damage: a file cut short, and a payload changed after its digest was taken.
-    [lambda data: data[:-9], lambda data: gzip.compress(gzip.decompress(data).replace(b"<p>", b"<b>"))],
+    [
+        lambda data: data[:-9],
+        lambda data: gzip.compress(gzip.decompress(data).replace(b"<p>", b"<b>")),
+    ],
 )
 def test_damage_is_reported(spark, tmp_path, damage):
     manifest = write_archives(pages(spark, [(1, HOME, "<p>")]), str(tmp_path), NOON)

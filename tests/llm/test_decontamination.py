@@ -8,7 +8,14 @@ import pytest
 from rosterlink.llm import decontamination
 from rosterlink.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from rosterlink.llm.texts import Words
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, benchmark, documents, with_clashing_columns, words
+from tests.llm.corpora import (
+    LONG_TEXT,
+    ODD_ROWS,
+    benchmark,
+    documents,
+    with_clashing_columns,
+    words,
+)
 from tests.support import assert_rows, plan_of, rows_of
 
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")

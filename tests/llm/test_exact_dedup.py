@@ -27,7 +27,7 @@ def corpus(count: int) -> list[tuple]:
     chance = random.Random(1)
     texts = [prose(chance, 20) for _ in range(count // 2)]
     drawn = (texts[0] if n % 3 == 0 else chance.choice(texts) for n in range(count))
-    return [(n, text.replace(" ", chance.choice([" ", "\t ", "\r\n\v"]))) for n, text in enumerate(drawn)]
+    return list(enumerate(text.replace(" ", chance.choice([" ", "\t ", "\r\v"])) for text in drawn))
 
 
 def test_the_directory_doubles_and_halves_share_a_page_until_they_are_written():
@@ -39,7 +39,7 @@ def test_the_directory_doubles_and_halves_share_a_page_until_they_are_written():
 
 
 @pytest.mark.parametrize("hash_bits", [KEY_BITS, 4])
-def test_copies_are_found_by_their_bytes_even_where_hashes_collide(cluster_like, tmp_path, hash_bits):
+def test_copies_are_found_by_their_bytes_even_if_hashes_collide(cluster_like, tmp_path, hash_bits):
     near_misses = [(-1, "a b"), (-2, " a b"), (-3, "a\xa0b"), (-4, "A b"), (None, "a\fb")]
     rows = corpus(600) + ODD_ROWS + near_misses
     index = HashIndex(f"file:{tmp_path}", page_bytes=2_000)

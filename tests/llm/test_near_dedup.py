@@ -21,8 +21,12 @@ def shingles(text: str | None) -> set:
 
 def brute_force(rows):
     sets = [shingles(text) for _, text in rows]
+
+    def union_size(a: int, b: int) -> int:
+        return len(sets[a]) + len(sets[b]) - len(sets[a] & sets[b])
+
     pairs = combinations([at for at, own in enumerate(sets) if own], 2)
-    links = [(a, b) for a, b in pairs if 7 * len(sets[a] & sets[b]) >= 3 * (len(sets[a]) + len(sets[b]))]
+    links = [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * union_size(a, b)]
     for at, family in families(range(len(rows)), links).items():
         lowest = min({rows[member][0] for member in family} - {None}, default=None)
         yield rows[at][0], len(sets[at]), lowest, rows[at][0] == lowest
@@ -36,7 +40,7 @@ def edited(chance: random.Random, text: list[str], edits: int) -> list[str]:
 
 
 def corpus() -> list[tuple]:
-    """A large group, a chain, texts around a common passage, and pairs at and beside the threshold."""
+    """A large group, a chain, texts around a common passage, and pairs around the threshold."""
     chance = random.Random(1)
     original, passage, link = (words(chance, size) for size in (150, 70, 100))
     texts = [edited(chance, original, chance.randint(0, 6)) for _ in range(120)]
@@ -54,7 +58,8 @@ def corpus() -> list[tuple]:
 @pytest.mark.parametrize("chunk_bytes", [near_dedup.CHUNK_BYTES, 100_000])
 def test_groups_are_those_of_comparing_all_pairs(cluster_like, chunk_bytes):
     docs = with_clashing_columns(documents(cluster_like, corpus()))
-    assert_rows(find_near_copies(docs, chunk_bytes=chunk_bytes).drop("row_key"), brute_force(corpus()))
+    found = find_near_copies(docs, chunk_bytes=chunk_bytes)
+    assert_rows(found.drop("row_key"), brute_force(corpus()))
 
 
 def test_the_estimate_counts_shared_values_among_the_lowest_of_the_union():

@@ -40,7 +40,7 @@ def encoders(vocabulary):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), max_size=5))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)))
 def test_encoding_each_word_once_gives_the_ids_of_the_whole_text(encoders, plain_ids, texts):
     for encoder in encoders:
         ids, offsets = encoder.encode(pa.array(texts, pa.string()))
@@ -92,7 +92,9 @@ def test_only_long_documents_are_cut_and_their_first_piece_is_the_short_one(spar
     pieces = cut_pieces(docs, vocabulary, 2, max_length=4).drop("ids")
     lengths = {0: [1], 3: [4], 4: [1, 4], 7: [4, 4], 9: [2, 4, 4]}
     expected = [
-        (n, piece, sum(own[:piece]), own[piece]) for n, own in lengths.items() for piece in range(len(own))
+        (n, piece, sum(own[:piece]), length)
+        for n, own in lengths.items()
+        for piece, length in enumerate(own)
     ]
     assert_rows(pieces, expected)
 

@@ -73,7 +73,7 @@ def test_odd_rows_get_a_probability(statistics, model):
 
 
 @pytest.mark.parametrize("known, share", [([], 0.5), ([(1, 1), (2, 1), (3, 1)], 0.8)])
-def test_without_both_classes_all_texts_score_the_share_of_good_ones(spark, statistics, known, share):
+def test_without_both_classes_texts_score_the_share_of_good_ones(spark, statistics, known, share):
     model = fit_quality_model(statistics, labels(spark, known))
     assert {round(score, 9) for _, score in rows_of(score_quality(statistics, model))} == {share}
 

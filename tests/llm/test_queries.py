@@ -81,7 +81,8 @@ def test_empty_tables_give_no_rows_of_the_usual_columns(result, query):
 )
 def test_query_agrees_with_its_sql(result, tables, query, statement):
     found, expected = result(query), stated(statement, tables)
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert_rows(found, rows_of(expected))
 
 

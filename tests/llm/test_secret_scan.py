@@ -49,7 +49,8 @@ def test_further_kinds_are_added_to_the_base_ones(spark):
         [("web_token", 0, 27)],
         [("url_password", 5, 42), ("hex", 10, 42)],
     ]
-    assert_rows(spans_by_place(scan_secrets(documents(spark, enumerate(texts)))), enumerate(expected))
+    scan = scan_secrets(documents(spark, enumerate(texts)))
+    assert_rows(spans_by_place(scan), enumerate(expected))
 
 
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
@@ -69,7 +70,8 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     expected = [("a", 1, found), ("a", 2, []), ("b", 2, found), ("c", 3, found)]
     assert_rows(spans_by_place(grown), [*expected, ("d", 3, [("hex", 0, 32)])])
 
-    stricter = scan([*history, ("e", 4, "new")], (BASE_RULES[0]._replace(min_length=20), BASE_RULES[2]))
+    revised = BASE_RULES[0]._replace(min_length=20), BASE_RULES[2]
+    stricter = scan([*history, ("e", 4, "new")], revised)
     assert stricter.scanned == {"assign": 4, "hex": 1}
     assert [row for row in spans_by_place(stricter) if row[2]] == [("d", 3, [("hex", 0, 32)])]
 
