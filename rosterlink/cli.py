@@ -14,7 +14,15 @@ from rosterlink.functions.urls import Site
 from rosterlink.learning.match_classifier import MatchClassifier
 from rosterlink.operators.frames import MissingColumnsError
 from rosterlink.operators.results import TIME_TO_LIVE
-from rosterlink.plans import consolidation, delivery, enrichment, reordering, repair, store, training
+from rosterlink.plans import (
+    consolidation,
+    delivery,
+    enrichment,
+    reordering,
+    repair,
+    store,
+    training,
+)
 from rosterlink.plans.delivery import FILE_FORMATS, JobResult
 from rosterlink.queries.index import named_queries
 from rosterlink.queries.settings import SITE
@@ -73,7 +81,7 @@ def enrich(spark: SparkSession, options: Options) -> JobResult:
     """Attach value, birth date and contract end to every name of a roster."""
     on_pages = bool(options.search_pages or options.profile_pages)
     if on_pages and options.catalog or not (on_pages or options.catalog or options.results):
-        raise UsageError("give captured pages or --catalog, with or without --results, or only that")
+        raise UsageError("give captured pages or --catalog, but not both, or at least --results")
     catalog, stored = _optional(spark, options.catalog), _results(spark, options.results)
     if options.workbooks:
         roster = read_workbooks(options.workbooks, ROSTER_HEADERS)
@@ -151,7 +159,8 @@ def refresh_catalog(spark: SparkSession, options: Options) -> None:
 def repair_reports(spark: SparkSession, options: Options) -> JobResult:
     """Fill in the flagged rows of past reports from verdicts and the catalogue."""
     catalog, verdicts = (spark.read.parquet(path) for path in (options.catalog, options.verdicts))
-    return repair.repair_reports(read_rows(spark, options.reports), catalog, verdicts, options.output)
+    reports = read_rows(spark, options.reports)
+    return repair.repair_reports(reports, catalog, verdicts, options.output)
 
 
 def export(spark: SparkSession, options: Options) -> None:
@@ -183,7 +192,8 @@ def stream(spark: SparkSession, options: Options) -> None:
         fixed = {"initial": _results(spark, options.results)}
     job = STREAMS[options.job](spark, options.output, **fixed)
     if options.inbox:
-        job.start(job.watch(options.inbox, options.files_per_batch), options.every).awaitTermination()
+        arrivals = job.watch(options.inbox, options.files_per_batch)
+        job.start(arrivals, options.every).awaitTermination()
     elif isinstance(job, WorkbookConsolidation):
         job.catch_up_on_workbooks(options.workbooks, options.files_per_batch)
         while options.every:

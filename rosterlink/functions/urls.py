@@ -42,8 +42,8 @@ def _without_dot_segments(path: Column) -> Column:
 class Site:
     """Where pages were captured: `root` is scheme and host, `search_path` precedes the query.
 
-    Names of up to `max_expanded_tokens` tokens are searched there in every ordering of every subset,
-    and longer ones by their single tokens and pairs.
+    Names of up to `max_expanded_tokens` tokens are searched there in every ordering of every
+    subset, and longer ones by their single tokens and pairs.
     """
 
     root: str

@@ -5,9 +5,9 @@ claims instead: a claim is a name's match with a catalogue key. The names that c
 form a queue, and all of them prefer its entries in the same order, so a queue of n names needs only
 the key's n best entries.
 
-Files with few claims are settled side by side, each in one go. A larger file is split into contests:
-sets of claims that share no name or key with any other. Contests that are still too large shrink in
-distributed passes, each of which accepts the whole undisputed head of every queue.
+Files with few claims are settled side by side, each in one go. A larger file is split into
+contests: sets of claims that share no name or key with any other. Contests that are still too large
+shrink in distributed passes, each of which accepts the whole undisputed head of every queue.
 """
 
 import heapq

@@ -113,18 +113,22 @@ def report_quality(reports: DataFrame) -> DataFrame:
     """Per report file: flagged rows, lost birth dates, unreadable values and mere duplicates."""
     rows = with_birth_dates(reports).select(
         "source_file",
-        F.lit(False).alias("is_kept"),
+        F.col("source_file").alias("file"),
+        F.struct("nom", "standard_dob", "run_date", "valeur", "nom2").alias("values"),
         F.expr(IS_FLAGGED).alias("is_flagged"),
         (has_token("dob") & F.col("birth_date").isNull()).alias("is_lost"),
         ((F.col("valeur") != "") & plain_number("valeur").isNull()).alias("is_bad"),
     )
-    first_copies = consolidate(reports).selectExpr("source_file", "true AS is_kept")
+    counts = {"row_count": "true", "review_rows": "is_flagged"}
+    counts |= {"lost_dates": "is_lost", "bad_values": "is_bad"}
+    # One scan gives both each file's counts and the file that has each row's first copy.
+    groups = rows.groupingSets([["file"], ["values"]], "file", "values").agg(
+        F.min("source_file").alias("source_file"),
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()),
+    )
     return aggregate(
-        rows.unionByName(first_copies, allowMissingColumns=True),
+        groups,
         ["source_file"],
-        row_count="count_if(NOT is_kept)",
-        review_rows="count_if(is_flagged)",
-        lost_dates="count_if(is_lost)",
-        bad_values="count_if(is_bad)",
-        kept_rows="count_if(is_kept)",
+        **{name: f"sum({name}) FILTER (WHERE values IS NULL)" for name in counts},
+        kept_rows="count(values)",
     ).selectExpr("*", "row_count - kept_rows AS duplicate_rows")

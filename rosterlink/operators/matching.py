@@ -17,6 +17,7 @@ from rosterlink.operators.catalog import catalog_entries, matchable_entries
 from rosterlink.operators.frames import aggregate, keep_greatest
 from rosterlink.operators.joins import Side, block_join, take_census
 from rosterlink.operators.names import distinct_names, searchable
+from rosterlink.operators.running import with_position
 from rosterlink.operators.scoring import with_score, with_words
 from rosterlink.operators.screening import with_summary
 from rosterlink.schemas import MATCH_THRESHOLD
@@ -31,6 +32,7 @@ PREFERENCE = f"score, {ENTRY_PREFERENCE}"
 SUGGESTION_BARS = (80, 70)
 MAX_PAIRS_SCORED_OUTRIGHT = 1_000_000
 
+_SPELLINGS_PER_BUNDLE = 100
 _SHARED = "array_intersect(match_key_words, candidate_key_words)"
 # A pair meets under each shared token and is kept under the first, which saves a shuffle.
 _FIRST_MEETING = f"token = array_min({_SHARED})"
@@ -58,8 +60,16 @@ def token_pairs(
 
 
 def scored_candidates(names: DataFrame, entries: DataFrame) -> DataFrame:
-    """All candidates of all names with their score, however low."""
-    return with_score(token_pairs(names, entries))
+    """All candidates of all names with their score, however low.
+
+    The spellings of a key travel in bundles, and a pair is scored once for a whole bundle.
+    """
+    own = ", ".join(column for column in names.columns if column != "match_key")
+    numbered = with_position(names, ["match_key"], ["nom"], "place")
+    bundle = F.expr(f"place div {_SPELLINGS_PER_BUNDLE} AS bundle")
+    keys = aggregate(numbered, ["match_key", bundle], spellings=f"collect_list(struct({own}))")
+    scored = with_score(token_pairs(materialize(keys), entries, ["match_key", "bundle"]))
+    return scored.selectExpr("* EXCEPT (spellings, bundle)", "inline(spellings)")
 
 
 def matches(names: DataFrame, entries: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:

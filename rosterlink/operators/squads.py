@@ -88,9 +88,8 @@ def repeated_players(roster: DataFrame, catalog: DataFrame) -> DataFrame:
     names = materialize(distinct_names(roster).where(has_token("nom")))
     winners = best_matches(names, matchable_entries(catalog, "player_name"))
     spelling = F.when(has_token("match_key"), sorted_text("match_key")).otherwise(F.col("nom"))
-    players = names.join(winners, "nom", "left").select(
-        "nom", "candidate_id", "player_name", F.when(F.isnull("candidate_id"), spelling).alias("typed")
-    )
+    typed = F.when(F.isnull("candidate_id"), spelling).alias("typed")
+    players = names.join(winners, "nom", "left").select("nom", "candidate_id", "player_name", typed)
     rows = lookup_join(roster.select(*ORIGIN, "nom"), players, ["nom"], ORIGIN, "inner")
     listed = aggregate(
         rows,

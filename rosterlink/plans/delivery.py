@@ -119,7 +119,8 @@ def deliver(
     heading = rows.sparkSession.sql("SELECT 0L AS volume").withColumns(named)
     if workbook_name and heading.where(is_usable_name(name)).isEmpty():
         raise ValueError(f"No workbook can be named {workbook_name!r} inside {path}")
-    sheets = materialize(_as_cells(rows, headers, **named, position=F.monotonically_increasing_id()))
+    position = F.monotonically_increasing_id()
+    sheets = materialize(_as_cells(rows, headers, **named, position=position))
     if sheets.isEmpty():
         sheets = sheets.unionByName(heading, allowMissingColumns=True)
     else:
@@ -147,8 +148,8 @@ def export_workbooks(
 ) -> DataFrame:
     """Write one workbook per source file to `<output>/workbooks`, listed in `<output>/manifest`.
 
-    A report with more rows than a sheet can hold goes on in numbered volumes. The manifest has a row
-    for each; the result has one per report, with the totals and the path of the first volume.
+    A report with more rows than a sheet can hold goes on in numbered volumes. The manifest has a
+    row for each; the result has one per report, with the totals and the path of the first volume.
     """
     source, position = map(F.col, ORIGIN)
     place = {"workbook": source, "file_name": unique_name(source), "position": position}

@@ -80,7 +80,8 @@ def _deliver(ordered: DataFrame, run: Run, *reasons: str) -> Figures:
     how = {"file_format": run.file_format, "workbook_name": run.workbook_name}
     review_headers = LOCATED_HEADERS | dict(zip(reasons, reasons))
     report = deliver(ordered, REPORT_HEADERS, f"{run.output}/report", **how)
-    return report | deliver(ordered.where(IS_FLAGGED), review_headers, f"{run.output}/review", **how)
+    review = deliver(ordered.where(IS_FLAGGED), review_headers, f"{run.output}/review", **how)
+    return report | review
 
 
 def _publish(
@@ -92,7 +93,8 @@ def _publish(
     ordered = report_of_lookups(in_input_order(log), run.date_text(), *REASONS)
     figures = figures | counts | _deliver(ordered, run, *REASONS)
     log = log.withColumn("from_store", F.col("outcome") == "reused")
-    return finish("enrichment", run.output, report_of_lookups(log, run.date_text(), *extra), figures)
+    report = report_of_lookups(log, run.date_text(), *extra)
+    return finish("enrichment", run.output, report, figures)
 
 
 def enrich_from_catalog(roster: DataFrame | Workbooks, catalog: DataFrame, run: Run) -> JobResult:

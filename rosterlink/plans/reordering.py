@@ -60,7 +60,8 @@ def _copy_names(workbooks: Workbooks, name: Column) -> DataFrame:
     granted = materialize(aggregate(wished, ["file_name"], source_file="min(source_file)"))
     folders = "transform(split(file_name, '/'), (_, n) -> substring_index(file_name, '/', n))"
     above = granted.selectExpr("source_file", f"explode({folders}) AS file_name")
-    nested = lookup_join(above, granted.select("file_name"), ["file_name"], ["source_file"], "inner")
+    taken = granted.select("file_name")
+    nested = lookup_join(above, taken, ["file_name"], ["source_file"], "inner")
     usable = granted.join(nested, "source_file", "left_anti")
     return sources.select("source_file").join(usable, "source_file", "left")
 

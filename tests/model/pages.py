@@ -204,7 +204,7 @@ class PageModel(CatalogModel):
 
     def enrich_roster_from_captured_catalog(self):
         first = {}
-        for player in sorted(self.catalog_from_pages(), key=lambda player: (-player[-1], player[0])):
+        for player in sorted(self.catalog_from_pages(), key=lambda one: (-one[-1], one[0])):
             first.setdefault(key(player[1]), player)
 
         @cache

@@ -106,8 +106,9 @@ class ReportModel(CatalogModel):
         players = {e[0]: (e.player_name, e.birth_date) for e in self.table("player_catalog")}
         for row in flagged:
             name, born = players.get(links[row.nom][0], (None, None))
-            days, day = self.players.get(f"{key(name)}|{read_date(born) or ''}", []), row.run_date
-            known = [(one[1], one[3]) for one in days if read_date(day) and one[1] <= read_date(day)]
+            days = self.players.get(f"{key(name)}|{read_date(born) or ''}", [])
+            day = read_date(row.run_date)
+            known = [(one[1], one[3]) for one in days if day and one[1] <= day]
             then = max(known, default=(None, None))
             yield *origin(row), row.nom, *links[row.nom], name, born, *then, bool(known)
 

@@ -107,7 +107,7 @@ def test_workbooks_are_consolidated_as_they_land(spark, run, tmp_path):
     arrivals = [
         {"a.xlsx": workbook(headers, ["A"]), "notes.txt": b"-"},
         {"_sub/b.XLS": workbook(headers, ["A"], ["B"]), "c.xlsx": b"made-up junk"},
-        {"_d.xlsx": workbook(headers, ["D"]), "_sub/.e.xlsx": workbook(headers, ["E"]), "f.xls": b""},
+        {"_d.xls": workbook(headers, ["D"]), "_sub/.e.xls": workbook(headers, ["E"]), "f.xls": b""},
         {},
     ]
     (tmp_path / "in/_sub").mkdir(parents=True)

@@ -270,7 +270,8 @@ def test_a_table_of_unequal_parts_keeps_its_order(spark, tmp_path):
     for part, own in enumerate((names[:10], names[10:1010], names[1010:])):
         pq.write_table(pa.table({"nom": own}), tmp_path / f"in/{part}.parquet")
     reordering.append_to_table(spark.read.parquet(f"{tmp_path}/in"), str(tmp_path))
-    assert [name for name, _ in parquet_lines(tmp_path / "reordered", ["nom", "nom_inverse"])] == names
+    written = parquet_lines(tmp_path / "reordered", ["nom", "nom_inverse"])
+    assert [name for name, _ in written] == names
 
 
 def test_lookups_are_logged_with_their_reasons_and_fresh_results_are_reused(spark, tmp_path):
@@ -300,7 +301,9 @@ def test_a_captured_catalogue_prefers_the_most_listed_homonym_and_needs_a_profil
     retired = "Noé Martin", "/p/3", "-", "Fin de carrière"
     searches = [{"url": "a", "html": search_page(first, second, retired)}]
     searches.append({"url": "b", "html": search_page(second)})
-    profiles = [{"url": f"{ROOT}/p/{n}", "html": profile_page(f"{n} mai 1990", None)} for n in (1, 2)]
+    profiles = [
+        {"url": f"{ROOT}/p/{n}", "html": profile_page(f"{n} mai 1990", None)} for n in (1, 2)
+    ]
     pages = table(spark, "search_pages", searches), table(spark, "profile_pages", profiles)
     players = store.build_catalog(*pages, SITE, str(tmp_path))
     names = roster(spark, "Luc Marre", "Noé Martin")
@@ -313,12 +316,13 @@ def test_repaired_rows_get_the_value_of_their_day_and_the_others_stay(spark, tmp
     flagged = {"nom": "MARRE Luc", "controle": "A verifier"}
     rows = [known | {"valeur": "3"}, flagged, known | {"valeur": "9"}, flagged]
     rows = [row | {"run_date": f"0{day}/01/2024"} for row, day in zip(rows, (2, 3, 4, 1))]
-    players = table(spark, "player_catalog", [{"player_name": "Luc Marre", "birth_date": "1 févr. 1996"}])
+    player = {"player_name": "Luc Marre", "birth_date": "1 févr. 1996"}
+    players = table(spark, "player_catalog", [player])
     inputs = table(spark, "report_rows", rows), players, table(spark, "reviewed_pairs", [])
     assert repair.repair_reports(*inputs, str(tmp_path)).figures == {"flagged": 2, "repaired": 1}
     before = [(*row[:-1], NOON.replace(tzinfo=None)) for row in rows_of(inputs[0])]
     after = parquet_lines(tmp_path / "repaired", inputs[0].columns)
-    assert after[1][2:9] == ("Luc Marre", "1 févr. 1996", "03/01/2024", "3", "MARRE Luc", None, None)
+    assert after[1][2:9] == (*player.values(), "03/01/2024", "3", "MARRE Luc", None, None)
     assert after[:1] + after[2:] == before[:1] + before[2:]
     review = parquet_lines(tmp_path / "review", [*inputs[0].columns, "link_source"])
     assert review == [(*before[3], "automatic")]

@@ -130,7 +130,7 @@ def test_loose_pairs_at_the_threshold_are_all_found(spark):
     while len(pairs) < 400:
         name = made_up_word(chance, 15, 60)
         changed = set(chance.sample(range(len(name)), round(0.14 * len(name))))
-        other = "".join(chance.choice("cfghpvwy") if at in changed else c for at, c in enumerate(name))
+        other = "".join(chance.choice("cfghp") if n in changed else c for n, c in enumerate(name))
         if 85 <= rules.ratio(name, other) <= 88:
             pairs.append((name, other))
     texts, others = (frame(spark, text=side) for side in zip(*pairs))
@@ -140,7 +140,8 @@ def test_loose_pairs_at_the_threshold_are_all_found(spark):
 def test_long_names_do_not_meet_just_because_they_share_tokens(spark):
     chance = random.Random(8)
     pool = [made_up_word(chance, 6, 9) for _ in range(60)]
-    names = sorted({" ".join(sorted(chance.sample(pool, chance.randint(5, 8)))) for _ in range(3000)})
+    drawn = (sorted(chance.sample(pool, chance.randint(5, 8))) for _ in range(3000))
+    names = sorted(set(map(" ".join, drawn)))
     for sample in (names[::10], names):
         texts = frame(spark, text=sample)
         assert near_candidates(texts, texts, 90).count() < 2 * len(sample)
@@ -148,14 +149,16 @@ def test_long_names_do_not_meet_just_because_they_share_tokens(spark):
 
 def test_suggestions_in_a_crowded_block_score_fewer_pairs(spark, monkeypatch, tmp_path):
     chance = random.Random(9)
+    names = [f"manuel {made_up_word(chance, 6, 8)}" for _ in range(560)]
     tables = {
-        "rosters": [{"nom": f"manuel {made_up_word(chance, 6, 8)}"} for _ in range(60)],
-        "player_catalog": [{"player_name": f"manuel {made_up_word(chance, 6, 8)}"} for _ in range(500)],
+        "rosters": [{"nom": name} for name in names[:60]],
+        "player_catalog": [{"player_name": name} for name in names[60:]],
     }
     tables["rosters"].append({"nom": "manuel wxqywxqywxqy"})
     folder = write_tables(tmp_path, tables)
     monkeypatch.setattr(matching, "MAX_PAIRS_SCORED_OUTRIGHT", 1_000)
-    monkeypatch.setattr(matching, "scored_candidates", outright := Mock(wraps=matching.scored_candidates))
+    outright = Mock(wraps=matching.scored_candidates)
+    monkeypatch.setattr(matching, "scored_candidates", outright)
     found = matching.suggest_entries(*read_tables(spark, folder, *tables))
     assert_rows(found, Model(folder).review_suggestions())
     assert outright.call_args.args[0].count() < 30
@@ -164,7 +167,8 @@ def test_suggestions_in_a_crowded_block_score_fewer_pairs(spark, monkeypatch, tm
 def test_a_long_queue_for_many_homonyms_settles_in_a_few_passes(spark, monkeypatch):
     names = [f"manuel sorantino {number:03d}" for number in range(1000)]
     players = catalog(spark, *(("Manuel Sorantino", 200 - rank) for rank in range(200)))
-    monkeypatch.setattr(assignment, "_accept_undisputed", one := Mock(wraps=assignment._accept_undisputed))
+    one = Mock(wraps=assignment._accept_undisputed)
+    monkeypatch.setattr(assignment, "_accept_undisputed", one)
     found = assign_one_to_one(roster(spark, *names), players, max_claims_per_task=20)
     expected = [(name, rank if rank < 200 else None) for rank, name in enumerate(names)]
     assert_rows(found.select("nom", "candidate_id"), expected)

@@ -52,7 +52,7 @@ def test_each_page_is_parsed_once(plan):
 
 
 @pytest.mark.parametrize("is_small", [True, False])
-def test_unwanted_pages_are_dropped_before_their_html_is_shuffled(cluster_like, data_folder, is_small):
+def test_unwanted_pages_are_dropped_before_any_shuffle(cluster_like, data_folder, is_small):
     (pages,) = read_tables(cluster_like, f"{data_folder}/sf0.001", "profile_pages")
     urls = pages.where("html IS NOT NULL").select("url").distinct().limit(5).checkpoint()
     current = current_captures(pages, Measured(urls, is_small))

@@ -55,7 +55,7 @@ def test_small_batches_never_rewrite_the_bulk_of_a_table(spark, tmp_path, pairs)
 
 
 @pytest.mark.parametrize("pushed, step", [(10, "In(_hash"), (1, "LeftSemi")])
-def test_a_lookup_drops_other_keys_before_the_shuffle(spark, tmp_path, pairs, monkeypatch, pushed, step):
+def test_a_lookup_filters_before_the_shuffle(spark, tmp_path, pairs, monkeypatch, pushed, step):
     monkeypatch.setattr(versioned, "MAX_PUSHED_VALUES", pushed)
     table = VersionedTable(spark, str(tmp_path), "key int, value int", ["key"], indexed=["key"])
     table.replace(pairs("(1, 1), (2, 1), (3, 1), (NULL, 1)"))

@@ -115,7 +115,8 @@ def test_a_file_that_cannot_be_opened_keeps_its_size_and_says_why(spark, tmp_pat
     assert listing.load(first_bytes=4).first().file_bytes == good[:4]
     vanished = listing._replace(files=listing.files.replace("a.xlsx", "gone.xlsx")).load()
     assert_rows(discover_workbooks(vanished), [("gone.xlsx", len(good), "unreadable")])
-    assert "FileNotFound" in read_workbooks(vanished, ROSTER_HEADERS).quarantine().first().error_text
+    skipped = read_workbooks(vanished, ROSTER_HEADERS).quarantine()
+    assert "FileNotFound" in skipped.first().error_text
 
 
 def test_local_paths_are_not_percent_decoded():
