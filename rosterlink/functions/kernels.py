@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 BIGRAM_WORDS = 4
 # Covering this many edits takes 255 hashes.
 MAX_MASKED_EDITS = 7
+BIGRAMS_PER_SAMPLE = 4
 
 # Texts up to this length are padded to one shape; beyond it, each doubling gets its own.
 _COMMON_LENGTH = 24
@@ -19,6 +20,7 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # The characters of match keys, roughly from the commonest in names to the rarest.
 _BY_FREQUENCY = b"aeinrol stmdcuvhbkgzpyfjwqx"
 _CODINGS_TRIED = 32
+_HASHES_AT_ONCE = 1_000_000
 
 
 class _Texts:
@@ -178,47 +180,63 @@ def fingerprints(keys: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * (1 + BIGRAM_WORDS), words)
 
 
-def _kept_characters(parts: int, most_edits: int) -> np.ndarray:
-    """Whether a mask keeps an ASCII character, by (character, mask, part of the alphabet).
+def _kept_characters() -> np.ndarray:
+    """Which ASCII characters each mask keeps: those whose code has an odd overlap with its own.
 
-    A mask keeps the characters of its part whose code has an odd overlap with its own number. Any
-    codes are exact. Those chosen here leave even the thinnest masks enough to tell names apart.
+    Any codes are exact. Those chosen here leave even the thinnest masks enough to tell names apart.
     """
-    ranks = np.arange(128)
-    ranks[list(_BY_FREQUENCY)] = range(len(_BY_FREQUENCY))
-    weights = np.isin(np.arange(128), list(_BY_FREQUENCY)) * 0.88**ranks
-    codings = np.random.RandomState(0).randint(1, 2 << most_edits, (_CODINGS_TRIED, 128, 1))
-    is_odd = np.bitwise_count(codings & np.arange(1, 2 << most_edits)) % 2 == 1
-    kept = []
-    for part in range(parts):
-        in_part = (ranks % parts == part) & (np.arange(128) > 0)
-        shares = (weights * in_part) @ is_odd / weights[in_part].sum()
-        kept.append(is_odd[np.exp(-20 * shares).sum(axis=1).argmin()] & in_part[:, None])
-    return np.stack(kept, axis=2)
-
-
-def masked_hashes(keys: pa.Array, edits: pa.Array, most_edits: int = MAX_MASKED_EDITS) -> pa.Array:
-    """Hashes of each key with parts of the alphabet left out, to cover so many `edits`.
-
-    For any `n` characters, one of `2 ** (n + 1) - 1` masks leaves them all out, so keys within that
-    many insertions and deletions have a hash in common (Pagh, "Locality-sensitive hashing without
-    false negatives", 2016). Beyond `most_edits` the alphabet is first cut into parts, so that one
-    of them holds no more than that. With equally many parts, the hashes for fewer edits are among
-    those for more.
+    weights, limit = np.zeros(128), 2 << MAX_MASKED_EDITS
+    weights[list(_BY_FREQUENCY)] = 0.88 ** np.arange(len(_BY_FREQUENCY))
+    codings = np.random.RandomState(0).randint(1, limit, (_CODINGS_TRIED, 128, 1))
+    codings[:, 0] = 0  # The padding.
+    kept = np.bitwise_count(codings & np.arange(1, limit)) % 2 == 1
+    shares = weights @ kept / weights.sum()
+    return kept[np.exp(-20 * shares).sum(axis=1).argmin()]
+
+
+def masked_hashes(keys: pa.Array, edits: pa.Array) -> pa.Array:
+    """Hashes of each key with about half of the alphabet left out, in `2 ** (edits + 1) - 1` ways.
+
+    For any `edits` characters, one of these masks leaves them all out, so keys within that many
+    insertions and deletions have a hash in common (Pagh, "Locality-sensitive hashing without false
+    negatives", 2016). The masks for fewer edits are the first of those for more.
     """
-    texts = _Texts(keys)
-    edits = np.where(texts.sizes > 0, edits.fill_null(-1).to_numpy().astype(np.int64), -1)
-    parts = np.maximum(edits, 0) // (most_edits + 1) + 1
-    counts = parts * (2 ** (edits // parts + 1) - 1)
+    texts, kept = _Texts(keys), _kept_characters()
+    counts = 2 ** (edits.fill_null(-1).to_numpy().astype(np.int64) + 1) - 1
+    counts[texts.sizes == 0] = 0
     offsets = np.append(0, np.cumsum(counts))
     hashes = np.empty(offsets[-1], np.uint64)
-    masks = {n: _kept_characters(n, most_edits).reshape(128, -1) for n in np.unique(parts)}
-    for n, count in set(zip(parts[counts > 0], counts[counts > 0])):
-        chosen = np.flatnonzero((parts == n) & (counts == count))
-        seeds = (np.arange(count) << 32 | n << 8).astype(np.uint64) * _HASH_FACTOR
-        state = np.tile(seeds, (len(chosen), 1))
+    for masks in np.unique(counts[counts > 0]):
+        chosen = np.flatnonzero(counts == masks)
+        state = np.tile(np.arange(1, masks + 1, dtype=np.uint64) << np.uint64(8), (len(chosen), 1))
         for codes in texts.padded(chosen, 0) % 128:
-            extended = (state + codes[:, None]) * _HASH_FACTOR
-            state = np.where(masks[n][codes, :count], extended, state)
-        hashes[offsets[chosen, None] + np.arange(count)] = state
+            state = np.where(kept[codes, :masks], (state + codes[:, None]) * _HASH_FACTOR, state)
+        hashes[offsets[chosen, None] + np.arange(masks)] = state
+    return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
+
+
+def sampled_bigrams(keys: pa.Array, samples: pa.Array) -> pa.Array:
+    """Hashes of so many `samples` of each key's bigrams, the two at its ends included.
+
+    A sample is the `BIGRAMS_PER_SAMPLE` that come first in a random order common to all keys. Two
+    keys agree on it if they both have the first so many of all their bigrams together.
+    """
+    texts = _Texts(keys)
+    counts = np.where(texts.sizes >= BIGRAMS_PER_SAMPLE, samples.fill_null(0).to_numpy(), 0)
+    offsets = np.append(0, np.cumsum(counts))
+    hashes = np.empty(offsets[-1], np.uint64)
+    for size, count in set(zip(texts.sizes[counts > 0], counts[counts > 0])):
+        alike = np.flatnonzero((texts.sizes == size) & (counts == count))
+        orders = np.random.RandomState(0).randint(2**64, size=(count, 1), dtype=np.uint64) | 1
+        pieces = min(len(alike), 1 + len(alike) * size * count // _HASHES_AT_ONCE)
+        for chosen in np.array_split(alike, pieces):
+            codes = np.pad(texts.padded(chosen, 0).T.astype(np.uint64), ((0, 0), (1, 1)))
+            bigrams = np.sort(codes[:, :-1] << 21 | codes[:, 1:])
+            places = np.arange(size + 1, dtype=np.uint64)
+            is_new = bigrams != np.roll(bigrams, 1, axis=1)
+            repeats = places - np.maximum.accumulate(places * is_new, axis=1)
+            mixed = (repeats << 42 | bigrams) * _HASH_FACTOR
+            ranked = np.partition((mixed ^ mixed >> 29)[:, None] * orders, BIGRAMS_PER_SAMPLE)
+            sampled = ranked[..., :BIGRAMS_PER_SAMPLE].sum(axis=2)
+            hashes[offsets[chosen, None] + np.arange(count)] = sampled
     return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))

@@ -1,13 +1,20 @@
 """Finding nearly equal names in whole tables, even when they share no token.
 
 Two sorted names reach a threshold only if a few insertions and deletions turn one into the other.
-Each name gets signatures of which any such pair is certain to share one, so an equi-join finds the
-pairs without comparing every name with every other. A signature hashes the whole name with parts of
-the alphabet left out (`masked_hashes`), so a common token alone never brings two names together.
-Their number follows from the threshold and the length, and no pair is lost at any length.
+Each name gets signatures of which any such pair shares one, so an equi-join finds the pairs without
+comparing every name with every other:
+
+* ordinary names: hashes of the name with parts of the alphabet left out (`masked_hashes`);
+* long names, which would need too many of those: so many segments that one has at most one edit,
+  each with any one character left out and keyed by where it stands;
+* long names in a search with a `recall` below 1: samples of their bigrams, as many as give that
+  recall to the least favourable pair at the threshold.
 """
 
-from pyspark.sql import DataFrame
+import math
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -24,55 +31,124 @@ from rosterlink.sources.scratch import materialize
 
 SHARES_TOKEN = "arrays_overlap(split(text, ' '), split(other_text, ' '))"
 
+_HASHES = ArrayType(LongType())
+_BIGRAM_WORDS = range(1, kernels.BIGRAM_WORDS + 1)
+
+
+class _Signatures(NamedTuple):
+    """How the two sides of a search are signed. Expressions use the columns size and edits."""
+
+    slack: float
+    recall: float
+
+    @property
+    def edits_per_character(self) -> float:
+        return 2 * self.slack / (1 - self.slack)
+
+    @property
+    def masked_edits(self) -> int:
+        """Samples take over from masks one edit sooner than segments do, being more selective."""
+        return kernels.MAX_MASKED_EDITS - (self.recall < 1)
+
+    @property
+    def longest_masked(self) -> int:
+        return int((self.masked_edits + 1) / self.edits_per_character)
+
+    def _samples(self) -> int:
+        """Each edit costs at most one of the bigrams of the names' common subsequence."""
+        chances = (
+            (self.longest_masked * (1 - 3 * self.slack) - drawn)
+            / (self.longest_masked * (1 + 3 * self.slack) - drawn)
+            for drawn in range(kernels.BIGRAMS_PER_SAMPLE)
+        )
+        return math.ceil(math.log(1 - self.recall) / math.log(1 - math.prod(chances)))
+
+    def _segments(self, text: str, is_left: bool) -> str:
+        """Some segment i of the left name has at most one edit, and at most 2i + 1 before it."""
+        width = int(1 / (self.edits_per_character / 2 + 1 / (self.longest_masked + 1)))
 
-def _signed(texts: DataFrame, text: str, slack: float) -> Side:
-    """One row per signature. A pair meets on those for the edits that its shorter text allows."""
-    per_part = kernels.MAX_MASKED_EDITS + 1
+        def zone(segment: str) -> str:
+            return f"int(log2({segment} + 1))"
+
+        def less_one(start: str, length: int, places: str) -> str:
+            cut = f"overlay(substr({text}, {start} + 1, {length}) PLACING '' FROM place FOR 1)"
+            return f"transform(sequence({places}), place -> {cut})"
+
+        if is_left:
+            pieces = less_one(f"i * {width}", width, f"1, {width + 1}")
+            hashed = f"transform({pieces}, piece -> xxhash64({zone('i')}, piece))"
+            return f"flatten(transform(sequence(0, int(edits div 2)), i -> {hashed}))"
+        shortened = f"substr({text}, start + 1, {width - 1})"
+        pieces = f"array_append({less_one('start', width + 1, f'2, {width + 1}')}, {shortened})"
+        last = f"(start + 1) div {width - 2}" if width > 2 else "size"
+        zones = f"sequence({zone(f'(start + {width}) div {width + 2}')}, {zone(last)})"
+        hashed = f"transform({zones}, zone -> transform({pieces}, piece -> xxhash64(zone, piece)))"
+        return f"flatten(transform(sequence(0, size - {width - 1}), start -> flatten({hashed})))"
+
+    def of(self, text: str, is_left: bool) -> Column:
+        """The left name's length decides the kind, so a right name has each that it may meet."""
+        longest, reach = self.longest_masked, 1 if is_left else 1 + self.edits_per_character
+        masks = f"if(size <= {longest * reach}D, least(edits, {self.masked_edits}), NULL)"
+        is_long = f"size * {reach}D > {longest}"
+        if self.recall < 1:
+            samples = F.expr(f"if({is_long}, {self._samples()}, NULL)")
+            long_kind = F.arrow_udf(kernels.sampled_bigrams, _HASHES)(text, samples)
+        else:
+            segments = f"array_distinct({self._segments(text, is_left)})"
+            long_kind = F.expr(f"if({is_long}, {segments}, array())")
+        return F.concat(F.arrow_udf(kernels.masked_hashes, _HASHES)(text, F.expr(masks)), long_kind)
+
+
+def _signed(texts: DataFrame, text: str, signatures: _Signatures, is_left: bool) -> Side:
     # The texts are few bytes, but each is about to become dozens of rows.
     shared_out = texts.toDF(text).repartition(compute_partitions(texts.sparkSession), text)
     sized = shared_out.selectExpr(
-        text,
-        f"length({text}) AS size",
-        f"int(size * {2 * slack / (1 - slack)}D) AS own_edits",
-        f"int(size * {2 * slack / (1 + slack)}D) AS fewest_edits",
-    )
-    cuts = f"sequence(fewest_edits div {per_part} + 1, own_edits div {per_part} + 1)"
-    covered = f"explode(transform({cuts}, parts -> least(own_edits, parts * {per_part} - 1)))"
-    hashes = F.arrow_udf(kernels.masked_hashes, ArrayType(LongType()))(text, "edits")
-    hashed = compute_once(
-        sized.selectExpr(text, "size", f"{covered} AS edits"), hashes=hashes, bits=fingerprint(text)
+        text, f"length({text}) AS size", f"int(size * {signatures.edits_per_character}D) AS edits"
     )
-    signatures = hashed.selectExpr(
-        text, f"size AS {text}_size", f"bits[0] AS {text}_letters", "explode(hashes) AS signature"
+    signed = compute_once(sized, hashes=signatures.of(text, is_left), bits=fingerprint(text))
+    rows = signed.selectExpr(
+        text,
+        f"size AS {text}_size",
+        f"bits[0] AS {text}_letters",
+        *(f"bits[{word}] AS {text}_bigrams{word}" for word in _BIGRAM_WORDS),
+        "explode(hashes) AS signature",
     )
-    return Side(signatures, [text])
+    return Side(rows, [text])
 
 
-def near_candidates(texts: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
-    """The distinct (text, other_text) worth scoring, among them all that reach the threshold."""
-    if not 70 <= threshold <= 100:
-        raise ValueError("Near names are searched with thresholds from 70 to 100")
+def near_candidates(
+    texts: DataFrame, others: DataFrame, threshold: float, recall: float = 1
+) -> DataFrame:
+    """The distinct (text, other_text) that `near_texts` has to score."""
+    if not (70 if recall == 1 else 80) <= threshold <= 100 or not 0 < recall <= 1:
+        raise ValueError("Near names need a threshold of 70 or more, and 80 for a recall below 1")
     slack = unaligned_share(threshold)
     edit_limit = f"{slack}D * (text_size + other_text_size)"
+    unshared = (f"bit_count(text_bigrams{n} ^ other_text_bigrams{n})" for n in _BIGRAM_WORDS)
     plausible = F.expr(f"""
         abs(text_size - other_text_size) <= {edit_limit}
-        AND bit_count(text_letters ^ other_text_letters) <= {edit_limit}""")
-    sides = _signed(texts, "text", slack), _signed(others, "other_text", slack)
-    return block_join(*sides, ["signature"], plausible).select("text", "other_text").distinct()
+        AND bit_count(text_letters ^ other_text_letters) <= {edit_limit}
+        AND {" + ".join(unshared)} <= 3 * {edit_limit}""")
+    left = _signed(texts, "text", _Signatures(slack, recall), is_left=True)
+    right = _signed(others, "other_text", _Signatures(slack, recall), is_left=False)
+    return block_join(left, right, ["signature"], plausible).select("text", "other_text").distinct()
 
 
-def near_texts(texts: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
-    """(text, other_text, sort_score) for all pairs whose ratio reaches the threshold.
+def near_texts(
+    texts: DataFrame, others: DataFrame, threshold: float, recall: float = 1
+) -> DataFrame:
+    """(text, other_text, sort_score) for the pairs whose ratio reaches the threshold.
 
-    Both inputs are single columns of distinct `sorted_text`, cheap to read twice.
+    Both inputs are single columns of distinct `sorted_text`, cheap to read twice. Every such pair,
+    whatever its length, is found with at least the probability `recall`; equal texts always are.
     """
-    pairs = near_candidates(texts, others, threshold)
+    pairs = near_candidates(texts, others, threshold, recall)
     scored = compute_once(pairs, sort_score=ratio("text", "other_text"))
     return scored.where(F.col("sort_score") >= threshold)
 
 
 def similar_entries(
-    roster: DataFrame, catalog: DataFrame, threshold: float = MATCH_THRESHOLD
+    roster: DataFrame, catalog: DataFrame, threshold: float = MATCH_THRESHOLD, recall: float = 1
 ) -> DataFrame:
     """(match_key, candidate_id, sort_score, shares_token) for nearly equal names and entries.
 
@@ -86,7 +162,7 @@ def similar_entries(
         )
     )
     near = near_texts(
-        keys.select("text").distinct(), entries.select("other_text").distinct(), threshold
+        keys.select("text").distinct(), entries.select("other_text").distinct(), threshold, recall
     )
     found = lookup_join(entries, keys.join(near, "text"), ["other_text"], ["candidate_id"], "inner")
     return found.selectExpr(

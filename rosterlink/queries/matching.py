@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlink.operators import assignment, evaluation, linking, matching, near_names, squads
 from rosterlink.operators.catalog import hidden_homonyms, matchable_entries, with_market_values
 from rosterlink.plans.store import correct_links
-from rosterlink.queries.settings import LOOSE_THRESHOLD, RUN_TIME
+from rosterlink.queries.settings import LOOSE_RECALL, LOOSE_THRESHOLD, RUN_TIME
 from rosterlink.sources.scratch import fresh_folder
 from rosterlink.sources.tables import read_table, read_tables, spread
 
@@ -74,9 +74,9 @@ def similar_name_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_similar_names(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Loosely similar pairs of a name and an entry: all that score at least 85."""
+    """Loosely similar pairs of a name and an entry; a few of the most distant may be missed."""
     inputs = _roster_and_catalog(spark, sf_dir)
-    return near_names.similar_entries(*inputs, LOOSE_THRESHOLD).drop("shares_token")
+    return near_names.similar_entries(*inputs, LOOSE_THRESHOLD, LOOSE_RECALL).drop("shares_token")
 
 
 def link_reports_to_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:

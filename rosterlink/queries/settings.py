@@ -12,3 +12,5 @@ SECOND_LOAD_FROM = datetime(2024, 12, 1, tzinfo=timezone.utc)
 # The match classifier learns from the verdicts before this moment.
 TRAINING_CUTOFF = datetime(2024, 10, 1, tzinfo=timezone.utc)
 LOOSE_THRESHOLD = 85
+# The chance that the loose search finds even the least favourable pair at its threshold.
+LOOSE_RECALL = 0.92

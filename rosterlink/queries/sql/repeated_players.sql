@@ -5,7 +5,7 @@ SELECT source_file, candidate_id, min(coalesce(player_name, nom)) AS player_name
 FROM rosters
 JOIN name_forms ON name = nom
 LEFT JOIN match_names_to_catalog USING (nom)
-WHERE len(tokens) > 0
+WHERE reversed_tokens <> ''
 GROUP BY source_file, candidate_id,
          CASE WHEN candidate_id IS NOT NULL THEN []
               WHEN len(words) > 0 THEN list_sort(words) ELSE [nom] END

@@ -190,9 +190,6 @@ class CatalogModel(Tables):
             if score >= 85
         ]
 
-    def approx_similar_names(self):
-        return [pair[:3] for pair in self.loosely_similar]
-
     def similar_name_pairs(self):
         return [pair for pair in self.loosely_similar if pair[2] >= 90]
 

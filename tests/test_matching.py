@@ -16,9 +16,11 @@ from rosterlink.operators.matching import explain_matches, matches
 from rosterlink.operators.near_names import near_candidates, near_texts
 from rosterlink.operators.screening import could_match, unaligned_share, with_summary
 from rosterlink.operators.squads import repeated_players
+from rosterlink.queries.settings import LOOSE_RECALL
 from rosterlink.sources.tables import read_tables
 from tests.builders import catalog, made_up_word, mistyped, roster
 from tests.model import Model, rules
+from tests.model.base import group
 from tests.odd_tables import write_tables
 from tests.support import assert_rows, rows_of
 
@@ -125,26 +127,31 @@ def test_near_texts_are_all_found_at_any_length(spark, threshold):
     assert_rows(found, [pair for pair in scored if pair[2] >= threshold])
 
 
-def test_loose_pairs_at_the_threshold_are_all_found(spark):
+@pytest.mark.parametrize("slips", [["c", "f", "g", "h", "p"], ["", "{}v", "", "{}w"]])
+def test_loose_pairs_at_the_threshold_meet_the_recall_at_every_length(spark, slips):
     chance, pairs = random.Random(7), []
-    while len(pairs) < 400:
-        name = made_up_word(chance, 15, 60)
-        changed = set(chance.sample(range(len(name)), round(0.14 * len(name))))
-        other = "".join(chance.choice("cfghp") if n in changed else c for n, c in enumerate(name))
-        if 85 <= rules.ratio(name, other) <= 88:
-            pairs.append((name, other))
+    while len(pairs) < 600:
+        other = list(name := made_up_word(chance, 15, 60))
+        for at in chance.sample(range(len(name)), len(name)):
+            other[at] = chance.choice(slips).format(name[at])
+            if rules.ratio(name, "".join(other)) <= 87:
+                break
+        if rules.ratio(name, "".join(other)) >= 85:
+            pairs.append((name, "".join(other)))
     texts, others = (frame(spark, text=side) for side in zip(*pairs))
-    assert set(pairs) <= set(rows_of(near_texts(texts, others, 85).drop("sort_score")))
+    found = set(rows_of(near_texts(texts, others, 85, LOOSE_RECALL).drop("sort_score")))
+    for own in group(pairs, lambda pair: min(len(pair[0]) // 10, 5)).values():
+        assert len(found & set(own)) >= 0.9 * len(own)
 
 
-def test_long_names_do_not_meet_just_because_they_share_tokens(spark):
+def test_pairs_of_long_names_to_score_grow_with_the_names_and_not_their_square(spark):
     chance = random.Random(8)
-    pool = [made_up_word(chance, 6, 9) for _ in range(60)]
+    pool = [made_up_word(chance, 6, 9) for _ in range(300)]
     drawn = (sorted(chance.sample(pool, chance.randint(5, 8))) for _ in range(3000))
     names = sorted(set(map(" ".join, drawn)))
-    for sample in (names[::10], names):
-        texts = frame(spark, text=sample)
-        assert near_candidates(texts, texts, 90).count() < 2 * len(sample)
+    samples = (frame(spark, text=sample) for sample in (names[::10], names))
+    few, many = (near_candidates(texts, texts, 90).count() for texts in samples)
+    assert many < 20 * few
 
 
 def test_suggestions_in_a_crowded_block_score_fewer_pairs(spark, monkeypatch, tmp_path):

@@ -75,13 +75,13 @@ def test_scores_are_symmetric_and_exact_at_any_length(spark):
 
 def test_texts_within_the_allowed_edits_always_share_a_masked_hash():
     chance = random.Random(2)
-    for edits in range(26):
+    for edits in range(kernels.MAX_MASKED_EDITS + 1):
         texts = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz09 ", k=30)) for _ in range(200)]
         lost = [set(chance.sample(range(30), edits)) for _ in texts]
         others = [
             "".join(c for at, c in enumerate(t) if at not in gone) for t, gone in zip(texts, lost)
         ]
         hashes = kernels.masked_hashes(pa.array(texts), pa.array([edits] * 200)).to_pylist()
-        most_edits = pa.array([edits | kernels.MAX_MASKED_EDITS] * 200)
+        most_edits = pa.array([kernels.MAX_MASKED_EDITS] * 200)
         other_hashes = kernels.masked_hashes(pa.array(others), most_edits).to_pylist()
         assert all(set(own) & set(other) for own, other in zip(hashes, other_hashes))
