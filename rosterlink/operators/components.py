@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rosterlink.operators.frames import aggregate
-from rosterlink.operators.joins import lookup_join
-from rosterlink.sources.scratch import materialize
+from rosterlink.operators.joins import lookup_join, measured
+from rosterlink.sources.scratch import materialize_compactly
 
 # Once the links left between merged nodes are counted at no more than this, one task ties them up.
 MAX_LEFTOVER_LINKS = 100_000
@@ -44,11 +44,11 @@ def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 
     ends = links.selectExpr("a", "b", "explode(array(a, b)) AS node")
     lowest = f"min(least({ranked('a')}, {ranked('b')})).name"
-    merged = materialize(aggregate(ends, ["node"], component=lowest))
+    merged = measured(aggregate(ends, ["node"], component=lowest))
     moved = lookup_join(ends, merged, ["node"], ["a", "b"], "inner")
     renamed = aggregate(moved, ["a", "b"], lower="min(component)", higher="max(component)")
     remaining = renamed.where("lower <> higher").selectExpr("lower AS a", "higher AS b")
-    return merged, materialize(remaining.distinct())
+    return merged.rows, remaining.distinct()
 
 
 def connected_components(
@@ -62,9 +62,9 @@ def connected_components(
     links = links.toDF("a", "b")
     passes = []
     for seed in count():
-        merged, links = _contract(links, seed)
+        merged, remaining = _contract(links, seed)
         passes.append(merged)
-        leftover = links.count()
+        links, leftover = materialize_compactly(remaining)
         if leftover <= max_leftover_links:
             break
     if leftover:

@@ -14,6 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 _BYTES_PER_FIELD = 16
+_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,6 +63,19 @@ def materialize_counting(df: DataFrame, **conditions: str) -> tuple[DataFrame, d
     return materialize_measuring(df, **counts)
 
 
+def _in_few_tasks(rows: DataFrame, needed: int) -> DataFrame:
+    return rows.coalesce(max(needed, rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def materialize_compactly(df: DataFrame, rows_per_task: int = 100_000) -> tuple[DataFrame, int]:
+    """`materialize` and count rows whose order is free, to be read by no more tasks than they need.
+
+    A checkpoint keeps the partitions of the step before it, however few rows that step left.
+    """
+    rows, counts = materialize_counting(df, rows="true")
+    return _in_few_tasks(rows, counts["rows"] // rows_per_task), counts["rows"]
+
+
 def materialize_sized(df: DataFrame, *columns: str) -> tuple[DataFrame, int]:
     """`materialize`, measuring about how many bytes the rows, or these columns, take in memory."""
     fields = [df.schema[column] for column in columns] or df.schema.fields
@@ -71,4 +85,5 @@ def materialize_sized(df: DataFrame, *columns: str) -> tuple[DataFrame, int]:
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
     rows, measured = materialize_measuring(df, size=f"coalesce(sum({' + '.join(sizes)}), 0)")
-    return rows, measured["size"]
+    size = measured["size"]
+    return rows if columns else _in_few_tasks(rows, size // _BYTES_PER_TASK), size
