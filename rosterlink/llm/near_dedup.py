@@ -17,14 +17,15 @@ from rosterlink.llm.corpus import counted_side, keep_marked, row_key, text_funct
 from rosterlink.llm.sketches import SKETCH, Similarity
 from rosterlink.operators.components import connected_components
 from rosterlink.operators.frames import aggregate, keep_least
-from rosterlink.operators.joins import lookup_join
+from rosterlink.operators.joins import lookup_join, measured
 from rosterlink.session import compute_partitions
-from rosterlink.sources.scratch import materialize, materialize_counting
+from rosterlink.sources.scratch import materialize_compactly
 
 CHUNK_BYTES = 4 * 1024 * 1024
 
 # A text counts as at least 8 KB, which bounds the number of texts in a chunk too.
 _WEIGHT = "greatest(octet_length(text), 8192)"
+_WIDE_ROWS_PER_TASK = 10_000
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def _blocks(nodes: DataFrame) -> DataFrame:
         posts="int(count(*) - least_overlap + 1)",
     )
     posted = "explode(slice(shared, 1, posts)) AS value"
-    postings = materialize(rarest_first.where("posts > 0").selectExpr("node", "posts", posted))
+    postings = rarest_first.where("posts > 0").selectExpr("node", "posts", posted)
+    postings, _ = materialize_compactly(postings)
     lists = aggregate(postings, ["value"], block="max_by(node, struct(posts, node))", n="count(*)")
     members = lookup_join(postings, lists.where("n > 1"), ["value"], ["node", "value"], "inner")
     return members.select("block", "node")
@@ -47,11 +49,11 @@ def _blocks(nodes: DataFrame) -> DataFrame:
 def _with_texts(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """(block, node, text). Only these texts are read a second time and moved."""
     wanted = aggregate(members, ["node"], blocks="collect_set(block)")
-    wanted = wanted.join(nodes.select("node", "row_key"), "node")
-    wanted, counts = materialize_counting(wanted, rows="true")
-    keys = counted_side(wanted.select("row_key", "node"), counts["rows"])
+    wanted, count = materialize_compactly(wanted.join(nodes.select("node", "row_key"), "node"))
+    keys = counted_side(wanted.select("row_key", "node"), count)
     texts = docs.select(row_key(), whole_text()).join(keys, "row_key").dropDuplicates(["node"])
-    return texts.join(wanted, "node").selectExpr("explode(blocks) AS block", "node", "text")
+    seated = texts.join(wanted, "node").selectExpr("explode(blocks) AS block", "node", "text")
+    return materialize_compactly(seated, _WIDE_ROWS_PER_TASK)[0]
 
 
 def _link_tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -78,7 +80,8 @@ def _chunks(members: DataFrame) -> DataFrame:
 def _remaining_tiles(members: DataFrame, components: DataFrame, chunk_bytes: int) -> DataFrame:
     """Tiles in which the nodes outside a block's largest component meet all its other nodes."""
     placed = members.join(components, "node", "left")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "node")))
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    placed, _ = materialize_compactly(placed, _WIDE_ROWS_PER_TASK)
     outside = aggregate(
         aggregate(placed, ["block", "component"], weight=f"sum({_WEIGHT})"),
         ["block"],
@@ -99,17 +102,16 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, chunk_bytes: int
 def _components(members: DataFrame, similarity: Similarity, chunk_bytes: int) -> DataFrame:
     """(node, component) for the nodes that have a link."""
     sizes = aggregate(members, ["block"], chunks=f"ceil(sum({_WEIGHT}) / {chunk_bytes})")
-    large, counts = materialize_counting(sizes.where("chunks > 1"), large="true")
+    large = measured(sizes.where("chunks > 1"))
     members = lookup_join(members, large, ["block"], ["node"])
-    links = materialize(_link_tiles(_chunks(members), similarity))
-    components = materialize(connected_components(links))
-    if not counts["large"]:
+    links, _ = materialize_compactly(_link_tiles(_chunks(members), similarity))
+    components = connected_components(links)
+    if large.rows.isEmpty():
         return components
+    components, _ = materialize_compactly(components)
     remaining = _remaining_tiles(members.where("chunks > 1"), components, chunk_bytes)
-    links, counts = materialize_counting(_link_tiles(remaining, similarity), links="true")
-    if not counts["links"]:
-        return components
-    return materialize(connected_components(links.union(components)))
+    links, count = materialize_compactly(_link_tiles(remaining, similarity))
+    return connected_components(links.union(components)) if count else components
 
 
 def find_near_copies(
@@ -125,13 +127,15 @@ def find_near_copies(
     One task compares about `chunk_bytes` of text with as much again; that never changes the result.
     """
     sketch = text_function(similarity.sketch, SKETCH)(whole_text())
-    sketched = materialize(docs.select(row_key(), sketch.alias("of")).select("row_key", "of.*"))
+    sketched = docs.select(row_key(), sketch.alias("of")).select("row_key", "of.*")
+    sketched, _ = materialize_compactly(sketched, _WIDE_ROWS_PER_TASK)
     by_id = "row_key.doc_id IS NULL, row_key"
     nodes = keep_least(sketched.where("n_shingles > 0"), ["digest"], by_id, copies="count(*)")
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+    nodes = nodes.withColumn("node", F.monotonically_increasing_id())
+    nodes, _ = materialize_compactly(nodes, _WIDE_ROWS_PER_TASK)
 
-    members = materialize(_with_texts(_blocks(nodes), nodes, docs))
-    grouped = materialize(
+    members = _with_texts(_blocks(nodes), nodes, docs)
+    grouped, _ = materialize_compactly(
         nodes.join(_components(members, similarity, chunk_bytes), "node", "left")
         .where("copies > 1 OR component IS NOT NULL")
         .selectExpr("digest", "row_key.doc_id", "coalesce(component, node) AS component")
