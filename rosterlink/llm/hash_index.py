@@ -10,7 +10,7 @@ batch's directory is published, so a lost or repeated task leaves at worst an un
 """
 
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -20,11 +20,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rosterlink.sources.filesystem import child_names, in_task
+from rosterlink.sources.filesystem import in_task
 from rosterlink.sources.scratch import materialize
 
 KEY_BITS = 62
@@ -140,17 +141,25 @@ class HashIndex:
                 writer.write(rows)
         return name
 
+    def _runs(self) -> Counter[int]:
+        """How often each batch has been run to its end."""
+        filesystem, root = in_task(self.folder)
+        listed = filesystem.get_file_info(FileSelector(f"{root}/directories", allow_not_found=True))
+        return Counter(int(file.base_name.partition(".")[0]) for file in listed)
+
     def directory(self, batch: int | None) -> Directory:
-        """As it was after a batch; with None, as it is before the first."""
+        """As it was after a batch's last run; with None, as it is before the first batch."""
         if batch is None:
             return Directory()
-        return Directory(map(Bucket._make, _as_rows(self._read(f"directories/{batch}"))))
+        published = self._read(f"directories/{batch}.{self._runs()[batch]}")
+        return Directory(map(Bucket._make, _as_rows(published)))
 
     def _publish(self, directory: Directory, batch: int) -> None:
         filesystem, root = in_task(self.folder)
         written = self._write_page(_as_batch(directory.buckets(), _DIRECTORY))
         filesystem.create_dir(f"{root}/directories")
-        filesystem.move(f"{root}/{written}", f"{root}/directories/{batch}")
+        name = f"directories/{batch}.{self._runs()[batch] + 1}"
+        filesystem.move(f"{root}/{written}", f"{root}/{name}")
 
     def _load(self, bucket: Bucket) -> _Chains:
         chains = defaultdict(list)
@@ -202,8 +211,7 @@ class HashIndex:
         the one with the lowest id wins. The batch builds on the last one with a lower number, so
         running it again gives the same answer. One batch may run at a time.
         """
-        spark = entries.sparkSession
-        done = [int(name) for name in child_names(spark, f"{self.folder}/directories")]
+        spark, done = entries.sparkSession, self._runs()
         if done and batch < max(done):
             raise ValueError(f"Batch {batch} cannot follow batch {max(done)} in {self.folder}")
         directory = self.directory(max((n for n in done if n < batch), default=None))

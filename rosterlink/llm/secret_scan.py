@@ -93,7 +93,8 @@ class Ledger:
         return self._spark.read.schema(self.SCHEMA).parquet(*complete)
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self._folder}/segment-{uuid.uuid4().hex}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self._folder}/segment-{uuid.uuid4().hex}")
 
 
 class Scan(NamedTuple):

@@ -97,14 +97,14 @@ def _page_member(page: dict, original: dict | None, payload: bytes) -> bytes:
     }
     if not original:
         return _member(fields, block + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(*original.values()),
         "WARC-Refers-To-Target-URI": _target(original["url"]),
         "WARC-Refers-To-Date": original["date"],
         "WARC-Refers-To-Page-ID": original["page_id"],
     }
-    return _member(fields | reference, block)
+    return _member(fields | pointer, block)
 
 
 def _write(
