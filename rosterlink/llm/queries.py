@@ -158,3 +158,17 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of each page, without its menus, adverts, comments and markup."""
     extracted = main_text.extract_main_text(_texts(spark, sf_dir, "pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+QUERIES = (
+    language_id,
+    sequence_packing,
+    quality_scores,
+    toxicity_scores,
+    exact_duplicates,
+    near_duplicates,
+    benchmark_contamination,
+    archive_index,
+    secret_findings,
+    page_main_text,
+)

@@ -12,25 +12,14 @@ import pytest
 
 import corpus_pipeline
 from rosterlink.llm import queries, statements
+from rosterlink.llm.__main__ import main
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 from tests.llm.test_archives import digest
 from tests.llm.test_secret_scan import brute_force as secret_spans
 from tests.support import assert_rows, rows_of
 
 TABLES = ("documents", "labels", "benchmark", "pages")
-QUERIES = (
-    corpus_pipeline.run,
-    queries.near_duplicates,
-    queries.language_id,
-    queries.sequence_packing,
-    queries.quality_scores,
-    queries.toxicity_scores,
-    queries.exact_duplicates,
-    queries.benchmark_contamination,
-    queries.archive_index,
-    queries.secret_findings,
-    queries.page_main_text,
-)
+QUERIES = (corpus_pipeline.run, *queries.QUERIES)
 
 
 @pytest.fixture(scope="module")
@@ -126,6 +115,11 @@ def test_secrets_are_counted_and_digested(result, tables):
     assert_rows(result(queries.secret_findings).drop_columns("spans"), expected)
 
 
+def test_a_query_runs_from_the_command_line(result, folder, tmp_path):
+    main(["page_main_text", "--tables", folder, "--output", str(tmp_path)])
+    assert_rows(pq.read_table(tmp_path / "page_main_text"), rows_of(result(queries.page_main_text)))
+
+
 def test_the_pipeline_packs_what_each_stage_keeps_of_the_one_before(result, tables):
     scores = result(queries.toxicity_scores)
     kept = {row["doc_id"] for row in scores.to_pylist() if not row["predicted"]}
