@@ -26,14 +26,20 @@ THRESHOLD = 0.5
 SUBWORD_LENGTHS = range(3, 8)
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_LENGTH_BITS = np.uint32(0b111)
 _FILTER_BITS = 20
 _COUNTING_BYTES = 512 * 1024
+# Common subwords that lean only slightly to one class would fill the bags and decide nothing.
+_LEAST_LOG_RATIO = 0.7
 _SHARED_VECTOR_UNIT = 0.001
 _WEIGHT_DECAY = 3e-5
 
 
 def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the 32-bit hash of every subword. Words are runs of letters and digits."""
+    """The text and hash of every subword; `_LENGTH_BITS` of the hash hold its length.
+
+    Words are runs of letters and digits.
+    """
     spaced = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), " ", "")
     codes = np.frombuffer(str(utf8(spaced)[0], "utf-8").encode("utf-32-le"), "<u4")
     text = np.repeat(np.arange(len(texts), dtype=np.int32), pc.utf8_length(spaced).to_numpy())
@@ -46,7 +52,7 @@ def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes = ((hashes ^ hashes >> 15) + codes[last]) * _MULTIPLIER
         if length in SUBWORD_LENGTHS:
             owners.append(text[last])
-            found.append(hashes)
+            found.append(hashes & ~_LENGTH_BITS | length)
         goes_on = np.flatnonzero(in_word[last])
         last, hashes = last[goes_on] + 1, hashes[goes_on]
     return np.concatenate(owners), np.concatenate(found)
@@ -125,13 +131,28 @@ def _telling_subwords(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sorted subwords with the highest chi-square, and the size of their log-count ratios."""
     counted = examples.mapInArrow(_count_documents, "subword long, toxic long, clean long")
-    totals = aggregate(counted, ["subword"], a="double(sum(toxic))", b="double(sum(clean))")
-    chi_square = F.expr(f"pow(a * {clean} - b * {toxic}, 2) / (a + b) / ({toxic + clean + 1} - a - b)")
-    best = totals.orderBy(chi_square.desc(), "subword").limit(size).toArrow().sort_by("subword")
-    subwords, in_toxic, in_clean = (column.to_numpy() for column in best.columns)
-    smoothing = 2 / (toxic + clean)
-    ratios = np.log((in_toxic / toxic + smoothing) / (in_clean / clean + smoothing))
-    return subwords.astype(np.uint32), np.abs(ratios)
+    summed = aggregate(counted, ["subword"], a="double(sum(toxic))", b="double(sum(clean))")
+    total = toxic + clean
+    smoothing = 2 / total
+    judged = summed.selectExpr(
+        "subword",
+        f"abs(ln((a / {toxic} + {smoothing}D) / (b / {clean} + {smoothing}D))) AS ratio",
+        f"pow(a * {clean} - b * {toxic}, 2) / (a + b) / ({total + 1} - a - b) AS chi_square",
+    )
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    telling = judged.where(F.col("ratio") >= _LEAST_LOG_RATIO).coalesce(cores)
+    best = telling.orderBy(F.desc("chi_square"), "subword").limit(size).toArrow().sort_by("subword")
+    return best["subword"].to_numpy().astype(np.uint32), best["ratio"].to_numpy()
+
+
+def _learning_units(vocabulary: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """The scale on which each vector is learned; a larger one moves faster and is held back less.
+
+    It grows with the subword's log-count ratio (Wang and Manning, 2012), and steeply with its
+    length, since short subwords also occur in many harmless words that the examples lack.
+    """
+    lengths = ((vocabulary & _LENGTH_BITS) - SUBWORD_LENGTHS.start + 1) / len(SUBWORD_LENGTHS)
+    return np.append(ratios / ratios.max(initial=1) * lengths**3, _SHARED_VECTOR_UNIT)
 
 
 def _training_bags(examples: DataFrame, vocabulary: np.ndarray) -> tuple[Bags, np.ndarray]:
@@ -180,10 +201,8 @@ def fit_toxicity_model(
     if not all(counts.values()):
         return ToxicityModel(np.empty(0, np.uint32), np.zeros((1, dimensions)), weights, bias)
 
-    # Each vector is learned in units of its subword's log-count ratio, so that those with more
-    # evidence move faster and are held back less (Wang and Manning, 2012).
     vocabulary, ratios = _telling_subwords(examples, **counts, size=vocabulary_size)
-    units = np.append(ratios / ratios.max(initial=1), _SHARED_VECTOR_UNIT)
+    units = _learning_units(vocabulary, ratios)
     bags, targets = _training_bags(examples, vocabulary)
     bags = bags._replace(share=bags.share * units[bags.row])
     model = ToxicityModel(vocabulary, np.zeros((len(units), dimensions)), weights, bias)

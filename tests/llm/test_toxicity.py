@@ -77,6 +77,11 @@ def test_held_out_insults_and_unseen_misspellings_are_caught(spark, model, insul
     assert sum(score >= 0.5 for n, score in scores if n % 5) <= 2
 
 
+def test_unseen_words_that_share_only_a_syllable_with_an_insult_are_harmless(spark, model):
+    docs = documents(spark, [(1, "green fields"), (2, "a flat brick floor")])
+    assert drop_toxic(docs, model).count() == 2
+
+
 def test_odd_rows_stay_and_insults_at_the_end_of_a_long_text_count(spark, model):
     late = " ".join(words(random.Random(3), 20_000) + INSULTS * 700)
     clean = with_clashing_columns(documents(spark, ODD_ROWS))
