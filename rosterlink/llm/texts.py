@@ -12,6 +12,7 @@ SLICE_BYTES = 256 * 1024
 
 ASCII_SPACE = b" \t\n\v\f\r"
 
+_RETAINED_BLOCK_BYTES = 24 * 1024 * 1024
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -39,8 +40,17 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[is_first]
 
 
+def _reuse_freed_memory() -> None:
+    """Keep the C allocator from handing each slice's memory back, only to fault it in again.
+
+    glibc holds on to twice the largest block that it has seen freed. This one is never touched.
+    """
+    np.empty(_RETAINED_BLOCK_BYTES, np.uint8)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of non-null texts within `limit` bytes. A longer text comes alone."""
+    _reuse_freed_memory()
     offsets = offsets_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
