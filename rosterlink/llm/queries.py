@@ -36,10 +36,13 @@ QUALITY_THRESHOLD = 0.3
 TOKENIZER = "byte_bpe_50k"
 END_OF_DOCUMENT = 2
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPREAD_BELOW_BYTES_PER_CORE = 8 * 1024 * 1024
 
 
 def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """A standard table. Its rows are long, so Python gets small batches unless told otherwise."""
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "8m"))
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
