@@ -31,7 +31,10 @@ _FILTER_BITS = 20
 _COUNTING_BYTES = 512 * 1024
 # Common subwords that lean only slightly to one class would fill the bags and decide nothing.
 _LEAST_LOG_RATIO = 0.7
+_UNIT_BY_LENGTH = (0.004, 0.04, 0.4, 1, 1)
 _SHARED_VECTOR_UNIT = 0.001
+# Toxic examples are thinned to as little as this, as if their insults were misspelt.
+_LEAST_EVIDENCE = 0.3
 _WEIGHT_DECAY = 3e-5
 
 
@@ -140,7 +143,7 @@ def _telling_subwords(
         f"pow(a * {clean} - b * {toxic}, 2) / (a + b) / ({total + 1} - a - b) AS chi_square",
     )
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    telling = judged.where(F.col("ratio") >= _LEAST_LOG_RATIO).coalesce(cores)
+    telling = judged.where(F.col("ratio") >= _LEAST_LOG_RATIO).repartition(cores)
     best = telling.orderBy(F.desc("chi_square"), "subword").limit(size).toArrow().sort_by("subword")
     return best["subword"].to_numpy().astype(np.uint32), best["ratio"].to_numpy()
 
@@ -151,8 +154,8 @@ def _learning_units(vocabulary: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     It grows with the subword's log-count ratio (Wang and Manning, 2012), and steeply with its
     length, since short subwords also occur in many harmless words that the examples lack.
     """
-    lengths = ((vocabulary & _LENGTH_BITS) - SUBWORD_LENGTHS.start + 1) / len(SUBWORD_LENGTHS)
-    return np.append(ratios / ratios.max(initial=1) * lengths**3, _SHARED_VECTOR_UNIT)
+    by_length = np.take(_UNIT_BY_LENGTH, (vocabulary & _LENGTH_BITS) - SUBWORD_LENGTHS.start)
+    return np.append(ratios / ratios.max(initial=1) * by_length, _SHARED_VECTOR_UNIT)
 
 
 def _training_bags(examples: DataFrame, vocabulary: np.ndarray) -> tuple[Bags, np.ndarray]:
@@ -196,7 +199,8 @@ def fit_toxicity_model(
         examples.dropDuplicates(["draw"]), toxic="label = 1", clean="label = 0"
     )
 
-    weights = np.random.default_rng(seed).normal(size=(2, dimensions))
+    rng = np.random.default_rng(seed)
+    weights = rng.normal(size=(2, dimensions))
     bias = np.log([counts["clean"] + 2, counts["toxic"] + 1])
     if not all(counts.values()):
         return ToxicityModel(np.empty(0, np.uint32), np.zeros((1, dimensions)), weights, bias)
@@ -208,7 +212,9 @@ def fit_toxicity_model(
     model = ToxicityModel(vocabulary, np.zeros((len(units), dimensions)), weights, bias)
     optimiser, decay = Adam(model[1:]), _WEIGHT_DECAY / len(targets)
     for update in range(updates):
-        gradients = zip(model.gradients(bags, targets), model[1:])
+        evidence = np.where(targets, rng.uniform(_LEAST_EVIDENCE, 1, len(targets)), 1)
+        thinned = bags._replace(share=bags.share * evidence[bags.text])
+        gradients = zip(model.gradients(thinned, targets), model[1:])
         optimiser.step([g + decay * array for g, array in gradients], 1 - update / updates)
     return model._replace(embeddings=model.embeddings * units[:, None])
 
