@@ -194,10 +194,9 @@ def fit_toxicity_model(
     sample = balanced_sample(labels, "doc_id", max_documents, kept="doc_id")
     examples = docs.select(doc_id(), whole_text()).join(F.broadcast(sample), "doc_id")
     examples = examples.selectExpr("xxhash64(text, label) AS draw", "label", "text")
-    examples = examples.repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw")
-    examples, counts = materialize_counting(
-        examples.dropDuplicates(["draw"]), toxic="label = 1", clean="label = 0"
-    )
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    examples = examples.dropDuplicates(["draw"]).repartition(cores)
+    examples, counts = materialize_counting(examples, toxic="label = 1", clean="label = 0")
 
     rng = np.random.default_rng(seed)
     weights = rng.normal(size=(2, dimensions))
