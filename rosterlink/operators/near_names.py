@@ -31,6 +31,8 @@ from rosterlink.sources.scratch import materialize
 
 SHARES_TOKEN = "arrays_overlap(split(text, ' '), split(other_text, ' '))"
 
+# Narrower segments find the same pairs; wider ones than this would only add signatures.
+_WIDEST_SEGMENT = 16
 _HASHES = ArrayType(LongType())
 _BIGRAM_WORDS = range(1, kernels.BIGRAM_WORDS + 1)
 
@@ -65,7 +67,8 @@ class _Signatures(NamedTuple):
 
     def _segments(self, text: str, is_left: bool) -> str:
         """Some segment i of the left name has at most one edit, and at most 2i + 1 before it."""
-        width = int(1 / (self.edits_per_character / 2 + 1 / (self.longest_masked + 1)))
+        room = 1 / (self.edits_per_character / 2 + 1 / (self.longest_masked + 1))
+        width = min(int(room), _WIDEST_SEGMENT)
 
         def zone(segment: str) -> str:
             return f"int(log2({segment} + 1))"
