@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.llm.corpus import doc_id, text_function, whole_text
-from rosterlink.llm.texts import offsets_of, slices, sorted_distinct, utf8
+from rosterlink.llm.texts import offsets_of, slices, utf8
 from rosterlink.llm.training import Adam, balanced_sample, softmax
 from rosterlink.operators.frames import aggregate
 from rosterlink.sources.scratch import materialize_counting
@@ -29,6 +29,9 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _LENGTH_BITS = np.uint32(0b111)
 _FILTER_BITS = 20
 _COUNTING_BYTES = 512 * 1024
+# About once in a hundred words.
+_FULL_SHARE = 1 / 2_000
+_PARTS_PER_TEXT = 32
 # Common subwords that lean only slightly to one class would fill the bags and decide nothing.
 _LEAST_LOG_RATIO = 0.7
 _UNIT_BY_LENGTH = (0.004, 0.04, 0.4, 1, 1)
@@ -118,15 +121,23 @@ class ToxicityModel(NamedTuple):
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the toxic and the clean documents that hold each subword."""
+    """Partial counts of the toxic and the clean documents that hold each subword.
+
+    A long text holds nearly any subword by chance, so a text counts in full only where the subword
+    reaches `_FULL_SHARE` of its bag, and in proportion below that.
+    """
     for batch in batches:
         for part in slices(batch["text"], _COUNTING_BYTES):
             text, hashes = _subwords(batch["text"][part])
-            pairs = sorted_distinct(hashes.astype(np.int64) << 31 | text)
-            firsts = np.flatnonzero(np.diff(pairs >> 31, prepend=-1))
-            toxic = np.add.reduceat(batch["label"][part].to_numpy()[pairs & 2**31 - 1], firsts)
-            clean = np.diff(firsts, append=len(pairs)) - toxic
-            yield pa.record_batch({"subword": pairs[firsts] >> 31, "toxic": toxic, "clean": clean})
+            pairs, repeats = np.unique(hashes.astype(np.int64) << 31 | text, return_counts=True)
+            subword, holder = pairs >> 31, pairs & 2**31 - 1
+            weight = np.minimum(repeats / np.bincount(text)[holder] / _FULL_SHARE, 1)
+            # Whole numbers add up to the same in any order, so reruns choose the same subwords.
+            parts = np.ceil(weight * _PARTS_PER_TEXT).astype(np.int64)
+            firsts = np.flatnonzero(np.diff(subword, prepend=-1))
+            toxic = np.add.reduceat(parts * batch["label"][part].to_numpy()[holder], firsts)
+            clean = np.add.reduceat(parts, firsts) - toxic
+            yield pa.record_batch({"subword": subword[firsts], "toxic": toxic, "clean": clean})
 
 
 def _telling_subwords(
@@ -134,7 +145,8 @@ def _telling_subwords(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sorted subwords with the highest chi-square, and the size of their log-count ratios."""
     counted = examples.mapInArrow(_count_documents, "subword long, toxic long, clean long")
-    summed = aggregate(counted, ["subword"], a="double(sum(toxic))", b="double(sum(clean))")
+    a, b = (f"sum({column}) / {_PARTS_PER_TEXT}" for column in ("toxic", "clean"))
+    summed = aggregate(counted, ["subword"], a=a, b=b)
     total = toxic + clean
     smoothing = 2 / total
     judged = summed.selectExpr(

@@ -49,6 +49,17 @@ def test_a_bag_holds_the_character_ngrams_of_each_word():
     assert len(named) == len(set(hashes)) == len({gram for _, gram in grams})
 
 
+def test_a_stray_subword_in_a_long_text_counts_for_little():
+    filler = " ".join(words(random.Random(4), 20_000))
+    texts = ["a grobnitz", f"{filler} grobnitz", f"{filler} {'grobnitz ' * 400}", "", "?!"]
+    batch = pa.record_batch({"text": texts, "label": [1, 0, 1, 0, 1]})
+    counted = pa.Table.from_batches(toxicity._count_documents([batch, batch[3:]])).to_pandas()
+    longest = toxicity._subwords(pa.array(["grobnitz"]))[1][-1]
+    documents_with = counted.groupby("subword").sum().loc[longest] / toxicity._PARTS_PER_TEXT
+    assert documents_with.toxic == 2
+    assert 0 < documents_with.clean < 0.05
+
+
 def test_gradients_reach_embeddings_and_softmax_alike():
     texts, targets = pa.array(["abc abd", "abd x", ""]), np.array([1, 0, 0])
     vocabulary, rng = np.unique(toxicity._subwords(texts)[1])[::2], np.random.default_rng(0)
