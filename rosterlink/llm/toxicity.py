@@ -186,6 +186,22 @@ def _training_bags(examples: DataFrame, vocabulary: np.ndarray) -> tuple[Bags, n
     return bags, table["label"].to_numpy()
 
 
+def _examples(docs: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame, dict[str, int]]:
+    """At most so many distinct (draw, label, text), and how many are toxic and clean."""
+    sample = balanced_sample(labels, "doc_id", most, kept="doc_id")
+    examples = docs.select(doc_id(), whole_text()).join(F.broadcast(sample), "doc_id")
+    examples = examples.selectExpr("xxhash64(text, label) AS draw", "label", "text")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    examples = examples.dropDuplicates(["draw"]).repartition(cores)
+    classes = {"toxic": "label = 1", "clean": "label = 0"}
+    examples, counts = materialize_counting(examples, **classes)
+    if sum(counts.values()) <= most:
+        return examples, counts
+    # Some ids stand for many different texts.
+    sample = balanced_sample(examples, "draw", most, kept="draw")
+    return materialize_counting(examples.join(F.broadcast(sample), "draw", "left_semi"), **classes)
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -197,19 +213,14 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Train on the whole texts of at most `max_documents` documents that have `binary_labels`.
 
-    The sample is split as evenly between the classes as they allow, and copies of a text count
-    once. Executors choose the vocabulary and turn each text into at most `vocabulary_size` + 1
-    shares; only those are fetched to train embeddings and softmax together. If a class has no
-    example there is nothing to learn, and every text scores the smoothed share of toxic ones, which
-    is below the threshold when there are none.
+    The sample is split as evenly between the classes as they allow. Copies of a text count once,
+    and texts that share an id share its label, within the same bound. Executors choose the
+    vocabulary and turn each text into at most `vocabulary_size` + 1 shares; only those are fetched
+    to train embeddings and softmax together. If a class has no example there is nothing to learn,
+    and every text scores the smoothed share of toxic ones, which is below the threshold when there
+    are none.
     """
-    sample = balanced_sample(labels, "doc_id", max_documents, kept="doc_id")
-    examples = docs.select(doc_id(), whole_text()).join(F.broadcast(sample), "doc_id")
-    examples = examples.selectExpr("xxhash64(text, label) AS draw", "label", "text")
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    examples = examples.dropDuplicates(["draw"]).repartition(cores)
-    examples, counts = materialize_counting(examples, toxic="label = 1", clean="label = 0")
-
+    examples, counts = _examples(docs, labels, max_documents)
     rng = np.random.default_rng(seed)
     weights = rng.normal(size=(2, dimensions))
     bias = np.log([counts["clean"] + 2, counts["toxic"] + 1])

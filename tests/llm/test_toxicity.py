@@ -1,6 +1,7 @@
 """The insults here, like the prose around them, are made-up words."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -107,3 +108,11 @@ def test_without_toxic_examples_nothing_is_rejected(spark, known):
     untrained = fit_toxicity_model(docs, labels(spark, known))
     assert drop_toxic(docs, untrained).count() == len(ODD_ROWS)
     assert score_toxicity(documents(spark, []), untrained).isEmpty()
+
+
+def test_an_id_with_many_texts_does_not_outgrow_the_sample(spark, monkeypatch):
+    fetched = Mock(wraps=toxicity._training_bags)
+    monkeypatch.setattr(toxicity, "_training_bags", fetched)
+    docs = documents(spark, [(int(n % 5 == 0), text) for n, text in corpus(1, INSULTS)])
+    fit_toxicity_model(docs, labels(spark, [(0, 0), (1, 1)]), max_documents=40, updates=1)
+    assert 20 <= fetched.call_args.args[0].count() <= 40
