@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from rosterlink.functions import kernels
+from rosterlink.operators.frames import compute_once
 from rosterlink.operators.scoring import with_words
 
 # Keeps a bound that is met exactly from being lost to floating-point error.
@@ -44,15 +45,18 @@ def with_summary(names: DataFrame, key: str, threshold: float) -> DataFrame:
     droppable = f"{_droppable_share(threshold)}D * length({key})"
     essential = f"filter({words}, word -> length(word) + 1 > {droppable})"
     repeated = f"length(concat_ws('', {words})) - length(concat_ws('', array_distinct({words})))"
-    return split.withColumn("_bits", fingerprint(key)).selectExpr(
-        *split.columns,
-        f"length({key}) AS {key}_size",
-        f"{repeated} AS {key}_repeated",
-        f"{token_bits(words)} AS {key}_tokens",
-        f"{token_bits(essential)} AS {key}_essential",
-        f"_bits[0] AS {key}_letters",
-        *(f"_bits[{word + 1}] AS {key}_bigrams{word}" for word in range(kernels.BIGRAM_WORDS)),
-    )
+    summary = {
+        "size": f"length({key})",
+        "repeated": repeated,
+        "tokens": token_bits(words),
+        "essential": token_bits(essential),
+        "letters": "_bits[0]",
+        **{f"bigrams{word}": f"_bits[{word + 1}]" for word in range(kernels.BIGRAM_WORDS)},
+    }
+    # As a plain projection these would become plan constraints, and Spark 4.1 can fail to carry
+    # one with a lambda through a union.
+    columns = {f"{key}_{name}": F.expr(sql) for name, sql in summary.items()}
+    return compute_once(split.withColumn("_bits", fingerprint(key)), **columns).drop("_bits")
 
 
 def could_match(left: str, right: str, threshold: float) -> Column:
