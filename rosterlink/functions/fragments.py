@@ -4,19 +4,32 @@ Whichever score reaches the threshold, it aligns a text holding every word of on
 no longer than it, cut from the other name's words. Few characters of either stay unaligned. So a
 stretch of the first name, less some *dropped* characters, reappears in the second with some *gaps*
 in between. The first name asks for every way to drop characters from the stretch, and the second
-offers every way to leave gaps. Each fragment begins with its number of gaps.
+offers every way to leave gaps. A fragment is a hash of its characters and its number of gaps.
 
 `slack` is the share of two texts' summed length that may stay unaligned.
 """
 
-from collections.abc import Iterable, Sequence
-from itertools import combinations, compress, product
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
 
 MIN_LENGTH, MAX_LENGTH = 2, 6
 MAX_GAPS = 3
-MAX_WORDS = 10
+# A name of 25 words has about this many ways to run from one word into a later one.
+MAX_JUNCTIONS = 300
+FRAGMENTS = pa.struct({"asked": pa.list_(pa.int64()), "offered": pa.list_(pa.int64())})
 
 _STRETCH_LENGTH = 8
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Keys are taken 2**_ROW_BITS at a time, and a key's number shares one word with each of its hashes.
+_ROW_BITS = 8
+_HASH_BITS = 64 - _ROW_BITS
+
+# For some fragments: the numbers of their keys, their gaps, and the hashes of their characters.
+_Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _stretches(words: Iterable[str]) -> list[str]:
@@ -38,8 +51,8 @@ def _drops_by_gaps(size: int, stretches: int, slack: float) -> list[int]:
     ]
 
 
-def asked(key: str, telling_words: Iterable[str], slack: float) -> set[str]:
-    """The fragments that a key asks for, cut from some of its words; none if those are short."""
+def _cuts(key: str, telling_words: Iterable[str], slack: float) -> list[tuple[str, int, int]]:
+    """(text, characters to keep of it, gaps) for all that a key asks; none if words are short."""
     stretches = _stretches(telling_words)
     plans = [
         (min(len(stretches[count - 1]) - drops[0], MAX_LENGTH), count, drops)
@@ -47,27 +60,96 @@ def asked(key: str, telling_words: Iterable[str], slack: float) -> set[str]:
         if len(drops := _drops_by_gaps(len(key), count, slack)) <= MAX_GAPS + 1
     ]
     shortest, count, drops = max(plans, default=(0, 0, []))
-    fragments = set()
-    for stretch in stretches[:count] if shortest >= MIN_LENGTH else ():
-        for gaps, dropped in enumerate(drops):
-            length = min(len(stretch) - dropped, MAX_LENGTH)
-            kept = combinations(stretch[: length + dropped], length)
-            fragments.update(f"{gaps}{''.join(characters)}" for characters in kept)
-    return fragments
-
-
-def offered(key: str, words: Sequence[str], slack: float) -> set[str]:
-    """The fragments of a key as it stands, and of its sorted words with any of them left out."""
-    choices = product((True, False), repeat=max(len(words) - 2, 0))
-    texts = {key, *(" ".join(compress(words, (True, *inner, True))) for inner in choices)}
-    most_gaps = min(MAX_GAPS, int(slack * len(key)))
-    fragments = set()
-    for span in range(MIN_LENGTH, MAX_LENGTH + most_gaps + 1):
-        windows = {text[at : at + span] for text in texts for at in range(len(text) - span + 1)}
-        for gaps in range(max(0, span - MAX_LENGTH), min(most_gaps, span - MIN_LENGTH) + 1):
-            fragments.update(
-                f"{gaps}{window[0]}{''.join(inner)}{window[-1]}"
-                for window in windows
-                for inner in combinations(window[1:-1], span - gaps - 2)
-            )
-    return set(filter(str.isalnum, fragments))
+    return [
+        (stretch[: MAX_LENGTH + dropped], min(len(stretch) - dropped, MAX_LENGTH), gaps)
+        for stretch in (stretches[:count] if shortest >= MIN_LENGTH else ())
+        for gaps, dropped in enumerate(drops)
+    ]
+
+
+def _sources(key: str) -> list[str]:
+    """A key and the junctions of its sorted words with any left out; none if those are too many."""
+    reach = MAX_LENGTH + MAX_GAPS - 1
+    junctions, sequels = set(), set()
+    for word in sorted(key.split(), reverse=True):
+        junctions.update(word[-reach:] + sequel for sequel in sequels)
+        if len(junctions) > MAX_JUNCTIONS:
+            return []
+        sequels |= {f" {word}{sequel}"[:reach] for sequel in ("", *sequels)}
+    return [key, *junctions]
+
+
+def _code_points(texts: Iterable[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+
+
+def _asked(cuts_by_key: Sequence[list[tuple[str, int, int]]]) -> Iterator[_Found]:
+    """Every way to keep so many characters of each cut, for all cuts of one shape at a time."""
+    by_shape = defaultdict(list)
+    for row, cuts in enumerate(cuts_by_key):
+        for text, length, gaps in cuts:
+            by_shape[len(text), length].append((row, gaps, text))
+    for (size, length), members in by_shape.items():
+        rows, gaps, texts = zip(*members)
+        codes = _code_points(texts).reshape(-1, size)
+        ways = np.array(list(combinations(range(size), length)))
+        hashes = np.uint64(0)
+        for places in ways.T:
+            hashes = (hashes + codes[:, places]) * _HASH_FACTOR
+        yield np.repeat(rows, len(ways)), np.repeat(gaps, len(ways)), hashes.ravel()
+
+
+def _offered(keys: Sequence[str], sources: Sequence[list[str]], slack: float) -> Iterator[_Found]:
+    """Every way to read the keys' sources with gaps, one more character of all ways at a time."""
+    wall = " " * (MAX_GAPS + 1)
+    texts = ["".join(source + wall for source in own) for own in sources]
+    codes = _code_points(texts)
+    in_word = ~np.strings.isspace(codes.view("<U1"))
+    row = np.repeat(np.arange(len(texts)), list(map(len, texts)))
+    most_gaps = np.array([min(MAX_GAPS, int(slack * len(key))) for key in keys], np.int8)[row]
+
+    last = np.flatnonzero(in_word)
+    gaps, hashes = np.zeros(len(last), np.int8), codes[last] * _HASH_FACTOR
+    for length in range(2, MAX_LENGTH + 1):
+        spare, longer = most_gaps[last] - gaps, []
+        for skipped in range(MAX_GAPS + 1):
+            goes_on = np.flatnonzero((spare >= skipped) & in_word[last + skipped + 1])
+            longer.append((last[goes_on] + skipped + 1, gaps[goes_on] + skipped, hashes[goes_on]))
+        last, gaps, hashes = map(np.concatenate, zip(*longer))
+        hashes = (hashes + codes[last]) * _HASH_FACTOR
+        if length >= MIN_LENGTH:
+            yield row[last], gaps, hashes
+
+
+def _by_key(found: Iterable[_Found], count: int) -> pa.ListArray:
+    """The distinct fragments of each of `count` keys."""
+    numbered = [
+        row.astype(np.uint64) << _HASH_BITS
+        | (hashes + gaps.astype(np.uint64)) * _HASH_FACTOR >> _ROW_BITS
+        for row, gaps, hashes in found
+    ]
+    values = np.sort(np.concatenate([np.empty(0, np.uint64), *numbered]))
+    values = values[np.diff(values, prepend=~values[:1]) != 0]
+    bounds = np.searchsorted(values >> _HASH_BITS, np.arange(count + 1, dtype=np.uint64))
+    return pa.ListArray.from_arrays(bounds, (values << _ROW_BITS).view(np.int64))
+
+
+def of_keys(keys: pa.Array, word_choices: pa.Array, slack: float) -> pa.Array:
+    """The `FRAGMENTS` of each key, asked from the first of its choices of words that gives any.
+
+    Null for a key whose chosen words are all too short, or that has over `MAX_JUNCTIONS`.
+    """
+
+    def plan(key: str, choices: list[list[str]]) -> tuple[list, list[str]]:
+        cuts = next(filter(None, (_cuts(key, choice, slack) for choice in choices)), [])
+        sources = _sources(key) if cuts else []
+        return cuts if sources else [], sources
+
+    parts = [pa.array([], FRAGMENTS)]
+    for start in range(0, len(keys), 1 << _ROW_BITS):
+        some, choices = (c.slice(start, 1 << _ROW_BITS).to_pylist() for c in (keys, word_choices))
+        cuts, sources = zip(*map(plan, some, choices))
+        both = [_by_key(side, len(some)) for side in (_asked(cuts), _offered(some, sources, slack))]
+        has_none = pa.array([not own for own in cuts])
+        parts.append(pa.StructArray.from_arrays(both, fields=list(FRAGMENTS), mask=has_none))
+    return pa.concat_arrays(parts)

@@ -3,8 +3,9 @@
 A block is the names and entries that share something, such as a token or a birth date. In most
 blocks every pair is put to the cheap test of `screening`. A crowded block has too many pairs even
 for that, so its names are joined on their `fragments` instead, which takes work in proportion to
-the names and their near matches. The rare name that is too short or too long to have fragments is
-still screened against its whole block.
+the names and their near matches. A name without fragments is still screened against its whole
+block. That is one of over some 25 words, or one with little more than the block's token, such as an
+initial; a block has few such keys however large it is, and the token alone matches all its entries.
 """
 
 import math
@@ -32,8 +33,6 @@ from rosterlink.sources.scratch import materialize
 # A block is crowded beyond this many pairs per member, where fragments become the cheaper way.
 MAX_PAIRS_PER_MEMBER = 2_000
 
-_FRAGMENTS = pa.struct({"asked": pa.list_(pa.string()), "offered": pa.list_(pa.string())})
-
 
 def _crowded(census: Census) -> list[int]:
     return [
@@ -52,19 +51,10 @@ def _fragments(key: str, word_choices: Column, threshold: float) -> Column:
     """What a key asks, by the first choice of words that works, and offers; null if none does."""
     slack = unaligned_share(threshold)
 
-    def of_key(text: str, choices: list[list[str]]) -> dict | None:
-        words = sorted(text.split())
-        for choice in choices if len(words) <= fragments.MAX_WORDS else ():
-            if asked := fragments.asked(text, choice, slack):
-                return {"asked": asked, "offered": fragments.offered(text, words, slack)}
-        return None
-
     def of_batch(keys: pa.Array, choices: pa.Array) -> pa.Array:
-        found = map(of_key, keys.to_pylist(), choices.to_pylist())
-        # Converted one by one, so that a batch's fragments never all exist as Python strings.
-        return pa.concat_arrays([pa.array([one], _FRAGMENTS) for one in found])
+        return fragments.of_keys(keys, choices, slack)
 
-    return F.arrow_udf(of_batch, from_arrow_type(_FRAGMENTS))(key, word_choices)
+    return F.arrow_udf(of_batch, from_arrow_type(fragments.FRAGMENTS))(key, word_choices)
 
 
 def _signed(

@@ -66,22 +66,51 @@ def test_screening_never_rules_out_a_match(spark, threshold):
     assert [pair for pair in ruled_out if rules.key_scores(*pair)[3] >= threshold] == []
 
 
+def fragments_of(keys, word_choices, threshold=90):
+    """(asked, offered) as sets for each key, or None."""
+    choices = pa.array(word_choices, pa.list_(pa.list_(pa.string())))
+    found = fragments.of_keys(pa.array(keys, pa.string()), choices, unaligned_share(threshold))
+    return [own and (set(own["asked"]), set(own["offered"])) for own in found.to_pylist()]
+
+
+def meet(one, other):
+    return bool(one[0] & other[1] or other[0] & one[1])
+
+
 @pytest.mark.parametrize("threshold", [80, 90, 95])
 def test_matching_names_always_have_a_fragment_in_common(threshold):
-    slack, chance, checked = unaligned_share(threshold), random.Random(2), 0
+    chance, checked = random.Random(2), 0
     for pair in near_pairs(1, 3000):
-        words = [sorted(key.split()) for key in pair]
-        if rules.key_scores(*pair)[3] < threshold or max(map(len, words)) > 6:
+        if rules.key_scores(*pair)[3] < threshold:
             continue
-        telling = [chance.sample(own, chance.randint(1, len(own))) for own in words]
-        asked = [fragments.asked(key, own, slack) for key, own in zip(pair, telling)]
-        if all(asked):
-            offered = [fragments.offered(key, own, slack) for key, own in zip(pair, words)]
-            assert asked[0] & offered[1] or asked[1] & offered[0], (pair, telling)
+        words = [sorted(key.split()) for key in pair]
+        telling = [[chance.sample(own, chance.randint(1, len(own)))] for own in words]
+        if all(both := fragments_of(pair, telling, threshold)):
+            assert meet(*both), (pair, telling)
             checked += 1
     assert checked > 500
 
 
+def test_a_name_of_many_words_meets_few_entries_of_its_block():
+    chance = random.Random(10)
+    listed = [made_up_word(chance, 8, 12) for _ in range(600)]
+    entries = fragments_of([f"manuel {word}" for word in listed], [[[word]] for word in listed])
+    (squad,) = fragments_of([" ".join(["manuel", *listed[:20]])], [[listed[:20]]])
+    assert all(meet(squad, entry) for entry in entries[:20])
+    assert sum(meet(squad, entry) for entry in entries[20:]) < 300
+
+
+def test_fragments_of_a_key_do_not_depend_on_the_keys_around_it():
+    chance = random.Random(11)
+    endless = " ".join(made_up_word(chance, 8, 12) for _ in range(200))
+    keys = [*made_up_keys(chance, 600), "", "a b c d e f", endless]
+    choices = [[[], key.split()] for key in keys]
+    together = fragments_of(keys, choices)
+    assert together == [fragments_of([key], [own])[0] for key, own in zip(keys, choices)]
+    assert together[-3:] == [None] * 3
+    assert fragments_of([], []) == []
+
+
 def test_a_crowded_token_gives_the_same_matches_as_comparing_all_pairs(cluster_like, monkeypatch):
     monkeypatch.setattr(blocking, "MAX_PAIRS_PER_MEMBER", 8)
     chance = random.Random(3)
