@@ -1,6 +1,6 @@
 """Batches of texts as NumPy arrays, for the vectorised steps that run inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -73,6 +73,29 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def bounded_parts(
+    texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray], limit: int = SLICE_BYTES
+) -> Iterator[tuple[int, pa.Array]]:
+    """Like `slices`, as (the first text's place, texts), but a longer text comes in several parts.
+
+    `may_cut` tells of some consecutive bytes before which of them a text may be cut. A part ends at
+    the first such place from `limit` bytes on.
+    """
+    for some in slices(texts, limit):
+        data, _ = utf8(texts[some])
+        if len(data) <= limit:
+            yield some.start, texts[some]
+            continue
+        start, ahead = 0, limit
+        while start < len(data):
+            cuts = np.flatnonzero(may_cut(data[ahead : ahead + limit + 1]))
+            if len(cuts) or ahead >= len(data):
+                ahead = ahead + cuts[0] if len(cuts) else len(data)
+                yield some.start, binary_array(data, np.array([start, ahead])).cast(pa.string())
+                start = ahead
+            ahead += limit
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -119,6 +142,11 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         return span_hashes(self.data, self.starts, self.ends)
 
+    def spelled(self) -> pa.Array:
+        """The bytes of each word."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        return binary_array(self.data, edges).take(np.arange(0, len(edges) - 1, 2))
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, first word and end of every `size` consecutive words of a text.
 

@@ -13,7 +13,8 @@ SYLLABLES = {
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
     "score kept key body token row_key keep_id component_id n_shingles label found of piece "
-    "length offset sequence_id spans place blob_id content page best statistics a.b"
+    "length offset sequence_id spans place blob_id content page best statistics a.b "
+    "term terms shard item block rank ids whitened"
 ).split()
 
 
