@@ -1,7 +1,8 @@
 """Ready-made queries over the standard corpus tables, each a function of (spark, sf_dir).
 
 `sf_dir` holds `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic), `benchmark`
-(item_id, text) and `pages` (page_id, url, html), each as `<name>.parquet`.
+(item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding), each as
+`<name>.parquet`.
 """
 
 import os
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlink.llm import (
+    bpe,
     capture_index,
     decontamination,
     exact_dedup,
@@ -19,9 +21,11 @@ from rosterlink.llm import (
     near_dedup,
     packing,
     quality,
+    search,
     secret_scan,
     toxicity,
     warc,
+    whitening,
 )
 from rosterlink.llm.tokens import Vocabulary
 from rosterlink.llm.training import binary_labels, in_fold
@@ -35,6 +39,8 @@ HELD_OUT_LABELS = (0, 5)
 QUALITY_THRESHOLD = 0.3
 TOKENIZER = "byte_bpe_50k"
 END_OF_DOCUMENT = 2
+WORD_TOKENIZER = "word_bpe_49k.json"
+GRID_SCALE, GRID_OFFSET = 64, 1_000_000
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPREAD_BELOW_BYTES_PER_CORE = 8 * 1024 * 1024
@@ -163,6 +169,41 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def ranked_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, with their scores."""
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return search.rank_documents(_texts(spark, sf_dir), benchmark)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each usable embedding's whitened coordinates on the 16 main components, a row for each."""
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings")
+    vectors = whitening.on_grid(embeddings, GRID_SCALE, GRID_OFFSET)
+    model = whitening.fit_whitening(vectors)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    cells = whitening.whiten(vectors, model).selectExpr("*", "posexplode(whitened) AS (at, value)")
+    return cells.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(explained, "at").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the decoded text."""
+    codec = bpe.BytePairCodec(Path(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    return bpe.decode_ids(bpe.encode_texts(_texts(spark, sf_dir), codec), codec).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
+    )
+
+
 QUERIES = (
     language_id,
     sequence_packing,
@@ -174,4 +215,7 @@ QUERIES = (
     archive_index,
     secret_findings,
     page_main_text,
+    ranked_search,
+    whitened_embeddings,
+    token_round_trips,
 )

@@ -80,3 +80,37 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(places, 0) AS n_hit,
 FROM split LEFT JOIN totals USING (id)
 WHERE NOT is_item
 """
+
+RANKED_SEARCH = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT true, item_id, text FROM benchmark
+), terms AS MATERIALIZED (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), totals AS (
+    SELECT count(DISTINCT id) AS documents, count(*) AS terms FROM terms WHERE NOT is_item
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+           (sum(count(*)) OVER (PARTITION BY id))::BIGINT AS n
+    FROM terms
+    WHERE NOT is_item
+    GROUP BY id, term
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * documents // totals.terms)))
+    )::BIGINT AS score
+    FROM terms JOIN postings USING (term), totals
+    WHERE is_item
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER best_first)::INTEGER AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+WINDOW best_first AS (PARTITION BY item_id ORDER BY score DESC, doc_id)
+QUALIFY rank <= 20
+"""

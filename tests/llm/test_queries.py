@@ -18,7 +18,7 @@ from tests.llm.test_archives import digest
 from tests.llm.test_secret_scan import brute_force as secret_spans
 from tests.support import assert_rows, rows_of
 
-TABLES = ("documents", "labels", "benchmark", "pages")
+TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
 QUERIES = (corpus_pipeline.run, *queries.QUERIES)
 
 
@@ -65,8 +65,9 @@ def test_empty_tables_give_no_rows_of_the_usual_columns(result, query):
         (queries.exact_duplicates, statements.EXACT_DUPLICATES),
         (queries.near_duplicates, statements.NEAR_DUPLICATES),
         (queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION),
+        (queries.ranked_search, statements.RANKED_SEARCH),
     ],
-    ids=["exact", "near", "contamination"],
+    ids=["exact", "near", "contamination", "search"],
 )
 def test_query_agrees_with_its_sql(result, tables, query, statement):
     found, expected = result(query), stated(statement, tables)
