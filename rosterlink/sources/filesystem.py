@@ -1,19 +1,14 @@
 """Paths as Spark understands them, and the same paths inside tasks."""
 
-import posixpath
 import uuid
 import warnings
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from datetime import datetime, timezone
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-# Where an output goes when a rerun replaces it. Spark's readers pass over such a name.
-SUPERSEDED = "_superseded"
-
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
@@ -73,10 +68,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, location = _hadoop(spark, path)
+    filesystem.mkdirs(location)
+
+
 @contextmanager
-def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def own_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """Make a folder of a new name inside `parent`, and remove it again after the block."""
-    path = f"{parent}/working-{uuid.uuid4().hex}"
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     filesystem, location = _hadoop(spark, path)
     filesystem.mkdirs(location)
     try:
@@ -85,27 +85,12 @@ def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         filesystem.delete(location, True)
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
+def rename(spark: SparkSession, source: str, target: str) -> None:
     (filesystem, old), (_, new) = _hadoop(spark, source), _hadoop(spark, target)
     if not (filesystem.mkdirs(new.getParent()) and filesystem.rename(old, new)):
         raise OSError(f"Could not move {source} to {target}")
 
 
-@contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """An empty folder to fill, which takes the place of `path` if the block succeeds.
-
-    Whatever was there is not deleted but kept beside it in `SUPERSEDED`, under the time it left.
-    """
-    parent, name = posixpath.split(qualified(spark, path))
-    with working_folder(spark, parent) as staged:
-        yield staged
-        if exists(spark, path):
-            now = datetime.now(timezone.utc)
-            _rename(spark, path, f"{parent}/{SUPERSEDED}/{name}-{now:%Y%m%dT%H%M%S%f}")
-        _rename(spark, staged, path)
-
-
 def in_task(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path within it by which a task reaches a `qualified` path."""
     scheme, _, rest = path.partition(":")

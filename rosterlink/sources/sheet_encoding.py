@@ -149,7 +149,9 @@ def write_sheet(target: BinaryIO, widths: Sequence[int], rows: pa.Table) -> None
     )
     with ZipFile(target, "w", ZIP_DEFLATED, compresslevel=1) as archive:
         for path, xml in _FIXED_PARTS.items():
-            archive.writestr(path, _DECLARATION + xml)
+            # Parts that are opened carry no time, so equal sheets give equal files.
+            with archive.open(path, "w") as part:
+                part.write((_DECLARATION + xml).encode())
         with archive.open(_SHEET_PATH, "w", force_zip64=rows.nbytes > _LARGE_SHEET_BYTES) as sheet:
             sheet.write(f"{_DECLARATION}<worksheet {_MAIN}><cols>{columns}</cols>".encode())
             sheet.write(b"<sheetData>")

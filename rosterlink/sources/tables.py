@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterlink.schemas import ORIGIN, REPORT_HEADERS, TABLES
-from rosterlink.sources.filesystem import exists, file_size, replacing, warn_if_machine_local
+from rosterlink.sources.filesystem import exists, file_size, warn_if_machine_local
+from rosterlink.sources.replacement import readable, replacing
 
 # RFC 4180 quoting with nothing trimmed. A fixed line separator keeps carriage returns inside
 # values from being taken for line ends.
@@ -33,19 +34,24 @@ HEAVY_WORK = 64 * 1024 * 1024
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the standard tables, stored as `<folder>/<name>.parquet`, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(readable(spark, f"{folder}/{name}.parquet"))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table, even if the job that was replacing it stopped halfway."""
+    return spark.read.parquet(readable(spark, path))
+
+
 def read_rows(spark: SparkSession, path: str) -> DataFrame:
     """Any Parquet table of roster or report rows, including those that the jobs deliver.
 
     Report headers become column names, and rows without an origin get the place they are stored at.
     """
-    table = spark.read.parquet(path)
+    table = read_parquet(spark, path)
     if not set(ORIGIN) <= set(table.columns):
         stored_at = (F.col("_metadata.file_path"), F.col("_metadata.row_index"))
         table = table.withColumns(dict(zip(ORIGIN, stored_at)))
@@ -74,14 +80,15 @@ def text_schema(columns: Iterable[str]) -> StructType:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """CSV as `write_table` writes it. Columns go by position and blank text is empty, not null."""
-    return spark.read.schema(schema).options(**CSV_DIALECT).csv(path).fillna("")
+    return spark.read.schema(schema).options(**CSV_DIALECT).csv(readable(spark, path)).fillna("")
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Write the rows in their present order, `replacing` an earlier table at the path."""
     spark = df.sparkSession
     warn_if_machine_local(spark, path)
-    with replacing(spark, path) if exists(spark, path) else nullcontext(path) as folder:
+    is_rerun = exists(spark, readable(spark, path))
+    with replacing(spark, path) if is_rerun else nullcontext(path) as folder:
         df.write.save(folder, file_format, "append", **_FORMAT_OPTIONS[file_format])
 
 

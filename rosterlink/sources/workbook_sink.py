@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,13 +12,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlink.schemas import COLUMN_PADDING
 from rosterlink.session import compute_partitions
-from rosterlink.sources.filesystem import (
-    in_task,
-    qualified,
-    replacing,
-    warn_if_machine_local,
-    working_folder,
-)
+from rosterlink.sources.filesystem import in_task, make_folder, qualified, warn_if_machine_local
+from rosterlink.sources.replacement import replace_file, replacing, retirement_path, working_folder
 from rosterlink.sources.scratch import materialize
 from rosterlink.sources.sheet_decoding import MAX_SHEET_ROWS, TEXT
 from rosterlink.sources.sheet_encoding import write_sheet
@@ -71,23 +66,15 @@ def _column_widths(sheet: pa.Table, longest: list[int] | None, max_width: int |
     return widths.clip(0, max_width).tolist()
 
 
-def write_workbooks(
+def _write_volumes(
     sheets: DataFrame,
     folder: str,
-    headers: Sequence[str] | None = None,
-    max_width: int | None = None,
+    headers: Sequence[str] | None,
+    max_width: int | None,
+    attempts: str,
+    put_in_place: Callable[[str, str], None],
 ) -> DataFrame:
-    """Make `folder` hold one file per `workbook` and `volume` of `sheets`, and describe those.
-
-    Rows bring their workbook's usable `file_name`, to which later volumes add their number, their
-    `position`, `cells` as text, `cell_types` and whether they are `highlighted`; a volume must not
-    exceed `MAX_DATA_ROWS`. They may bring the `longest` texts of all volumes, and without common
-    `headers` bring those too. A row with null cells makes sure that its sheet is written, and may
-    give the types of the headers.
-
-    The files appear together, `replacing` the earlier folder, so it never holds a file of another
-    run or of a failed task.
-    """
+    """Write each volume into `attempts`, and hand its path and name to `put_in_place`."""
     spark = sheets.sparkSession
     warn_if_machine_local(spark, folder)
     final = qualified(spark, folder).removeprefix("file:")
@@ -98,12 +85,11 @@ def write_workbooks(
         widths = _column_widths(sheet, first.get("longest"), max_width)
         stem, suffix = posixpath.splitext(first["file_name"])
         name = f"{stem}-{first['volume']:05d}{suffix}" if first["volume"] else first["file_name"]
-        filesystem, path = in_task(f"{staged}/{name}")
-        _, unfinished = in_task(f"{attempts}/{uuid.uuid4().hex}")
-        with filesystem.open_output_stream(unfinished, buffer_size=_BUFFER_BYTES) as target:
+        attempt = f"{attempts}/{uuid.uuid4().hex}"
+        filesystem, path = in_task(attempt)
+        with filesystem.open_output_stream(path, buffer_size=_BUFFER_BYTES) as target:
             write_sheet(target, widths, sheet)
-        filesystem.create_dir(posixpath.dirname(path))
-        filesystem.move(unfinished, path)
+        put_in_place(attempt, name)
         written = first | {
             "row_count": len(sheet) - 1,
             "highlighted_rows": pc.sum(sheet["highlighted"]).as_py(),
@@ -114,5 +100,47 @@ def write_workbooks(
 
     keys = ("workbook", "volume")
     volumes = sheets.repartition(compute_partitions(spark), *keys).groupBy(*keys)
-    with replacing(spark, folder) as staged, working_folder(spark, staged) as attempts:
-        return materialize(volumes.applyInArrow(write_volume, from_arrow_schema(_WRITTEN)))
+    return materialize(volumes.applyInArrow(write_volume, from_arrow_schema(_WRITTEN)))
+
+
+def write_workbooks(
+    sheets: DataFrame,
+    folder: str,
+    headers: Sequence[str] | None = None,
+    max_width: int | None = None,
+) -> DataFrame:
+    """Make `folder` hold one file per `workbook` and `volume` of `sheets`, and describe those.
+
+    Rows bring their workbook's usable `file_name`, to which later volumes add their number, their
+    `position`, `cells` as text, `cell_types` and whether they are `highlighted`; a volume must not
+    exceed `MAX_DATA_ROWS`. They may bring the `longest` texts of all volumes, and without common
+    `headers` bring those too. A row with null cells makes sure that its sheet is written, and may
+    give the types of the headers.
+
+    The files appear together, `replacing` the earlier folder, so it never holds a file of another
+    run or of a failed task.
+    """
+
+    def stage(attempt: str, name: str) -> None:
+        (filesystem, finished), (_, path) = in_task(attempt), in_task(f"{staged}/{name}")
+        filesystem.create_dir(posixpath.dirname(path))
+        filesystem.move(finished, path)
+
+    with replacing(sheets.sparkSession, folder) as staged:
+        make_folder(sheets.sparkSession, staged)
+        return _write_volumes(sheets, folder, headers, max_width, posixpath.dirname(staged), stage)
+
+
+def place_workbooks(sheets: DataFrame, folder: str, headers: Sequence[str]) -> DataFrame:
+    """Like `write_workbooks`, in a folder that is shared with earlier runs and with people.
+
+    Each workbook takes the place of the file of its name by `replace_file`; all others stay.
+    """
+    spark = sheets.sparkSession
+    target, retirement = qualified(spark, folder), retirement_path(spark, folder, "workbooks")
+
+    def publish(attempt: str, name: str) -> None:
+        replace_file(attempt, f"{target}/{name}", retirement)
+
+    with working_folder(spark, folder) as attempts:
+        return _write_volumes(sheets, folder, headers, None, attempts, publish)
