@@ -2,11 +2,15 @@
 
 Spark's own file sources pass over empty files and names that start with "." or "_". Those have to
 be counted and quarantined here, so executors list the folder themselves, one depth at a time.
+Names leave a task a page at a time, and all executors share the work of asking for sizes and dates.
+Folders that hold retired or unfinished outputs are not entered.
 """
 
+import os
 import posixpath
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,9 +21,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlink.schemas import FILES
 from rosterlink.sources.filesystem import exists, in_task, is_file, qualified
-from rosterlink.sources.scratch import materialize
+from rosterlink.sources.replacement import is_current, readable
+from rosterlink.sources.scratch import materialize, materialize_counting
 
 FOLDER_FILES = f"{FILES}, size_bytes bigint, open_error string"
+ENTRIES_PER_PAGE = 10_000
 
 _ENTRIES = pa.schema(
     {
@@ -30,25 +36,52 @@ _ENTRIES = pa.schema(
     }
 )
 _LOADED = pa.struct({"file_bytes": pa.binary(), "open_error": pa.string()})
+_FOLDERS_PER_TASK = 200
 _BYTES_PER_TASK = 32 * 1024 * 1024
 _BYTES_PER_OPENING = 16 * 1024
 
 
-def _list_children(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _children(filesystem: fs.FileSystem, folder: str) -> Iterator[dict]:
+    """A mounted folder gives bare names one by one; other stores give all at once, with details."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        with os.scandir(folder) as children:
+            for child in children:
+                if child.is_dir() or child.is_file():
+                    yield {"name": child.name, "is_folder": child.is_dir()}
+        return
+    for child in filesystem.get_file_info(fs.FileSelector(folder)):
+        if child.type in (fs.FileType.File, fs.FileType.Directory):
+            details = {"modified_at": child.mtime, "size_bytes": child.size}
+            yield {"name": child.base_name, "is_folder": not child.is_file} | details
+
+
+def list_in_pages(
+    root: str, page_size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """What lies directly inside the folders at each `file_path` below the root."""
     filesystem, base = in_task(root)
+    entries = (
+        child | {"file_path": posixpath.join(folder, child["name"])}
+        for batch in batches
+        for folder in batch["file_path"].to_pylist()
+        if not folder or is_current(filesystem, f"{base}/{folder}")
+        for child in _children(filesystem, f"{base}/{folder}")
+    )
+    while page := list(islice(entries, page_size)):
+        yield pa.RecordBatch.from_pylist(page, _ENTRIES)
+
+
+def _add_details(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, base = in_task(root)
+
+    def detailed(entry: dict) -> dict:
+        if entry.get("size_bytes") is not None:
+            return entry
+        found = filesystem.get_file_info(f"{base}/{entry['file_path']}")
+        return entry | {"modified_at": found.mtime, "size_bytes": found.size or 0}
+
     for batch in batches:
-        for folder in batch["file_path"].to_pylist():
-            entries = [
-                {
-                    "file_path": f"{folder}/{child.base_name}".lstrip("/"),
-                    "modified_at": child.mtime,
-                    "size_bytes": child.size,
-                    "is_folder": child.type == fs.FileType.Directory,
-                }
-                for child in filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}"))
-                if child.type in (fs.FileType.File, fs.FileType.Directory)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
+        yield pa.RecordBatch.from_pylist(list(map(detailed, batch.to_pylist())), _ENTRIES)
 
 
 def _load(
@@ -74,17 +107,27 @@ def _load(
         yield pa.record_batch(columns, [field.split()[0] for field in FOLDER_FILES.split(", ")])
 
 
-def _walk(spark: SparkSession, root: str, recursive: bool) -> DataFrame:
-    list_children = partial(_list_children, root)
-    parents = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
-    depths = []
+def _one_path(spark: SparkSession, path: str) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.lit(path).alias("file_path"))
+
+
+def _dealt(entries: DataFrame, count: int, per_task: int) -> DataFrame:
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    return entries.repartition(max(cores, count // per_task), "file_path")
+
+
+def _walk(spark: SparkSession, root: str, page_size: int) -> DataFrame:
+    """The files at all depths, dealt evenly among tasks whichever folders they are in."""
+    list_children = partial(list_in_pages, root, page_size)
+    parents, depths, files = _one_path(spark, ""), [], 0
     while True:
-        entries = materialize(parents.mapInArrow(list_children, from_arrow_schema(_ENTRIES)))
-        depths.append(entries.where("NOT is_folder").drop("is_folder"))
-        parents = entries.where("is_folder").select("file_path")
-        if not recursive or parents.isEmpty():
-            return reduce(DataFrame.union, depths)
-        parents = parents.repartition(spark.sparkContext.defaultParallelism, "file_path")
+        entries = parents.mapInArrow(list_children, from_arrow_schema(_ENTRIES))
+        entries, counts = materialize_counting(entries, folders="is_folder", files="NOT is_folder")
+        depths.append(entries.where("NOT is_folder"))
+        files += counts["files"]
+        if not counts["folders"]:
+            return _dealt(reduce(DataFrame.union, depths), files, page_size)
+        parents = _dealt(entries.where("is_folder"), counts["folders"], _FOLDERS_PER_TASK)
 
 
 class Listing(NamedTuple):
@@ -93,26 +136,36 @@ class Listing(NamedTuple):
     root: str
     files: DataFrame
 
-    def load(self, wanted: Column | bool = True, first_bytes: int | None = None) -> DataFrame:
+    def load(
+        self,
+        wanted: Column | bool = True,
+        first_bytes: int | None = None,
+        later: Column | bool = False,
+    ) -> DataFrame:
         """The files as `FOLDER_FILES`, whole or up to their `first_bytes`.
 
         Files for which the condition `wanted` is false are not opened and have no bytes. Nor have
-        those that cannot be opened, which say why in open_error.
+        those that cannot be opened, which say why in open_error, nor those that the caller reads
+        `later`, though these count towards the number of tasks.
         """
-        files = self.files.withColumn("wanted", F.lit(wanted))
         read = F.least("size_bytes", F.lit(first_bytes))
-        size = files.where("wanted").agg(F.sum(read + _BYTES_PER_OPENING)).first()[0] or 0
+        size = self.files.where(F.lit(wanted)).agg(F.sum(read + _BYTES_PER_OPENING)).first()[0] or 0
+        files = self.files.withColumn("wanted", F.lit(wanted) & ~F.lit(later))
         tasks = max(files.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
         load = partial(_load, self.root, first_bytes)
         return files.repartition(tasks, "file_path").mapInArrow(load, FOLDER_FILES)
 
 
-def list_folder(spark: SparkSession, path: str) -> Listing:
-    """Every file at any depth. The path may also be that of a single file."""
+def list_folder(spark: SparkSession, path: str, page_size: int = ENTRIES_PER_PAGE) -> Listing:
+    """Every current file at any depth. The path may also be that of a single file."""
+    path = readable(spark, path)
     if not exists(spark, path):
         raise FileNotFoundError(f"No such file or folder: {path}")
     root = qualified(spark, path)
-    if not is_file(spark, path):
-        return Listing(root, _walk(spark, root, recursive=True))
-    root, name = posixpath.split(root)
-    return Listing(root, _walk(spark, root, recursive=False).where(F.col("file_path") == name))
+    if is_file(spark, path):
+        root, name = posixpath.split(root)
+        files = _one_path(spark, name)
+    else:
+        files = _walk(spark, root, page_size)
+    detailed = files.mapInArrow(partial(_add_details, root), from_arrow_schema(_ENTRIES))
+    return Listing(root, materialize(detailed.drop("is_folder")))
