@@ -1,17 +1,23 @@
-"""Turns the bytes of one workbook into the cells of its first sheet."""
+"""Turns one workbook into the rows of its first sheet, which are never all held at once."""
 
-import io
 import posixpath
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from datetime import datetime, time, timedelta
 from decimal import Decimal
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from functools import partial
+from typing import BinaryIO, NamedTuple
+from xml.etree.ElementTree import Element, XMLPullParser, fromstring
 from zipfile import ZipFile
 
 ZIP_SIGNATURE = bytes.fromhex("504B0304")
 LEGACY_SIGNATURE = bytes.fromhex("D0CF11E0A1B11AE1")
 MAX_SHEET_ROWS = 1_048_576
+# What has to be in memory whole: the strings that cells share, and the XML of one row, one string
+# or one of the small parts. A workbook beyond either is refused before it can exhaust an executor.
+MAX_SHARED_STRING_BYTES = 512 * 1024 * 1024
+MAX_ELEMENT_BYTES = 32 * 1024 * 1024
 
 # Cell texts that stand for a missing value.
 MISSING_TEXTS = {
@@ -26,6 +32,7 @@ Row = dict[int, Value]
 CELL_TYPES = ("text", "number", "date", "boolean")
 TEXT, NUMBER, DATE, BOOLEAN = range(len(CELL_TYPES))
 
+_CHUNK_BYTES = 64 * 1024
 _TYPE_OF = {float: NUMBER, datetime: DATE, time: DATE, bool: BOOLEAN}
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), 45, 46, 47}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
@@ -66,11 +73,48 @@ def _column_number(address: str) -> int:
     return number
 
 
+def _elements(stream: BinaryIO, tag: str) -> Iterator[Element]:
+    """Each element with this tag once it is complete. The tree is taken apart as it grows."""
+    parser, root, held = XMLPullParser(["start"]), None, 0
+    while chunk := stream.read(_CHUNK_BYTES):
+        parser.feed(chunk)
+        started = list(parser.read_events())
+        if root is None and started:
+            _, root = started[0]
+        node, held = root, held + len(chunk)
+        while node is not None and node.tag != tag and len(node):
+            for finished in node[:-1]:
+                held = 0
+                yield from finished.iter(tag)
+            del node[:-1]
+            node = node[0]
+        if held > MAX_ELEMENT_BYTES:
+            raise ValueError(f"an element is larger than {MAX_ELEMENT_BYTES} bytes")
+    parser.close()
+    if root is not None:
+        yield from root.iter(tag)
+
+
+class _SharedStrings:
+    """Strings by number, packed end to end."""
+
+    def __init__(self, texts: Iterator[str]):
+        self.content, self.offsets = bytearray(), array("q", [0])
+        for text in texts:
+            self.content += text.encode()
+            self.offsets.append(len(self.content))
+            if len(self.content) + 8 * len(self.offsets) > MAX_SHARED_STRING_BYTES:
+                raise ValueError(f"the shared strings exceed {MAX_SHARED_STRING_BYTES} bytes")
+
+    def __getitem__(self, number: int) -> str:
+        return self.content[self.offsets[number] : self.offsets[number + 1]].decode()
+
+
 class _Package:
     """The parts of an xlsx file that are needed to read its first sheet."""
 
-    def __init__(self, content: bytes):
-        self.archive = ZipFile(io.BytesIO(content))
+    def __init__(self, file: BinaryIO):
+        self.archive = ZipFile(file)
         book_path = self.links("")["officeDocument"]
         book, parts = self.xml(book_path), self.links(book_path)
         self.namespace = book.tag.removesuffix("workbook")
@@ -81,13 +125,19 @@ class _Package:
         self.from_1904 = any(
             options.get("date1904") in ("1", "true") for options in book.findall("{*}workbookPr")
         )
-        shared = self.xml(parts["sharedStrings"]) if "sharedStrings" in parts else ()
-        self.strings = [self.rich_text(item) for item in shared]
+        shared = self.elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        self.strings = _SharedStrings(map(self.rich_text, shared))
         self.date_styles = self.styles_of_dates(parts["styles"]) if "styles" in parts else set()
 
     def xml(self, path: str) -> Element:
+        if self.archive.getinfo(path).file_size > MAX_ELEMENT_BYTES:
+            raise ValueError(f"{path} is larger than {MAX_ELEMENT_BYTES} bytes")
         return fromstring(self.archive.read(path))
 
+    def elements(self, path: str, name: str) -> Iterator[Element]:
+        with self.archive.open(path) as stream:
+            yield from _elements(stream, self.namespace + name)
+
     def links(self, path: str) -> dict[str, str]:
         """The parts that a part points to, both by link id and by kind."""
         folder, name = posixpath.split(path)
@@ -136,19 +186,19 @@ class _Package:
         return float(stored)
 
     def rows(self) -> Iterator[tuple[int, Row]]:
-        number, row_tag = 0, self.namespace + "row"
-        with self.archive.open(self.sheet_path) as sheet:
-            for _, element in iterparse(sheet):
-                if element.tag != row_tag:
-                    continue
-                number, column, row = int(element.get("r", number + 1)), 0, {}
-                if not 1 <= number <= MAX_SHEET_ROWS:
-                    raise ValueError(f"row {number} lies outside a sheet")
-                for cell in element:
-                    column = _column_number(cell.get("r", "")) or column + 1
-                    if (value := self.value(cell)) != "":
-                        row[column] = value
-                element.clear()
+        number, is_taken = 0, bytearray(MAX_SHEET_ROWS + 1)
+        for element in self.elements(self.sheet_path, "row"):
+            number, column, row = int(element.get("r", number + 1)), 0, {}
+            if not 1 <= number <= MAX_SHEET_ROWS:
+                raise ValueError(f"row {number} lies outside a sheet")
+            for cell in element:
+                column = _column_number(cell.get("r", "")) or column + 1
+                if (value := self.value(cell)) != "":
+                    row[column] = value
+            if row:
+                if is_taken[number]:
+                    raise ValueError(f"row {number} occurs twice")
+                is_taken[number] = True
                 yield number, row
 
 
@@ -168,19 +218,28 @@ def _legacy_rows(content: bytes) -> Iterator[tuple[int, Row]]:
     }
     for number, cells in enumerate(book.sheet_by_index(0).get_rows(), start=1):
         filled = ((column, cell) for column, cell in enumerate(cells, start=1) if cell.value != "")
-        yield number, {column: readers[cell.ctype](cell.value) for column, cell in filled}
+        if row := {column: readers[cell.ctype](cell.value) for column, cell in filled}:
+            yield number, row
+
 
+class Sheet(NamedTuple):
+    """Each call of `rows` decodes the non-empty rows anew, with rows and columns counted from 1."""
 
-def first_sheet(content: bytes, legacy: bool = False) -> dict[int, Row]:
-    """The non-empty cells of the first tab by row and column, both from 1.
+    rows: Callable[[], Iterator[tuple[int, Row]]]
+    unpacked_bytes: int
 
-    The format is told from the bytes, since suffixes are often wrong. A damaged file raises, and
-    so does one in the binary format unless `legacy` is set.
+
+def open_first_sheet(file: BinaryIO, legacy: bool = False) -> Sheet:
+    """The first tab of a workbook, which must stay open while that is read.
+
+    The format is told from the bytes, since suffixes are often wrong. A damaged file raises, here
+    or at any of its rows, and so does one in the binary format unless `legacy` is set.
     """
-    if content.startswith(ZIP_SIGNATURE):
-        rows = _Package(content).rows()
-    elif legacy and content.startswith(LEGACY_SIGNATURE):
-        rows = _legacy_rows(content)
-    else:
-        raise ValueError("not an xlsx workbook" if content else "the file is empty")
-    return {number: row for number, row in rows if row}
+    start = file.read(len(LEGACY_SIGNATURE))
+    if start.startswith(ZIP_SIGNATURE):
+        package = _Package(file)
+        return Sheet(package.rows, package.archive.getinfo(package.sheet_path).file_size)
+    if legacy and start == LEGACY_SIGNATURE:
+        content = start + file.read()
+        return Sheet(partial(_legacy_rows, content), len(content))
+    raise ValueError("not an xlsx workbook" if start else "the file is empty")

@@ -1,13 +1,15 @@
 """Folders of workbooks as tables.
 
-Workbooks are decoded side by side on executors, each of them once. A file either gives all its rows
-or is quarantined with a reason; it never stops the job.
+Workbooks are decoded side by side on executors. A file either gives all its rows or is quarantined
+with a reason; it never stops the job. So no row leaves before its sheet has been read to the end. A
+small sheet is held until then, and a large one is decoded a second time instead.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import io
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,20 +17,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterlink.schemas import ORIGIN
+from rosterlink.sources.filesystem import in_task
 from rosterlink.sources.folders import list_folder
 from rosterlink.sources.scratch import materialize_counting
 from rosterlink.sources.sheet_decoding import (
     LEGACY_SIGNATURE,
     ZIP_SIGNATURE,
+    Row,
+    Sheet,
     cell_text,
     cell_type,
-    first_sheet,
+    open_first_sheet,
 )
 from rosterlink.sources.tables import HEAVY_WORK, spread
 
 # Each file gives one record at this row index: its headers and row count, or why it failed.
 HEADER_ROW = -1
 QUARANTINE_COLUMNS = ("file_path", "reason", "missing_columns", "error_text")
+# A sheet is held in memory up to this many bytes of XML.
+MAX_HELD_BYTES = 8 * 1024 * 1024
+# A larger file of a folder is not loaded into a row, but read where it lies.
+MAX_LOADED_BYTES = 16 * 1024 * 1024
 
 _RECORDS = pa.schema(
     {
@@ -42,7 +51,8 @@ _RECORDS = pa.schema(
         "error_text": pa.string(),
     }
 )
-_RECORDS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 4 * 1024 * 1024
+_BYTES_PER_RECORD, _BYTES_PER_CELL = 400, 50
 
 
 def is_workbook() -> Column:
@@ -87,51 +97,102 @@ def discover_workbooks(files: DataFrame | str) -> DataFrame:
     return workbooks.select("file_path", "size_bytes", "container")
 
 
-def _records(file: dict, required: Sequence[str], keep_all: bool, legacy: bool) -> Iterator[dict]:
-    path = file["file_path"]
-    summary = {"source_file": path, "row_index": HEADER_ROW, "row_count": 0}
-    if file.get("open_error"):
-        yield summary | {"error_text": file["open_error"]}
-        return
-    try:
-        sheet = first_sheet(file["file_bytes"] or b"", legacy)
-    except MemoryError:
-        raise
-    except Exception as error:
-        # Damage can surface from the archive, its compression, the XML or any value in it.
-        yield summary | {"error_text": f"{type(error).__name__}: {error}"}
-        return
-
-    named = {column: cell_text(value) for column, value in sorted(sheet.get(1, {}).items())}
-    leftmost = {header: column for column, header in reversed(named.items())}
-    if missing := ",".join(header for header in required if header not in leftmost):
-        yield summary | {"missing_columns": missing, "error_text": f"Missing headers: {missing}"}
-        return
-
-    if keep_all:
-        columns = [column for column, header in named.items() if header is not None]
-    else:
-        columns = [leftmost[header] for header in required]
-    headers = [named[column] for column in columns] if keep_all else None
-    row_count = max(sheet, default=1) - 1
-    header_types = [cell_type(sheet[1][column]) for column in columns]
-    yield summary | {"headers": headers, "cell_types": header_types, "row_count": row_count}
-    for row_index in range(row_count):
-        values = list(map(sheet.get(row_index + 2, {}).get, columns))
-        yield {
-            "source_file": path,
-            "row_index": row_index,
-            "cells": list(map(cell_text, values)),
-            "cell_types": list(map(cell_type, values)),
-            "headers": headers,
-        }
-
-
-def _decode(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.RecordBatch]:
-    files = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
-    records = (record for file in files for record in _records(file, **options))
-    while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, _RECORDS)
+def _read_through(sheet: Sheet) -> tuple[Row, int, Iterable[tuple[int, Row]]]:
+    """The row of headers, the number of the last row, and the rows again. Raises on any damage."""
+    held = list(sheet.rows()) if sheet.unpacked_bytes <= MAX_HELD_BYTES else None
+    top, last = {}, 1
+    for number, row in sheet.rows() if held is None else held:
+        top, last = row if number == 1 else top, max(last, number)
+    return top, last, sheet.rows() if held is None else held
+
+
+def _below_headers(rows: Iterable[tuple[int, Row]], last: int) -> Iterator[tuple[int, Row]]:
+    """Each row index with its cells: first those that the sheet stores, then the blank ones."""
+    is_stored = bytearray(last + 1)
+    for number, row in rows:
+        is_stored[number] = True
+        if number > 1:
+            yield number - 2, row
+    yield from ((number - 2, {}) for number in range(2, last) if not is_stored[number])
+
+
+def _in_batches(records: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    batch, size = [], 0
+    for record in records:
+        cells = record.get("cells", ())
+        batch.append(record)
+        size += _BYTES_PER_RECORD + _BYTES_PER_CELL * len(cells)
+        size += sum(map(len, filter(None, cells)))
+        if size >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(batch, _RECORDS)
+            batch, size = [], 0
+    if batch:
+        yield pa.RecordBatch.from_pylist(batch, _RECORDS)
+
+
+@dataclass(frozen=True)
+class Decoder:
+    """Turns files into records. Those that are `in_place` are opened in the folder `root`."""
+
+    required: Sequence[str]
+    keep_all: bool = False
+    legacy: bool = False
+    root: str | None = None
+
+    def decode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
+        return _in_batches(record for file in files for record in self._of_file(file))
+
+    def _open(self, file: dict) -> BinaryIO:
+        if not file.get("in_place"):
+            return io.BytesIO(file["file_bytes"] or b"")
+        filesystem, path = in_task(f"{self.root}/{file['file_path']}")
+        return filesystem.open_input_file(path)
+
+    def _of_file(self, file: dict) -> Iterator[dict]:
+        summary = {"source_file": file["file_path"], "row_index": HEADER_ROW, "row_count": 0}
+        if file.get("open_error"):
+            yield summary | {"error_text": file["open_error"]}
+            return
+        with ExitStack() as opened:
+            try:
+                source = opened.enter_context(self._open(file))
+                sheet = _read_through(open_first_sheet(source, self.legacy))
+            except Exception as error:
+                # Damage can surface from the archive, its compression, the XML or any value in it.
+                # A lack of memory or a failing store says nothing of the file: the task is retried.
+                store_failed = file.get("in_place") and type(error) is OSError
+                if store_failed or isinstance(error, MemoryError):
+                    raise
+                yield summary | {"error_text": f"{type(error).__name__}: {error}"}
+            else:
+                yield from self._of_sheet(summary, *sheet)
+
+    def _of_sheet(
+        self, summary: dict, top: Row, last: int, rows: Iterable[tuple[int, Row]]
+    ) -> Iterator[dict]:
+        named = {column: cell_text(value) for column, value in sorted(top.items())}
+        leftmost = {header: column for column, header in reversed(named.items())}
+        if absent := ",".join(header for header in self.required if header not in leftmost):
+            yield summary | {"missing_columns": absent, "error_text": f"Missing headers: {absent}"}
+            return
+
+        if self.keep_all:
+            columns = [column for column, header in named.items() if header is not None]
+        else:
+            columns = [leftmost[header] for header in self.required]
+        headers = [named[column] for column in columns] if self.keep_all else None
+        header_types = [cell_type(top[column]) for column in columns]
+        yield summary | {"headers": headers, "cell_types": header_types, "row_count": last - 1}
+        for row_index, row in _below_headers(rows, last):
+            values = list(map(row.get, columns))
+            yield {
+                "source_file": summary["source_file"],
+                "row_index": row_index,
+                "cells": list(map(cell_text, values)),
+                "cell_types": list(map(cell_type, values)),
+                "headers": headers,
+            }
 
 
 @dataclass(frozen=True)
@@ -177,13 +238,16 @@ class Workbooks:
         return self.status().where("NOT ok").select(*QUARANTINE_COLUMNS)
 
 
-def _scan(
-    files: DataFrame | str, required: Sequence[str], keep_all: bool = False, legacy: bool = False
-) -> DataFrame:
-    workbooks = as_file_table(files).where(is_workbook())
-    read = [name for name in workbooks.columns if name in ("file_path", "file_bytes", "open_error")]
-    decode = partial(_decode, required=list(required), keep_all=keep_all, legacy=legacy)
-    return spread(workbooks[read], HEAVY_WORK).mapInArrow(decode, from_arrow_schema(_RECORDS))
+def _scan(files: DataFrame | str, decoder: Decoder) -> DataFrame:
+    if isinstance(files, str):
+        listing = list_folder(SparkSession.active(), files)
+        decoder = replace(decoder, root=listing.root)
+        in_place = F.col("size_bytes") > MAX_LOADED_BYTES
+        files = listing.load(is_workbook(), later=in_place).withColumn("in_place", in_place)
+    else:
+        files = files[[c for c in files.columns if c in ("file_path", "file_bytes", "open_error")]]
+    workbooks = spread(files.where(is_workbook()), HEAVY_WORK)
+    return workbooks.mapInArrow(decoder.decode, from_arrow_schema(_RECORDS))
 
 
 def read_workbooks(
@@ -193,12 +257,12 @@ def read_workbooks(
 
     Binary .xls files count as unreadable, unless `legacy` hands them to the optional package xlrd.
     """
-    return Workbooks(_scan(files, list(headers.values()), legacy=legacy), list(headers))
+    return Workbooks(_scan(files, Decoder(list(headers.values()), legacy=legacy)), list(headers))
 
 
 def read_whole_sheets(files: DataFrame | str, required: Sequence[str]) -> Workbooks:
     """Decode every column that has a header, from the workbooks with the required headers."""
-    return Workbooks(_scan(files, required, keep_all=True), [])
+    return Workbooks(_scan(files, Decoder(required, keep_all=True)), [])
 
 
 def read_legacy_workbooks(files: DataFrame | str, headers: Mapping[str, str]) -> DataFrame:

@@ -6,12 +6,13 @@ import math
 from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import strategies as st
 
-from rosterlink.sources.sheet_decoding import cell_text, first_sheet
+from rosterlink.sources.sheet_decoding import cell_text, open_first_sheet
 
 
 def batches_of(values: st.SearchStrategy) -> st.SearchStrategy:
@@ -31,6 +32,34 @@ def plan_of(df) -> str:
     return printed.getvalue()
 
 
+class Work(NamedTuple):
+    files_read: int
+    rows_read: int
+    rows_shuffled: int
+
+
+def work_of(df) -> Work:
+    """Compute all rows, and sum up the metrics of the plan's file scans and shuffles."""
+    execution = df.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    waiting, nodes = [execution.executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        nodes.append((kind := node.getClass().getSimpleName(), node))
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        else:
+            waiting += map(node.children().apply, range(node.children().size()))
+
+    def total(wanted: str, metric: str) -> int:
+        return sum(node.metrics().apply(metric).value() for kind, node in nodes if kind == wanted)
+
+    scanned = (total("FileSourceScanExec", metric) for metric in ("numFiles", "numOutputRows"))
+    return Work(*scanned, total("ShuffleExchangeExec", "shuffleRecordsWritten"))
+
+
 def parquet_lines(folder: Path, headers: list[str]) -> list[tuple]:
     """The rows in the order of the files, each of which must have exactly these columns."""
     parts = [pq.read_table(path) for path in sorted(folder.glob("*.parquet"))]
@@ -46,6 +75,11 @@ def csv_lines(folder: Path, headers: list[str]) -> list[tuple]:
     return [tuple(line) for part in parts for line in part[1:]]
 
 
+def first_sheet(content: bytes, legacy: bool = False) -> dict:
+    """The non-empty cells of a workbook's first tab by row and column, both from 1."""
+    return dict(open_first_sheet(io.BytesIO(content), legacy).rows())
+
+
 def sheet_lines(content: bytes, legacy: bool = False) -> list[list]:
     """A workbook's rows as lists of text, each up to its last filled cell."""
     sheet = first_sheet(content, legacy)

@@ -13,14 +13,24 @@ from rosterlink.plans import consolidation, enrichment, reordering, repair, stor
 from rosterlink.plans.enrichment import Run
 from rosterlink.queries.settings import SITE
 from rosterlink.schemas import CONSOLIDATED_HEADERS, REPORT_HEADERS, RESULT_FIELDS
-from rosterlink.sources.sheet_decoding import first_sheet
-from tests.builders import NOON, Xml, catalog, profile_page, roster, search_page, table, workbook
+from tests.builders import (
+    NOON,
+    Xml,
+    catalog,
+    files,
+    profile_page,
+    roster,
+    search_page,
+    table,
+    workbook,
+)
 from tests.model.rules import ROOT, search_url
 from tests.support import (
     assert_rows,
     csv_lines,
     failing,
     files_in,
+    first_sheet,
     parquet_lines,
     rows_of,
     sheet_lines,
@@ -32,11 +42,6 @@ REASONS = ["outcome", "error_text"]
 TODAY = "08/01/2025"
 
 
-def files(spark, **contents):
-    rows = [{"file_path": f"{name}.xlsx", "file_bytes": data} for name, data in contents.items()]
-    return table(spark, "report_files", rows)
-
-
 def quarantined(output):
     headers = ["file_path", "reason", "missing_columns", "error_text"]
     return sorted(line[:2] for line in parquet_lines(output / "quarantine", headers))

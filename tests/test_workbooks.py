@@ -17,7 +17,7 @@ from rosterlink.sources.filesystem import in_task
 from rosterlink.sources.folders import list_folder
 from rosterlink.sources.workbooks import discover_workbooks, read_workbooks
 from tests.builders import Xml, table, workbook
-from tests.support import assert_rows, csv_lines, failing, files_in, sheet_lines
+from tests.support import assert_rows, csv_lines, failing, files_in, first_sheet, sheet_lines
 
 AWKWARD_TEXTS = [
     *(" a ", "\t", '"', '""', 'a"b"', "\\", '\\"', "a,b", "\n", "a\r\nb", "\r", "a\rb\n"),
@@ -198,7 +198,7 @@ def test_a_delivered_workbook_holds_numbers_and_is_replaced_by_an_empty_one(spar
     rows = spark.sql("VALUES (8.5e-5), (12D), (double('NaN')) AS t(valeur)")
     deliver(rows, {"valeur": "1"}, str(tmp_path), "xlsx")
     (path,) = tmp_path.iterdir()
-    cells = [row[1] for row in sheet_decoding.first_sheet(path.read_bytes()).values()]
+    cells = [row[1] for row in first_sheet(path.read_bytes()).values()]
     assert cells == ["1", 8.5e-5, 12.0, "NaN"]
     deliver(rows.where("false"), {"valeur": "VALEUR"}, str(tmp_path), "xlsx")
     assert sheet_lines(path.read_bytes()) == [["VALEUR"]]
