@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterlink.functions.text import ColumnOrName, or_empty
+from rosterlink.functions.text import ColumnOrName, as_column, or_empty
 from rosterlink.functions.variants import MAX_FULLY_EXPANDED
 
 # Spark encodes as HTML forms do; these replacements turn that into RFC 3986 percent-encoding.
@@ -43,17 +43,24 @@ class Site:
     """Where pages were captured: `root` is scheme and host, `search_path` precedes the query.
 
     Names of up to `max_expanded_tokens` tokens are searched there in every ordering of every
-    subset, and longer ones by their single tokens and pairs.
+    subset, and longer ones by their single tokens and pairs. With `every_ordering`, lookups also
+    use whichever other orderings of those have been captured.
     """
 
     root: str
     search_path: str
     max_expanded_tokens: int = MAX_FULLY_EXPANDED
+    every_ordering: bool = False
 
     def search_url(self, text: ColumnOrName) -> Column:
         """The address of the search page for this text."""
         return F.concat(F.lit(self.root + self.search_path), percent_encode(text))
 
+    def searched_text(self, url: ColumnOrName) -> Column:
+        """The text that has exactly this `search_url`; null if none has."""
+        text = F.try_url_decode(F.substr(url, F.lit(len(self.root + self.search_path) + 1)))
+        return F.when(self.search_url(text) == as_column(url), text)
+
     def resolve(self, href: ColumnOrName) -> Column:
         """The link resolved against the root as in RFC 3986; no link gives the root itself."""
         scheme = self.root.partition(":")[0]

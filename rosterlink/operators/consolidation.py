@@ -10,7 +10,7 @@ from rosterlink.functions.dates import french_date, parse_date
 from rosterlink.functions.names import match_key
 from rosterlink.functions.text import has_token
 from rosterlink.operators.frames import aggregate, compute_once, hashed_first, require_columns
-from rosterlink.operators.joins import measured
+from rosterlink.operators.joins import Measured
 from rosterlink.operators.report import IS_FLAGGED
 from rosterlink.schemas import CONSOLIDATED_COLUMNS, ORIGIN
 from rosterlink.sources.tables import spread
@@ -42,16 +42,15 @@ def consolidate(reports: DataFrame, lenient: bool = False) -> DataFrame:
     return _first_copies(rows, ORIGIN)
 
 
-def not_yet_in(consolidated: DataFrame, existing: DataFrame) -> DataFrame:
-    """The consolidated rows whose five values are not among the existing ones.
+def not_yet_in(consolidated: Measured, existing: DataFrame) -> DataFrame:
+    """The consolidated rows whose five values are not among the existing, distinct ones.
 
-    A small load first picks its own rows out of the existing table, so that is never shuffled.
+    A small load picks its own rows out of the existing table, so neither side is shuffled.
     """
     same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in CONSOLIDATED_COLUMNS))
-    new, is_small = measured(consolidated)
-    new, old = new.alias("new"), existing.alias("old")
-    if is_small:
-        old = old.join(F.broadcast(new), same, "left_semi")
+    new, old = consolidated.rows.alias("new"), existing.alias("old")
+    if consolidated.is_small:
+        old = F.broadcast(old.join(F.broadcast(new), same, "left_semi"))
     return new.join(old, same, "left_anti")
 
 

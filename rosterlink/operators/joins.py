@@ -139,6 +139,14 @@ def possibly_among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return rows.join(F.broadcast(words), all_set, "left_semi")
 
 
+def among(rows: DataFrame, keys: Measured, on: str) -> DataFrame:
+    """The rows whose column `on` is among that of `keys`. The others go before any shuffle."""
+    wanted = keys.rows.select(on)
+    if keys.is_small:
+        return rows.join(F.broadcast(wanted), on, "left_semi")
+    return possibly_among(rows, wanted, on).join(wanted.hint("merge"), on, "left_semi")
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame | Measured,
@@ -165,6 +173,19 @@ def lookup_join(
     return salted.join(repeated.hint("merge"), keys, how).drop("_line", "_column")
 
 
+def in_tiles(
+    left: Side, right: Side, on: Sequence[str], heavy: Sequence[Block], min_tile_side: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with their heavy blocks cut into square tiles, and the keys that name a tile."""
+    most = _PIECES_PER_PARTITION * compute_partitions(left.rows.sparkSession)
+
+    def grid(block: Block) -> tuple:
+        side = max(min_tile_side, math.sqrt(math.prod(block.sizes) / most))
+        return tuple(min(math.ceil(size / side), most) for size in block.sizes)
+
+    return _on_grid(left, right, on, heavy, list(map(grid, heavy)))
+
+
 def block_join(
     left: Side,
     right: Side,
@@ -182,13 +203,7 @@ def block_join(
     spark = left.rows.sparkSession
     rows, heavy = census or take_census([left, right], on, min_tile_side**2)
     partitions = compute_partitions(spark)
-
-    def grid(block: Block) -> tuple:
-        most = _PIECES_PER_PARTITION * partitions
-        side = max(min_tile_side, math.sqrt(math.prod(block.sizes) / most))
-        return tuple(min(math.ceil(size / side), most) for size in block.sizes)
-
-    lines, columns, keys = _on_grid(left, right, on, heavy, list(map(grid, heavy)))
+    lines, columns, keys = in_tiles(left, right, on, heavy, min_tile_side)
     # A join that is far too small for that many tasks is left to adaptive execution.
     work = rows + sum(math.prod(block.sizes) for block in heavy)
     if partitions <= 4 * compute_partitions(spark, needed=work // ROWS_PER_TASK):

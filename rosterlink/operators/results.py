@@ -9,7 +9,7 @@ from rosterlink.functions.dates import in_utc
 from rosterlink.functions.names import match_key
 from rosterlink.operators.catalog import matchable_entries, stated_contract_end, unless_retired
 from rosterlink.operators.frames import aggregate, keep_greatest
-from rosterlink.operators.joins import Measured, lookup_join
+from rosterlink.operators.joins import Measured, among, lookup_join, measured
 from rosterlink.operators.matching import best_matches
 from rosterlink.operators.names import distinct_names
 from rosterlink.operators.running import with_previous
@@ -134,44 +134,34 @@ def latest_results_with_counts(log: DataFrame) -> DataFrame:
     return keep_greatest(lookups, ["input_name"], LAST_FINISHED, lookups="count(*)")
 
 
-def merge_results(store: DataFrame, log: DataFrame) -> DataFrame:
-    """The store with each logged name's last lookup put in, and the merge_action that this took."""
-    stored = store.selectExpr(*RESULT_FIELDS, "false AS logged", "bigint(NULL) AS result_id")
-    logged = log.selectExpr(*RESULT_FIELDS, "true", "result_id")
-    return keep_greatest(
-        stored.union(logged).where("input_name IS NOT NULL"),
-        ["input_name"],
-        f"logged, {LAST_FINISHED}",
-        merge_action="""CASE WHEN bool_and(logged) THEN 'inserted'
-                             WHEN bool_or(logged) THEN 'replaced'
-                             ELSE 'kept' END""",
-    ).select(*RESULT_FIELDS, "merge_action")
+def fresh_from(run_time: datetime, time_to_live: timedelta = TIME_TO_LIVE) -> Column:
+    """The moment of the oldest results that can still be reused."""
+    return F.lit(in_utc(run_time) - time_to_live)
 
 
 def is_fresh(run_time: datetime, time_to_live: timedelta = TIME_TO_LIVE) -> Column:
     """Whether a result is still young enough to be reused; one from the future is."""
-    return F.col("resolved_at") >= F.lit(in_utc(run_time) - time_to_live)
+    return F.col("resolved_at") >= fresh_from(run_time, time_to_live)
 
 
 def store_states(
     roster: DataFrame, store: DataFrame, run_time: datetime, time_to_live: timedelta = TIME_TO_LIVE
 ) -> DataFrame:
-    """Whether each roster name's stored result is fresh, stale or missing, and what it says."""
-    names = roster.select("nom").where("nom IS NOT NULL").distinct()
+    """Whether each roster name's stored result is fresh, stale or missing, and what it says.
+
+    The results of other names are dropped as they are read, and of stale ones only the age moves.
+    """
+    names = measured(roster.select("nom").where("nom IS NOT NULL").distinct())
+    fresh = is_fresh(run_time, time_to_live)
     age_micros = F.unix_micros(F.lit(in_utc(run_time))) - F.unix_micros("resolved_at")
-    return (
-        names.join(store.withColumnRenamed("input_name", "nom"), "nom", "left")
-        .withColumns({"fresh": is_fresh(run_time, time_to_live), "age_seconds": age_micros / 1e6})
-        .selectExpr(
-            "nom",
-            """CASE WHEN fresh THEN 'fresh' WHEN NOT fresh THEN 'stale'
-                    ELSE 'missing' END AS store_state""",
-            "age_seconds",
-            "if(fresh, matched_name, NULL) AS matched_name",
-            "if(fresh, market_value, NULL) AS market_value",
-            "if(fresh, review, NULL) AS review",
-        )
+    answers = ("matched_name", "market_value", "review")
+    states = among(store.withColumnRenamed("input_name", "nom"), names, "nom").select(
+        "nom",
+        F.when(fresh, "fresh").when(~fresh, "stale").alias("store_state"),
+        (age_micros / 1e6).alias("age_seconds"),
+        *(F.when(fresh, F.col(answer)).alias(answer) for answer in answers),
     )
+    return names.rows.join(states, "nom", "left").fillna({"store_state": "missing"})
 
 
 def outdated_results(store: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.functions.dates import parse_date
 from rosterlink.operators.consolidation import add_to_history, as_filed, consolidate, not_yet_in
 from rosterlink.operators.frames import aggregate, union_tables
+from rosterlink.operators.joins import measured
 from rosterlink.plans.delivery import Figures, JobResult, deliver, finish, quarantine
 from rosterlink.plans.enrichment import Run, enrich_from_catalog
 from rosterlink.schemas import (
@@ -15,11 +17,15 @@ from rosterlink.schemas import (
     MAX_COLUMN_WIDTH,
     ORIGIN,
 )
+from rosterlink.sources.layout import Layout
 from rosterlink.sources.scratch import materialize_counting
 from rosterlink.sources.tables import text_schema
 from rosterlink.sources.versioned import VersionedTable
 from rosterlink.sources.workbooks import as_file_table, is_workbook, read_workbooks
 
+# The run date is one of the five values, so a load of any size concerns only its own months.
+HISTORY_LAYOUT = Layout(CONSOLIDATED_COLUMNS, "run_date", parse_date)
+
 
 def _publish(
     ordered: DataFrame, output: str, file_format: str, workbook_name: str | None, figures: Figures
@@ -53,7 +59,7 @@ def consolidate_workbooks(
 ) -> JobResult:
     """Consolidate a folder or file table of report workbooks, quarantining unusable files."""
     workbooks, file_counts = quarantine(read_workbooks(files, CONSOLIDATED_HEADERS), output)
-    ordered = consolidate(workbooks.rows(), lenient).drop("copies").orderBy(*ORIGIN)
+    ordered = consolidate(workbooks.rows(), lenient).orderBy(*ORIGIN)
     return _publish(ordered, output, file_format, workbook_name, file_counts)
 
 
@@ -82,7 +88,15 @@ def loaded_reports(spark: SparkSession, output: str) -> VersionedTable:
     """The table that `merge_load` keeps at `<output>/loads`."""
     schema = text_schema([*CONSOLIDATED_COLUMNS, "source_file"])
     schema = schema.add("row_index", "long").add("load_number", "integer")
-    return VersionedTable(spark, f"{output}/loads", schema)
+    return VersionedTable(spark, f"{output}/loads", schema, layout=HISTORY_LAYOUT)
+
+
+def missing_from(history: VersionedTable, consolidated: DataFrame) -> DataFrame:
+    """The rows that a table in the `HISTORY_LAYOUT` lacks. It is read only where they would be."""
+    if not history.exists():
+        return consolidated
+    load = measured(consolidated)
+    return not_yet_in(load, history.lookup(load.rows))
 
 
 def merge_load(reports: DataFrame, output: str, load_number: int) -> DataFrame:
@@ -92,9 +106,7 @@ def merge_load(reports: DataFrame, output: str, load_number: int) -> DataFrame:
     table as it was.
     """
     table = loaded_reports(reports.sparkSession, output)
-    added = consolidate(reports)
-    if table.exists():
-        added = not_yet_in(added, table.read())
+    added = missing_from(table, consolidate(reports))
     table.append(added.withColumn("load_number", F.lit(load_number)))
     return table.read()
 

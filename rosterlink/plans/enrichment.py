@@ -33,7 +33,7 @@ from rosterlink.operators.results import (
     run_summaries,
 )
 from rosterlink.plans.delivery import Figures, JobResult, deliver, finish, quarantine
-from rosterlink.plans.store import result_store
+from rosterlink.plans.store import fresh_in, result_store, start_store
 from rosterlink.schemas import (
     LOCATED_HEADERS,
     MATCH_THRESHOLD,
@@ -44,7 +44,7 @@ from rosterlink.schemas import (
     ROSTER_HEADERS,
 )
 from rosterlink.sources.scratch import materialize, materialize_counting
-from rosterlink.sources.tables import write_counting, write_table
+from rosterlink.sources.tables import read_parquet, write_counting, write_table
 from rosterlink.sources.workbooks import Workbooks, read_workbooks
 
 REASONS = ("outcome", "error_text")
@@ -84,12 +84,19 @@ def _deliver(ordered: DataFrame, run: Run, *reasons: str) -> Figures:
     return report | review
 
 
+def log_lookups(
+    rows: DataFrame, results: DataFrame | Measured, run: Run
+) -> tuple[DataFrame, Figures]:
+    """Write one lookup per roster row to `<output>/lookups`; gives the log and its counts."""
+    log = lookup_log(rows, results, run.time)
+    return write_counting(log, f"{run.output}/lookups", **_counts("review"))
+
+
 def _publish(
     rows: DataFrame, results: DataFrame | Measured, run: Run, figures: Figures, *extra: str
 ) -> JobResult:
     """Log one lookup per row. Report and review are views of the written log."""
-    log = lookup_log(rows, results, run.time)
-    log, counts = write_counting(log, f"{run.output}/lookups", **_counts("review"))
+    log, counts = log_lookups(rows, results, run)
     ordered = report_of_lookups(in_input_order(log), run.date_text(), *REASONS)
     figures = figures | counts | _deliver(ordered, run, *REASONS)
     log = log.withColumn("from_store", F.col("outcome") == "reused")
@@ -128,7 +135,8 @@ def resolve_and_store(
         results = results.union(reused.selectExpr("*", "'reused'"))
 
     is_new, counted = F.col("outcome") != "reused", Observation()
-    reduced = is_new & is_reduced(tokens(match_key("input_name")), site.max_expanded_tokens)
+    is_long = is_reduced(tokens(match_key("input_name")), site.max_expanded_tokens)
+    reduced = is_new & is_long & F.lit(not site.every_ordering)
     results = measured(results.observe(counted, F.count_if(reduced).alias("reduced_names")))
     result_store(roster.sparkSession, run.output).upsert(results.rows.where(is_new))
     return results, counted.get
@@ -158,38 +166,48 @@ def enrich_workbooks(
     return enrich_from_pages(rosters, search_pages, profile_pages, site, run)
 
 
+def _reusable(
+    spark: SparkSession, stored: DataFrame | None, run: Run, time_to_live: timedelta
+) -> DataFrame:
+    """The fresh results and their outcomes, once the run's store has taken in the `stored` ones."""
+    store = result_store(spark, run.output)
+    if stored is None:
+        return fresh_in(store, run.time, time_to_live).withColumn("outcome", F.lit("reused"))
+    given = require_columns(stored, RESULT_FIELDS).where(is_fresh(run.time, time_to_live))
+    reused = given.withColumn("outcome", F.lit("reused"))
+    if start_store(store, stored):
+        return reused
+    own = materialize(fresh_in(store, run.time, time_to_live))
+    if not (unsaved := materialize(given.subtract(own))).isEmpty():
+        store.upsert(unsaved)
+    written = own.join(given, "input_name", "left_anti")
+    return reused.unionByName(written.withColumn("outcome", F.expr(STORED_OUTCOME)))
+
+
 def enrich_incrementally(
     roster: DataFrame | Workbooks,
     catalog: DataFrame,
-    stored: DataFrame,
+    stored: DataFrame | None,
     run: Run,
     time_to_live: timedelta = TIME_TO_LIVE,
 ) -> JobResult:
     """Enrich a roster, matching only the names that have no fresh result.
 
-    `stored` is left as it is, and from_store tells which rows it answered. The refreshed store is
-    written before the report, so a restart finds those results and does not match them again.
+    from_store tells which rows the `stored` results answered; without any, those of the run's own
+    store count. A store that does not exist yet starts as a copy of them. From then on only fresh
+    results are read and only new ones written. That is done before the report, so a restart finds
+    those results and does not match them again.
     """
     rows, figures = _roster_rows(roster, run)
-    stored = require_columns(stored, RESULT_FIELDS)
-    store = result_store(rows.sparkSession, run.output)
-    fresh = is_fresh(run.time, time_to_live)
-
-    known = stored.withColumn("outcome", F.lit("reused"))
-    if store.exists():
-        # What earlier runs wrote here counts before the given results, unless those are fresh.
-        written = store.read().join(stored.where(fresh), "input_name", "left_anti")
-        written = written.withColumn("outcome", F.expr(STORED_OUTCOME))
-        known = known.join(written, "input_name", "left_anti").unionByName(written)
-
-    answered = known.where(fresh).selectExpr("input_name AS nom")
+    known = _reusable(rows.sparkSession, stored, run, time_to_live)
+    answered = known.selectExpr("input_name AS nom")
     pending = materialize(distinct_names(rows).join(answered, "nom", "left_anti"))
     entries = matchable_entries(catalog, *RESULT_DETAILS)
     looked_up = resolve_in_catalog(pending, entries, run.time, run.threshold)
-    untouched = known.join(pending.selectExpr("nom AS input_name"), "input_name", "left_anti")
-    results = materialize(untouched.unionByName(looked_up))
-    store.replace(results)
-    return _publish(rows, results.where(fresh), run, figures, "from_store")
+    both = looked_up.selectExpr("*", "true AS is_new").union(known.selectExpr("*", "false"))
+    results = measured(both)
+    result_store(rows.sparkSession, run.output).upsert(results.rows.where("is_new"))
+    return _publish(rows, results, run, figures, "from_store")
 
 
 def enrich_from_store(roster: DataFrame | Workbooks, stored: DataFrame, run: Run) -> JobResult:
@@ -202,7 +220,7 @@ def enrich_from_store(roster: DataFrame | Workbooks, stored: DataFrame, run: Run
 
 def account_for_lookups(spark: SparkSession, output: str) -> DataFrame:
     """The log of the enrichment at `output`, after writing its `failures` and `summaries` there."""
-    log = spark.read.parquet(f"{output}/lookups")
+    log = read_parquet(spark, f"{output}/lookups")
     write_table(failed_lookups(log), f"{output}/failures")
     write_table(run_summaries(log), f"{output}/summaries")
     return log

@@ -1,33 +1,66 @@
 """The tables that outlive a run: the result store, the captured catalogue and corrected links."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from rosterlink.functions.urls import Site
 from rosterlink.operators.captures import catalog_from_pages, with_entry_numbers
 from rosterlink.operators.catalog import merge_captured
+from rosterlink.operators.frames import require_columns
+from rosterlink.operators.joins import measured
 from rosterlink.operators.linking import apply_verdicts
-from rosterlink.operators.results import merge_results
-from rosterlink.schemas import RESULT
+from rosterlink.operators.results import TIME_TO_LIVE, fresh_from, latest_results
+from rosterlink.schemas import RESULT, RESULT_FIELDS
+from rosterlink.sources.layout import Layout
 from rosterlink.sources.tables import write_table
 from rosterlink.sources.versioned import VersionedTable
 
 
 def result_store(spark: SparkSession, output: str, *extra: StructField) -> VersionedTable:
-    """The store at `<output>/store`: one result per input name, readable at all times."""
-    schema = StructType([*RESULT, *extra])
-    return VersionedTable(spark, f"{output}/store", schema, key=["input_name"])
+    """The store at `<output>/store`: one result per input name, readable at all times.
+
+    It is partitioned by the name's hash and by the month of the result.
+    """
+    schema, key = StructType([*RESULT, *extra]), ["input_name"]
+    return VersionedTable(spark, f"{output}/store", schema, key, Layout(key, "resolved_at"))
+
+
+def start_store(store: VersionedTable, initial: DataFrame | None) -> bool:
+    """Copy results, one per name, into a store that does not exist yet. Tells if that was so."""
+    is_new = initial is not None and not store.exists()
+    if is_new:
+        store.replace(require_columns(initial, RESULT_FIELDS).where("input_name IS NOT NULL"))
+    return is_new
+
+
+def fresh_in(
+    store: VersionedTable, run_time: datetime, time_to_live: timedelta = TIME_TO_LIVE
+) -> DataFrame:
+    """The results that can still be reused. The files of earlier months are not opened."""
+    return store.since(fresh_from(run_time, time_to_live))
 
 
 def merge_log(log: DataFrame, output: str, initial: DataFrame | None = None) -> DataFrame:
     """Merge finished lookups into the store, and return it with each row's merge_action.
 
-    A store that does not exist yet starts from the `initial` results, or empty.
+    Only each logged name's last lookup is written, so the merge costs what the log holds. A store
+    that does not exist yet starts from the `initial` results, or empty.
     """
-    store = result_store(log.sparkSession, output, StructField("merge_action", StringType()))
-    before = store.read() if initial is None or store.exists() else initial
-    store.replace(merge_results(before, log))
-    return store.read()
+    store = result_store(log.sparkSession, output)
+    start_store(store, initial)
+    latest, are_few = measured(latest_results(log), "input_name")
+    known = store.lookup(latest).selectExpr("input_name", "'replaced' AS merge_action")
+    store.upsert(latest)
+
+    def with_action(rows: DataFrame, logged: DataFrame, otherwise: str) -> DataFrame:
+        joined = rows.join(logged.hint("broadcast" if are_few else "merge"), "input_name", "left")
+        return joined.withColumn("merge_action", F.coalesce("merge_action", F.lit(otherwise)))
+
+    actions = with_action(latest.select("input_name"), known, "inserted")
+    return with_action(store.read(), actions, "kept")
 
 
 def _replace(rows: DataFrame, path: str) -> DataFrame:

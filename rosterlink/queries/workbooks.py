@@ -47,7 +47,8 @@ def quarantine_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def consolidate_report_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report workbooks merged into one table with standard birth dates and no duplicates."""
     files = read_table(spark, sf_dir, "report_files")
-    return consolidation.consolidate_workbooks(files, fresh_folder(spark, "consolidate")).rows
+    merged = consolidation.consolidate_workbooks(files, fresh_folder(spark, "consolidate"))
+    return merged.rows.drop("copies")
 
 
 def merge_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,20 +9,20 @@ top of it outweigh it, so a row is rewritten a logarithmic number of times.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlink.operators.joins import measured
 from rosterlink.sources.filesystem import child_names, exists, folder_size
+from rosterlink.sources.layout import Layout, Narrowing
+from rosterlink.sources.scratch import materialize_compactly
 
 # Beyond this many versions the recent ones are merged, so that reads stay cheap.
 MAX_UNMERGED_VERSIONS = 8
-# A lookup of up to so many values hands them to the Parquet reader, which then skips most pages.
-MAX_PUSHED_VALUES = 5_000
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _VERSION_NAME = re.compile(r"(\d{8})-(whole|delta|batch-\d+|since-\d+)")
@@ -45,8 +45,7 @@ class _Version:
 class VersionedTable:
     """The table at `path`. With a `key` it takes upserts, without one appends.
 
-    Rows are stored in the order of a hash of the columns `indexed`, if any, for the sake of
-    `lookup`. With a key, those must be among its columns.
+    `lookup` and `since` need a `layout`. With a key, that must hash some of its columns.
     """
 
     def __init__(
@@ -55,13 +54,13 @@ class VersionedTable:
         path: str,
         schema: StructType | str,
         key: Sequence[str] = (),
-        indexed: Sequence[str] = (),
+        layout: Layout | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = tuple(key)
-        self.indexed = tuple(indexed)
+        self.layout = layout
 
     def exists(self) -> bool:
         return bool(self._current())
@@ -71,18 +70,16 @@ class VersionedTable:
         return self._merged(self._current())
 
     def lookup(self, values: DataFrame) -> DataFrame:
-        """The rows whose `indexed` columns hash like those of any row of `values`.
+        """The rows that are `Layout.matching` these values; the others are mostly not even read."""
+        return self._merged(self._current(), self.layout.matching(values))
 
-        The others are dropped before any shuffle, and for few values are mostly not even read.
-        """
-        hashes = values.select(self._hash()).distinct()
-        few = [f"{value}L" for (value,) in hashes.limit(MAX_PUSHED_VALUES + 1).collect()]
-        if len(few) <= MAX_PUSHED_VALUES:
-            listed = f"_hash IN ({', '.join(few)})" if few else "false"
-            return self._merged(self._current(), lambda rows: rows.where(listed))
-        hashes, is_small = measured(hashes)
-        wanted = hashes.hint("broadcast" if is_small else "merge")
-        return self._merged(self._current(), lambda rows: rows.join(wanted, "_hash", "left_semi"))
+    def since(self, moment: Column) -> DataFrame:
+        """The rows that are dated from this moment on; the others are mostly not even read."""
+        versions, recent = self._current(), self.layout.since(moment)
+        if len(versions) <= 1:
+            return self._merged(versions, recent)
+        # A recent row may have been replaced by one with an earlier date.
+        return self._merged(versions, recent, self.layout.matching(self._stacked(versions, recent)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. They may derive from `read`."""
@@ -126,21 +123,35 @@ class VersionedTable:
                 current.append(version)
         return current[::-1]
 
-    def _hash(self) -> Column:
-        return F.xxhash64(*self.indexed).alias("_hash")
+    def _stacked(self, versions: Sequence[_Version], narrowed: Narrowing | None) -> DataFrame:
+        def rows_of(version: _Version) -> DataFrame:
+            if narrowed:
+                rows = narrowed(self.layout.scan(self.spark, version.path, self.schema))
+            else:
+                rows = self.spark.read.schema(self.schema).parquet(version.path)
+            return rows.select(*self.schema.names, F.lit(version.number).alias("_version"))
+
+        return reduce(DataFrame.union, map(rows_of, versions))
 
     def _merged(
-        self, versions: Sequence[_Version], narrowed: Callable = lambda rows: rows
+        self,
+        versions: Sequence[_Version],
+        narrowed: Narrowing | None = None,
+        rivals: Narrowing | None = None,
     ) -> DataFrame:
-        """The rows of these versions that pass `narrowed`; of each key, the newest version's."""
-        reader = self.spark.read.schema(StructType([*self.schema]).add("_hash", "long"))
-        rows = reader.parquet(*(version.path for version in versions))
-        if len(versions) <= 1 or not self.key:
-            return narrowed(rows).select(*self.schema.names)
-        number = F.regexp_extract("_metadata.file_path", r"(\d{8})-[^/]*/[^/]*$", 1).cast("int")
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        stacked = narrowed(rows.withColumn("_version", number))
-        return stacked.withColumn("_age", age).where("_age = 1").select(*self.schema.names)
+        """The `narrowed` rows of these versions, but for those that later `rivals` have replaced.
+
+        Only the keys of the changes are joined to the rest, which stays in place if they are few.
+        """
+        if not versions:
+            return self.spark.read.schema(self.schema).parquet()
+        rows = self._stacked(versions, narrowed)
+        if self.key and len(versions) > 1:
+            later = self._stacked(versions[1:], rivals or narrowed).alias("later")
+            same = " AND ".join(f"later.{name} <=> stored.{name}" for name in self.key)
+            replaces = F.expr(f"{same} AND later._version > stored._version")
+            rows = rows.alias("stored").join(later, replaces, "left_anti")
+        return rows.drop("_version")
 
     def _add(self, rows: DataFrame, kind: str) -> DataFrame:
         written = self._write(rows, kind)
@@ -157,10 +168,12 @@ class VersionedTable:
         number = max((version.number for version in self._all()), default=0) + 1
         version = _Version(number, kind, f"{self.path}/{number:08d}-{kind}")
         rows = rows.select(*self.schema.names)
-        if self.indexed:
-            # A global sort reads its input twice, which a stream's batch should not be.
-            is_change = version.first_covered == number
-            rows = rows.select("*", self._hash())
-            rows = rows.sortWithinPartitions("_hash") if is_change else rows.orderBy("_hash")
-        rows.write.option(_MARK_SUCCESS, True).parquet(version.path)
+        is_change = version.first_covered == number
+        if self.layout:
+            # Stored rows are cheap to count, but a change must not be computed twice.
+            rows, count = materialize_compactly(rows) if is_change else (rows, rows.count())
+            writer = self.layout.writer(rows, count)
+        else:
+            writer = (rows if is_change else rows.hint("rebalance")).write
+        writer.option(_MARK_SUCCESS, True).parquet(version.path)
         return self._merged([version])

@@ -4,7 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlink.operators.consolidation import consolidate, not_yet_in
+from rosterlink.operators.consolidation import consolidate
+from rosterlink.plans.consolidation import HISTORY_LAYOUT, missing_from
 from rosterlink.schemas import CONSOLIDATED_COLUMNS, CONSOLIDATED_HEADERS, FILES
 from rosterlink.sources.filesystem import child_names
 from rosterlink.sources.folders import Listing, list_folder
@@ -29,7 +30,7 @@ class WorkbookConsolidation(StreamingJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         columns, reasons = text_schema(CONSOLIDATED_COLUMNS), text_schema(QUARANTINE_COLUMNS)
-        self.table = VersionedTable(spark, f"{output}/consolidated", columns, indexed=columns.names)
+        self.table = VersionedTable(spark, f"{output}/consolidated", columns, layout=HISTORY_LAYOUT)
         self.quarantine = VersionedTable(spark, f"{output}/quarantine", reasons)
 
     def catch_up_on_workbooks(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -53,5 +54,4 @@ class WorkbookConsolidation(StreamingJob):
         workbooks, counts = read_workbooks(batch, CONSOLIDATED_HEADERS).materialized()
         if counts["files_failed"]:
             self.quarantine.append(workbooks.quarantine(), batch_id)
-        rows = materialize(consolidate(workbooks.rows()))
-        self.table.append(not_yet_in(rows, self.table.lookup(rows)), batch_id)
+        self.table.append(missing_from(self.table, consolidate(workbooks.rows())), batch_id)

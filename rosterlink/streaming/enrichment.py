@@ -12,6 +12,7 @@ from rosterlink.operators.names import distinct_names
 from rosterlink.operators.report import IS_FLAGGED, build_report
 from rosterlink.operators.results import RESULT_DETAILS, resolve_in_catalog
 from rosterlink.schemas import REPORT
+from rosterlink.sources.layout import Layout
 from rosterlink.sources.scratch import fresh_folder, materialize, materialize_counting
 from rosterlink.sources.versioned import VersionedTable
 from rosterlink.streaming.job import StreamingJob
@@ -39,7 +40,7 @@ class RosterEnrichment(StreamingJob):
         """The entries under each of their tokens, written when a small batch first needs them."""
         by_token = self.entries.withColumn("token", F.explode(tokens("candidate_key")))
         folder = fresh_folder(self.spark, "token-index")
-        index = VersionedTable(self.spark, folder, by_token.schema, indexed=["token"])
+        index = VersionedTable(self.spark, folder, by_token.schema, layout=Layout(["token"]))
         index.replace(by_token)
         return index
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlink.operators.captures import last_known_details
 from rosterlink.operators.history import daily_values, value_periods
+from rosterlink.sources.layout import Layout
 from rosterlink.sources.versioned import VersionedTable
 from rosterlink.streaming.job import StreamingJob
 
@@ -40,7 +41,7 @@ class ValueHistory(StreamingJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.days = VersionedTable(
-            spark, f"{output}/days", _DAYS, key=["player_key", "run_day"], indexed=["player_key"]
+            spark, f"{output}/days", _DAYS, ["player_key", "run_day"], Layout(["player_key"])
         )
         self.table = VersionedTable(spark, f"{output}/history", _PERIODS, key=["player_key"])
 

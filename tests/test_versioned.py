@@ -3,10 +3,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from rosterlink.sources import filesystem, versioned
+from rosterlink.sources import filesystem, layout, versioned
+from rosterlink.sources.layout import Layout
 from rosterlink.sources.scratch import shared_folder
 from rosterlink.sources.versioned import VersionedTable
-from tests.support import assert_rows, failing, plan_of
+from tests.support import assert_rows, failing, plan_of, work_of
 
 
 @pytest.fixture
@@ -56,15 +57,24 @@ def test_small_batches_never_rewrite_the_bulk_of_a_table(spark, tmp_path, pairs)
 
 @pytest.mark.parametrize("pushed, step", [(10, "In(_hash"), (1, "LeftSemi")])
 def test_a_lookup_filters_before_the_shuffle(spark, tmp_path, pairs, monkeypatch, pushed, step):
-    monkeypatch.setattr(versioned, "MAX_PUSHED_VALUES", pushed)
-    table = VersionedTable(spark, str(tmp_path), "key int, value int", ["key"], indexed=["key"])
+    monkeypatch.setattr(layout, "MAX_PUSHED_VALUES", pushed)
+    table = VersionedTable(spark, str(tmp_path), "key int, value int", ["key"], Layout(["key"]))
     table.replace(pairs("(1, 1), (2, 1), (3, 1), (NULL, 1)"))
     table.upsert(pairs("(1, 2), (3, 2)"))
     found = table.lookup(pairs("(1, 0), (NULL, 0), (9, 0)"))
-    assert step in plan_of(found).partition("Exchange hashpartitioning")[2]
+    assert step in plan_of(found) and work_of(found).rows_shuffled == 0
     assert_rows(found, [(1, 2), (None, 1)])
 
 
+def test_versions_without_a_layout_are_looked_up_too(spark, tmp_path, pairs):
+    described = spark, str(tmp_path), "key int, value int", ["key"]
+    VersionedTable(*described).replace(pairs("(1, 1), (2, 1), (3, 1)"))
+    table = VersionedTable(*described, Layout(["key"]))
+    table.upsert(pairs("(1, 2)"))
+    table.upsert(pairs("(1, 3)").limit(0))
+    assert_rows(table.lookup(pairs("(1, 0), (2, 0)")), [(1, 2), (2, 1)])
+
+
 def test_a_stopped_write_is_invisible(spark, tmp_path, pairs):
     table = VersionedTable(spark, str(tmp_path), "key int, value int")
     table.replace(pairs("(1, 1)"))
