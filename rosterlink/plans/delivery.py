@@ -29,6 +29,7 @@ from rosterlink.sources.tables import read_csv, text_schema, write_table
 from rosterlink.sources.workbook_sink import (
     MAX_DATA_ROWS,
     is_usable_name,
+    place_workbooks,
     unique_name,
     write_workbooks,
 )
@@ -143,6 +144,25 @@ def export_csv(reports: DataFrame, output: str) -> DataFrame:
     return read_csv(reports.sparkSession, path, schema).select(*ORIGIN, *REPORT_HEADERS)
 
 
+def _report_sheets(reports: DataFrame) -> DataFrame:
+    source, position = map(F.col, ORIGIN)
+    place = {"workbook": source, "file_name": unique_name(source), "position": position}
+    return _as_cells(_report_columns(reports), REPORT_HEADERS, **place)
+
+
+def place_reports(reports: DataFrame, sources: DataFrame, folder: str) -> DataFrame:
+    """Put a workbook for each source_file of `sources` into a shared folder, and describe those.
+
+    Each report must fit into one sheet, as does that of a roster workbook. Its name follows from
+    its source alone, so it replaces that source's earlier report even if it has no rows.
+    """
+    source = F.col("source_file")
+    headings = sources.select(source.alias("workbook"), unique_name(source).alias("file_name"))
+    sheets = _report_sheets(reports).unionByName(headings, allowMissingColumns=True)
+    volumes = sheets.selectExpr("*", "0L AS volume")
+    return place_workbooks(volumes, folder, list(REPORT_HEADERS.values()))
+
+
 def export_workbooks(
     reports: DataFrame, output: str, rows_per_sheet: int = MAX_DATA_ROWS
 ) -> DataFrame:
@@ -151,10 +171,7 @@ def export_workbooks(
     A report with more rows than a sheet can hold goes on in numbered volumes. The manifest has a
     row for each; the result has one per report, with the totals and the path of the first volume.
     """
-    source, position = map(F.col, ORIGIN)
-    place = {"workbook": source, "file_name": unique_name(source), "position": position}
-    sheets = _as_cells(_report_columns(reports), REPORT_HEADERS, **place)
-    sheets = _in_volumes(sheets, len(REPORT_HEADERS), rows_per_sheet)
+    sheets = _in_volumes(_report_sheets(reports), len(REPORT_HEADERS), rows_per_sheet)
     volumes = write_workbooks(sheets, f"{output}/workbooks", list(REPORT_HEADERS.values()))
     write_table(volumes, f"{output}/manifest")
     return aggregate(

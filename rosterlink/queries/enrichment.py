@@ -1,11 +1,13 @@
 """From rosters to reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlink.plans import enrichment
 from rosterlink.plans.consolidation import refresh_history
+from rosterlink.plans.results_folder import enrich_into_folder, merge_folder
 from rosterlink.plans.store import build_catalog
-from rosterlink.queries.settings import RUN_TIME, SITE
+from rosterlink.queries.settings import FIRST_RUN_TIME, RERUN_ROSTERS_FROM, RUN_TIME, SITE
 from rosterlink.schemas import ORIGIN
 from rosterlink.sources.scratch import fresh_folder
 from rosterlink.sources.tables import read_tables
@@ -69,6 +71,20 @@ def log_roster_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return enrichment.account_for_lookups(spark, run.output)
 
 
+def rerun_and_merge_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The merge of a results folder after a second run has replaced some reports of the first."""
+    files, *pages = read_tables(spark, sf_dir, "roster_files", "search_pages", "profile_pages")
+    home, first = fresh_folder(spark, "cycle"), F.lit(FIRST_RUN_TIME)
+    folder, modified = f"{home}/results", F.col("modified_at")
+
+    earlier = [captures.where(F.col("fetched_at") < first) for captures in pages]
+    run = enrichment.Run(f"{home}/first", FIRST_RUN_TIME)
+    enrich_into_folder(files.where(modified < first), *earlier, SITE, run, folder)
+    run = enrichment.Run(f"{home}/second", RUN_TIME)
+    enrich_into_folder(files.where(modified >= RERUN_ROSTERS_FROM), *pages, SITE, run, folder)
+    return merge_folder(folder, f"{home}/final").rows.drop(*ORIGIN)
+
+
 def enrich_and_consolidate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The consolidated history with today's report added, marking the rows that it brought."""
     inputs = read_tables(spark, sf_dir, "rosters", "player_catalog", "report_rows")

@@ -9,6 +9,10 @@ RUN_TIME = datetime(2025, 1, 8, 12, tzinfo=timezone.utc)
 
 # Reports received from this moment on make up the second load of an incremental consolidation.
 SECOND_LOAD_FROM = datetime(2024, 12, 1, tzinfo=timezone.utc)
+# A results folder is first filled at this moment, from what was there before it. The rerun takes
+# the rosters that were modified from the second moment on.
+FIRST_RUN_TIME = datetime(2024, 12, 1, tzinfo=timezone.utc)
+RERUN_ROSTERS_FROM = datetime(2024, 7, 1, tzinfo=timezone.utc)
 # The match classifier learns from the verdicts before this moment.
 TRAINING_CUTOFF = datetime(2024, 10, 1, tzinfo=timezone.utc)
 LOOSE_THRESHOLD = 85

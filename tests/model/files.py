@@ -4,7 +4,7 @@ import io
 import re
 import zipfile
 from collections import namedtuple
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from functools import cache
 from html import unescape
 
@@ -18,6 +18,8 @@ from tests.model.reports import first_copies
 REPORT_HEADERS = ("NOM", "DOB", "DATE", "VALEUR", "NOM2")
 MISSING = r"NA|N/A|n/a|#N/A|#N/A N/A|#NA|<NA>|NULL|null|None|-?(NaN|nan|1\.#IND|1\.#QNAN)"
 
+JULY, DECEMBER = (datetime(2024, month, 1, tzinfo=timezone.utc) for month in (7, 12))
+
 Cell = namedtuple("Cell", "text kind")
 BLANK = Cell(None, None)
 Filed = namedtuple("Filed", "source_file row_index nom dob run_date valeur nom2")
@@ -78,6 +80,13 @@ def reordered(cell):
     return rules.surname_first(cell.text) if cell.kind == "text" else cell.text
 
 
+class EarlierPages(PageModel):
+    """The captures that there were at `DECEMBER`."""
+
+    def table(self, name):
+        return [capture for capture in super().table(name) if capture.fetched_at < DECEMBER]
+
+
 class FileModel(PageModel):
     @cache
     def sheet_rows(self, table, required):
@@ -176,3 +185,18 @@ class FileModel(PageModel):
 
     def enrich_roster_workbooks(self):
         return [(*place, *self.page_fields(name.text)) for place, name, _ in self.roster_cells()]
+
+    def rerun_and_merge_folder(self):
+        def read_back(value):
+            if isinstance(value, float):
+                return np.format_float_positional(value, trim="-")
+            return None if not value or re.fullmatch(MISSING, value) else value
+
+        modified = {file.file_path: file.modified_at for file in self.table("roster_files")}
+        runs = {False: (EarlierPages(self.folder), "01/12/2024"), True: (self, "08/01/2025")}
+        filed = []
+        for place, name, _ in self.roster_cells():
+            pages, day = runs[modified[place[0]] >= JULY]
+            shown, _, born, _, value, surname_first, *_ = pages.page_fields(name.text)
+            filed.append(Filed(*place, *map(read_back, (shown, born, day, value, surname_first))))
+        return [(*values, len(copies)) for values, copies in first_copies(filed).items()]
