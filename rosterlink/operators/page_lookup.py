@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rosterlink.functions.names import match_key
 from rosterlink.functions.urls import Site
 from rosterlink.operators.captures import (
+    LATEST_CAPTURE,
     current_captures,
     extract_profile_details,
     extract_search_rows,
@@ -22,6 +23,7 @@ from rosterlink.operators.frames import aggregate, keep_greatest, keep_least
 from rosterlink.operators.joins import Measured, lookup_join, measured
 from rosterlink.operators.matching import best_matches
 from rosterlink.operators.names import expand_variants, searchable
+from rosterlink.operators.orderings import captured_orderings
 from rosterlink.operators.results import result_records
 from rosterlink.operators.scoring import with_score
 from rosterlink.schemas import MATCH_THRESHOLD, NO_PROFILE_MESSAGE, VALUE_TOLERANCE
@@ -46,9 +48,7 @@ def distinct_requests(names: DataFrame, site: Site) -> DataFrame:
     )
 
 
-def page_candidates(names: DataFrame, search_pages: DataFrame, site: Site) -> DataFrame:
-    """The scored players on each name's search pages; of those with one key, the first met."""
-    requests = measured(search_requests(names, site).drop("variant_text"), "url")
+def _candidates(requests: Measured, search_pages: DataFrame, site: Site) -> DataFrame:
     listings = extract_search_rows(current_captures(search_pages, requests))
     listings = with_market_values(listings).select(
         "url",
@@ -59,21 +59,52 @@ def page_candidates(names: DataFrame, search_pages: DataFrame, site: Site) -> Da
         "player_status",
         "market_value",
     )
-    met = lookup_join(requests.rows, listings, ["url"], ["nom"], "inner").drop("url")
+    visits = requests.rows.select("nom", "match_key", "variant_pos", "url")
+    met = lookup_join(visits, listings, ["url"], ["nom"], "inner").drop("url")
     return with_score(keep_least(met, ["nom", "candidate_key"], "variant_pos, row_pos"))
 
 
+def _best(candidates: DataFrame, threshold: float) -> DataFrame:
+    found = candidates.where(F.col("score") >= threshold)
+    return keep_greatest(found, ["nom"], "score, market_value, -variant_pos, -row_pos")
+
+
+def page_candidates(names: DataFrame, search_pages: DataFrame, site: Site) -> DataFrame:
+    """The scored players on each name's search pages; of those with one key, the first met."""
+    if site.every_ordering:
+        requests = captured_orderings(names, search_pages.select("url").distinct(), site)
+    else:
+        requests = search_requests(names, site)
+    return _candidates(measured(requests.drop("variant_text"), "url"), search_pages, site)
+
+
 def page_winners(
     names: DataFrame, search_pages: DataFrame, site: Site, threshold: float = MATCH_THRESHOLD
 ) -> Measured:
     """Each name's best candidate that reaches the threshold: by score, value, then first met."""
-    found = page_candidates(names, search_pages, site).where(F.col("score") >= threshold)
-    best = keep_greatest(found, ["nom"], "score, market_value, -variant_pos, -row_pos")
+    best = _best(page_candidates(names, search_pages, site), threshold)
     return measured(
         best.selectExpr("nom", "profile_url AS url", "player_name", "player_status", "market_value")
     )
 
 
+def trace_searches(
+    names: DataFrame, search_pages: DataFrame, site: Site, threshold: float = MATCH_THRESHOLD
+) -> DataFrame:
+    """Each name's visits to the pages of all its `captured_orderings`, numbered by visit_pos.
+
+    The visit on which the name's winner was first met shows that player; the others show none.
+    """
+    newest = f"max_by(capture_id, struct({LATEST_CAPTURE}))"
+    current = aggregate(search_pages.where("html IS NOT NULL"), ["url"], capture_id=newest)
+    visits = measured(captured_orderings(names, current, site), "url")
+    winners = _best(_candidates(visits, search_pages, site), threshold)
+    return visits.rows.join(winners.hint("merge"), ["nom", "variant_pos"], "left").selectExpr(
+        *("nom", "variant_pos AS visit_pos", "variant_text", "capture_id"),
+        *("player_name", "profile_url", "market_value", "score"),
+    )
+
+
 def resolve_on_pages(
     names: DataFrame,
     search_pages: DataFrame,

@@ -4,6 +4,7 @@ from collections import Counter, namedtuple
 from functools import cache, cached_property
 from html.parser import HTMLParser
 from itertools import pairwise
+from urllib.parse import unquote
 
 from tests.model import rules
 from tests.model.base import group, matched_fields, origin, review_fields
@@ -114,19 +115,19 @@ class PageModel(CatalogModel):
         return group(needs, lambda need: need[1])
 
     @cache
-    def met(self, name):
+    def met(self, name, texts=None):
         first = {}
         if name is None or rules.is_short(name) or not rules.words(name):
             return first
-        for place, text in enumerate(rules.variants(key(name))):
+        for place, text in enumerate(rules.variants(key(name)) if texts is None else texts):
             for row in listings(self.current("search").get(rules.search_url(text))):
                 valued = *rules.status_and_value(row), rules.score(name, row.player_name)
                 found = Met(place, row.row_pos, row.player_name, rules.link(row.href), *valued)
                 first.setdefault(key(row.player_name), found)
         return first
 
-    def page_winner(self, name):
-        good = [found for found in self.met(name).values() if found.score >= 90]
+    def page_winner(self, name, texts=None):
+        good = [found for found in self.met(name, texts).values() if found.score >= 90]
         return max(good, key=lambda found: (found.score, found.value), default=None)
 
     def details(self, url, status):
@@ -160,6 +161,32 @@ class PageModel(CatalogModel):
             for listed, found in self.met(name).items():
                 yield name, listed, *found
 
+    @cached_property
+    def captured_texts(self):
+        captures = sorted(self.table("search_pages"), key=recency)
+        texts = ((unquote(c.url.partition("=")[2]), c) for c in captures if c.html is not None)
+        return {text: c.capture_id for text, c in texts if rules.search_url(text) == c.url}
+
+    @cache
+    def orderings(self, name):
+        words = rules.words(name)
+        likely = (text for text in self.captured_texts if words.issuperset(text.split()))
+        ranks = {text: rules.variant_rank(key(name), text) for text in likely}
+        return tuple(sorted(filter(ranks.get, ranks), key=ranks.get))
+
+    def search_every_ordering(self):
+        for name in self.searched:
+            won = self.page_winner(name, self.orderings(name))
+            for place, text in enumerate(self.orderings(name)):
+                is_first_met = won and won.variant_pos == place
+                shown = (won.name, won.url, won.value, won.score) if is_first_met else [None] * 4
+                yield name, place, text, self.captured_texts[text], *shown
+
+    def search_coverage(self):
+        for name in self.searched:
+            beyond = set(self.orderings(name)) - set(rules.variants(key(name)))
+            yield name, len(key(name).split()), len(self.orderings(name)), len(beyond)
+
     def resolve_names(self):
         for name in self.names:
             unresolved = name, name, 0.0, "actif", "", "", rules.REVIEW

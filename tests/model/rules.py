@@ -71,6 +71,20 @@ def variants(name):
     return list(dict.fromkeys(typed + [key(text) for text in typed]))
 
 
+def variant_rank(name, text):
+    """Where a text comes among all variants of a key of any length; None if it is not one."""
+    free, places = name.split(), []
+    for word in text.split(" "):
+        if word in free:
+            places.append(free.index(word))
+            free[places[-1]] = None
+    if text == name:
+        return (0,)
+    if len(places) == len(text.split(" ")):
+        return 1, len(places), sorted(places), places
+    return (2,) if text == key(name) else None
+
+
 def search_url(text):
     return f"{ROOT}/recherche?query={quote(text)}"
 

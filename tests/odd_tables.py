@@ -98,6 +98,9 @@ def _search_pages():
         ("oster", None, 0),
         (" ana bel ", search_page(("Ana Bel", "/p/1", "")), 0),
         ("roux", "", 0),
+        ("rochambert de anastasio", search_page((LONG_NAME, "/p/1", "3 K")), 0),
+        ("ana ana", "", 0),
+        ("luc luc", retired, 0),
     ]
     return [
         {"url": search_url(text), "html": html, "fetched_at": _at(hours=hours)}
