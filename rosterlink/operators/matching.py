@@ -6,7 +6,6 @@ Other columns are carried along. Both are read twice, so they should be material
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +13,9 @@ from pyspark.sql import functions as F
 from rosterlink.functions.text import tokens
 from rosterlink.operators.blocking import plausible_pairs
 from rosterlink.operators.catalog import catalog_entries, matchable_entries
+from rosterlink.operators.closest import possibly_closest
 from rosterlink.operators.frames import aggregate, keep_greatest
-from rosterlink.operators.joins import Side, block_join, take_census
+from rosterlink.operators.joins import Census, Side, block_join, take_census
 from rosterlink.operators.names import distinct_names, searchable
 from rosterlink.operators.running import with_position
 from rosterlink.operators.scoring import with_score, with_words
@@ -27,12 +27,11 @@ from rosterlink.sources.scratch import materialize
 ENTRY_PREFERENCE = "market_value, ~candidate_id"
 PREFERENCE = f"score, {ENTRY_PREFERENCE}"
 
-# Suggestions are first sought above each of these scores, while some token causes more pairs than
-# the limit. The commoner the token, the likelier a name is to find enough entries up there.
-SUGGESTION_BARS = (80, 70)
-MAX_PAIRS_SCORED_OUTRIGHT = 1_000_000
+# For suggestions, a token that causes more pairs than this has them bounded before any is scored.
+MAX_PAIRS_SCORED_OUTRIGHT = 20_000
 
 _SPELLINGS_PER_BUNDLE = 100
+_BUNDLE = ("match_key", "bundle")
 _SHARED = "array_intersect(match_key_words, candidate_key_words)"
 # A pair meets under each shared token and is kept under the first, which saves a shuffle.
 _FIRST_MEETING = f"token = array_min({_SHARED})"
@@ -59,17 +58,22 @@ def token_pairs(
     return pairs.selectExpr("* EXCEPT (token)", f"size({_SHARED}) AS shared_tokens")
 
 
-def scored_candidates(names: DataFrame, entries: DataFrame) -> DataFrame:
-    """All candidates of all names with their score, however low.
-
-    The spellings of a key travel in bundles, and a pair is scored once for a whole bundle.
-    """
+def _bundled(names: DataFrame) -> DataFrame:
+    """The `spellings` of each key in numbered bundles, so that a pair is scored once for many."""
     own = ", ".join(column for column in names.columns if column != "match_key")
     numbered = with_position(names, ["match_key"], ["nom"], "place")
     bundle = F.expr(f"place div {_SPELLINGS_PER_BUNDLE} AS bundle")
-    keys = aggregate(numbered, ["match_key", bundle], spellings=f"collect_list(struct({own}))")
-    scored = with_score(token_pairs(materialize(keys), entries, ["match_key", "bundle"]))
-    return scored.selectExpr("* EXCEPT (spellings, bundle)", "inline(spellings)")
+    spellings = f"collect_list(struct({own}))"
+    return materialize(aggregate(numbered, ["match_key", bundle], spellings=spellings))
+
+
+def _unbundled(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("* EXCEPT (spellings, bundle)", "inline(spellings)")
+
+
+def scored_candidates(names: DataFrame, entries: DataFrame) -> DataFrame:
+    """All candidates of all names with their score, however low."""
+    return _unbundled(with_score(token_pairs(_bundled(names), entries, _BUNDLE)))
 
 
 def matches(names: DataFrame, entries: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
@@ -124,17 +128,17 @@ def explain_matches(
 
 def _contenders(names: DataFrame, entries: DataFrame, count: int) -> DataFrame:
     """Scored candidates, among them the `count` best of each name."""
-    columns = (*names.columns, *entries.columns, "score")
-    listed, settled = _by_token(entries, "candidate_key", ["candidate_id"]), []
-    for bar in SUGGESTION_BARS:
-        typed = _by_token(names, "match_key", ["nom"])
-        if not take_census([typed, listed], ["token"], MAX_PAIRS_SCORED_OUTRIGHT).heavy:
-            break
-        close = materialize(matches(names, entries, bar))
-        served = materialize(close.groupBy("nom").count().where(F.col("count") >= count))
-        settled.append(close.join(served, "nom", "left_semi").select(*columns))
-        names = materialize(names.join(served, "nom", "left_anti"))
-    return reduce(DataFrame.union, settled, scored_candidates(names, entries).select(*columns))
+    typed = _by_token(_bundled(names), "match_key", _BUNDLE)
+    listed = _by_token(entries, "candidate_key", ["candidate_id"])
+    rows, crowded = take_census([typed, listed], ["token"], MAX_PAIRS_SCORED_OUTRIGHT)
+    hashes = ", ".join(f"{block.key_hash}L" for block in crowded)
+    in_crowd = f"xxhash64(token) IN ({hashes})" if crowded else "false"
+    ordinary = (side.where(f"NOT {in_crowd}") for side in (typed, listed))
+    pairs = block_join(*ordinary, ["token"], _FIRST_MEETING, Census(rows, []))
+    if crowded:
+        crowds = (side.where(in_crowd) for side in (typed, listed))
+        pairs = pairs.unionByName(possibly_closest(*crowds, crowded, count, _FIRST_MEETING))
+    return _unbundled(with_score(pairs))
 
 
 def suggest_entries(

@@ -7,9 +7,9 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pytest
 
-from rosterlink.functions import fragments
+from rosterlink.functions import bounds, fragments
 from rosterlink.learning import match_weights
-from rosterlink.operators import assignment, blocking, matching
+from rosterlink.operators import assignment, blocking, closest, matching
 from rosterlink.operators.assignment import assign_one_to_one
 from rosterlink.operators.linking import link_by_birth_date
 from rosterlink.operators.matching import explain_matches, matches
@@ -193,11 +193,40 @@ def test_suggestions_in_a_crowded_block_score_fewer_pairs(spark, monkeypatch, tm
     tables["rosters"].append({"nom": "manuel wxqywxqywxqy"})
     folder = write_tables(tmp_path, tables)
     monkeypatch.setattr(matching, "MAX_PAIRS_SCORED_OUTRIGHT", 1_000)
-    outright = Mock(wraps=matching.scored_candidates)
-    monkeypatch.setattr(matching, "scored_candidates", outright)
+    monkeypatch.setattr(closest, "MIN_TILE_SIDE", 40)
+    scoring = Mock(wraps=matching.with_score)
+    monkeypatch.setattr(matching, "with_score", scoring)
     found = matching.suggest_entries(*read_tables(spark, folder, *tables))
     assert_rows(found, Model(folder).review_suggestions())
-    assert outright.call_args.args[0].count() < 30
+    assert scoring.call_args.args[0].count() < 5 * len(tables["rosters"])
+
+
+@pytest.mark.parametrize("pairs_of_a_word", [0, 10**9])
+def test_bounds_enclose_the_score_and_keep_the_closest(monkeypatch, pairs_of_a_word):
+    monkeypatch.setattr(bounds, "_MAX_PAIRS_OF_A_WORD", pairs_of_a_word)
+    chance = random.Random(4)
+    keys = made_up_keys(chance, 150, "van") + made_up_keys(chance, 100, "van", "der")
+    keys += ["van van", " van\N{NO-BREAK SPACE}a  b ", "van " + "qw" * 70]
+    names = [*chance.sample(keys, 12), *keys[-3:], *made_up_keys(chance, 25, "van", "der")]
+    scores = [[rules.key_scores(name, entry)[3] for entry in keys] for name in names]
+
+    every = list(zip(*bounds.contenders(names, keys, "van", len(keys))))
+    assert len(every) == len(names) * len(keys)
+    assert all(200 * low - 1e-9 <= scores[a][b] <= 200 * up + 1e-9 for a, b, low, up in every)
+    kept = set(zip(*bounds.contenders(names, keys, "van", 3)[:2]))
+    for name, own in enumerate(scores):
+        best = sorted(range(len(keys)), key=own.__getitem__)[-3:]
+        assert {(name, entry) for entry in best} <= kept
+
+
+def test_the_pairs_left_to_score_grow_far_more_slowly_than_the_block():
+    def left_to_score(size):
+        chance = random.Random(size)
+        keys = [f"de la {made_up_word(chance, 6, 9)}" for _ in range(2 * size)]
+        return len(bounds.contenders([*keys[:size], "de la wxqywxqy"], keys[size:], "la", 3)[0])
+
+    few, many = left_to_score(400), left_to_score(1_600)
+    assert many < 6 * few and many < 10 * 1_600
 
 
 def test_a_long_queue_for_many_homonyms_settles_in_a_few_passes(spark, monkeypatch):
