@@ -20,15 +20,19 @@ from rosterlink.plans import (
     enrichment,
     reordering,
     repair,
+    results_folder,
     store,
     training,
 )
 from rosterlink.plans.delivery import FILE_FORMATS, JobResult
+from rosterlink.plans.results_folder import OutputInsideInputError
 from rosterlink.queries.index import named_queries
 from rosterlink.queries.settings import SITE
 from rosterlink.schemas import MATCH_THRESHOLD, ROSTER_HEADERS
 from rosterlink.session import build_session
-from rosterlink.sources.tables import read_rows, write_table
+from rosterlink.sources.filesystem import qualified
+from rosterlink.sources.replacement import SUPERSEDED_SETTING
+from rosterlink.sources.tables import read_parquet, read_rows, write_table
 from rosterlink.sources.workbooks import read_workbooks
 from rosterlink.streaming.consolidation import WorkbookConsolidation
 from rosterlink.streaming.enrichment import RosterEnrichment
@@ -52,17 +56,18 @@ class UsageError(ValueError):
 
 
 def _site(options: Options) -> Site:
-    return Site(options.site_root.rstrip("/"), options.search_path, options.max_expanded_tokens)
+    searches = options.search_path, options.max_expanded_tokens, options.every_ordering
+    return Site(options.site_root.rstrip("/"), *searches)
 
 
 def _pages(spark: SparkSession, options: Options) -> list[DataFrame]:
     if not (options.search_pages and options.profile_pages):
         raise UsageError("give both --search-pages and --profile-pages")
-    return [spark.read.parquet(path) for path in (options.search_pages, options.profile_pages)]
+    return [read_parquet(spark, path) for path in (options.search_pages, options.profile_pages)]
 
 
 def _optional(spark: SparkSession, path: str | None) -> DataFrame | None:
-    return spark.read.parquet(path) if path else None
+    return read_parquet(spark, path) if path else None
 
 
 def _results(spark: SparkSession, path: str | None) -> DataFrame | None:
@@ -91,17 +96,34 @@ def enrich(spark: SparkSession, options: Options) -> JobResult:
     run, time_to_live = _run(options), timedelta(seconds=options.time_to_live)
     if on_pages:
         lookup = *_pages(spark, options), _site(options)
+        if options.results and (earlier := store.result_store(spark, options.results)).exists():
+            stored = store.fresh_in(earlier, run.time, time_to_live)
         done = enrichment.enrich_from_pages(roster, *lookup, run, stored, time_to_live)
     elif catalog is None:
         return enrichment.enrich_from_store(roster, stored, run)
     elif stored is None:
         done = enrichment.enrich_from_catalog(roster, catalog, run)
     else:
+        if qualified(spark, options.results) == qualified(spark, run.output):
+            stored = None
         done = enrichment.enrich_incrementally(roster, catalog, stored, run, time_to_live)
     enrichment.account_for_lookups(spark, run.output)
     return done
 
 
+def enrich_folder(spark: SparkSession, options: Options) -> JobResult:
+    """Put a report workbook for each roster into a results folder, in place of its earlier one."""
+    lookup = *_pages(spark, options), _site(options)
+    run = enrichment.Run(options.output, options.run_time, threshold=options.threshold)
+    return results_folder.enrich_into_folder(options.workbooks, *lookup, run, options.folder)
+
+
+def merge_folder(spark: SparkSession, options: Options) -> JobResult:
+    """Merge the current workbooks of a results folder into the final workbook."""
+    how = options.lenient, options.workbook_name
+    return results_folder.merge_folder(options.folder, options.output, *how)
+
+
 def consolidate(spark: SparkSession, options: Options) -> JobResult:
     """Merge reports into one table with standard birth dates and no duplicates."""
     how = options.output, options.format, options.lenient, options.workbook_name
@@ -119,7 +141,7 @@ def merge_load(spark: SparkSession, options: Options) -> None:
 def refresh(spark: SparkSession, options: Options) -> JobResult:
     """Enrich today's rosters and consolidate their report with the earlier ones."""
     roster, history = (read_rows(spark, path) for path in (options.table, options.reports))
-    catalog = spark.read.parquet(options.catalog)
+    catalog = read_parquet(spark, options.catalog)
     return consolidation.refresh_history(roster, catalog, history, _run(options))
 
 
@@ -135,13 +157,13 @@ def reorder(spark: SparkSession, options: Options) -> JobResult:
     if options.names_only:
         raise UsageError("--names-only goes with --workbooks")
     columns = options.name_column, options.new_column
-    table = spark.read.parquet(options.table)
+    table = read_parquet(spark, options.table)
     return reordering.append_to_table(table, options.output, *columns, options.format)
 
 
 def upsert(spark: SparkSession, options: Options) -> None:
     """Merge finished lookups into the result store."""
-    log = spark.read.parquet(options.log)
+    log = read_parquet(spark, options.log)
     store.merge_log(log, options.output, initial=_results(spark, options.results))
 
 
@@ -152,13 +174,13 @@ def build_catalog(spark: SparkSession, options: Options) -> None:
 
 def refresh_catalog(spark: SparkSession, options: Options) -> None:
     """Bring a catalogue up to date from captured pages."""
-    catalog = spark.read.parquet(options.catalog)
+    catalog = read_parquet(spark, options.catalog)
     store.refresh_catalog(catalog, *_pages(spark, options), _site(options), options.output)
 
 
 def repair_reports(spark: SparkSession, options: Options) -> JobResult:
     """Fill in the flagged rows of past reports from verdicts and the catalogue."""
-    catalog, verdicts = (spark.read.parquet(path) for path in (options.catalog, options.verdicts))
+    catalog, verdicts = (read_parquet(spark, path) for path in (options.catalog, options.verdicts))
     reports = read_rows(spark, options.reports)
     return repair.repair_reports(reports, catalog, verdicts, options.output)
 
@@ -171,14 +193,14 @@ def export(spark: SparkSession, options: Options) -> None:
 
 def train(spark: SparkSession, options: Options) -> JobResult:
     """Learn from people's verdicts which pairs of names are one player."""
-    verdicts = spark.read.parquet(options.verdicts)
+    verdicts = read_parquet(spark, options.verdicts)
     return training.train_match_classifier(verdicts, options.output, options.cutoff)
 
 
 def predict(spark: SparkSession, options: Options) -> None:
     """Score pairs of input_name and candidate_name with a trained model."""
     model = MatchClassifier.load(spark, options.model)
-    write_table(model.predict(spark.read.parquet(options.table)), f"{options.output}/predictions")
+    write_table(model.predict(read_parquet(spark, options.table)), f"{options.output}/predictions")
 
 
 def stream(spark: SparkSession, options: Options) -> None:
@@ -187,7 +209,7 @@ def stream(spark: SparkSession, options: Options) -> None:
     if options.job == "enrich":
         if not options.catalog:
             raise UsageError("this stream needs --catalog")
-        fixed = {"catalog": spark.read.parquet(options.catalog)}
+        fixed = {"catalog": read_parquet(spark, options.catalog)}
     elif options.job == "upsert":
         fixed = {"initial": _results(spark, options.results)}
     job = STREAMS[options.job](spark, options.output, **fixed)
@@ -215,7 +237,12 @@ _OPTIONS = {
     "--copy-name": {"help": "SQL over source_file that gives the path of each copy"},
     "--cutoff": {**_MOMENT, "help": "verdicts from this moment on are held out"},
     "--every": {"help": "keep running at an interval like '1 minute' instead of stopping"},
+    "--every-ordering": {
+        "action": "store_true",
+        "help": "use the captured searches for all orderings of a name, however long it is",
+    },
     "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
+    "--folder": {"help": "results folder that runs and people share"},
     "--format": {"choices": FILE_FORMATS, "default": "parquet"},
     "--lenient": {"action": "store_true", "help": "also read abbreviated months and date cells"},
     "--load": {"type": int, "help": "number to mark the added rows with"},
@@ -243,15 +270,17 @@ _OPTIONS = {
     "--time-to-live": {"type": float, "default": TIME_TO_LIVE.total_seconds(), "help": "seconds"},
     "--verdicts": {"help": "Parquet table of pairs that people have judged"},
     "--workbook-name": {"help": "file name of the result in the xlsx format"},
+    "--workbooks": {"help": "a workbook, or a folder searched at any depth"},
 }
 _PAGES = "--search-pages --profile-pages"
-_SITE = "--site-root --search-path --max-expanded-tokens"
+_SITE = "--site-root --search-path --max-expanded-tokens --every-ordering"
 _FORMAT = "--format --workbook-name"
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rosterlink")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    parser.add_argument("--superseded", help="folder that keeps the outputs which a rerun replaces")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, required: str = "", optional: str = "") -> argparse.ArgumentParser:
@@ -266,7 +295,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def from_workbooks_or_table(sub: argparse.ArgumentParser, **table: str) -> None:
         source = sub.add_mutually_exclusive_group(required=True)
-        source.add_argument("--workbooks", help="a workbook, or a folder searched at any depth")
+        source.add_argument("--workbooks", **_OPTIONS["--workbooks"])
         source.add_argument("--table", **_OPTIONS["--table"], **table)
 
     sources = f"--catalog --results --time-to-live --threshold {_PAGES} {_SITE}"
@@ -275,6 +304,8 @@ def build_parser() -> argparse.ArgumentParser:
     from_workbooks_or_table(
         command(reorder, optional="--names-only --name-column --new-column --copy-name --format")
     )
+    command(enrich_folder, f"--workbooks {_PAGES} --folder", f"{_SITE} --run-time --threshold")
+    command(merge_folder, "--folder", "--lenient --workbook-name")
     command(merge_load, "--table --load")
     command(refresh, "--table --catalog --reports", f"--run-time --threshold {_FORMAT}")
     command(upsert, "--log", "--results")
@@ -300,9 +331,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(options.master)
+    if options.superseded:
+        spark.conf.set(SUPERSEDED_SETTING, options.superseded)
     try:
         result = options.run(spark, options)
-    except (UsageError, MissingColumnsError, FileNotFoundError) as error:
+    except (UsageError, MissingColumnsError, OutputInsideInputError, FileNotFoundError) as error:
         parser.error(str(error))
     if result is not None:
         print(json.dumps(result.figures))
