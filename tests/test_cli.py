@@ -47,6 +47,16 @@ def test_a_roster_workbook_is_enriched_and_its_report_consolidated(run, tmp_path
     ]
 
 
+def test_a_results_folder_is_filled_and_merged(run, tmp_path):
+    (tmp_path / "liste.xlsx").write_bytes(workbook(["NOM"], ["Luc Marre"], ["Léo"], ["Léo"]))
+    folder = f"--folder {tmp_path}/results"
+    source = f"--workbooks {tmp_path}/liste.xlsx {PAGES} --every-ordering"
+    assert run(f"enrich-folder {source} {folder} --output {tmp_path}/results")["rows"] == 3
+    figures = run(f"merge-folder {folder} --workbook-name tout.xlsx --output {tmp_path}/all")
+    assert figures.pop("consolidated_workbooks") == [f"{tmp_path}/all/consolidated/tout.xlsx"]
+    assert figures == {"files_read": 1, "files_failed": 0, "final_rows": 2}
+
+
 def test_a_later_run_reuses_the_store_of_an_earlier_one(run, tmp_path):
     enrich = f"enrich --table @rosters --catalog @player_catalog --output {tmp_path}"
     first = run(f"{enrich} --results @result_store --run-time 2026-01-01T00:00")
