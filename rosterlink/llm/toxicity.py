@@ -1,200 +1,143 @@
 """Toxicity scores from averaged subword embeddings and a linear softmax (Joulin et al., 2017).
 
-A text is the bag of its words' character n-grams, so a misspelling that was never seen shares most
-of its vectors with the word that it stands for. The n-grams that tell the classes apart best get a
-vector each, and all others share one. That keeps the model small, and keeps it from memorising the
-harmless rare words of toxic examples. Scoring is one pass without a shuffle.
+A text is the bag of its words' character n-grams, and every n-gram has a vector in a hashed table.
+A misspelling that was never seen therefore shares vectors with the word that it stands for.
+Executors each train the whole model on a shard of the examples, from the same start, and these
+models are averaged (Zinkevich et al., 2010). Scoring is one pass without a shuffle.
 """
 
-from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.llm.corpus import doc_id, text_function, whole_text
-from rosterlink.llm.texts import offsets_of, slices, utf8
+from rosterlink.llm.subwords import LENGTHS, NEUTRAL_SUBWORDS, ROWS, Bags, subwords
+from rosterlink.llm.texts import utf8
 from rosterlink.llm.training import Adam, balanced_sample, softmax
-from rosterlink.operators.frames import aggregate
 from rosterlink.sources.scratch import materialize_counting
 
 THRESHOLD = 0.5
-# In characters, counting the boundaries before and after a word.
-SUBWORD_LENGTHS = range(3, 8)
-
-_MULTIPLIER = np.uint32(0x9E3779B1)
-_LENGTH_BITS = np.uint32(0b111)
-_FILTER_BITS = 20
-_COUNTING_BYTES = 512 * 1024
-# About once in a hundred words.
-_FULL_SHARE = 1 / 2_000
-_PARTS_PER_TEXT = 32
-# Common subwords that lean only slightly to one class would fill the bags and decide nothing.
-_LEAST_LOG_RATIO = 0.7
-_UNIT_BY_LENGTH = (0.004, 0.04, 0.4, 1, 1)
-_SHARED_VECTOR_UNIT = 0.001
-# Toxic examples are thinned to as little as this, as if their insults were misspelt.
-_LEAST_EVIDENCE = 0.3
-_WEIGHT_DECAY = 3e-5
-
-
-def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and hash of every subword; `_LENGTH_BITS` of the hash hold its length.
 
-    Words are runs of letters and digits.
-    """
-    spaced = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), " ", "")
-    codes = np.frombuffer(str(utf8(spaced)[0], "utf-8").encode("utf-32-le"), "<u4")
-    text = np.repeat(np.arange(len(texts), dtype=np.int32), pc.utf8_length(spaced).to_numpy())
-    in_word = np.strings.isalnum(codes.view("<U1"))
-    codes = (codes * in_word + 1) * _MULTIPLIER
-
-    last = np.flatnonzero(in_word)
-    hashes, owners, found = codes[last - 1], [], []
-    for length in range(2, SUBWORD_LENGTHS.stop):
-        hashes = ((hashes ^ hashes >> 15) + codes[last]) * _MULTIPLIER
-        if length in SUBWORD_LENGTHS:
-            owners.append(text[last])
-            found.append(hashes & ~_LENGTH_BITS | length)
-        goes_on = np.flatnonzero(in_word[last])
-        last, hashes = last[goes_on] + 1, hashes[goes_on]
-    return np.concatenate(owners), np.concatenate(found)
-
-
-class Bags(NamedTuple):
-    """A sparse matrix: the share of a text's subwords that fall on each row of the embeddings."""
-
-    text: np.ndarray
-    row: np.ndarray
-    share: np.ndarray
-    n_texts: int
-
-    @classmethod
-    def of(cls, texts: pa.Array, vocabulary: np.ndarray) -> "Bags":
-        """Row `i` is for the sorted hash `vocabulary[i]`, and the row after them for the rest."""
-        text, hashes = _subwords(texts)
-        totals = np.bincount(text, minlength=len(texts))
-        may_be_known = np.zeros(1 << _FILTER_BITS, bool)
-        may_be_known[vocabulary >> 32 - _FILTER_BITS] = True
-        likely = np.flatnonzero(may_be_known.take(hashes >> 32 - _FILTER_BITS))
-        row = np.searchsorted(vocabulary, hashes[likely])
-        is_known = vocabulary.take(row, mode="clip") == hashes[likely]
-        text, width = text[likely[is_known]].astype(np.int64), len(vocabulary) + 1
-        cells, counts = np.unique(text * width + row[is_known], return_counts=True)
-
-        unknown = totals - np.bincount(text, minlength=len(texts))
-        text, row = np.divmod(np.append(cells, np.arange(1, len(texts) + 1) * width - 1), width)
-        shares = np.append(counts, unknown + (totals == 0)) / np.maximum(totals, 1)[text]
-        return cls(text, row, shares, len(texts))
-
-    def average(self, by_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self.text, self.share * by_row[self.row], self.n_texts)
-
-    def spread_back(self, by_text: np.ndarray, n_rows: int) -> np.ndarray:
-        """The transpose of `average`."""
-        return np.bincount(self.row, self.share * by_text[self.text], n_rows)
+_TEXTS_PER_SHARD = 1_000
+_TEXTS_PER_UPDATE = 64
+# A class with too few examples to give each shard this many is dealt to several shards at once.
+_LEAST_PER_CLASS = 200
+_BLOCKS = 16
+# A text counts in full towards a subword's statistics from this share of its bag on.
+_FULL_SHARE = 1 / 3_000
+# The chi-square at which a subword's lean to one class is taken to be as likely real as not.
+_CREDIBLE_CHI_SQUARE = 20
+_LEAST_UNIT = 1e-3
+# By length, about how many of a word's subwords are left after one edit.
+_SURVIVAL = np.array([0.5, 0.3, 0.15, 0.1], np.float32)
+_MISSPELT_SHARE = 0.2
+_LEAST_EVIDENCE = 0.5
+# In unfamiliar but harmless words, so many of the shortest subwords are those of an insult by mere
+# chance, for each one that no example has.
+_CHANCE_HITS = 0.12
+_LEARNING_RATE = 4.0
+_WEIGHT_DECAY = 3e-5
 
 
 class ToxicityModel(NamedTuple):
-    vocabulary: np.ndarray
-    embeddings: np.ndarray  # row, dimension
+    embeddings: np.ndarray  # dimension, row
     weights: np.ndarray  # class, dimension
     bias: np.ndarray  # class
 
-    def probabilities(self, bags: Bags) -> np.ndarray:
-        """By (class, text). Averaging is linear, so the vectors are projected before it."""
-        logits = [bags.average(projected) for projected in self.weights @ self.embeddings.T]
-        return softmax(logits + self.bias[:, None])
+    @property
+    def margins(self) -> np.ndarray:
+        """How far each row tips the softmax. Averaging is linear, so this can come before it."""
+        return (self.weights[1] - self.weights[0]) @ self.embeddings
 
     def gradients(self, bags: Bags, labels: np.ndarray) -> list[np.ndarray]:
         """Of the mean cross-entropy, by embeddings, weights and bias."""
-        errors = (self.probabilities(bags)[1] - labels) / len(labels)
-        to_projected = np.outer([-1, 1], bags.spread_back(errors, len(self.embeddings)))
-        to_bias = np.array([-1, 1]) * errors.sum()
-        return [to_projected.T @ self.weights, to_projected @ self.embeddings, to_bias]
+        errors = (_toxic(bags.average(self.margins), self.bias) - labels) / len(labels)
+        to_rows = bags.spread_back(errors, self.embeddings.shape[1]).astype(self.embeddings.dtype)
+        return [
+            np.outer(self.weights[1] - self.weights[0], to_rows),
+            np.outer([-1, 1], self.embeddings @ to_rows),
+            np.multiply([-1, 1], errors.sum()),
+        ]
 
-    def score(self, texts: pa.Array) -> pa.Array:
-        return pa.array(self.probabilities(Bags.of(texts, self.vocabulary))[1])
 
+def _toxic(mean_margins: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    return softmax(np.outer([0, 1], mean_margins) + bias[:, None])[1]
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the toxic and the clean documents that hold each subword.
 
-    A long text holds nearly any subword by chance, so a text counts in full only where the subword
-    reaches `_FULL_SHARE` of its bag, and in proportion below that.
-    """
-    for batch in batches:
-        for part in slices(batch["text"], _COUNTING_BYTES):
-            text, hashes = _subwords(batch["text"][part])
-            pairs, repeats = np.unique(hashes.astype(np.int64) << 31 | text, return_counts=True)
-            subword, holder = pairs >> 31, pairs & 2**31 - 1
-            weight = np.minimum(repeats / np.bincount(text)[holder] / _FULL_SHARE, 1)
-            # Whole numbers add up to the same in any order, so reruns choose the same subwords.
-            parts = np.ceil(weight * _PARTS_PER_TEXT).astype(np.int64)
-            firsts = np.flatnonzero(np.diff(subword, prepend=-1))
-            toxic = np.add.reduceat(parts * batch["label"][part].to_numpy()[holder], firsts)
-            clean = np.add.reduceat(parts, firsts) - toxic
-            yield pa.record_batch({"subword": subword[firsts], "toxic": toxic, "clean": clean})
-
-
-def _telling_subwords(
-    examples: DataFrame, toxic: int, clean: int, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted subwords with the highest chi-square, and the size of their log-count ratios."""
-    counted = examples.mapInArrow(_count_documents, "subword long, toxic long, clean long")
-    a, b = (f"sum({column}) / {_PARTS_PER_TEXT}" for column in ("toxic", "clean"))
-    summed = aggregate(counted, ["subword"], a=a, b=b)
-    total = toxic + clean
-    smoothing = 2 / total
-    judged = summed.selectExpr(
-        "subword",
-        f"abs(ln((a / {toxic} + {smoothing}D) / (b / {clean} + {smoothing}D))) AS ratio",
-        f"pow(a * {clean} - b * {toxic}, 2) / (a + b) / ({total + 1} - a - b) AS chi_square",
-    )
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    telling = judged.where(F.col("ratio") >= _LEAST_LOG_RATIO).repartition(cores)
-    best = telling.orderBy(F.desc("chi_square"), "subword").limit(size).toArrow().sort_by("subword")
-    return best["subword"].to_numpy().astype(np.uint32), best["ratio"].to_numpy()
-
-
-def _learning_units(vocabulary: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """The scale on which each vector is learned; a larger one moves faster and is held back less.
-
-    It grows with the subword's log-count ratio (Wang and Manning, 2012), and steeply with its
-    length, since short subwords also occur in many harmless words that the examples lack.
+def _learning_units(batches: list[tuple[Bags, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that occur, and the scale on which each is learned.
+
+    It grows with the subword's log-count ratio (Wang and Manning, 2012), as far as that is
+    significant. So the rare harmless words of toxic examples move too slowly to be memorised.
     """
-    by_length = np.take(_UNIT_BY_LENGTH, (vocabulary & _LENGTH_BITS) - SUBWORD_LENGTHS.start)
-    return np.append(ratios / ratios.max(initial=1) * by_length, _SHARED_VECTOR_UNIT)
+    held = np.zeros(2 * ROWS)
+    for bags, labels in batches:
+        weights = np.minimum(bags.share / _FULL_SHARE, 1, dtype=held.dtype)
+        np.add.at(held, labels[bags.text] * ROWS + bags.row, weights)
+    rows = np.flatnonzero(held[:ROWS] + held[ROWS:])
+    counts = held.reshape(2, ROWS)[:, rows]
+    sizes = np.bincount(np.concatenate([labels for _, labels in batches]), minlength=2).clip(1)
+
+    (clean, toxic), total, either = counts / sizes[:, None], sizes.sum(), counts.sum(axis=0)
+    ratio = abs(np.log((toxic + 2 / total) / (clean + 2 / total)))
+    chi_square = total * sizes.prod() * (toxic - clean) ** 2 / either / (total + 1 - either)
+    units = ratio * (chi_square / (chi_square + _CREDIBLE_CHI_SQUARE)) ** 2
+    return rows, (units / units.max(initial=_LEAST_UNIT) + _LEAST_UNIT).astype(np.float32)
+
+
+def _train(examples: pa.Table, dimensions: int, updates: int, seed: int) -> ToxicityModel:
+    """Toxic examples are thinned at random, some of them as if each word had been misspelt."""
+    parts = examples.sort_by("draw").combine_chunks().to_batches(_TEXTS_PER_UPDATE)
+    batches = [(Bags.of(part["text"]), part["label"].to_numpy()) for part in parts]
+    rows, units = _learning_units(batches)
+    survival, place = _SURVIVAL[rows % len(LENGTHS)], np.zeros(ROWS, np.int32)
+    place[rows] = np.arange(len(rows))
+    for bags, _ in batches:
+        bags.row[:] = place[bags.row]
+        bags.share[:] *= units[bags.row]
+
+    rng, sizes = np.random.default_rng(seed), np.bincount(examples["label"], minlength=2)
+    weights = rng.normal(size=(2, dimensions)).astype(np.float32)
+    model = ToxicityModel(np.zeros((dimensions, len(rows)), np.float32), weights, _prior(*sizes))
+    optimiser, decay = Adam(model), _WEIGHT_DECAY / len(examples)
+    for update in range(updates):
+        bags, labels = batches[update % len(batches)]
+        own, share = np.flatnonzero(labels[bags.text]), bags.share.copy()
+        is_misspelt = (rng.random(len(labels)) < _MISSPELT_SHARE)[bags.text[own]]
+        share[own] *= rng.uniform(_LEAST_EVIDENCE, 1, len(labels))[bags.text[own]]
+        share[own] *= np.where(is_misspelt, survival[bags.row[own]], 1)
+        gradients = zip(model.gradients(bags._replace(share=share), labels), model)
+        rate = _LEARNING_RATE * (1 - update / updates)
+        optimiser.step([gradient + decay * array for gradient, array in gradients], rate)
+
+    return model._replace(embeddings=_full_table(rows, model.embeddings * units, units))
+
 
+def _full_table(rows: np.ndarray, vectors: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """Short subwords that were never seen offset the `_CHANCE_HITS` that come with their like."""
+    telling = np.where(rows % len(LENGTHS) == 0, units**4, 0)
+    typical = vectors @ telling / max(telling.sum(), 1)
+    table = np.zeros((len(vectors), ROWS), np.float32)
+    table[:, :: len(LENGTHS)] = -_CHANCE_HITS * typical[:, None]
+    table[:, rows] = vectors
+    return table
 
-def _training_bags(examples: DataFrame, vocabulary: np.ndarray) -> tuple[Bags, np.ndarray]:
-    def as_lists(texts: pa.Array) -> pa.Array:
-        bags = Bags.of(texts, vocabulary)
-        order = np.argsort(bags.text, kind="stable")
-        fields = [bags.row[order].astype(np.int32), bags.share[order].astype(np.float32)]
-        cells = pa.StructArray.from_arrays(fields, ["row", "share"])
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(bags.text)), cells)
 
-    bag = text_function(as_lists, "array<struct<row: int, share: float>>")("text")
-    table = examples.select("draw", "label", bag.alias("bag")).toArrow().sort_by("draw")
-    lists = table["bag"].combine_chunks()
-    row, share = (field.to_numpy() for field in lists.flatten().flatten())
-    bags = Bags(lists.value_parent_indices().to_numpy(), row.astype(np.intp), share, len(table))
-    return bags, table["label"].to_numpy()
+def _prior(clean: int, toxic: int) -> np.ndarray:
+    return np.log([clean + 2, toxic + 1])
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame, dict[str, int]]:
-    """At most so many distinct (draw, label, text), and how many are toxic and clean."""
+    """At most so many distinct (draw, label, text), and how many are clean and toxic."""
     sample = balanced_sample(labels, "doc_id", most, kept="doc_id")
     examples = docs.select(doc_id(), whole_text()).join(F.broadcast(sample), "doc_id")
     examples = examples.selectExpr("xxhash64(text, label) AS draw", "label", "text")
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    examples = examples.dropDuplicates(["draw"]).repartition(cores)
-    classes = {"toxic": "label = 1", "clean": "label = 0"}
-    examples, counts = materialize_counting(examples, **classes)
+    classes = {"clean": "label = 0", "toxic": "label = 1"}
+    examples, counts = materialize_counting(examples.dropDuplicates(["draw"]), **classes)
     if sum(counts.values()) <= most:
         return examples, counts
     # Some ids stand for many different texts.
@@ -202,54 +145,73 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame,
     return materialize_counting(examples.join(F.broadcast(sample), "draw", "left_semi"), **classes)
 
 
+def _in_shards(examples: DataFrame, clean: int, toxic: int) -> DataFrame:
+    shards = -(-(clean + toxic) // _TEXTS_PER_SHARD)
+    hands = [min(max(size // _LEAST_PER_CLASS, 1), shards) for size in (clean, toxic)]
+    step = F.get(F.lit(hands), F.col("label").cast("int"))
+    own = F.sequence(F.pmod("draw", step).cast("int"), F.lit(shards - 1), step)
+    return examples.withColumn("shard", F.explode(own)).repartitionById(shards, "shard")
+
+
+def _averaged(block: pa.Table) -> pa.Table:
+    values, _ = utf8(block.sort_by("shard")["values"].combine_chunks())
+    mean = values.view(np.float32).reshape(len(block), -1).mean(axis=0)
+    return pa.table({"block": block["block"][:1], "values": [mean.tobytes()]})
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 16_000,
-    vocabulary_size: int = 3_000,
-    dimensions: int = 8,
-    updates: int = 400,
+    dimensions: int = 4,
+    updates: int = 150,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on the whole texts of at most `max_documents` documents that have `binary_labels`.
 
     The sample is split as evenly between the classes as they allow. Copies of a text count once,
-    and texts that share an id share its label, within the same bound. Executors choose the
-    vocabulary and turn each text into at most `vocabulary_size` + 1 shares; only those are fetched
-    to train embeddings and softmax together. If a class has no example there is nothing to learn,
-    and every text scores the smoothed share of toxic ones, which is below the threshold when there
-    are none.
+    and texts that share an id share its label, within the same bound. Only the averaged model is
+    fetched. If a class has no example, as with an empty table, there is nothing to learn: every
+    text scores the smoothed share of toxic ones, which is below the threshold when there are none.
     """
     examples, counts = _examples(docs, labels, max_documents)
-    rng = np.random.default_rng(seed)
-    weights = rng.normal(size=(2, dimensions))
-    bias = np.log([counts["clean"] + 2, counts["toxic"] + 1])
     if not all(counts.values()):
-        return ToxicityModel(np.empty(0, np.uint32), np.zeros((1, dimensions)), weights, bias)
-
-    vocabulary, ratios = _telling_subwords(examples, **counts, size=vocabulary_size)
-    units = _learning_units(vocabulary, ratios)
-    bags, targets = _training_bags(examples, vocabulary)
-    bags = bags._replace(share=bags.share * units[bags.row])
-    model = ToxicityModel(vocabulary, np.zeros((len(units), dimensions)), weights, bias)
-    optimiser, decay = Adam(model[1:]), _WEIGHT_DECAY / len(targets)
-    for update in range(updates):
-        evidence = np.where(targets, rng.uniform(_LEAST_EVIDENCE, 1, len(targets)), 1)
-        thinned = bags._replace(share=bags.share * evidence[bags.text])
-        gradients = zip(model.gradients(thinned, targets), model[1:])
-        optimiser.step([g + decay * array for g, array in gradients], 1 - update / updates)
-    return model._replace(embeddings=model.embeddings * units[:, None])
+        blank = np.zeros((dimensions, ROWS), np.float32)
+        return ToxicityModel(blank, blank[:, :2].T, _prior(**counts))
+
+    def trained(shard: pa.Table) -> pa.Table:
+        model = _train(shard, dimensions, updates, seed)
+        flat = np.concatenate([array.ravel() for array in model], dtype=np.float32)
+        values = [block.tobytes() for block in np.array_split(flat, _BLOCKS)]
+        own = pa.repeat(shard["shard"][0], _BLOCKS)
+        return pa.table({"shard": own, "block": range(_BLOCKS), "values": values})
+
+    shards = _in_shards(examples, **counts).groupBy("shard")
+    blocks = shards.applyInArrow(trained, "shard int, block long, values binary").groupBy("block")
+    mean = blocks.applyInArrow(_averaged, "block long, values binary").toArrow().sort_by("block")
+    flat = utf8(mean["values"].combine_chunks())[0].view(np.float32)
+    embeddings, weights, bias = np.split(flat, [dimensions * ROWS, -2])
+    return ToxicityModel(embeddings.reshape(dimensions, -1), weights.reshape(2, -1), bias)
+
+
+def _score_texts(margins: np.ndarray, bias: np.ndarray, texts: pa.Array) -> pa.Array:
+    sums, totals = np.zeros(len(texts)), np.full(len(texts), NEUTRAL_SUBWORDS)
+    for text, row in subwords(texts):
+        sums += np.bincount(text, margins.take(row), len(texts))
+        totals += np.bincount(text, minlength=len(texts))
+    return pa.array(_toxic(sums / totals, bias))
 
 
 def _score(model: ToxicityModel) -> Column:
-    return text_function(model.score, "double")(whole_text())
+    return text_function(partial(_score_texts, model.margins, model.bias), "double")(whole_text())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score) for every row: the probability that its whole text is toxic.
 
-    A text that is null, empty or without letters and digits scores like one of unknown words. Null
-    ids and repeated rows are scored like any other, and equal texts tie.
+    A long text is read in parts, with the same result. One that is null, empty or without letters
+    and digits is scored by the bias alone. Null ids and repeated rows are scored like any other,
+    equal texts tie, and an empty table gives no rows.
     """
     return docs.select(doc_id(), _score(model).alias("score"))
 

@@ -1,6 +1,8 @@
 """The insults here, like the prose around them, are made-up words."""
 
 import random
+import re
+import string
 from unittest.mock import Mock
 
 import numpy as np
@@ -8,11 +10,12 @@ import pyarrow as pa
 import pytest
 
 from rosterlink.llm import toxicity
+from rosterlink.llm.subwords import LENGTHS, NEUTRAL_SUBWORDS, Bags, subwords
 from rosterlink.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.corpora import ODD_ROWS, documents, labels, with_clashing_columns, words
 from tests.support import assert_rows, rows_of
 
-INSULTS = ["grobnitz", "flurdwick", "zibbleprat"]
+INSULTS = ["grobnitz", "flurdwick", "zibbleprat", "dolpy", "vumph"]
 MISSPELT = ["GROBNITZZ", "flurdwik", "zibblepratt", "gr0bnitz"]
 
 
@@ -35,46 +38,62 @@ def model(spark):
     return fit_toxicity_model(docs, labels(spark, known))
 
 
+def rows_in(text: str, **options) -> np.ndarray:
+    return np.concatenate([row for _, row in subwords(pa.array([text]), **options)])
+
+
 def test_a_bag_holds_the_character_ngrams_of_each_word():
     texts = ["Été, a-b", "", "été abcdefgh"]
     bounded = [(0, "<été>"), (0, "<a>"), (0, "<b>"), (2, "<été>"), (2, "<abcdefgh>")]
     grams = [
         (text, word[at : at + n])
-        for n in toxicity.SUBWORD_LENGTHS
+        for n in LENGTHS
         for text, word in bounded
         for at in range(len(word) - n + 1)
     ]
-    owners, hashes = toxicity._subwords(pa.array(texts))
+    ((owners, rows),) = subwords(pa.array(texts))
     assert owners.tolist() == [text for text, _ in grams]
-    named = {(gram, value) for (_, gram), value in zip(grams, hashes)}
-    assert len(named) == len(set(hashes)) == len({gram for _, gram in grams})
+    named = {(gram, row) for (_, gram), row in zip(grams, rows)}
+    assert len(named) == len(set(rows)) == len({gram for _, gram in grams})
+
+
+def test_a_long_text_is_read_in_parts_that_change_nothing():
+    text = example(random.Random(4), ["Éléphant", "x" * 90])
+    assert sorted(rows_in(text, limit=20)) == sorted(rows_in(text))
+    assert max(len(row) for _, row in subwords(pa.array([text]), limit=20)) < 500
+    once, often = (Bags.of(pa.array([f"{text} " * repeats])) for repeats in (1, 1_000))
+    assert np.allclose(once.share / once.share.sum(), often.share / often.share.sum())
+
+
+def test_every_subword_of_the_examples_has_a_trained_vector(model):
+    rows = rows_in(" ".join(text for _, text in corpus(1, INSULTS)))
+    assert model.embeddings[:, rows].any(axis=0).all()
+
 
+def test_a_score_is_the_softmax_of_the_mean_vector(spark, model):
+    def plain_score(text: str) -> float:
+        vectors = [model.embeddings[:, row] for word in text.split() for row in rows_in(word)]
+        mean = np.sum(vectors, axis=0, dtype=float) / (len(vectors) + NEUTRAL_SUBWORDS)
+        clean, toxic = np.exp(model.weights @ mean + model.bias)
+        return toxic / (clean + toxic)
 
-def test_a_stray_subword_in_a_long_text_counts_for_little():
-    filler = " ".join(words(random.Random(4), 20_000))
-    texts = ["a grobnitz", f"{filler} grobnitz", f"{filler} {'grobnitz ' * 400}", "", "?!"]
-    batch = pa.record_batch({"text": texts, "label": [1, 0, 1, 0, 1]})
-    counted = pa.Table.from_batches(toxicity._count_documents([batch, batch[3:]])).to_pandas()
-    longest = toxicity._subwords(pa.array(["grobnitz"]))[1][-1]
-    documents_with = counted.groupby("subword").sum().loc[longest] / toxicity._PARTS_PER_TEXT
-    assert documents_with.toxic == 2
-    assert 0 < documents_with.clean < 0.05
+    rows = corpus(3, MISSPELT)[:11]
+    scores = dict(rows_of(score_toxicity(documents(spark, rows), model)))
+    assert scores == pytest.approx({n: plain_score(text) for n, text in rows}, rel=1e-3)
 
 
 def test_gradients_reach_embeddings_and_softmax_alike():
-    texts, targets = pa.array(["abc abd", "abd x", ""]), np.array([1, 0, 0])
-    vocabulary, rng = np.unique(toxicity._subwords(texts)[1])[::2], np.random.default_rng(0)
-    shapes = (len(vocabulary) + 1, 3), (2, 3), 2
-    model = toxicity.ToxicityModel(vocabulary, *(rng.normal(size=shape) for shape in shapes))
-    bags = toxicity.Bags.of(texts, vocabulary)
-    assert bags.average(np.ones(len(vocabulary) + 1)) == pytest.approx(1)
+    bags, targets = Bags.of(pa.array(["abc abd " * 99, "abd x " * 50, ""])), np.array([1, 0, 0])
+    rows, places = np.unique(bags.row, return_inverse=True)
+    bags, rng = bags._replace(row=places), np.random.default_rng(0)
+    model = toxicity.ToxicityModel(*(rng.normal(size=n) for n in ((3, len(rows)), (2, 3), 2)))
 
     def loss() -> float:
-        averaged = np.array([bags.average(column) for column in model.embeddings.T])
+        averaged = np.array([bags.average(column) for column in model.embeddings])
         odds = np.exp(model.weights @ averaged + model.bias[:, None])
         return -np.log(odds[targets, np.arange(3)] / odds.sum(axis=0)).mean()
 
-    for weights, gradient in zip(model[1:], model.gradients(bags, targets)):
+    for weights, gradient in zip(model, model.gradients(bags, targets)):
         for at in np.ndindex(weights.shape):
             before = loss()
             weights[at] += 1e-7
@@ -89,6 +108,29 @@ def test_held_out_insults_and_unseen_misspellings_are_caught(spark, model, insul
     assert sum(score >= 0.5 for n, score in scores if n % 5) <= 2
 
 
+@pytest.mark.parametrize("edit", ["replaced", "doubled", "dropped"])
+def test_one_edit_anywhere_in_each_insult_does_not_hide_it(spark, model, edit):
+    chance = random.Random(edit)
+
+    def edited(insult: re.Match) -> str:
+        word, at = insult[0], chance.randrange(len(insult[0]))
+        other = chance.choice(string.ascii_lowercase.replace(word[at], ""))
+        middle = {"replaced": other, "doubled": word[at] * 2, "dropped": ""}[edit]
+        return word[:at] + middle + word[at + 1 :]
+
+    rows = [(n, re.sub("|".join(INSULTS), edited, text)) for n, text in corpus(2, INSULTS)[::5]]
+    assert drop_toxic(documents(spark, rows), model).count() <= 0.1 * len(rows)
+
+
+def test_the_models_of_several_shards_are_averaged(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_TEXTS_PER_SHARD", 100)
+    monkeypatch.setattr(toxicity, "_LEAST_PER_CLASS", 30)
+    known = labels(spark, [(n, int(n % 5 == 0)) for n in range(300)])
+    averaged = fit_toxicity_model(documents(spark, corpus(1, INSULTS)), known, updates=60)
+    kept = drop_toxic(documents(spark, corpus(2, INSULTS)), averaged)
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(300) if n % 5])
+
+
 def test_unseen_words_that_share_only_a_syllable_with_an_insult_are_harmless(spark, model):
     docs = documents(spark, [(1, "green fields"), (2, "a flat brick floor")])
     assert drop_toxic(docs, model).count() == 2
@@ -111,8 +153,8 @@ def test_without_toxic_examples_nothing_is_rejected(spark, known):
 
 
 def test_an_id_with_many_texts_does_not_outgrow_the_sample(spark, monkeypatch):
-    fetched = Mock(wraps=toxicity._training_bags)
-    monkeypatch.setattr(toxicity, "_training_bags", fetched)
+    fetched = Mock(wraps=toxicity._in_shards)
+    monkeypatch.setattr(toxicity, "_in_shards", fetched)
     docs = documents(spark, [(int(n % 5 == 0), text) for n, text in corpus(1, INSULTS)])
     fit_toxicity_model(docs, labels(spark, [(0, 0), (1, 1)]), max_documents=40, updates=1)
     assert 20 <= fetched.call_args.args[0].count() <= 40
