@@ -1,9 +1,16 @@
-"""A bidirectional gated recurrent network that labels every byte of a window (Cho et al., 2014).
+"""A bidirectional gated recurrent network that labels every byte of a text (Cho et al., 2014).
 
-Windows are columns of a (steps, windows) array of byte values, filled up with `PADDING`. Both
-directions advance in the same array operations: the first axis of the weights is the direction.
+It reads a stream of symbols: the bytes of any number of texts, with `BOUNDARY` between them. That
+symbol closes all gates, so both directions enter each text with a zero state and carry it to the
+text's end.
+
+To work on many positions at once, the stream is cut into lanes that advance side by side, each
+from a guessed state. A lane is then run again from the state in which the one before it ended,
+until it rejoins its earlier course. When no lane starts from a stale state any more, the result is
+that of reading byte by byte.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -11,8 +18,17 @@ import numpy as np
 
 from rosterlink.llm.training import softmax
 
-# Its input weights stay zero, so the backward direction reaches a text's end with a zero state.
-PADDING = 256
+BOUNDARY = 256
+
+# As many as keep one step's arrays in the processor's cache.
+_LANES = 1024
+# Of each direction. The longer the lanes, the smaller the part of them that is run twice.
+_LOGITS_AT_ONCE = 18 * 1024 * 1024
+_LANES_READ_OUT_AT_ONCE = 16
+_CLOSED = -50
+# States this close differ by little more than their rounding.
+_SAME_STATE = 2e-6
+_STEPS_PER_COMPARISON = 32
 
 
 class _Step(NamedTuple):
@@ -24,82 +40,145 @@ class _Step(NamedTuple):
     state: np.ndarray
 
 
+def _differ(states: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return (abs(states - others) > _SAME_STATE).any(axis=1)
+
+
+class _Direction(NamedTuple):
+    """One direction's weights. The three gates are, in order: reset, keep and proposal."""
+
+    inputs: np.ndarray  # gate, symbol, unit
+    recurrent: np.ndarray  # gate, unit, unit
+    outputs: np.ndarray  # label, unit
+
+    def step(self, symbols: np.ndarray, state: np.ndarray) -> _Step:
+        fed, recalled = self.inputs.take(symbols, axis=1, mode="clip"), state @ self.recurrent
+        gates = np.add(fed[:2], recalled[:2], out=fed[:2])
+        np.exp(np.negative(gates, out=gates), out=gates)
+        gates += 1
+        reset, keep = np.divide(1, gates, out=gates)
+        fed[2] += np.multiply(reset, recalled[2], out=recalled[0])
+        proposal = np.tanh(fed[2], out=fed[2])
+        after = np.subtract(state, proposal, out=recalled[0])
+        after *= keep
+        after += proposal
+        return _Step(state, reset, keep, recalled[2], proposal, after)
+
+    def steps(self, lanes: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
+        for symbols in lanes:
+            yield (step := self.step(symbols, state))
+            state = step.state
+
+    def sweep(self, lanes: np.ndarray, start: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """What the states add to the logits, by (step, lane, label), and the last lane's end."""
+        length, width = lanes.shape
+        logits = np.empty((length, width, len(self.outputs)), self.outputs.dtype)
+        read_out = self.outputs.T.copy()
+        stretches = range(0, length, _STEPS_PER_COMPARISON)
+        # The state in which each lane entered each stretch, and last that in which it ended.
+        course = np.full((len(stretches) + 1, width, self.outputs.shape[1]), np.inf, logits.dtype)
+        running, state = np.arange(width), np.zeros_like(course[0])
+        state[0] = start
+        while len(running):
+            course[0, running] = state
+            for reached, first in enumerate(stretches, start=1):
+                own = running if len(running) < width else slice(None)
+                for at in range(first, min(first + _STEPS_PER_COMPARISON, length)):
+                    state = self.step(lanes[at, own], state).state
+                    logits[at, own] = state @ read_out
+                is_apart = _differ(state, course[reached, own])
+                course[reached, own] = state
+                running, state = running[is_apart], state[is_apart]
+                if not len(running):
+                    break
+            running = 1 + np.flatnonzero(_differ(course[-1, :-1], course[0, 1:]))
+            state = course[-1, running - 1]
+        return logits, course[-1, -1]
+
+    def gradients(self, lanes: np.ndarray, steps: list[_Step], errors: np.ndarray) -> "_Direction":
+        """Backpropagation through time, of the errors of the logits by (step, lane, label)."""
+        to_fed = np.empty((3, *lanes.shape, self.inputs.shape[-1]), errors.dtype)
+        to_recurrent, to_outputs = np.zeros_like(self.recurrent), np.zeros_like(self.outputs)
+        transposed, carried = self.recurrent.swapaxes(1, 2).copy(), 0
+        for at in reversed(range(len(steps))):
+            before, reset, keep, recalled, proposal, state = steps[at]
+            to_outputs += errors[at].T @ state
+            to_state = errors[at] @ self.outputs + carried
+            renewed = to_state * (1 - keep)
+            to_fed[2, at] = to_proposal = renewed * (1 - proposal * proposal)
+            to_fed[1, at] = renewed * keep * (before - proposal)
+            to_fed[0, at] = to_proposal * recalled * reset * (1 - reset)
+            to_recalled = to_fed[:, at].copy()
+            to_recalled[2] *= reset
+            to_recurrent += before.T @ to_recalled
+            carried = to_state * keep + (to_recalled @ transposed).sum(axis=0)
+
+        to_inputs = np.zeros_like(self.inputs)
+        for gate, unit in np.ndindex(3, to_fed.shape[-1]):
+            sums = np.bincount(lanes.ravel(), to_fed[gate, ..., unit].ravel(), BOUNDARY)
+            to_inputs[gate, :BOUNDARY, unit] = sums[:BOUNDARY]
+        return _Direction(to_inputs, to_recurrent, to_outputs)
+
+
 class Network(NamedTuple):
-    """The weights. The three gates are, in order: reset, keep and proposal."""
+    """The weights of a `_Direction`, stacked for forward and backward, and each label's bias."""
 
-    inputs: np.ndarray  # direction, gate, byte, unit
-    recurrent: np.ndarray  # direction, gate, unit, unit
-    outputs: np.ndarray  # direction, label, unit
-    bias: np.ndarray  # label
+    inputs: np.ndarray
+    recurrent: np.ndarray
+    outputs: np.ndarray
+    bias: np.ndarray
 
     @classmethod
     def random(cls, units: int, labels: int, rng: np.random.Generator) -> "Network":
         def normal(scale: float, *shape: int) -> np.ndarray:
             return rng.normal(0, scale, shape).astype(np.float32)
 
-        inputs = normal(0.1, 2, 3, PADDING + 1, units)
+        inputs = normal(0.1, 2, 3, BOUNDARY + 1, units)
         inputs[:, 1] += 1.5  # Start out remembering, so that gradients reach far back.
-        inputs[:, :, PADDING] = 0
+        inputs[:, :, BOUNDARY] = [[_CLOSED], [_CLOSED], [0]]
         recurrent = normal(0.5 / units**0.5, 2, 3, units, units)
         return cls(inputs, recurrent, normal(0.3, 2, labels, units), np.zeros(labels, np.float32))
 
-    def _steps(self, windows: np.ndarray) -> Iterator[_Step]:
-        state = np.zeros((2, windows.shape[1], self.inputs.shape[-1]), self.inputs.dtype)
-        fed = np.empty((2, 3, *state.shape[1:]), state.dtype)
-        for both in zip(windows, windows[::-1]):
-            for direction, symbols in enumerate(both):
-                self.inputs[direction].take(symbols, axis=1, out=fed[direction], mode="clip")
-            recalled = state[:, None] @ self.recurrent
-            gates = fed[:, :2] + recalled[:, :2]
-            np.exp(np.negative(gates, out=gates), out=gates)
-            gates += 1
-            reset, keep = np.divide(1, gates, out=gates).swapaxes(0, 1)
-            proposal = np.tanh(fed[:, 2] + reset * recalled[:, 2])
-            before, state = state, proposal + keep * (state - proposal)
-            yield _Step(before, reset, keep, recalled[:, 2], proposal, state)
-
-    def _read_out(self, states: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The states by (direction, position, unit) and the probabilities by (label, position)."""
-        aligned = np.concatenate([s[0] for s in states] + [s[1] for s in reversed(states)])
-        aligned = aligned.reshape(2, -1, aligned.shape[-1])
-        forward, backward = self.outputs @ aligned.swapaxes(1, 2)
-        return aligned, softmax(forward + backward + self.bias[:, None])
-
-    def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """By (label, step, window); zero at padding."""
-        _, probabilities = self._read_out([step.state for step in self._steps(windows)])
-        return probabilities.reshape(-1, *windows.shape) * (windows != PADDING)
-
-    def gradients(self, windows: np.ndarray, labels: np.ndarray) -> "Network":
-        """Of the mean cross-entropy of all bytes, by backpropagation through time.
-
-        Each window has one label, which is the target of each of its bytes.
-        """
-        steps = list(self._steps(windows))
-        aligned, errors = self._read_out([step.state for step in steps])
-        is_byte = (windows != PADDING).ravel()
-        errors[np.tile(labels, len(windows)), np.arange(windows.size)] -= 1
-        errors *= is_byte / is_byte.sum()
-
-        from_outputs = (errors.T @ self.outputs).reshape(2, *windows.shape, -1)
-        from_outputs[1] = from_outputs[1, ::-1].copy()
-        to_fed = np.empty((2, 3, *from_outputs.shape[1:]), errors.dtype)
-        to_recurrent, carried = np.zeros_like(self.recurrent), 0
-        transposed = self.recurrent.swapaxes(2, 3).copy()
-        for at, (before, reset, keep, recalled, proposal, _) in reversed(list(enumerate(steps))):
-            to_state = from_outputs[:, at] + carried
-            renewed = to_state * (1 - keep)
-            to_fed[:, 2, at] = to_proposal = renewed * (1 - proposal * proposal)
-            to_fed[:, 1, at] = renewed * keep * (before - proposal)
-            to_fed[:, 0, at] = to_proposal * recalled * reset * (1 - reset)
-            to_recalled = to_fed[:, :, at].copy()
-            to_recalled[:, 2] *= reset
-            to_recurrent += before.swapaxes(1, 2)[:, None] @ to_recalled
-            carried = to_state * keep + (to_recalled @ transposed).sum(axis=1)
-
-        to_inputs = np.zeros_like(self.inputs)
-        for direction, symbols in enumerate((windows.ravel(), windows[::-1].ravel())):
-            for gate, unit in np.ndindex(3, to_fed.shape[-1]):
-                sums = np.bincount(symbols, to_fed[direction, gate, ..., unit].ravel(), PADDING)
-                to_inputs[direction, gate, :PADDING, unit] = sums[:PADDING]
-        return Network(to_inputs, to_recurrent, errors @ aligned, errors.sum(axis=1))
+    def _directions(self) -> Iterator[_Direction]:
+        return map(_Direction, self.inputs, self.recurrent, self.outputs)
+
+    def probabilities(self, stream: np.ndarray) -> Iterator[np.ndarray]:
+        """By (label, position), for one piece of a non-empty stream after another."""
+        longest = max(_LOGITS_AT_ONCE // (_LANES * len(self.bias)), _STEPS_PER_COMPARISON)
+
+        def in_lanes(block: np.ndarray) -> np.ndarray:
+            """By (step, lane). Only the stream's last block can need padding."""
+            length = min(max(-(-len(block) // _LANES), math.isqrt(len(block))), longest)
+            padded = np.pad(block, (0, -len(block) % length), constant_values=BOUNDARY)
+            return np.ascontiguousarray(padded.reshape(-1, length).T)
+
+        forward, backward = self._directions()
+        blocks = np.split(stream, range(_LANES * longest, len(stream), _LANES * longest))
+        from_left, from_right = 0, [0]
+        for block in reversed(blocks[1:]):
+            from_right.append(backward.sweep(np.flip(in_lanes(block)), from_right[-1])[1].copy())
+        for block in blocks:
+            ahead, from_left = forward.sweep(lanes := in_lanes(block), from_left)
+            behind = backward.sweep(np.flip(lanes), from_right.pop())[0][::-1, ::-1]
+            for first in range(0, lanes.shape[1], _LANES_READ_OUT_AT_ONCE):
+                some = slice(first, first + _LANES_READ_OUT_AT_ONCE)
+                both = ahead[:, some].T.copy() + behind[:, some].T.copy()
+                in_order = both.reshape(len(self.bias), -1)[:, : len(block) - first * len(lanes)]
+                yield softmax(in_order + self.bias[:, None])
+
+    def gradients(self, passages: np.ndarray, labels: np.ndarray) -> "Network":
+        """Of the mean cross-entropy of all bytes. Symbols and labels are by (position, passage)."""
+        zero = np.zeros((passages.shape[1], self.inputs.shape[-1]), self.inputs.dtype)
+        runs = [
+            (direction, way, list(direction.steps(passages[::way], zero)))
+            for direction, way in zip(self._directions(), (1, -1))
+        ]
+        logits = self.bias + sum(
+            np.stack([step.state for step in steps[::way]]) @ direction.outputs.T
+            for direction, way, steps in runs
+        )
+        is_byte = passages != BOUNDARY
+        errors = softmax(logits.T.copy()).T - (labels[..., None] == np.arange(len(self.bias)))
+        errors = np.ascontiguousarray(errors * (is_byte / is_byte.sum())[..., None], zero.dtype)
+        parts = [own.gradients(passages[::way], steps, errors[::way]) for own, way, steps in runs]
+        return Network(*map(np.stack, zip(*parts)), errors.sum(axis=(0, 1)))

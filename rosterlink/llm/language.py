@@ -1,10 +1,11 @@
 """Language identification by a bidirectional recurrent network over bytes.
 
-The network reads a text in consecutive windows and gives each byte a probability for each language.
-A document's probabilities are the mean over all its bytes. Labelling is one pass without a shuffle.
+The network reads a whole text in both directions, and gives each byte a probability for each
+language. A document's probabilities are the mean over all its bytes. Labelling is one pass without
+a shuffle.
 """
 
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,28 +16,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.llm.corpus import doc_id, text_function, whole_text
-from rosterlink.llm.gru import PADDING, Network
-from rosterlink.llm.texts import expand, offsets_of, utf8
+from rosterlink.llm.gru import BOUNDARY, Network
+from rosterlink.llm.texts import utf8
 from rosterlink.llm.training import Adam, balanced_sample
 
 UNDETERMINED = "und"
-WINDOW_BYTES = 64
 
-_WINDOWS_PER_EXAMPLE = 8
-_WINDOWS_PER_UPDATE = 64
-# As many as keep one step's arrays in the processor's cache.
-_WINDOWS_AT_ONCE = 1024
-_SLICE_BYTES = 2 * 1024 * 1024
+_PASSAGE_BYTES = 96
+_PASSAGES_PER_UPDATE = 64
+_SLICE_BYTES = 4_500_000
 
 
 def _has_letter() -> Column:
     return whole_text().rlike(r"\p{L}")
 
 
-def _as_columns(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The windows that begin at `starts`, padded from `ends` on."""
-    at = starts + np.arange(WINDOW_BYTES)[:, None]
-    return np.where(at < ends, data.take(at, mode="clip"), np.intp(PADDING))
+def _as_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of the texts, each followed by a boundary, and the texts' offsets in them."""
+    data, offsets = utf8(pc.ascii_lower(texts))
+    stream = np.insert(data.astype(np.uint16), offsets[1:], BOUNDARY)
+    return stream, offsets + np.arange(len(offsets))
 
 
 class LanguageModel(NamedTuple):
@@ -46,27 +45,28 @@ class LanguageModel(NamedTuple):
     network: Network
 
     def _labelled(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For some windows at a time: their texts, and probabilities by (label, byte, window)."""
-        data, offsets = utf8(pc.ascii_lower(texts))
-        text, rank = expand(-(-np.diff(offsets) // WINDOW_BYTES))
-        starts, ends = offsets[text] + rank * WINDOW_BYTES, offsets[text + 1]
-        for first in range(0, len(text), _WINDOWS_AT_ONCE):
-            some = slice(first, first + _WINDOWS_AT_ONCE)
-            windows = _as_columns(data, starts[some], ends[some])
-            yield text[some], self.network.probabilities(windows)
+        """Piece by piece: each text's offset, and probabilities that are zero at boundaries."""
+        stream, offsets = _as_stream(texts)
+        done = 0
+        for probabilities in self.network.probabilities(stream):
+            size = probabilities.shape[1]
+            probabilities[:, np.flatnonzero(stream[done : done + size] == BOUNDARY)] = 0
+            yield (offsets - done).clip(0, size), probabilities
+            done += size
 
     def pooled(self, texts: pa.Array) -> np.ndarray:
         """The mean probabilities of each text's bytes, by (text, language); 0 for an empty text."""
         sums = np.zeros((len(texts), len(self.languages)))
-        for text, probabilities in self._labelled(texts):
-            np.add.at(sums, text, probabilities.sum(axis=1).T)
+        for offsets, probabilities in self._labelled(texts):
+            present = np.flatnonzero(np.diff(offsets))
+            sums[present] += np.add.reduceat(probabilities, offsets[present], axis=1).T
         totals = sums.sum(axis=1, keepdims=True)
         return np.divide(sums, totals, out=sums, where=totals > 0)
 
     def spans(self, texts: pa.Array) -> pa.ListArray:
         """For each text, its longest runs of bytes that have the same likeliest language."""
-        parts = [p.argmax(axis=0).T[p.any(axis=0).T] for _, p in self._labelled(texts)]
-        labels = np.concatenate([np.empty(0, np.intp), *parts])
+        parts = [p.argmax(axis=0).astype(np.int16)[p.any(axis=0)] for _, p in self._labelled(texts)]
+        labels = np.concatenate(parts)
         _, offsets = utf8(texts)
         edges = np.union1d(np.flatnonzero(np.diff(labels)) + 1, offsets)
         bounds = np.searchsorted(edges, offsets)
@@ -77,21 +77,44 @@ class LanguageModel(NamedTuple):
         return pa.ListArray.from_arrays(bounds, spans)
 
 
-def _drawn_windows(texts: pa.Array) -> pa.Array:
-    """Some windows from anywhere in each text, the same on every run."""
-
-    def drawn(text: bytes) -> list[bytes]:
-        starts = np.arange(0, len(text), WINDOW_BYTES)
-        np.random.default_rng(zlib.crc32(text)).shuffle(starts)
-        return [text[start : start + WINDOW_BYTES] for start in starts[:_WINDOWS_PER_EXAMPLE]]
-
-    encoded = pc.ascii_lower(texts).cast(pa.binary()).to_pylist()
-    return pa.array(map(drawn, encoded), pa.list_(pa.binary()))
+def _sample(docs: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
+    """Whole (text, label) in sorted order. They are chosen by their sizes before any is moved."""
+    examples = docs.select(whole_text(), F.expr("string(lang) AS label"))
+    examples = examples.withColumn("draw", F.xxhash64("text", "label"))
+    measures = F.struct("draw", F.when(_has_letter(), F.octet_length("text"))).alias("measures")
+    drawn = sorted(balanced_sample(examples, "draw", max_documents, measures).collect())
+    taken, chosen = Counter({label: 0 for _, label in drawn}), []
+    for (draw, size), label in drawn:
+        if size and taken[label] < max_bytes / len(taken):
+            taken[label] += size
+            chosen.append(draw)
+    wanted = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
+    texts = examples.join(F.broadcast(wanted), "draw").dropDuplicates(["draw"]).toArrow()
+    return texts.sort_by([("label", "ascending"), ("draw", "ascending")])
+
+
+def _passages(
+    stream: np.ndarray, bounds: np.ndarray, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols and labels by (position, passage); language `i` lies between `bounds[i:i + 2]`.
+
+    A passage joins two pieces from anywhere in the stream, so that the network learns to let go of
+    a language. In some a boundary lies between them, for the sake of texts of a word or two.
+    """
+    labels = rng.integers(len(bounds) - 1, size=(2, _PASSAGES_PER_UPDATE))
+    starts = rng.integers(np.diff(bounds)[labels])
+    joint, place = rng.integers(_PASSAGE_BYTES, size=len(labels.T)), np.arange(_PASSAGE_BYTES)
+    label, start = (np.where(place[:, None] < joint, *pair) for pair in (labels, starts))
+    passages = stream[bounds[label] + (start + place[:, None]) % np.diff(bounds)[label]]
+    parted = np.arange(0, len(joint), 3)
+    passages[joint[parted], parted] = BOUNDARY
+    return passages, label
 
 
 def fit_language_model(
     docs: DataFrame,
     max_documents: int = 4_000,
+    max_bytes: int = 64 * 1024 * 1024,
     units: int = 8,
     updates: int = 300,
     learning_rate: float = 0.05,
@@ -99,32 +122,20 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on the `text` and `lang` of at most `max_documents` documents, even among languages.
 
-    Eight windows of each are fetched, so memory does not depend on the texts' lengths. Documents
-    without a language or a letter teach nothing; with no others, the model answers `und`. The
-    default of eight `units` per direction suits a handful of languages; raise it and the number of
-    `updates` for more.
+    Texts are fetched whole, and every update draws afresh from all their bytes. A language takes
+    no further document once it has its share of `max_bytes`. Documents without a language or a
+    letter teach nothing; with no others, the model answers `und`. The default of eight `units` per
+    direction suits a handful of languages; raise it and the number of `updates` for more.
     """
-    examples = docs.select(whole_text(), F.expr("string(lang) AS label"))
-    drawn = text_function(_drawn_windows, "array<binary>")("text")
-    windows = F.when(_has_letter(), drawn).alias("windows")
-    sample = balanced_sample(examples, "text", max_documents, windows)
-    table = sample.selectExpr("label", "explode(windows) AS window").toArrow()
-    table = table.sort_by([("label", "ascending"), ("window", "ascending")])
-
-    rng = np.random.default_rng(seed)
+    table, rng = _sample(docs, max_documents, max_bytes), np.random.default_rng(seed)
     if not len(table):
         return LanguageModel((UNDETERMINED,), Network.random(units, 1, rng))
-    languages, sizes = np.unique(table["label"].to_numpy(), return_counts=True)
-    data, offsets = utf8(table["window"].combine_chunks())
+    languages, firsts = np.unique(table["label"].to_numpy(), return_index=True)
+    stream, offsets = _as_stream(table["text"].combine_chunks())
     network = Network.random(units, len(languages), rng)
     optimiser = Adam(network)
     for update in range(updates):
-        labels = rng.integers(len(languages), size=_WINDOWS_PER_UPDATE)
-        picked = offsets_of(sizes)[labels] + rng.integers(sizes[labels])
-        # A quarter of the windows are cut short, for the sake of texts of a word or two.
-        lengths = rng.integers(1, 4 * WINDOW_BYTES, size=len(picked))
-        ends = np.minimum(offsets[picked + 1], offsets[picked] + lengths)
-        gradients = network.gradients(_as_columns(data, offsets[picked], ends), labels)
+        gradients = network.gradients(*_passages(stream, offsets[[*firsts, -1]], rng))
         norm = sum(float(np.square(gradient).sum()) for gradient in gradients) ** 0.5
         clipped = [gradient / max(norm, 1) for gradient in gradients]
         optimiser.step(clipped, learning_rate * (1 - update / updates))
@@ -136,7 +147,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the pooled probability of the likeliest language, and a tie goes to the first in
     sorted order. A text that is null, empty or without a letter is `und` with score 0. Null ids and
-    repeated rows are labelled like any other.
+    repeated rows are labelled like any other, and an empty table gives no rows.
     """
 
     def likeliest(texts: pa.Array) -> pa.Array:

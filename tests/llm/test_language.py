@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rosterlink.llm.gru import PADDING, Network
+from rosterlink.llm import gru, language
+from rosterlink.llm.gru import BOUNDARY, Network
 from rosterlink.llm.language import fit_language_model, identify_languages, language_spans
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, documents, prose, with_clashing_columns
 from tests.support import assert_rows, plan_of, rows_of
@@ -22,15 +24,29 @@ def model(spark):
     return fit_language_model(docs, updates=80)
 
 
+def byte_by_byte(network: Network, text: bytes) -> np.ndarray:
+    """The textbook recurrence over one text, by (label, position)."""
+    logits = np.tile(network.bias.astype(float), (len(text), 1))
+    for inputs, recurrent, outputs, way in zip(*network[:3], (1, -1)):
+        state = np.zeros(inputs.shape[-1])
+        for at in range(len(text))[::way]:
+            fed, recalled = inputs[:, text[at]], state @ recurrent
+            reset, keep = 1 / (1 + np.exp(-fed[:2] - recalled[:2]))
+            state = keep * state + (1 - keep) * np.tanh(fed[2] + reset * recalled[2])
+            logits[at] += outputs @ state
+    return np.exp(logits.T) / np.exp(logits).sum(axis=1)
+
+
 def test_backpropagation_matches_numerical_gradients():
     rng = np.random.default_rng(0)
     network = Network(*(array.astype(float) for array in Network.random(3, 2, rng)))
-    windows, targets = rng.integers(4, size=(6, 3)), np.array([0, 1, 1])
-    windows[4:, 1] = PADDING
+    windows, targets = rng.integers(4, size=(6, 3)), rng.integers(2, size=(6, 3))
+    windows[3, 1] = BOUNDARY
 
     def loss() -> float:
-        right = network.probabilities(windows)[targets, :, np.arange(3)].T
-        return -np.log(right[windows != PADDING]).mean()
+        found = [next(network.probabilities(symbols)) for symbols in windows.T]
+        right = np.array([own[labels, np.arange(6)] for own, labels in zip(found, targets.T)]).T
+        return -np.log(right[windows != BOUNDARY]).mean()
 
     for weights, gradient in zip(network, network.gradients(windows, targets)):
         for at in np.ndindex(weights[:, :, :4].shape if weights.ndim == 4 else weights.shape):
@@ -40,14 +56,42 @@ def test_backpropagation_matches_numerical_gradients():
             weights[at] -= 1e-7
 
 
-def test_a_label_depends_on_both_sides_but_not_on_padding():
+def test_a_label_depends_on_both_sides_but_not_on_other_texts():
     network = Network.random(4, 2, np.random.default_rng(0))
 
     def middle(*symbols: int) -> float:
-        return network.probabilities(np.array(symbols)[:, None])[0, 1, 0]
+        return next(network.probabilities(np.array(symbols)))[0, 1]
 
     assert middle(9, 2, 3) != middle(1, 2, 3) != middle(1, 2, 9)
-    assert middle(1, 2, 3, PADDING, PADDING) == pytest.approx(middle(1, 2, 3))
+    assert middle(1, 2, 3, BOUNDARY, 9) == pytest.approx(middle(1, 2, 3))
+
+
+@pytest.mark.parametrize("lanes, logits", [(5, 2_000), (1_024, 10**7)])
+@pytest.mark.parametrize("memory", [0, 6])
+def test_states_are_carried_through_a_long_text(monkeypatch, lanes, logits, memory):
+    monkeypatch.setattr(gru, "_LANES", lanes)
+    monkeypatch.setattr(gru, "_LOGITS_AT_ONCE", logits)
+    network = Network.random(4, 3, np.random.default_rng(1))
+    network.inputs[:, 1, :BOUNDARY] += memory
+    text = prose(random.Random(4), 300, "cc").encode()
+    found = np.hstack(list(network.probabilities(np.array(list(text)))))
+    assert np.allclose(found, byte_by_byte(network, text), atol=2e-5)
+
+
+def test_a_document_is_the_mean_of_its_bytes(model):
+    chance = random.Random(5)
+    texts = [prose(chance, 200, "aa") + prose(chance, 300, "bb"), "", "ка", prose(chance, 9, "cc")]
+    for text, pooled in zip(texts, model.pooled(pa.array(texts))):
+        expected = byte_by_byte(model.network, text.encode()).mean(axis=1) if text else 0
+        assert np.allclose(pooled, expected, atol=1e-5)
+
+
+def test_the_sample_is_of_whole_texts_within_its_bounds(spark):
+    rows = corpus(1, 150)
+    docs, texts = documents(spark, rows + rows[:1] * 50), {row[1] for row in rows}
+    assert sorted(language._sample(docs, 1_000, 10**6)["text"].to_pylist()) == sorted(texts)
+    few = language._sample(docs, 1_000, 3)
+    assert few["label"].to_pylist() == ["aa", "bb", "cc"] and set(few["text"].to_pylist()) < texts
 
 
 def test_held_out_documents_get_their_language(spark, model):
