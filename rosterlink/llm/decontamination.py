@@ -3,9 +3,12 @@
 Every window of consecutive words of the benchmark goes into a broadcast hash set. Documents are
 scanned where they lie: each of their windows is looked up by hash, and every hit is confirmed on
 the words themselves. A benchmark too large for one broadcast is taken in blocks, a pass for each.
+Between passes only the findings of the texts that were hit are kept.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 
 from rosterlink.llm.corpus import doc_id, private_name, text_function, whole_text
 from rosterlink.llm.texts import PhraseHasher, Words, expand, offsets_of
+from rosterlink.operators.frames import aggregate
+from rosterlink.operators.joins import lookup_join
 from rosterlink.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -46,17 +51,34 @@ def _same_words(left: Words, at_left: np.ndarray, right: Words, at_right: np.nda
     return same
 
 
+def _repeats_previous(
+    words: Words, hashes: np.ndarray, first: np.ndarray, length: np.ndarray
+) -> np.ndarray:
+    """Which of some windows have the very words of the one before them."""
+    repeats = np.zeros(len(hashes), bool)
+    likely = 1 + np.flatnonzero((hashes[1:] == hashes[:-1]) & (length[1:] == length[:-1]))
+    for some in np.split(likely, range(_CONFIRMED_AT_ONCE, len(likely), _CONFIRMED_AT_ONCE)):
+        window, rank = expand(length[some])
+        same = _same_words(words, first[some][window] + rank, words, first[some - 1][window] + rank)
+        repeats[some] = np.bincount(window[~same], minlength=len(some)) == 0
+    return repeats
+
+
 class _WindowSet(NamedTuple):
-    """The windows of a block of items, in the order of their hashes."""
+    """The distinct windows of a block of items, in the order of their hashes.
+
+    Window `i` is in the items `holders[bounds[i] : bounds[i + 1]]`.
+    """
 
     words: tuple
     item_ids: list[str | None]
     lengths: list[int]
     occupied: np.ndarray
     hashes: np.ndarray
-    item: np.ndarray
     first: np.ndarray
     length: np.ndarray
+    holders: np.ndarray
+    bounds: np.ndarray
 
     @classmethod
     def of(cls, items: pa.Table, window_words: int) -> "_WindowSet":
@@ -66,10 +88,12 @@ class _WindowSet(NamedTuple):
         occupied = np.zeros(1 << max(16, (_SLOTS_PER_WINDOW * len(hashes)).bit_length()), bool)
         occupied[hashes % len(occupied)] = True
         order = np.argsort(hashes)
-        windows = (column[order].astype(np.int32) for column in (item, first, end - first))
-        lengths = np.unique(end - first).tolist()
-        ids = items["item_id"].to_pylist()
-        return cls(tuple(words), ids, lengths, occupied, hashes[order], *windows)
+        item, *spans = (column[order].astype(np.int32) for column in (item, first, end - first))
+        distinct = np.flatnonzero(~_repeats_previous(words, hashes[order], *spans))
+        windows = (column[distinct] for column in (hashes[order], *spans))
+        ids, lengths = items["item_id"].to_pylist(), np.unique(end - first).tolist()
+        bounds = np.append(distinct, len(item))
+        return cls(tuple(words), ids, lengths, occupied, *windows, item, bounds)
 
     def _candidates(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places in `hashes` with the windows that have the same hash, some at a time."""
@@ -82,7 +106,7 @@ class _WindowSet(NamedTuple):
             yield at[hit], low[hit] + pair - offsets[hit]
 
     def occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For some occurrences at a time: their texts, their items, and all their words."""
+        """For some occurrences at a time: their texts, their windows, and all their words."""
         hasher, total, own = PhraseHasher(words.hashes()), len(words.starts), Words(*self.words)
         for length in (length for length in self.lengths if length <= total):
             hashes = hasher(slice(total - length + 1), slice(length, None))
@@ -93,7 +117,13 @@ class _WindowSet(NamedTuple):
                 here = np.add.outer(at[fits], np.arange(length))
                 there = np.add.outer(self.first[window], np.arange(length))
                 same = _same_words(words, here, own, there).all(axis=1)
-                yield text[same], self.item[window[same]], here[same]
+                yield text[same], window[same], here[same]
+
+    def _items_of(self, windows: set[int]) -> list[str | None]:
+        is_holder = np.zeros(len(self.item_ids), bool)
+        for window in windows:
+            is_holder[self.holders[self.bounds[window] : self.bounds[window + 1]]] = True
+        return [self.item_ids[item] for item in np.flatnonzero(is_holder)]
 
     def scan(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
         """The findings in each text, together with those of earlier blocks."""
@@ -104,10 +134,13 @@ class _WindowSet(NamedTuple):
             items[text].update(found["item_ids"])
             for span in found["spans"]:
                 is_hit[words.bounds[text] :][span["first_word"] : span["end_word"]] = True
-        for hit_texts, hit_items, hit_words in self.occurrences(words):
+        windows = defaultdict(set)
+        for hit_texts, hit_windows, hit_words in self.occurrences(words):
             is_hit[hit_words] = True
-            for text, item in set(zip(hit_texts.tolist(), hit_items.tolist())):
-                items[text].add(self.item_ids[item])
+            for text, window in zip(hit_texts.tolist(), hit_windows.tolist()):
+                windows[text].add(window)
+        for text, own in windows.items():
+            items[text].update(self._items_of(own))
 
         spans = [_spans(words, is_hit, text) if hit else [] for text, hit in enumerate(items)]
         fields = {
@@ -141,15 +174,26 @@ def _window_sets(benchmark: DataFrame, window_words: int, block_bytes: int) -> I
 def _scanned(docs: DataFrame, window_sets: Iterator[_WindowSet], name: str) -> DataFrame:
     """The rows with their findings in one more column."""
 
-    def findings(windows: _WindowSet) -> Column:
+    def findings(windows: _WindowSet, earlier: Column) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(tuple(windows))
         scan = text_function(lambda *columns: _WindowSet(*shared.value).scan(*columns), _FINDINGS)
-        return scan(whole_text(), name)
+        return scan(whole_text(), earlier)
+
+    nothing, digest = F.expr("struct(0, array(), array())").cast(_FINDINGS), private_name()
+    keyed = docs.withColumn(digest, F.sha2(whole_text(), 256))
+    last, hits = next(window_sets), []
+    for windows in window_sets:
+        found = keyed.select(digest, findings(windows, nothing).alias("found"))
+        hits.append(materialize(found.where("size(found.spans) > 0").dropDuplicates([digest])))
+    if not hits:
+        return docs.withColumn(name, findings(last, nothing))
 
-    docs = docs.withColumn(name, F.expr("struct(0, array(), array())").cast(_FINDINGS))
-    for number, windows in enumerate(window_sets):
-        docs = (materialize(docs) if number else docs).withColumn(name, findings(windows))
-    return docs
+    lists = ", ".join(f"flatten(collect_list(found.{field}))" for field in ("item_ids", "spans"))
+    together = {name: f"cast(struct(0, {lists}) AS {_FINDINGS})"}
+    earlier = aggregate(reduce(DataFrame.union, hits), [digest], **together)
+    packed = keyed.select(digest, F.struct(docs["*"]).alias("row"))
+    joined = lookup_join(packed, earlier, [digest], ["row.doc_id"]).select("row.*", name)
+    return joined.withColumn(name, findings(last, F.coalesce(name, nothing)))
 
 
 def find_contamination(
@@ -167,6 +211,7 @@ def find_contamination(
 
     Null and empty texts have no words and match nothing. Repeated items count once; one without an
     id marks words but is not listed. Null ids and repeated documents are scanned like any other.
+    An empty benchmark finds nothing, and an empty table of documents gives no rows.
     """
     window_sets = _window_sets(benchmark, window_words, block_bytes)
     found = _scanned(docs.select(doc_id(), "text"), window_sets, "found")

@@ -1,5 +1,6 @@
 import random
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,30 @@ def test_a_hit_by_hash_alone_or_across_two_texts_does_not_count(monkeypatch):
     assert found.field("item_ids").to_pylist() == [[], [], [], [], ["1"]]
 
 
+def test_a_window_that_many_items_share_is_confirmed_once_per_occurrence():
+    prompt = "answer the following question with one of the four letters"
+    items = {"item_id": list(map(str, range(10_000)))}
+    items["text"] = [f"{prompt} {number}" for number in items["item_id"]]
+    windows = decontamination._WindowSet.of(pa.table(items), 10)
+    texts = pa.array([f"{prompt}. " * 50])
+    found = windows.occurrences(Words.split(texts, decontamination.SEPARATORS))
+    assert sum(len(own) for own, _, _ in found) == 50
+    findings = windows.scan(texts, pa.array([{"item_ids": [], "spans": []}]))
+    assert len(findings[0]["item_ids"]) == 10_000
+
+
+def test_further_blocks_write_no_document_text(cluster_like, monkeypatch):
+    written = Mock(wraps=decontamination.materialize)
+    monkeypatch.setattr(decontamination, "materialize", written)
+    items = benchmark(cluster_like, [(n, f"leak number {n}") for n in range(20)])
+    leaky = [(n, "a leak number 3 b leak number 11 c leak number 19") for n in (1, 2)]
+    docs = with_clashing_columns(documents(cluster_like, [*leaky, (3, "clean"), (4, None)]))
+    cut = cut_contamination(docs, items, block_bytes=200)
+    assert cut.columns == docs.columns
+    assert_rows(cut["doc_id", "text"], [(1, "a  b  c "), (2, "a  b  c "), (3, "clean"), (4, None)])
+    assert [call.args[0].columns[1:] for call in written.call_args_list] == [["found"]] * 4
+
+
 def test_spans_or_whole_documents_are_removed(spark):
     items = benchmark(spark, [(1, "one two three")])
     leaky = (1, "é😀 One, two three! Stays: one two; one-two-three")
