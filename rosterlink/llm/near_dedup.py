@@ -8,9 +8,12 @@
 4. A block too large for one task is dealt into chunks twice, independently, which connects a large
    group of near copies in linear time. Whatever then lies outside the block's largest component
    meets all of the block, tile by tile, so no link is lost.
+5. If much lies outside, the block is texts that share a template, which sketches are too coarse to
+   tell from near copies. It goes through steps 2 to 4 again with its full sets for sketches. Then
+   only the rarest quarter of each set is posted, which leaves the template out.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterlink.llm.corpus import counted_side, keep_marked, row_key, text_function, whole_text
@@ -26,6 +29,9 @@ CHUNK_BYTES = 4 * 1024 * 1024
 # A text counts as at least 8 KB, which bounds the number of texts in a chunk too.
 _WEIGHT = "greatest(octet_length(text), 8192)"
 _WIDE_ROWS_PER_TASK = 10_000
+_FULL_SETS_PER_TASK = 2_000
+# Tiles repeat a block's texts once for each chunk that lies outside its largest component.
+_MAX_LINES = 2
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
@@ -77,8 +83,10 @@ def _chunks(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Tiles in which the nodes outside a block's largest component meet all its other nodes."""
+def _unsettled(
+    members: DataFrame, components: DataFrame, chunk_bytes: int
+) -> tuple[DataFrame, int]:
+    """The members of blocks with several components, and the most `lines` that any block needs."""
     placed = members.join(components, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     placed, _ = materialize_compactly(placed, _WIDE_ROWS_PER_TASK)
@@ -88,7 +96,13 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, chunk_bytes: int
         largest="max_by(component, struct(weight, component))",
         lines=f"ceil((sum(weight) - max(weight)) / {chunk_bytes})",
     )
-    unsettled = lookup_join(placed, outside.where("lines > 0"), ["block"], ["node"], "inner")
+    extent = Observation()
+    outside = measured(outside.where("lines > 0").observe(extent, F.max("lines").alias("lines")))
+    return lookup_join(placed, outside, ["block"], ["node"], "inner"), extent.get["lines"] or 0
+
+
+def _remaining_tiles(unsettled: DataFrame) -> DataFrame:
+    """Tiles in which the nodes outside a block's largest component meet all its other nodes."""
     seats = """concat(
         transform(sequence(0, lines - 1), n -> named_struct(
             'line', n, 'tile', pmod(xxhash64(node), chunks), 'is_probe', false)),
@@ -99,7 +113,19 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, chunk_bytes: int
     )
 
 
-def _components(members: DataFrame, similarity: Similarity, chunk_bytes: int) -> DataFrame:
+def _finer_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """(block, node, text) such that any two linked members share a block, by their full sets."""
+    texts = members.select("node", "text").dropDuplicates(["node"])
+    sets = texts.withColumn("sketch", text_function(similarity.full_sets, "array<long>")("text"))
+    needed = f"({similarity.percent}L * size(sketch) + 99) div 100 AS least_overlap"
+    nodes, _ = materialize_compactly(sets.selectExpr("*", needed), _FULL_SETS_PER_TASK)
+    seated = _blocks(nodes).distinct().join(nodes.select("node", "text"), "node")
+    return materialize_compactly(seated, _WIDE_ROWS_PER_TASK)[0]
+
+
+def _components(
+    members: DataFrame, similarity: Similarity, chunk_bytes: int, is_finest: bool = False
+) -> DataFrame:
     """(node, component) for the nodes that have a link."""
     sizes = aggregate(members, ["block"], chunks=f"ceil(sum({_WEIGHT}) / {chunk_bytes})")
     large = measured(sizes.where("chunks > 1"))
@@ -109,8 +135,17 @@ def _components(members: DataFrame, similarity: Similarity, chunk_bytes: int) ->
     if large.rows.isEmpty():
         return components
     components, _ = materialize_compactly(components)
-    remaining = _remaining_tiles(members.where("chunks > 1"), components, chunk_bytes)
-    links, count = materialize_compactly(_link_tiles(remaining, similarity))
+    unsettled, lines = _unsettled(members.where("chunks > 1"), components, chunk_bytes)
+    if not lines:
+        return components
+    if is_finest or lines <= _MAX_LINES:
+        links = _link_tiles(_remaining_tiles(unsettled), similarity)
+    else:
+        is_scattered = F.col("lines") > _MAX_LINES
+        finer = _finer_blocks(unsettled.where(is_scattered), similarity)
+        links = _link_tiles(_remaining_tiles(unsettled.where(~is_scattered)), similarity)
+        links = links.union(_components(finer, similarity, chunk_bytes, is_finest=True))
+    links, count = materialize_compactly(links)
     return connected_components(links.union(components)) if count else components
 
 
@@ -122,7 +157,8 @@ def find_near_copies(
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text with fewer
     words than a shingle is one shingle; a null or blank one has none and is linked with nothing.
     `component_id` is the lowest id that links lead to, and the row with that id is `kept`; repeated
-    rows get the same answer. A null id names a component only if it has no other.
+    rows get the same answer. A null id names a component only if it has no other, and an empty
+    table gives no rows.
 
     One task compares about `chunk_bytes` of text with as much again; that never changes the result.
     """

@@ -68,6 +68,11 @@ class Similarity:
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+    def full_sets(self, texts: pa.Array) -> pa.Array:
+        """The hashes of all distinct shingles of each text."""
+        sets = self._hashed_sets(texts)
+        return pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), np.concatenate(sets))
+
     def _estimated_alike(self, sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Which rows of padded sketches share enough of their union sketch with this one."""
         below = sketch.searchsorted(others)

@@ -90,6 +90,23 @@ def test_work_stays_linear_in_a_hot_group_and_a_common_passage_causes_none(spark
     assert sum(shipped) < 6 * 1000
 
 
+def test_texts_on_one_template_are_not_all_compared(spark, monkeypatch):
+    chance, shipped, link_tiles = random.Random(4), [], near_dedup._link_tiles
+    template = words(chance, 130)
+    texts = [template + words(chance, 70) for _ in range(1000)]
+    texts += [edited(chance, text, 4) for text in texts[:500]]
+
+    def counting(rows, similarity):
+        shipped.append(rows.count())
+        return link_tiles(rows, similarity)
+
+    monkeypatch.setattr(near_dedup, "_link_tiles", counting)
+    found = find_near_copies(documents(spark, enumerate(map(" ".join, texts))), chunk_bytes=400_000)
+    assert_rows(found["doc_id", "component_id"], [(n, n % 1000) for n in range(1500)])
+    in_chunks, *afterwards = shipped
+    assert in_chunks < 8 * len(texts) and sum(afterwards) < 2 * len(texts)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (906, f"start {LONG_TEXT}")]))
     kept = drop_near_copies(docs)
