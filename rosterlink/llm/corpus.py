@@ -10,6 +10,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from rosterlink.llm.texts import SLICE_BYTES, slices
 from rosterlink.operators.frames import aggregate
@@ -39,7 +40,7 @@ def private_name() -> str:
 
 
 def text_function(
-    kernel: Callable[..., pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+    kernel: Callable[..., pa.Array], result_type: DataType | str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A column function from a kernel that maps an Arrow array of texts to one result for each.
 

@@ -5,6 +5,7 @@ One forgiving pass in linear time: tags may be unclosed, misnested or cut off, a
 
 import re
 from collections import defaultdict
+from collections.abc import Container
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -56,9 +57,10 @@ class Element:
 
 
 class Run(NamedTuple):
-    """So many visible characters directly inside an element."""
+    """Text directly inside an element, and its size without outer white space."""
 
     element: Element
+    text: str
     size: int
 
 
@@ -67,6 +69,18 @@ class Block(NamedTuple):
     box: Element
     runs: list[Run]
 
+    @classmethod
+    def of(cls, runs: list[Run]) -> "Block | None":
+        """None if there is nothing but white space."""
+        if first := next((run for run in runs if run.size), None):
+            return cls(" ".join("".join(run.text for run in runs).split()), first.element.box, runs)
+        return None
+
+    def without(self, elements: Container[Element]) -> "Block | None":
+        """The block with a space for each run of these elements."""
+        runs = [Run(run.element, " ", 0) if run.element in elements else run for run in self.runs]
+        return self if runs == self.runs else Block.of(runs)
+
 
 class Page:
     """`blocks` and `elements`, both in page order."""
@@ -78,7 +92,6 @@ class Page:
         self.elements = [root]
         self._open = root
         self._open_count: dict[str, int] = defaultdict(int)
-        self._parts: list[str] = []
         self._runs: list[Run] = []
 
         at = 0
@@ -105,15 +118,12 @@ class Page:
     def _add_text(self, text: str) -> None:
         if text and not self._open.is_hidden:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
-            self._parts.append(text)
-            if size := len(text.strip()):
-                self._runs.append(Run(self._open, size))
+            self._runs.append(Run(self._open, text, len(text.strip())))
 
     def _end_block(self) -> None:
-        if self._runs:
-            text = " ".join("".join(self._parts).split())
-            self.blocks.append(Block(text, self._runs[0].element.box, self._runs))
-        self._parts, self._runs = [], []
+        if self._runs and (block := Block.of(self._runs)):
+            self.blocks.append(block)
+        self._runs = []
 
     def _close(self, tag: str) -> None:
         wanted = max(self._open_count[tag] - 1, 0)

@@ -9,50 +9,29 @@ line amid the article stays, and a long one amid menus goes. It is one pass with
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Container, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rosterlink.llm.corpus import text_function, whole_text
 from rosterlink.llm.html_blocks import HEADINGS, Block, Element, Page
 from rosterlink.llm.min_cut import source_side
+from rosterlink.llm.page_parts import ARTICLE_TAGS, BOILERPLATE_TAGS, PROSE_TAGS, Parts
 from rosterlink.llm.training import Adam, balanced_sample
+from rosterlink.sources.scratch import materialize
 
-# Elements, and words in class names, ids and roles, by which authors mark the parts of a page.
-BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-BOILERPLATE_WORDS = frozenset(
-    """ad adbox ads adsense adslot alert aside complementary consent contentinfo copyright dialog
-    disclaimer discussion foot gdpr legal login masthead modal notice pager pagination recommended
-    related replies reply respond responses search share sharing side signup social toolbar
-    topbar""".split()
-)
-# These also count at the start or end of a longer word, as in "topnav" or "commentlist".
-BOILERPLATE_STEMS = tuple(
-    """advert banner breadcrumb comment comments cookie footer header menu nav newsletter popup
-    promo sidebar sponsor subscri widget""".split()
-)
-ARTICLE_TAGS = frozenset("article main".split())
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
-PROSE_TAGS = frozenset("blockquote p pre".split())
-
-_PARTS_OF_TEXT = PROSE_TAGS | HEADINGS | frozenset("dd dl dt figure li ol section ul".split())
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED_NAME = re.compile(r"\d[a-zA-Z]")
 _NOTICE = re.compile("©|all rights reserved|uses? cookies|privacy policy|advertisement")
-_CLOSING_HEADING = re.compile(
-    r"(\d+ |reader )?(comments?|responses?)( \(\d+\))?|related (articles|posts|stories)", re.I
-)
 _NOTICE_CHARS = 300
 _AMPLE_CHARS = 600
 _FARTHEST = 8
 _CAPACITY_UNITS = 100
 _UPDATES = 300
+_EXAMPLES = pa.list_(pa.struct({"features": pa.list_(pa.float64()), "label": pa.bool_()}))
 
 
 class Features(NamedTuple):
@@ -66,13 +45,14 @@ class Features(NamedTuple):
     is_heading: float
     reads_like_notice: float
     boilerplate_share: float
+    doubtful_share: float
     follows_closing_heading: float
     in_article: float
     beside_article: float
     in_densest: float
 
 
-# Log-odds set by hand. What the author marked outweighs what a block looks like.
+# The log-odds that fitting starts from. A sure mark outweighs what a block looks like.
 STANDARD_WEIGHTS = Features(
     constant=-3.4,
     length=2.3,
@@ -82,6 +62,7 @@ STANDARD_WEIGHTS = Features(
     is_heading=1.4,
     reads_like_notice=-1.5,
     boilerplate_share=-12.0,
+    doubtful_share=-1.5,
     follows_closing_heading=-8.0,
     in_article=3.0,
     beside_article=-3.5,
@@ -89,111 +70,32 @@ STANDARD_WEIGHTS = Features(
 )
 
 
-def _marks(element: Element) -> tuple[set[str], bool]:
-    """The signs that an element is boilerplate, and whether it is marked as the article."""
-    if element.tag in ("html", "body"):
-        return set(), False
-    names = (name for name in element.names.split() if not _GENERATED_NAME.search(name))
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-    signs = words & BOILERPLATE_WORDS | {element.tag} & BOILERPLATE_TAGS
-    signs |= {w for w in words if w.startswith(BOILERPLATE_STEMS) or w.endswith(BOILERPLATE_STEMS)}
-    return signs, element.tag in ARTICLE_TAGS or bool(words & ARTICLE_WORDS)
-
-
-def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
-    found: set[Element] = set()
-    for element in elements:
-        while element and element not in found:
-            found.add(element)
-            element = element.parent
-    return found
-
-
-def _marked_parts(page: Page, titled: set[Element]) -> tuple[set[Element], set[Element]]:
-    """The elements inside what the author marked as boilerplate, and inside the marked article."""
-    marks = {element: _marks(element) for element in page.elements}
-    prose: Counter[Element | None] = Counter()
-    for block in page.blocks:
-        for element, size in block.runs:
-            prose[element] += 0 if element.is_link else size
-    articles = Counter(at for at, (signs, is_article) in marks.items() if is_article and not signs)
-    for element in reversed(page.elements):
-        prose[element.parent] += prose[element]
-        articles[element.parent] += articles[element]
-
-    def wraps_the_page(element: Element) -> bool:
-        """Whole pages get wrapped in a form, or in an element named like "has-sidebar"."""
-        holds_articles = articles[element] == articles[None] > 0
-        if 2 * prose[element] <= prose[None]:
-            return element in titled and holds_articles
-        return element in titled or not titled and (holds_articles or element.tag == "form")
-
-    boilerplate, article = set(), set()
-    for element, (signs, is_article) in marks.items():
-        is_title = signs == {"header"} and element in titled and element.parent in article
-        if element.parent in boilerplate or signs and not (is_title or wraps_the_page(element)):
-            boilerplate.add(element)
-        elif element.parent in article or is_article and prose[element]:
-            article.add(element)
-    return boilerplate, article
-
-
-class _Layout:
-    """Where a page's blocks lie: in marked parts, in its densest text, or past the article."""
-
-    def __init__(self, page: Page):
-        titled = _with_ancestors(element for element in page.elements if element.tag == "h1")
-        self.boilerplate, self.article = _marked_parts(page, titled)
-        self.densest = self._densest(page, titled)
-        self.closed: set[Element] = set()
-        for block, following in pairwise(page.blocks):
-            if block.box.tag == "h1" and following.box in self.densest:
-                self.densest.add(block.box)
-            elif block.box.tag in HEADINGS and _CLOSING_HEADING.fullmatch(block.text):
-                self.closed.add(block.box)
-        ended = set()
-        for element in page.elements if self.closed else ():
-            if element in self.closed or element.parent in ended:
-                self.closed.add(element)
-                ended |= {element, element.parent}
-
-    def _densest(self, page: Page, titled: set[Element]) -> set[Element]:
-        """Everything in the element that most closely holds most text, and in its like siblings."""
-        votes: Counter[Element] = Counter()
-        for block in page.blocks:
-            size = sum(n for at, n in block.runs if not at.is_link and at not in self.boilerplate)
-            if self.article and block.box not in self.article:
-                size /= 4
-            holder = block.box
-            for _ in range(_FARTHEST):
-                holder = holder.parent.box if holder.tag in _PARTS_OF_TEXT else holder
-            votes[holder] += size
-            votes[holder.parent or holder] += size * (0.6 if holder is block.box else 0.4)
-        best = max(votes, key=lambda at: votes[at] * (1 + (at in titled)), default=page.elements[0])
-        densest, kind = {best}, (best.parent, best.tag, best.names)
-        for at in page.elements:
-            if at.parent in densest or at.names and (at.parent, at.tag, at.names) == kind:
-                densest.add(at)
-        return densest
-
-    def features(self, block: Block) -> Features:
+def _features(parts: Parts) -> list[Features]:
+    def of(block: Block) -> Features:
         size = sum(run.size for run in block.runs)
-        is_central = block.box in self.article or block.box in self.densest
+        is_central = block.box in parts.article or block.box in parts.densest
+
+        def share_in(elements: Container[Element]) -> float:
+            return sum(run.size for run in block.runs if run.element in elements) / size
+
         return Features(
             constant=1,
             length=math.log1p(min(size, _AMPLE_CHARS) / 6) / math.log1p(_AMPLE_CHARS / 6),
-            link_share=sum(n for at, n in block.runs if at.is_link) / size,
+            link_share=sum(run.size for run in block.runs if run.element.is_link) / size,
             ends_sentence=block.text[-1] in ".!?…。”\"",
             is_prose=block.box.tag in PROSE_TAGS,
             is_heading=block.box.tag in HEADINGS,
             reads_like_notice=size <= _NOTICE_CHARS and bool(_NOTICE.search(block.text.lower())),
-            boilerplate_share=sum(n for at, n in block.runs if at in self.boilerplate) / size,
-            follows_closing_heading=block.box in self.closed,
-            in_article=block.box in self.article,
-            beside_article=bool(self.article) and not is_central,
-            in_densest=block.box in self.densest,
+            boilerplate_share=share_in(parts.boilerplate),
+            doubtful_share=share_in(parts.doubtful),
+            follows_closing_heading=block.box in parts.closed,
+            in_article=block.box in parts.article,
+            beside_article=bool(parts.article) and not is_central,
+            in_densest=block.box in parts.densest,
         )
 
+    return list(map(of, parts.blocks))
+
 
 def _tree_distance(a: Element, b: Element) -> int:
     distance = 0
@@ -223,8 +125,8 @@ class Labeller(NamedTuple):
 
     def label(self, html: str) -> list[tuple[str, bool]]:
         """The text of each block in page order, and whether it is content."""
-        page = Page(html)
-        features = list(map(_Layout(page).features, page.blocks))
+        page = Parts(Page(html))
+        features = _features(page)
         log_odds = (sum(w * x for w, x in zip(self.weights, block)) for block in features)
         gains = [round(_CAPACITY_UNITS * odds) for odds in log_odds]
         scale = _CAPACITY_UNITS * self.smoothness
@@ -235,30 +137,38 @@ class Labeller(NamedTuple):
         return " ".join(text for text, is_content in self.label(html) if is_content)
 
 
-def _labelled_blocks(htmls: pa.Array, articles: pa.Array) -> pa.Array:
+def _examples(parts: Parts, labels: list[bool]) -> list[tuple]:
+    return [(list(map(float, block)), label) for block, label in zip(_features(parts), labels)]
+
+
+def _labelled_by_text(htmls: pa.Array, articles: pa.Array) -> pa.Array:
     def examples(html: str, article: str) -> list[tuple]:
-        page, wanted = Page(html), f" {' '.join(article.split())} "
-        layout = _Layout(page)
-        return [
-            (list(map(float, layout.features(block))), f" {block.text} " in wanted)
-            for block in page.blocks
-        ]
+        parts, wanted = Parts(Page(html)), f" {' '.join(article.split())} "
+        return _examples(parts, [f" {block.text} " in wanted for block in parts.blocks])
 
-    example = pa.struct({"features": pa.list_(pa.float64()), "label": pa.bool_()})
-    return pa.array(map(examples, htmls.to_pylist(), articles.to_pylist()), pa.list_(example))
+    return pa.array(map(examples, htmls.to_pylist(), articles.to_pylist()), _EXAMPLES)
 
 
-def fit_labeller(pages: DataFrame, max_blocks: int = 50_000, caution: float = 0.1) -> Labeller:
-    """Adapt the classifier to pages whose `html` comes with its right main `text`.
+def _labelled_by_marks(htmls: pa.Array) -> pa.Array:
+    def examples(html: str) -> list[tuple]:
+        marked = Parts(page := Page(html))
+        if not marked.principal:
+            return []
+        content = marked.principal - marked.closed
+        labels = [block.box in content for block in marked.blocks]
+        as_written = _examples(marked, labels)
+        for element in page.elements:
+            element.names = ""
+            element.tag = "div" if element.tag in BOILERPLATE_TAGS | ARTICLE_TAGS else element.tag
+        return as_written + _examples(Parts(page), labels)
 
-    This is a logistic regression on at most `max_blocks` blocks, of which those count as content
-    that occur in the text. `caution` pulls the weights towards the standard ones, which is what no
-    examples give. Pages with a null text are left out.
-    """
-    examples = "array<struct<features: array<double>, label: boolean>>"
-    blocks = text_function(_labelled_blocks, examples)(whole_text("html"), whole_text())
-    placed = pages.where("text IS NOT NULL").select(F.xxhash64("html"), F.posexplode(blocks))
-    rows = placed.toDF("page", "place", "block").selectExpr("struct(page, place) AS at", "block.*")
+    return pa.array(map(examples, htmls.to_pylist()), _EXAMPLES)
+
+
+def _regress(examples: DataFrame, max_blocks: int, pull: Callable[[int], float]) -> Labeller:
+    """A logistic regression on (page, examples), with a `pull` towards the standard weights."""
+    rows = examples.selectExpr("page", "posexplode(examples) AS (place, block)")
+    rows = rows.selectExpr("struct(page, place) AS at", "block.*")
     sample = balanced_sample(rows, "at", max_blocks, kept="features").toArrow()
 
     standard, weights = np.array(STANDARD_WEIGHTS), np.array(STANDARD_WEIGHTS)
@@ -266,18 +176,47 @@ def fit_labeller(pages: DataFrame, max_blocks: int = 50_000, caution: float = 0.
     labels, optimiser = sample["label"].to_numpy(), Adam([weights])
     for update in range(_UPDATES):
         errors = 1 / (1 + np.exp(-features @ weights)) - labels
-        gradient = errors @ features + caution * (weights - standard)
+        gradient = errors @ features + pull(len(labels)) * (weights - standard)
         optimiser.step([gradient], 0.2 * (1 - update / _UPDATES))
     return Labeller(Features(*weights.tolist()))
 
 
+def fit_labeller(pages: DataFrame, max_blocks: int = 50_000, caution: float = 0.1) -> Labeller:
+    """Adapt the classifier to pages whose `html` comes with its right main `text`.
+
+    It learns from at most `max_blocks` blocks, of which those count as content that occur in the
+    text. `caution` pulls the weights towards the standard ones, which is what no examples give.
+    Pages with a null text are left out.
+    """
+    label = text_function(_labelled_by_text, from_arrow_type(_EXAMPLES))
+    blocks = label(whole_text("html"), whole_text()).alias("examples")
+    examples = pages.where("text IS NOT NULL").select(F.xxhash64("html").alias("page"), blocks)
+    return _regress(examples, max_blocks, lambda _: caution)
+
+
+def fit_labeller_to_marks(
+    pages: DataFrame, max_pages: int = 1_000, max_blocks: int = 20_000, doubt: float = 0.05
+) -> Labeller:
+    """Fit the classifier without known texts, from those pages whose <article> tells the answer.
+
+    Each of at most `max_pages` pages is shown as written and with all its marks taken off, so that
+    what is learned also serves pages without marks. Such labels are weak, and however many there
+    are, each adds `doubt` to the pull towards the standard weights. No such pages give just those.
+    """
+    blocks = text_function(_labelled_by_marks, from_arrow_type(_EXAMPLES))(whole_text("html"))
+    kept = F.struct(F.xxhash64("html").alias("page"), blocks.alias("examples")).alias("drawn")
+    drawn = balanced_sample(pages.selectExpr("html", "0 AS label"), "html", max_pages, kept)
+    return _regress(materialize(drawn.select("drawn.*")), max_blocks, lambda count: doubt * count)
+
+
 def extract_main_text(pages: DataFrame, labeller: Labeller = Labeller()) -> DataFrame:
     """(page_id, url, text) for every row, from its whole `html`.
 
     Character references are decoded, white space in a block becomes one space, and the content
     blocks are joined by one space in page order. Scripts, styles and hidden elements are never
     content. Null or empty html, and a page without content, give an empty text; a block that costs
-    the same either way is left out. Null ids, null urls and repeated rows are passed through.
+    the same either way is left out. Null ids, null urls and repeated rows are passed through,
+    and an empty table gives no rows.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

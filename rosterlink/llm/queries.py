@@ -75,10 +75,12 @@ def standard_toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.Toxici
 def packed_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Each piece's place in a sequence, with a checksum in place of its token ids.
 
-    The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`.
+    The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`. Its JSON file is
+    enough; ranks beside that give the same ids faster.
     """
     stem = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    vocabulary = Vocabulary.read(stem.with_suffix(".json"), stem.with_suffix(".tiktoken"))
+    ranks = stem.with_suffix(".tiktoken")
+    vocabulary = Vocabulary.read(stem.with_suffix(".json"), ranks if ranks.exists() else None)
     pieces = packing.cut_pieces(docs, vocabulary, END_OF_DOCUMENT)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
@@ -165,7 +167,8 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of each page, without its menus, adverts, comments and markup."""
-    extracted = main_text.extract_main_text(_texts(spark, sf_dir, "pages"))
+    labeller = main_text.fit_labeller_to_marks(read_corpus_table(spark, sf_dir, "pages"))
+    extracted = main_text.extract_main_text(_texts(spark, sf_dir, "pages"), labeller)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -2,13 +2,16 @@
 
 import hashlib
 import html
+import os
 import re
+import struct
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rosterlink.llm import queries, statements
@@ -106,6 +109,18 @@ def test_every_page_is_archived_and_its_article_extracted(result, tables):
     assert_rows(result(queries.page_main_text), extracted)
 
 
+def test_pieces_have_the_checksums_of_their_ids_even_without_ranks(spark, result, tables, tmp_path):
+    name = f"{queries.TOKENIZER}.json"
+    (tmp_path / name).symlink_to(f"{os.environ['TOKENIZER_DIR']}/{name}")
+    tokenizer, docs = Tokenizer.from_file(str(tmp_path / name)), tables["documents"]
+    encoded = tokenizer.encode_batch(docs["text"].to_pylist(), add_special_tokens=False)
+    ids = {n: [*own.ids, 2] for n, own in zip(docs["doc_id"].to_pylist(), encoded)}
+    alone = queries.packed_layout(spark.createDataFrame(docs[:20]), str(tmp_path)).toArrow()
+    for piece in result(queries.sequence_packing).to_pylist() + alone.to_pylist():
+        own = ids[piece["doc_id"]][piece["start"] :][: piece["length"]]
+        assert piece["ids_crc32"] == zlib.crc32(struct.pack(f"<{piece['length']}I", *own))
+
+
 def test_secrets_are_counted_and_digested(result, tables):
     expected = []
     for n, text, *_ in rows_of(tables["documents"]):
