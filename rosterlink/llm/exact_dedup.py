@@ -64,7 +64,8 @@ def find_copies(
     """(doc_id, keep_id, group_size, kept, text_sha256, row_key) for every row.
 
     Of equal texts exactly one row is kept: that with the lowest id, one of several repeated rows,
-    and one with a null id only if there is no other. A null text equals the empty one.
+    and one with a null id only if there is no other. A null text equals the empty one, and an empty
+    table gives no rows.
 
     Without an `index`, a new one is made in the shared folder. With one, number the batches
     upwards: a text of an earlier batch keeps its `keep_id`, and `group_size` counts all batches so

@@ -169,7 +169,10 @@ def fit_quality_model(
 def score_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
     """(doc_id, score) for every row of `document_statistics`: the probability that it is good.
 
-    Empty texts, null ids and repeated rows are scored like any other, and equal texts tie.
+    A null text scores as the empty one, whose statistics are those of no words and no characters.
+    Like any text far from both classes, that goes to whichever is less far and may well score 1,
+    unless such texts are among the poor examples. Null ids and repeated rows are scored like any
+    other, equal texts tie, and an empty table gives no rows.
     """
 
     def posterior(rows: pa.Array) -> pa.Array:

@@ -149,7 +149,8 @@ def scan_secrets(
     The `keys` say where a version is, such as path and commit. `spans` are (kind, start, end) in
     code points with the end exclusive, ordered by start and then as the rules are; spans of
     different kinds may overlap. A null text is empty and has none. Null keys and repeated rows get
-    their findings like any other. Without a `ledger`, a new one is made in the shared folder.
+    their findings like any other, and an empty table gives no rows. A key that is called like a
+    result gets the prefix `key_`. Without a `ledger`, a new one is made in the shared folder.
     """
     spark = versions.sparkSession
     ledger = ledger or Ledger(spark, fresh_folder(spark, "blob-ledger"))
@@ -169,5 +170,6 @@ def scan_secrets(
         "found -> named_struct('kind', found.kind, 'start', found.start, 'end', found.end))",
     )
     found = lookup_join(places.select("place.*"), by_blob, ["blob_id"], ["keys"])
-    columns = ("keys.*", "lower(hex(blob_id)) AS blob_id", "coalesce(spans, array()) AS spans")
-    return Scan(found.selectExpr(*columns), scanned)
+    results = {"blob_id": "lower(hex(blob_id))", "spans": "coalesce(spans, array())"}
+    names = (f"key_{key}" if key.lower() in results else key for key in keys)
+    return Scan(found.selectExpr("keys.*", *results.values()).toDF(*names, *results), scanned)

@@ -140,7 +140,8 @@ def write_archives(
     Of equal payloads of at least `min_revisit_bytes`, that with the highest id is the response and
     the others revisit it. A null id ranks lowest, and rows that tie in id, url and time are all
     responses. A null html is an empty payload, a null or empty url is `about:blank`, a null time is
-    1970, and characters that a URI cannot hold are percent-encoded. Other columns are ignored.
+    1970, and characters that a URI cannot hold are percent-encoded. Other columns are ignored. An
+    empty table gives no archives and an empty manifest.
     """
     spark = pages.sparkSession
     instant = F.coalesce(F.lit(captured_at).cast("timestamp"), F.timestamp_seconds(F.lit(0)))

@@ -61,6 +61,26 @@ def test_class_means_cover_all_labelled_rows(statistics, model):
     assert model.poor.mean == pytest.approx(np.mean(poor, axis=0))
 
 
+def test_scores_are_those_of_a_plain_regularised_discriminant(statistics, model):
+    numbers, points = zip(*rows_of(statistics.where("doc_id IS NOT NULL").orderBy("doc_id")))
+    points, is_good = np.array(points), np.arange(200) % 4 > 0
+    classes = points[:200][~is_good], points[:200][is_good]
+    pooled = sum(len(own) * np.cov(own.T, bias=True) for own in classes) / 200
+    spread = np.diag(points[:200].var(axis=0) + 0.01)
+
+    def log_density(own: np.ndarray) -> np.ndarray:
+        covariance = 0.9 * (np.cov(own.T, bias=True) + pooled) / 2 + 0.1 * spread
+        distances = [x @ np.linalg.solve(covariance, x) for x in points - own.mean(axis=0)]
+        return np.log(len(own) + 1) - (np.linalg.slogdet(covariance)[1] + np.array(distances)) / 2
+
+    poor, good = map(log_density, classes)
+    margins = model.good.log_density(points) - model.poor.log_density(points)
+    assert margins == pytest.approx(good - poor, rel=1e-4)
+    scores = dict(rows_of(score_quality(statistics, model)))
+    expected = np.exp(good - np.logaddexp(poor, good))
+    assert [scores[n] for n in numbers] == pytest.approx(expected, abs=1e-5)
+
+
 def test_held_out_junk_is_told_from_prose(statistics, model):
     scores = rows_of(score_quality(statistics.where("doc_id BETWEEN 200 AND 399"), model))
     assert sum((score >= 0.3) == (n % 4 > 0) for n, score in scores) >= 198

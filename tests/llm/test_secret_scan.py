@@ -78,3 +78,9 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
 
 def test_no_versions_give_no_findings(spark):
     assert scan_secrets(documents(spark, [])).findings.isEmpty()
+
+
+def test_keys_that_are_called_like_results_are_renamed(spark):
+    versions = spark.sql("SELECT 1 AS spans, 2 AS blob_id, 'nothing here' AS text")
+    findings = scan_secrets(versions, ["spans", "blob_id"]).findings
+    assert findings.columns == ["key_spans", "key_blob_id", "blob_id", "spans"]
