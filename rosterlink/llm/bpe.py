@@ -7,20 +7,19 @@ shuffle, and the vocabulary travels with the tasks.
 
 import json
 import re
+import unicodedata
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.llm.corpus import doc_id, text_function, whole_text
 from rosterlink.llm.merging import Merger, regrouped
-from rosterlink.llm.texts import ASCII_SPACE, binary_array, bounded_parts, byte_set, utf8
-from rosterlink.llm.tokens import SPLIT_PATTERN
+from rosterlink.llm.texts import binary_array, bounded_parts, byte_set, offsets_of, utf8
 
 # How vocabularies with word ends split a text before merging; white space is dropped.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -37,21 +36,21 @@ _NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_IS_SPACE = byte_set(ASCII_SPACE)
+_IS_SPACE = byte_set(b" \t\n\r")
 _MAY_BEGIN_SPACE = byte_set(bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]))
 # Latin, Greek and Cyrillic characters that normalize one to one, whatever stands around them, and
-# that all versions of Unicode classify alike.
-_PLAIN_CHUNK = r"^[ \t\n\r]?[!-~\x{A1}-\x{12F}\x{131}-\x{24F}\x{3A3}-\x{481}]+$"
-_PLAIN_CODES = 0x482
-_CHUNK_END = "\N{LINE SEPARATOR}"
+# that all versions of Unicode classify alike. The apostrophe is left out, as it has its own rules.
+_PLAIN_CHUNK = r"^[ \t\n\r]?[!-&(-~\x{A1}-\x{12F}\x{131}-\x{24F}\x{3A3}-\x{481}]+$"
+_PLAIN_CHARACTERS = "".join(map(chr, range(0x482)))
+_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
 def _steps(stage: dict | None, key: str) -> list[dict]:
     return stage.get(key, [stage]) if stage else []
 
 
-def _split_pattern(definition: dict) -> str:
-    """The pattern that finds words. Raises if the tokenizer does more than is reproduced here."""
+def _splits_by_word_pattern(definition: dict) -> bool:
+    """Otherwise it splits as GPT-2 does. Raises if it does more than is reproduced here."""
     model, added = definition["model"], definition["added_tokens"]
     normalizers = _steps(definition["normalizer"], "normalizers")
     *splits, last = _steps(definition["pre_tokenizer"], "pretokenizers") or [{}]
@@ -69,7 +68,12 @@ def _split_pattern(definition: dict) -> str:
     }
     if unmet := [part for part, is_met in requirements.items() if not is_met]:
         raise ValueError(f"Not a plain byte-level BPE tokenizer; see its {' and '.join(unmet)}")
-    return WORD_PATTERN if splits else SPLIT_PATTERN
+    return bool(splits)
+
+
+def _kind(character: str) -> int:
+    by_category = {"L": _LETTER, "N": _NUMBER}.get(unicodedata.category(character)[0], _OTHER)
+    return _SPACE if character.isspace() else by_category
 
 
 def _bytes_of(token: str) -> bytes:
@@ -87,11 +91,13 @@ class BytePairCodec:
     def __init__(self, path: str | Path):
         tokenizer = tokenizers.Tokenizer.from_file(str(path))
         definition = json.loads(tokenizer.to_str())
-        self._pattern = f"{_CHUNK_END}|{_split_pattern(definition)}"
+        self._by_word_pattern = _splits_by_word_pattern(definition)
         self._normalizer = tokenizer.normalizer
         self._pre_tokenizer = tokenizer.pre_tokenizer
-        normal = (self._normalize(chr(code))[0] for code in range(_PLAIN_CODES))
-        self._normal_codes = np.array([*map(ord, normal), ord(_CHUNK_END)], "<u4")
+        normal = [self._normalize(character)[0] for character in _PLAIN_CHARACTERS]
+        self._normal_codes = np.array(list(map(ord, normal)), "<u2")
+        self._kinds = np.array(list(map(_kind, normal)), np.uint8)
+        self._widths = np.array([len(character.encode()) for character in normal], np.uint8)
 
         model, added = definition["model"], definition["added_tokens"]
         self._added = {token["content"]: token["id"] for token in added}
@@ -114,14 +120,23 @@ class BytePairCodec:
         return text if self._normalizer is None else self._normalizer.normalize_str(text)
 
     def _encode_plain(self, chunks: pa.Array) -> pa.ListArray:
-        """All chunks are normalized through one table, and split by one search for words."""
-        data, _ = utf8(pc.binary_join_element_wise(chunks, "", _CHUNK_END))
-        codes = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
-        normal = str(self._normal_codes.take(codes, mode="clip"), "utf-32-le")
-        found = pa.array(regex.findall(self._pattern, normal), pa.string())
-        is_end = pc.equal(found, _CHUNK_END).to_numpy(zero_copy_only=False)
-        bounds = np.append(0, np.flatnonzero(is_end) - np.arange(len(chunks)))
-        return regrouped(self.merger.encode(found.filter(~is_end)), bounds)
+        """Chunks are normalized through a table, and split where the kind of character changes."""
+        codes = np.frombuffer(str(utf8(chunks)[0], "utf-8").encode("utf-16-le"), "<u2")
+        kinds, starts = self._kinds.take(codes), offsets_of(pc.utf8_length(chunks).to_numpy())
+        begins = np.ones(len(codes) + 1, bool)
+        begins[1:-1] = kinds[1:] != kinds[:-1]
+        if self._by_word_pattern:
+            begins[:-1] |= kinds == _NUMBER
+        else:
+            begins[1:] &= codes != ord(" ")
+        begins[starts] = True
+        cuts = np.flatnonzero(begins)
+
+        normal = np.frombuffer(str(self._normal_codes.take(codes), "utf-16-le").encode(), np.uint8)
+        words = binary_array(normal, offsets_of(self._widths.take(codes))[cuts])
+        is_kept = (kinds[cuts[:-1]] != _SPACE) | (not self._by_word_pattern)
+        bounds = np.searchsorted(cuts[:-1][is_kept], starts)
+        return regrouped(self.merger.encode(words.filter(is_kept)), bounds)
 
     def _encode_any(self, chunks: pa.Array) -> pa.ListArray:
         """Each chunk is normalized and split with the Unicode tables of `tokenizers` itself."""

@@ -11,13 +11,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from rosterlink.llm.texts import binary_array, offsets_of, utf8
 
 # Fragments up to this long are merged side by side, and longer ones one at a time through a heap.
 _SHORT_BYTES = 48
 _FREED = -1
+_SLOTS_PER_MERGE = 4
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def regrouped(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
@@ -25,6 +26,30 @@ def regrouped(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
+class _RankTable:
+    """The place of each of some distinct numbers, by open addressing; others get their count."""
+
+    def __init__(self, keys: np.ndarray):
+        self._bits = (_SLOTS_PER_MERGE * len(keys) + 1).bit_length()
+        self._keys = np.append(keys, -1)
+        places = [len(keys)] * (2**self._bits + len(keys))
+        for place, slot in enumerate(self._slots(keys).tolist()):
+            while places[slot] < len(keys):
+                slot += 1
+            places[slot] = place
+        self._places = np.array(places, np.min_scalar_type(len(keys)))
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * _MULTIPLIER >> 64 - self._bits).view(np.int64)
+
+    def find(self, keys: np.ndarray, skipped: int = 0) -> np.ndarray:
+        places = self._places.take(self._slots(keys) + skipped)
+        is_other = (self._keys.take(places) != keys) & (places < len(self._keys) - 1)
+        if len(astray := np.flatnonzero(is_other)):
+            places[astray] = self.find(keys[astray], skipped + 1)
+        return places
+
+
 class Merger:
     """Turns words into tokens.
 
@@ -40,7 +65,8 @@ class Merger:
     ):
         self._inner, self._final = np.array(alphabet, np.int32)
         left, right, self._merged = np.array(merges, np.int64).reshape(-1, 3).T
-        self._pairs, self._no_merge = pa.array(left << 32 | right), len(merges)
+        self._pairs, self._no_merge = left << 32 | right, len(merges)
+        self._table = _RankTable(self._pairs)
 
         data, offsets = utf8(pa.array(spellings, pa.binary()))
         seconds = np.setdiff1d(np.arange(len(data)), offsets, assume_unique=True)
@@ -74,8 +100,7 @@ class Merger:
         return pa.ListArray.from_arrays(offsets_of(is_token)[bounds], merged[is_token])
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        found = pc.index_in(pa.array(left.astype(np.int64) << 32 | right), self._pairs)
-        return found.fill_null(self._no_merge).to_numpy()
+        return self._table.find(left.astype(np.int64) << 32 | right)
 
     def _merge_short(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The tokens of each short fragment at the start of its place; all else is `_FREED`.
@@ -111,7 +136,7 @@ class Merger:
 
     @cached_property
     def _rank_of(self) -> dict[int, int]:
-        return {pair: rank for rank, pair in enumerate(self._pairs.to_pylist())}
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
 
     def _merge_long(self, tokens: list[int]) -> list[int]:
         """One fragment of any length, with `_FREED` in the places that merges have emptied."""
