@@ -137,9 +137,11 @@ def resolve_and_store(
     is_new, counted = F.col("outcome") != "reused", Observation()
     is_long = is_reduced(tokens(match_key("input_name")), site.max_expanded_tokens)
     reduced = is_new & is_long & F.lit(not site.every_ordering)
-    results = measured(results.observe(counted, F.count_if(reduced).alias("reduced_names")))
-    result_store(roster.sparkSession, run.output).upsert(results.rows.where(is_new))
-    return results, counted.get
+    tallies = F.count_if(is_new).alias("new"), F.count_if(reduced).alias("reduced")
+    results = measured(results.observe(counted, *tallies))
+    store = result_store(roster.sparkSession, run.output)
+    store.upsert(results.rows.where(is_new), counted.get["new"])
+    return results, {"reduced_names": counted.get["reduced"]}
 
 
 def enrich_from_pages(

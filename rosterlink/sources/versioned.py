@@ -93,9 +93,12 @@ class VersionedTable:
         earlier = [old for old in self._all() if old.kind == kind and self._finished(old)]
         return self._merged(earlier) if earlier else self._add(rows, kind)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Put rows in place of all stored rows with their keys, and return them as written."""
-        return self._add(rows, "delta")
+    def upsert(self, rows: DataFrame, count: int | None = None) -> DataFrame:
+        """Put rows in place of all stored rows with their keys, and return them as written.
+
+        Their `count`, if it is known, saves a pass over them.
+        """
+        return self._add(rows, "delta", count)
 
     def compact(self) -> None:
         """Write the table out as one version, after which all earlier ones are obsolete."""
@@ -153,8 +156,8 @@ class VersionedTable:
             rows = rows.alias("stored").join(later, replaces, "left_anti")
         return rows.drop("_version")
 
-    def _add(self, rows: DataFrame, kind: str) -> DataFrame:
-        written = self._write(rows, kind)
+    def _add(self, rows: DataFrame, kind: str, count: int | None = None) -> DataFrame:
+        written = self._write(rows, kind, count)
         versions = self._current()
         if len(versions) > MAX_UNMERGED_VERSIONS:
             sizes = [folder_size(self.spark, version.path) for version in versions]
@@ -164,14 +167,15 @@ class VersionedTable:
                 self._write(self._merged(recent), f"since-{recent[0].first_covered}")
         return written
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, count: int | None = None) -> DataFrame:
         number = max((version.number for version in self._all()), default=0) + 1
         version = _Version(number, kind, f"{self.path}/{number:08d}-{kind}")
         rows = rows.select(*self.schema.names)
         is_change = version.first_covered == number
-        if self.layout:
+        if self.layout and count is None:
             # Stored rows are cheap to count, but a change must not be computed twice.
             rows, count = materialize_compactly(rows) if is_change else (rows, rows.count())
+        if self.layout:
             writer = self.layout.writer(rows, count)
         else:
             writer = (rows if is_change else rows.hint("rebalance")).write
