@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from rosterlink.llm.corpus import keep_marked, row_key, whole_text
 from rosterlink.llm.hash_index import KEY_BITS, HashIndex
 from rosterlink.llm.texts import ASCII_SPACE
-from rosterlink.sources.filesystem import qualified
-from rosterlink.sources.scratch import fresh_folder, materialize_measuring
+from rosterlink.sources.filesystem import own_folder
+from rosterlink.sources.scratch import materialize_measuring, shared_folder
 
 _TO_SPACES = bytes.maketrans(ASCII_SPACE, b" " * len(ASCII_SPACE))
 _SPACES = re.compile(b"  +")
@@ -67,12 +67,15 @@ def find_copies(
     and one with a null id only if there is no other. A null text equals the empty one, and an empty
     table gives no rows.
 
-    Without an `index`, a new one is made in the shared folder. With one, number the batches
-    upwards: a text of an earlier batch keeps its `keep_id`, and `group_size` counts all batches so
-    far. Fewer `hash_bits` mean longer chains and the same result; never change them for an index.
+    Without an `index`, one is made in the shared folder for this call alone. With one, number the
+    batches upwards: a text of an earlier batch keeps its `keep_id`, and `group_size` counts all
+    batches so far. Fewer `hash_bits` mean longer chains and the same result; never change them for
+    an index.
     """
-    spark = docs.sparkSession
-    index = index or HashIndex(qualified(spark, fresh_folder(spark, "text-index")))
+    if index is None:
+        spark = docs.sparkSession
+        with own_folder(spark, shared_folder(spark), "text-index") as folder:
+            return find_copies(docs, HashIndex(folder), batch, hash_bits)
     rows = docs.select(row_key(), whole_text(), F.monotonically_increasing_id().alias("token"))
     merged, measured = materialize_measuring(
         rows.mapInArrow(partial(_merge_locally, hash_bits=hash_bits), _MERGED),

@@ -1,9 +1,10 @@
 """An extendible-hash index of texts on shared files (Fagin et al., 1979).
 
 The leading bits of a text's key pick a slot of the directory, and the slot names a bucket whose
-texts lie in one page file. Spark sends each range of keys to one owner task. The owner reads only
-the pages that it needs, chains texts with equal keys, compares their bytes, and splits the buckets
-that grow too full; the directory doubles when a bucket gets deeper than it.
+texts lie in one page file. The directory is stored as a table of buckets, and Spark sends each
+range of keys, with the buckets of that range alone, to one owner task. The owner reads only the
+pages that it needs, chains texts with equal keys, compares their bytes, and splits the buckets that
+grow too full; its shard of the directory doubles when a bucket gets deeper than it.
 
 Pages are never changed. Owners write new ones under names of their own, which count only once a
 batch's directory is published, so a lost or repeated task leaves at worst an unused file.
@@ -21,23 +22,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rosterlink.operators.frames import aggregate
 from rosterlink.sources.filesystem import in_task
-from rosterlink.sources.scratch import materialize
+from rosterlink.sources.scratch import materialize_counting
+from rosterlink.sources.tables import write_counting
 
 KEY_BITS = 62
 PAGE_BYTES = 16 * 1024 * 1024
 
 _PAGES_PER_OWNER = 2
+_BUCKETS_PER_OWNER = 4096
+# An owner holds one page at a time, so beyond this many tasks each simply takes more pages.
+_MAX_OWNERS = 2**16
 _BYTES_PER_ENTRY = 200
 _DIRECTORY = pa.schema({"prefix": pa.int64(), "depth": pa.int32(), "page": pa.string()})
+_MANIFEST = pa.schema({"table": pa.string(), "buckets": pa.int64()})
 _PAGE = pa.schema(
     {"key": pa.int64(), "body": pa.binary(), "keep_id": pa.int64(), "copies": pa.int64()}
 )
-# An owner reports a verdict for each entry, and in rows of their own the buckets that it wrote.
+# An owner reports a verdict for each entry, and in rows of their own the buckets of its range.
 _REPORT = pa.schema(
     {
         "token": pa.int64(),
@@ -45,6 +52,7 @@ _REPORT = pa.schema(
         "group_size": pa.int64(),
         "wins": pa.bool_(),
         "bucket": pa.struct(_DIRECTORY),
+        "fills_idle_shard": pa.bool_(),
     }
 )
 
@@ -66,24 +74,25 @@ class Bucket(NamedTuple):
 
 
 class Directory:
-    """2 ** `depth` slots; a bucket of lesser depth fills several consecutive ones."""
+    """The slots of the keys that share their first `shard_bits` bits; by default, of all keys.
 
-    def __init__(self, buckets: Iterable[Bucket] = (Bucket(0, 0, None),)):
-        self.depth, self._slots = 0, np.empty(1, object)
+    `depth` bits pick a slot, and a bucket of lesser depth fills several consecutive ones.
+    """
+
+    def __init__(self, buckets: Iterable[Bucket], shard_bits: int = 0):
+        self.depth, self._slots = shard_bits, np.empty(1, object)
         for bucket in buckets:
             self._point_at(bucket)
 
     def _point_at(self, bucket: Bucket) -> None:
         while self.depth < bucket.depth:
             self.depth, self._slots = self.depth + 1, np.repeat(self._slots, 2)
-        spare = self.depth - bucket.depth
-        self._slots[bucket.prefix << spare : bucket.prefix + 1 << spare].fill(bucket)
+        width = 1 << self.depth - bucket.depth
+        first = bucket.prefix * width % len(self._slots)
+        self._slots[first : first + width].fill(bucket)
 
-    def lookup(self, key: int, least_depth: int = 0) -> Bucket:
-        """The key's bucket, or its part of that if the bucket is shallower than `least_depth`."""
-        bucket = self._slots[key >> KEY_BITS - self.depth]
-        depth = max(bucket.depth, least_depth)
-        return Bucket(key >> KEY_BITS - depth, depth, bucket.page)
+    def lookup(self, key: int) -> Bucket:
+        return self._slots[(key >> KEY_BITS - self.depth) % len(self._slots)]
 
     def install(self, bucket: Bucket) -> None:
         """Split the bucket that holds these keys down to the new one's depth, and replace it."""
@@ -120,6 +129,26 @@ class _Text:
 _Chains = dict[int, list[_Text]]
 
 
+def _by_shard(buckets: DataFrame, shard_bits: int) -> DataFrame:
+    """(key, bucket) with each bucket's lowest key. One that spans shards gives a part to each."""
+    parts = f"shiftleft(1L, greatest({shard_bits} - depth, 0))"
+    return buckets.selectExpr(
+        f"explode(sequence(prefix * {parts}, (prefix + 1) * {parts} - 1)) AS prefix",
+        f"greatest(depth, {shard_bits}) AS depth",
+        "page",
+    ).selectExpr(f"shiftleft(prefix, {KEY_BITS} - depth) AS key", "struct(*) AS bucket")
+
+
+def _rejoined(parts: DataFrame, shard_bits: int) -> DataFrame:
+    """Undo `_by_shard` where no entry arrived: the largest ranges whose parts share a page."""
+    ranges = parts.selectExpr("page", "prefix", f"explode(sequence(0, {shard_bits})) AS up")
+    ranges = ranges.selectExpr("page", "up", "shiftright(prefix, up) AS own")
+    whole = ranges.groupBy("page", "up", "own").count().where("count = shiftleft(1L, up)")
+    parent = ["page", "up", F.shiftright("own", 1)]
+    largest = aggregate(whole, parent, halves="count(*)", prefix="min(own)").where("halves = 1")
+    return largest.selectExpr("prefix", f"{shard_bits} - up AS depth", "page")
+
+
 @dataclass(frozen=True)
 class HashIndex:
     """The index in a folder that every executor reaches, given as a `qualified` path."""
@@ -147,16 +176,21 @@ class HashIndex:
         listed = filesystem.get_file_info(FileSelector(f"{root}/directories", allow_not_found=True))
         return Counter(int(file.base_name.partition(".")[0]) for file in listed)
 
-    def directory(self, batch: int | None) -> Directory:
-        """As it was after a batch's last run; with None, as it is before the first batch."""
+    def directory(self, spark: SparkSession, batch: int | None) -> tuple[DataFrame, int]:
+        """The buckets after a batch's last run, and their number; with None, before any batch."""
         if batch is None:
-            return Directory()
-        published = self._read(f"directories/{batch}.{self._runs()[batch]}")
-        return Directory(map(Bucket._make, _as_rows(published)))
-
-    def _publish(self, directory: Directory, batch: int) -> None:
+            whole = "0L AS prefix", "0 AS depth", "string(NULL) AS page"
+            return spark.range(1, numPartitions=1).selectExpr(*whole), 1
+        [(table, count)] = _as_rows(self._read(f"directories/{batch}.{self._runs()[batch]}"))
+        reader = spark.read.schema(from_arrow_schema(_DIRECTORY))
+        return reader.parquet(f"{self.folder}/{table}"), count
+
+    def _publish(self, buckets: DataFrame, batch: int) -> None:
+        """Write the buckets as a new table, then name it in a manifest that appears in one step."""
+        table = f"buckets/{uuid.uuid4().hex}"
+        _, counts = write_counting(buckets, f"{self.folder}/{table}", buckets="true")
         filesystem, root = in_task(self.folder)
-        written = self._write_page(_as_batch(directory.buckets(), _DIRECTORY))
+        written = self._write_page(_as_batch([(table, counts["buckets"])], _MANIFEST))
         filesystem.create_dir(f"{root}/directories")
         name = f"directories/{batch}.{self._runs()[batch] + 1}"
         filesystem.move(f"{root}/{written}", f"{root}/{name}")
@@ -181,27 +215,37 @@ class HashIndex:
             own = {key: chains[key] for key in chains if key >> KEY_BITS - depth - 1 == half}
             yield from self._store(half, depth + 1, own)
 
-    def _own(
-        self, batches: Iterator[pa.RecordBatch], directory: Directory, depth: int
+    def _own(self, batches: Iterator[pa.RecordBatch], shard_bits: int) -> Iterator[pa.RecordBatch]:
+        """Take a key range's buckets, then its sorted entries. Report verdicts and new buckets."""
+        rows = (row for batch in batches for row in _as_rows(batch))
+        kinds = (own for _, own in groupby(rows, lambda row: row[-1] is None))
+        directory = Directory((Bucket(**row[-1]) for row in next(kinds)), shard_bits)
+        entries = next(kinds, None)
+        if entries is not None:
+            yield from self._insert_sorted(entries, directory)
+        is_idle = entries is None and directory.depth == shard_bits
+        yield _as_batch([(*[None] * 4, part, is_idle) for part in directory.buckets()], _REPORT)
+
+    def _insert_sorted(
+        self, entries: Iterable[tuple], directory: Directory
     ) -> Iterator[pa.RecordBatch]:
-        """Insert the sorted entries of one key range, holding one bucket at a time."""
-        entries = (entry for batch in batches for entry in _as_rows(batch))
-        for bucket, arrivals in groupby(entries, lambda entry: directory.lookup(entry[0], depth)):
+        """Insert entries in the order of their keys, holding one bucket at a time."""
+        for bucket, arrivals in groupby(entries, lambda entry: directory.lookup(entry[0])):
             chains = self._load(bucket)
-            for key, body, token, first_id, copies in arrivals:
+            for key, body, token, first_id, copies, _ in arrivals:
                 text = next((text for text in chains[key] if text.equals(body)), None)
                 if text is None:
                     chains[key].append(text := _Text(body, first_id, winner=token))
                 text.absorb(token, first_id, copies)
             verdicts = [
-                (token, text.keep_id, text.copies, token == text.winner, None)
+                (token, text.keep_id, text.copies, token == text.winner, None, None)
                 for chain in chains.values()
                 for text in chain
                 for token in text.tokens
             ]
-            written = self._store(bucket.prefix, bucket.depth, chains)
-            pages = [(None, None, None, None, part) for part in written]
-            yield _as_batch(verdicts + pages, _REPORT)
+            for part in self._store(bucket.prefix, bucket.depth, chains):
+                directory.install(part)
+            yield _as_batch(verdicts, _REPORT)
 
     def insert(self, entries: DataFrame, count: int, size: int, batch: int = 0) -> DataFrame:
         """Add `count` entries whose bodies take `size` bytes: (token, keep_id, group_size, wins).
@@ -214,20 +258,22 @@ class HashIndex:
         spark, done = entries.sparkSession, self._runs()
         if done and batch < max(done):
             raise ValueError(f"Batch {batch} cannot follow batch {max(done)} in {self.folder}")
-        directory = self.directory(max((n for n in done if n < batch), default=None))
+        buckets, stored = self.directory(spark, max((n for n in done if n < batch), default=None))
 
-        pages = (size + count * _BYTES_PER_ENTRY) // self.page_bytes
-        pages += min(count, len(directory.buckets()))
-        wanted = max(pages // _PAGES_PER_OWNER, spark.sparkContext.defaultParallelism)
-        depth = (wanted - 1).bit_length()
+        pages = (size + count * _BYTES_PER_ENTRY) // self.page_bytes + min(count, stored)
+        needed = max(min(pages // _PAGES_PER_OWNER, _MAX_OWNERS), stored // _BUCKETS_PER_OWNER)
+        bits = (max(needed, spark.sparkContext.defaultParallelism) - 1).bit_length()
         owned = (
             entries.select("key", "body", "token", "first_id", "copies")
-            .repartitionById(2**depth, F.shiftright("key", KEY_BITS - depth).cast("int"))
-            .sortWithinPartitions("key")
-            .mapInArrow(lambda rows: self._own(rows, directory, depth), from_arrow_schema(_REPORT))
+            .unionByName(_by_shard(buckets, bits), allowMissingColumns=True)
+            .repartitionById(2**bits, F.shiftright("key", KEY_BITS - bits).cast("int"))
+            .sortWithinPartitions(F.when(F.col("bucket").isNull(), F.col("key")).asc_nulls_first())
+            .mapInArrow(lambda rows: self._own(rows, bits), from_arrow_schema(_REPORT))
         )
-        report = materialize(owned)
-        for bucket in _as_rows(report.where("bucket IS NOT NULL").select("bucket.*").toArrow()):
-            directory.install(Bucket(*bucket))
-        self._publish(directory, batch)
-        return report.where("bucket IS NULL").drop("bucket")
+        is_bucket, is_idle = "bucket IS NOT NULL", "fills_idle_shard"
+        report, counts = materialize_counting(owned, buckets=is_bucket, idle=is_idle)
+        buckets = report.where(f"NOT {is_idle}").select("bucket.*")
+        if counts["idle"]:
+            buckets = buckets.union(_rejoined(report.where(is_idle).select("bucket.*"), bits))
+        self._publish(buckets.repartition(1 + counts["buckets"] // _BUCKETS_PER_OWNER), batch)
+        return report.where("bucket IS NULL").drop("bucket", is_idle)

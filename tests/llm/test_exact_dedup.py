@@ -7,9 +7,11 @@ import pytest
 
 from rosterlink.llm.exact_dedup import drop_copies, find_copies
 from rosterlink.llm.hash_index import KEY_BITS, Bucket, Directory, HashIndex
+from rosterlink.sources.filesystem import child_names
+from rosterlink.sources.scratch import shared_folder
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.model.base import group
-from tests.support import assert_rows, failing
+from tests.support import assert_rows, failing, rows_of
 
 
 def normalised(row) -> str:
@@ -35,7 +37,34 @@ def test_the_directory_doubles_and_halves_share_a_page_until_they_are_written():
     directory.install(Bucket(0b101, 3, "new"))
     halves = [(0b0, 1, "old"), (0b100, 3, "old"), (0b101, 3, "new"), (0b11, 2, "old")]
     assert (directory.depth, directory.buckets()) == (3, halves)
-    assert directory.lookup(0b011 << KEY_BITS - 3, least_depth=2) == (0b01, 2, "old")
+    assert directory.lookup(0b011 << KEY_BITS - 3) == (0b0, 1, "old")
+
+
+def test_a_shard_of_the_directory_has_slots_for_its_own_keys_only():
+    prefix = 2**40 - 3
+    shard = Directory([Bucket(prefix, 40, "old")], shard_bits=40)
+    shard.install(Bucket(2 * prefix + 1, 41, "new"))
+    assert shard.buckets() == [(2 * prefix, 41, "old"), (2 * prefix + 1, 41, "new")]
+    assert shard.lookup(prefix << KEY_BITS - 40).page == "old"
+
+
+def test_batches_of_any_size_build_on_each_other_and_buckets_cover_each_key_once(spark, tmp_path):
+    index, seen = HashIndex(f"file:{tmp_path}", page_bytes=2_000), []
+    for batch, size in enumerate([30, 400, 0, 5]):
+        rows = [(len(seen) + n, f"text {n}") for n in range(size)]
+        expected = [row for row in brute_force(seen + rows) if row[0] >= len(seen)]
+        assert_rows(find_copies(documents(spark, rows), index, batch).drop("row_key"), expected)
+        seen += rows
+        table, count = index.directory(spark, batch)
+        ranges = sorted((p << KEY_BITS - d, p + 1 << KEY_BITS - d) for p, d, _ in rows_of(table))
+        starts, ends = zip(*ranges)
+        assert (*starts, 2**KEY_BITS) == (0, *ends) and len(ranges) == count
+
+
+def test_an_index_made_for_one_call_is_gone_before_the_result_is_read(spark):
+    found = find_copies(documents(spark, [(1, "a"), (2, "a")]))
+    assert not [name for name in child_names(spark, shared_folder(spark)) if "text-index" in name]
+    assert_rows(found["doc_id", "kept"], [(1, True), (2, False)])
 
 
 @pytest.mark.parametrize("hash_bits", [KEY_BITS, 4])
@@ -45,7 +74,7 @@ def test_copies_are_found_by_their_bytes_even_if_hashes_collide(cluster_like, tm
     index = HashIndex(f"file:{tmp_path}", page_bytes=2_000)
     docs = with_clashing_columns(documents(cluster_like, rows))
     assert_rows(find_copies(docs, index, hash_bits=hash_bits).drop("row_key"), brute_force(rows))
-    assert len({bucket.depth for bucket in index.directory(0).buckets()}) > 1
+    assert len({depth for _, depth, _ in rows_of(index.directory(cluster_like, 0)[0])}) > 1
 
 
 def test_a_later_batch_meets_the_earlier_ones_and_can_be_run_again(spark, tmp_path):
@@ -57,7 +86,7 @@ def test_a_later_batch_meets_the_earlier_ones_and_can_be_run_again(spark, tmp_pa
     for _ in range(2):
         found = find_copies(later, index, batch=1).drop("row_key", "text_sha256")
         assert_rows(found, [(1, 17, 2, False), (2, 2, 2, True), (3, 2, 2, False)])
-    before, after = ({bucket.page for bucket in index.directory(n).buckets()} for n in (0, 1))
+    before, after = ({page for *_, page in rows_of(index.directory(spark, n)[0])} for n in (0, 1))
     assert len(after - before) <= 4 < len(before)
     with pytest.raises(ValueError, match="cannot follow"):
         find_copies(later, index, batch=0)
