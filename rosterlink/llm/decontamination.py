@@ -3,11 +3,12 @@
 Every window of consecutive words of the benchmark goes into a broadcast hash set. Documents are
 scanned where they lie: each of their windows is looked up by hash, and every hit is confirmed on
 the words themselves. A benchmark too large for one broadcast is taken in blocks, a pass for each.
-Between passes only the findings of the texts that were hit are kept.
+Between passes only the findings of the texts that were hit are kept. A long text is scanned in
+overlapping parts, with one byte of memory for each of its words.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.llm.corpus import doc_id, private_name, text_function, whole_text
-from rosterlink.llm.texts import PhraseHasher, Words, expand, offsets_of
+from rosterlink.llm.texts import SLICE_BYTES, PhraseHasher, Words, expand, is_long, offsets_of
 from rosterlink.operators.frames import aggregate
 from rosterlink.operators.joins import lookup_join
 from rosterlink.sources.scratch import materialize
@@ -125,8 +126,25 @@ class _WindowSet(NamedTuple):
             is_holder[self.holders[self.bounds[window] : self.bounds[window + 1]]] = True
         return [self.item_ids[item] for item in np.flatnonzero(is_holder)]
 
-    def scan(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    def _scan_in_parts(self, text: pa.Array, earlier: dict, part_bytes: int) -> pa.Array:
+        overlap, marks, windows = max(self.lengths, default=1) - 1, bytearray(), set()
+        for first, words in Words.in_parts(text, part_bytes, overlap, SEPARATORS):
+            is_hit = np.frombuffer(marks[first:].ljust(len(words.starts), b"\0"), bool)
+            for _, hit_windows, hit_words in self.occurrences(words):
+                is_hit[hit_words] = True
+                windows.update(hit_windows.tolist())
+            marks[first:] = is_hit.tobytes()
+        is_hit = np.frombuffer(marks, bool)
+        for span in earlier["spans"]:
+            is_hit[span["first_word"] : span["end_word"]] = True
+        items = {*earlier["item_ids"], *self._items_of(windows)}
+        spans = _spans_in_parts(text, is_hit, part_bytes) if items else []
+        return _findings([len(is_hit)], [items], [spans])
+
+    def scan(self, texts: pa.Array, earlier: pa.Array, part_bytes: int = SLICE_BYTES) -> pa.Array:
         """The findings in each text, together with those of earlier blocks."""
+        if is_long(texts, part_bytes):
+            return self._scan_in_parts(texts, earlier[0].as_py(), part_bytes)
         words = Words.split(texts, SEPARATORS)
         is_hit = np.zeros(len(words.starts), bool)
         items: list[set] = [set() for _ in texts]
@@ -143,24 +161,46 @@ class _WindowSet(NamedTuple):
             items[text].update(self._items_of(own))
 
         spans = [_spans(words, is_hit, text) if hit else [] for text, hit in enumerate(items)]
-        fields = {
-            "n_words": words.counts,
-            "item_ids": pa.array(map(list, items), pa.list_(pa.string())),
-            "spans": pa.array(spans, pa.list_(pa.struct(dict.fromkeys(_SPAN, pa.int64())))),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        return _findings(words.counts, items, spans)
+
+
+def _findings(n_words: Sequence[int], items: list[set], spans: list[list[tuple]]) -> pa.Array:
+    fields = {
+        "n_words": pa.array(n_words, pa.int64()),
+        "item_ids": pa.array(map(list, items), pa.list_(pa.string())),
+        "spans": pa.array(spans, pa.list_(pa.struct(dict.fromkeys(_SPAN, pa.int64())))),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _runs(is_hit: np.ndarray) -> np.ndarray:
+    """Where the runs of hit words begin, and where they end."""
+    return np.flatnonzero(np.diff(is_hit, prepend=False, append=False)).reshape(-1, 2).T
 
 
 def _spans(words: Words, is_hit: np.ndarray, text: int) -> list[tuple]:
     """The runs of hit words in one text, in words and in code points."""
     own = slice(*words.bounds[text : text + 2])
-    first, end = np.flatnonzero(np.diff(is_hit[own], prepend=False, append=False)).reshape(-1, 2).T
+    first, end = _runs(is_hit[own])
     origin, limit = words.offsets[text : text + 2]
     points_before = offsets_of(words.data[origin:limit] & 0xC0 != 0x80)
     start, stop = words.starts[own][first] - origin, words.ends[own][end - 1] - origin
     return list(zip(first, end, points_before[start], points_before[stop]))
 
 
+def _spans_in_parts(text: pa.Array, is_hit: np.ndarray, part_bytes: int) -> list[tuple]:
+    """`_spans` of a long text, whose words are found again one part at a time."""
+    first, end = _runs(is_hit)
+    starts, stops, points = [], [], 0
+    for number, words in Words.in_parts(text, part_bytes, separators=SEPARATORS):
+        points_before = points + offsets_of(words.data[:-1] & 0xC0 != 0x80)
+        for found, wanted, places in ((starts, first, words.starts), (stops, end - 1, words.ends)):
+            own = wanted[slice(*wanted.searchsorted([number, number + len(places)]))]
+            found += points_before[places[own - number]].tolist()
+        points = points_before[-1]
+    return list(zip(first, end, starts, stops))
+
+
 def _window_sets(benchmark: DataFrame, window_words: int, block_bytes: int) -> Iterator[_WindowSet]:
     """The benchmark, measured and then dealt by hash into blocks of about `block_bytes`."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct()

@@ -5,7 +5,9 @@ the pooled one and towards the identity (Friedman, "Regularized discriminant ana
 Texts are read once; fitting and scoring work on the narrow table of their statistics.
 """
 
+import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.llm.corpus import doc_id, text_function, whole_text
-from rosterlink.llm.texts import ASCII_SPACE, PhraseHasher, Words, expand, offsets_of, utf8
+from rosterlink.llm.texts import (
+    ASCII_SPACE,
+    SLICE_BYTES,
+    PhraseHasher,
+    Words,
+    expand,
+    is_long,
+    offsets_of,
+    utf8,
+    window_hashes,
+    window_parts,
+)
 from rosterlink.llm.training import softmax
 
 # Kinds of ASCII characters whose share of a text's bytes is a statistic.
@@ -54,8 +67,8 @@ def _repeats(text: np.ndarray, hashes: np.ndarray, n: int) -> tuple[np.ndarray,
     return np.bincount(owner, counts - 1, n), most
 
 
-def _statistics(texts: pa.Array) -> pa.Array:
-    """The `STATISTICS` of each text: shares as log-odds, then sizes as logarithms."""
+def _counts(texts: pa.Array) -> np.ndarray:
+    """A column per text: its bytes, words, lines and bytes in words, then what the shares count."""
     n = len(texts)
     data, offsets = utf8(texts)
     sizes = np.diff(offsets)
@@ -76,13 +89,58 @@ def _statistics(texts: pa.Array) -> pa.Array:
         _repeats(phrase_text, PhraseHasher(hashes)(first, end), n)[0],
     ]
     repeated_lines, _ = _repeats(expand(lines.counts)[0], lines.hashes(), n)
-
-    n_bytes, n_words, n_lines = np.maximum([sizes, words.counts, lines.counts], 1)
-    shares = np.vstack([kinds / n_bytes, among_words / n_words, repeated_lines / n_lines])
+    totals = [sizes, words.counts, lines.counts, np.bincount(text, lengths, n)]
+    return np.vstack([*totals, kinds, *among_words, repeated_lines])
+
+
+def _repeats_in_place(packed: bytearray) -> tuple[int, int]:
+    """`_repeats` for the 64-bit hashes of one text, which are sorted where they lie."""
+    hashes = np.frombuffer(packed, np.uint64)
+    hashes >>= 24
+    hashes.sort()
+    edges = np.flatnonzero(np.diff(hashes[1:] == hashes[:-1], prepend=False, append=False))
+    runs = edges[1::2] - edges[::2]
+    return runs.sum(), runs.max(initial=0)
+
+
+def _counts_in_parts(text: pa.Array, part_bytes: int) -> np.ndarray:
+    """`_counts` of one long text, holding only a part of it and eight bytes for each word."""
+    data, _ = utf8(text)
+    parts = np.split(data, range(part_bytes, len(data), part_bytes))
+    by_byte = sum(np.bincount(part, minlength=256) for part in parts)
+    kinds = [by_byte[list(members)].sum() for members in CHARACTER_KINDS.values()]
+
+    packed, short, doubled = bytearray(), 0, 0
+    for _, words in Words.in_parts(text, part_bytes):
+        hashes = words.hashes().tobytes()
+        doubled += np.count_nonzero(np.diff(np.frombuffer(packed[-8:] + hashes, np.uint64)) == 0)
+        short += np.count_nonzero(words.ends - words.starts <= _SHORT_WORD_BYTES)
+        packed += hashes
+    n_words, among_words = len(packed) // 8, [short, doubled, *_repeats_in_place(packed)]
+
+    packed = bytearray()
+    for words in window_parts(text, _PHRASE_WORDS, part_bytes):
+        packed += window_hashes(words, _PHRASE_WORDS).tobytes()
+    among_words.append(_repeats_in_place(packed)[0])
+
+    packed = bytearray()
+    for line in re.finditer(b"[^\n]+", data):
+        packed += blake2b(data[slice(*line.span())], digest_size=8).digest()
+    totals = [len(data), n_words, len(packed) // 8, len(data) - by_byte[list(ASCII_SPACE)].sum()]
+    return np.vstack([*totals, *kinds, *among_words, _repeats_in_place(packed)[0]])
+
+
+def _statistics(texts: pa.Array, part_bytes: int = SLICE_BYTES) -> pa.Array:
+    """The `STATISTICS` of each text: shares as log-odds, then sizes as logarithms."""
+    counts = _counts_in_parts(texts, part_bytes) if is_long(texts, part_bytes) else _counts(texts)
+    totals, kinds, among_words, among_lines = np.split(counts, [4, 4 + len(CHARACTER_KINDS), -1])
+    sizes, words, lines, word_bytes = totals
+    n_bytes, n_words, n_lines = np.maximum([sizes, words, lines], 1)
+    shares = np.vstack([kinds / n_bytes, among_words / n_words, among_lines / n_lines])
     log_odds = np.log((shares + _SHARE_FLOOR) / (1 - shares + _SHARE_FLOOR))
-    measures = [words.counts, np.bincount(text, lengths, n) / n_words, words.counts / n_lines]
+    measures = [words, word_bytes / n_words, words / n_lines]
     values = np.vstack([log_odds, np.log1p(measures)]).T.ravel()
-    return pa.ListArray.from_arrays(offsets_of(np.full(n, len(STATISTICS))), values)
+    return pa.ListArray.from_arrays(offsets_of(np.full(len(texts), len(STATISTICS))), values)
 
 
 def _as_matrix(statistics: pa.Array) -> np.ndarray:
@@ -145,7 +203,7 @@ def fit_quality_model(
 
     `pooling` moves each class's covariance towards the common one. `shrinkage`, which must be over
     0, then moves it towards the identity, in units of each statistic's overall spread. If a class
-    has no example, every text scores the smoothed share of good ones: 0.5 without any labels.
+    has no example, any text with words scores the smoothed share of good ones: 0.5 without labels.
     """
     moments = _class_moments(statistics.join(labels, "doc_id"))
     counts = moments[:, 0, 0]
@@ -169,15 +227,16 @@ def fit_quality_model(
 def score_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
     """(doc_id, score) for every row of `document_statistics`: the probability that it is good.
 
-    A null text scores as the empty one, whose statistics are those of no words and no characters.
-    Like any text far from both classes, that goes to whichever is less far and may well score 1,
-    unless such texts are among the poor examples. Null ids and repeated rows are scored like any
-    other, equal texts tie, and an empty table gives no rows.
+    A text without words, be it null, empty or blank, has nothing to learn from and scores 0 under
+    any model. Any other text far from both classes goes to whichever is less far, so show the model
+    each kind of junk. Null ids and repeated rows are scored like any other, equal texts tie, and an
+    empty table gives no rows.
     """
 
     def posterior(rows: pa.Array) -> pa.Array:
         points = _as_matrix(rows)
-        return pa.array(softmax(np.array([gaussian.log_density(points) for gaussian in model]))[1])
+        _, good = softmax(np.array([gaussian.log_density(points) for gaussian in model]))
+        return pa.array(good * (points[:, STATISTICS.index("words")] > 0))
 
     score = F.arrow_udf(posterior, "double")("statistics")
     return statistics.select("doc_id", score.alias("score"))

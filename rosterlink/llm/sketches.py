@@ -6,19 +6,37 @@ estimates their Jaccard similarity (Broder, 1997; Cohen and Kaplan, 2007).
 """
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate
+from functools import cached_property, lru_cache
+from itertools import accumulate, starmap
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-
-from rosterlink.llm.texts import PhraseHasher, Words, offsets_of, slices, sorted_distinct
+import pyarrow.compute as pc
+
+from rosterlink.llm.texts import (
+    SLICE_BYTES,
+    PhraseHasher,
+    Words,
+    is_long,
+    offsets_of,
+    slices,
+    sorted_distinct,
+    window_hashes,
+    window_parts,
+)
 
 SKETCH = "digest binary, n_shingles long, least_overlap int, sketch array<long>"
 
 _NO_VALUE = np.iinfo(np.int64).max
+# The shingles of long texts are spelled out and compared in this many shares, a pass for each.
+_SHARES = 8
+
+
+def _overlap(one: set, other: set) -> tuple[int, int]:
+    return len(one & other), len(one) + len(other)
 
 
 @dataclass(frozen=True)
@@ -27,12 +45,15 @@ class Similarity:
 
     `miss_rate` is the chance that the sketches hide a pair exactly at that threshold. It falls
     steeply above the threshold, and is zero for sets that fit in their sketches.
+
+    A text of over `part_bytes` is taken in parts, which saves memory and never changes a result.
     """
 
     shingle_words: int = 5
     percent: int = 75
     sketch_size: int = 64
     miss_rate: float = 1e-6
+    part_bytes: int = 2 * 1024 * 1024
 
     @cached_property
     def least_overlap(self) -> int:
@@ -41,24 +62,42 @@ class Similarity:
         chances = (comb(k, n) * share**n * (1 - share) ** (k - n) for n in range(k + 1))
         return max(1, sum(at_most <= self.miss_rate for at_most in accumulate(chances)))
 
+    def _long_set(self, text: pa.Array) -> np.ndarray:
+        parts = window_parts(text, self.shingle_words, self.part_bytes)
+        hashes = (window_hashes(words, self.shingle_words).view(np.int64) for words in parts)
+        return sorted_distinct(np.concatenate(list(map(sorted_distinct, hashes))))
+
     def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
         sets = []
         for part in slices(texts):
+            if is_long(texts[part], self.part_bytes):
+                sets.append(self._long_set(texts[part]))
+                continue
             words = Words.split(texts[part])
             _, first, end = words.windows(self.shingle_words)
             hashes = PhraseHasher(words.hashes())(first, end).view(np.int64)
             sets += map(sorted_distinct, np.split(hashes, first.searchsorted(words.bounds[1:-1])))
         return sets
 
+    def _digests(self, texts: pa.Array) -> list[bytes]:
+        """Of each text's words, joined by single spaces."""
+        if not is_long(texts, self.part_bytes):
+            spelled = (text.lower().split() for text in texts.cast(pa.binary()).to_pylist())
+            return [hashlib.sha256(b" ".join(words)).digest()[:16] for words in spelled]
+        digest = hashlib.sha256()
+        for first, words in Words.in_parts(texts, self.part_bytes):
+            if spaced := b" ".join(words.data.tobytes().split()):
+                digest.update(b" " + spaced if first else spaced)
+        return [digest.digest()[:16]]
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """A `SKETCH` of each text. Texts with the same words have the same digest."""
         sets = self._hashed_sets(texts)
         sizes = np.array(list(map(len, sets)))
         union_fits = 100 * sizes <= self.percent * self.sketch_size
         least_overlap = np.where(union_fits, -(-self.percent * sizes // 100), self.least_overlap)
-        spaced = (b" ".join(text.lower().split()) for text in texts.cast(pa.binary()).to_pylist())
         fields = {
-            "digest": pa.array(hashlib.sha256(words).digest()[:16] for words in spaced),
+            "digest": pa.array(self._digests(texts)),
             "n_shingles": sizes,
             "least_overlap": least_overlap.astype(np.int32),
             "sketch": pa.ListArray.from_arrays(
@@ -96,6 +135,30 @@ class Similarity:
         words = text.as_py().encode().lower().split()
         return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
 
+    def _share(self, text: pa.Array, share: int) -> set[bytes]:
+        """The shingles of one text whose hashes fall into one of the `_SHARES`."""
+        found, size = set(), self.shingle_words
+        for words in window_parts(text, size, min(self.part_bytes, SLICE_BYTES)):
+            spelled = words.data.tobytes().split()
+            chosen = np.flatnonzero(window_hashes(words, size) % _SHARES == share)
+            found.update(b" ".join(spelled[first : first + size]) for first in chosen.tolist())
+        return found
+
+    def _exact_test(self, texts: pa.Array) -> Callable[[int, int], bool]:
+        """Tells by the words themselves whether the texts in two places reach the threshold."""
+        shingles = lru_cache(2)(lambda at: self._shingles(texts[at]))
+        is_short = pc.binary_length(texts).to_numpy() <= self.part_bytes
+
+        def are_linked(*places: int) -> bool:
+            if all(is_short[at] for at in places):
+                pairs = [map(shingles, places)]
+            else:
+                pair = [texts.slice(at, 1) for at in places]
+                pairs = (map(self._share, pair, (share, share)) for share in range(_SHARES))
+            return self._reaches(*map(sum, zip(*starmap(_overlap, pairs))))
+
+        return are_linked
+
     def link(self, tile: pa.Table) -> pa.Table:
         """Links (a, b) that join the components which alike texts of a tile belong to.
 
@@ -113,7 +176,7 @@ class Similarity:
         component, rank, is_probe, is_target = (
             tile[name].to_numpy().copy() for name in ("component", "rank", "is_probe", "is_target")
         )
-        links = []
+        links, are_linked = [], self._exact_test(texts)
         for probe in sorted(np.flatnonzero(is_probe), key=rank.__getitem__):
             could_fit = self._reaches(np.minimum(sizes, sizes[probe]), sizes + sizes[probe])
             is_open = is_target & (rank > rank[probe]) & (component != component[probe])
@@ -122,10 +185,8 @@ class Similarity:
                 met = met[self._estimated_alike(sets[probe][: self.sketch_size], sketches[met])]
             if len(met):
                 met = met[self._alike(sets[probe], [sets[target] for target in met])]
-            own = self._shingles(texts[probe]) if len(met) else None
             for target in (target for target in met if component[target] != component[probe]):
-                other = self._shingles(texts[target])
-                if self._reaches(len(own & other), len(own) + len(other)):
+                if are_linked(probe, target):
                     links.append((component[probe], component[target]))
                     component[component == component[target]] = component[probe]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])

@@ -59,6 +59,11 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def is_long(texts: pa.Array, limit: int = SLICE_BYTES) -> bool:
+    """Whether one of the `slices` is a single text over the limit, to be taken in parts."""
+    return len(texts) == 1 and pc.binary_length(texts)[0].as_py() > limit
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, without a copy, and the texts' offsets in them."""
     texts = texts.cast(pa.large_binary())
@@ -135,6 +140,23 @@ class Words(NamedTuple):
         starts, ends = edges.reshape(-1, 2).T.copy()
         return cls(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
+    @classmethod
+    def in_parts(
+        cls, text: pa.Array, limit: int, overlap: int = 0, separators: bytes = ASCII_SPACE
+    ) -> Iterator[tuple[int, "Words"]]:
+        """One text in parts of about `limit` bytes, each with the number of its first word.
+
+        A part begins with the last `overlap` words of the one before it. No word is ever cut.
+        """
+        carried, first = b"", 0
+        for _, part in bounded_parts(text, byte_set(separators).take, limit):
+            words = cls.split(pa.array([carried + utf8(part)[0].tobytes()]), separators)
+            yield first, words
+            done = max(len(words.starts) - overlap, 0)
+            last = zip(words.starts[done:], words.ends[done:])
+            carried = separators[:1].join(words.data[start:end].tobytes() for start, end in last)
+            first += done
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -170,3 +192,17 @@ class PhraseHasher:
 
     def __call__(self, first: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         return mix((self._sums[end] - self._sums[first]) * self._shifts_back[first])
+
+
+def window_parts(text: pa.Array, size: int, limit: int) -> Iterator[Words]:
+    """Parts of one text whose `windows` of this size are those of the whole text, each once."""
+    for first, words in Words.in_parts(text, limit, size - 1):
+        if len(words.starts) >= size:
+            yield words
+    if first + len(words.starts) < size:
+        yield words
+
+
+def window_hashes(words: Words, size: int) -> np.ndarray:
+    """The hash of each of the `windows` of this size."""
+    return PhraseHasher(words.hashes())(*words.windows(size)[1:])

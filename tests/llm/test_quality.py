@@ -15,6 +15,8 @@ from rosterlink.llm.quality import (
 from tests.llm.corpora import ODD_ROWS, documents, labels, prose, with_clashing_columns, words
 from tests.support import assert_rows, rows_of
 
+WORDLESS = {n for n, text in ODD_ROWS if not (text or "").encode().split()}
+
 
 def example(chance: random.Random, is_good: bool) -> str:
     size = chance.randint(30, 400)
@@ -77,7 +79,7 @@ def test_scores_are_those_of_a_plain_regularised_discriminant(statistics, model)
     margins = model.good.log_density(points) - model.poor.log_density(points)
     assert margins == pytest.approx(good - poor, rel=1e-4)
     scores = dict(rows_of(score_quality(statistics, model)))
-    expected = np.exp(good - np.logaddexp(poor, good))
+    expected = np.exp(good - np.logaddexp(poor, good)) * (points[:, STATISTICS.index("words")] > 0)
     assert [scores[n] for n in numbers] == pytest.approx(expected, abs=1e-5)
 
 
@@ -89,13 +91,14 @@ def test_held_out_junk_is_told_from_prose(statistics, model):
 def test_odd_rows_get_a_probability(statistics, model):
     scores = rows_of(score_quality(statistics.where("doc_id >= 900 OR doc_id IS NULL"), model))
     assert_rows([(n, 0 <= score <= 1) for n, score in scores], [(n, True) for n, _ in ODD_ROWS])
-    assert dict(scores)[900] == pytest.approx(dict(scores)[901])
+    assert {score for n, score in scores if n in WORDLESS} == {0}
 
 
 @pytest.mark.parametrize("known, share", [([], 0.5), ([(1, 1), (2, 1), (3, 1)], 0.8)])
 def test_without_both_classes_texts_score_the_share_of_good_ones(spark, statistics, known, share):
     model = fit_quality_model(statistics, labels(spark, known))
-    assert {round(score, 9) for _, score in rows_of(score_quality(statistics, model))} == {share}
+    scores = rows_of(score_quality(statistics, model))
+    assert {(n in WORDLESS, round(score, 9)) for n, score in scores} == {(False, share), (True, 0)}
 
 
 def test_an_empty_table_gives_no_scores(spark):
