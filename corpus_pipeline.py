@@ -12,7 +12,8 @@ from rosterlink.llm.exact_dedup import drop_copies
 from rosterlink.llm.near_dedup import drop_near_copies
 from rosterlink.llm.queries import packed_layout, read_corpus_table, standard_toxicity_model
 from rosterlink.llm.toxicity import drop_toxic
-from rosterlink.sources.scratch import fresh_folder
+from rosterlink.sources.filesystem import own_folder
+from rosterlink.sources.scratch import fresh_folder, shared_folder
 from rosterlink.sources.tables import spread
 
 
@@ -67,10 +68,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take `documents` through all stages, each written to the shared folder and read again."""
-    folder = fresh_folder(spark, "corpus-pipeline")
+    """Take `documents` through all stages, each written to the shared folder and read again.
+
+    Only the last stage's table stays; the copies of the corpus before it go when the run ends.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    with own_folder(spark, shared_folder(spark), "corpus-stages") as folder:
+        paths = [f"{folder}/{name}" for name, _ in STAGES[:-1]] + [fresh_folder(spark, "sequences")]
+        for (_, stage), path in zip(STAGES, paths):
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
