@@ -203,6 +203,12 @@ def predict(spark: SparkSession, options: Options) -> None:
     write_table(model.predict(read_parquet(spark, options.table)), f"{options.output}/predictions")
 
 
+def surnames(spark: SparkSession, options: Options) -> JobResult:
+    """Find each roster name's family name, from people's verdicts and a model trained on them."""
+    paths = options.table, options.catalog, options.verdicts
+    return training.tag_surnames(*(read_parquet(spark, path) for path in paths), options.output)
+
+
 def stream(spark: SparkSession, options: Options) -> None:
     """Keep a table up to date from the files that land in a folder."""
     fixed = {}
@@ -268,7 +274,7 @@ _OPTIONS = {
     "--tables": {"help": "folder that holds <table>.parquet for each standard table"},
     "--threshold": {"type": float, "default": MATCH_THRESHOLD, "help": "lowest score of a match"},
     "--time-to-live": {"type": float, "default": TIME_TO_LIVE.total_seconds(), "help": "seconds"},
-    "--verdicts": {"help": "Parquet table of pairs that people have judged"},
+    "--verdicts": {"help": "Parquet table of the pairs or family names that people have judged"},
     "--workbook-name": {"help": "file name of the result in the xlsx format"},
     "--workbooks": {"help": "a workbook, or a folder searched at any depth"},
 }
@@ -315,6 +321,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(export, "--table").add_argument("--format", choices=("csv", "xlsx"), default="xlsx")
     command(train, "--verdicts --cutoff")
     command(predict, "--model --table")
+    command(surnames, "--table --catalog --verdicts")
     streaming = command(stream, optional="--catalog --results --files-per-batch --every")
     streaming.add_argument("job", choices=STREAMS)
     landing = streaming.add_mutually_exclusive_group(required=True)

@@ -49,10 +49,10 @@ def surname_votes(roster: DataFrame, catalog: DataFrame) -> DataFrame:
     return aggregate(uses, ["token", "ending"], votes="count(*)", family_votes="count_if(marked)")
 
 
-def split_surnames(roster: DataFrame, votes: DataFrame) -> DataFrame:
-    """For each distinct name: family_name, given_names, "FAMILY Given" and whether that is new.
+def token_odds(roster: DataFrame, votes: DataFrame) -> DataFrame:
+    """(nom, words, place, marked, vote_odds) for each token of each distinct name.
 
-    The family name is the run of tokens at either end of the name with the highest log-odds.
+    `vote_odds` are the log-odds that the token is a family name, by the `surname_votes` alone.
     """
     votes = materialize(votes)
     endings = aggregate(
@@ -60,13 +60,27 @@ def split_surnames(roster: DataFrame, votes: DataFrame) -> DataFrame:
     )
     rows = materialize(_name_tokens(roster.select("nom")))
     rows = lookup_join(rows, votes.drop("ending"), ["token"], ["nom"])
-    weighed = rows.join(F.broadcast(endings), "ending", "left").selectExpr(
+    return rows.join(F.broadcast(endings), "ending", "left").selectExpr(
         "nom",
         "words",
         "place",
+        "marked",
         """(coalesce(family_votes, 0) + coalesce(ending_share, 0.5)) / (coalesce(votes, 0) + 1)
            AS share""",
-        f"ln(share / (1 - share)) + coalesce(2 * int(marked) - 1, 0) * {_CAPITALS_WEIGHT} AS odds",
+        "ln(share / (1 - share)) AS vote_odds",
+    ).drop("share")
+
+
+def split_surnames(roster: DataFrame, votes: DataFrame) -> DataFrame:
+    """For each distinct name: family_name, given_names, "FAMILY Given" and whether that is new.
+
+    The family name is the run of tokens at either end of the name with the highest log-odds.
+    """
+    weighed = token_odds(roster, votes).selectExpr(
+        "nom",
+        "words",
+        "place",
+        f"vote_odds + coalesce(2 * int(marked) - 1, 0) * {_CAPITALS_WEIGHT} AS odds",
     )
 
     # Cutting before a token leaves two runs, either of which may be the family name.

@@ -2,19 +2,29 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.functions.dates import in_utc
+from rosterlink.functions.names import match_key
+from rosterlink.functions.text import tokens
 from rosterlink.learning.market_values import ValueModel, with_value_features
 from rosterlink.learning.match_classifier import MatchClassifier
+from rosterlink.learning.surname_tagger import (
+    SurnameTagger,
+    settled_surnames,
+    spell_surnames,
+    token_clues,
+)
+from rosterlink.learning.surnames import surname_votes
 from rosterlink.operators.catalog import with_market_values
 from rosterlink.plans.delivery import JobResult, finish
 from rosterlink.schemas import ACTIVE
 from rosterlink.sources.scratch import materialize, materialize_measuring
 from rosterlink.sources.tables import write_table
 
-# Valued entries whose id is a multiple of this are kept out of training to measure the error.
+# Valued entries whose id, and judged names whose hash, is a multiple of this are kept out of
+# training to measure the error.
 HOLDOUT_EVERY = 5
 
 
@@ -66,3 +76,38 @@ def estimate_missing_values(catalog: DataFrame, output: str, today: date) -> Job
     )
     write_table(estimates, f"{output}/estimates")
     return finish("training", output, estimates, figures)
+
+
+def is_held_out_name() -> Column:
+    """Whether `nom` is kept out of training, as are all its other orders, cases and accents."""
+    return F.pmod(F.xxhash64(F.sort_array(tokens(match_key("nom")))), F.lit(HOLDOUT_EVERY)) == 0
+
+
+def tag_surnames(
+    roster: DataFrame, catalog: DataFrame, verdicts: DataFrame, output: str
+) -> JobResult:
+    """Split each distinct roster name that has a token, by its verdicts or as learned from others.
+
+    Writes `<output>/surnames` and `<output>/surname_weights`. Reports how many of the held-out
+    roster names the model splits exactly as people did, beside the fixed rule of the last tokens.
+    """
+    settled = materialize(settled_surnames(verdicts))
+    on_rosters = materialize(roster.select("nom").distinct())
+    names = on_rosters.union(settled.select("nom"))
+    clues = materialize(token_clues(names, surname_votes(on_rosters, catalog), settled))
+    tagger = SurnameTagger.fit(clues.where(~is_held_out_name()))
+    write_table(tagger.weights.coalesce(1), f"{output}/surname_weights")
+
+    tagged = tagger.tag(clues).join(on_rosters, "nom", "left_semi")
+    last_tokens = "sequence(greatest(size(words) - 2, least(size(words) - 1, 1)), size(words) - 1)"
+    tagged, figures = materialize_measuring(
+        tagged.withColumn("held_out", (F.size("reviewed") > 0) & is_held_out_name()),
+        names="count(*)",
+        judged_names="count_if(size(reviewed) > 0)",
+        holdout_names="count_if(held_out)",
+        holdout_accuracy="avg(if(held_out, int(predicted = reviewed), NULL))",
+        rule_accuracy=f"avg(if(held_out, int({last_tokens} = reviewed), NULL))",
+    )
+    surnames = spell_surnames(tagged)
+    write_table(surnames, f"{output}/surnames")
+    return finish("surnames", output, surnames, figures)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlink.learning.match_weights import agreement_patterns, fit_weights
 from rosterlink.learning.surnames import split_surnames, surname_votes
-from rosterlink.plans.training import estimate_missing_values, train_match_classifier
+from rosterlink.plans.training import estimate_missing_values, tag_surnames, train_match_classifier
 from rosterlink.queries.settings import RUN_TIME, TRAINING_CUTOFF
 from rosterlink.sources.scratch import fresh_folder
 from rosterlink.sources.tables import read_table, read_tables
@@ -34,3 +34,9 @@ def learned_surname_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each roster name split into family and given names, as learned from capitals and order."""
     roster, catalog = read_tables(spark, sf_dir, "rosters", "player_catalog")
     return split_surnames(roster, surname_votes(roster, catalog))
+
+
+def surnames_from_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each roster name's family name, wherever it stands, as judged or learned from verdicts."""
+    inputs = read_tables(spark, sf_dir, "rosters", "player_catalog", "reviewed_surnames")
+    return tag_surnames(*inputs, fresh_folder(spark, "train")).rows

@@ -92,4 +92,5 @@ TABLES = {
         "review_id bigint, input_name string, candidate_id bigint, candidate_name string, "
         "is_match boolean, reviewed_at timestamp"
     ),
+    "reviewed_surnames": "label_id bigint, nom string, family_name string, reviewed_at timestamp",
 }

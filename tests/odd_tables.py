@@ -258,6 +258,11 @@ def odd_tables() -> dict[str, list[dict]]:
             }
             for number, name in enumerate(NAMES * 4)
         ],
+        "reviewed_surnames": [
+            {"nom": name, "family_name": family_name, "reviewed_at": _at(days=-(number % 2))}
+            for name in NAMES[::2]
+            for number, family_name in enumerate([*(name or "").split(), None, " ", "Stranger"])
+        ],
     }
 
 

@@ -102,6 +102,15 @@ def test_a_trained_model_scores_new_pairs(spark, run, tmp_path):
     assert "match_probability" in spark.read.parquet(f"{tmp_path}/predictions").columns
 
 
+def test_family_names_are_written_with_the_weights_that_found_them(spark, run, tmp_path):
+    inputs = "--table @rosters --catalog @player_catalog --verdicts @reviewed_surnames"
+    figures = run(f"surnames {inputs} --output {tmp_path}")
+    surnames = spark.read.parquet(f"{tmp_path}/surnames")
+    assert surnames.count() == figures["names"]
+    assert surnames.where("decided_by = 'verdict'").count() == figures["judged_names"] > 0
+    assert spark.read.parquet(f"{tmp_path}/surname_weights").columns == ["slot", "weight"]
+
+
 def test_a_stream_catches_up_and_a_query_runs_by_name(spark, run, tables, tmp_path):
     spark.read.parquet(f"{tables}/result_log.parquet").write.parquet(f"{tmp_path}/inbox")
     run(f"stream upsert --inbox {tmp_path}/inbox --output {tmp_path}")

@@ -90,6 +90,22 @@ def learned_surname_split(rows, model):
         assert differs == (reordered != rules.surname_first(name))
 
 
+def surnames_from_verdicts(rows, model):
+    assert sorted(row[0] for row in rows) == sorted(name for name in model.names if name.split())
+    verdicts = group(model.table("reviewed_surnames"), lambda verdict: verdict.nom)
+    for name, family, given, reordered, decided_by, confidence in rows:
+        assert sorted(f"{family} {given}".split()) == sorted(name.split())
+        assert family and reordered == f"{family.upper()} {given}"
+        own = sorted(verdicts.get(name, []), key=lambda v: (v.reviewed_at, v.label_id))
+        marked = [(verdict.family_name or "").split() for verdict in reversed(own)]
+        if usable := [words for words in marked if words and set(words) <= set(name.split())]:
+            assert (decided_by, confidence) == ("verdict", None)
+            assert set(family.split()) == set(max(usable, key=usable.count))
+        else:
+            assert decided_by == "model" and 0 <= confidence <= 1
+            assert given or len(name.split()) == 1
+
+
 # These have no single right answer, so each is held to its own promises.
 PROMISES = {
     check.__name__: check
@@ -102,6 +118,7 @@ PROMISES = {
         learned_match_classifier,
         learned_value_estimates,
         learned_surname_split,
+        surnames_from_verdicts,
     )
 }
 
