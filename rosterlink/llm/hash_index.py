@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rosterlink.llm.texts import release_freed_memory
 from rosterlink.operators.frames import aggregate
 from rosterlink.sources.filesystem import in_task
 from rosterlink.sources.scratch import materialize_counting
@@ -225,6 +226,7 @@ class HashIndex:
             yield from self._insert_sorted(entries, directory)
         is_idle = entries is None and directory.depth == shard_bits
         yield _as_batch([(*[None] * 4, part, is_idle) for part in directory.buckets()], _REPORT)
+        release_freed_memory()
 
     def _insert_sorted(
         self, entries: Iterable[tuple], directory: Directory

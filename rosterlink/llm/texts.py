@@ -1,5 +1,7 @@
 """Batches of texts as NumPy arrays, for the vectorised steps that run inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -48,6 +50,13 @@ def _reuse_freed_memory() -> None:
     np.empty(_RETAINED_BLOCK_BYTES, np.uint8)
 
 
+def release_freed_memory() -> None:
+    """End a task that needed much memory. Its worker lives on, and would keep that while idle."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of non-null texts within `limit` bytes. A longer text comes alone."""
     _reuse_freed_memory()

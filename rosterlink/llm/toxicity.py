@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.llm.corpus import doc_id, text_function, whole_text
 from rosterlink.llm.subwords import LENGTHS, NEUTRAL_SUBWORDS, ROWS, Bags, subwords
-from rosterlink.llm.texts import utf8
+from rosterlink.llm.texts import release_freed_memory, utf8
 from rosterlink.llm.training import Adam, balanced_sample, softmax
 from rosterlink.sources.scratch import materialize_counting
 
@@ -181,6 +181,7 @@ def fit_toxicity_model(
 
     def trained(shard: pa.Table) -> pa.Table:
         model = _train(shard, dimensions, updates, seed)
+        release_freed_memory()
         flat = np.concatenate([array.ravel() for array in model], dtype=np.float32)
         values = [block.tobytes() for block in np.array_split(flat, _BLOCKS)]
         own = pa.repeat(shard["shard"][0], _BLOCKS)
