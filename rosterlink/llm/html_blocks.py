@@ -141,7 +141,8 @@ class Page:
         parent = self._open
         element = Element(tag, names, parent, parent.depth + 1)
         element.is_hidden = parent.is_hidden or tag in UNRENDERED or bool(hides)
-        element.is_link = parent.is_link or tag == "a" and "href" in values
+        is_own_anchor = parent.box.tag in HEADINGS and values.get("href", "").startswith("#")
+        element.is_link = parent.is_link or tag == "a" and "href" in values and not is_own_anchor
         element.box = element if tag in BLOCK_LEVEL else parent.box
         self.elements.append(element)
         self._open = element

@@ -4,7 +4,7 @@ None of this decides anything. It is evidence for the classifier of `main_text`.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import pairwise
 from typing import NamedTuple
@@ -48,6 +48,7 @@ _CLOSING_HEADING = re.compile(
     re.I,
 )
 _FARTHEST_HOLDER = 8
+_TEASER_CHARS = 400
 
 
 class _Marks(NamedTuple):
@@ -65,12 +66,15 @@ def _words(name: str) -> set[str]:
     return words
 
 
-def _marks(element: Element) -> _Marks:
+def _marks(element: Element, title: str) -> _Marks:
+    """What its tag and names say of an element. A name that just spells its `title` says little."""
     if element.tag in ("html", "body") or element.box.tag == "pre":
         return _Marks()
     signs, is_doubtful = BOILERPLATE_TAGS & {element.tag}, False
     is_article = element.tag in ARTICLE_TAGS
     for words in (_words(name) for name in element.names.split() if not _SILENT_NAME.search(name)):
+        if title and not words <= _KNOWN_WORDS and words == _words(title):
+            continue
         # Sections and their headings are often named after their titles.
         is_topical = element.tag in ("section", *HEADINGS) or not words <= _KNOWN_WORDS
         signs |= words & BOILERPLATE_WORDS if is_topical else words - NEUTRAL_WORDS
@@ -92,7 +96,7 @@ class Parts:
     """Sets of a page's elements, and its `blocks` without the boilerplate set into their lines.
 
     `principal` is inside the page's own <article>, if it has one, and then is all of `article`.
-    `closed` follows a heading that announces comments or further reading.
+    `closed` follows a heading that announces comments or further reading, or is a teaser.
     """
 
     def __init__(self, page: Page):
@@ -105,12 +109,12 @@ class Parts:
         for element in reversed(page.elements):
             self._prose[element.parent] += self._prose[element]
 
-        self.boilerplate, self.doubtful, marked = self._marked()
+        self.boilerplate, self.doubtful, marked = self._marked(page.blocks)
         self.principal = self._principal(marked)
         self.article = self.principal or marked
         self.blocks = [block.without(self.boilerplate) or block for block in page.blocks]
         self.densest = self._densest()
-        self.closed = self._closed(self.blocks)
+        self.closed = self._closed(self.blocks) | self._teasers()
 
     def _inside(self, roots: Iterable[Element]) -> set[Element]:
         found = set(roots)
@@ -119,9 +123,12 @@ class Parts:
                 found.add(element)
         return found
 
-    def _marked(self) -> tuple[set[Element], set[Element], set[Element]]:
+    def _marked(self, blocks: list[Block]) -> tuple[set[Element], set[Element], set[Element]]:
         """What is inside sure boilerplate, inside doubtful parts, and inside marked articles."""
-        marks, prose, titled = {at: _marks(at) for at in self._elements}, self._prose, self._titled
+        headings = (block for block in reversed(blocks) if block.box.tag in HEADINGS)
+        titles = {at: block.text for block in headings for at in (block.box, block.box.parent)}
+        marks = {at: _marks(at, titles.get(at, "")) for at in self._elements}
+        prose, titled = self._prose, self._titled
         articles = Counter(at for at, own in marks.items() if own.is_article and not own.signs)
         for element in reversed(self._elements):
             articles[element.parent] += articles[element]
@@ -188,6 +195,24 @@ class Parts:
         titles = (a.box for a, b in pairwise(self.blocks) if a.box.tag == "h1" and b.box in densest)
         return densest | set(titles)
 
+    def _teasers(self) -> set[Element]:
+        """Everything in short, like siblings that are each headed by a link to another page.
+
+        Where they are inside the <article> or hold most of the text, they are its list of items.
+        """
+        kinds: dict[tuple, set[Element]] = defaultdict(set)
+        for heading in (block.box for block in self.blocks if block.box.tag in HEADINGS):
+            card = heading.parent
+            if not (self._prose[heading] or card in self._titled or card in self.principal):
+                kinds[card.parent, card.tag, card.names].add(card)
+
+        def are_teasers(cards: set[Element]) -> bool:
+            sizes = [self._prose[card] for card in cards]
+            is_minor = 2 * sum(sizes) < self._prose[None]
+            return len(cards) > 1 and max(sizes) <= _TEASER_CHARS and is_minor
+
+        return self._inside(card for cards in filter(are_teasers, kinds.values()) for card in cards)
+
     def _closed(self, blocks: list[Block]) -> set[Element]:
         """A closing heading reaches to the end of its parent, or to a heading of its own rank."""
         headings = (block for block in blocks if block.box.tag in HEADINGS - {"h1"})
