@@ -13,9 +13,11 @@ from rosterlink.operators.frames import require_columns
 from rosterlink.operators.joins import measured
 from rosterlink.operators.linking import apply_verdicts
 from rosterlink.operators.results import TIME_TO_LIVE, fresh_from, latest_results
-from rosterlink.schemas import RESULT, RESULT_FIELDS
+from rosterlink.operators.slips import realigned, slipped_lookups
+from rosterlink.plans.delivery import JobResult, finish
+from rosterlink.schemas import MATCH_THRESHOLD, RESULT, RESULT_FIELDS
 from rosterlink.sources.layout import Layout
-from rosterlink.sources.tables import write_table
+from rosterlink.sources.tables import write_counting, write_table
 from rosterlink.sources.versioned import VersionedTable
 
 
@@ -63,6 +65,22 @@ def merge_log(log: DataFrame, output: str, initial: DataFrame | None = None) ->
     return with_action(store.read(), actions, "kept")
 
 
+def merge_realigned_log(
+    log: DataFrame,
+    output: str,
+    initial: DataFrame | None = None,
+    threshold: float = MATCH_THRESHOLD,
+) -> JobResult:
+    """`merge_log` once the players that slipped are back with their names.
+
+    `<output>/slips` lists those lookups. One whose own player is lost is held back, so its name
+    keeps the result that it had before.
+    """
+    cases = {"realigned": "donor_id IS NOT NULL", "held_back": "donor_id IS NULL"}
+    slips, counts = write_counting(slipped_lookups(log, threshold), f"{output}/slips", **cases)
+    return finish("upsert", output, merge_log(realigned(log, slips), output, initial), counts)
+
+
 def _replace(rows: DataFrame, path: str) -> DataFrame:
     write_table(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlink.operators import groups, results
+from rosterlink.operators import groups, results, slips
 from rosterlink.plans.store import merge_log
 from rosterlink.queries.settings import RUN_TIME
 from rosterlink.sources.scratch import fresh_folder
@@ -45,6 +45,11 @@ def match_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return results.match_changes(read_table(spark, sf_dir, "result_log"))
 
 
+def slipped_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lookups whose results slipped by a row, and which neighbour holds their own player."""
+    return slips.slipped_lookups(read_table(spark, sf_dir, "result_log"))
+
+
 def alias_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The families of names that past lookups connect, which expose wrong matches."""
     return groups.alias_groups(*read_tables(spark, sf_dir, "result_log", "result_store"))

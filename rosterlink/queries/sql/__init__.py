@@ -1,7 +1,8 @@
 """The queries that SQL can state, written for DuckDB as an independent check of their results.
 
 `<name>.sql` belongs to the query of that name. A line `-- uses: a, b` makes other files available
-to it as common table expressions; those that are no query of their own lie in `shared`.
+to it as common table expressions; those that are no query of their own lie in `shared`. A line
+`-- continues: a` selects from that file, which then sees the expressions defined just before.
 """
 
 import re
@@ -15,11 +16,15 @@ def stated_queries() -> list[str]:
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
-def _with_uses(name: str) -> dict[str, str]:
-    """The text of a file, preceded by that of everything it uses."""
+def _text(name: str) -> str:
     (path,) = _FOLDER.rglob(f"{name}.sql")
     text = path.read_text(encoding="utf-8")
-    texts = {}
+    return re.sub(r"-- continues: (\w+)", lambda line: f"SELECT * FROM (\n{_text(line[1])})", text)
+
+
+def _with_uses(name: str) -> dict[str, str]:
+    """The text of a file, preceded by that of everything it uses."""
+    text, texts = _text(name), {}
     for line in re.findall(r"(?m)^-- uses: (.*)$", text):
         for used in line.split(", "):
             texts |= _with_uses(used)

@@ -133,6 +133,26 @@ class LookupModel(CatalogModel):
                 if key(old.matched_name) != key(new.matched_name):
                     yield new.result_id, name, new.resolved_at, old.matched_name, new.matched_name
 
+    def slipped_lookups(self):
+        def fit(taker, giver):
+            return rules.score(taker.input_name, giver.matched_name)
+
+        def is_misfit(one):
+            names = one.input_name or "", one.matched_name
+            return all(key(name).split() for name in names) and fit(one, one) < 90
+
+        misfits = filter(is_misfit, filter(is_matched, self.lookups))
+        for run in group(misfits, lambda one: one.run_id).values():
+            run = sorted(run, key=lambda one: one.result_id)
+            for at, one in enumerate(run):
+                beside = run[max(at - 1, 0) : at] + run[at + 1 : at + 2]
+                own = one.result_id, one.run_id, one.input_name, one.matched_name
+                if donors := [other for other in beside if fit(one, other) >= 90]:
+                    donor = max(donors, key=lambda other: fit(one, other))
+                    yield *own, donor.result_id, donor.matched_name
+                elif any(fit(other, one) >= 90 for other in beside):
+                    yield *own, None, None
+
     def alias_groups(self):
         results = filter(is_matched, self.lookups + self.table("result_store"))
         links = {(key(result.input_name), key(result.matched_name)) for result in results}

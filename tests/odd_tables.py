@@ -195,7 +195,12 @@ def _result_log():
         }
         for number, row in enumerate(_results()[1:] + switching + [{"error_text": "Nom absent"}])
     ]
-    return rows + rows[::4]
+    names = "Anne Quillard", "Boris Wojcek", "Chloé Thumpf", "Diego Vasquez"
+    slipped = [
+        {"input_name": typed, "matched_name": player, "result_id": number, "run_id": 9}
+        for number, (typed, player) in enumerate(zip(names, names[1:]), start=200)
+    ]
+    return rows + rows[::4] + slipped
 
 
 def _files(headers: list, rows: list[list]):
