@@ -20,6 +20,7 @@ from rosterlink.plans import (
     enrichment,
     reordering,
     repair,
+    reruns,
     results_folder,
     store,
     training,
@@ -161,10 +162,23 @@ def reorder(spark: SparkSession, options: Options) -> JobResult:
     return reordering.append_to_table(table, options.output, *columns, options.format)
 
 
-def upsert(spark: SparkSession, options: Options) -> None:
+def upsert(spark: SparkSession, options: Options) -> JobResult | None:
     """Merge finished lookups into the result store."""
-    log = read_parquet(spark, options.log)
-    store.merge_log(log, options.output, initial=_results(spark, options.results))
+    log, initial = read_parquet(spark, options.log), _results(spark, options.results)
+    if options.realign:
+        return store.merge_realigned_log(log, options.output, initial, options.threshold)
+    store.merge_log(log, options.output, initial)
+    return None
+
+
+def compare(spark: SparkSession, options: Options) -> JobResult:
+    """List the rows that a rerun added to or removed from one of a job's Parquet tables."""
+    return reruns.compare_with_earlier(spark, options.output, options.name, options.back)
+
+
+def restore(spark: SparkSession, options: Options) -> None:
+    """Put back the version of one of a job's tables that a rerun replaced."""
+    reruns.restore_earlier(spark, options.output, options.name, options.back)
 
 
 def build_catalog(spark: SparkSession, options: Options) -> None:
@@ -239,6 +253,7 @@ def query(spark: SparkSession, options: Options) -> None:
 
 _MOMENT = {"type": datetime.fromisoformat, "metavar": "ISO_TIME"}
 _OPTIONS = {
+    "--back": {"type": int, "default": 1, "help": "how many replacements to go back"},
     "--catalog": {"help": "Parquet table of players"},
     "--copy-name": {"help": "SQL over source_file that gives the path of each copy"},
     "--cutoff": {**_MOMENT, "help": "verdicts from this moment on are held out"},
@@ -259,11 +274,13 @@ _OPTIONS = {
         "help": "longer names are searched by their single tokens and pairs only",
     },
     "--model": {"help": "the model that `train` wrote"},
+    "--name": {"help": "a table inside the output folder, such as report"},
     "--name-column": {"default": "nom"},
     "--names-only": {"action": "store_true", "help": "write the single column NOM"},
     "--new-column": {"default": "nom_inverse"},
     "--output": {"help": "folder to write the job's tables into"},
     "--profile-pages": {"help": "Parquet table of captured profile pages"},
+    "--realign": {"action": "store_true", "help": "first put back results that slipped by a row"},
     "--reports": {"help": "Parquet table of earlier report rows"},
     "--results": {"help": "Parquet table of stored results, or an earlier job's output folder"},
     "--run-time": {**_MOMENT, "help": "default: now; without a zone, UTC"},
@@ -314,7 +331,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(merge_folder, "--folder", "--lenient --workbook-name")
     command(merge_load, "--table --load")
     command(refresh, "--table --catalog --reports", f"--run-time --threshold {_FORMAT}")
-    command(upsert, "--log", "--results")
+    command(upsert, "--log", "--results --realign --threshold")
+    command(compare, "--name", "--back")
+    command(restore, "--name", "--back")
     command(build_catalog, _PAGES, _SITE)
     command(refresh_catalog, f"--catalog {_PAGES}", _SITE)
     command(repair_reports, "--reports --catalog --verdicts")

@@ -68,6 +68,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, location = _hadoop(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, location = _hadoop(spark, path)
     filesystem.mkdirs(location)

@@ -10,6 +10,7 @@ the table.
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,7 +19,16 @@ from datetime import datetime, timezone
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from rosterlink.sources.filesystem import exists, in_task, own_folder, qualified, rename, write_text
+from rosterlink.sources.filesystem import (
+    child_names,
+    exists,
+    in_task,
+    own_folder,
+    qualified,
+    read_text,
+    rename,
+    write_text,
+)
 
 # Names the folder that retired outputs go to; it must be on the outputs' file system. By default
 # they go to `SUPERSEDED` beside the output, a name that Spark's readers pass over.
@@ -57,11 +67,30 @@ def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         yield path
 
 
+def _retirement_home(spark: SparkSession, folder: str) -> str:
+    return qualified(spark, spark.conf.get(SUPERSEDED_SETTING, None) or f"{folder}/{SUPERSEDED}")
+
+
 def retirement_path(spark: SparkSession, folder: str, name: str) -> str:
     """A new path, under the present time, for what a run replaces inside `folder`."""
-    home = spark.conf.get(SUPERSEDED_SETTING, None) or f"{folder}/{SUPERSEDED}"
-    now = datetime.now(timezone.utc)
-    return qualified(spark, f"{home}/{name}-{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+    home, now = _retirement_home(spark, folder), datetime.now(timezone.utc)
+    return f"{home}/{name}-{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def retired_versions(spark: SparkSession, path: str) -> list[str]:
+    """Where the tables lie that were once at this path, in the order in which they left it.
+
+    Outputs of the same name may be retired to one place, so each marker holds its table's path.
+    """
+    path = qualified(spark, path)
+    parent, name = posixpath.split(path)
+    home, dated = _retirement_home(spark, parent), re.compile(rf"{re.escape(name)}-\d+T\d+-\w+")
+    return [
+        f"{home}/{child}/{name}"
+        for child in filter(dated.fullmatch, child_names(spark, home))
+        if exists(spark, f"{home}/{child}/{name}")
+        and read_text(spark, f"{home}/{child}/{NOT_CURRENT}") == path
+    ]
 
 
 def _promote_successor(spark: SparkSession, path: str) -> None:
@@ -70,7 +99,7 @@ def _promote_successor(spark: SparkSession, path: str) -> None:
         return
     parent, name = posixpath.split(path)
     retired = retirement_path(spark, parent, name)
-    write_text(spark, f"{retired}/{NOT_CURRENT}", "")
+    write_text(spark, f"{retired}/{NOT_CURRENT}", path)
     rename(spark, path, f"{retired}/{name}")
     try:
         rename(spark, path + SUCCESSOR, path)
@@ -80,6 +109,12 @@ def _promote_successor(spark: SparkSession, path: str) -> None:
             rename(spark, f"{retired}/{name}", path)
 
 
+def _line_up(spark: SparkSession, finished: str, path: str) -> None:
+    if exists(spark, path + SUCCESSOR):
+        _promote_successor(spark, path)
+    rename(spark, finished, path + SUCCESSOR)
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """A folder to make and fill, which takes the place of `path` if the block succeeds.
@@ -90,9 +125,14 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     path = qualified(spark, path)
     with working_folder(spark, posixpath.dirname(path)) as work:
         yield f"{work}/table"
-        if exists(spark, path + SUCCESSOR):
-            _promote_successor(spark, path)
-        rename(spark, f"{work}/table", path + SUCCESSOR)
+        _line_up(spark, f"{work}/table", path)
+    _promote_successor(spark, path)
+
+
+def reinstate(spark: SparkSession, version: str, path: str) -> None:
+    """Exchange the table at `path` for one of its `retired_versions`, as safely as `replacing`."""
+    path = qualified(spark, path)
+    _line_up(spark, version, path)
     _promote_successor(spark, path)
 
 

@@ -81,6 +81,7 @@ def test_delivered_parquet_tables_can_be_fed_back_in(spark, run, tmp_path):
         ("merge-load --table @report_rows --load 1", "loads"),
         ("reorder --table @player_catalog --name-column player_name --format xlsx", "reordered"),
         ("upsert --log @result_log --results @result_store", "store"),
+        ("upsert --log @result_log --realign", "slips store"),
         (f"build-catalog {PAGES}", "catalog"),
         (f"refresh-catalog --catalog @player_catalog {PAGES}", "refreshed"),
         (
