@@ -9,32 +9,43 @@ comparing every name with every other:
   each with any one character left out and keyed by where it stands;
 * long names in a search with a `recall` below 1: samples of their bigrams, as many as give that
   recall to the least favourable pair at the threshold.
+
+The two sides meet in `buckets` of signatures. More names give more buckets and more tasks, not
+larger ones, whatever the session's number of shuffle partitions.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, LongType
 
-from rosterlink.functions import kernels
+from rosterlink.functions import buckets, kernels
 from rosterlink.functions.similarity import ratio, sorted_text
 from rosterlink.operators.catalog import catalog_entries
 from rosterlink.operators.frames import compute_once
-from rosterlink.operators.joins import Side, block_join, lookup_join
+from rosterlink.operators.joins import MAX_SPLIT_KEYS, lookup_join
 from rosterlink.operators.names import distinct_names, searchable
-from rosterlink.operators.screening import fingerprint, unaligned_share
+from rosterlink.operators.screening import unaligned_share
 from rosterlink.schemas import MATCH_THRESHOLD
-from rosterlink.session import compute_partitions
-from rosterlink.sources.scratch import materialize
+from rosterlink.sources.scratch import materialize, materialize_counting
 
 SHARES_TOKEN = "arrays_overlap(split(text, ' '), split(other_text, ' '))"
+SIGNATURES_PER_TASK = 4_000_000
+# A signature that more texts of one side share than this is cut into tiles for several buckets.
+TILE_SIDE = 10_000
 
 # Narrower segments find the same pairs; wider ones than this would only add signatures.
 _WIDEST_SEGMENT = 16
 _HASHES = ArrayType(LongType())
-_BIGRAM_WORDS = range(1, kernels.BIGRAM_WORDS + 1)
+_BUCKETS_PER_TASK = 6
+# About so many texts of a side tell how its work is best divided. They decide nothing else.
+_TEXTS_FOR_ESTIMATE = 1_000
 
 
 class _Signatures(NamedTuple):
@@ -91,7 +102,9 @@ class _Signatures(NamedTuple):
     def of(self, text: str, is_left: bool) -> Column:
         """The left name's length decides the kind, so a right name has each that it may meet."""
         longest, reach = self.longest_masked, 1 if is_left else 1 + self.edits_per_character
-        masks = f"if(size <= {longest * reach}D, least(edits, {self.masked_edits}), NULL)"
+        # The masks of a right name only have to reach left names that are short enough for masks.
+        edits = "edits" if is_left else f"least(edits, int({self.slack}D * (size + {longest}L)))"
+        masks = f"if(size <= {longest * reach}D, least({edits}, {self.masked_edits}), NULL)"
         is_long = f"size * {reach}D > {longest}"
         if self.recall < 1:
             samples = F.expr(f"if({is_long}, {self._samples()}, NULL)")
@@ -102,21 +115,63 @@ class _Signatures(NamedTuple):
         return F.concat(F.arrow_udf(kernels.masked_hashes, _HASHES)(text, F.expr(masks)), long_kind)
 
 
-def _signed(texts: DataFrame, text: str, signatures: _Signatures, is_left: bool) -> Side:
-    # The texts are few bytes, but each is about to become dozens of rows.
-    shared_out = texts.toDF(text).repartition(compute_partitions(texts.sparkSession), text)
-    sized = shared_out.selectExpr(
-        text, f"length({text}) AS size", f"int(size * {signatures.edits_per_character}D) AS edits"
-    )
-    signed = compute_once(sized, hashes=signatures.of(text, is_left), bits=fingerprint(text))
-    rows = signed.selectExpr(
-        text,
-        f"size AS {text}_size",
-        f"bits[0] AS {text}_letters",
-        *(f"bits[{word}] AS {text}_bigrams{word}" for word in _BIGRAM_WORDS),
-        "explode(hashes) AS signature",
+class _Side:
+    """The texts on one side of a search, computed once and counted."""
+
+    def __init__(self, texts: DataFrame, signatures: _Signatures, is_left: bool):
+        self.texts, counts = materialize_counting(texts.toDF("text"), texts="true")
+        self.count, self.signatures, self.is_left = counts["texts"], signatures, is_left
+
+    def _signed(self, texts: DataFrame) -> DataFrame:
+        edits = f"int(size * {self.signatures.edits_per_character}D) AS edits"
+        sized = texts.selectExpr("text", "length(text) AS size", edits)
+        signed = compute_once(sized, hashes=self.signatures.of("text", self.is_left))
+        return signed.selectExpr("text", "hashes", "xxhash64(text) AS salt")
+
+    def estimate(self) -> DataFrame:
+        """The signatures of some texts, with how many left and right texts each row stands for."""
+        step = 1 + self.count // _TEXTS_FOR_ESTIMATE
+        lefts, rights = (step, 0) if self.is_left else (0, step)
+        return self._signed(self.texts.where(f"xxhash64(text) % {step} = 0")).selectExpr(
+            "explode(hashes) AS signature", f"{lefts}L AS lefts", f"{rights}L AS rights"
+        )
+
+    def parcels(self, tasks: int, bucket_count: int, grids: list[buckets.Grid]) -> DataFrame:
+        # An exchange by the text itself could be merged with an earlier one and lose its count.
+        signed = self._signed(self.texts.repartition(tasks, F.xxhash64("text")))
+        deal = partial(buckets.deal, bucket_count, grids, self.is_left)
+        return signed.mapInArrow(deal, from_arrow_schema(buckets.PARCELS))
+
+
+def _block_sizes(left: _Side, right: _Side) -> tuple[list[int], dict[int, list[int]]]:
+    """About how many signatures each side has, and how many texts for each crowded signature."""
+    blocks = left.estimate().union(right.estimate()).rollup("signature")
+    sizes = blocks.agg(F.array(F.sum("lefts"), F.sum("rights")).alias("sizes"))
+    crowded = sizes.where(f"signature IS NULL OR array_max(sizes) > {TILE_SIDE}")
+    found = dict(crowded.orderBy(F.array_max("sizes").desc()).limit(MAX_SPLIT_KEYS).collect())
+    return found.pop(None, [0, 0]), found
+
+
+def _unequal_candidates(left: _Side, right: _Side, slack: float) -> DataFrame:
+    cores = left.texts.sparkSession.sparkContext.defaultParallelism
+    totals, crowded = _block_sizes(left, right)
+    left_tasks, right_tasks, tasks = (
+        max(cores, math.ceil(count / SIGNATURES_PER_TASK)) for count in (*totals, sum(totals))
     )
-    return Side(rows, [text])
+    count = tasks * _BUCKETS_PER_TASK
+
+    def grid(signature: int, sizes: list[int]) -> buckets.Grid:
+        side = max(TILE_SIDE, math.sqrt(math.prod(sizes) / count))
+        return buckets.Grid(signature, *(max(1, math.ceil(size / side)) for size in sizes))
+
+    def meet(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from buckets.meetings(pa.Table.from_batches(parcels), slack)
+
+    grids = [grid(*block) for block in crowded.items()]
+    dealt = left.parcels(left_tasks, count, grids).union(right.parcels(right_tasks, count, grids))
+    by_bucket = dealt.repartitionById(tasks, "bucket").groupBy("bucket")
+    met = by_bucket.applyInArrow(meet, from_arrow_schema(buckets.PAIRS))
+    return met.repartition(tasks, *met.columns).distinct()
 
 
 def near_candidates(
@@ -126,15 +181,11 @@ def near_candidates(
     if not (70 if recall == 1 else 80) <= threshold <= 100 or not 0 < recall <= 1:
         raise ValueError("Near names need a threshold of 70 or more, and 80 for a recall below 1")
     slack = unaligned_share(threshold)
-    edit_limit = f"{slack}D * (text_size + other_text_size)"
-    unshared = (f"bit_count(text_bigrams{n} ^ other_text_bigrams{n})" for n in _BIGRAM_WORDS)
-    plausible = F.expr(f"""
-        abs(text_size - other_text_size) <= {edit_limit}
-        AND bit_count(text_letters ^ other_text_letters) <= {edit_limit}
-        AND {" + ".join(unshared)} <= 3 * {edit_limit}""")
-    left = _signed(texts, "text", _Signatures(slack, recall), is_left=True)
-    right = _signed(others, "other_text", _Signatures(slack, recall), is_left=False)
-    return block_join(left, right, ["signature"], plausible).select("text", "other_text").distinct()
+    left = _Side(texts, _Signatures(slack, recall), is_left=True)
+    right = _Side(others, _Signatures(slack, recall), is_left=False)
+    # Equal texts meet under every one of their signatures, so they are paired directly instead.
+    equal = left.texts.where("text <> ''").join(right.texts.hint("merge"), "text")
+    return _unequal_candidates(left, right, slack).union(equal.select("text", "text"))
 
 
 def near_texts(
@@ -142,8 +193,8 @@ def near_texts(
 ) -> DataFrame:
     """(text, other_text, sort_score) for the pairs whose ratio reaches the threshold.
 
-    Both inputs are single columns of distinct `sorted_text`, cheap to read twice. Every such pair,
-    whatever its length, is found with at least the probability `recall`; equal texts always are.
+    Both inputs are single columns of distinct `sorted_text`. Every such pair, whatever its length,
+    is found with at least the probability `recall`; equal texts always are.
     """
     pairs = near_candidates(texts, others, threshold, recall)
     scored = compute_once(pairs, sort_score=ratio("text", "other_text"))

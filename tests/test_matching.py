@@ -9,7 +9,7 @@ import pytest
 
 from rosterlink.functions import bounds, fragments
 from rosterlink.learning import match_weights
-from rosterlink.operators import assignment, blocking, closest, matching
+from rosterlink.operators import assignment, blocking, closest, matching, near_names
 from rosterlink.operators.assignment import assign_one_to_one
 from rosterlink.operators.linking import link_by_birth_date
 from rosterlink.operators.matching import explain_matches, matches
@@ -22,7 +22,7 @@ from tests.builders import catalog, made_up_word, mistyped, roster
 from tests.model import Model, rules
 from tests.model.base import group
 from tests.odd_tables import write_tables
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, work_of
 
 
 def made_up_keys(chance, count, *shared):
@@ -183,6 +183,26 @@ def test_pairs_of_long_names_to_score_grow_with_the_names_and_not_their_square(s
     assert many < 20 * few
 
 
+def test_a_loose_search_does_not_shuffle_a_row_for_each_signature(spark):
+    chance = random.Random(11)
+    names = sorted({made_up_word(chance, 16, 22) for _ in range(4000)})
+    texts, others = frame(spark, text=names[::2]), frame(spark, text=names)
+    assert work_of(near_candidates(texts, others, 85, LOOSE_RECALL)).rows_shuffled < 20 * len(names)
+
+
+def test_more_signatures_get_more_tasks_and_crowded_ones_lose_no_pair(spark, monkeypatch):
+    chance, cores = random.Random(12), spark.sparkContext.defaultParallelism
+    names = sorted({f"manuel {''.join(chance.choices('abcé名', k=6))}" for _ in range(400)})
+    texts, others = frame(spark, text=names[::2]), frame(spark, text=names)
+    # A name of 13 characters has 31 signatures.
+    monkeypatch.setattr(near_names, "SIGNATURES_PER_TASK", 31 * len(names) // (3 * cores))
+    monkeypatch.setattr(near_names, "TILE_SIDE", 10)
+    found = near_texts(texts, others, 85, LOOSE_RECALL).checkpoint()
+    assert found.rdd.getNumPartitions() > 4 * cores
+    scored = ((a, b, rules.ratio(a, b)) for a, b in product(names[::2], names))
+    assert_rows(found, [pair for pair in scored if pair[2] >= 85])
+
+
 def test_suggestions_in_a_crowded_block_score_fewer_pairs(spark, monkeypatch, tmp_path):
     chance = random.Random(9)
     names = [f"manuel {made_up_word(chance, 6, 8)}" for _ in range(560)]
