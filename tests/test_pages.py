@@ -99,3 +99,14 @@ def test_unclosed_elements_do_not_slow_the_parser_down(start, unit):
     started = time.thread_time()
     markup.parse(start + unit * 16_000)
     assert time.thread_time() - started < 1
+
+
+def test_only_misplaced_tags_go_through_the_recovery_rules(monkeypatch):
+    recovered, make_room = [], markup._Tree.make_room
+    monkeypatch.setattr(
+        markup._Tree, "make_room", lambda tree, tag: recovered.append(tag) or make_room(tree, tag)
+    )
+    rows = f"<tr>{CELL}</td></tr>" * 50
+    page = markup.parse(f"<ul><li>Menu</li></ul><table><tbody>{rows}<tr><td>x<td>y")
+    assert list(map(markup.text_of, page.iter("td"))) == ["L."] * 50 + ["x", "y"]
+    assert recovered == ["td"]
