@@ -39,3 +39,16 @@ def test_players_below_the_threshold_go_before_homonyms_are_grouped(spark, monke
     grouped = inputs_of(monkeypatch, "keep_least")
     assert_rows(winners_on_odd_pages(spark), [("Ana Belcor", f"{ROOT}/p/1", 1.0)])
     assert_rows(grouped[0].select("player_name"), [("Ana Belcor",), ("Ana Bélcor",)])
+
+
+def test_searches_that_were_never_captured_go_before_the_join(cluster_like, monkeypatch):
+    joined = inputs_of(monkeypatch, "lookup_join")
+    assert_rows(winners_on_odd_pages(cluster_like), [("Ana Belcor", f"{ROOT}/p/1", 1.0)])
+    captured = "ana belcor", "belcor", "ana", "dua"
+    assert_rows(joined[0].select("url"), [(search_url(text),) for text in captured])
+
+
+def test_without_captures_there_are_no_candidates(cluster_like):
+    names = distinct_names(roster(cluster_like, "Ana Belcor"))
+    pages = table(cluster_like, "search_pages", [])
+    assert page_lookup.page_candidates(names, pages, SITE).isEmpty()
