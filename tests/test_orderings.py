@@ -47,6 +47,20 @@ def test_members_that_all_sets_share_cause_no_comparisons(spark, monkeypatch):
     assert containment_join(*sides(spark, sets, sets)).count() == len(sets)
 
 
+def test_a_search_is_joined_without_its_url_and_twice_only_for_long_names(spark, monkeypatch):
+    join, joined = containment.block_join, []
+    monkeypatch.setattr(containment, "block_join", lambda *a: joined.append(a[0].rows) or join(*a))
+    long_name = " ".join(f"w{number}" for number in range(containment.MAX_PAIRED_MEMBERS + 1))
+    names = distinct_names(roster(spark, "Ana Bel", "Ana Bel", long_name, "", None))
+    urls = [*map(search_url, ["bel ana", "w3 w1", "ana w1", "ana zed", ""]), None]
+
+    found = captured_orderings(names, spark.createDataFrame(pa.table({"url": urls})), SITE)
+    assert_rows(found.select("nom", "url"), [("Ana Bel", urls[0]), (long_name, urls[1])])
+    assert "url" not in joined[0].columns
+    texts = ["bel ana", "ana w1", "w3 w1", "w3 w1"]
+    assert_rows(joined[0].select("variant_text"), [(text,) for text in texts])
+
+
 def test_captured_orderings_are_those_of_full_expansion_in_its_order(spark):
     typed = [" ".join(TOKENS[:8]), "Ana Bel Ana Cor Bel Ana", "-Bél  Ana\tCor-", "Cor Ana", "Bel"]
     names = distinct_names(roster(spark, *typed))
